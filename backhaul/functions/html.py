@@ -1,0 +1,206 @@
+"""Pick records out of HTML pages.
+
+Spark's XPath functions need well-formed XML, so pages go through the standard library's tokenizer, once each.
+Elements nest by the browser rules that untidy pages rely on: void elements, implied end tags and stray end tags.
+Browsers also reopen unclosed formatting elements in the blocks that follow; that is not imitated.
+"""
+
+import re
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
+from dataclasses import dataclass
+from html.entities import html5
+from html.parser import HTMLParser
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+# Element categories of the HTML standard.
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+_RAW_TEXT = ("script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp", "template")
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_BLOCKS = _HEADINGS | set(
+    """address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form
+    header hr li main menu nav ol p pre section summary table ul""".split()
+)
+_SCOPES = {"button", "caption", "object", "table", "td", "th"}
+_TABLE_PARTS = {"table", "tbody", "td", "tfoot", "th", "thead", "tr"}
+_STRUCTURE = _BLOCKS | _SCOPES | _TABLE_PARTS
+_LIST_SCOPES = _STRUCTURE - {"address", "div", "p"}
+
+# A start tag ends the nearest open element of the first set, unless one of the second set lies between.
+_IMPLIED_ENDS = {
+    "a": ({"a"}, _STRUCTURE),
+    "li": ({"li"}, _LIST_SCOPES),
+    "dd": ({"dd", "dt"}, _LIST_SCOPES),
+    "dt": ({"dd", "dt"}, _LIST_SCOPES),
+    "option": ({"option"}, _STRUCTURE),
+    "tr": ({"tr"}, {"table"}),
+    "td": ({"td", "th"}, {"table"}),
+    "th": ({"td", "th"}, {"table"}),
+}
+
+_UNTERMINATED_ENTITY = re.compile(r"&([A-Za-z0-9]++)(?!;)(=?)")
+
+
+@dataclass(frozen=True)
+class Selector:
+    """Elements by tag, class and id; optionally only those `inside` others, `from_end` among siblings or `first`."""
+
+    tag: str | None = None
+    css_class: str | None = None
+    element_id: str | None = None
+    inside: "Selector | None" = None
+    from_end: int | None = None
+    first: bool = False
+
+
+@dataclass(frozen=True)
+class Value:
+    """An `attribute`, or else all the text, of a record's element or of its first descendant that matches `of`."""
+
+    of: Selector | None = None
+    attribute: str | None = None
+
+
+@dataclass(frozen=True)
+class Records:
+    """One record of named values per element that matches `each`, in document order."""
+
+    each: Selector
+    values: Mapping[str, Value]
+
+
+@dataclass(slots=True)
+class _Element:
+    tag: str
+    attributes: dict
+    siblings: list
+    place: int
+    children: list
+    descendants: slice
+    text: slice
+
+
+class _Page(HTMLParser):
+    """A page's elements and pieces of text in document order. Each element knows its slices of both."""
+
+    CDATA_CONTENT_ELEMENTS = _RAW_TEXT
+
+    def __init__(self, html: str):
+        super().__init__()
+        self.elements, self.texts = [], []
+        self.open = [_Element("", {}, [], 0, [], slice(0, None), slice(0, None))]
+        # The tokenizer asserts on a few kinds of broken declaration; the page then ends there.
+        with suppress(AssertionError, ValueError):
+            self.feed(html.replace("\r\n", "\n").replace("\r", "\n").replace("<![", "<! ["))
+            self.close()
+
+    def handle_data(self, data: str) -> None:
+        self.texts.append(data)
+
+    def handle_startendtag(self, tag: str, attrs: list) -> None:
+        self.handle_starttag(tag, attrs)
+        if any(element.tag in ("svg", "math") for element in self.open):
+            self.handle_endtag(tag)
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag in _IMPLIED_ENDS:
+            self._end_nearest(*_IMPLIED_ENDS[tag])
+        if tag in _BLOCKS:
+            self._end_nearest({"p"}, _SCOPES)
+        siblings = self.open[-1].children
+        extent = slice(len(self.elements) + 1, None), slice(len(self.texts), None)
+        element = _Element(tag, self._attributes(attrs), siblings, len(siblings), [], *extent)
+        siblings.append(tag)
+        self.elements.append(element)
+        self.open.append(element)
+        if tag in _VOID:
+            self._end_nearest({tag}, ())
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag in _TABLE_PARTS:
+            self._end_nearest({tag}, {"table"})
+        elif tag in _STRUCTURE:
+            self._end_nearest(_HEADINGS if tag in _HEADINGS else {tag}, _SCOPES | {"ol", "ul"} if tag == "li" else _SCOPES)
+        elif tag not in ("body", "html"):
+            self._end_nearest({tag}, _STRUCTURE)
+
+    def _attributes(self, attrs: list) -> dict:
+        # The tokenizer reads the "&reg" of "?a=1&region=2" as an entity. In an attribute, browsers don't.
+        source = self.get_starttag_text()
+        if "&" in source and (escaped := _UNTERMINATED_ENTITY.sub(_escape_ampersand, source)) != source:
+            return _Page(escaped).elements[0].attributes
+        return {name: value or "" for name, value in reversed(attrs)}
+
+    def _end_nearest(self, tags, barriers) -> None:
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].tag in tags:
+                for element in self.open[depth:]:
+                    element.descendants = slice(element.descendants.start, len(self.elements))
+                    element.text = slice(element.text.start, len(self.texts))
+                del self.open[depth:]
+                return
+            if self.open[depth].tag in barriers:
+                return
+
+    def select(self, selector: Selector, among: slice = slice(None)) -> list[_Element]:
+        found = self.elements[among]
+        if selector.inside:
+            outer = self.select(selector.inside, among)
+            found = list({id(inner): inner for element in outer for inner in self.elements[element.descendants]}.values())
+        if selector.tag:
+            found = [element for element in found if element.tag == selector.tag]
+        if selector.element_id:
+            found = [element for element in found if element.attributes.get("id") == selector.element_id]
+        if selector.css_class:
+            found = [element for element in found if selector.css_class in element.attributes.get("class", "").split()]
+        if selector.from_end:
+            found = [element for element in found if len(element.siblings) - element.place == selector.from_end]
+        return found[:1] if selector.first else found
+
+    def read(self, element: _Element | None, value: Value) -> str | None:
+        if value.of:
+            element = next(iter(self.select(value.of, element.descendants)), None)
+        if element is None:
+            return None
+        return element.attributes.get(value.attribute) if value.attribute else "".join(self.texts[element.text])
+
+    def records(self, wanted: Records) -> list[dict]:
+        return [{name: self.read(element, value) for name, value in wanted.values.items()} for element in self.select(wanted.each)]
+
+
+def _escape_ampersand(entity: re.Match) -> str:
+    return entity[0] if entity[1] in html5 and not entity[2] else f"&amp;{entity[0][1:]}"
+
+
+def may_mention(html: Column, names: Sequence[str]) -> Column:
+    """False only if no class or id on the page can be one of `names`, even spelled with entities."""
+    characters = set("".join(names))
+    numeric = (f"#0*{ord(character)}|#x0*{ord(character):x}" for character in sorted(characters))
+    named = (entity for entity, text in html5.items() if set(text) <= characters)
+    mentioned = html.rlike(f"(?i)&(?:{'|'.join([*numeric, *named])})")
+    for name in names:
+        mentioned = html.contains(name) | mentioned
+    return mentioned
+
+
+def extract(html: Column, **wanted: Records) -> Column:
+    """A struct with an array of records for each keyword, from one pass over the page. Absent values are null."""
+    schema = StructType(
+        [
+            StructField(name, ArrayType(StructType([StructField(value, StringType()) for value in records.values])))
+            for name, records in wanted.items()
+        ]
+    )
+    arrow_type = to_arrow_type(schema)
+
+    @F.arrow_udf(schema)
+    def extracted(pages: pa.Array) -> pa.Array:
+        parsed = (_Page(page or "") for page in pages.to_pylist())
+        return pa.array([{name: page.records(records) for name, records in wanted.items()} for page in parsed], arrow_type)
+
+    return extracted(html)
