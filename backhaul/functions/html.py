@@ -1,16 +1,15 @@
 """Pick records out of HTML pages.
 
-Spark's XPath functions need well-formed XML, so pages go through the standard library's tokenizer, once each.
-Elements nest by the browser rules that untidy pages rely on: void elements, implied end tags and stray end tags.
-Browsers also reopen unclosed formatting elements in the blocks that follow; that is not imitated.
+Spark's XPath functions need well-formed XML, so tasks scan each page once in Python and hand only the wanted
+values back. Elements nest by the browser rules that untidy pages rely on: void elements, implied end tags and
+stray end tags. Browsers also reopen unclosed formatting elements in later blocks; that is not imitated.
 """
 
 import re
-from collections.abc import Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
+from html import unescape
 from html.entities import html5
-from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,7 +19,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Element categories of the HTML standard.
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-_RAW_TEXT = ("script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp", "template")
+_RAW_TEXT = "script|style|title|textarea|iframe|noembed|noframes|xmp|template"
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BLOCKS = _HEADINGS | set(
     """address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form
@@ -29,20 +28,31 @@ _BLOCKS = _HEADINGS | set(
 _SCOPES = {"button", "caption", "object", "table", "td", "th"}
 _TABLE_PARTS = {"table", "tbody", "td", "tfoot", "th", "thead", "tr"}
 _STRUCTURE = _BLOCKS | _SCOPES | _TABLE_PARTS
-_LIST_SCOPES = _STRUCTURE - {"address", "div", "p"}
-
-# A start tag ends the nearest open element of the first set, unless one of the second set lies between.
-_IMPLIED_ENDS = {
-    "a": ({"a"}, _STRUCTURE),
-    "li": ({"li"}, _LIST_SCOPES),
-    "dd": ({"dd", "dt"}, _LIST_SCOPES),
-    "dt": ({"dd", "dt"}, _LIST_SCOPES),
-    "option": ({"option"}, _STRUCTURE),
-    "tr": ({"tr"}, {"table"}),
-    "td": ({"td", "th"}, {"table"}),
-    "th": ({"td", "th"}, {"table"}),
+_MAX_DEPTH = 512
+
+# What a start tag, or an end tag, ends: the nearest open element of the first set, unless one of the second
+# set lies between.
+_ENDED_BY_START = {
+    **{tag: ({tag}, _STRUCTURE) for tag in ("a", "option")},
+    **{tag: (tags, _STRUCTURE - {"address", "div", "p"}) for tags in ({"li"}, {"dd", "dt"}) for tag in tags},
+    **{tag: (tags, {"table"}) for tags in ({"tr"}, {"td", "th"}) for tag in tags},
+}
+_ENDED_BY_END = {
+    **{tag: ({tag}, {"table"} if tag in _TABLE_PARTS else _SCOPES) for tag in _STRUCTURE},
+    **{tag: (_HEADINGS, _SCOPES) for tag in _HEADINGS},
+    **{tag: ((), ()) for tag in ("body", "html")},
+    "li": ({"li"}, _SCOPES | {"ol", "ul"}),
 }
 
+_INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
+_TOKEN = re.compile(
+    rf"""(?P<text>(?:[^<]++|<(?![a-z!?/]))*+)
+    (?: <(?P<closing>/?)(?P<tag>(?P<raw_tag>(?<=<)(?:{_RAW_TEXT})(?=[\s/>]))|[a-z][^\s/>]*+)(?P<attributes>{_INSIDE_TAG})>
+        (?(raw_tag)(?P<raw_text>.*?)(?=</(?P=raw_tag)[\s/>]|\Z))
+      | <!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?/][^>]*+> | .* )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _UNTERMINATED_ENTITY = re.compile(r"&([A-Za-z0-9]++)(?!;)(=?)")
 
 
@@ -74,115 +84,111 @@ class Records:
     values: Mapping[str, Value]
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
+    """An element's descendants are `elements[start:end]` of its page, and its text `texts[text_start:text_end]`."""
+
     tag: str
-    attributes: dict
-    siblings: list
+    attributes: str
+    parent: "_Element | None"
     place: int
-    children: list
-    descendants: slice
-    text: slice
+    start: int
+    text_start: int
+    end: int | None = None
+    text_end: int | None = None
+    children: int = 0
+
+    def attribute(self, wanted: str) -> str | None:
+        for name, *spellings in _ATTRIBUTE.findall(self.attributes):
+            if name.lower() == wanted:
+                # In an attribute, the "&reg" of "?a=1&region=2" is no entity.
+                return unescape(_UNTERMINATED_ENTITY.sub(_escape_ampersand, "".join(spellings)))
+        return None
 
 
-class _Page(HTMLParser):
-    """A page's elements and pieces of text in document order. Each element knows its slices of both."""
+def _escape_ampersand(entity: re.Match) -> str:
+    return entity[0] if entity[1] in html5 and not entity[2] else f"&amp;{entity[0][1:]}"
 
-    CDATA_CONTENT_ELEMENTS = _RAW_TEXT
 
+class _Page:
     def __init__(self, html: str):
-        super().__init__()
-        self.elements, self.texts = [], []
-        self.open = [_Element("", {}, [], 0, [], slice(0, None), slice(0, None))]
-        # The tokenizer asserts on a few kinds of broken declaration; the page then ends there.
-        with suppress(AssertionError, ValueError):
-            self.feed(html.replace("\r\n", "\n").replace("\r", "\n").replace("<![", "<! ["))
-            self.close()
-
-    def handle_data(self, data: str) -> None:
-        self.texts.append(data)
-
-    def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)
-        if any(element.tag in ("svg", "math") for element in self.open):
-            self.handle_endtag(tag)
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _IMPLIED_ENDS:
-            self._end_nearest(*_IMPLIED_ENDS[tag])
+        self.root = _Element("", "", None, 0, 0, 0)
+        self.elements, self.texts, self.open = [], [], [self.root]
+        for text, closing, tag, _, attributes, raw_text in _TOKEN.findall(html.replace("\r\n", "\n").replace("\r", "\n")):
+            if text:
+                self.texts.append(unescape(text))
+            tag = tag.lower()
+            if closing:
+                self._end_nearest(*_ENDED_BY_END.get(tag, ((tag,), _STRUCTURE)))
+            elif tag:
+                self._start(tag, attributes)
+                self.texts.append(raw_text)
+
+    def _start(self, tag: str, attributes: str) -> None:
+        if tag in _ENDED_BY_START:
+            self._end_nearest(*_ENDED_BY_START[tag])
         if tag in _BLOCKS:
-            self._end_nearest({"p"}, _SCOPES)
-        siblings = self.open[-1].children
-        extent = slice(len(self.elements) + 1, None), slice(len(self.texts), None)
-        element = _Element(tag, self._attributes(attrs), siblings, len(siblings), [], *extent)
-        siblings.append(tag)
+            self._end_nearest(("p",), _SCOPES)
+        parent = self.open[-1]
+        element = _Element(tag, attributes, parent, parent.children, len(self.elements) + 1, len(self.texts))
+        parent.children += 1
         self.elements.append(element)
         self.open.append(element)
-        if tag in _VOID:
-            self._end_nearest({tag}, ())
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _TABLE_PARTS:
-            self._end_nearest({tag}, {"table"})
-        elif tag in _STRUCTURE:
-            self._end_nearest(_HEADINGS if tag in _HEADINGS else {tag}, _SCOPES | {"ol", "ul"} if tag == "li" else _SCOPES)
-        elif tag not in ("body", "html"):
-            self._end_nearest({tag}, _STRUCTURE)
-
-    def _attributes(self, attrs: list) -> dict:
-        # The tokenizer reads the "&reg" of "?a=1&region=2" as an entity. In an attribute, browsers don't.
-        source = self.get_starttag_text()
-        if "&" in source and (escaped := _UNTERMINATED_ENTITY.sub(_escape_ampersand, source)) != source:
-            return _Page(escaped).elements[0].attributes
-        return {name: value or "" for name, value in reversed(attrs)}
-
-    def _end_nearest(self, tags, barriers) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                for element in self.open[depth:]:
-                    element.descendants = slice(element.descendants.start, len(self.elements))
-                    element.text = slice(element.text.start, len(self.texts))
-                del self.open[depth:]
+        if tag in _VOID or len(self.open) > _MAX_DEPTH:
+            self._end_nearest((tag,), ())
+
+    def _end_nearest(self, tags: Container[str], barriers: Container[str]) -> None:
+        for nearest in reversed(self.open):
+            if nearest.tag in tags:
+                while nearest.end is None:
+                    ended = self.open.pop()
+                    ended.end, ended.text_end = len(self.elements), len(self.texts)
                 return
-            if self.open[depth].tag in barriers:
+            if nearest.tag in barriers:
                 return
 
-    def select(self, selector: Selector, among: slice = slice(None)) -> list[_Element]:
-        found = self.elements[among]
-        if selector.inside:
-            outer = self.select(selector.inside, among)
-            found = list({id(inner): inner for element in outer for inner in self.elements[element.descendants]}.values())
+    def select(self, selector: Selector, within: _Element) -> list[_Element]:
+        outer = self.select(selector.inside, within) if selector.inside else [within]
+        found = list(dict.fromkeys(inner for element in outer for inner in self.elements[element.start : element.end]))
+        if name := selector.css_class or selector.element_id:
+            found = [element for element in found if name in element.attributes or "&" in element.attributes]
         if selector.tag:
             found = [element for element in found if element.tag == selector.tag]
         if selector.element_id:
-            found = [element for element in found if element.attributes.get("id") == selector.element_id]
+            found = [element for element in found if element.attribute("id") == selector.element_id]
         if selector.css_class:
-            found = [element for element in found if selector.css_class in element.attributes.get("class", "").split()]
+            found = [element for element in found if selector.css_class in (element.attribute("class") or "").split()]
         if selector.from_end:
-            found = [element for element in found if len(element.siblings) - element.place == selector.from_end]
+            found = [element for element in found if element.parent.children - element.place == selector.from_end]
         return found[:1] if selector.first else found
 
     def read(self, element: _Element | None, value: Value) -> str | None:
-        if value.of:
-            element = next(iter(self.select(value.of, element.descendants)), None)
-        if element is None:
+        if value.of and not (element := next(iter(self.select(value.of, element)), None)):
             return None
-        return element.attributes.get(value.attribute) if value.attribute else "".join(self.texts[element.text])
+        if value.attribute:
+            return element.attribute(value.attribute)
+        return "".join(self.texts[element.text_start : element.text_end])
 
-    def records(self, wanted: Records) -> list[dict]:
-        return [{name: self.read(element, value) for name, value in wanted.values.items()} for element in self.select(wanted.each)]
+    def records(self, wanted: Records) -> list[tuple]:
+        found = self.select(wanted.each, self.root)
+        return [tuple(self.read(element, value) for value in wanted.values.values()) for element in found]
 
 
-def _escape_ampersand(entity: re.Match) -> str:
-    return entity[0] if entity[1] in html5 and not entity[2] else f"&amp;{entity[0][1:]}"
+def _records_of(html: str | None, wanted: Sequence[Records]) -> tuple:
+    try:
+        page = _Page(html or "")
+        return tuple(map(page.records, wanted))
+    except ValueError:
+        # Python refuses to convert a numeric entity with thousands of digits.
+        return tuple([] for _ in wanted)
 
 
 def may_mention(html: Column, names: Sequence[str]) -> Column:
     """False only if no class or id on the page can be one of `names`, even spelled with entities."""
     characters = set("".join(names))
-    numeric = (f"#0*{ord(character)}|#x0*{ord(character):x}" for character in sorted(characters))
+    decimal, hexadecimal = ("|".join(format(ord(char), base) for char in sorted(characters)) for base in "dx")
     named = (entity for entity, text in html5.items() if set(text) <= characters)
-    mentioned = html.rlike(f"(?i)&(?:{'|'.join([*numeric, *named])})")
+    mentioned = html.rlike(f"&(?i:{'|'.join([f'#0*(?:{decimal})', f'#x0*(?:{hexadecimal})', *named])})")
     for name in names:
         mentioned = html.contains(name) | mentioned
     return mentioned
@@ -190,17 +196,13 @@ def may_mention(html: Column, names: Sequence[str]) -> Column:
 
 def extract(html: Column, **wanted: Records) -> Column:
     """A struct with an array of records for each keyword, from one pass over the page. Absent values are null."""
-    schema = StructType(
-        [
-            StructField(name, ArrayType(StructType([StructField(value, StringType()) for value in records.values])))
-            for name, records in wanted.items()
-        ]
-    )
+    kinds = list(wanted.values())
+    arrays = (ArrayType(StructType([StructField(value, StringType()) for value in kind.values])) for kind in kinds)
+    schema = StructType(list(map(StructField, wanted, arrays)))
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
     def extracted(pages: pa.Array) -> pa.Array:
-        parsed = (_Page(page or "") for page in pages.to_pylist())
-        return pa.array([{name: page.records(records) for name, records in wanted.items()} for page in parsed], arrow_type)
+        return pa.array([_records_of(page, kinds) for page in pages.to_pylist()], arrow_type)
 
     return extracted(html)

@@ -22,7 +22,9 @@ def resolve_parents(segments: Column) -> Column:
 def normalize(path: Column) -> Column:
     """The absolute path without empty, '.' and '..' segments: 'a//b/../c/' becomes '/a/c'."""
     segments = F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
-    return F.concat(F.lit("/"), F.array_join(F.when(path.contains(".."), resolve_parents(segments)).otherwise(segments), "/"))
+    cleaned = F.concat(F.lit("/"), F.array_join(resolve_parents(segments), "/"))
+    plainly_clean = path.startswith("/") & ~path.endswith("/") & ~path.contains("//") & ~path.contains("/.")
+    return F.when(plainly_clean, path).otherwise(cleaned)
 
 
 def join(*parts: Column) -> Column:

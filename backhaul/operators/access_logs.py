@@ -25,8 +25,8 @@ _GROUPS = (
 
 
 def _logged(name: str) -> Column:
-    """A column as a log field: '-' if null or empty, with quotes escaped and control characters blanked."""
-    escaped = F.regexp_replace(F.regexp_replace(name, r'[\\"]', r"\\$0"), r"[\x00-\x1f]", " ")
+    """A column as a log field: '-' if null or empty, with backslashes and quotes escaped."""
+    escaped = F.replace(F.replace(name, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
     return F.when(F.col(name) != "", escaped).otherwise("-")
 
 
@@ -40,7 +40,8 @@ def log_lines(requests: DataFrame) -> DataFrame:
         *(' "', _logged("http_method"), " ", _logged("url"), " HTTP/", _logged("http_version"), '"'),
         *(" ", status, " ", size, ' "', _logged("referer"), '" "', _logged("user_agent"), '"'),
     ]
-    return requests.select(F.date_format(day, "yyyyMMdd").alias("log_day"), F.concat(*map(F.lit, pieces)).alias("line"))
+    line = F.regexp_replace(F.concat(*map(F.lit, pieces)), r"[\x00-\x1f]", " ")
+    return requests.select(F.replace(day.cast("string"), F.lit("-")).alias("log_day"), line.alias("line"))
 
 
 def _file_lines(files: DataFrame) -> DataFrame:

@@ -4,23 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.functions import paths
+from backhaul.operators.file_trees import current_files, with_clean_paths
 from backhaul.operators.joins import lookup
+from backhaul.scratch import checkpoint
 
 BUNDLE_TYPES = {ending: paths.MEDIA_TYPES[ending] for ending in (".css", ".js")}
 
 
-def build_bundles(requested: DataFrame, files: DataFrame) -> DataFrame:
+def build_bundles(requested: DataFrame, writes: DataFrame) -> DataFrame:
     """Add `status`, `mime_type` and the joined `content` to distinct rows with a `url`.
 
-    `files` has one `content` per normalised `file_path`. If any wanted file is missing, the status is 404 and
-    nothing is joined. A bundle is as large as its URL makes it, whatever the size of the tables.
+    `writes` is the log of the file store. If any wanted file is missing, the status is 404 and nothing is
+    joined. A bundle is as large as its URL makes it, whatever the size of the tables.
     """
     url = F.col("url")
     is_list = url.contains("??")
     base = F.when(is_list, F.split_part(url, F.lit("??"), F.lit(1))).otherwise("/")
     names = F.when(is_list, F.split_part(url, F.lit("??"), F.lit(2))).otherwise(url)
     wanted = requested.select("*", F.posexplode(F.split(names, ",")).alias("index", "name"))
-    found = lookup(wanted.withColumn("file_path", paths.join(base, F.col("name"))), files, "file_path", "left")
+    wanted = checkpoint(wanted.withColumn("file_path", paths.join(base, F.col("name"))))
+
+    # Files outside the stretch of wanted paths are dropped at the scan, so their contents are never shuffled.
+    first, last = wanted.agg(F.min("file_path"), F.max("file_path")).first()
+    files = current_files(with_clean_paths(writes).where(F.col("file_path").between(first, last)), "content")
+    found = lookup(wanted, files, "file_path", "left")
 
     pieces = F.sort_array(F.collect_list(F.struct("index", "file_path", "content")))
     bundles = found.groupBy(*requested.columns).agg(pieces.alias("pieces"), F.every(F.col("content").isNotNull()).alias("whole"))

@@ -18,11 +18,11 @@ def with_clean_paths(writes: DataFrame) -> DataFrame:
 
 
 def current_files(writes: DataFrame, *columns: str) -> DataFrame:
-    """The files that exist at the end: the normalised `file_path`, and `columns` of its last write.
+    """The files that exist after writes `with_clean_paths`: the `file_path`, and `columns` of its last write.
 
     The first of `columns` must be null for a deletion.
     """
-    latest = latest_per_key(with_clean_paths(writes.select("file_id", "file_path", *columns)), ["file_path"], "file_id")
+    latest = latest_per_key(writes.select("file_id", "file_path", *columns), ["file_path"], "file_id")
     return latest.where(F.col(columns[0]).isNotNull()).drop("file_id")
 
 

@@ -17,6 +17,7 @@ from backhaul.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
+MIN_SLICE_ROWS = 2_000
 SAMPLES_PER_SLICE = 16
 TOP_K_ROWS = 10_000
 
@@ -211,12 +212,14 @@ def _slice_number(rows: DataFrame, place: Column) -> Column | None:
     `place` is a struct of the group's hash and the sort order. The cuts are constants in the plan, so a row
     lands in the same slice however often its task is run.
     """
-    slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    places = rows.select(place.alias("place"))
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(places.count(), 1))
+    size = rows.count()
+    slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES, size // MIN_SLICE_ROWS)
+    if slices < 2:
+        return None
     # Cut the sorted sample at even steps, but only where one group fills the whole step.
     found = (
-        places.sample(fraction, seed=0)
+        rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / size), seed=0)
+        .select(place.alias("place"))
         .agg(F.sort_array(F.collect_list("place")).alias("sample"))
         .selectExpr(
             f"""slice(filter(sample, (cut, i) ->
@@ -233,7 +236,7 @@ def _slice_number(rows: DataFrame, place: Column) -> Column | None:
     cuts_passed = F.aggregate(
         steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= place, at + step).otherwise(at)
     )
-    return F.when(place["col1"].isin(sorted(set(groups))), cuts_passed).otherwise(-1)
+    return F.when(place["col1"].isin(list(dict.fromkeys(groups))), cuts_passed).otherwise(-1)
 
 
 def prunes_before_shuffle(spark: SparkSession, limit: int) -> bool:

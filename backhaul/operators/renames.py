@@ -14,6 +14,7 @@ in one place would not scale, and grouping connected keys fails when one hot key
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,42 +29,60 @@ MOVES_PER_TASK = 50_000
 
 _ENDS = ("source", "target")
 
-# What a key holds. With `as_seq` set, it is whatever that move left at its `as_end`, carried `moves` more
-# times. Otherwise it is the value of the SET `origin_seq`, or nothing. `present` is null while unknown.
-_ABSENT = {"as_seq": None, "as_end": None, "origin_seq": None, "moves": 0, "present": False}
+
+class _Holding(NamedTuple):
+    """What a key holds: the value of the SET `origin_seq` after so many `moves`, or nothing.
+
+    With `as_seq` it is a placeholder for whatever that move left at its `as_end`, carried `moves` more times.
+    `present` may then be unknown.
+    """
+
+    as_seq: int | None = None
+    as_end: str | None = None
+    origin_seq: int | None = None
+    moves: int = 0
+    present: bool | None = False
+
+
+_NOTHING = _Holding()
 
 
 def _holding(event: str) -> str:
-    """SQL for what a key holds after the given event, which may be null."""
+    """SQL for the `_Holding` of a key after the given event, which may be null."""
     return f"""named_struct(
         'as_seq', IF({event}.end IS NULL, NULL, {event}.seq), 'as_end', {event}.end,
         'origin_seq', IF({event}.command = 'SET', {event}.seq, NULL), 'moves', 0,
         'present', IF({event}.end IS NULL, {event}.command <=> 'SET', NULL))"""
 
 
-def _move(seq: int, overwrites: bool, source: dict, target: dict) -> tuple[dict, dict]:
+def _move(seq: int, overwrites: bool, source: _Holding, target: _Holding) -> tuple[_Holding, _Holding]:
     """What a move leaves at its source and target, as far as their holdings decide it."""
-    if source["present"] is False or (target["present"] and not overwrites):
+    if source.present is False or (target.present and not overwrites):
         return source, target
-    if target["present"] is False or (source["present"] and overwrites):
-        return _ABSENT, source | {"moves": source["moves"] + 1}
-    undecided = _ABSENT | {"as_seq": seq, "present": None}
+    if target.present is False or (source.present and overwrites):
+        return _NOTHING, source._replace(moves=source.moves + 1)
     return (
-        _ABSENT if overwrites else undecided | {"as_end": "source"},
-        undecided | {"as_end": "target", "present": source["present"] or target["present"]},
+        _NOTHING if overwrites else _Holding(seq, "source", present=None),
+        _Holding(seq, "target", present=source.present or target.present),
     )
 
 
+def _tuples(structs: pa.StructArray) -> Iterator[tuple]:
+    return zip(*(field.to_pylist() for field in structs.flatten()))
+
+
 def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fill in what each move of one sorted stretch leaves behind."""
     left = {}
     for batch in batches:
-        moves = batch.to_pylist()
-        for move in moves:
-            before = (left.get((move[f"{end}_link_seq"], move[f"{end}_link_end"]), move[f"{end}_before"]) for end in _ENDS)
-            for end, holding in zip(_ENDS, _move(move["seq"], move["overwrites"], *before)):
-                left[move["seq"], end] = move[f"{end}_after"] = holding
-        yield pa.RecordBatch.from_pylist(moves, batch.schema)
+        starts = (zip(_tuples(batch[f"{end}_link"]), _tuples(batch[f"{end}_before"])) for end in _ENDS)
+        seqs = batch["seq"].to_pylist()
+        for seq, overwrites, *ends in zip(seqs, batch["overwrites"].to_pylist(), *starts):
+            before = (left.get(link) or _Holding(*known) for link, known in ends)
+            left[seq, "source"], left[seq, "target"] = _move(seq, overwrites, *before)
+        columns = dict(zip(batch.schema.names, batch.columns))
+        columns |= {f"{end}_after": [left[seq, end] for seq in seqs] for end in _ENDS}
+        yield pa.RecordBatch.from_pydict(columns, batch.schema)
 
 
 def _linked_events(commands: DataFrame) -> DataFrame:
@@ -93,7 +112,7 @@ def _moves(events: DataFrame) -> DataFrame:
     moves = events.where("end IS NOT NULL").groupBy("seq", "command").agg(*ends)
     columns = ["seq", "command = 'RENAME' AS overwrites"]
     for end in _ENDS:
-        columns += [f"{end}.seq AS {end}_link_seq", f"{end}.end AS {end}_link_end"]
+        columns += [f"struct({end}.seq, {end}.end) AS {end}_link"]
         columns += [f"{_holding(end)} AS {end}_{when}" for when in ("before", "after")]
     return moves.selectExpr(*columns)
 

@@ -23,7 +23,8 @@ from backhaul.streaming.tables import Journal, KeyedTable
 @job
 def file_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False) -> DataFrame:
     """Walk a file tree: every file with size and modification time, and totals for every directory."""
-    files = file_trees.current_files(read_files(spark, data_dir, folder), "size_bytes", "modified_at")
+    writes = file_trees.with_clean_paths(read_files(spark, data_dir, folder))
+    files = file_trees.current_files(writes, "size_bytes", "modified_at")
     return publish(file_trees.inventory(files), f"{output_folder(spark, out_dir)}/inventory")
 
 

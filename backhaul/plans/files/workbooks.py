@@ -1,9 +1,8 @@
 """Import and export XLSX workbooks."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.functions.reuse import let
 from backhaul.operators.sales import named_orders
 from backhaul.plans import job
 from backhaul.scratch import output_folder
@@ -11,7 +10,7 @@ from backhaul.sources import workbook_writer
 from backhaul.sources.files import read_files
 from backhaul.sources.outputs import accepted, publish, publish_screened
 from backhaul.sources.tables import read_table
-from backhaul.sources.workbook_reader import rows_of_export, rows_of_files, typed_cell
+from backhaul.sources.workbook_reader import rows_of_files, typed_cell
 from backhaul.sources.workbook_writer import SHEET_ROWS, SheetColumn
 
 ORDER_SHEET = (
@@ -36,10 +35,6 @@ def read_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return accepted(publish_screened(cells, f"{output_folder(spark, out_dir)}/cells", "reason")).drop("reason")
 
 
-def _cell(col_no: int) -> Column:
-    return F.get(F.filter("cells", lambda cell: cell["col_no"] == col_no), 0)
-
-
 @job
 def write_workbooks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sheet_rows: int = SHEET_ROWS
@@ -48,13 +43,9 @@ def write_workbooks(
     out_dir = output_folder(spark, out_dir)
     orders = named_orders(read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "shop_orders"), "left")
     name = F.concat(F.lit("orders-"), F.date_format("order_date", "yyyyMMdd"), F.lit(".xlsx"))
-    written = workbook_writer.write_workbooks(orders, f"{out_dir}/workbooks", name, "order_id", "orders", ORDER_SHEET, sheet_rows)
-    rows = rows_of_export(publish(written, f"{out_dir}/manifest"), f"{out_dir}/workbooks")
-    return rows.where("row_no > 1").select(
-        _cell(1)["stored"].cast("long").alias("order_id"),
-        "workbook",
-        F.expr(f"(sheet_no - 1L) * {sheet_rows - 1} + row_no - 1 AS position"),
-        _cell(2)["stored"].alias("customer_name"),
-        let(_cell(3), lambda cell: typed_cell(cell, F.col("from_1904"))["date_value"]).alias("order_date"),
-        _cell(4)["stored"].cast("decimal(10,2)").alias("total_amount"),
-    )
+    root = f"{out_dir}/workbooks"
+    written = workbook_writer.write_workbooks(orders, root, name, "order_id", "orders", ORDER_SHEET, sheet_rows)
+    manifest = publish(written, f"{out_dir}/manifest")
+    position = f"(sheet_no - 1) * {sheet_rows - 1} + row_no - 1 AS position"
+    rows = workbook_writer.read_export(manifest, root, ORDER_SHEET, orders.schema)
+    return rows.selectExpr("order_id", "workbook", position, "customer_name", "order_date", "total_amount")

@@ -31,7 +31,8 @@ def drain_queue(
     messages = stream_table(spark, data_dir, "mq_messages", MAX_FILES).where(is_queued)
     queued = messages.selectExpr("seq", "routing_key AS queue_name", "ts", "body")
     stored = Journal(spark, f"{out_dir}/messages", "seq")
-    consume(rate_limited(queued, f"{out_dir}/spool", batch_limit), out_dir, stored.append)
+    with rate_limited(queued, f"{out_dir}/spool", batch_limit) as limited:
+        consume(limited, out_dir, stored.append)
     return stored.read().selectExpr("seq", "queue_name", "ts", "bigint(length(body)) AS body_bytes", "md5(body) AS body_md5")
 
 

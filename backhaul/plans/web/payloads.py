@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from backhaul.functions import mime
 from backhaul.operators import payloads
 from backhaul.operators.bundles import build_bundles
-from backhaul.operators.file_trees import content_summary, current_files
+from backhaul.operators.file_trees import content_summary
 from backhaul.operators.joins import latest_per_key
 from backhaul.plans import job
 from backhaul.scratch import checkpoint, output_folder
@@ -63,6 +63,6 @@ def bundle_assets(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Build each requested bundle of scripts or styles, once, by joining its files in the order asked."""
     requests = read_table(spark, data_dir, "http_requests").where(F.col("url").startswith(prefix))
     requested = requests.groupBy("url").agg(F.count_distinct("request_id").alias("requests"))
-    files = current_files(read_table(spark, data_dir, "stored_files"), "content")
-    bundles = publish(build_bundles(requested, files), f"{output_folder(spark, out_dir)}/bundles")
-    return bundles.select("url", "requests", "status", "mime_type", *content_summary())
+    bundles = build_bundles(requested, read_table(spark, data_dir, "stored_files"))
+    stored = publish(bundles, f"{output_folder(spark, out_dir)}/bundles")
+    return stored.select("url", "requests", "status", "mime_type", *content_summary())

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from backhaul.sources.files import Folder
-from backhaul.sources.folders import qualify
-
 _ROWS = """
     sheet_no int, sheet_name string, from_1904 boolean, row_no int,
     cells array<struct<col_no:int, kind:string, stored:string, date_format:boolean>>"""
@@ -100,11 +97,9 @@ class _Workbook:
             if stored is not None:
                 yield col_no, kind, stored, cell.get("s", "0") in self.date_styles
 
-    def rows(self, only_sheet: int | None = None) -> Iterator[tuple]:
+    def rows(self) -> Iterator[tuple]:
         """The sheets' rows in the shape of `_ROWS`, parsed as a stream."""
         for sheet_no, sheet in enumerate(self.sheets, 1):
-            if only_sheet not in (None, sheet_no):
-                continue
             link = next(value for name, value in sheet.items() if name.endswith("}id"))
             row_no, row_tag = 0, f"{self.namespace}row"
             for _, node in ElementTree.iterparse(self.archive.open(self.parts[link])):
@@ -114,9 +109,9 @@ class _Workbook:
                     node.clear()
 
 
-def _as_batches(key: object, rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _as_batches(file_id: int, rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for chunk in itertools.batched(rows, _ROWS_PER_BATCH):
-        yield pa.record_batch([[key] * len(chunk), *zip(*chunk)], schema=schema)
+        yield pa.record_batch([[file_id] * len(chunk), *zip(*chunk)], schema=schema)
 
 
 def rows_of_files(files: DataFrame) -> DataFrame:
@@ -136,22 +131,6 @@ def rows_of_files(files: DataFrame) -> DataFrame:
     return files.select("file_id", "content").mapInArrow(read, schema)
 
 
-def rows_of_export(manifest: DataFrame, root: str) -> DataFrame:
-    """The sheet rows of each `workbook` that the writer listed. Sheets are read in parallel and in bounded memory."""
-    spark, schema = manifest.sparkSession, StructType.fromDDL(f"workbook string, {_ROWS}")
-    location, arrow_schema = qualify(spark, root), to_arrow_schema(schema)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = Folder(location)
-        for batch in batches:
-            for name, sheet_no in zip(*batch.to_pydict().values()):
-                with folder.open(f"/{name}") as file:
-                    yield from _as_batches(name, _Workbook(file).rows(sheet_no), arrow_schema)
-
-    sheets = manifest.selectExpr("workbook", "explode(sequence(1, sheets)) AS sheet_no")
-    return sheets.repartition(spark.sparkContext.defaultParallelism).mapInArrow(read, schema)
-
-
 def typed_cell(cell: Column, from_1904: Column) -> dict[str, Column]:
     """A stored cell's `cell_type`, and its value in `text_value`, `number_value` or `date_value`."""
     kind, number = cell["kind"], cell["stored"].try_cast("double")

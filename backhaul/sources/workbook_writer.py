@@ -1,4 +1,4 @@
-"""Write XLSX workbooks.
+"""Export tables as XLSX workbooks, and read such an export back.
 
 Spark renders the rows' XML across the cluster and sorts it. A workbook is one file, so one task then streams
 its rows into the archive, in constant memory.
@@ -14,7 +14,7 @@ from xml.sax.saxutils import escape, quoteattr
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, NumericType
+from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StructType
 
 from backhaul.functions.paths import file_name
 from backhaul.session import shuffle_partitions
@@ -157,3 +157,48 @@ def write_workbooks(
     rendered = rows.select(file_name(workbook).alias("workbook"), order, xml.alias("xml"))
     grouped = rendered.repartition(shuffle_partitions(spark), "workbook").sortWithinPartitions("workbook", order)
     return grouped.mapInArrow(write, "workbook string, sheets long, row_count long")
+
+
+def _cell_value(index: int, row: Column, data_type: DataType) -> Column:
+    """The reverse of `_cell_xml`, given the XML of the cell's row."""
+    address = f'<c r="{_letters(index)}'
+    stored = F.get(F.regexp_extract_all(row, F.lit(rf'{address}\d+"[^>]*>(?:<v>|<is><t[^>]*>)([^<]*)'), 1), 0)
+    if isinstance(data_type, DateType):
+        return F.coalesce(F.date_add(F.lit("1899-12-30"), stored.try_cast("int")), stored.cast("date"))
+    if isinstance(data_type, (NumericType, BooleanType)):
+        return stored.cast(data_type)
+
+    def character(piece: Column) -> Column:
+        return F.when(piece.startswith("_x"), F.decode(F.unhex(F.substring(piece, 3, 4)), "UTF-16BE")).otherwise(piece)
+
+    text = F.array_join(F.transform(F.regexp_extract_all(stored, F.lit("_x[0-9A-F]{4}_|_|[^_]+"), 0), character), "")
+    for special in "<>&":
+        text = F.replace(text, F.lit(escape(special)), F.lit(special))
+    return text.cast(data_type)
+
+
+def read_export(manifest: DataFrame, root: str, columns: Sequence[SheetColumn], schema: StructType) -> DataFrame:
+    """The rows of the files that `write_workbooks` listed, each with its `workbook`, `sheet_no` and `row_no`.
+
+    `schema` gives the columns' types. Sheets are unpacked side by side, a block at a time.
+    """
+    spark = manifest.sparkSession
+    location = qualify(spark, root)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = Folder(location)
+        for listed in (listed for batch in batches for listed in batch.to_pylist()):
+            with folder.open(f"/{listed['workbook']}") as file:
+                sheet, rest = zipfile.ZipFile(file).open(f"xl/worksheets/sheet{listed['sheet_no']}.xml"), b""
+                while block := sheet.read(2**20):
+                    *rows, rest = (rest + block).split(b"</row>")
+                    keys = {name: pa.repeat(value, len(rows)) for name, value in listed.items()}
+                    yield pa.record_batch({**keys, "xml": pa.array(rows, pa.string())})
+
+    sheets = manifest.selectExpr("workbook", "explode(sequence(1, sheets)) AS sheet_no")
+    rows = sheets.repartition(shuffle_partitions(spark)).mapInArrow(unpack, "workbook string, sheet_no long, xml string")
+    xml = F.col("xml")
+    values = (_cell_value(n, xml, schema[column.source].dataType).alias(column.source) for n, column in enumerate(columns))
+    row_no = F.split_part(xml, F.lit('"'), F.lit(2)).cast("long")
+    # The header row comes with the sheet's opening tags before it.
+    return rows.where(xml.startswith("<row ")).select("workbook", "sheet_no", row_no.alias("row_no"), *values)

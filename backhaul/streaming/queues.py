@@ -1,30 +1,30 @@
 """A queue as a folder of Parquet segments: producers append to it and a consumer takes limited batches."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from backhaul.sources import folders
+from backhaul.streaming.runner import running_query
 
 SEGMENT_MESSAGES = 1_000_000
 
 
-def rate_limited(messages: DataFrame, spool: str, batch_limit: int) -> DataFrame:
-    """The stream `messages` again, with at most `batch_limit` rows in a micro-batch.
+@contextmanager
+def rate_limited(messages: DataFrame, spool: str, batch_limit: int) -> Iterator[DataFrame]:
+    """Yield the stream `messages` again, with at most `batch_limit` rows in a micro-batch.
 
     A file source cannot take less than a whole file, however large. So the backlog is first appended to the
     folder `spool`, exactly once, in segments of a known size.
     """
     if batch_limit < 1:
         raise ValueError("batch_limit must be at least 1")
-    spark, segments = messages.sparkSession, math.ceil(batch_limit / SEGMENT_MESSAGES)
-    folders.make_folder(spark, f"{spool}/segments")
-    producer = (
-        messages.writeStream.format("parquet")
-        .option("maxRecordsPerFile", batch_limit // segments)
-        .option("checkpointLocation", f"{spool}/checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{spool}/segments")
-    )
-    producer.awaitTermination()
-    return spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", segments).parquet(f"{spool}/segments")
+    spark, path = messages.sparkSession, f"{spool}/segments"
+    segments = math.ceil(batch_limit / SEGMENT_MESSAGES)
+    folders.make_folder(spark, path)
+    writer = messages.writeStream.format("parquet").options(path=path, maxRecordsPerFile=batch_limit // segments)
+    with running_query(spark, writer, f"{spool}/checkpoint") as producer:
+        producer.processAllAvailable()
+        yield spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", segments).parquet(path)

@@ -1,8 +1,10 @@
 """Run a stream through a function, micro-batch by micro-batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from backhaul.sources import folders
 
@@ -10,24 +12,32 @@ MAX_FILES = 1_000
 TRIGGER_SETTING = "spark.backhaul.triggerInterval"
 
 
+@contextmanager
+def running_query(spark: SparkSession, writer: DataStreamWriter, state: str) -> Iterator[StreamingQuery]:
+    """Start a query that resumes from the folder `state`, and stop it when the block is left.
+
+    The query ends by itself once the backlog is used up. If the session sets `spark.backhaul.triggerInterval`
+    (such as '1 minute'), it keeps polling at that interval instead.
+    """
+    interval = spark.conf.get(TRIGGER_SETTING, None)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    query = writer.option("checkpointLocation", state).start()
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
 def consume(stream: DataFrame, out_dir: str, apply_batch: Callable[[DataFrame, int], None]) -> None:
     """Call `apply_batch(rows, number)` for each micro-batch, resuming from `<out_dir>/checkpoint`.
 
     Batches are numbered from 1, and one is marked done only after the function returns. After a stop it comes
     again with the same rows and number, so the function must write by that number, as `Journal` and
     `KeyedTable` do. A stream that has never had a row gets one empty batch 0, which creates its tables.
-
-    This returns once the backlog is used up. If the session sets `spark.backhaul.triggerInterval` (such as
-    '1 minute'), it keeps polling at that interval until the query is stopped.
     """
     spark, state = stream.sparkSession, f"{out_dir}/checkpoint"
-    interval = spark.conf.get(TRIGGER_SETTING, None)
     writer = stream.writeStream.foreachBatch(lambda rows, batch_id: apply_batch(rows, batch_id + 1))
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", state).start()
-    try:
+    with running_query(spark, writer, state) as query:
         query.awaitTermination()
-    finally:
-        query.stop()
     if not folders.list_names(spark, f"{state}/commits"):
         apply_batch(spark.createDataFrame([], stream.schema).limit(0), 0)

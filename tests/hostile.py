@@ -260,7 +260,7 @@ class _Generator(random.Random):
             f'<ul class="job-list-box">{card()}{card()}</ul>',
             f'<div class="options-pages"><a>1</a><a>{self.pick(" 3 pages", "2", "...", "0")}</a><a>&gt;</a></div>',
         ]
-        return "".join(self.choices(pieces, k=self.randrange(7)))
+        return "".join(self.choices(pieces, k=self.randrange(16)))
 
     def pages(self) -> None:
         urls = ["https://f.example/t/1", "https://f.example/", "https://f.example", *(f"https://f.example/t/{n}" for n in range(2, 12))]
