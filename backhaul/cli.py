@@ -19,7 +19,9 @@ from backhaul.sources.outputs import publish
 
 DEFAULT_JOB = "revenue_share"
 
-_READERS = {int: int, float: float, str: str, Decimal: Decimal, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {
+    int: int, float: float, str: str, Decimal: Decimal, date: date.fromisoformat, datetime: datetime.fromisoformat
+}
 
 
 def _option(annotation: object) -> dict | None:

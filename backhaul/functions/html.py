@@ -47,7 +47,8 @@ _ENDED_BY_END = {
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
 _TOKEN = re.compile(
     rf"""(?P<text>(?:[^<]++|<(?![a-z!?/]))*+)
-    (?: <(?P<closing>/?)(?P<tag>(?P<raw_tag>(?<=<)(?:{_RAW_TEXT})(?=[\s/>]))|[a-z][^\s/>]*+)(?P<attributes>{_INSIDE_TAG})>
+    (?: <(?P<closing>/?)(?P<tag>(?P<raw_tag>(?<=<)(?:{_RAW_TEXT})(?=[\s/>]))|[a-z][^\s/>]*+)
+        (?P<attributes>{_INSIDE_TAG})>
         (?(raw_tag)(?P<raw_text>.*?)(?=</(?P=raw_tag)[\s/>]|\Z))
       | <!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?/][^>]*+> | .* )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -114,7 +115,9 @@ class _Page:
     def __init__(self, html: str):
         self.root = _Element("", "", None, 0, 0, 0)
         self.elements, self.texts, self.open = [], [], [self.root]
-        for text, closing, tag, _, attributes, raw_text in _TOKEN.findall(html.replace("\r\n", "\n").replace("\r", "\n")):
+        for text, closing, tag, _, attributes, raw_text in _TOKEN.findall(
+            html.replace("\r\n", "\n").replace("\r", "\n")
+        ):
             if text:
                 self.texts.append(unescape(text))
             tag = tag.lower()

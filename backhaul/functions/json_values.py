@@ -8,7 +8,16 @@ from operator import and_
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructType,
+)
 
 from backhaul.functions.reuse import let
 
@@ -37,7 +46,9 @@ def parse_json(text: Column) -> Column:
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
     return let(
         pair,
-        lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "long") == checksum, F.variant_get(parsed, "$[0]", "variant")),
+        lambda parsed: F.when(
+            F.try_variant_get(parsed, "$[1]", "long") == checksum, F.variant_get(parsed, "$[0]", "variant")
+        ),
     )
 
 

@@ -25,7 +25,9 @@ def _unquoted(value: Column) -> Column:
 
 def parameter(header: Column, name: str) -> Column:
     """The unquoted value of a header's first parameter of that name, in any case; null if there is none."""
-    named = F.filter(F.regexp_extract_all(header, F.lit(_PARAMETER), 1), lambda found: found.rlike(rf"(?i)\A{name}\s*="))
+    named = F.filter(
+        F.regexp_extract_all(header, F.lit(_PARAMETER), 1), lambda found: found.rlike(rf"(?i)\A{name}\s*=")
+    )
     return let(F.btrim(F.regexp_extract(F.get(named, 0), "(?s)=(.*)", 1), F.lit(_BLANKS)), _unquoted)
 
 
@@ -42,7 +44,9 @@ def sections(body: Column, boundary: Column) -> Column:
         return F.struct(headers.alias("headers"), F.substr(text, F.length(headers) + 5).alias("content"))
 
     def split(text: Column) -> Column:
-        pieces = F.split(F.split_part(text, closing, F.lit(1)), F.concat(regex_literal(delimiter), F.lit(r"[ \t]*(?=\r\n)")))
+        pieces = F.split(
+            F.split_part(text, closing, F.lit(1)), F.concat(regex_literal(delimiter), F.lit(r"[ \t]*(?=\r\n)"))
+        )
         return F.when(text.contains(closing), F.transform(F.slice(pieces, 2, F.size(pieces)), section))
 
     return let(F.concat(F.lit("\r\n"), bytes_as_text(body)), split)

@@ -44,7 +44,9 @@ def self_and_ancestors(directory: Column) -> Column:
     """A directory as given by `parent` and all those above it, with the root as '/'."""
     depths = F.sequence(F.lit(1), F.size(F.split(directory, "/")))
     return F.transform(
-        depths, lambda depth: F.when(depth == 1, "/").otherwise(F.call_function("substring_index", directory, F.lit("/"), depth))
+        depths, lambda depth: F.when(depth == 1, "/").otherwise(
+            F.call_function("substring_index", directory, F.lit("/"), depth)
+        )
     )
 
 

@@ -62,7 +62,11 @@ def _interval(low: Column, high: Column, beta: Column) -> Column:
 
 def _alternative_bounds(alternative: Column) -> Column:
     conditions = F.transform(F.array_remove(F.split(alternative, " "), ""), _condition_bounds)
-    return let(conditions, lambda each: _interval(F.array_max(each["low"]), F.array_min(each["high"]), F.array_min(each["beta"])))
+    return let(
+        conditions, lambda each: _interval(
+            F.array_max(each["low"]), F.array_min(each["high"]), F.array_min(each["beta"])
+        )
+    )
 
 
 def intervals(version_range: Column) -> Column:

@@ -17,7 +17,10 @@ _WORD = "([^ ]++)"
 _QUOTED = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _DATE = rf"(\d\d)/({'|'.join(MONTHS)})/(?!0000)(\d{{4}})"
 _TIME = r"([01]\d|2[0-3]):([0-5]\d):([0-5]\d) ([+-](?:[01]\d|2[0-3])[0-5]\d)"
-_LINE = rf'(?s)\A{_WORD} - {_WORD} \[{_DATE}:{_TIME}\] "{_WORD} {_WORD} HTTP/[^ ]+" (\d{{3}}|-) (\d{{1,18}}|-) {_QUOTED} {_QUOTED}\z'
+_LINE = (
+    rf'(?s)\A{_WORD} - {_WORD} \[{_DATE}:{_TIME}\] "{_WORD} {_WORD} HTTP/[^ ]+" '
+    rf"(\d{{3}}|-) (\d{{1,18}}|-) {_QUOTED} {_QUOTED}\z"
+)
 _GROUPS = (
     *("remote_addr", "remote_user", "day", "month", "year", "hour", "minute", "second", "zone"),
     *("http_method", "url", "status", "bytes_sent", "referer", "user_agent"),
@@ -62,7 +65,9 @@ def parse_log_files(files: DataFrame) -> DataFrame:
     rows = with_computed(_file_lines(files), "groups", F.split(joined, "\n"))
     group = {name: F.get("groups", index) for index, name in enumerate(_GROUPS)}
 
-    year, day, hour, minute, second, zone = (group[name].cast("int") for name in ("year", "day", "hour", "minute", "second", "zone"))
+    year, day, hour, minute, second, zone = (
+        group[name].cast("int") for name in ("year", "day", "hour", "minute", "second", "zone")
+    )
     month = F.array_position(F.lit(list(MONTHS)), group["month"]).cast("int")
     offset = F.make_dt_interval(hours=(zone / 100).cast("int"), mins=zone % 100)
     rows = rows.withColumn("ts", F.try_make_timestamp_ntz(year, month, day, hour, minute, second) - offset)

@@ -30,7 +30,9 @@ def build_bundles(requested: DataFrame, writes: DataFrame) -> DataFrame:
     found = lookup(wanted, files, "file_path", "left")
 
     pieces = F.sort_array(F.collect_list(F.struct("index", "file_path", "content")))
-    bundles = found.groupBy(*requested.columns).agg(pieces.alias("pieces"), F.every(F.col("content").isNotNull()).alias("whole"))
+    bundles = found.groupBy(*requested.columns).agg(
+        pieces.alias("pieces"), F.every(F.col("content").isNotNull()).alias("whole")
+    )
     whole, first_path = F.col("whole"), F.col("pieces")[0]["file_path"]
     # Casting between binary and string keeps the bytes as they are, valid text or not.
     content = F.array_join(F.col("pieces.content").cast("array<string>"), "").cast("binary")

@@ -55,7 +55,12 @@ def upsert(stored: DataFrame, requests: DataFrame, key: str, order: str) -> Data
         stored.withColumn("_stored", F.lit(True))
         .alias("old")
         .join(sent.alias("new"), key, "full")
-        .select(key, *(F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in fields), order, outcome.alias("outcome"))
+        .select(
+            key,
+            *(F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in fields),
+            order,
+            outcome.alias("outcome"),
+        )
     )
 
     keyless = requests.where(F.col(key).isNull()).distinct().withColumn("outcome", F.lit("inserted"))

@@ -87,8 +87,13 @@ def load_typed(collection: DataFrame, schema: StructType) -> DataFrame:
     A field that doesn't wholly fit its type is null and leaves the others intact.
     """
     checks = {f"_fits_{member.name}": json_values.fits(Field(member.name).value, member.dataType) for member in schema}
-    values = [F.when(F.col(check), value).alias(name) for check, value, name in zip(checks, typed_fields(schema), schema.names)]
-    outcome = F.when(F.col("parsed").isNull(), "corrupt").when(F.array_min(F.array(*checks)), "ok").otherwise("mistyped")
+    values = [
+        F.when(F.col(check), value).alias(name)
+        for check, value, name in zip(checks, typed_fields(schema), schema.names)
+    ]
+    outcome = F.when(F.col("parsed").isNull(), "corrupt").when(
+        F.array_min(F.array(*checks)), "ok"
+    ).otherwise("mistyped")
     return parse(collection).withColumns(checks).select("doc_id", "doc", outcome.alias("outcome"), *values)
 
 
@@ -117,21 +122,23 @@ def with_fields_set(text: Column, values: Mapping[str, object]) -> Column:
     return F.to_json(F.map_concat(kept, json_values.fields(F.parse_json(F.lit(json.dumps(dict(values)))))))
 
 
-def narrow_schema(schema: DataType, paths: Sequence[str], at: str = "") -> DataType:
+def narrow_schema(schema: StructType, paths: Sequence[str]) -> StructType:
     """The part of `schema` that the dotted `paths` ask for, in the same shape. Arrays are looked through."""
-    if "" in paths:
-        return schema
-    if isinstance(schema, ArrayType):
-        return ArrayType(narrow_schema(schema.elementType, paths, at))
-    below: dict[str, list[str]] = {}
-    for path in paths:
-        name, _, rest = path.partition(".")
-        if not isinstance(schema, StructType) or name not in schema.names:
-            raise ValueError(f"The schema has no field {at}{name}")
-        below.setdefault(name, []).append(rest)
-    return StructType(
-        [StructField(name, narrow_schema(schema[name].dataType, rests, f"{at}{name}.")) for name, rests in below.items()]
-    )
+    return _narrowed(schema, [path.split(".") for path in paths], 0)
+
+
+def _narrowed(declared: DataType, paths: list[list[str]], depth: int) -> DataType:
+    if isinstance(declared, ArrayType):
+        return ArrayType(_narrowed(declared.elementType, paths, depth))
+    below: dict[str, list] = {}
+    for path in (path for path in paths if len(path) > depth):
+        if not isinstance(declared, StructType) or path[depth] not in declared.names:
+            raise ValueError(f"The schema has no field {'.'.join(path)!r}")
+        below.setdefault(path[depth], []).append(path)
+    members = [
+        StructField(name, _narrowed(declared[name].dataType, longer, depth + 1)) for name, longer in below.items()
+    ]
+    return declared if any(len(path) == depth for path in paths) else StructType(members)
 
 
 def _refuse_constant(name: str) -> None:

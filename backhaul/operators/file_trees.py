@@ -7,6 +7,9 @@ from backhaul.functions import paths
 from backhaul.operators import ordered
 from backhaul.operators.joins import latest_per_key
 
+_EVENT = """CASE WHEN before IS NULL THEN IF(digest IS NULL, NULL, 'created') WHEN digest IS NULL THEN 'deleted'
+                 WHEN digest = before THEN 'touched' ELSE 'changed' END"""
+
 
 def content_summary() -> list[Column]:
     """`size_bytes` and `content_md5` of the column `content`."""
@@ -50,7 +53,11 @@ def inventory(files: DataFrame) -> DataFrame:
     entries = files.where("file_path != '/'").selectExpr(
         "file_path AS entry_path", "'file' AS kind", "1L AS files", "size_bytes", "modified_at"
     )
-    totals = [F.sum("files").alias("files"), F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at")]
+    totals = [
+        F.sum("files").alias("files"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.max("modified_at").alias("modified_at"),
+    ]
     directories = (
         entries.groupBy(paths.parent(F.col("entry_path")).alias("directory"))
         .agg(*totals)
@@ -63,12 +70,18 @@ def inventory(files: DataFrame) -> DataFrame:
 
 def digested(writes: DataFrame) -> DataFrame:
     """Writes with normalised paths and a `digest` in place of their content."""
-    return with_clean_paths(writes).select("file_id", "file_path", "modified_at", F.unhex(F.sha2("content", 256)).alias("digest"))
+    return with_clean_paths(writes).select(
+        "file_id", "file_path", "modified_at", F.unhex(F.sha2("content", 256)).alias("digest")
+    )
 
 
 def change_events(writes: DataFrame) -> DataFrame:
     """What each `digested` write did: 'created', 'changed', 'touched', 'deleted', or null if it deleted nothing."""
     compared = ordered.running(writes, ["file_path"], ["file_id"], {"before": ordered.previous(F.col("digest"))})
-    event = """CASE WHEN before IS NULL THEN IF(digest IS NULL, NULL, 'created') WHEN digest IS NULL THEN 'deleted'
-                    WHEN digest = before THEN 'touched' ELSE 'changed' END"""
-    return compared.selectExpr("file_id", "file_path", f"{event} AS event", "modified_at")
+    return compared.selectExpr("file_id", "file_path", f"{_EVENT} AS event", "modified_at")
+
+
+def compare_trees(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The files that were 'created', 'changed' or 'deleted' between two states with a `digest` per path."""
+    both = old.withColumnRenamed("digest", "before").join(new, "file_path", "full")
+    return both.where("before IS DISTINCT FROM digest").selectExpr("file_path", f"{_EVENT} AS event")

@@ -70,7 +70,9 @@ def schema_changes(stored: StructType, declared: Sequence[DeclaredColumn]) -> li
 
 
 def _converted(value: Column, wanted: DataType) -> Column:
-    return F.substring(value.cast("string"), 1, wanted.length) if isinstance(wanted, VarcharType) else value.try_cast(wanted)
+    if isinstance(wanted, VarcharType):
+        return F.substring(value.cast("string"), 1, wanted.length)
+    return value.try_cast(wanted)
 
 
 def migrate(rows: DataFrame, declared: Sequence[DeclaredColumn], allow_lossy: bool = False) -> DataFrame:

@@ -38,19 +38,21 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "pos
     return ranged.withColumn(name, position).drop("_range", "_row")
 
 
-def page(rows: DataFrame, order: Sequence[Column | str], skip: int, limit: int) -> DataFrame:
-    """The `limit` rows after the first `skip` in `order`, each with its `position` in the whole order.
+def page(rows: DataFrame, order: Sequence[Column | str], skip: int, limit: int | None) -> DataFrame:
+    """The next `limit` rows, or all, after the first `skip` in `order`; each has its `position` in that order.
 
     An early page is a top-k that sorts nothing else. A deep one is cut from a distributed sort.
     """
-    if skip < 0 or limit < 0:
+    if min(skip, limit or 0) < 0:
         raise ValueError("skip and limit must not be negative")
-    if skip + limit <= TOP_K_ROWS:
-        numbered = rows.orderBy(*order).limit(skip + limit)
-        numbered = numbered.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    else:
+    if limit is None:
         numbered = number_rows(rows, order)
-    return numbered.where(F.col("position").between(skip + 1, skip + limit))
+    elif skip + limit > TOP_K_ROWS:
+        numbered = number_rows(rows, order).where(F.col("position") <= skip + limit)
+    else:
+        position = F.row_number().over(Window.orderBy(*order)).cast("long")
+        numbered = rows.orderBy(*order).limit(skip + limit).withColumn("position", position)
+    return numbered.where(F.col("position") > skip)
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,8 @@ def read_manifests(files: DataFrame) -> DataFrame:
     texts = files.where(F.col("file_path").endswith(MANIFEST)).withColumn("text", decode_utf8(F.col("content")))
     parsed = F.col("parsed")
     ranges = F.transform_values(
-        json_values.fields(json_values.field(parsed, "dependencies")), lambda _, value: json_values.conform(value, StringType())
+        json_values.fields(json_values.field(parsed, "dependencies")),
+        lambda _, value: json_values.conform(value, StringType()),
     )
     manifests = documents.parse(texts, "text").select(
         "file_id",
@@ -28,7 +29,9 @@ def read_manifests(files: DataFrame) -> DataFrame:
         *(json_values.string_field(parsed, name).alias(name) for name in ("name", "version")),
         ranges.alias("dependencies"),
     )
-    faults = {"unreadable": F.col("name").isNull(), "invalid_version": ~versions.is_version(F.col("version")).eqNullSafe(True)}
+    faults = {
+        "unreadable": F.col("name").isNull(), "invalid_version": ~versions.is_version(F.col("version")).eqNullSafe(True)
+    }
     return manifests.withColumn("reason", first_true(faults))
 
 
@@ -40,7 +43,9 @@ def resolve_ranges(releases: DataFrame) -> DataFrame:
     """
     wanted = ["dependency", "version_range"]
     declared = releases.select("file_id", F.explode("dependencies").alias(*wanted)).dropna()
-    probes = declared.select(*wanted).distinct().select(*wanted, F.inline(F.array_distinct(versions.intervals(F.col("version_range")))))
+    probes = declared.select(*wanted).distinct().select(
+        *wanted, F.inline(F.array_distinct(versions.intervals(F.col("version_range"))))
+    )
     version = F.col("version")
     published = releases.selectExpr("name AS dependency", "version").distinct()
     published = published.withColumns({"beta": versions.is_beta(version), "at": versions.sort_key(version)})

@@ -44,7 +44,8 @@ def decode_bodies(requests: DataFrame, field: str) -> DataFrame:
         }
     )
     in_form = F.get(F.filter(urls.parse_query(text), lambda pair: pair["name"] == field), 0)["value"]
-    value = F.when(media_type == JSON, json_values.string_field(F.col("_json"), field)).when(media_type == FORM, in_form)
+    in_json = json_values.string_field(F.col("_json"), field)
+    value = F.when(media_type == JSON, in_json).when(media_type == FORM, in_form)
     good = F.col("error").isNull()
     return decoded.withColumn("error", error).select(
         *requests.columns,
@@ -63,7 +64,9 @@ def uploaded_files(requests: DataFrame, field: str, folder: str) -> DataFrame:
     content_type = F.col("content_type")
     boundary = F.when(mime.media_type(content_type) == MULTIPART, mime.parameter(content_type, "boundary"))
     forms = with_computed(requests, "boundary", boundary)
-    forms = with_computed(forms, "sections", F.when(F.col("boundary") != "", mime.sections(F.col("body"), F.col("boundary"))))
+    forms = with_computed(
+        forms, "sections", F.when(F.col("boundary") != "", mime.sections(F.col("body"), F.col("boundary")))
+    )
 
     def disposition(section: Column, name: str) -> Column:
         return mime.parameter(mime.section_header(section, "Content-Disposition"), name)
@@ -71,11 +74,13 @@ def uploaded_files(requests: DataFrame, field: str, folder: str) -> DataFrame:
     def as_utf8(header: Column) -> Column:
         return F.make_valid_utf8(codecs.text_as_bytes(header).cast("string"))
 
-    files = F.filter("sections", lambda section: (disposition(section, "name") == field) & disposition(section, "filename").isNotNull())
+    def is_wanted(section: Column) -> Column:
+        return (disposition(section, "name") == field) & disposition(section, "filename").isNotNull()
+
     file = F.col("file")
     declared_type = F.coalesce(as_utf8(mime.section_header(file, "Content-Type")), F.lit(TEXT))
     stored_path = F.concat(F.lit(f"{folder}/{field}-"), epoch_millis(F.col("ts")).cast("string"))
-    return with_computed(forms, "file", F.get(files, 0)).select(
+    return with_computed(forms, "file", F.get(F.filter("sections", is_wanted), 0)).select(
         "request_id",
         first_true({"malformed": F.col("sections").isNull(), "no_file": file.isNull()}).alias("error"),
         as_utf8(disposition(file, "filename")).alias("original_name"),

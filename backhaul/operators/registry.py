@@ -61,7 +61,9 @@ def live_instances(
         .selectExpr("service", "instance", *_ORDER, "true AS is_probe")
     )
     details = F.lit(None).cast("boolean") if details is None else details
-    history = events.select("service", "instance", *_ORDER, F.lit(False).alias("is_probe"), "op", details.alias("given"))
+    history = events.select(
+        "service", "instance", *_ORDER, F.lit(False).alias("is_probe"), "op", details.alias("given")
+    )
     timeline = ordered.running(
         checkpoint(union_all([history.distinct(), pairs])),
         ["service", "instance"],
@@ -107,7 +109,11 @@ def leases(events: DataFrame, lease_seconds: float = LEASE_SECONDS) -> DataFrame
         events.selectExpr("entry_key", *_ORDER, "op != 'delete' AS is_beat"),
         ["entry_key"],
         _ORDER,
-        {"prior": ordered.previous(event), "next": ordered.following(event), "nth": ordered.total(F.expr("int(is_beat)"))},
+        {
+            "prior": ordered.previous(event),
+            "next": ordered.following(event),
+            "nth": ordered.total(F.expr("int(is_beat)")),
+        },
     ).where("is_beat")
     renews = (F.col("prior.is_beat") & (F.col("ts") <= F.col("prior.ts") + lease)).eqNullSafe(True)
     followed = (F.col("next.ts") <= F.col("ts") + lease).eqNullSafe(True)

@@ -118,7 +118,9 @@ def _moves(events: DataFrame) -> DataFrame:
 
 
 def _left_behind(moves: DataFrame) -> DataFrame:
-    return moves.selectExpr("seq AS as_seq", "stack(2, 'source', source_after, 'target', target_after) AS (as_end, found)")
+    return moves.selectExpr(
+        "seq AS as_seq", "stack(2, 'source', source_after, 'target', target_after) AS (as_end, found)"
+    )
 
 
 def _substitute(moves: DataFrame, known: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ def _queues_by_envelope(envelopes: DataFrame, bindings: DataFrame) -> DataFrame:
     plain_word = F.expr(r"coalesce(get(array_except(split(binding_key, '\\.'), array('*', '#')), 0), '')")
     rules = bindings.withColumns({"topic_regex": topic_regex(F.col("binding_key")), "plain_word": plain_word})
     subjects = envelopes.select("envelope").distinct()
-    subjects = subjects.select("*", "envelope.exchange_name", topic_subject(F.col("envelope.routing_key")).alias("subject"))
+    subjects = subjects.select(
+        "*", "envelope.exchange_name", topic_subject(F.col("envelope.routing_key")).alias("subject")
+    )
     matches = subjects.join(rules, "exchange_name").where(_MATCHES)
     return matches.groupBy("envelope").agg(F.sort_array(F.collect_set("queue_name")).alias("queues"))
 

@@ -88,7 +88,9 @@ def product_summary(items: DataFrame) -> DataFrame:
 def monthly_product_ranks(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Units per month and product, ranked with gaps after ties, without gaps, and with ties broken by name."""
     months = orders.select(F.col("id").alias("order_id"), year_month(F.col("order_date")).alias("order_month"))
-    units = lookup(items, months, "order_id").groupBy("order_month", "product_name").agg(F.sum("quantity").alias("units"))
+    units = lookup(items, months, "order_id").groupBy("order_month", "product_name").agg(
+        F.sum("quantity").alias("units")
+    )
     return ordered.rank_rows(units, ["order_month"], "units", ["product_name"]).selectExpr(
         "order_month",
         "product_name",
@@ -100,7 +102,9 @@ def monthly_product_ranks(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _along_each_customer(orders: DataFrame, values: dict[str, ordered.Running]) -> DataFrame:
-    return ordered.running(orders.withColumnRenamed("id", "order_id"), ["customer_id"], ["order_date", "order_id"], values)
+    return ordered.running(
+        orders.withColumnRenamed("id", "order_id"), ["customer_id"], ["order_date", "order_id"], values
+    )
 
 
 def order_history(orders: DataFrame) -> DataFrame:

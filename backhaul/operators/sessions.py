@@ -15,7 +15,11 @@ def client_actions(requests: DataFrame) -> DataFrame:
     logs_in = F.expr("url = '/login' AND ret_code = 0")
     action = first_true({"login": logs_in, "logout": F.expr("url = '/logout' AND ret_code IS NULL")})
     return requests.where("client_id IS NOT NULL").select(
-        "request_id", "ts", "client_id", action.alias("action"), F.when(logs_in, F.col("remote_user")).alias("remote_user")
+        "request_id",
+        "ts",
+        "client_id",
+        action.alias("action"),
+        F.when(logs_in, F.col("remote_user")).alias("remote_user"),
     )
 
 

@@ -18,7 +18,8 @@ def count_matches(requests: DataFrame, conditions: Mapping[str, Column]) -> Data
     flags = {f"_match_{index}": condition for index, condition in enumerate(conditions.values())}
     distinct = requests.withColumns(flags).select("request_id", *flags).distinct()
     counts = (
-        F.struct(F.lit(name).alias("filter_name"), F.count_if(flag).alias("requests")) for name, flag in zip(conditions, flags)
+        F.struct(F.lit(name).alias("filter_name"), F.count_if(flag).alias("requests"))
+        for name, flag in zip(conditions, flags)
     )
     return distinct.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
@@ -27,7 +28,9 @@ def active_visitors(requests: DataFrame) -> DataFrame:
     """Estimated distinct clients per day and per trailing week. The week merges the days' sketches."""
     # Sketches skip empty strings, so the ids go in as hashes.
     visitor = F.when(F.col("client_id").isNotNull(), F.xxhash64("client_id"))
-    days = requests.groupBy(F.col("ts").cast("date").alias("seen")).agg(F.hll_sketch_agg(visitor, SKETCH_BITS).alias("sketch"))
+    days = requests.groupBy(F.col("ts").cast("date").alias("seen")).agg(
+        F.hll_sketch_agg(visitor, SKETCH_BITS).alias("sketch")
+    )
     own_sketch = F.when(F.col("seen") == F.col("day"), F.col("sketch"))
     return (
         days.withColumn("day", F.explode(F.sequence("seen", F.date_add("seen", 6))))
@@ -42,7 +45,9 @@ def active_visitors(requests: DataFrame) -> DataFrame:
 
 def response_sizes(requests: DataFrame) -> DataFrame:
     """Each day's number of responses with a known size, and estimates of their median and tail."""
-    sized = requests.where("bytes_sent IS NOT NULL").select("request_id", F.col("ts").cast("date").alias("day"), "bytes_sent")
+    sized = requests.where("bytes_sent IS NOT NULL").select(
+        "request_id", F.col("ts").cast("date").alias("day"), "bytes_sent"
+    )
     quantiles = F.percentile_approx("bytes_sent", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
     days = sized.distinct().groupBy("day").agg(F.count("*").alias("responses"), quantiles.alias("sizes"))
     return days.selectExpr("day", "responses", "sizes[0] AS p50", "sizes[1] AS p95", "sizes[2] AS p99")
@@ -59,7 +64,9 @@ def assign_versions(requests: DataFrame, stages: Sequence[int], old: str, new: s
     seen = requests.where("client_id IS NOT NULL").selectExpr(
         "client_id", "version_tag", "IF(version_tag IS NULL, NULL, request_id) AS tagged_at"
     )
-    staged = latest_per_key(seen, ["client_id"], "tagged_at").withColumn("stage_percent", F.explode(F.lit(list(stages))))
+    staged = latest_per_key(seen, ["client_id"], "tagged_at").withColumn(
+        "stage_percent", F.explode(F.lit(list(stages)))
+    )
     by_hash = F.when(F.pmod(F.xxhash64("client_id"), F.lit(100)) < F.col("stage_percent"), new).otherwise(old)
     return staged.select(
         "client_id",

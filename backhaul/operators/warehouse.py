@@ -53,7 +53,9 @@ def monthly_report(detail: DataFrame, summary: DataFrame) -> DataFrame:
     best = F.min(F.struct(-F.col("amount"), "product_name"))["product_name"]
     months = products.groupBy("order_month").agg(*sums, best.alias("top_product"))
     buyers = detail.groupBy("order_month", "customer_id").agg(F.count_distinct("order_id").alias("orders"))
-    counts = buyers.groupBy("order_month").agg(F.sum("orders").alias("order_count"), F.count("*").alias("customer_count"))
+    counts = buyers.groupBy("order_month").agg(
+        F.sum("orders").alias("order_count"), F.count("*").alias("customer_count")
+    )
     return counts.join(months, "order_month").selectExpr(
         *counts.columns, "line_count", "units", "CAST(amount AS DECIMAL(31,2)) AS revenue", "top_product"
     )
@@ -87,7 +89,12 @@ def measure_quality(subjects: Mapping[str, DataFrame], rules: Sequence[Sequence[
     """One row per rule with its counts and `pass_rate`. All rules of a subject share one pass over it."""
     measures: dict[str, list] = {}
     for dimension, subject, checked, passed in rules:
-        counts = (F.expr(f"bigint(coalesce({sql}, 0))").alias(name) for name, sql in (("checked", checked), ("passed", passed)))
+        counts = (
+            F.expr(f"bigint(coalesce({sql}, 0))").alias(name)
+            for name, sql in (("checked", checked), ("passed", passed))
+        )
         measures.setdefault(subject, []).append(F.struct(F.lit(dimension).alias("dimension"), *counts))
-    results = [subjects[name].agg(F.array(*each).alias("rules")).select(F.inline("rules")) for name, each in measures.items()]
+    results = [
+        subjects[name].agg(F.array(*each).alias("rules")).select(F.inline("rules")) for name, each in measures.items()
+    ]
     return union_all(results).withColumn("pass_rate", F.try_divide("passed", "checked"))

@@ -12,9 +12,9 @@ from backhaul.functions import json_values
 from backhaul.operators import documents
 from backhaul.operators.changes import delete_where, update_where
 from backhaul.operators.documents import Field
-from backhaul.operators.ordered import page
+from backhaul.operators.finders import find_by
 from backhaul.plans import job
-from backhaul.scratch import checkpoint, output_folder
+from backhaul.scratch import output_folder
 from backhaul.sources.outputs import publish, publish_screened, report
 from backhaul.sources.tables import read_table, spread
 from backhaul.sources.text import read_json_lines
@@ -76,10 +76,9 @@ def page_documents(
     A sort key with a leading '-' descends. Absent values sort lowest, and `doc_id` breaks ties.
     """
     wanted = documents.narrow_schema(StructType.fromDDL(PERSON), ["name", "age", *(key.lstrip("-") for key in sort)])
-    people = checkpoint(documents.documents(_collection(spark, data_dir)).select("doc_id", *documents.typed_fields(wanted)))
-    order = [*(F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in sort), "doc_id"]
-    total_count = people.agg(F.count("*")).scalar().alias("total_count")
-    return page(people, order, skip, limit).select("doc_id", "position", "name", "age", total_count)
+    people = documents.documents(_collection(spark, data_dir)).select("doc_id", *documents.typed_fields(wanted))
+    found = find_by(people, {}, [*sort, "doc_id"], skip, limit)
+    return found.select("doc_id", "position", "name", "age", "total_count")
 
 
 def _rewrite_first(spark: SparkSession, data_dir: str, out_dir: str | None, name: str, new_text: Column) -> DataFrame:
@@ -90,7 +89,9 @@ def _rewrite_first(spark: SparkSession, data_dir: str, out_dir: str | None, name
     out_dir = output_folder(spark, out_dir)
     chosen = documents.first_match(_collection(spark, data_dir), Field("name").equals(name))
     is_chosen = F.col("doc_id").eqNullSafe(chosen)
-    stored = publish(update_where(read_table(spark, data_dir, "person_docs"), is_chosen, {"doc": new_text}), f"{out_dir}/person_docs")
+    stored = publish(
+        update_where(read_table(spark, data_dir, "person_docs"), is_chosen, {"doc": new_text}), f"{out_dir}/person_docs"
+    )
     report(spark, out_dir, matched=int(chosen is not None), changed=int(chosen is not None), doc_id=chosen)
     parsed = F.col("parsed")
     return documents.documents(spread(stored)).select(
@@ -149,7 +150,9 @@ def select_teacher_fields(
 ) -> DataFrame:
     """Return only the nested fields that the caller asks for from each teacher, keeping the tree's shape."""
     wanted = documents.narrow_schema(StructType.fromDDL(TEACHER), paths)
-    teachers = documents.parse(_collection(spark, data_dir)).where(json_values.elements(Field("students").value).isNotNull())
+    teachers = documents.parse(_collection(spark, data_dir)).where(
+        json_values.elements(Field("students").value).isNotNull()
+    )
     return teachers.select("doc_id", *documents.typed_fields(wanted))
 
 

@@ -17,7 +17,7 @@ from backhaul.sources.outputs import publish, publish_screened
 from backhaul.sources.tables import read_table
 from backhaul.sources.text import append_lines, overwrite_lines, read_lines
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 @job
@@ -77,7 +77,9 @@ def gunzip_files(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         F.col("content").alias("archive"),
     )
     damaged = F.col("content").isNull()
-    screened = unpacked.withColumns({"reason": F.when(damaged, "damaged"), "archive": F.when(damaged, F.col("archive"))})
+    screened = unpacked.withColumns(
+        {"reason": F.when(damaged, "damaged"), "archive": F.when(damaged, F.col("archive"))}
+    )
     stored = publish_screened(screened, f"{output_folder(spark, out_dir)}/files", "reason")
     return stored.select("file_id", "plain_path", F.col("reason").isNull().alias("intact"), *content_summary())
 
@@ -141,7 +143,10 @@ def replace_in_files(
     found_at = F.nullif(F.instr(codecs.bytes_as_text(F.col("content")), old), F.lit(0))
     replaced = F.overlay("content", F.lit(new.encode("ascii")), F.col("found_at"), len(old.encode("ascii")))
     edited = read_files(spark, data_dir, folder, endings).withColumn("found_at", found_at).select(
-        "file_id", "file_path", F.expr("found_at - 1L AS match_offset"), F.coalesce(replaced, "content").alias("content")
+        "file_id",
+        "file_path",
+        F.expr("found_at - 1L AS match_offset"),
+        F.coalesce(replaced, "content").alias("content"),
     )
     stored = publish(edited, f"{output_folder(spark, out_dir)}/files")
     return stored.selectExpr("file_id", "match_offset", "md5(content) AS content_md5")

@@ -18,7 +18,9 @@ def resolve_dependency_versions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False
 ) -> DataFrame:
     """Match every declared dependency range to the highest published version, setting aside broken manifests."""
-    screened = publish_screened(_manifests(spark, data_dir, folder), f"{output_folder(spark, out_dir)}/releases", "reason")
+    screened = publish_screened(
+        _manifests(spark, data_dir, folder), f"{output_folder(spark, out_dir)}/releases", "reason"
+    )
     return packages.resolve_ranges(accepted(screened))
 
 

@@ -3,17 +3,20 @@
 With `folder`, a job reads the real files under `data_dir` instead of the table `stored_files`.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.functions import paths
 from backhaul.functions.text import ascii_lower, to_base64
+from backhaul.functions.times import moment
 from backhaul.operators import file_trees
 from backhaul.operators.joins import lookup
 from backhaul.plans import job
 from backhaul.scratch import checkpoint, output_folder
 from backhaul.sources.files import read_files
-from backhaul.sources.outputs import publish
+from backhaul.sources.outputs import publish, read_published, versions
 from backhaul.sources.tables import read_table, stream_table
 from backhaul.streaming.corrections import update_file_events
 from backhaul.streaming.runner import MAX_FILES, consume
@@ -21,7 +24,9 @@ from backhaul.streaming.tables import Journal, KeyedTable
 
 
 @job
-def file_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False) -> DataFrame:
+def file_inventory(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False
+) -> DataFrame:
     """Walk a file tree: every file with size and modification time, and totals for every directory."""
     writes = file_trees.with_clean_paths(read_files(spark, data_dir, folder))
     files = file_trees.current_files(writes, "size_bytes", "modified_at")
@@ -35,17 +40,49 @@ def dedupe_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def watch_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES) -> DataFrame:
+def watch_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES
+) -> DataFrame:
     """Report created, changed, touched and deleted files as writes arrive."""
     out_dir = output_folder(spark, out_dir)
-    journal, events = Journal(spark, f"{out_dir}/writes", "file_id"), KeyedTable(spark, f"{out_dir}/events", ["file_id"])
+    journal, events = Journal(spark, f"{out_dir}/writes", "file_id"), KeyedTable(
+        spark, f"{out_dir}/events", ["file_id"]
+    )
     writes = file_trees.digested(stream_table(spark, data_dir, "stored_files", max_files))
     consume(writes, out_dir, lambda rows, batch: update_file_events(rows, batch, journal, events))
     return events.read()
 
 
 @job
-def file_checksums(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False) -> DataFrame:
+def file_tree_diff(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    since: datetime = datetime(2022, 1, 16),
+    folder: bool = False,
+) -> DataFrame:
+    """Report the files created, changed or deleted since the previous run; on the first run, since a moment.
+
+    A stream sees only files that arrive, so this is the way to watch a real folder for edits and deletions.
+    """
+    out_dir = output_folder(spark, out_dir)
+    writes, tree = file_trees.digested(read_files(spark, data_dir, folder)), f"{out_dir}/tree"
+    if versions(spark, tree):
+        old = read_published(spark, tree)
+    else:
+        old = file_trees.current_files(writes.where(F.col("modified_at") < moment(since)), "digest")
+    new = checkpoint(file_trees.current_files(writes, "digest"))
+    # The changes are stored before the state moves on, so a stop between the two loses none.
+    changes = publish(file_trees.compare_trees(old, new), f"{out_dir}/changes")
+    publish(new, tree)
+    return changes
+
+
+@job
+def file_checksums(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False
+) -> DataFrame:
     """Write a manifest of every file's checksums and number of identical copies.
 
     Contents are read once and never shuffled; copies are found by their SHA-256.
@@ -76,4 +113,5 @@ def ingest_blobs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     )
     data_uri = F.concat(F.lit("data:"), "mime_type", F.lit(";base64,"), to_base64(F.col("content")))
     stored = publish(objects, f"{output_folder(spark, out_dir)}/objects")
-    return stored.withColumn("data_uri", F.when(F.col("mime_type").startswith("image/"), data_uri)).drop("file_path", "content")
+    is_image = F.col("mime_type").startswith("image/")
+    return stored.withColumn("data_uri", F.when(is_image, data_uri)).drop("file_path", "content")

@@ -22,7 +22,9 @@ ORDER_SHEET = (
 
 
 @job
-def read_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False) -> DataFrame:
+def read_workbooks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False
+) -> DataFrame:
     """Read every cell of every sheet of many workbooks into one cell table, setting aside unreadable files."""
     rows = rows_of_files(read_files(spark, data_dir, folder, endings=[".xlsx"]))
     values = typed_cell(F.col("cell"), F.col("from_1904"))
@@ -41,7 +43,9 @@ def write_workbooks(
 ) -> DataFrame:
     """Export the orders as one workbook per day, with a manifest, and return them as read back from the files."""
     out_dir = output_folder(spark, out_dir)
-    orders = named_orders(read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "shop_orders"), "left")
+    orders = named_orders(
+        read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "shop_orders"), "left"
+    )
     name = F.concat(F.lit("orders-"), F.date_format("order_date", "yyyyMMdd"), F.lit(".xlsx"))
     root = f"{out_dir}/workbooks"
     written = workbook_writer.write_workbooks(orders, root, name, "order_id", "orders", ORDER_SHEET, sheet_rows)

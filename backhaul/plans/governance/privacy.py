@@ -50,7 +50,9 @@ def mask_request_log(
         raise ValueError(f"Unknown treatments: {sorted(unknown)}")
     needed = dict.fromkeys(["request_id", *(source for source, _ in policy.values())])
     requests = read_table(spark, data_dir, "http_requests").select(*needed).distinct()
-    masked = requests.select(*(known[treatment](F.col(source)).alias(name) for name, (source, treatment) in policy.items()))
+    masked = requests.select(
+        *(known[treatment](F.col(source)).alias(name) for name, (source, treatment) in policy.items())
+    )
     return publish(masked, f"{output_folder(spark, out_dir)}/masked_requests")
 
 
@@ -79,7 +81,9 @@ def verify_fingerprints(
     spark: SparkSession, data_dir: str, out_dir: str, *, salt: str = TEST_SALT, key: str = TEST_KEY
 ) -> DataFrame:
     """Tell for each customer whether its name `matches` all fingerprints that `keyed_fingerprints` stored."""
-    pairs = read_table(spark, data_dir, "shop_customers").join(read_published(spark, f"{out_dir}/fingerprints"), "id", "left")
+    pairs = read_table(spark, data_dir, "shop_customers").join(
+        read_published(spark, f"{out_dir}/fingerprints"), "id", "left"
+    )
     expected = _fingerprints(F.col("name"), F.col("row_salt"), salt, key)
     return pairs.select("id", (F.array(*expected) == F.array(*expected.values())).alias("matches"))
 

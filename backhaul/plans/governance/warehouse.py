@@ -65,5 +65,7 @@ def customer_segments(
     seed: int = 0,
 ) -> DataFrame:
     """Learn customer segments from recency, frequency and spend, and write them as a profile table."""
-    profiles = purchase_profiles(read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "shop_orders"), today)
+    profiles = purchase_profiles(
+        read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "shop_orders"), today
+    )
     return publish(learn_segments(profiles, segments, seed), f"{output_folder(spark, out_dir)}/profiles")

@@ -33,7 +33,9 @@ def drain_queue(
     stored = Journal(spark, f"{out_dir}/messages", "seq")
     with rate_limited(queued, f"{out_dir}/spool", batch_limit) as limited:
         consume(limited, out_dir, stored.append)
-    return stored.read().selectExpr("seq", "queue_name", "ts", "bigint(length(body)) AS body_bytes", "md5(body) AS body_md5")
+    return stored.read().selectExpr(
+        "seq", "queue_name", "ts", "bigint(length(body)) AS body_bytes", "md5(body) AS body_md5"
+    )
 
 
 def _deliver(
@@ -54,30 +56,48 @@ def _deliver(
 
 
 @job
-def route_direct(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES) -> DataFrame:
+def route_direct(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES
+) -> DataFrame:
     """Deliver each message to the queues bound to its exact routing key."""
     return _deliver(spark, data_dir, out_dir, max_files, ["direct"])
 
 
 @job
-def route_fanout(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES) -> DataFrame:
+def route_fanout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES
+) -> DataFrame:
     """Deliver each message to every queue bound to its exchange."""
     return _deliver(spark, data_dir, out_dir, max_files, ["fanout"])
 
 
 @job
-def route_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES) -> DataFrame:
+def route_topic(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES
+) -> DataFrame:
     """Deliver each message to the queues whose wildcard pattern matches its dotted routing key."""
     return _deliver(spark, data_dir, out_dir, max_files, ["topic"])
 
 
 @job
-def route_headers(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES) -> DataFrame:
+def route_headers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES
+) -> DataFrame:
     """Deliver each message to the queues whose bound headers it all carries."""
     return _deliver(spark, data_dir, out_dir, max_files, ["headers"])
 
 
+@job
+def route_messages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES
+) -> DataFrame:
+    """Deliver each message by the bindings of all four exchange types, in one pass over the stream."""
+    return _deliver(spark, data_dir, out_dir, max_files, routing.EXCHANGE_TYPES)
+
+
 @job
 def exchange_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route all messages by all four exchange types, and count deliveries and unroutable messages per day."""
-    return routing.delivery_report(read_table(spark, data_dir, "mq_messages"), read_table(spark, data_dir, "mq_bindings"))
+    return routing.delivery_report(
+        read_table(spark, data_dir, "mq_messages"), read_table(spark, data_dir, "mq_bindings")
+    )

@@ -7,14 +7,20 @@ from backhaul.operators.registry import LEASE_SECONDS
 from backhaul.plans import job
 from backhaul.scratch import output_folder
 from backhaul.sources.tables import read_table, stream_table
+from backhaul.streaming.alerts import lapses
 from backhaul.streaming.corrections import update_leases, update_nearby
-from backhaul.streaming.runner import MAX_FILES, consume
+from backhaul.streaming.runner import MAX_FILES, consume, running_query
 from backhaul.streaming.tables import Journal, KeyedTable
 
 
 @job
 def watch_config(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, prefix: str = "/config/", max_files: int = MAX_FILES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    prefix: str = "/config/",
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Follow configuration changes as they are published and keep the current value of every setting.
 
@@ -89,3 +95,27 @@ def expire_leases(
         lambda rows, batch: update_leases(rows, batch, journal, leases, lease_seconds),
     )
     return leases.read().where("lost").selectExpr("entry_key", "deadline AS lost_at", "leased_at", "heartbeats")
+
+
+@job
+def lease_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    lease_seconds: float = LEASE_SECONDS,
+    lateness: str = "3 days",
+    max_files: int = MAX_FILES,
+) -> DataFrame:
+    """Append one alert per lapsed lease, once no heartbeat within the allowed `lateness` can still undo it.
+
+    Unlike `expire_leases`, this keeps no history and never corrects its output, so alerts can be acted on.
+    """
+    out_dir = output_folder(spark, out_dir)
+    events = registry.instance_events(stream_table(spark, data_dir, "registry_events", max_files))
+    alerts, path = lapses(events, lease_seconds, lateness), f"{out_dir}/alerts"
+    with running_query(
+        spark, alerts.writeStream.format("parquet").option("path", path), f"{out_dir}/checkpoint"
+    ) as query:
+        query.awaitTermination()
+    return spark.read.schema(alerts.schema).parquet(path)

@@ -9,7 +9,9 @@ marked AS (
     FROM instance_events
     WINDOW history AS (PARTITION BY entry_key ORDER BY ts, seq)
 ),
-numbered AS (SELECT *, count(*) FILTER (NOT in_time) OVER (PARTITION BY entry_key ORDER BY ts, seq) AS lease FROM marked)
+numbered AS (
+    SELECT *, count(*) FILTER (NOT in_time) OVER (PARTITION BY entry_key ORDER BY ts, seq) AS lease FROM marked
+)
 SELECT entry_key, max(ts) + INTERVAL 10 SECONDS AS lost_at, min(ts) AS leased_at, count(*) AS heartbeats
 FROM numbered
 GROUP BY entry_key, lease

@@ -9,7 +9,9 @@ from backhaul.operators.joins import flag_matches, lookup, not_in, outer_join, u
 from backhaul.operators.nesting import embed_many, embed_one
 from backhaul.plans import job
 from backhaul.plans.shop.model import queued, read_shop
+from backhaul.scratch import output_folder
 from backhaul.sources.tables import read_table
+from backhaul.sources.text import overwrite_lines, read_lines
 
 
 @job
@@ -27,7 +29,9 @@ def parts_of_orders(spark: SparkSession, data_dir: str, *, labels: Mapping[str,
     `labels` maps output columns to the names to show, in any script.
     """
     bridge = read_table(spark, data_dir, "lineitem").selectExpr("l_orderkey AS order_key", "l_partkey AS part_key")
-    orders = read_table(spark, data_dir, "orders").selectExpr("o_orderkey AS order_key", "o_orderpriority AS order_priority")
+    orders = read_table(spark, data_dir, "orders").selectExpr(
+        "o_orderkey AS order_key", "o_orderpriority AS order_priority"
+    )
     parts = read_table(spark, data_dir, "part").selectExpr("p_partkey AS part_key", "p_name AS part_name")
     pairs = lookup(lookup(bridge, orders, "order_key"), parts, "part_key")
     return pairs.select("order_key", "order_priority", "part_key", "part_name").withColumnsRenamed(dict(labels or {}))
@@ -79,3 +83,15 @@ def nest_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     with_customer = embed_one(orders, "customer_id", customers, "id", "customer")
     nested = embed_many(with_customer, "id", items, "order_id", "order_lines")
     return nested.selectExpr("id AS order_id", "order_date", "total_amount", "customer", "order_lines")
+
+
+@job
+def export_order_json(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, compression: str = "gzip"
+) -> DataFrame:
+    """Export the nested orders as compressed JSON lines, and return each `document` as read back."""
+    dataset = f"{output_folder(spark, out_dir)}/order_documents"
+    text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    overwrite_lines(nest_order_documents(spark, data_dir).select(text.alias("line")), dataset, compression)
+    order_id = F.get_json_object("line", "$.order_id").cast("long")
+    return read_lines(spark, dataset).select(order_id.alias("order_id"), F.col("line").alias("document"))

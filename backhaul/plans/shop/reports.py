@@ -15,13 +15,17 @@ from backhaul.sources.tables import read_table
 @job
 def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer's order total and its fraction of all revenue."""
-    return sales.revenue_shares(read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "shop_orders"))
+    return sales.revenue_shares(
+        read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "shop_orders")
+    )
 
 
 @job
 def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank customers by the total of their orders, largest first and ties by id."""
-    totals = sales.customer_totals(read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "shop_orders"))
+    totals = sales.customer_totals(
+        read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "shop_orders")
+    )
     return number_rows(totals, [F.desc("total_amount"), "customer_id"])
 
 

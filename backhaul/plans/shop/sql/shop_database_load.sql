@@ -1,6 +1,7 @@
 WITH customers AS (SELECT id, if(length(name) > 255, 'too_long', 'loaded') AS outcome FROM shop_customers),
      placed AS (
-         SELECT id, if(customer_id IN (SELECT id FROM customers WHERE outcome = 'loaded'), 'loaded', 'orphan') AS outcome
+         SELECT id,
+                if(customer_id IN (SELECT id FROM customers WHERE outcome = 'loaded'), 'loaded', 'orphan') AS outcome
          FROM shop_orders
      )
 SELECT 'shop_customers' AS table_name, id, outcome FROM customers

@@ -68,7 +68,9 @@ def discount_customer_orders(
     """Scale the total of every order of the customers with a given name; by default take 10% off."""
     out_dir = output_folder(spark, out_dir)
     chosen = read_table(spark, data_dir, "shop_customers").where(F.col("name") == customer_name)
-    orders = flag_matches(read_table(spark, data_dir, "shop_orders"), chosen.selectExpr("id AS customer_id"), "discounted")
+    orders = flag_matches(
+        read_table(spark, data_dir, "shop_orders"), chosen.selectExpr("id AS customer_id"), "discounted"
+    )
     updated = changes.update_where(orders, F.col("discounted"), {"total_amount": F.col("total_amount") * factor})
     table = publish(updated, f"{out_dir}/shop_orders")
     report(spark, out_dir, affected=table.where("discounted").count())
@@ -118,7 +120,9 @@ def cascade_renumber(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Change customer ids in bulk and carry the new ids to their orders, refusing requests that clash."""
     out_dir = output_folder(spark, out_dir)
     customers = read_table(spark, data_dir, "shop_customers")
-    requests = queued(spark, data_dir, "renumber_customer").selectExpr("customer_id AS old_key", "new_customer_id AS new_key")
+    requests = queued(spark, data_dir, "renumber_customer").selectExpr(
+        "customer_id AS old_key", "new_customer_id AS new_key"
+    )
     screened = changes.screen_key_changes(requests, customers.select("id"))
     granted = accepted(publish_screened(screened, f"{out_dir}/requests", "reason"))
     stored = publish_all(

@@ -28,7 +28,9 @@ def write_access_logs(
 
 
 @job
-def load_access_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False) -> DataFrame:
+def load_access_logs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False
+) -> DataFrame:
     """Read plain and compressed access logs into a request table split by day, with daily traffic totals.
 
     Invalid lines and undecodable files are set aside. A rerun replaces both tables, so no file counts twice.

@@ -16,7 +16,9 @@ def _pages(spark: SparkSession, data_dir: str, *mentioning: str) -> DataFrame:
     """The current pages. Those that cannot hold any name in `mentioning` are blanked, to spare shuffle and parser."""
     fetches, html = read_table(spark, data_dir, "crawled_pages"), F.col("html")
     if mentioning:
-        fetches = fetches.where(html.isNotNull()).withColumn("html", F.when(may_mention(html, mentioning), html).otherwise(""))
+        fetches = fetches.where(html.isNotNull()).withColumn(
+            "html", F.when(may_mention(html, mentioning), html).otherwise("")
+        )
     return spread(scraping.current_pages(fetches))
 
 

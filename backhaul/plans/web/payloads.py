@@ -17,7 +17,9 @@ from backhaul.sources.tables import read_table, spread
 
 
 @job
-def decode_request_bodies(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, field: str = "nick") -> DataFrame:
+def decode_request_bodies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, field: str = "nick"
+) -> DataFrame:
     """Decompress, decode and parse text, JSON and form bodies. A bad one is set aside with its bytes and error."""
     raw = ["content_type", "content_encoding", "body"]
     requests = read_table(spark, data_dir, "http_requests").select("request_id", *raw).where("body IS NOT NULL")
@@ -59,7 +61,9 @@ def query_param_table(
 
 
 @job
-def bundle_assets(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, prefix: str = "/static/") -> DataFrame:
+def bundle_assets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, prefix: str = "/static/"
+) -> DataFrame:
     """Build each requested bundle of scripts or styles, once, by joining its files in the order asked."""
     requests = read_table(spark, data_dir, "http_requests").where(F.col("url").startswith(prefix))
     requested = requests.groupBy("url").agg(F.count_distinct("request_id").alias("requests"))

@@ -16,5 +16,6 @@ logins AS (
 SELECT request_id AS login_request_id, client_id, remote_user, ts AS started_at,
        if(next_ts < expiry, next_ts, expiry) AS ended_at, if(next_ts < expiry, next_kind, 'expired') AS end_reason,
        (SELECT count(*) FROM numbered r
-        WHERE r.client_id = l.client_id AND r.stretch = l.stretch AND r.boundary IS NULL AND r.ts < l.expiry) AS requests
+        WHERE r.client_id = l.client_id AND r.stretch = l.stretch AND r.boundary IS NULL AND r.ts < l.expiry
+       ) AS requests
 FROM logins l

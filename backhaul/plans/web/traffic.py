@@ -72,7 +72,9 @@ def url_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "http_requests").where("referer IS NOT NULL")
     referers = requests.groupBy("referer").agg(F.count_distinct("request_id").alias("requests"))
     pieces = urls.describe_url(F.col("parts"))
-    return with_computed(referers, "parts", urls.split_url(F.col("referer"))).withColumns(pieces).select("referer", *pieces, "requests")
+    return with_computed(referers, "parts", urls.split_url(F.col("referer"))).withColumns(pieces).select(
+        "referer", *pieces, "requests"
+    )
 
 
 @job
@@ -107,12 +109,16 @@ def _running_totals(requests: DataFrame, out_dir: str | None, key: Sequence[str]
     spark = requests.sparkSession
     out_dir = output_folder(spark, out_dir)
     counted, totals = Journal(spark, f"{out_dir}/requests", "request_id"), KeyedTable(spark, f"{out_dir}/totals", key)
-    consume(requests, out_dir, lambda rows, batch: totals.add(counted.append(rows, batch).groupBy(*key).agg(*sums), batch))
+    consume(
+        requests, out_dir, lambda rows, batch: totals.add(counted.append(rows, batch).groupBy(*key).agg(*sums), batch)
+    )
     return totals.read()
 
 
 @job
-def hit_counter(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES) -> DataFrame:
+def hit_counter(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES
+) -> DataFrame:
     """Keep a running hit count for each path over the request stream."""
     requests = stream_table(spark, data_dir, "http_requests", max_files)
     hits = requests.select("request_id", urls.url_path(F.col("url")).alias("url_path"))
@@ -135,7 +141,9 @@ def rollout_health_stream(
         F.count_if(F.col("status") >= 500).alias("errors"),
         F.sum("bytes_sent").alias("bytes_sent"),
     )
-    return hours.selectExpr("hour_start", "version_tag", "requests", "errors", "errors / requests AS error_rate", "bytes_sent")
+    return hours.selectExpr(
+        "hour_start", "version_tag", "requests", "errors", "errors / requests AS error_rate", "bytes_sent"
+    )
 
 
 @job

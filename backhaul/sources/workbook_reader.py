@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from backhaul.functions.labels import first_true
+
 _ROWS = """
     sheet_no int, sheet_name string, from_1904 boolean, row_no int,
     cells array<struct<col_no:int, kind:string, stored:string, date_format:boolean>>"""
@@ -58,7 +60,9 @@ class _Workbook:
         codes = {node.get("numFmtId"): node.get("formatCode", "") for node in self._nodes("styles", "{*}numFmts/*")}
         formats = [node.get("numFmtId", "0") for node in self._nodes("styles", "{*}cellXfs/*")]
         self.date_styles = {
-            str(style) for style, used in enumerate(formats) if (_shows_day(codes[used]) if used in codes else int(used) in _DATE_FORMAT_IDS)
+            str(style)
+            for style, used in enumerate(formats)
+            if (_shows_day(codes[used]) if used in codes else int(used) in _DATE_FORMAT_IDS)
         }
 
     def _xml(self, part: str) -> ElementTree.Element:
@@ -139,7 +143,9 @@ def typed_cell(cell: Column, from_1904: Column) -> dict[str, Column]:
     day_zero = F.when(from_1904, "1904-01-01").when(serial < 60, "1899-12-31").otherwise("1899-12-30").cast("date")
     is_serial = (kind == "n") & cell["date_format"] & serial.between(0, _LAST_DATE_SERIAL)
     day = F.when(is_serial, F.date_add(day_zero, serial)).when(kind == "d", cell["stored"].try_cast("date"))
-    cell_type = F.when(kind == "b", "boolean").when(day.isNotNull(), "date").when(kind == "n", "number").otherwise("text")
+    cell_type = first_true(
+        {"boolean": kind == "b", "date": day.isNotNull(), "number": kind == "n", "text": kind != "n"}
+    )
     truth = cell["stored"].isin("1", "true").cast("double")
     return {
         "cell_type": cell_type,

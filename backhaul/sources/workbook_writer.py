@@ -57,15 +57,19 @@ def _xml_text(text: Column) -> Column:
     escaped = F.regexp_replace(text, r"_(?=x\p{XDigit}{4})", "_x005F_")
     for character in "&<>":
         escaped = F.replace(escaped, F.lit(character), F.lit(escape(character)))
-    unfit = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\x00-\x08\x0b-\x1f￾￿]"), 0))
-    return F.aggregate(unfit, escaped, lambda done, char: F.replace(done, char, F.format_string("_x%04X_", F.ascii(char))))
+    unfit = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\x00-\x08\x0b-\x1f\x{FFFE}\x{FFFF}]"), 0))
+    return F.aggregate(
+        unfit, escaped, lambda done, char: F.replace(done, char, F.format_string("_x%04X_", F.ascii(char)))
+    )
 
 
 def _cell_xml(index: int, value: Column, data_type: DataType) -> Column:
     """A cell's XML; null for a null value."""
 
     def cell(opening: str, content: Column, closing: str = "</v>") -> Column:
-        return F.concat(F.lit(f'<c r="{_letters(index)}{_ROW_NO}"{opening}'), content.cast("string"), F.lit(f"{closing}</c>"))
+        return F.concat(
+            F.lit(f'<c r="{_letters(index)}{_ROW_NO}"{opening}'), content.cast("string"), F.lit(f"{closing}</c>")
+        )
 
     as_text = cell(' t="inlineStr"><is><t xml:space="preserve">', _xml_text(value.cast("string")), "</t></is>")
     if isinstance(data_type, DateType):
@@ -77,15 +81,21 @@ def _cell_xml(index: int, value: Column, data_type: DataType) -> Column:
 
 
 def _sheet_opening(columns: Sequence[SheetColumn]) -> str:
-    widths = (f'<col min="{n}" max="{n}" width="{column.width}" customWidth="1"/>' for n, column in enumerate(columns, 1))
+    widths = (
+        f'<col min="{n}" max="{n}" width="{column.width}" customWidth="1"/>' for n, column in enumerate(columns, 1)
+    )
     headers = (
-        f'<c r="{_letters(n)}1" t="inlineStr"><is><t>{escape(column.header)}</t></is></c>' for n, column in enumerate(columns)
+        f'<c r="{_letters(n)}1" t="inlineStr"><is><t>{escape(column.header)}</t></is></c>'
+        for n, column in enumerate(columns)
     )
     return f'<worksheet xmlns="{_MAIN}"><cols>{"".join(widths)}</cols><sheetData><row r="1">{"".join(headers)}</row>'
 
 
 def _links(targets: Sequence[tuple[str, str]]) -> str:
-    links = (f'<Relationship Id="rId{n}" Type="{_LINKS}/{kind}" Target="{part}"/>' for n, (kind, part) in enumerate(targets, 1))
+    links = (
+        f'<Relationship Id="rId{n}" Type="{_LINKS}/{kind}" Target="{part}"/>'
+        for n, (kind, part) in enumerate(targets, 1)
+    )
     return f'<Relationships xmlns="{_PACKAGE}/relationships">{"".join(links)}</Relationships>'
 
 
@@ -93,7 +103,10 @@ def _package_parts(sheet_name: str, sheets: int) -> dict[str, str]:
     """Everything in a workbook except its sheets."""
     numbers = range(1, sheets + 1)
     parts = [*(("worksheet", f"worksheets/sheet{n}.xml") for n in numbers), ("styles", "styles.xml")]
-    tabs = (f'<sheet name={quoteattr(f"{sheet_name} ({n})" if n > 1 else sheet_name)} sheetId="{n}" r:id="rId{n}"/>' for n in numbers)
+    tabs = (
+        f'<sheet name={quoteattr(f"{sheet_name} ({n})" if n > 1 else sheet_name)} sheetId="{n}" r:id="rId{n}"/>'
+        for n in numbers
+    )
     types = (
         f'<Override PartName="/xl/{part}" ContentType="{_CONTENT_TYPE.format(kind)}"/>'
         for kind, part in [("sheet.main", "workbook.xml"), *parts]
@@ -152,7 +165,9 @@ def write_workbooks(
         if manifest:
             yield pa.RecordBatch.from_pylist(manifest)
 
-    cells = (_cell_xml(n, F.col(column.source), rows.schema[column.source].dataType) for n, column in enumerate(columns))
+    cells = (
+        _cell_xml(n, F.col(column.source), rows.schema[column.source].dataType) for n, column in enumerate(columns)
+    )
     xml = F.concat_ws("", F.lit(f'<row r="{_ROW_NO}">'), *cells, F.lit("</row>"))
     rendered = rows.select(file_name(workbook).alias("workbook"), order, xml.alias("xml"))
     grouped = rendered.repartition(shuffle_partitions(spark), "workbook").sortWithinPartitions("workbook", order)
@@ -196,9 +211,13 @@ def read_export(manifest: DataFrame, root: str, columns: Sequence[SheetColumn],
                     yield pa.record_batch({**keys, "xml": pa.array(rows, pa.string())})
 
     sheets = manifest.selectExpr("workbook", "explode(sequence(1, sheets)) AS sheet_no")
-    rows = sheets.repartition(shuffle_partitions(spark)).mapInArrow(unpack, "workbook string, sheet_no long, xml string")
+    rows = sheets.repartition(shuffle_partitions(spark)).mapInArrow(
+        unpack, "workbook string, sheet_no long, xml string"
+    )
     xml = F.col("xml")
-    values = (_cell_value(n, xml, schema[column.source].dataType).alias(column.source) for n, column in enumerate(columns))
+    values = (
+        _cell_value(n, xml, schema[column.source].dataType).alias(column.source) for n, column in enumerate(columns)
+    )
     row_no = F.split_part(xml, F.lit('"'), F.lit(2)).cast("long")
     # The header row comes with the sheet's opening tags before it.
     return rows.where(xml.startswith("<row ")).select("workbook", "sheet_no", row_no.alias("row_no"), *values)

@@ -3,7 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from backhaul.operators import ordered
 from backhaul.session import build_session
+from backhaul.sources.tables import SCHEMAS
+from tests.hostile import add_hostile_tables
 from tests.support import Tables
 
 
@@ -24,6 +27,29 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_slices():
+    """Cut hot groups even in tiny tables, so that the tests run the code that large ones do."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "MIN_SLICE_ROWS", 1)
+        yield
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(spark, tmp_path_factory) -> str:
+    hostile = Tables(tmp_path_factory.mktemp("hostile"))
+    add_hostile_tables(hostile, seed=1)
+    return hostile.path
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    empty = Tables(tmp_path_factory.mktemp("empty"))
+    for name in SCHEMAS:
+        empty.add(name, [])
+    return empty.path
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -15,15 +15,50 @@ from tests.support import Tables, at
 BIG = 2**62
 ARRIVALS = 3
 
-NAMES = ["蔺槐渚", "蔺槐渚", " 蔺槐渚", "张%", "张_三", " 张四", "", "Ann", "ann", "é", "e\u0301", "😀", "\uff5e", "a'b\"c <&>"]
+NAMES = [
+    "蔺槐渚",
+    "蔺槐渚",
+    " 蔺槐渚",
+    "张%",
+    "张_三",
+    "李雷",
+    " 张四",
+    "",
+    "Ann",
+    "ann",
+    "é",
+    "e\u0301",
+    "😀",
+    "\uff5e",
+    "a'b\"c <&>",
+]
 NAMES += ["x" * 255, "𠮷" * 256, "tab\tcr\r\nnul\0 _x0041_ ", "Straße"]
 PRODUCTS = ["跑鞋", "跑鞋", " 跑鞋 ", "鞋-带", "Hat", "hat", "", "长" * 65, "鞋" * 256, "\u00a0Hat"]
 AMOUNTS = [Decimal(text) for text in ("0.00", "0.05", "-0.05", "1.25", "-1234.45", "999.99", "1000.00", "99999999.99")]
-PATHS = ["/static/a.js", "static//a.js", "/static/x/../a.js", "/static/b.css", "/static/./c.JS", "/static", "/", "..", "/a/"]
-PATHS += ["/home/.hidden", "/home/_b/说明.TXT", "/home/a b/..c.md", "/home/p.PNG", "../../up.txt", "/home/" + "长" * 90 + ".txt"]
-CONTENTS = [None, b"", b"foo foo", b"\xef\xbb\xbf\xef\xbb\xbfFoo\r\n", "汉foo字".encode("gbk"), "😀 foo".encode(), b"\xff\xfe\0foo"]
+PATHS = [
+    "/static/a.js", "static//a.js", "/static/x/../a.js", "/static/b.css", "/static/./c.JS", "/static", "/", "..", "/a/"
+]
+PATHS += [
+    "/home/.hidden",
+    "/home/_b/说明.TXT",
+    "/home/a b/..c.md",
+    "/home/p.PNG",
+    "../../up.txt",
+    "/home/" + "长" * 90 + ".txt",
+]
+CONTENTS = [
+    None,
+    b"",
+    b"foo foo",
+    b"\xef\xbb\xbf\xef\xbb\xbfFoo\r\n",
+    "汉foo字".encode("gbk"),
+    "😀 foo".encode(),
+    b"\xff\xfe\0foo",
+]
 CONTENTS += ["汉字 ".encode(), bytes(range(256))]
-VERSIONS = ["0.0.1", "0.1.0", "0.1.5", "0.2.0", "1.0.0", "1.0.0-beta.2", "1.0.0-beta.10", "1.9.0", "1.10.0", "2.0.0-beta.0"]
+VERSIONS = [
+    "0.0.1", "0.1.0", "0.1.5", "0.2.0", "1.0.0", "1.0.0-beta.2", "1.0.0-beta.10", "1.9.0", "1.10.0", "2.0.0-beta.0"
+]
 VERSIONS += ["2.0.0", "99999999999999999999.0.0"]
 
 
@@ -59,16 +94,22 @@ class _Generator(random.Random):
             yield BIG + 3 * index, at(seconds)
 
     def day(self) -> date:
-        return date(2022, 1, 3) - timedelta(self.hot([0, -1, 2, 3, 29, 30, 31, 61, 62, -40, 400]))
+        return date(2022, 1, 3) - timedelta(self.hot([0, -1, -28, 2, 3, 29, 30, 31, 61, 62, -40, 400]))
 
     def shop(self) -> None:
         customers, orders = [BIG, *range(1, 40)], [BIG, *range(1, 300)]
         self.tables.add("shop_customers", [(key, self.choice(NAMES)) for key in customers[:-4]])
-        self.tables.add("shop_orders", [(key, self.hot(customers[::2]), self.day(), self.choice(AMOUNTS)) for key in orders[:-20]])
+        self.tables.add(
+            "shop_orders", [(key, self.hot(customers[::2]), self.day(), self.choice(AMOUNTS)) for key in orders[:-20]]
+        )
         quantities = [1, 1, 0, -1, 2, 7, -(2**31), 2**31 - 1]
-        lines = [(self.hot(orders[::2]), self.hot(PRODUCTS), self.choice(quantities), self.hot(AMOUNTS)) for _ in range(500)]
+        lines = [
+            (self.hot(orders[::2]), self.hot(PRODUCTS), self.choice(quantities), self.hot(AMOUNTS)) for _ in range(500)
+        ]
         self.tables.add("shop_order_items", [(key, *line) for key, line in enumerate(lines)])
-        ops = ["save_order"] * 8 + ["save_customer"] * 6 + ["delete_customer", "delete_order", "renumber_customer", "other"]
+        ops = ["save_order"] * 8 + ["save_customer"] * 6 + [
+            "delete_customer", "delete_order", "renumber_customer", "other"
+        ]
         changes = [
             (
                 *stamp,
@@ -88,25 +129,49 @@ class _Generator(random.Random):
         if depth < 3 and self.random() < 0.25:
             members = [self.json_value(depth + 1) for _ in range(self.randrange(3))]
             return self.pick(members, dict(zip(["name", "a.b"], members)))
-        return self.pick(None, True, 19, 20, 20.0, 20.5, 21, 2**31, 10**25, 1e30, "20", "", "kites", "dong7", "dong８", "蔺槐渚")
+        return self.pick(
+            None, True, 19, 20, 20.0, 20.5, 21, 2**31, 10**25, 1e30, "20", "", "kites", "dong7", "dong８", "蔺槐渚"
+        )
 
     def documents(self) -> None:
         def some_of(*names):
             return {name: self.json_value() for name in names if self.random() < 0.7}
 
-        texts = [None, "", "null", "[{}]", "{}", '{"age":21', '{"age":21} x', '{"age":21}}', '{"age":21},{}', '{"age":NaN}']
-        texts += ['{"age":25,"age":20,"n":{"a":1,"a":"x"}}', ' {"\\u0061ge" : 2.1e1}\n', "{'age':21}", '{"age":21}]', '{"age":021}']
+        texts = [
+            None, "", "null", "[{}]", "{}", '{"age":21', '{"age":21} x', '{"age":21}}', '{"age":21},{}', '{"age":NaN}'
+        ]
+        texts += [
+            '{"age":25,"age":20,"n":{"a":1,"a":"x"}}',
+            ' {"\\u0061ge" : 2.1e1}\n',
+            "{'age':21}",
+            '{"age":21}]',
+            '{"age":021}',
+        ]
         for _ in range(200):
             doc = some_of("name", "Name", "age", "phone", "hobbies", "subject")
             if self.random() < 0.3:
-                doc["students"] = [self.pick(some_of("id", "name", "sex", "age"), self.json_value()) for _ in range(self.randrange(5))]
+                doc["students"] = [
+                    self.pick(some_of("id", "name", "sex", "age"), self.json_value()) for _ in range(self.randrange(5))
+                ]
             texts.append(json.dumps(doc, ensure_ascii=self.pick(True, False)))
         self.tables.add("person_docs", [(BIG + key, text) for key, text in enumerate(texts)])
 
     def commands(self) -> None:
-        keys = ["board:go:w1", "board:go:w2", "board:go:w😀", "board:go", "cache:a/b", "cache:", "p:b", "s\n:b", "solo", "", ":"]
-        names = ["SET"] * 6 + ["ZINCRBY"] * 8 + ["ZADD", "HSET", "RENAME", "RENAMENX", "GET"] * 3 + ["DEL", "ZREM", "MOVE", "set"]
-        names += ["EXISTS", "PERSIST", "EXPIRE", "PEXPIRE", "EXPIREAT", "PEXPIREAT"]
+        keys = [
+            "board:go:w1",
+            "board:go:w2",
+            "board:go:w😀",
+            "board:go",
+            "cache:a/b",
+            "cache:",
+            "p:b",
+            "s\n:b",
+            "solo",
+            "",
+            ":",
+        ]
+        names = ["SET"] * 6 + ["ZINCRBY"] * 8 + ["ZADD", "HSET", "RENAME", "RENAMENX", "GET"] * 3
+        names += ["DEL", "ZREM", "MOVE", "set", "EXISTS", "PERSIST", "EXPIRE", "PEXPIRE", "EXPIREAT", "PEXPIREAT"]
         rows = [
             (
                 *stamp,
@@ -133,14 +198,31 @@ class _Generator(random.Random):
 
     def messages(self) -> None:
         words = ["a", "a", "b", "", "*", "#", "a*", "c++", "\\E(", "岚\n"]
-        kinds, queues = ["topic", "direct", "fanout", "headers", "other"], ["q", "Q", "", "a/b=c", "007", "队列", "r", "s"]
+        kinds, queues = ["topic", "direct", "fanout", "headers", "other"], [
+            "q", "Q", "", "a/b=c", "007", "队列", "r", "s"
+        ]
         bindings = [
-            (key, kind := self.hot(kinds), self.hot([kind, *kinds]), self.choice(queues), self.pick(None, *[self.dotted(words + ["#", "*"])] * 9), self.headers())
+            (
+                key,
+                kind := self.hot(kinds),
+                self.hot([kind, *kinds]),
+                self.choice(queues),
+                self.pick(None, *[self.dotted(words + ["#", "*"])] * 9),
+                self.headers(),
+            )
             for key in range(50)
         ]
-        self.tables.add("mq_bindings", [binding for binding in bindings if binding[2] != "fanout" or binding[1] == "fanout"])
+        self.tables.add(
+            "mq_bindings", [binding for binding in bindings if binding[2] != "fanout" or binding[1] == "fanout"]
+        )
         rows = [
-            (*stamp, self.hot([*kinds, "", "", "unbound"]), self.dotted(words), self.headers(), self.choice(CONTENTS[1:]))
+            (
+                *stamp,
+                self.hot([*kinds, "", "", "unbound"]),
+                self.dotted(words),
+                self.headers(),
+                self.choice(CONTENTS[1:]),
+            )
             for stamp in self.clock(300, [0, 3000])
         ]
         self.add_log("mq_messages", rows)
@@ -148,11 +230,15 @@ class _Generator(random.Random):
     def registry(self) -> None:
         instances = ["/services/a/1", "/services/a/2", "/services/a/é", "/services/a/Z", "/services/ab/1"]
         others = ["/services/a", "/services/a", "/services/ab", "/services/a/", "/services//1", "/services/a/1/x"]
-        values = [None, "", "{", '{"host":"h","port":80}', '{"host":1,"port":"80"}', '{"host":"g","port":2147483648}', "[1]"]
+        values = [
+            None, "", "{", '{"host":"h","port":80}', '{"host":1,"port":"80"}', '{"host":"g","port":2147483648}', "[1]"
+        ]
         rows = []
         for stamp in self.clock(700, [0, 0, 0, 1, 2, 5, 10, -1, 0.5]):
             op = self.pick("keepalive", "keepalive", "keepalive", "put", "put", "delete", "discover", "discover")
-            keys = others if op == "discover" else self.pick(*[instances] * 6, others, ["/config/a", "/config/", "/config/b", "/configs"])
+            keys = others if op == "discover" else self.pick(
+                *[instances] * 6, others, ["/config/a", "/config/", "/config/b", "/configs"]
+            )
             rows.append((*stamp, op, self.hot(keys), self.choice(values)))
         self.add_log("registry_events", rows)
 
@@ -160,10 +246,22 @@ class _Generator(random.Random):
         return self.pick(*[content] * 6, content[:-3], content + b"\0", content * 2, b"")
 
     def posted_body(self) -> dict:
-        text = self.pick('{"nick":"岚"}', '{"nick":1,"nick":"b"}', '{"nick":[]}', "null", "7 8", "", "n%69ck=a+%E5%B2%9A%zz&nick=2", "nick", "é")
+        text = self.pick(
+            '{"nick":"岚"}',
+            '{"nick":1,"nick":"b"}',
+            '{"nick":[]}',
+            "null",
+            "7 8",
+            "",
+            "n%69ck=a+%E5%B2%9A%zz&nick=2",
+            "nick",
+            "é",
+        )
         packers = {None: bytes, "Identity": bytes, "GZIP": gzip.compress, "deflate": zlib.compress, "br": bytes}
         encoding = self.choice(list(packers))
-        media_type = self.pick("application/json", " Application/JSON ", "text/plain", "application/x-www-form-urlencoded", "image/png")
+        media_type = self.pick(
+            "application/json", " Application/JSON ", "text/plain", "application/x-www-form-urlencoded", "image/png"
+        )
         charset = self.pick("", "", ";charset=GBK", '; x="a;charset=no"; Charset="utf8"', "; charset=latin1")
         return {
             "content_type": self.pick(None, *[media_type + charset] * 9),
@@ -172,21 +270,62 @@ class _Generator(random.Random):
         }
 
     def uploaded_form(self) -> dict:
-        dispositions = ['name="logo"; filename="岚;name=x.png"', 'filename="a.txt"; name=logo', 'name="logo"', 'name="x"; filename="logo"']
+        dispositions = [
+            'name="logo"; filename="岚;name=x.png"',
+            'filename="a.txt"; name=logo',
+            'name="logo"',
+            'name="x"; filename="logo"',
+        ]
         body = b""
         for _ in range(self.randrange(4)):
-            head = f"{self.pick('Content-Disposition', 'content-disposition')}: form-data; {self.choice(dispositions)}\r\n"
+            head = self.pick("Content-Disposition", "content-disposition")
+            head += f": form-data; {self.choice(dispositions)}\r\n"
             head += self.pick("", "CONTENT-TYPE: image/png\r\n")
             body += b"--b+(1)\r\n" + head.encode() + b"\r\n" + self.pick(*CONTENTS[1:], b"\r\n\r\n--b\r\n") + b"\r\n"
         content_type = self.pick(*['multipart/form-data; boundary="b+(1)"'] * 8, "multipart/form-data", None)
         return {"content_type": content_type, "body": self.pick(*[body + b"--b+(1)--\r\n"] * 6, body, None)}
 
     def requests(self) -> None:
-        urls = ["/", "/login", "/login", "/logout", "/upload", "/api/profile", "/api/profile", "/login?x", "/health?a", "/docu.JS", "/doc"]
-        urls += ["/api/analysis/a.css", "/a.HTM?x.js", "/a.b", "*", "/static/", "/static/a.js", "/static??b.css,a.js,x/../a.js"]
-        urls += ["/static/??b.css,a.js,a.js??z", "/static/??a.js,gone.js", "/static/c.JS,static/a.js", "/s?page=10&&=&a&a=b=c&%zz=%"]
+        urls = [
+            "/",
+            "/login",
+            "/login",
+            "/logout",
+            "/upload",
+            "/api/profile",
+            "/api/profile",
+            "/login?x",
+            "/health?a",
+            "/docu.JS",
+            "/doc",
+        ]
+        urls += [
+            "/api/analysis/a.css",
+            "/a.HTM?x.js",
+            "/a.b",
+            "*",
+            "/static/",
+            "/static/a.js",
+            "/static??b.css,a.js,x/../a.js",
+        ]
+        urls += [
+            "/static/??b.css,a.js,a.js??z",
+            "/static/??a.js,gone.js",
+            "/static/c.JS,static/a.js",
+            "/s?page=10&&=&a&a=b=c&%zz=%",
+        ]
         urls += ["/s?extra=a-1|b%252D-x-y||c&q=%E5%B2+%ED%A0%80%FF~!*'()%2B岚?", "/s?page=1"]
-        referers = [None, "", "HTTP://U:p@x@Shop.Example:8080", "https://[::1]:80/a?#", "//h:/p", "mailto:a@b", "/a b?c#d\n", "?", "file:///x"]
+        referers = [
+            None,
+            "",
+            "HTTP://U:p@x@Shop.Example:8080",
+            "https://[::1]:80/a?#",
+            "//h:/p",
+            "mailto:a@b",
+            "/a b?c#d\n",
+            "?",
+            "file:///x",
+        ]
         rows = []
         for request_id, ts in self.clock(900, [0, 0, 0.0004, 30, 30, 300, 900, -30]):
             url = self.pick(self.choice(urls), self.choice(urls[:7]))
@@ -206,14 +345,36 @@ class _Generator(random.Random):
                 "version_tag": self.pick(*[None] * 30, "v1", "v2", "V2", "none"),
                 "ret_code": self.pick(0, 0, None, None, 1),
             }
-            rows.append(row | (self.uploaded_form() if url == "/upload" else self.posted_body() if url == "/api/profile" else {}))
+            rows.append(
+                row | (
+                    self.uploaded_form() if url == "/upload" else self.posted_body() if url == "/api/profile" else {}
+                )
+            )
         self.add_log("http_requests", rows)
 
     def access_log(self) -> bytes:
         def line() -> str:
-            time = self.hot(["13/Mar/2022:02:30:59 -0330", "01/Jan/2022:00:00:00 +2359", "29/Feb/2022:00:00:00 +0000", "01/jan/2022:00:00:00 +0000", "01/Jan/2022:00:00:60 +0000"])
-            ending = self.hot(['200 0 "" "a \\"b\\" \\\\"', '- - "-" "\\-"', '200 1234567890123456789 "-" "-"', '20 1 "-" "-"', '200 1 "-" "a"b"'])
-            return self.pick(*[f'10.0.0.1 - {self.pick("-", "岚")} [{time}] "GET /a"b$1 HTTP/1.1" {ending}'] * 6, "", " ")
+            time = self.hot(
+                [
+                    "13/Mar/2022:02:30:59 -0330",
+                    "01/Jan/2022:00:00:00 +2359",
+                    "29/Feb/2022:00:00:00 +0000",
+                    "01/jan/2022:00:00:00 +0000",
+                    "01/Jan/2022:00:00:60 +0000",
+                ]
+            )
+            ending = self.hot(
+                [
+                    '200 0 "" "a \\"b\\" \\\\"',
+                    '- - "-" "\\-"',
+                    '200 1234567890123456789 "-" "-"',
+                    '20 1 "-" "-"',
+                    '200 1 "-" "a"b"',
+                ]
+            )
+            return self.pick(
+                *[f'10.0.0.1 - {self.pick("-", "岚")} [{time}] "GET /a"b$1 HTTP/1.1" {ending}'] * 6, "", " "
+            )
 
         return "".join(line() + self.pick("\n", "\r\n", "\n", "\r") for _ in range(12)).encode()
 
@@ -222,7 +383,9 @@ class _Generator(random.Random):
             return self.pick("", "<", "<=", ">", ">=", "~", "^") + self.choice(VERSIONS)
 
         other = self.pick("latest", "beta", "*", "", "=1.0.0", "1.0", f"{condition()} ||", 1)
-        return self.pick(condition(), condition(), f"{condition()}  {condition()}", f"{condition()}|| {condition()}", other)
+        return self.pick(
+            condition(), condition(), f"{condition()}  {condition()}", f"{condition()}|| {condition()}", other
+        )
 
     def files(self) -> None:
         packages = ["core", "Core", *"abcdefghijklmnopqrstuvwxyz"]
@@ -231,7 +394,9 @@ class _Generator(random.Random):
             manifest = {
                 "name": self.pick(None, *[self.hot(packages[:-2])] * 19),
                 "version": self.pick("01.0.0", 1, *VERSIONS),
-                "dependencies": self.pick([], *[{self.hot(packages): self.version_range() for _ in range(self.randrange(3))}] * 9),
+                "dependencies": self.pick(
+                    [], *[{self.hot(packages): self.version_range() for _ in range(self.randrange(3))}] * 9
+                ),
             }
             options = [
                 *[(self.hot(PATHS), self.choice(CONTENTS))] * 8,
@@ -245,11 +410,15 @@ class _Generator(random.Random):
 
     def page(self, urls: list[str]) -> str:
         def link() -> str:
-            href = self.pick("", 'href=""', 'HREF="../t/1#top"', "href=t/2", 'href="?q=a&amp;page=1"', f'href="{self.hot(urls)}"')
+            href = self.pick(
+                "", 'href=""', 'HREF="../t/1#top"', "href=t/2", 'href="?q=a&amp;page=1"', f'href="{self.hot(urls)}"'
+            )
             return f"<a class='{self.pick('topic_title', 'x topic_title', 'Topic_title')}' title=' &lt;岚' {href}>t</a>"
 
         def card() -> str:
-            fields = "".join(f'<span class="{name}"> a<b>&amp;</b></span>' for name in ("job-name", "salary") if self.random() < 0.7)
+            fields = "".join(
+                f'<span class="{name}"> a<b>&amp;</b></span>' for name in ("job-name", "salary") if self.random() < 0.7
+            )
             return f'<li class="job-card-wrapper">{self.pick(link(), "")}{fields}'
 
         pieces = [
@@ -263,8 +432,15 @@ class _Generator(random.Random):
         return "".join(self.choices(pieces, k=self.randrange(16)))
 
     def pages(self) -> None:
-        urls = ["https://f.example/t/1", "https://f.example/", "https://f.example", *(f"https://f.example/t/{n}" for n in range(2, 12))]
-        urls += [f"https://f.example/?q={word}{page}" for word in "abcdef" for page in ("", "&page=1", "&page=02", "&page=3")]
+        urls = [
+            "https://f.example/t/1",
+            "https://f.example/",
+            "https://f.example",
+            *(f"https://f.example/t/{n}" for n in range(2, 12)),
+        ]
+        urls += [
+            f"https://f.example/?q={word}{page}" for word in "abcdef" for page in ("", "&page=1", "&page=02", "&page=3")
+        ]
         rows = [
             (*stamp, self.hot(urls), self.pick(*[200] * 6, 503, None), self.pick(None, *[self.page(urls)] * 9))
             for stamp in self.clock(180, [1])

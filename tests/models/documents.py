@@ -3,6 +3,7 @@
 import json
 import re
 from collections import Counter
+from decimal import Decimal
 
 from tests.support import in_order
 
@@ -74,7 +75,9 @@ def find_documents(data_dir):
 def page_documents(data_dir, skip=1, limit=2):
     people = [(doc_id, *_name_and_age(doc)) for doc_id, doc in _documents(data_dir).items()]
     people.sort(key=lambda person: (person[2] is None, -(person[2] or 0), person[1] is not None, person[1] or ""))
-    return [(doc_id, place, name, age, len(people)) for place, (doc_id, name, age) in enumerate(people, 1)][skip:][:limit]
+    return [
+        (doc_id, place, name, age, len(people)) for place, (doc_id, name, age) in enumerate(people, 1)
+    ][skip:][:limit]
 
 
 def _rewritten(data_dir, rewrite):
@@ -136,7 +139,24 @@ def document_field_profile(data_dir):
     return [(*found, count, holders[found]) for found, count in occurrences.items()]
 
 
+def export_order_json(data_dir):
+    def text(value) -> str:
+        if isinstance(value, dict):
+            return "{" + ",".join(f'"{name}":{text(member)}' for name, member in value.items()) + "}"
+        if isinstance(value, list):
+            return "[" + ",".join(map(text, value)) + "]"
+        return str(value) if isinstance(value, Decimal) else json.dumps(value, ensure_ascii=False, default=str)
+
+    customers, lines = {row["id"]: row for row in in_order(data_dir, "shop_customers")}, {}
+    for line in in_order(data_dir, "shop_order_items"):
+        lines.setdefault(line.pop("order_id"), []).append(line)
+    for order in in_order(data_dir, "shop_orders"):
+        key, customer = order.pop("id"), customers.get(order.pop("customer_id"))
+        yield key, text({"order_id": key, **order, "customer": customer, "order_lines": lines.get(key, [])})
+
+
 MODELS = (
+    export_order_json,
     load_person_documents,
     find_documents,
     page_documents,

@@ -40,8 +40,8 @@ def decoded(content: bytes | None, charset: str = "utf-8") -> str | None:
         return None
 
 
-def current_files(data_dir) -> dict[str, dict]:
-    latest = {clean(row["file_path"]): row for row in in_order(data_dir, "stored_files")}
+def current_files(data_dir, before=datetime.max) -> dict[str, dict]:
+    latest = {clean(row["file_path"]): row for row in in_order(data_dir, "stored_files") if row["modified_at"] < before}
     return {path: row for path, row in latest.items() if row["content"] is not None}
 
 
@@ -84,6 +84,13 @@ def watch_files(data_dir):
             yield row["file_id"], path, event, row["modified_at"]
 
 
+def file_tree_diff(data_dir):
+    old, new = current_files(data_dir, datetime(2022, 1, 16)), current_files(data_dir)
+    yield from ((path, "created") for path in new.keys() - old.keys())
+    yield from ((path, "deleted") for path in old.keys() - new.keys())
+    yield from ((path, "changed") for path in old.keys() & new.keys() if old[path]["content"] != new[path]["content"])
+
+
 def file_checksums(data_dir):
     files = _files(data_dir)
     copies = Counter(row["content"] for row in files)
@@ -101,7 +108,9 @@ def gzip_files(data_dir):
 def gunzip_files(data_dir):
     for row in _files(data_dir, ".gz"):
         plain = gunzip(row["content"])
-        yield row["file_id"], row["file_path"][:-3], *((False, None, None) if plain is None else (True, len(plain), md5(plain)))
+        yield row["file_id"], row["file_path"][:-3], *(
+            (False, None, None) if plain is None else (True, len(plain), md5(plain))
+        )
 
 
 def normalize_encoding(data_dir):
@@ -114,7 +123,8 @@ def normalize_encoding(data_dir):
         else:
             gbk = text.encode("gbk", "ignore")
             had_bom = charset != "gbk" and row["content"].startswith(b"\xef\xbb\xbf")
-            yield row["file_id"], None, had_bom, text, len(text.encode()), len(gbk) if gbk.decode("gbk") == text else None
+            gbk_bytes = len(gbk) if gbk.decode("gbk") == text else None
+            yield row["file_id"], None, had_bom, text, len(text.encode()), gbk_bytes
 
 
 def _request(line: str) -> tuple | None:
@@ -123,7 +133,9 @@ def _request(line: str) -> tuple | None:
     pattern = rf'([^ ]+) - ([^ ]+) \[{stamp}\] "([^ ]+) ([^ ]+) HTTP/[^ ]+" (\d\d\d|-) (\d{{1,18}}|-) {quoted} {quoted}'
     if not (match := re.fullmatch(pattern, line, re.ASCII | re.DOTALL)):
         return None
-    address, user, time, method, url, status, size, *texts = (None if field == "-" else field for field in match.groups())
+    address, user, time, method, url, status, size, *texts = (
+        None if field == "-" else field for field in match.groups()
+    )
     try:
         ts = datetime.strptime(time, "%d/%b/%Y:%H:%M:%S %z").astimezone(UTC).replace(tzinfo=None)
     except ValueError:
@@ -153,7 +165,10 @@ def _cells(content: bytes):
 
     strings = [text(item) for item in nodes("sharedStrings.xml", "si")]
     formats = [style.getAttribute("numFmtId") for style in nodes("styles.xml", "cellXfs")[0].childNodes]
-    parts = {link.getAttribute("Id"): link.getAttribute("Target") for link in nodes("_rels/workbook.xml.rels", "Relationship")}
+    parts = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in nodes("_rels/workbook.xml.rels", "Relationship")
+    }
     for sheet_no, sheet in enumerate(nodes("workbook.xml", "sheet"), 1):
         for cell in nodes(parts[sheet.getAttribute("r:id")], "c"):
             letters, row_no = re.fullmatch(r"(\D+)(\d+)", cell.getAttribute("r")).groups()
@@ -179,9 +194,9 @@ def read_workbooks(data_dir):
 def write_workbooks(data_dir):
     names, written = {row["id"]: row["name"] for row in in_order(data_dir, "shop_customers")}, Counter()
     for order in in_order(data_dir, "shop_orders"):
-        day = order["order_date"]
+        day, name = order["order_date"], names.get(order["customer_id"])
         written[day] += 1
-        yield order["id"], f"orders-{day:%Y%m%d}.xlsx", written[day], names.get(order["customer_id"]), day, order["total_amount"]
+        yield order["id"], f"orders-{day:%Y%m%d}.xlsx", written[day], name, day, order["total_amount"]
 
 
 def _manifests(data_dir):
@@ -189,7 +204,9 @@ def _manifests(data_dir):
         if row["file_path"].endswith("/package.json"):
             manifest = typed(parse_json(decoded(row["content"])), dict) or {}
             if isinstance(manifest.get("name"), str):
-                yield row["file_id"], manifest["name"], manifest.get("version"), typed(manifest.get("dependencies"), dict) or {}
+                yield row["file_id"], manifest["name"], manifest.get("version"), typed(
+                    manifest.get("dependencies"), dict
+                ) or {}
 
 
 def _version(text) -> tuple | None:
@@ -245,6 +262,7 @@ MODELS = (
     file_inventory,
     dedupe_paths,
     watch_files,
+    file_tree_diff,
     file_checksums,
     gzip_files,
     gunzip_files,

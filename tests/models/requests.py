@@ -66,12 +66,14 @@ def decode_request_bodies(data_dir):
 
 def _upload(request: dict) -> tuple:
     boundary, body = _parameter(request["content_type"], "boundary"), request["body"] or b""
-    if _media_type(request) != "multipart/form-data" or not boundary or f"\r\n--{boundary}--".encode() not in b"\r\n" + body:
+    closed = f"\r\n--{boundary}--".encode() in b"\r\n" + body
+    if _media_type(request) != "multipart/form-data" or not boundary or not closed:
         return "malformed", *[None] * 5
     form = message_from_bytes(f"Content-Type: {request['content_type']}\r\n\r\n".encode() + body, policy=policy.HTTP)
     for part in form.iter_parts():
         if part.get_param("name", header="Content-Disposition") == "logo" and part.get_filename() is not None:
-            content, millis = part.get_payload(decode=True), (request["ts"] - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+            content = part.get_payload(decode=True)
+            millis = (request["ts"] - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
             mime_type = str(part.get("Content-Type", "text/plain"))
             return None, part.get_filename(), mime_type, len(content), md5(content), f"upload/logo-{millis}"
     return "no_file", *[None] * 5
@@ -94,22 +96,30 @@ def query_param_table(data_dir):
 
 def bundle_assets(data_dir):
     files = current_files(data_dir)
-    urls = Counter(request["url"] for request in in_order(data_dir, "http_requests") if request["url"].startswith("/static/"))
+    urls = Counter(
+        request["url"] for request in in_order(data_dir, "http_requests") if request["url"].startswith("/static/")
+    )
     for url, requests in urls.items():
         base, names = url.split("??")[:2] if "??" in url else ("/", url)
         paths = [clean(f"{base}/{name}") for name in names.split(",")]
         if all(path in files for path in paths):
             content = b"".join(files[path]["content"] for path in paths)
-            mime_type = {"css": "text/css", "js": "application/javascript"}.get(paths[0].rpartition(".")[2], "text/plain")
+            mime_type = {"css": "text/css", "js": "application/javascript"}.get(
+                paths[0].rpartition(".")[2], "text/plain"
+            )
             yield url, requests, 200, mime_type, len(content), md5(content)
         else:
             yield url, requests, 404, None, None, None
 
 
 def url_dimensions(data_dir):
-    referers = Counter(request["referer"] for request in in_order(data_dir, "http_requests") if request["referer"] is not None)
+    referers = Counter(
+        request["referer"] for request in in_order(data_dir, "http_requests") if request["referer"] is not None
+    )
     for referer, requests in referers.items():
-        scheme, authority, path, search, fragment = re.match(r"(?s)([^:/?#]+:)?(?://([^/?#]*))?([^?#]*)(\?[^#]*)?(#.*)?", referer).groups()
+        scheme, authority, path, search, fragment = re.match(
+            r"(?s)([^:/?#]+:)?(?://([^/?#]*))?([^?#]*)(\?[^#]*)?(#.*)?", referer
+        ).groups()
         protocol, auth, host, hostname, port, origin = scheme and scheme.lower(), None, None, None, None, None
         if authority is not None:
             user, at_sign, host = authority.rpartition("@")

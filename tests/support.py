@@ -96,6 +96,10 @@ def assert_matches_sql(job, result: DataFrame, data_dir: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for a block."""
