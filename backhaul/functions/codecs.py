@@ -5,8 +5,9 @@ rows that don't need one, and their bytes stay in the JVM.
 """
 
 import gzip
+import io
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -16,15 +17,29 @@ from backhaul.functions.text import ascii_lower
 
 # A Spark value cannot hold 2 GiB, and its row needs room as well.
 MAX_VALUE_BYTES = 2**30
+BATCH_BYTES = 64 * 2**20
 
-_GZIP_FORMAT = zlib.MAX_WBITS | 16
+_WINDOW_BITS = {"gzip": zlib.MAX_WBITS | 16, "deflate": zlib.MAX_WBITS}
+
+
+def in_bounded_batches(values: Iterable[bytes | None]) -> Iterator[pa.Array]:
+    """Return values to Spark about `BATCH_BYTES` at a time, for results that are far larger than their input."""
+    batch, size = [], 0
+    for value in values:
+        batch.append(value)
+        size += len(value or b"")
+        if size >= BATCH_BYTES:
+            yield pa.array(batch, pa.binary())
+            batch, size = [], 0
+    if batch:
+        yield pa.array(batch, pa.binary())
 
 
 def _convert_bytes(content: Column, convert: Callable[[bytes], bytes]) -> Column:
     def attempt(value: bytes | None) -> bytes | None:
         try:
             return None if value is None else convert(value)
-        except (ValueError, zlib.error):
+        except UnicodeError:
             return None
 
     @F.arrow_udf("binary")
@@ -34,44 +49,40 @@ def _convert_bytes(content: Column, convert: Callable[[bytes], bytes]) -> Column
     return converted(content)
 
 
-def _unpack(data: bytes, wbits: int, room: int) -> tuple[bytes, bytes]:
-    """The content of the complete stream that `data` starts with, and the bytes after it."""
-    stream = zlib.decompressobj(wbits)
-    content = stream.decompress(data, max(room, 1))
-    if not stream.eof:
-        raise ValueError("The stream is cut short or too large")
-    return content, stream.unused_data
+def gzip_bytes(content: Column) -> Column:
+    """A gzip archive without a timestamp, so equal content gives equal bytes."""
+    return _convert_bytes(content, lambda data: gzip.compress(data, compresslevel=6, mtime=0))
 
 
-def _gunzip(data: bytes) -> bytes:
-    whole = bytearray()
-    while True:
-        member, data = _unpack(data, _GZIP_FORMAT, MAX_VALUE_BYTES - len(whole))
-        whole += member
-        if not data:
-            return bytes(whole)
+def _unpack(data: bytes | None, encoding: str | None) -> bytes | None:
+    if data is None:
+        return None
+    source, stream, content = io.BytesIO(data), zlib.decompressobj(_WINDOW_BITS[encoding]), bytearray()
+    while block := stream.unused_data or source.read(2**16):
+        if len(content) > MAX_VALUE_BYTES or (stream.eof and encoding != "gzip"):
+            return None
+        if stream.eof:
+            stream = zlib.decompressobj(_WINDOW_BITS[encoding])
+        try:
+            content += stream.decompress(block)
+        except zlib.error:
+            return None
+    return bytes(content) if stream.eof else None
 
 
-def _inflate(data: bytes) -> bytes:
-    content, rest = _unpack(data, zlib.MAX_WBITS, MAX_VALUE_BYTES)
-    if rest:
-        raise ValueError("Other bytes follow the stream")
-    return content
+def decompress(packed: Column, encoding: Column) -> Column:
+    """The content of one or more complete 'gzip' members, or of one 'deflate' stream, that nothing else follows."""
 
+    @F.arrow_udf("binary")
+    def unpacked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for values, encodings in batches:
+            yield from in_bounded_batches(map(_unpack, values.to_pylist(), encodings.to_pylist()))
 
-def gzip_bytes(content: Column) -> Column:
-    """A gzip archive without a timestamp, so equal content gives equal bytes."""
-    return _convert_bytes(content, lambda data: gzip.compress(data, compresslevel=6, mtime=0))
+    return unpacked(F.when(encoding.isin(*_WINDOW_BITS), packed), encoding)
 
 
 def gunzip_bytes(archive: Column) -> Column:
-    """The joined content of one or more complete gzip members that nothing else follows."""
-    return _convert_bytes(archive, _gunzip)
-
-
-def inflate_bytes(stream: Column) -> Column:
-    """The content of exactly one complete zlib stream."""
-    return _convert_bytes(stream, _inflate)
+    return decompress(archive, F.lit("gzip"))
 
 
 def known_charset(declared: Column) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.operators.ordered import page
-from backhaul.scratch import checkpoint
 
 
 def find_by(
@@ -20,12 +19,11 @@ def find_by(
     """A page of the rows whose fields equal `where`, each with its `position` and the `total_count` of matches.
 
     None matches null. A sort key with a leading '-' descends, nulls sort lowest, and the last key must be
-    unique. If `required`, having no match is an error.
+    unique. If `required`, having no match is an error. Counting reads `rows` a second time.
     """
     for name, value in where.items():
         rows = rows.where(F.col(name).eqNullSafe(value))
-    matches = checkpoint(rows)
-    if required and matches.isEmpty():
+    if required and rows.isEmpty():
         raise LookupError(f"No row matches {dict(where)}")
     order = [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in sort]
-    return page(matches, order, skip, limit).withColumn("total_count", matches.agg(F.count("*")).scalar())
+    return page(rows, order, skip, limit).withColumn("total_count", rows.agg(F.count("*")).scalar())

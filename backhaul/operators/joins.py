@@ -13,9 +13,11 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
     Spark splits a skewed join only if both sides come straight from a shuffle and no later step relies on
     the join's partitioning. A join next to a `groupBy` on the same key fails both tests. Joining on the
     key's hash as well gives the join a partitioning of its own. Spark still broadcasts a side that it
-    measures to be small. The key columns must have the same types on both sides.
+    measures to be small.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if unlike := {name for name, _ in set(rows.dtypes) ^ set(other.dtypes) if name in keys}:
+        raise TypeError(f"Both sides need the same type of {', '.join(sorted(unlike))}, or equal keys hash differently")
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn("_key_hash", key_hash).join(
         other.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how

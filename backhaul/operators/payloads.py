@@ -23,11 +23,7 @@ def decode_bodies(requests: DataFrame, field: str) -> DataFrame:
     json_values.allow_repeated_fields(requests.sparkSession)
     body, text, media_type = F.col("body"), F.col("_text"), F.col("media_type")
     encoding = ascii_lower(F.coalesce("content_encoding", F.lit("identity")))
-    plain = F.coalesce(
-        F.when(encoding == "identity", body),
-        codecs.gunzip_bytes(F.when(encoding == "gzip", body)),
-        codecs.inflate_bytes(F.when(encoding == "deflate", body)),
-    )
+    plain = F.when(encoding == "identity", body).otherwise(codecs.decompress(body, encoding))
     charset = codecs.known_charset(mime.parameter(F.col("content_type"), "charset"))
     decoded = (
         with_computed(requests, "_charset", charset)

@@ -45,7 +45,8 @@ def learn_segments(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
 
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
     for attempt in range(_ATTEMPTS):
-        model = KMeans(k=segments, seed=seed + attempt, maxIter=100, tol=0.01, predictionCol="segment").fit(vectors)
+        learner = KMeans(k=segments, seed=seed + attempt, initSteps=2 + 2 * attempt, maxIter=100, tol=0.01)
+        model = learner.setPredictionCol("segment").fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             return model.transform(vectors).select(*profiles.columns, "segment")
     raise RuntimeError(f"k-means left a segment empty in each of {_ATTEMPTS} attempts")

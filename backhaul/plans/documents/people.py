@@ -14,7 +14,7 @@ from backhaul.operators.changes import delete_where, update_where
 from backhaul.operators.documents import Field
 from backhaul.operators.finders import find_by
 from backhaul.plans import job
-from backhaul.scratch import output_folder
+from backhaul.scratch import checkpoint, output_folder
 from backhaul.sources.outputs import publish, publish_screened, report
 from backhaul.sources.tables import read_table, spread
 from backhaul.sources.text import read_json_lines
@@ -25,8 +25,10 @@ TEACHER = """
     students array<struct<id:string, name:string, sex:boolean, age:int>>"""
 
 
-def _collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "person_docs"))
+def _collection(spark: SparkSession, data_dir: str, mentioning: str | None = None) -> DataFrame:
+    """The rows, or only those whose text can hold the string `mentioning`, plainly or with escapes."""
+    rows, text = read_table(spark, data_dir, "person_docs"), F.col("doc")
+    return spread(rows if mentioning is None else rows.where(text.contains(mentioning) | text.contains("\\")))
 
 
 def standard_filters() -> dict[str, Column]:
@@ -77,7 +79,7 @@ def page_documents(
     """
     wanted = documents.narrow_schema(StructType.fromDDL(PERSON), ["name", "age", *(key.lstrip("-") for key in sort)])
     people = documents.documents(_collection(spark, data_dir)).select("doc_id", *documents.typed_fields(wanted))
-    found = find_by(people, {}, [*sort, "doc_id"], skip, limit)
+    found = find_by(checkpoint(people), {}, [*sort, "doc_id"], skip, limit)
     return found.select("doc_id", "position", "name", "age", "total_count")
 
 
@@ -87,7 +89,7 @@ def _rewrite_first(spark: SparkSession, data_dir: str, out_dir: str | None, name
     The choice is made on the unchanged input, so a rerun picks the same document and never a second one.
     """
     out_dir = output_folder(spark, out_dir)
-    chosen = documents.first_match(_collection(spark, data_dir), Field("name").equals(name))
+    chosen = documents.first_match(_collection(spark, data_dir, mentioning=name), Field("name").equals(name))
     is_chosen = F.col("doc_id").eqNullSafe(chosen)
     stored = publish(
         update_where(read_table(spark, data_dir, "person_docs"), is_chosen, {"doc": new_text}), f"{out_dir}/person_docs"
@@ -150,9 +152,8 @@ def select_teacher_fields(
 ) -> DataFrame:
     """Return only the nested fields that the caller asks for from each teacher, keeping the tree's shape."""
     wanted = documents.narrow_schema(StructType.fromDDL(TEACHER), paths)
-    teachers = documents.parse(_collection(spark, data_dir)).where(
-        json_values.elements(Field("students").value).isNotNull()
-    )
+    candidates = documents.parse(_collection(spark, data_dir, mentioning="students"))
+    teachers = candidates.where(json_values.elements(Field("students").value).isNotNull())
     return teachers.select("doc_id", *documents.typed_fields(wanted))
 
 

@@ -43,8 +43,8 @@ def gzip_files(
 ) -> DataFrame:
     """Compress text and log files to one gzip archive each, and read the archives back to show that they restore.
 
-    A path may have been written many times, so an archive is named `<file_id>-<name>.gz`; a manifest maps it to
-    its path.
+    A path may have been written many times, so an archive is named `<file_id>-<name>.gz`. Archives are spread over
+    subfolders, since file systems limit a folder's entries, and a manifest maps each to its path.
     """
     out_dir = output_folder(spark, out_dir)
     gz_path = F.concat("file_path", F.lit(".gz"))
@@ -53,7 +53,7 @@ def gzip_files(
     archives = read_files(spark, data_dir, folder, endings).select(
         "file_id",
         gz_path.alias("gz_path"),
-        F.concat_ws("-", "file_id", safe_name).alias("archive"),
+        F.format_string("%03x/%d-%s", F.hash("file_id").bitwiseAND(0xFFF), "file_id", safe_name).alias("archive"),
         codecs.gzip_bytes(F.col("content")).alias("content"),
     )
     manifest = publish(save_files(archives, f"{out_dir}/archives", "archive"), f"{out_dir}/manifest")

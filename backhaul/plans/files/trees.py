@@ -16,7 +16,7 @@ from backhaul.operators.joins import lookup
 from backhaul.plans import job
 from backhaul.scratch import checkpoint, output_folder
 from backhaul.sources.files import read_files
-from backhaul.sources.outputs import publish, read_published, versions
+from backhaul.sources.outputs import is_published, publish, read_published
 from backhaul.sources.tables import read_table, stream_table
 from backhaul.streaming.corrections import update_file_events
 from backhaul.streaming.runner import MAX_FILES, consume
@@ -68,7 +68,7 @@ def file_tree_diff(
     """
     out_dir = output_folder(spark, out_dir)
     writes, tree = file_trees.digested(read_files(spark, data_dir, folder)), f"{out_dir}/tree"
-    if versions(spark, tree):
+    if is_published(spark, tree):
         old = read_published(spark, tree)
     else:
         old = file_trees.current_files(writes.where(F.col("modified_at") < moment(since)), "digest")

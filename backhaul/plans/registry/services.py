@@ -53,7 +53,8 @@ def watch_service_members(
 ) -> DataFrame:
     """After each registration or removal, emit the service's list of live instances."""
     out_dir = output_folder(spark, out_dir)
-    journal, notices = Journal(spark, f"{out_dir}/events", "seq"), KeyedTable(spark, f"{out_dir}/notices", ["seq"])
+    journal = Journal(spark, f"{out_dir}/events", "seq", "ts")
+    notices = KeyedTable(spark, f"{out_dir}/notices", ["seq"])
     events = registry.instance_events(stream_table(spark, data_dir, "registry_events", max_files))
 
     def notify(rows: DataFrame, batch: int) -> None:
@@ -86,7 +87,7 @@ def expire_leases(
     A lease that is still running counts as lost at its deadline until a later heartbeat says otherwise.
     """
     out_dir = output_folder(spark, out_dir)
-    journal = Journal(spark, f"{out_dir}/events", "seq")
+    journal = Journal(spark, f"{out_dir}/events", "seq", "ts")
     leases = KeyedTable(spark, f"{out_dir}/leases", ["entry_key", "first_seq"])
     events = registry.instance_events(stream_table(spark, data_dir, "registry_events", max_files))
     consume(

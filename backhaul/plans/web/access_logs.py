@@ -8,7 +8,7 @@ from backhaul.plans import job
 from backhaul.scratch import output_folder
 from backhaul.sources.files import read_files
 from backhaul.sources.outputs import accepted, publish, publish_screened
-from backhaul.sources.tables import read_table, stream_table
+from backhaul.sources.tables import gather, read_table, stream_table
 from backhaul.streaming import rotation
 from backhaul.streaming.runner import MAX_FILES
 
@@ -38,7 +38,7 @@ def load_access_logs(
     out_dir = output_folder(spark, out_dir)
     files = read_files(spark, data_dir, folder, endings=(".log", ".log.gz"))
     parsed = parse_log_files(files).withColumn("day", F.col("ts").cast("date"))
-    lines = publish_screened(parsed.hint("rebalance", "day"), f"{out_dir}/requests", "reason", ["day"])
+    lines = publish_screened(gather(parsed, "day"), f"{out_dir}/requests", "reason", ["day"])
     total_bytes = F.coalesce(F.sum(F.col("bytes_sent").cast("decimal(28,0)")), F.lit(0))
     daily = accepted(lines).groupBy("day").agg(F.count("*").alias("requests"), total_bytes.alias("bytes_sent"))
     publish(daily, f"{out_dir}/daily_traffic")

@@ -160,7 +160,7 @@ def login_sessions(
     An open session is stored as expiring, and corrected when more of its requests arrive.
     """
     out_dir = output_folder(spark, out_dir)
-    journal = Journal(spark, f"{out_dir}/requests", "request_id")
+    journal = Journal(spark, f"{out_dir}/requests", "request_id", "ts")
     sessions = KeyedTable(spark, f"{out_dir}/sessions", ["login_request_id"])
 
     def update(actions: DataFrame, batch: int) -> None:

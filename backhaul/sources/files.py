@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.functions import paths
+from backhaul.functions.codecs import in_bounded_batches
 from backhaul.operators.joins import union_all
 from backhaul.operators.ordered import number_rows
 from backhaul.scratch import checkpoint
@@ -99,7 +100,7 @@ def file_content(spark: SparkSession, root: str, path: Column) -> Column:
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         folder = Folder(location)
         for batch in batches:
-            yield pa.array(map(folder.read, batch.to_pylist()), pa.binary())
+            yield from in_bounded_batches(map(folder.read, batch.to_pylist()))
 
     return read(paths.normalize(path))
 

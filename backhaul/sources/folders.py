@@ -29,9 +29,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is absent."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
+    if not system.exists(location) or not (entries := system.listStatus(location)):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # The JVM joins the paths as "{a,b}", since a call from Python takes longer than listing an entry does.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(name[:-1] for name in joined.split(f"{paths[0].getParent()}/")[1:])
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -26,29 +26,37 @@ _SCHEMA_FILE = "_schema.json"
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
-def versions(spark: SparkSession, table: str) -> dict[int, str]:
-    """The folders of a table's finished versions, by ascending number."""
-    finished = {}
-    for name in folders.list_names(spark, table):
-        match = _VERSION_NAME.fullmatch(name)
-        if match and folders.exists(spark, f"{table}/{name}/{_SCHEMA_FILE}"):
-            finished.setdefault(int(match[1]), f"{table}/{name}")
-    return dict(sorted(finished.items()))
+def newest_first(spark: SparkSession, table: str, before: int | None = None) -> Iterator[tuple[int, str]]:
+    """The number and folder of each finished version of a table, or of those with a number below `before`."""
+    attempts = filter(None, map(_VERSION_NAME.fullmatch, folders.list_names(spark, table)))
+    for number, name in sorted(((int(attempt[1]), attempt[0]) for attempt in attempts), reverse=True):
+        if (before is None or number < before) and folders.exists(spark, f"{table}/{name}/{_SCHEMA_FILE}"):
+            before = number
+            yield number, f"{table}/{name}"
+
+
+def is_published(spark: SparkSession, table: str) -> bool:
+    return any(newest_first(spark, table))
+
+
+def find_version(spark: SparkSession, table: str, number: int) -> str | None:
+    """The folder of a version, if it was finished."""
+    found, folder = next(newest_first(spark, table, before=number + 1), (None, None))
+    return folder if found == number else None
 
 
 def current_version(spark: SparkSession, table: str) -> str:
     """The folder that holds a table's present content."""
-    finished = versions(spark, table)
-    if not finished:
-        raise FileNotFoundError(f"Nothing has been published at {table}")
-    return finished[max(finished)]
+    for _, folder in newest_first(spark, table):
+        return folder
+    raise FileNotFoundError(f"Nothing has been published at {table}")
 
 
 @contextmanager
 def new_version(spark: SparkSession, table: str, schema: StructType, number: int | None = None) -> Iterator[str]:
     """Yield a folder to write to. It becomes version `number` (default: the next) if nothing fails."""
     if number is None:
-        number = max(versions(spark, table), default=0) + 1
+        number = next(newest_first(spark, table), [0])[0] + 1
     folder = f"{table}/v{number:06d}-{uuid.uuid4().hex[:12]}"
     yield folder
     folders.write_text(spark, f"{folder}/{_SCHEMA_FILE}", schema.json())

@@ -73,10 +73,22 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files).parquet(pattern)
 
 
+def _from_few_files(rows: DataFrame) -> bool:
+    # `DataFrame.inputFiles` would copy every file's name to Python.
+    return len(rows._jdf.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a table that lies in few files, ahead of costly per-row work.
 
     A table with at least as many files as there are cores is returned as it is, with no shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if _from_few_files(rows) else rows
+
+
+def gather(rows: DataFrame, column: str) -> DataFrame:
+    """Bring equal values together ahead of a partitioned write, so that a small table doesn't give many tiny files.
+
+    As with `spread`, a large table is left alone: its tasks have enough rows for each partition.
+    """
+    return rows.hint("rebalance", column) if _from_few_files(rows) else rows

@@ -24,7 +24,7 @@ def overwrite_lines(lines: DataFrame, dataset: str, compression: str = "none") -
 
 def append_lines(lines: DataFrame, dataset: str, compression: str = "none") -> None:
     """Add lines to the dataset, creating it if it is absent."""
-    if outputs.versions(lines.sparkSession, dataset):
+    if outputs.is_published(lines.sparkSession, dataset):
         _write(lines, outputs.current_version(lines.sparkSession, dataset), compression)
     else:
         overwrite_lines(lines, dataset, compression)

@@ -5,16 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.functions.times import duration, time_cell
+from backhaul.functions.times import duration, epoch_micros, time_cell
 from backhaul.operators.file_trees import change_events
 from backhaul.operators.joins import latest_per_key, lookup
 from backhaul.operators.registry import leases
 from backhaul.scratch import checkpoint
-from backhaul.streaming.tables import Journal, KeyedTable
-
-
-def _timestamp(text: str | None):
-    return F.lit(text).cast("timestamp_ntz")
+from backhaul.streaming.tables import Journal, KeyedTable, lowest
 
 
 def update_nearby(
@@ -34,8 +30,7 @@ def update_nearby(
     recomputed from the three cells around it.
     """
     fresh = journal.append(rows, batch)
-    earlier = journal.read(before=batch)
-    if earlier is None:
+    if journal.starts_with(batch):
         results.write(compute(fresh), batch)
         return
 
@@ -47,8 +42,7 @@ def update_nearby(
         placed = table.withColumn("_cell", time_cell(F.col(time), width))
         return lookup(placed, cells, [group, "_cell"], "left_semi").select(*table.columns)
 
-    first, last = map(_timestamp, fresh.selectExpr("string(min(ts))", "string(max(ts))").first())
-    recent = earlier.where(F.col("ts").between(first - duration(2 * width), last + duration(2 * width)))
+    recent = journal.from_time(lowest(fresh, epoch_micros(F.col("ts") - duration(2 * width))), batch)
     recomputed = compute(checkpoint(near(recent, "ts", (-1, 0, 1)).unionByName(fresh)))
     results.write(near(recomputed, result_time, (-1, 0) if reach_seconds > 0 else (0, 1)), batch)
 
@@ -57,33 +51,34 @@ def update_leases(events: DataFrame, batch: int, journal: Journal, stored: Keyed
     """Update the table of leases. A late event can join two leases or split one.
 
     Each instance is recomputed from the start of the first lease that was still running at its earliest new
-    event. Leases that had ended by then, and their events, are not read.
+    event. The events of leases that had ended by then are not replayed.
     """
     fresh = journal.append(events, batch)
-    earlier = journal.read(before=batch)
-    if earlier is None:
+    if journal.starts_with(batch):
         stored.write(leases(fresh, lease_seconds), batch)
         return
 
     news = fresh.groupBy("entry_key").agg(F.expr("min(struct(ts, seq)) AS since"))
-    known = stored.read_among(news.select("entry_key"), batch)
+    known = stored.read(batch, among=news.select("entry_key"))
     affected = checkpoint(lookup(known, news, "entry_key").where("deadline >= since.ts").select(*known.columns))
     starts = affected.selectExpr("entry_key", "struct(leased_at AS ts, first_seq AS seq) AS since")
     restarts = checkpoint(news.union(starts).groupBy("entry_key").agg(F.min("since").alias("since")))
 
-    recent = earlier.where(F.col("ts") >= _timestamp(restarts.selectExpr("string(min(since.ts))").first()[0]))
+    recent = journal.from_time(lowest(restarts, epoch_micros(F.col("since.ts"))), batch)
     replay = lookup(recent, restarts, "entry_key").where("struct(ts, seq) >= since").select(*fresh.columns)
     stored.replace(affected, checkpoint(leases(checkpoint(replay.union(fresh)), lease_seconds)), batch)
 
 
 def update_file_events(writes: DataFrame, batch: int, journal: Journal, events: KeyedTable) -> None:
-    """Update the table of file events. A late write also changes the meaning of the next write to its path."""
+    """Update the table of file events. A late write also changes the meaning of the next write to its path.
+
+    The write before a new one may be of any age, so the journal's paths and digests are scanned for it.
+    """
     history = fresh = journal.append(writes, batch)
-    earlier = journal.read(before=batch)
     is_affected = F.lit(True)
-    if earlier is not None:
-        is_affected = F.col("file_id") >= fresh.agg(F.min("file_id")).first()[0]
-        related = checkpoint(lookup(earlier, fresh.select("file_path").distinct(), "file_path", "left_semi"))
+    if not journal.starts_with(batch):
+        is_affected = F.col("file_id") >= lowest(fresh, F.col("file_id"))
+        related = checkpoint(lookup(journal.read(), fresh.select("file_path").distinct(), "file_path", "left_semi"))
         states = latest_per_key(related.where(~is_affected), ["file_path"], "file_id")
-        history = checkpoint(fresh.unionByName(related.where(is_affected)).unionByName(states))
+        history = checkpoint(related.where(is_affected).unionByName(states))
     events.write(change_events(history).where(is_affected).withColumn("deleted", F.col("event").isNull()), batch)

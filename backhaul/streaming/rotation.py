@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from backhaul.operators.access_logs import log_lines
 from backhaul.sources import folders, outputs
+from backhaul.sources.tables import gather
 from backhaul.streaming.runner import consume
 from backhaul.streaming.tables import Journal
 
@@ -21,36 +22,37 @@ LOGGED_COLUMNS = (
 def append_requests(requests: DataFrame, out_dir: str) -> None:
     """Log the requests that are not logged yet. A log takes either tables or one stream, not both."""
     spark, requests = requests.sparkSession, requests.select(*LOGGED_COLUMNS)
-    batches = outputs.versions(spark, f"{out_dir}/request_ids")
-    if batches and folders.exists(spark, f"{out_dir}/checkpoint") != requests.isStreaming:
+    last_batch, last_folder = next(outputs.newest_first(spark, f"{out_dir}/request_ids"), (0, None))
+    if last_folder and folders.exists(spark, f"{out_dir}/checkpoint") != requests.isStreaming:
         raise ValueError(f"The log at {out_dir} was started from the other kind of source")
     folders.make_folder(spark, f"{out_dir}/logs")
+    if last_folder:
+        _rotate(spark, last_batch, last_folder, out_dir)
     if requests.isStreaming:
         consume(requests, out_dir, lambda rows, batch: _append_batch(rows, batch, out_dir))
-        return
-    if batches:
-        _rotate(spark, max(batches), out_dir)
-    _append_batch(requests, max(batches, default=0) + 1, out_dir)
+    else:
+        _append_batch(requests, last_batch + 1, out_dir)
 
 
 def _append_batch(requests: DataFrame, batch: int, out_dir: str) -> None:
     spark, ids = requests.sparkSession, requests.select("request_id")
     logged = Journal(spark, f"{out_dir}/request_ids", "request_id")
-    if batch not in outputs.versions(spark, logged.path):
-        with outputs.new_version(spark, logged.path, ids.schema, batch) as folder:
-            ids.write.parquet(folder)
-            log_lines(logged.unseen(requests, batch)).write.partitionBy("log_day").text(f"{folder}/_staged")
-    _rotate(spark, batch, out_dir)
+    if outputs.find_version(spark, logged.path, batch):
+        return
+    lines = gather(log_lines(logged.unseen(requests, batch)), "log_day")
+    with outputs.new_version(spark, logged.path, ids.schema, batch) as folder:
+        logged.fill(folder, ids, batch)
+        lines.write.partitionBy("log_day").text(f"{folder}/_staged")
+    _rotate(spark, batch, folder, out_dir)
 
 
-def _rotate(spark: SparkSession, batch: int, out_dir: str) -> None:
-    """Move what is still staged of a finished batch into the daily logs: one rename per day."""
-    staged = f"{outputs.versions(spark, f'{out_dir}/request_ids')[batch]}/_staged"
-    for name in folders.list_names(spark, staged):
+def _rotate(spark: SparkSession, batch: int, folder: str, out_dir: str) -> None:
+    """Move what is still staged in a finished batch's folder into the daily logs: one rename per day."""
+    for name in folders.list_names(spark, f"{folder}/_staged"):
         if name.startswith("log_day="):
             daily_log = f"{out_dir}/logs/access-{name.removeprefix('log_day=')}.log"
             folders.make_folder(spark, daily_log)
-            folders.move(spark, f"{staged}/{name}", f"{daily_log}/batch-{batch:06d}")
+            folders.move(spark, f"{folder}/_staged/{name}", f"{daily_log}/batch-{batch:06d}")
 
 
 def read_log(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -9,10 +9,13 @@ from pathlib import Path
 from xml.dom import minidom
 
 import pytest
+from pyspark.sql import functions as F
 
+from backhaul.functions.codecs import BATCH_BYTES, gunzip_bytes
 from backhaul.plans.files import contents, packages, trees, workbooks
 from backhaul.sources.files import Folder, save_files
 from backhaul.sources.outputs import quarantined, read_published
+from backhaul.sources.tables import read_table
 from backhaul.sources.text import append_lines, overwrite_lines, read_lines
 from tests.models import files as model
 from tests.support import assert_rows, at, rows_of
@@ -54,6 +57,14 @@ def test_archives_are_standard_gzip_and_the_originals_stay(spark, folder, out_di
     assert restored == {"/a.txt.gz": (folder / "a.txt").read_bytes(), "/.hidden.txt.gz": b""}
 
 
+def test_archives_that_unpack_to_more_than_a_batch_stay_with_their_rows(spark, tables):
+    sizes = [BATCH_BYTES // 2, 0, BATCH_BYTES // 2 + 1, 5]
+    archives = [gzip.compress(bytes(size), 1) + gzip.compress(b"end") for size in sizes]
+    tables.add("stored_files", [(key, at(0), "/a.gz", None, archive) for key, archive in enumerate(archives)])
+    unpacked = read_table(spark, tables.path, "stored_files").withColumn("plain", gunzip_bytes(F.col("content")))
+    assert_rows(unpacked.select("file_id", F.length("plain") - 3), enumerate(sizes))
+
+
 def test_text_is_converted_to_gbk_where_possible(spark, folder, out_dir):
     converted = contents.normalize_encoding(spark, str(folder), out_dir, target="gbk", folder=True)
     assert_rows(converted.select("text"), [(content.decode(),) for content in FILES.values()])

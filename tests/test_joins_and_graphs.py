@@ -22,6 +22,11 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
     assert "skew=true" in physical_plan(result)
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="id"):
+        lookup(spark.range(1), spark.sql("SELECT 0 AS id"), "id")
+
+
 @pytest.mark.parametrize("how", ["left", "right", "full"])
 def test_outer_joins_equal_the_built_in_ones(spark, how):
     parents = spark.sql("SELECT * FROM VALUES (1, 'a'), (2, 'b') AS t(key, parent)")

@@ -14,7 +14,7 @@ from backhaul.operators.migrations import DeclaredColumn
 from backhaul.plans.shop import columns, loading, lookups, relations, reports, routines, writes
 from backhaul.plans.shop.model import CUSTOMERS, SHOP, read_shop
 from backhaul.sources.jdbc import read_jdbc
-from backhaul.sources.outputs import last_report, quarantined, read_published, versions
+from backhaul.sources.outputs import last_report, newest_first, quarantined, read_published
 from tests.support import assert_rows, at, physical_plan, records, rows_of
 
 # Order, product, quantity and price.
@@ -175,7 +175,7 @@ def test_migrations_are_refused_recorded_skipped_and_reverted(spark, shop, out_d
         loading.migrate_order_items(spark, shop.path, out_dir, allow_lossy=False)
     for _ in range(2):
         titled = loading.migrate_order_items(spark, shop.path, out_dir)
-    assert list(versions(spark, f"{out_dir}/shop_order_items")) == [1]
+    assert [number for number, _ in newest_first(spark, f"{out_dir}/shop_order_items")] == [1]
 
     only_ids = loading.migrate_order_items(
         spark, shop.path, out_dir, name="ids", declared=[DeclaredColumn("id", LongType())]

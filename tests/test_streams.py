@@ -12,7 +12,7 @@ from backhaul.plans.messaging.queues import drain_queue, route_topic
 from backhaul.plans.registry.services import expire_leases, lease_alerts, watch_config
 from backhaul.plans.web.access_logs import write_access_logs
 from backhaul.sources import folders
-from backhaul.sources.outputs import versions
+from backhaul.sources.outputs import newest_first
 from backhaul.streaming import tables as stream_tables
 from backhaul.streaming.runner import TRIGGER_SETTING
 from backhaul.streaming.tables import Journal, KeyedTable
@@ -66,11 +66,21 @@ def test_access_logs_resume_in_mid_rotation(spark, hostile_dir, out_dir, monkeyp
 def test_a_backlog_in_one_file_is_drained_in_limited_batches(spark, tables, out_dir):
     tables.add("mq_messages", [(seq % 7, at(0), "", "mail", None, bytes([255, seq % 7])) for seq in range(9)])
     drain_queue(spark, tables.path, out_dir, batch_limit=4)
-    assert [spark.read.parquet(batch).count() for batch in versions(spark, f"{out_dir}/messages").values()] == [4, 3, 0]
+    assert [spark.read.parquet(batch).count() for _, batch in newest_first(spark, f"{out_dir}/messages")] == [0, 3, 4]
     tables.add("mq_messages", [(0, at(0), "", "mail", None, b"\xff\0"), (7, at(0), "", "", None, b"")])
     assert_matches_sql(drain_queue, drain_queue(spark, tables.path, out_dir, batch_limit=4), tables.path)
 
 
+def test_a_journal_looks_back_only_as_far_as_it_must(spark, out_dir):
+    journal = Journal(spark, out_dir, "id")
+    for batch, (start, stop) in enumerate([(0, 10), (10, 20), (0, 0), (3, 4), (20, 30)], 1):
+        journal.append(spark.range(start, stop), batch)
+    tail = journal.from_id(18, before=6)
+    assert_rows(tail, zip(range(18, 30)))
+    assert not any("v000001" in file for file in tail.inputFiles())
+    assert_rows(journal.append(spark.range(-1, 31), 6), [(-1,), (30,)])
+
+
 def test_deliveries_keep_their_bodies_in_a_folder_per_queue(spark, tables, out_dir):
     tables.add("mq_bindings", [(1, "x", "topic", "first", "aaa.*"), (2, "x", "topic", "a/b", "#.1")])
     tables.add(
