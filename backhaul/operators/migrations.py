@@ -44,12 +44,12 @@ class Change:
         return self.kind in ("drop", "narrow")
 
 
-def _widens(old: DataType, new: DataType) -> bool:
+def widens(old: DataType, new: DataType) -> bool:
+    """Whether `new` is `old`, or a number or time type that holds all of its values."""
     if isinstance(old, DecimalType) and isinstance(new, DecimalType):
         return new.scale >= old.scale and new.precision - new.scale >= old.precision - old.scale
     before, after = old.simpleString(), new.simpleString()
-    in_line = any(before in line and after in line[line.index(before) :] for line in _WIDENINGS)
-    return in_line or (new == StringType() and before != "binary")
+    return before == after or any(before in line and after in line[line.index(before) :] for line in _WIDENINGS)
 
 
 def schema_changes(stored: StructType, declared: Sequence[DeclaredColumn]) -> list[Change]:
@@ -63,7 +63,7 @@ def schema_changes(stored: StructType, declared: Sequence[DeclaredColumn]) -> li
         if source != column.name:
             changes.append(Change("rename", column.name, f"from {source}"))
         if (present := stored[source].dataType) != wanted:
-            kind = "widen" if _widens(present, wanted) else "narrow"
+            kind = "widen" if widens(present, wanted) or wanted == StringType() else "narrow"
             changes.append(Change(kind, column.name, f"{present.simpleString()} to {wanted.simpleString()}"))
     used = {column.source(stored) for column in declared}
     return changes + [Change("drop", name) for name in stored.names if name not in used]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from backhaul.operators.sales import named_orders
 from backhaul.plans import job
-from backhaul.scratch import output_folder
+from backhaul.scratch import checkpoint, output_folder
 from backhaul.sources import workbook_writer
 from backhaul.sources.files import read_files
 from backhaul.sources.outputs import accepted, publish, publish_screened
@@ -43,9 +43,8 @@ def write_workbooks(
 ) -> DataFrame:
     """Export the orders as one workbook per day, with a manifest, and return them as read back from the files."""
     out_dir = output_folder(spark, out_dir)
-    orders = named_orders(
-        read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "shop_orders"), "left"
-    )
+    customers = read_table(spark, data_dir, "shop_customers")
+    orders = checkpoint(named_orders(customers, read_table(spark, data_dir, "shop_orders"), "left"))
     name = F.concat(F.lit("orders-"), F.date_format("order_date", "yyyyMMdd"), F.lit(".xlsx"))
     root = f"{out_dir}/workbooks"
     written = workbook_writer.write_workbooks(orders, root, name, "order_id", "orders", ORDER_SHEET, sheet_rows)

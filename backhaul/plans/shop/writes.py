@@ -16,6 +16,7 @@ from backhaul.plans.shop.model import SHOP, name_fault, queued
 from backhaul.scratch import output_folder
 from backhaul.sources.outputs import accepted, publish, publish_all, publish_screened, report
 from backhaul.sources.tables import read_table, stream_table
+from backhaul.streaming.queues import rate_limited
 from backhaul.streaming.runner import MAX_FILES, consume
 from backhaul.streaming.tables import Journal, KeyedTable
 
@@ -141,11 +142,17 @@ def cascade_renumber(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 @job
 def stream_customer_changes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_files: int = MAX_FILES,
+    batch_limit: int | None = None,
 ) -> DataFrame:
     """Keep a customers table up to date from the stream of queued saves and deletes.
 
     Per customer the highest `seq` decides. A delete is remembered, so a late older save revives nobody.
+    A batch takes at most `max_files` files and, if given, at most `batch_limit` requests.
     """
     out_dir = output_folder(spark, out_dir)
     customers = KeyedTable(spark, f"{out_dir}/shop_customers", ["id"])
@@ -162,5 +169,6 @@ def stream_customer_changes(
         quarantine.append(rows.where("reason IS NOT NULL"), batch)
         customers.keep_latest(rows.where("reason IS NULL").drop("reason"), "last_seq", batch)
 
-    consume(requests, out_dir, merge)
+    with rate_limited(requests, f"{out_dir}/spool", batch_limit) as limited:
+        consume(limited, out_dir, merge)
     return customers.read().select("id", "name", "last_seq")

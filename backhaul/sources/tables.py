@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from backhaul.operators.migrations import widens
+
 _HEADERS = "array<struct<name:string,value:string>>"
 
 SCHEMAS = {
@@ -57,13 +59,12 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
 
 def require_columns(rows: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of table `name`; fail if one is missing or has another type."""
-    declared = StructType.fromDDL(SCHEMAS[name])
-    found = dict(rows.dtypes)
-    lacking = [field.simpleString() for field in declared if found.get(field.name) != field.dataType.simpleString()]
+    """Select the declared columns of table `name`; fail if one is missing or doesn't fit its declared type."""
+    declared, found = StructType.fromDDL(SCHEMAS[name]), {field.name: field.dataType for field in rows.schema}
+    lacking = [field for field in declared if field.name not in found or not widens(found[field.name], field.dataType)]
     if lacking:
-        raise ValueError(f"{name} lacks the declared columns {', '.join(lacking)}")
-    return rows.select(*declared.names)
+        raise ValueError(f"{name} lacks the declared columns {', '.join(field.simpleString() for field in lacking)}")
+    return rows.select(*(rows[field.name].cast(field.dataType).alias(field.name) for field in declared))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int) -> DataFrame:

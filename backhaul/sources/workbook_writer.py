@@ -1,12 +1,14 @@
 """Export tables as XLSX workbooks, and read such an export back.
 
-Spark renders the rows' XML across the cluster and sorts it. A workbook is one file, so one task then streams
-its rows into the archive, in constant memory.
+Spark numbers the rows and renders their XML, and tasks all over the cluster compress runs of them. Compressed
+runs can simply be laid end to end, so that is all that is left for the one task that writes a file.
 """
 
 import itertools
+import struct
 import zipfile
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
 from xml.sax.saxutils import escape, quoteattr
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StructType
 
 from backhaul.functions.paths import file_name
+from backhaul.operators import ordered
 from backhaul.session import shuffle_partitions
 from backhaul.sources.files import Folder
 from backhaul.sources.folders import qualify
@@ -37,8 +40,7 @@ _STYLES = f"""<styleSheet xmlns="{_MAIN}">
 <borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>
 <cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>"""
 
-# Stands for the row number until the writing task knows it. Rendered text never holds this character.
-_ROW_NO = "\0"
+_RUNS = "workbook string, sheet_no long, first_row long, row_count long, size long, checksum long, packed binary"
 
 
 @dataclass(frozen=True)
@@ -64,12 +66,11 @@ def _xml_text(text: Column) -> Column:
 
 
 def _cell_xml(index: int, value: Column, data_type: DataType) -> Column:
-    """A cell's XML; null for a null value."""
+    """The XML of a cell in the row `row_no`; null for a null value."""
+    address = F.concat(F.lit(f'<c r="{_letters(index)}'), F.col("row_no").cast("string"), F.lit('"'))
 
     def cell(opening: str, content: Column, closing: str = "</v>") -> Column:
-        return F.concat(
-            F.lit(f'<c r="{_letters(index)}{_ROW_NO}"{opening}'), content.cast("string"), F.lit(f"{closing}</c>")
-        )
+        return F.concat(address, F.lit(opening), content.cast("string"), F.lit(f"{closing}</c>"))
 
     as_text = cell(' t="inlineStr"><is><t xml:space="preserve">', _xml_text(value.cast("string")), "</t></is>")
     if isinstance(data_type, DateType):
@@ -121,22 +122,56 @@ def _package_parts(sheet_name: str, sheets: int) -> dict[str, str]:
     }
 
 
-def _write_archive(file, rows: Iterator[str], opening: str, sheet_name: str, sheet_rows: int) -> tuple[int, int]:
-    """Stream rendered rows into a workbook; returns how many sheets and rows it has."""
-    sheets = count = 0
-    with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        for first in rows:
-            sheets += 1
-            numbered = enumerate(itertools.chain([first], itertools.islice(rows, sheet_rows - 2)), 2)
-            with archive.open(f"xl/worksheets/sheet{sheets}.xml", "w") as sheet:
-                sheet.write(opening.encode())
-                for chunk in itertools.batched(numbered, 1_000):
-                    sheet.write("".join(row.replace(_ROW_NO, str(row_no)) for row_no, row in chunk).encode())
-                    count += len(chunk)
-                sheet.write(b"</sheetData></worksheet>")
-        for name, xml in _package_parts(sheet_name, sheets).items():
+def _deflate(xml: bytes, ending: int = zlib.Z_SYNC_FLUSH) -> dict:
+    """A piece of a zip member that depends on no other. Only the last piece may end with `Z_FINISH`.
+
+    CRC-32 is linear: a piece's `checksum` is what it adds to the CRC of as many zero bytes, wherever it stands.
+    """
+    stream = zlib.compressobj(1, wbits=-zlib.MAX_WBITS)
+    checksum = zlib.crc32(xml) ^ zlib.crc32(bytes(len(xml)))
+    return {"size": len(xml), "checksum": checksum, "packed": stream.compress(xml) + stream.flush(ending)}
+
+
+def _compress_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each run of consecutive rows of a sheet."""
+    for batch in batches:
+        names, sheet_nos, row_nos, xml = (column.to_pylist() for column in batch.columns)
+        keys = zip(names, sheet_nos, (row_no - index for index, row_no in enumerate(row_nos)))
+        runs, start = [], 0
+        for (name, sheet_no, _), members in itertools.groupby(keys):
+            count = len(list(members))
+            place = {"workbook": name, "sheet_no": sheet_no, "first_row": row_nos[start], "row_count": count}
+            runs.append(place | _deflate("".join(xml[start : start + count]).encode()))
+            start += count
+        yield pa.RecordBatch.from_pylist(runs)
+
+
+def _write_member(file, name: str, pieces: Iterable[dict]) -> tuple[zipfile.ZipInfo, int]:
+    """Write compressed pieces as one zip member, whose sizes follow its data; returns it and its row count."""
+    member, row_count = zipfile.ZipInfo(name), 0
+    member.compress_type, member.flag_bits, member.header_offset, member.CRC = zipfile.ZIP_DEFLATED, 8, file.tell(), 0
+    file.write(member.FileHeader())
+    for piece in pieces:
+        member.compress_size += file.write(piece["packed"])
+        member.file_size += piece["size"]
+        member.CRC = zlib.crc32(bytes(piece["size"]), member.CRC) ^ piece["checksum"]
+        row_count += piece.get("row_count", 0)
+    file.write(struct.pack("<4s3L", b"PK\x07\x08", member.CRC, member.compress_size, member.file_size))
+    return member, row_count
+
+
+def _write_archive(file, runs: Iterable[dict], opening: str, sheet_name: str) -> dict:
+    """Lay a workbook's sorted runs into its file; returns how many sheets and rows it has."""
+    head, tail = _deflate(opening.encode()), _deflate(b"</sheetData></worksheet>", zlib.Z_FINISH)
+    sheets = [
+        _write_member(file, f"xl/worksheets/sheet{sheet_no}.xml", itertools.chain([head], body, [tail]))
+        for sheet_no, body in itertools.groupby(runs, itemgetter("sheet_no"))
+    ]
+    with zipfile.ZipFile(file, "w") as archive:
+        archive.filelist += [member for member, _ in sheets]
+        for name, xml in _package_parts(sheet_name, len(sheets)).items():
             archive.writestr(zipfile.ZipInfo(name), xml)
-    return sheets, count
+    return {"sheets": len(sheets), "row_count": sum(row_count for _, row_count in sheets)}
 
 
 def write_workbooks(
@@ -152,26 +187,26 @@ def write_workbooks(
 
     The files are written when the result, a manifest of `workbook`, `sheets` and `row_count`, is computed.
     """
-    spark = rows.sparkSession
-    location, opening = qualify(spark, root), _sheet_opening(columns)
+    location, opening = qualify(rows.sparkSession, root), _sheet_opening(columns)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder, manifest = Folder(location), []
-        pairs = (pair for batch in batches for pair in zip(batch["workbook"].to_pylist(), batch["xml"].to_pylist()))
-        for name, group in itertools.groupby(pairs, itemgetter(0)):
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder, runs = Folder(location), (run for batch in batches for run in batch.to_pylist())
+        for name, own_runs in itertools.groupby(runs, itemgetter("workbook")):
             with folder.create(f"/{name}") as file:
-                sheets, count = _write_archive(file, map(itemgetter(1), group), opening, sheet_name, sheet_rows)
-            manifest.append({"workbook": name, "sheets": sheets, "row_count": count})
-        if manifest:
-            yield pa.RecordBatch.from_pylist(manifest)
+                counts = _write_archive(file, own_runs, opening, sheet_name)
+            yield pa.RecordBatch.from_pylist([{"workbook": name, **counts}])
 
-    cells = (
-        _cell_xml(n, F.col(column.source), rows.schema[column.source].dataType) for n, column in enumerate(columns)
+    named = rows.withColumn("workbook", file_name(workbook))
+    numbered = ordered.running(named, ["workbook"], [order], {"nth": ordered.row_count()}).selectExpr(
+        "*", f"(nth - 1) DIV {sheet_rows - 1} + 1 AS sheet_no", f"(nth - 1) % {sheet_rows - 1} + 2 AS row_no"
     )
-    xml = F.concat_ws("", F.lit(f'<row r="{_ROW_NO}">'), *cells, F.lit("</row>"))
-    rendered = rows.select(file_name(workbook).alias("workbook"), order, xml.alias("xml"))
-    grouped = rendered.repartition(shuffle_partitions(spark), "workbook").sortWithinPartitions("workbook", order)
-    return grouped.mapInArrow(write, "workbook string, sheets long, row_count long")
+    sources = [column.source for column in columns]
+    cells = (_cell_xml(index, F.col(source), rows.schema[source].dataType) for index, source in enumerate(sources))
+    xml = F.concat_ws("", F.lit('<row r="'), "row_no", F.lit('">'), *cells, F.lit("</row>"))
+    runs = numbered.select("workbook", "sheet_no", "row_no", xml.alias("xml")).mapInArrow(_compress_runs, _RUNS)
+    by_file = runs.repartition(shuffle_partitions(rows.sparkSession), "workbook")
+    in_order = by_file.sortWithinPartitions("workbook", "sheet_no", "first_row")
+    return in_order.mapInArrow(assemble, "workbook string, sheets long, row_count long")
 
 
 def _cell_value(index: int, row: Column, data_type: DataType) -> Column:

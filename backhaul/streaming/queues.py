@@ -13,12 +13,15 @@ SEGMENT_MESSAGES = 1_000_000
 
 
 @contextmanager
-def rate_limited(messages: DataFrame, spool: str, batch_limit: int) -> Iterator[DataFrame]:
-    """Yield the stream `messages` again, with at most `batch_limit` rows in a micro-batch.
+def rate_limited(messages: DataFrame, spool: str, batch_limit: int | None) -> Iterator[DataFrame]:
+    """Yield the stream `messages` again, with at most `batch_limit` rows in a micro-batch; None sets no limit.
 
     A file source cannot take less than a whole file, however large. So the backlog is first appended to the
     folder `spool`, exactly once, in segments of a known size.
     """
+    if batch_limit is None:
+        yield messages
+        return
     if batch_limit < 1:
         raise ValueError("batch_limit must be at least 1")
     spark, path = messages.sparkSession, f"{spool}/segments"

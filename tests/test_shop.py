@@ -161,6 +161,14 @@ def test_a_snapshot_needs_the_declared_columns(spark, tables):
         loading.export_table_snapshot(spark, tables.path)
 
 
+def test_a_snapshot_widens_narrow_source_columns(spark, tables):
+    source = "SELECT 1 AS id, 2S AS customer_id, DATE '2022-01-31' AS order_date, 9.5 AS total_amount, 'x' AS other"
+    spark.sql(source).write.parquet(f"{tables.path}/shop_orders.parquet")
+    snapshot = loading.export_table_snapshot(spark, tables.path)
+    assert [data_type for _, data_type in snapshot.dtypes] == ["bigint", "bigint", "date", "decimal(10,2)", "string"]
+    assert_rows(snapshot, [(1, 2, date(2022, 1, 31), Decimal("9.50"), "2022-01")])
+
+
 @pytest.mark.parametrize("bounds, connections", [((-5, 2**62), 4), ((None, None), None)])
 def test_a_database_read_is_divided_by_its_key(bounds, connections):
     def jdbc(url, table, **options):

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from backhaul.plans import all_jobs
 from backhaul.plans.messaging.queues import drain_queue, route_topic
 from backhaul.plans.registry.services import expire_leases, lease_alerts, watch_config
+from backhaul.plans.shop.writes import stream_customer_changes
 from backhaul.plans.web.access_logs import write_access_logs
 from backhaul.sources import folders
 from backhaul.sources.outputs import newest_first
@@ -71,6 +72,16 @@ def test_a_backlog_in_one_file_is_drained_in_limited_batches(spark, tables, out_
     assert_matches_sql(drain_queue, drain_queue(spark, tables.path, out_dir, batch_limit=4), tables.path)
 
 
+def test_customer_writes_are_merged_at_a_limited_rate_and_bad_names_set_aside(spark, tables, out_dir):
+    tables.add("shop_customers", [(1, "kept"), (2, "deleted")])
+    requests = [(3, "delete_customer", 2, None), (1, "save_customer", 1, None), (2, "save_customer", 2, "late")]
+    tables.add("shop_changes", [(seq, at(0), op, key, None, None, name) for seq, op, key, name in requests])
+    assert_rows(stream_customer_changes(spark, tables.path, out_dir, batch_limit=2), [(1, "kept", None)])
+    assert [batch for batch, _ in newest_first(spark, f"{out_dir}/quarantine")] == [2, 1]
+    refused = Journal(spark, f"{out_dir}/quarantine", "last_seq").read()
+    assert_rows(refused.select("id", "reason"), [(1, "missing_name")])
+
+
 def test_a_journal_looks_back_only_as_far_as_it_must(spark, out_dir):
     journal = Journal(spark, out_dir, "id")
     for batch, (start, stop) in enumerate([(0, 10), (10, 20), (0, 0), (3, 4), (20, 30)], 1):
