@@ -35,6 +35,12 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def safe_name(text: Column) -> Column:
+    """A file name for any text: itself if it is short and plain, else a digest and its plain characters."""
+    plain_part = F.right(F.regexp_replace(text, r"[^\w.-]", ""), F.lit(60))
+    return F.when(text.rlike(r"\A\w[\w.-]{0,99}\z"), text).otherwise(F.concat(F.md5(text), F.lit("~"), plain_part))
+
+
 def parent(path: Column) -> Column:
     """The directory of a normalised path, which is empty for the root."""
     return F.left(path, F.length(path) - F.length(file_name(path)) - 1)

@@ -1,7 +1,6 @@
-"""Write and read access log lines in the combined format:
+"""Write and read access log lines in the combined format."""
 
-    remote_addr - remote_user [dd/Mon/yyyy:HH:mm:ss +0000] "method url HTTP/version" status bytes "referer" "agent"
-"""
+from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,10 @@ from backhaul.functions.labels import first_true
 from backhaul.functions.reuse import with_computed
 from backhaul.functions.times import time_of_day
 
+COMBINED_FORMAT = (
+    '{remote_addr} - {remote_user} [{date}:{time} +0000] "{http_method} {url} HTTP/{http_version}" '
+    '{status} {bytes_sent} "{referer}" "{user_agent}"'
+)
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 _WORD = "([^ ]++)"
@@ -21,29 +24,29 @@ _LINE = (
     rf'(?s)\A{_WORD} - {_WORD} \[{_DATE}:{_TIME}\] "{_WORD} {_WORD} HTTP/[^ ]+" '
     rf"(\d{{3}}|-) (\d{{1,18}}|-) {_QUOTED} {_QUOTED}\z"
 )
-_GROUPS = (
-    *("remote_addr", "remote_user", "day", "month", "year", "hour", "minute", "second", "zone"),
-    *("http_method", "url", "status", "bytes_sent", "referer", "user_agent"),
-)
+_GROUPS = """
+    remote_addr remote_user day month year hour minute second zone http_method url status bytes_sent referer user_agent
+""".split()
 
 
-def _logged(name: str) -> Column:
-    """A column as a log field: '-' if null or empty, with backslashes and quotes escaped."""
-    escaped = F.replace(F.replace(name, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
-    return F.when(F.col(name) != "", escaped).otherwise("-")
+def _logged(value: Column) -> Column:
+    """A value as a log field: '-' if null or empty, with backslashes and quotes escaped."""
+    escaped = text = value.cast("string")
+    for special in ("\\", '"'):
+        escaped = F.replace(escaped, F.lit(special), F.lit("\\" + special))
+    return F.when(text != "", escaped).otherwise("-")
 
 
 def log_lines(requests: DataFrame) -> DataFrame:
-    """Each request as one `line`, with its `log_day` as 'YYYYMMDD'."""
+    """Each request as one `line`, in which control characters are spaces, with its `log_day` as 'YYYYMMDD'."""
     day = F.col("ts").cast("date")
-    status, size = (F.coalesce(F.col(name).cast("string"), F.lit("-")) for name in ("status", "bytes_sent"))
-    pieces = [
-        *(_logged("remote_addr"), " - ", _logged("remote_user")),
-        *(" [", F.date_format(day, "dd/MMM/yyyy"), ":", time_of_day(F.col("ts")), " +0000]"),
-        *(' "', _logged("http_method"), " ", _logged("url"), " HTTP/", _logged("http_version"), '"'),
-        *(" ", status, " ", size, ' "', _logged("referer"), '" "', _logged("user_agent"), '"'),
-    ]
-    line = F.regexp_replace(F.concat(*map(F.lit, pieces)), r"[\x00-\x1f]", " ")
+    stamp = {"date": F.date_format(day, "dd/MMM/yyyy"), "time": time_of_day(F.col("ts"))}
+    pieces = []
+    for text, field, _, _ in Formatter().parse(COMBINED_FORMAT):
+        pieces.append(F.lit(text))
+        if field:
+            pieces.append(stamp[field] if field in stamp else _logged(F.col(field)))
+    line = F.regexp_replace(F.concat(*pieces), r"[\x00-\x1f]", " ")
     return requests.select(F.replace(day.cast("string"), F.lit("-")).alias("log_day"), line.alias("line"))
 
 
@@ -51,7 +54,7 @@ def _file_lines(files: DataFrame) -> DataFrame:
     """The numbered, non-empty lines of plain and compressed logs. An undecodable file gives one null line."""
     path, content = F.col("file_path"), F.col("content")
     compressed = path.endswith(".log.gz")
-    logs = files.where(content.isNotNull() & (compressed | path.endswith(".log")))
+    logs = files.where(compressed | path.endswith(".log"))
     text = decode_utf8(F.when(compressed, gunzip_bytes(F.when(compressed, content))).otherwise(content))
     lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
     numbered = logs.select("file_id", F.posexplode_outer(lines).alias("index", "line"))
@@ -59,7 +62,7 @@ def _file_lines(files: DataFrame) -> DataFrame:
 
 
 def parse_log_files(files: DataFrame) -> DataFrame:
-    """One typed request per log line. Where that fails, `reason` says why and `line` keeps the text."""
+    """One typed request per line of files with content. Where that fails, `reason` says why and `line` is kept."""
     # One match per line: its groups are joined with line feeds, which no line holds, and split again.
     joined = F.regexp_replace("line", _LINE, "\n".join(f"${number}" for number in range(1, len(_GROUPS) + 1)))
     rows = with_computed(_file_lines(files), "groups", F.split(joined, "\n"))

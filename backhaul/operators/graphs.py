@@ -1,6 +1,6 @@
 """Shortest paths in directed graphs, by breadth-first search."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.operators.joins import lookup, union_all
@@ -12,11 +12,9 @@ _ROW_OVERHEAD_BYTES = 48
 _LEVELS_KEPT_APART = 16
 
 
-def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint `rows`, measuring their size in bytes on the way."""
-    size, as_text = Observation(), F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-    saved = checkpoint(rows.observe(size, F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES).alias("bytes")))
-    return saved, size.get["bytes"] or 0
+def _size_in_bytes(rows: DataFrame) -> int:
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    return rows.agg(F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
 
 
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -26,9 +24,9 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     columns of `starts` label separate searches, which all advance together. There is no limit on depth.
     """
     labels = [name for name in starts.columns if name != "node"]
-    frontier, size = _measured(starts.withColumn("depth", F.lit(0)))
+    frontier = checkpoint(starts.withColumn("depth", F.lit(0)))
     levels = [frontier]
-    while size:
+    while size := _size_in_bytes(frontier):
         known = union_all(levels)
         if size <= BROADCAST_BYTES:
             # A frontier that was just measured to be small spares the edges and finished searches a shuffle.
@@ -39,7 +37,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
         reached = steps.selectExpr(*labels, "target AS node", "depth + 1 AS depth", "true AS is_new")
         candidates = reached.unionByName(known.withColumn("is_new", F.lit(False))).groupBy(*labels, "node")
         nearest = candidates.agg(F.min("depth").alias("depth"), F.every("is_new").alias("is_new"))
-        frontier, size = _measured(nearest.where("is_new").drop("is_new"))
+        frontier = checkpoint(nearest.where("is_new").drop("is_new"))
         levels.append(frontier)
         if len(levels) > _LEVELS_KEPT_APART:
             levels = [checkpoint(union_all(levels).hint("rebalance"))]

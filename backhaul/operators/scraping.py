@@ -37,6 +37,7 @@ JOB_CARDS = Records(
 )
 ANCHORS = Records(Selector("a"), {"href": Value(attribute="href")})
 PAGE_PARAMETER = "&page="
+HOME_PAGE = r"\A[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+/\z"
 
 
 def current_pages(fetches: DataFrame) -> DataFrame:
@@ -78,9 +79,8 @@ def topic_details(pages: DataFrame) -> DataFrame:
 def job_listings(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nested job records of every search's result pages, and the runs of result pages that are missing."""
     found = extract(F.col("html"), last_page=LAST_PAGE_NUMBER, cards=JOB_CARDS)
-    total_pages = F.regexp_extract(
-        trim_white_space(F.get("found.last_page.text", 0)), r"\A[+-]?[0-9]+", 0
-    ).try_cast("int")
+    pager_text = trim_white_space(F.get("found.last_page.text", 0))
+    total_pages = F.regexp_extract(pager_text, r"\A[+-]?[0-9]+", 0).try_cast("int")
     parsed = checkpoint(
         pages.select("url", found.alias("found")).select("url", total_pages.alias("total_pages"), "found.cards")
     )
@@ -125,9 +125,7 @@ def click_depths(pages: DataFrame) -> DataFrame:
     edges = lookup(links, parsed.selectExpr("url", "node AS target"), "url").where("node != target")
     edges = checkpoint(edges.select("node", "target").distinct())
 
-    depths = shortest_paths(
-        edges, parsed.where(F.col("url").rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+/\z")).select("node")
-    )
+    depths = shortest_paths(edges, parsed.where(F.col("url").rlike(HOME_PAGE)).select("node"))
     inbound = edges.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("linked_from"))
     ranked = parsed.select("node", "url").join(depths, "node", "left").join(inbound, "node", "left")
     return ranked.selectExpr("url", "depth", "coalesce(linked_from, 0) AS linked_from")

@@ -48,12 +48,11 @@ def gzip_files(
     """
     out_dir = output_folder(spark, out_dir)
     gz_path = F.concat("file_path", F.lit(".gz"))
-    # File systems limit names to 255 bytes, which 50 characters and an id cannot exceed.
-    safe_name = F.right(F.regexp_replace(paths.file_name(gz_path), r"\p{Cntrl}", "_"), F.lit(50))
+    name = paths.safe_name(paths.file_name(gz_path))
     archives = read_files(spark, data_dir, folder, endings).select(
         "file_id",
         gz_path.alias("gz_path"),
-        F.format_string("%03x/%d-%s", F.hash("file_id").bitwiseAND(0xFFF), "file_id", safe_name).alias("archive"),
+        F.format_string("%03x/%d-%s", F.hash("file_id").bitwiseAND(0xFFF), "file_id", name).alias("archive"),
         codecs.gzip_bytes(F.col("content")).alias("content"),
     )
     manifest = publish(save_files(archives, f"{out_dir}/archives", "archive"), f"{out_dir}/manifest")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backhaul.functions.paths import safe_name
 from backhaul.operators import routing
 from backhaul.plans import job
 from backhaul.scratch import output_folder
@@ -49,7 +50,7 @@ def _deliver(
         bindings = read_table(messages.sparkSession, data_dir, "mq_bindings")
         routed = deliveries.unseen(routing.route(messages, bindings, exchange_types), batch)
         copies = routed.select(*messages.columns, F.explode("queues").alias("queue_name"))
-        deliveries.write(copies.withColumn("queue", F.url_encode("queue_name")), batch, folder_by="queue")
+        deliveries.write(copies.withColumn("queue", safe_name(F.col("queue_name"))), batch, folder_by="queue")
 
     consume(stream_table(spark, data_dir, "mq_messages", max_files), out_dir, deliver)
     return deliveries.read().select("seq", "queue_name", "exchange_name", "routing_key")

@@ -170,7 +170,7 @@ def _write_archive(file, runs: Iterable[dict], opening: str, sheet_name: str) ->
     with zipfile.ZipFile(file, "w") as archive:
         archive.filelist += [member for member, _ in sheets]
         for name, xml in _package_parts(sheet_name, len(sheets)).items():
-            archive.writestr(zipfile.ZipInfo(name), xml)
+            archive.writestr(zipfile.ZipInfo(name), xml, zipfile.ZIP_DEFLATED)
     return {"sheets": len(sheets), "row_count": sum(row_count for _, row_count in sheets)}
 
 

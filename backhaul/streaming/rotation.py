@@ -13,10 +13,9 @@ from backhaul.sources.tables import gather
 from backhaul.streaming.runner import consume
 from backhaul.streaming.tables import Journal
 
-LOGGED_COLUMNS = (
-    *("request_id", "ts", "remote_addr", "remote_user", "http_method", "url", "http_version"),
-    *("status", "bytes_sent", "referer", "user_agent"),
-)
+LOGGED_COLUMNS = """
+    request_id ts remote_addr remote_user http_method url http_version status bytes_sent referer user_agent
+""".split()
 
 
 def append_requests(requests: DataFrame, out_dir: str) -> None:

@@ -107,6 +107,8 @@ def test_exports_continue_on_further_sheets_and_are_valid_workbooks(spark, hosti
     assert sum(row.row_count for row in read_published(spark, f"{out_dir}/manifest").collect()) == len(expected)
 
     archive = zipfile.ZipFile(f"{out_dir}/workbooks/orders-20220103.xlsx")
+    # Streaming zip readers cannot find the end of an uncompressed member whose size comes after it.
+    assert {member.compress_type for member in archive.infolist()} == {zipfile.ZIP_DEFLATED}
     parts = {name: minidom.parseString(archive.read(name)) for name in archive.namelist()}
     tabs = [tab.getAttribute("name") for tab in parts["xl/workbook.xml"].getElementsByTagName("sheet")]
     widths = [column.getAttribute("width") for column in parts["xl/worksheets/sheet2.xml"].getElementsByTagName("col")]

@@ -1,5 +1,6 @@
 """Streams survive a stop at any point, and late rows correct what was emitted."""
 
+import re
 import threading
 import time
 from pathlib import Path
@@ -93,17 +94,17 @@ def test_a_journal_looks_back_only_as_far_as_it_must(spark, out_dir):
 
 
 def test_deliveries_keep_their_bodies_in_a_folder_per_queue(spark, tables, out_dir):
-    tables.add("mq_bindings", [(1, "x", "topic", "first", "aaa.*"), (2, "x", "topic", "a/b", "#.1")])
+    tables.add("mq_bindings", [(1, "x", "topic", "first", "aaa.*"), (2, "x", "topic", "a/b" + "长" * 300, "#.1")])
     tables.add(
         "mq_messages",
         [(seq, at(0), "x", key, None, key.encode()) for seq, key in enumerate(["aaa.1", "aaa.2", "1", "aaa"])],
     )
     route_topic(spark, tables.path, out_dir)
     bodies = {
-        folder.name: sorted(row.body for row in spark.read.parquet(str(folder)).collect())
+        re.sub("[0-9a-f]{32}", "", folder.name): sorted(row.body for row in spark.read.parquet(str(folder)).collect())
         for folder in Path(out_dir).glob("deliveries/*/queue=*")
     }
-    assert bodies == {"queue=first": [b"aaa.1", b"aaa.2"], "queue=a%252Fb": [b"1", b"aaa.1"]}
+    assert bodies == {"queue=first": [b"aaa.1", b"aaa.2"], "queue=~ab": [b"1", b"aaa.1"]}
 
 
 def test_subscribers_see_changes_but_no_late_older_put(spark, tables, out_dir):
