@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from backhaul.functions.reuse import let
 from backhaul.operators.joins import lookup
 from backhaul.scratch import checkpoint
 from backhaul.session import shuffle_partitions
@@ -235,10 +236,14 @@ def _slice_number(rows: DataFrame, place: Column) -> Column | None:
 
     cuts = F.from_json(F.lit(text), found.schema["cuts"].dataType)
     steps = F.lit([2**power for power in reversed(range(len(groups).bit_length()))])
-    cuts_passed = F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= place, at + step).otherwise(at)
-    )
-    return F.when(place["col1"].isin(list(dict.fromkeys(groups))), cuts_passed).otherwise(-1)
+
+    def cuts_passed(own: Column) -> Column:
+        """A binary search for the number of cuts at or before a place."""
+        return F.aggregate(
+            steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= own, at + step).otherwise(at)
+        )
+
+    return F.when(place["col1"].isin(list(dict.fromkeys(groups))), let(place, cuts_passed)).otherwise(-1)
 
 
 def prunes_before_shuffle(spark: SparkSession, limit: int) -> bool:

@@ -50,9 +50,11 @@ def standard_filters() -> dict[str, Column]:
 def load_person_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, schema: str = PERSON, json_lines: bool = False
 ) -> DataFrame:
-    """Load the documents under a declared schema, flag mistyped fields and set aside corrupt text.
+    """Turn free-form documents into a typed table.
 
-    With `json_lines`, `data_dir` is a file or folder of JSON lines instead of a folder of tables.
+    One row per input row, with an `outcome`. A field of the wrong type is null and makes the row 'mistyped'. Text
+    that is no JSON object is 'corrupt' and is set aside. With `json_lines`, `data_dir` is a file or folder of JSON
+    lines.
     """
     collection = read_json_lines(spark, data_dir) if json_lines else _collection(spark, data_dir)
     corrupt = F.col("outcome") == "corrupt"
@@ -65,7 +67,11 @@ def load_person_documents(
 def find_documents(
     spark: SparkSession, data_dir: str, *, filters: Mapping[str, Column] | None = None, required: bool = False
 ) -> DataFrame:
-    """Run named filters, built with `Field`, and give each one's matches, their count and the first of them."""
+    """Search the collection with several named filters at once.
+
+    One row per filter and matching document, with the filter's number of matches and a mark on its lowest id. Build
+    filters with `Field`. If `required`, a filter without a match is an error.
+    """
     return documents.find(_collection(spark, data_dir), filters or standard_filters(), required)
 
 
@@ -73,9 +79,9 @@ def find_documents(
 def page_documents(
     spark: SparkSession, data_dir: str, *, sort: tuple[str, ...] = ("-age", "name"), skip: int = 1, limit: int = 2
 ) -> DataFrame:
-    """Return one page of the sorted collection together with the total count.
+    """Fetch one page of a sorted list of people, and how many there are in all.
 
-    A sort key with a leading '-' descends. Absent values sort lowest, and `doc_id` breaks ties.
+    A sort key with a leading '-' descends. Absent and mistyped values sort lowest, and `doc_id` breaks ties.
     """
     wanted = documents.narrow_schema(StructType.fromDDL(PERSON), ["name", "age", *(key.lstrip("-") for key in sort)])
     people = documents.documents(_collection(spark, data_dir)).select("doc_id", *documents.typed_fields(wanted))
@@ -114,7 +120,11 @@ def patch_first_document(
     name: str = "蔺槐渚",
     values: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Set fields (by default an age of 30) and `updated_at` on the first document with a given name."""
+    """Update some fields of one person and note the time in `updated_at`.
+
+    The person is the lowest `doc_id` with that name, and the default update sets an age of 30. Returns every
+    document's name, age and field names as written.
+    """
     stamped = {**({"age": 30} if values is None else values), "updated_at": datetime.now(UTC).isoformat()}
     return _rewrite_first(spark, data_dir, out_dir, name, documents.with_fields_set(F.col("doc"), stamped))
 
@@ -128,7 +138,11 @@ def replace_first_document(
     name: str = "蔺槐渚",
     document: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Replace the first document with a given name (by default with an age of 30), keeping only its id."""
+    """Swap one person's whole document for a new one under the same id.
+
+    The person is the lowest `doc_id` with that name, and the default document has only an age of 30. Returns every
+    document's name, age and field names as written.
+    """
     text = json.dumps({"age": 30} if document is None else dict(document), ensure_ascii=False)
     return _rewrite_first(spark, data_dir, out_dir, name, F.lit(text))
 
@@ -137,7 +151,11 @@ def replace_first_document(
 def delete_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, condition: Column | None = None
 ) -> DataFrame:
-    """Delete the documents that match a filter, by default an age above 20, and keep all other rows untouched."""
+    """Write the collection without the documents that match a filter.
+
+    The default filter is an age above 20. All other rows, corrupt ones too, stay exactly as they are and are
+    returned.
+    """
     out_dir = output_folder(spark, out_dir)
     condition = Field("age").above(20) if condition is None else condition
     kept = delete_where(documents.parse(_collection(spark, data_dir)), F.col("parsed").isNotNull() & condition)
@@ -150,7 +168,11 @@ def delete_documents(
 def select_teacher_fields(
     spark: SparkSession, data_dir: str, *, paths: tuple[str, ...] = ("name", "subject", "students.name", "students.age")
 ) -> DataFrame:
-    """Return only the nested fields that the caller asks for from each teacher, keeping the tree's shape."""
+    """Trim each teacher's document down to the dotted field `paths`.
+
+    A teacher is a document with a `students` array. Lists keep their length and order, with null for elements of
+    the wrong type. A path outside the schema is an error.
+    """
     wanted = documents.narrow_schema(StructType.fromDDL(TEACHER), paths)
     candidates = documents.parse(_collection(spark, data_dir, mentioning="students"))
     teachers = candidates.where(json_values.elements(Field("students").value).isNotNull())
@@ -159,7 +181,11 @@ def select_teacher_fields(
 
 @job
 def students_by_teacher(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the teachers into one row per student, with the student's place in the list."""
+    """Unnest the teachers' student lists into a flat table.
+
+    One row per student object. `position` is its place in the list, from 1; other elements keep their place but
+    give no row.
+    """
     teachers = select_teacher_fields(spark, data_dir, paths=("name", "students"))
     listed = teachers.select("doc_id", "name", F.posexplode("students").alias("index", "student"))
     return listed.where("student IS NOT NULL").selectExpr(
@@ -175,5 +201,9 @@ def students_by_teacher(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def document_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the collection's schema: which fields occur at any depth, with which types and how often."""
+    """Find out what a collection without a schema really contains.
+
+    One row per field path, such as `students[].age`, and JSON type, with how many values and how many documents
+    have it.
+    """
     return documents.field_profile(_collection(spark, data_dir))

@@ -24,7 +24,11 @@ BYTE_ORDER_MARK = "\ufeff"
 def append_text_dataset(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, compression: str = "none"
 ) -> DataFrame:
-    """Overwrite a text dataset with the documents' lines, append the conversations', and count what reads back."""
+    """Collect the lines of documents and conversations in one text dataset.
+
+    The documents replace what the dataset held and the conversations are appended. Returns each distinct line with
+    how often it reads back; empty lines are dropped.
+    """
     dataset = f"{output_folder(spark, out_dir)}/lines"
     for write, table in ((overwrite_lines, "documents"), (append_lines, "conversations")):
         lines = read_table(spark, data_dir, table).select(F.explode(text.lines(F.col("text"))).alias("line"))
@@ -41,10 +45,11 @@ def gzip_files(
     endings: tuple[str, ...] = (".txt", ".log"),
     folder: bool = False,
 ) -> DataFrame:
-    """Compress text and log files to one gzip archive each, and read the archives back to show that they restore.
+    """Archive text and log files, and prove that each archive restores.
 
-    A path may have been written many times, so an archive is named `<file_id>-<name>.gz`. Archives are spread over
-    subfolders, since file systems limit a folder's entries, and a manifest maps each to its path.
+    One row per file version, with the size and digest of what its written archive unpacks to. Archives are named
+    `<file_id>-<name>.gz` and spread over subfolders, since file systems limit a folder's entries; a manifest maps
+    each to its path.
     """
     out_dir = output_folder(spark, out_dir)
     gz_path = F.concat("file_path", F.lit(".gz"))
@@ -68,7 +73,11 @@ def gzip_files(
 
 @job
 def gunzip_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False) -> DataFrame:
-    """Decompress gzip files into a table of paths and bytes. A damaged one is set aside with no partial output."""
+    """Unpack the gzip files into a table of paths and bytes.
+
+    One row per archive. One that is empty, cut, corrupt or followed by other bytes is not `intact` and is set aside
+    with no partial output.
+    """
     unpacked = read_files(spark, data_dir, folder, endings=[".gz"]).select(
         "file_id",
         F.expr("left(file_path, length(file_path) - 3) AS plain_path"),
@@ -94,10 +103,11 @@ def normalize_encoding(
     endings: tuple[str, ...] = (".txt", ".md"),
     folder: bool = False,
 ) -> DataFrame:
-    """Convert UTF-8 and GBK text files to UTF-8 without a byte order mark, or to GBK where that is possible.
+    """Bring text files in mixed encodings into a single one.
 
-    `default_charset` is assumed for files that declare none. Each written row names the charset that it is in:
-    a text that GBK cannot hold stays UTF-8. Files that cannot be decoded are set aside as they are.
+    The target is UTF-8 without a byte order mark, or GBK for each text that GBK can hold; a written row names its
+    charset. `default_charset` is assumed for files that declare none. Files in an unknown charset or with invalid
+    bytes are set aside as they are.
     """
     if target not in ("utf-8", "gbk"):
         raise ValueError(f"target must be 'utf-8' or 'gbk', not {target!r}")
@@ -138,7 +148,11 @@ def replace_in_files(
     endings: tuple[str, ...] = (".txt", ".md", ".js", ".css"),
     folder: bool = False,
 ) -> DataFrame:
-    """Replace the first occurrence of an ASCII word in each text file. Every other byte stays, in any encoding."""
+    """Edit text files without decoding them: the first `old` becomes `new`.
+
+    Both words must be ASCII. Every other byte stays, so the file's encoding doesn't matter. Returns the offset of
+    each match and the digest of the result.
+    """
     found_at = F.nullif(F.instr(codecs.bytes_as_text(F.col("content")), old), F.lit(0))
     replaced = F.overlay("content", F.lit(new.encode("ascii")), F.col("found_at"), len(old.encode("ascii")))
     edited = read_files(spark, data_dir, folder, endings).withColumn("found_at", found_at).select(

@@ -17,7 +17,11 @@ def _manifests(spark: SparkSession, data_dir: str, folder: bool) -> DataFrame:
 def resolve_dependency_versions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False
 ) -> DataFrame:
-    """Match every declared dependency range to the highest published version, setting aside broken manifests."""
+    """Work out which version an install would pick for every declared dependency.
+
+    One row per release and dependency, with the highest released version in its range, or null. Manifests that are
+    unreadable or have an invalid version are set aside.
+    """
     screened = publish_screened(
         _manifests(spark, data_dir, folder), f"{output_folder(spark, out_dir)}/releases", "reason"
     )
@@ -26,5 +30,9 @@ def resolve_dependency_versions(
 
 @job
 def transitive_dependencies(spark: SparkSession, data_dir: str, *, folder: bool = False) -> DataFrame:
-    """Find every package that each package needs, directly or through others, to show the reach of a change."""
+    """List everything that each package pulls in, at any depth.
+
+    One row per package and other package that a chain of dependencies leads to, with the length of the shortest
+    chain. Versions play no role, and cycles are fine.
+    """
     return packages.dependency_closure(_manifests(spark, data_dir, folder))

@@ -27,7 +27,11 @@ from backhaul.streaming.tables import Journal, KeyedTable
 def file_inventory(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False
 ) -> DataFrame:
-    """Walk a file tree: every file with size and modification time, and totals for every directory."""
+    """Take stock of a file tree, like a disk usage report.
+
+    One row per existing file and per directory above one, with the number, total size and latest change of the
+    files at or below it.
+    """
     writes = file_trees.with_clean_paths(read_files(spark, data_dir, folder))
     files = file_trees.current_files(writes, "size_bytes", "modified_at")
     return publish(file_trees.inventory(files), f"{output_folder(spark, out_dir)}/inventory")
@@ -35,7 +39,11 @@ def file_inventory(
 
 @job
 def dedupe_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalise differently spelled file paths and keep the last write for each."""
+    """Merge the writes that spelled the same path in different ways.
+
+    One row per normalised path: its last write, whether that deleted the file, its numbers of writes and spellings,
+    and its extension.
+    """
     return file_trees.path_summary(read_table(spark, data_dir, "stored_files"))
 
 
@@ -43,7 +51,11 @@ def dedupe_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def watch_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES
 ) -> DataFrame:
-    """Report created, changed, touched and deleted files as writes arrive."""
+    """Turn the stream of file writes into a log of what happened to each file.
+
+    A write 'created', 'changed' or 'deleted' its file, or 'touched' it if the bytes stayed the same. Deleting a
+    file that isn't there gives no event.
+    """
     out_dir = output_folder(spark, out_dir)
     journal, events = Journal(spark, f"{out_dir}/writes", "file_id"), KeyedTable(
         spark, f"{out_dir}/events", ["file_id"]
@@ -62,7 +74,7 @@ def file_tree_diff(
     since: datetime = datetime(2022, 1, 16),
     folder: bool = False,
 ) -> DataFrame:
-    """Report the files created, changed or deleted since the previous run; on the first run, since a moment.
+    """List the files created, changed or deleted since the previous run, or at first since a moment.
 
     A stream sees only files that arrive, so this is the way to watch a real folder for edits and deletions.
     """
@@ -83,9 +95,10 @@ def file_tree_diff(
 def file_checksums(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False
 ) -> DataFrame:
-    """Write a manifest of every file's checksums and number of identical copies.
+    """Fingerprint every file version, to verify copies and to find duplicates.
 
-    Contents are read once and never shuffled; copies are found by their SHA-256.
+    Writes MD5, SHA-1, SHA-256 and CRC-32, and how many versions have the same bytes. Contents are read once and
+    never shuffled; copies are found by their SHA-256.
     """
     files = read_files(spark, data_dir, folder).where("size_bytes IS NOT NULL")
     sums = checkpoint(
@@ -103,7 +116,11 @@ def file_checksums(
 
 @job
 def ingest_blobs(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False) -> DataFrame:
-    """Load files into an object table with name, media type, size, path and bytes; give images as data URIs."""
+    """Pack files into an object table that holds their bytes and what they are.
+
+    One row per file version, with a media type from its name's ending. Images are also returned as data URIs, ready
+    to embed.
+    """
     name = paths.file_name(F.col("file_path"))
     mime_type = paths.media_type(ascii_lower(name), paths.MEDIA_TYPES, "application/octet-stream")
     objects = (

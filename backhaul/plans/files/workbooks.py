@@ -25,7 +25,11 @@ ORDER_SHEET = (
 def read_workbooks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False
 ) -> DataFrame:
-    """Read every cell of every sheet of many workbooks into one cell table, setting aside unreadable files."""
+    """Import XLSX workbooks as one table of typed cells.
+
+    One row per cell with a value, placed by sheet, row and column. Its type is 'text', 'number', 'boolean' or
+    'date'; a formula counts as its stored result. An unreadable workbook gives no cells and is set aside.
+    """
     rows = rows_of_files(read_files(spark, data_dir, folder, endings=[".xlsx"]))
     values = typed_cell(F.col("cell"), F.col("from_1904"))
     cells = (
@@ -41,7 +45,11 @@ def read_workbooks(
 def write_workbooks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sheet_rows: int = SHEET_ROWS
 ) -> DataFrame:
-    """Export the orders as one workbook per day, with a manifest, and return them as read back from the files."""
+    """Export each day's orders as an XLSX workbook, and list the files in a manifest.
+
+    Orders are sorted by id and continue on further sheets after `sheet_rows` rows. Returns them as read back from
+    the files.
+    """
     out_dir = output_folder(spark, out_dir)
     customers = read_table(spark, data_dir, "shop_customers")
     orders = checkpoint(named_orders(customers, read_table(spark, data_dir, "shop_orders"), "left"))

@@ -44,7 +44,11 @@ def mask_request_log(
     policy: Mapping[str, Sequence[str]] = REQUEST_POLICY,
     key: str = TEST_KEY,
 ) -> DataFrame:
-    """Publish a copy of the request log with identifying columns hashed, masked or removed."""
+    """Write a version of the request log that is safe to share.
+
+    `policy` gives each published column its source and treatment; all other columns are left out. Hashed values
+    stay linkable but cannot be guessed without the key.
+    """
     known = treatments(key)
     if unknown := {treatment for _, treatment in policy.values()} - set(known):
         raise ValueError(f"Unknown treatments: {sorted(unknown)}")
@@ -69,7 +73,11 @@ def _fingerprints(value: Column, row_salt: Column, salt: str, key: str) -> dict[
 def keyed_fingerprints(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, salt: str = TEST_SALT, key: str = TEST_KEY
 ) -> DataFrame:
-    """Write salted and keyed fingerprints of the customers' names, so they can be matched without being shown."""
+    """Write fingerprints of the customers' names, so that they can be compared but not read.
+
+    Each name gets an MD5 with the fixed `salt`, an MD5 with a random salt of its own, and an HMAC-SHA256 under
+    `key`. The MD5 forms are for matching old data only.
+    """
     three_digits = F.lpad(F.floor(F.rand() * 1000).cast("string"), 3, "0")
     salted = read_table(spark, data_dir, "shop_customers").withColumn("row_salt", three_digits)
     prints = _fingerprints(F.col("name"), F.col("row_salt"), salt, key)
@@ -97,9 +105,10 @@ def apply_retention(
     today: date = date(2022, 2, 1),
     tiers: Mapping[str, int] = TIER_LIMITS,
 ) -> DataFrame:
-    """Sort whole requests into storage tiers by age and leave out what has expired.
+    """File the requests in storage tiers by age, leaving out those past the last tier.
 
-    All tiers are replaced in one step, so a rerun on a later day leaves no request in two of them.
+    `tiers` gives each tier the age in days of its oldest requests. All tiers are replaced in one step, so a rerun
+    on a later day leaves no request in two of them.
     """
     out_dir = output_folder(spark, out_dir)
     age = F.datediff(F.lit(today), F.col("ts").cast("date"))

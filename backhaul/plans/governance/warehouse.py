@@ -33,17 +33,22 @@ def quality_report(
     rules: Sequence[Sequence[str]] = SHOP_QUALITY,
     today: date = date(2022, 2, 1),
 ) -> DataFrame:
-    """Measure the shop's data for completeness, accuracy, consistency, timeliness, uniqueness and validity."""
+    """Score the shop's data against quality rules.
+
+    One row per rule, with the rows checked, the rows passed and their ratio. The default rules cover completeness,
+    accuracy, consistency, timeliness, uniqueness and validity.
+    """
     subjects = warehouse.quality_subjects(*read_shop(spark, data_dir), today)
     return publish(warehouse.measure_quality(subjects, rules), f"{output_folder(spark, out_dir)}/quality")
 
 
 @job
 def build_sales_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the warehouse layers: cleaned detail, a daily product summary and a monthly report.
+    """Refine the raw shop tables into detail, summary and report layers.
 
-    The input tables are the raw layer; they stay where and as they are. Each further layer is built from the
-    written one below it, and dropped lines are set aside beside the detail with their reason.
+    The input tables are the raw layer and stay as they are. The detail drops lines that are orphaned, have no
+    quantity or were entered twice, and sets them aside with their reason. The summary totals days and products.
+    Returns the monthly report.
     """
     out_dir = output_folder(spark, out_dir)
     lines = warehouse.detail_layer(*read_shop(spark, data_dir))
@@ -64,7 +69,11 @@ def customer_segments(
     today: date = date(2022, 2, 1),
     seed: int = 0,
 ) -> DataFrame:
-    """Learn customer segments from recency, frequency and spend, and write them as a profile table."""
+    """Group customers who buy alike, for targeting and profiles.
+
+    One row per known customer with orders. Segments are learned by k-means from the days since the last order, the
+    number of orders and their total.
+    """
     profiles = purchase_profiles(
         read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "shop_orders"), today
     )

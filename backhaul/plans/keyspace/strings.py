@@ -20,7 +20,10 @@ KEY_PATTERNS = ("*", "cache:*", "board:*:w?", "[ps]*:b*")
 def kv_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
-    """Rebuild the value of every string key from its sets and deletes, at the end of the log or at `as_of`."""
+    """Write out what the store's string keys hold, at the end of the log or at `as_of`.
+
+    One row per key whose last SET or DEL is a SET. Expiry and renames are left to `kv_ttl` and `kv_trace_renames`.
+    """
     commands = read_table(spark, data_dir, "kv_commands")
     if as_of is not None:
         commands = commands.where(F.col("ts") <= moment(as_of))
@@ -29,43 +32,68 @@ def kv_snapshot(
 
 @job
 def kv_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every logged read with what its key held at that point, showing cache hits and misses."""
+    """Tell for every GET and EXISTS whether it was a cache hit.
+
+    A read hits if the last SET or DEL of its key before it is a SET. A GET that hits also gets the value.
+    """
     return keyspace.answer_reads(read_table(spark, data_dir, "kv_commands"))
 
 
 @job
 def kv_scan(spark: SparkSession, data_dir: str, *, patterns: tuple[str, ...] = KEY_PATTERNS) -> DataFrame:
-    """List the existing keys that match wildcard patterns, with their types."""
+    """Search the keyspace with wildcard patterns.
+
+    One row per pattern and existing key that it matches in full. The key's last write gives its type: 'string',
+    'hash' or 'zset'.
+    """
     return keyspace.scan_keys(read_table(spark, data_dir, "kv_commands"), patterns)
 
 
 @job
 def kv_random_keys(spark: SparkSession, data_dir: str, *, size: int = 10, seed: int = 0) -> DataFrame:
-    """Draw a repeatable random sample of live string keys from each database."""
+    """Pick string keys at random for spot checks.
+
+    Up to `size` different live keys per database, with that database's number of live keys. The same seed gives the
+    same keys.
+    """
     return keyspace.sample_keys(keyspace.live_strings(read_table(spark, data_dir, "kv_commands")), size, seed)
 
 
 @job
 def hash_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every hash from its field writes and gather its fields under the key."""
+    """Show what each hash holds at the end of the log, one row per key.
+
+    `entries` lists the fields written since the key's last DEL, sorted by name, each with its last value.
+    """
     return keyspace.gather_hashes(hash_field_table(spark, data_dir))
 
 
 @job
 def hash_field_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every hash as one row per field, which works for hashes of any size."""
+    """Show what each hash holds at the end of the log, one row per field.
+
+    Unlike `hash_snapshot`, this works for hashes of any size.
+    """
     return keyspace.hash_fields(read_table(spark, data_dir, "kv_commands"))
 
 
 @job
 def kv_ttl(spark: SparkSession, data_dir: str, *, as_of: datetime = datetime(2022, 2, 1)) -> DataFrame:
-    """Give the time to live of every string key at a moment: -1 if it has no deadline and -2 if it is gone."""
+    """Tell how long each string key has left to live at a given moment.
+
+    One row per key that was ever SET, in milliseconds (`pttl`) and seconds (`ttl`). -1 means no deadline and -2
+    that the key is gone.
+    """
     return keyspace.times_to_live(read_table(spark, data_dir, "kv_commands"), as_of)
 
 
 @job
 def kv_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rename and move the keys of a snapshot in bulk, refusing chained and clashing requests."""
+    """Apply all logged renames and moves to the final snapshot as one batch.
+
+    Requests that share a key are refused, as are a RENAMENX or MOVE onto a live key. Writes the new snapshot, in
+    which `moved` marks the keys that a request filled.
+    """
     out_dir = output_folder(spark, out_dir)
     commands = read_table(spark, data_dir, "kv_commands")
     snapshot = checkpoint(keyspace.live_strings(commands).select(*keyspace.KEY, "text_value"))
@@ -75,5 +103,9 @@ def kv_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 @job
 def kv_trace_renames(spark: SparkSession, data_dir: str, *, moves_per_task: int = MOVES_PER_TASK) -> DataFrame:
-    """Follow string values through any chain of renames and moves to the key that finally holds them."""
+    """Replay renames and moves in order to see where every value ends up.
+
+    One row per string key at the end of the log, with the SET that wrote its value (`origin_seq`) and how often the
+    value was carried.
+    """
     return trace_values(read_table(spark, data_dir, "kv_commands"), moves_per_task)

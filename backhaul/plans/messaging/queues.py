@@ -20,9 +20,10 @@ from backhaul.streaming.tables import Journal
 def drain_queue(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_limit: int | None = None
 ) -> DataFrame:
-    """Consume the backlog of messages sent straight to a queue into a table, in batches of limited size.
+    """Work off the messages that were sent straight to a queue, a limited batch at a time.
 
-    Without `batch_limit`, a batch takes half of the backlog, but no more than one full segment per core.
+    Each is stored once with its exact body; returns their sizes and digests. Without `batch_limit`, a batch takes
+    half of the backlog, but no more than one full segment per core.
     """
     out_dir = output_folder(spark, out_dir)
     is_queued = F.col("exchange_name") == routing.DEFAULT_EXCHANGE
@@ -60,7 +61,11 @@ def _deliver(
 def route_direct(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES
 ) -> DataFrame:
-    """Deliver each message to the queues bound to its exact routing key."""
+    """Route the message stream through the direct exchanges.
+
+    A queue gets a message if its binding key equals the routing key. One row per message and queue, however many
+    bindings match.
+    """
     return _deliver(spark, data_dir, out_dir, max_files, ["direct"])
 
 
@@ -68,7 +73,10 @@ def route_direct(
 def route_fanout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES
 ) -> DataFrame:
-    """Deliver each message to every queue bound to its exchange."""
+    """Route the message stream through the fanout exchanges.
+
+    Every queue bound to the exchange gets the message, whatever its key. One row per message and queue.
+    """
     return _deliver(spark, data_dir, out_dir, max_files, ["fanout"])
 
 
@@ -76,7 +84,11 @@ def route_fanout(
 def route_topic(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES
 ) -> DataFrame:
-    """Deliver each message to the queues whose wildcard pattern matches its dotted routing key."""
+    """Route the message stream through the topic exchanges.
+
+    Keys are words joined by dots; in a binding `*` stands for one word and `#` for any number. One row per message
+    and queue.
+    """
     return _deliver(spark, data_dir, out_dir, max_files, ["topic"])
 
 
@@ -84,7 +96,10 @@ def route_topic(
 def route_headers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES
 ) -> DataFrame:
-    """Deliver each message to the queues whose bound headers it all carries."""
+    """Route the message stream through the header exchanges.
+
+    A queue gets a message that carries all the name and value pairs of its binding. One row per message and queue.
+    """
     return _deliver(spark, data_dir, out_dir, max_files, ["headers"])
 
 
@@ -92,13 +107,20 @@ def route_headers(
 def route_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES
 ) -> DataFrame:
-    """Deliver each message by the bindings of all four exchange types, in one pass over the stream."""
+    """Route the message stream through the exchanges of all four types in one pass.
+
+    One row per message and bound queue. Messages sent straight to a queue are left to `drain_queue`.
+    """
     return _deliver(spark, data_dir, out_dir, max_files, routing.EXCHANGE_TYPES)
 
 
 @job
 def exchange_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route all messages by all four exchange types, and count deliveries and unroutable messages per day."""
+    """Show per exchange and day how far messages spread and how many went nowhere.
+
+    `deliveries` adds up the distinct queues that each message reaches. A message sent straight to a queue reaches
+    one.
+    """
     return routing.delivery_report(
         read_table(spark, data_dir, "mq_messages"), read_table(spark, data_dir, "mq_bindings")
     )

@@ -22,9 +22,10 @@ def watch_config(
     prefix: str = "/config/",
     max_files: int = MAX_FILES,
 ) -> DataFrame:
-    """Follow configuration changes as they are published and keep the current value of every setting.
+    """Maintain a table of current settings from the stream of registry events.
 
-    Subscribers read new values and deletions from the table's `changes`; a late older put never shows there.
+    Per key under `prefix`, the put or delete with the highest `seq` decides. Subscribers read new values and
+    deletions from the table's `changes`; a late older put never shows there.
     """
     out_dir = output_folder(spark, out_dir)
     settings = KeyedTable(spark, f"{out_dir}/settings", ["entry_key"])
@@ -38,7 +39,11 @@ def watch_config(
 
 @job
 def discover_instances(spark: SparkSession, data_dir: str, *, lease_seconds: float = LEASE_SECONDS) -> DataFrame:
-    """Answer every service lookup with the instances that held a lease at that moment, and their addresses."""
+    """Tell which instances each service lookup could have been given.
+
+    One row per lookup and instance whose last event before it is a heartbeat younger than the lease. `host` and
+    `port` come from the instance's last put, and are null where that lacks them.
+    """
     return registry.answer_lookups(read_table(spark, data_dir, "registry_events"), lease_seconds)
 
 
@@ -51,7 +56,11 @@ def watch_service_members(
     lease_seconds: float = LEASE_SECONDS,
     max_files: int = MAX_FILES,
 ) -> DataFrame:
-    """After each registration or removal, emit the service's list of live instances."""
+    """Announce a service's members whenever an instance joins or leaves.
+
+    One row per put or delete of an instance, with the sorted names of the instances that hold a lease right after
+    it. A late event corrects the notices that it affects.
+    """
     out_dir = output_folder(spark, out_dir)
     journal = Journal(spark, f"{out_dir}/events", "seq", "ts")
     notices = KeyedTable(spark, f"{out_dir}/notices", ["seq"])
@@ -82,9 +91,10 @@ def expire_leases(
     lease_seconds: float = LEASE_SECONDS,
     max_files: int = MAX_FILES,
 ) -> DataFrame:
-    """Emit a lost event whenever a service instance lets its lease lapse.
+    """Record the instances that fell silent without signing off.
 
-    A lease that is still running counts as lost at its deadline until a later heartbeat says otherwise.
+    One row per lost lease: when it began, when it ran out and how many heartbeats it had. A heartbeat exactly at
+    the deadline is in time. A running lease counts as lost at its deadline until a later event says otherwise.
     """
     out_dir = output_folder(spark, out_dir)
     journal = Journal(spark, f"{out_dir}/events", "seq", "ts")
@@ -108,7 +118,7 @@ def lease_alerts(
     lateness: str = "3 days",
     max_files: int = MAX_FILES,
 ) -> DataFrame:
-    """Append one alert per lapsed lease, once no heartbeat within the allowed `lateness` can still undo it.
+    """Raise a final alert for each lost lease, once no heartbeat within `lateness` can still undo it.
 
     Unlike `expire_leases`, this keeps no history and never corrects its output, so alerts can be acted on.
     """

@@ -15,7 +15,10 @@ from backhaul.sources.tables import read_table
 
 @job
 def name_text_columns(spark: SparkSession, data_dir: str, *, compare_with: str = "蔺槐渚") -> DataFrame:
-    """Derive cut, padded, measured and encoded forms of every customer name."""
+    """Show each customer name cut, padded, measured, compared and encoded.
+
+    Positions and lengths count code points, except `byte_count`. Trimming removes plain spaces only.
+    """
     name = F.col("name")
     encoded, code = text.to_base64(name), text.first_code(name)
     derived = {
@@ -43,7 +46,11 @@ def name_text_columns(spark: SparkSession, data_dir: str, *, compare_with: str =
 
 @job
 def line_number_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive arithmetic, rounded, formatted and bitwise values from every order line."""
+    """Show each order line's amount in every rounding, and its quantity in bits and other bases.
+
+    Money stays decimal and halves go away from zero. Dividing by a quantity of zero gives null. Bits are those of a
+    signed 64-bit number.
+    """
     price, quantity = F.col("price"), F.col("quantity")
     amount, bits = price * quantity, quantity.cast("long")
     derived = {
@@ -73,7 +80,10 @@ def line_number_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def event_math_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive exponential, logarithmic and trigonometric values from a measure; null outside each domain."""
+    """Show powers, logarithms and trigonometric functions of each event's value.
+
+    `x` is a hundredth of the value. Whatever is undefined or not finite is null, so later sums are safe from NaN.
+    """
     x = F.col("x")
     derived = {
         "exp_x": F.exp(x),
@@ -97,7 +107,11 @@ def event_math_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def change_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive date parts, date differences and null fallbacks for every queued order write."""
+    """Take each queued order write's time apart and compare it with the order's date.
+
+    One row per request. Differences are cut towards zero and null without an order date. `timing` marks the writes
+    that are backdated.
+    """
     ts, order_date = F.col("ts"), F.col("order_date")
     change_date, elapsed = ts.cast("date"), ts - order_date.cast("timestamp_ntz")
     derived = {
@@ -126,9 +140,10 @@ def change_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def audit_stamp_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the orders with audit columns: load time, unique row ids, a random draw and the loading session.
+    """Copy the orders with a record of when, where and by whom they were loaded.
 
-    The stamps are written before anything reads them, so they are the same on every read.
+    Each row also gets two unique ids and a random draw. The stamps are written before anything reads them, so they
+    are the same on every read.
     """
     now = datetime.now(UTC)
     stamps = {

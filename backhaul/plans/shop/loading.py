@@ -15,7 +15,7 @@ from backhaul.operators.migrations import DeclaredColumn, migrate, schema_change
 from backhaul.plans import command, job
 from backhaul.plans.shop.model import NAME_LENGTH, SHOP, queued, read_shop
 from backhaul.scratch import checkpoint, output_folder
-from backhaul.sources import catalog, outputs
+from backhaul.sources import catalog, folders, outputs
 from backhaul.sources.jdbc import read_jdbc
 from backhaul.sources.tables import SCHEMAS, read_checked_table, read_table, require_columns, table_path
 
@@ -49,10 +49,11 @@ def _create_shop(spark: SparkSession, out_dir: str, database: str) -> dict[str,
 def shop_database_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, database: str | None = None
 ) -> DataFrame:
-    """Create the shop's tables and load them under their key and length rules; returns each row's outcome.
+    """Set up the shop's database and fill it with the rows that obey its rules.
 
-    Parents are loaded first, and a child needs a parent that was loaded. Keys that are already stored are
-    skipped, so a rerun after a stop adds only what is missing.
+    Returns every input row's outcome: 'loaded', or why it was set aside, such as 'orphan' or 'too_long'. Parents go
+    first, and a child needs a parent that was loaded. Stored keys are skipped, so a rerun adds only what is
+    missing.
     """
     out_dir = output_folder(spark, out_dir)
     inputs = {spec.name: read_checked_table(spark, data_dir, spec.name) for spec in SHOP}
@@ -74,23 +75,36 @@ def shop_database_load(
     )
 
 
+def _loaded_database(spark: SparkSession, out_dir: str, database: str | None) -> str:
+    """The name of an earlier load's database. Without a metastore, a new session has to register it again."""
+    name = _database_name(out_dir, database)
+    if not spark.catalog.databaseExists(name) and folders.exists(spark, f"{out_dir}/tables"):
+        _create_shop(spark, out_dir, name)
+    return name
+
+
 @command
 def list_shop_tables(spark: SparkSession, out_dir: str, *, database: str | None = None) -> DataFrame:
     """List the tables that `shop_database_load` put in the catalog."""
-    return catalog.list_tables(spark, _database_name(out_dir, database))
+    return catalog.list_tables(spark, _loaded_database(spark, out_dir, database))
 
 
 @command
 def drop_shop_tables(spark: SparkSession, out_dir: str, *, database: str | None = None) -> DataFrame:
     """Drop the shop's tables from the catalog, children first, and list what is left. Their files stay."""
+    database = _loaded_database(spark, out_dir, database)
     for spec in reversed(SHOP):
-        catalog.drop_table(spark, _database_name(out_dir, database), spec.name)
-    return list_shop_tables(spark, out_dir, database=database)
+        catalog.drop_table(spark, database, spec.name)
+    return catalog.list_tables(spark, database)
 
 
 @job
 def check_constraints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report the shop's rows and queued writes that break a key, uniqueness, not-null or length rule."""
+    """Audit the shop's tables and queued writes against their constraints.
+
+    Writes one row per broken rule and offending id, which is `seq` for a queued write. Nothing is changed or
+    dropped.
+    """
     customers, orders, items = read_shop(spark, data_dir)
     saves = queued(spark, data_dir, "save_customer")
     copies = read_table(spark, data_dir, "shop_changes").groupBy("seq").count()
@@ -116,7 +130,11 @@ def export_table_snapshot(
     connections: int = 10,
     jdbc_properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Keep all orders as a snapshot split by month. `data_dir` is a folder of tables or a `jdbc:` URL."""
+    """Copy the live orders into a table split by month, for analysis.
+
+    `data_dir` is a folder of tables or a `jdbc:` URL. The job fails if the source lacks a declared column, and a
+    rerun replaces the snapshot.
+    """
     if data_dir.startswith("jdbc:"):
         source = read_jdbc(spark, data_dir, jdbc_table, "id", connections, jdbc_properties)
         orders = require_columns(source.toDF(*(name.lower() for name in source.columns)), "shop_orders")
@@ -147,9 +165,11 @@ def migrate_order_items(
     declared: Sequence[DeclaredColumn] = TITLED_ITEMS,
     allow_lossy: bool = True,
 ) -> DataFrame:
-    """Migrate the order lines to a newly declared schema, unless a migration of that name is on record.
+    """Rewrite the order lines to fit a new schema, once.
 
-    The record is written last and names the current table, so a stop before it changes nothing.
+    Changes that could lose data need `allow_lossy`, and `lossy` marks the rows that did. A migration whose `name`
+    is on record is skipped. The record is written last and names the current table, so a stop before it changes
+    nothing.
     """
     out_dir = output_folder(spark, out_dir)
     applied = _applied_migrations(spark, out_dir)

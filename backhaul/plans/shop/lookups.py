@@ -8,8 +8,11 @@ from backhaul.operators.finders import find_by
 from backhaul.plans import job
 from backhaul.sources.tables import SCHEMAS, read_table
 
-ORDERS_OF_A_DAY = {"order_date": "2022-01-31"}
-CUSTOMERS_BY_NAME = "SELECT id, name FROM {shop_customers} WHERE name LIKE ?"
+SINGLE_UNITS = {"quantity": 1}
+LARGE_ORDERS = """
+    SELECT customer_id, count(*) AS order_count, count_if(total_amount >= ?) AS large_orders
+    FROM {shop_orders} GROUP BY customer_id
+"""
 
 
 @job
@@ -17,27 +20,28 @@ def find_rows_by(
     spark: SparkSession,
     data_dir: str,
     *,
-    table: str = "shop_orders",
-    where: Mapping[str, object] = ORDERS_OF_A_DAY,
-    sort: tuple[str, ...] = ("-total_amount", "id"),
+    table: str = "shop_order_items",
+    where: Mapping[str, object] = SINGLE_UNITS,
+    sort: tuple[str, ...] = ("-price", "id"),
     skip: int = 0,
     limit: int | None = None,
     required: bool = False,
 ) -> DataFrame:
-    """Find the rows of a table whose given fields all have given values, sorted and with their total count.
+    """Look up the rows of any input table by the values of their fields.
 
-    With `limit=1` this finds one row; with `required` it fails if there is none.
+    Rows are sorted and paged, and carry their `position` and the `total_count` of matches. A sort key with a
+    leading '-' descends. With `limit=1` this finds one row; with `required` it fails if there is none.
     """
     return find_by(read_table(spark, data_dir, table), where, sort, skip, limit, required)
 
 
 @job
 def run_statement(
-    spark: SparkSession, data_dir: str, *, statement: str = CUSTOMERS_BY_NAME, values: Sequence[object] = ("李%",)
+    spark: SparkSession, data_dir: str, *, statement: str = LARGE_ORDERS, values: Sequence[object] = (1000,)
 ) -> DataFrame:
-    """Run a SQL query with `values` bound to its `?` marks, so that no value can change the query.
+    """Run your own SQL query, with `values` bound to its `?` marks.
 
-    The query names input tables in braces.
+    The query names input tables in braces. A bound value is never read as SQL, so it is safe to take from users.
     """
     tables = {name: read_table(spark, data_dir, name) for name in SCHEMAS if f"{{{name}}}" in statement}
     return spark.sql(statement, args=list(values), **tables)

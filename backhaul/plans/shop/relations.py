@@ -16,7 +16,10 @@ from backhaul.sources.text import overwrite_lines, read_lines
 
 @job
 def suppliers_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each nation with its suppliers: a one-to-many relation."""
+    """Show every supplier with its nation: a one-to-many relation.
+
+    Suppliers without a known nation and nations without suppliers are left out.
+    """
     suppliers = read_table(spark, data_dir, "supplier").withColumnRenamed("s_nationkey", "n_nationkey")
     members = lookup(suppliers, read_table(spark, data_dir, "nation"), "n_nationkey")
     return members.select("s_suppkey", "s_name", "n_nationkey", "n_name")
@@ -24,9 +27,10 @@ def suppliers_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def parts_of_orders(spark: SparkSession, data_dir: str, *, labels: Mapping[str, str] | None = None) -> DataFrame:
-    """Pair orders with parts through their bridge table: a many-to-many relation.
+    """Show which parts each order has: a many-to-many relation through a bridge table.
 
-    `labels` maps output columns to the names to show, in any script.
+    One row per bridge row whose order and part exist, repeats included. `labels` maps output columns to the names
+    to show, in any script.
     """
     bridge = read_table(spark, data_dir, "lineitem").selectExpr("l_orderkey AS order_key", "l_partkey AS part_key")
     orders = read_table(spark, data_dir, "orders").selectExpr(
@@ -39,7 +43,11 @@ def parts_of_orders(spark: SparkSession, data_dir: str, *, labels: Mapping[str,
 
 @job
 def customer_order_outer_join(spark: SparkSession, data_dir: str, *, how: str = "full") -> DataFrame:
-    """Pair customers with orders, keeping unmatched customers ('left'), orders ('right') or both ('full')."""
+    """Match customers with orders and show what stays unmatched.
+
+    `how` keeps customers without orders ('left'), orders without a customer ('right') or both ('full'). `side`
+    tells which kind each row is.
+    """
     customers = read_table(spark, data_dir, "shop_customers").selectExpr("id AS customer_id", "id AS known_id", "name")
     orders = read_table(spark, data_dir, "shop_orders").select("id", "customer_id", "total_amount")
     return outer_join(customers, orders, "customer_id", how).selectExpr(
@@ -53,9 +61,10 @@ def customer_order_outer_join(spark: SparkSession, data_dir: str, *, how: str =
 
 @job
 def customer_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test every customer for having orders and for not being queued for deletion.
+    """Sort customers by whether they have orders and whether their deletion is queued.
 
-    The strict test follows SQL's NOT IN: one deletion without an id makes the answer unknown for everybody.
+    One row per test and customer who passes it. 'not_deleted' ignores deletions without an id. 'not_deleted_strict'
+    follows SQL's NOT IN, where one such deletion makes the answer unknown for everybody.
     """
     customers = read_table(spark, data_dir, "shop_customers").selectExpr("id AS customer_id")
     buyers = read_table(spark, data_dir, "shop_orders").select("customer_id").distinct()
@@ -70,7 +79,11 @@ def customer_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def union_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine stored and queued customer names, with and without duplicates."""
+    """Pool the names of stored customers and of queued saves.
+
+    The rows of kind 'all' keep every name as often as it occurs. Those of kind 'distinct' have each once, null
+    included.
+    """
     stored = read_table(spark, data_dir, "shop_customers").select("name")
     names = stored.union(queued(spark, data_dir, "save_customer").select("name"))
     return names.selectExpr("'all' AS union_kind", "name").union(names.distinct().selectExpr("'distinct'", "name"))
@@ -78,7 +91,11 @@ def union_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def nest_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each order with its customer as a nested object and its lines as a nested list."""
+    """Turn each order into one document that holds its customer and its lines.
+
+    `customer` is null if the customer is missing. `order_lines` is sorted by line id, and empty for an order
+    without lines.
+    """
     customers, orders, items = read_shop(spark, data_dir)
     with_customer = embed_one(orders, "customer_id", customers, "id", "customer")
     nested = embed_many(with_customer, "id", items, "order_id", "order_lines")
@@ -89,7 +106,10 @@ def nest_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_order_json(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, compression: str = "gzip"
 ) -> DataFrame:
-    """Export the nested orders as compressed JSON lines, and return each `document` as read back."""
+    """Hand the nested orders to other systems as compressed JSON lines.
+
+    Returns each order's `document` as read back. Nulls are written out, and amounts keep their cents.
+    """
     dataset = f"{output_folder(spark, out_dir)}/order_documents"
     text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     overwrite_lines(nest_order_documents(spark, data_dir).select(text.alias("line")), dataset, compression)

@@ -14,7 +14,11 @@ from backhaul.sources.tables import read_table
 
 @job
 def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each customer's order total and its fraction of all revenue."""
+    """Show how much of the shop's revenue each customer brings in.
+
+    One row per known customer with orders. The share is a fraction of all orders, also those whose customer is
+    missing, and is null if they add up to zero.
+    """
     return sales.revenue_shares(
         read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "shop_orders")
     )
@@ -22,7 +26,11 @@ def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank customers by the total of their orders, largest first and ties by id."""
+    """Put the customers in order of what they have spent.
+
+    One row per known customer with orders; customers who share a name stay apart. `position` runs from 1, highest
+    total first and ties by id.
+    """
     totals = sales.customer_totals(
         read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "shop_orders")
     )
@@ -31,15 +39,20 @@ def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every order line with its order and customer, by customer name and date."""
+    """Join customers, orders and lines into one sorted sales ledger.
+
+    One row per line whose order and customer exist. `position` follows customer name (by code point), order date
+    and line id.
+    """
     return sales.sorted_order_lines(*read_shop(spark, data_dir))
 
 
 @job
 def order_details_by_name_prefix(spark: SparkSession, data_dir: str, *, pattern: str = "张%") -> DataFrame:
-    """List the order lines of the customers whose name matches a LIKE pattern.
+    """Narrow the sales ledger to customers whose name fits a LIKE pattern.
 
-    The pattern is bound as a value, so no text in it can change the query.
+    Rows and positions are as in `order_details`. Names are not trimmed. The pattern is bound as a value, so no text
+    in it can change the query.
     """
     customers, orders, items = read_shop(spark, data_dir)
     return sales.sorted_order_lines(customers.where(F.col("name").like(pattern)), orders, items)
@@ -49,28 +62,43 @@ def order_details_by_name_prefix(spark: SparkSession, data_dir: str, *, pattern:
 def order_details_by_date_range(
     spark: SparkSession, data_dir: str, *, first_day: date = date(2022, 1, 1), last_day: date = date(2022, 1, 3)
 ) -> DataFrame:
-    """List the order lines of a range of days, both ends included."""
+    """Narrow the sales ledger to the orders placed from one day through another.
+
+    Rows and positions are as in `order_details`.
+    """
     customers, orders, items = read_shop(spark, data_dir)
     return sales.sorted_order_lines(customers, orders.where(F.col("order_date").between(first_day, last_day)), items)
 
 
 @job
 def top_buyers(spark: SparkSession, data_dir: str, *, keyword: str = "鞋", limit: int = 3) -> DataFrame:
-    """Find the customer names that spent most on orders with a product keyword, with their product lists."""
+    """Name the biggest buyers of a kind of product, and what they bought.
+
+    Customers who share a name are merged. An order's total counts once for each line with the keyword, and
+    `total_quantity` counts those lines, not units. Ties go by name.
+    """
     customers, orders, items = read_shop(spark, data_dir)
     return sales.top_buyers(customers, orders, items.where(F.col("product_name").contains(keyword)), limit)
 
 
 @job
 def product_sales_summary(spark: SparkSession, data_dir: str, *, more_lines_than: int = 5) -> DataFrame:
-    """Summarise sales per product, keeping the products that were ordered often enough."""
+    """Show how each regularly ordered product sells.
+
+    One row per exact product name with more than `more_lines_than` lines: lines, units, revenue, and the lowest,
+    highest and mean unit price. Returns count negatively.
+    """
     summary = sales.product_summary(read_table(spark, data_dir, "shop_order_items"))
     return summary.where(F.col("line_count") > more_lines_than)
 
 
 @job
 def product_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank products by units sold in each month, in three ways of handling ties."""
+    """Chart each month's best-selling products.
+
+    One row per month and product, by units. `sales_rank` leaves gaps after ties, `sales_dense_rank` doesn't, and
+    `position` breaks ties by name.
+    """
     return sales.monthly_product_ranks(
         read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "shop_order_items")
     )
@@ -78,11 +106,19 @@ def product_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each order beside the same customer's previous, next, first and last order."""
+    """Put every order in the context of its customer's other orders.
+
+    Orders follow each other by date, then id. Each gets the amounts of the previous, next, first and last one, and
+    the days since the previous one.
+    """
     return sales.order_history(read_table(spark, data_dir, "shop_orders"))
 
 
 @job
 def customer_running_totals(spark: SparkSession, data_dir: str, *, days: int = 30) -> DataFrame:
-    """Give running aggregates of each customer's orders, and their total over a sliding range of days."""
+    """Show how each customer's spending builds up, order by order.
+
+    Each order gets the count, sum, minimum, maximum and mean so far, and the sum over the `days` days that end with
+    its own, all of that day's orders included.
+    """
     return sales.running_totals(read_table(spark, data_dir, "shop_orders"), days)

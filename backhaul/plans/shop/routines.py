@@ -50,14 +50,20 @@ def define_get_order_total(items: DataFrame) -> None:
 
 @job
 def customer_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the view `customer_orders` of orders with their customers' names, and read through it."""
+    """Define the view `customer_orders` for other queries to build on, and return its rows.
+
+    The view has one row per order whose customer exists, with the customer's name. `drop_view` removes it.
+    """
     create_view(read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "shop_orders"))
     return spark.table(VIEW)
 
 
 @job
 def orders_of_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define the routine `get_customer_orders` and call it for every customer."""
+    """Define the SQL routine `get_customer_orders` and apply it to all customers.
+
+    One row per order of a known customer.
+    """
     define_get_customer_orders(read_table(spark, data_dir, "shop_orders"))
     return spark.sql(
         "SELECT c.id AS customer_id, o.* FROM {customers} c, LATERAL get_customer_orders(c.id) o",
@@ -67,7 +73,10 @@ def orders_of_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def order_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define the function `get_order_total` and compare it with every order's stored total."""
+    """Define the SQL function `get_order_total` and use it to audit the stored totals.
+
+    One row per order. `line_total` and `agrees` are null if the order has no lines or their sum doesn't fit.
+    """
     define_get_order_total(read_table(spark, data_dir, "shop_order_items"))
     totals = read_table(spark, data_dir, "shop_orders").selectExpr(
         "id AS order_id", "total_amount AS stored_total", "get_order_total(id) AS line_total"

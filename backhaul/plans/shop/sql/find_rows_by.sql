@@ -1,3 +1,3 @@
-SELECT *, row_number() OVER (ORDER BY total_amount DESC, id) AS position, count(*) OVER () AS total_count
-FROM shop_orders
-WHERE order_date = DATE '2022-01-31'
+SELECT *, row_number() OVER (ORDER BY price DESC, id) AS position, count(*) OVER () AS total_count
+FROM shop_order_items
+WHERE quantity = 1

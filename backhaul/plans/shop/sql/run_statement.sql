@@ -1 +1,3 @@
-SELECT id, name FROM shop_customers WHERE starts_with(name, '李')
+SELECT customer_id, count(*) AS order_count, count(*) FILTER (total_amount >= 1000) AS large_orders
+FROM shop_orders
+GROUP BY customer_id

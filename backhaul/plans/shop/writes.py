@@ -23,7 +23,11 @@ from backhaul.streaming.tables import Journal, KeyedTable
 
 @job
 def insert_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the queued new customers under generated consecutive ids, setting aside invalid names."""
+    """Add the customers whose saves are queued without an id.
+
+    They get the next ids in request order. A missing or overlong name is set aside and uses no id. Returns the
+    whole table, with each new row's `source_seq`.
+    """
     out_dir = output_folder(spark, out_dir)
     customers = read_table(spark, data_dir, "shop_customers")
     requests = (
@@ -43,7 +47,11 @@ def insert_customers(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 @job
 def upsert_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge saved orders into the orders table: update where the id exists, otherwise insert."""
+    """Apply the queued order saves, updating known ids and inserting the rest.
+
+    Each field takes the last value sent. A new order needs all its fields, and gets the next id if it has none.
+    Returns the whole table with each row's `outcome`.
+    """
     out_dir = output_folder(spark, out_dir)
     orders = read_table(spark, data_dir, "shop_orders")
     requests = queued(spark, data_dir, "save_order").withColumnRenamed("order_id", "id").select("seq", *orders.columns)
@@ -66,7 +74,11 @@ def discount_customer_orders(
     customer_name: str = "蔺槐渚",
     factor: Decimal = Decimal("0.9"),
 ) -> DataFrame:
-    """Scale the total of every order of the customers with a given name; by default take 10% off."""
+    """Grant a discount on all orders of the customers with a given name.
+
+    Totals are multiplied by `factor`, with half cents going away from zero. Returns the whole table, with the
+    chosen orders marked `discounted`.
+    """
     out_dir = output_folder(spark, out_dir)
     chosen = read_table(spark, data_dir, "shop_customers").where(F.col("name") == customer_name)
     orders = flag_matches(
@@ -82,7 +94,11 @@ def discount_customer_orders(
 def cascade_delete(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: tuple[str, ...] = changes.DELETE_RULES
 ) -> DataFrame:
-    """Delete the queued customers and orders, and either delete their children or clear the link to them."""
+    """Apply the queued deletions of customers and orders without leaving dangling children.
+
+    Under the rule 'cascade' children go with their parent, and under 'set_null' they stay unlinked. Each rule's
+    three tables are written; returns their ids and parent ids.
+    """
     out_dir = output_folder(spark, out_dir)
     tables = {spec.name: read_table(spark, data_dir, spec.name) for spec in SHOP}
     keys = {
@@ -118,7 +134,11 @@ def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
 
 @job
 def cascade_renumber(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Change customer ids in bulk and carry the new ids to their orders, refusing requests that clash."""
+    """Apply the queued changes of customer ids to the customers and their orders.
+
+    A request is refused if its old id is unknown, its new id is taken, or another request names the same old or new
+    id. Returns every customer and order with its customer id afterwards.
+    """
     out_dir = output_folder(spark, out_dir)
     customers = read_table(spark, data_dir, "shop_customers")
     requests = queued(spark, data_dir, "renumber_customer").selectExpr(
@@ -149,10 +169,11 @@ def stream_customer_changes(
     max_files: int = MAX_FILES,
     batch_limit: int | None = None,
 ) -> DataFrame:
-    """Keep a customers table up to date from the stream of queued saves and deletes.
+    """Maintain the customers table from the stream of queued saves and deletes.
 
-    Per customer the highest `seq` decides. A delete is remembered, so a late older save revives nobody.
-    A batch takes at most `max_files` files and, if given, at most `batch_limit` requests.
+    Per customer the highest `seq` decides, and saves with an invalid name are set aside. A delete is remembered, so
+    a late older save revives nobody. A batch takes at most `max_files` files and, if given, at most `batch_limit`
+    requests.
     """
     out_dir = output_folder(spark, out_dir)
     customers = KeyedTable(spark, f"{out_dir}/shop_customers", ["id"])

@@ -17,7 +17,11 @@ from backhaul.streaming.runner import MAX_FILES
 def write_access_logs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stream: bool = False, max_files: int = MAX_FILES
 ) -> DataFrame:
-    """Write the requests, read as a table or as a `stream`, to access logs that are rotated by day."""
+    """Render the requests, read as a table or as a `stream`, into daily access logs.
+
+    Each request becomes one combined-format line in `logs/access-YYYYMMDD.log`, and is not logged again by a later
+    run. Returns all lines as read back.
+    """
     out_dir = output_folder(spark, out_dir)
     if stream:
         requests = stream_table(spark, data_dir, "http_requests", max_files)
@@ -31,9 +35,10 @@ def write_access_logs(
 def load_access_logs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False
 ) -> DataFrame:
-    """Read plain and compressed access logs into a request table split by day, with daily traffic totals.
+    """Parse other servers' access logs, plain or gzipped, into a request table and daily totals.
 
-    Invalid lines and undecodable files are set aside. A rerun replaces both tables, so no file counts twice.
+    Returns one row per non-empty line, with its time in UTC. Invalid lines and undecodable files are set aside. A
+    rerun replaces both tables, so no file counts twice.
     """
     out_dir = output_folder(spark, out_dir)
     files = read_files(spark, data_dir, folder, endings=(".log", ".log.gz"))

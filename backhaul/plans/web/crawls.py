@@ -24,14 +24,22 @@ def _pages(spark: SparkSession, data_dir: str, *mentioning: str) -> DataFrame:
 
 @job
 def scrape_topic_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn crawled forum listings into a table of topic links."""
+    """Extract the topic links from the crawled forum listings.
+
+    One row per link of each URL's last successful fetch, in page order, with its title, its href and the absolute
+    URL.
+    """
     links = scraping.topic_links(_pages(spark, data_dir, "topic_list"))
     return publish(links, f"{output_folder(spark, out_dir)}/topic_links")
 
 
 @job
 def scrape_topic_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Follow each listing's links to their topic's title and first comment, and list the topics not crawled."""
+    """Summarise each listed forum topic by its title and first comment.
+
+    One row per link. Both texts are empty if the topic's page lacks them and null if it was not crawled; such pages
+    are listed in `missing_pages`.
+    """
     out_dir = output_folder(spark, out_dir)
     topics = publish(scraping.topic_details(_pages(spark, data_dir)), f"{out_dir}/topics")
     unfetched = topics.where("title IS NULL AND href IS NOT NULL").select(without_fragment(F.col("href")).alias("url"))
@@ -41,7 +49,11 @@ def scrape_topic_details(spark: SparkSession, data_dir: str, out_dir: str | None
 
 @job
 def scrape_job_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Collect the job cards of every result page of every search, and list the result pages not crawled."""
+    """Extract the job offers from all result pages of the crawled searches.
+
+    A search's pager tells how many result pages it has. One row per job card, with null for what the card lacks.
+    Runs of pages that were not crawled are listed in `missing_pages`.
+    """
     records, missing = scraping.job_listings(_pages(spark, data_dir, "options-pages", "job-list-box"))
     stored = publish_all({"jobs": records, "missing_pages": missing}, output_folder(spark, out_dir))
     return stored["jobs"].selectExpr(
@@ -59,5 +71,8 @@ def scrape_job_listings(spark: SparkSession, data_dir: str, out_dir: str | None
 
 @job
 def crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow links from the sites' home pages and give each crawled page its distance in clicks."""
+    """Measure how deep each crawled page is buried and how many pages link to it.
+
+    `depth` is the fewest clicks from any site's home page, or null if no chain of links leads there.
+    """
     return scraping.click_depths(_pages(spark, data_dir))

@@ -20,7 +20,11 @@ from backhaul.sources.tables import read_table, spread
 def decode_request_bodies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, field: str = "nick"
 ) -> DataFrame:
-    """Decompress, decode and parse text, JSON and form bodies. A bad one is set aside with its bytes and error."""
+    """Read the text, JSON and form bodies that clients posted, and pick one field from each.
+
+    One row per request with a body that is not multipart. A bad body is set aside with its bytes and the stage that
+    failed: 'encoding', 'charset', 'type' or 'syntax'.
+    """
     raw = ["content_type", "content_encoding", "body"]
     requests = read_table(spark, data_dir, "http_requests").select("request_id", *raw).where("body IS NOT NULL")
     requests = requests.where(~mime.media_type(F.col("content_type")).eqNullSafe(payloads.MULTIPART)).distinct()
@@ -31,9 +35,10 @@ def decode_request_bodies(
 
 @job
 def store_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, field: str = "logo") -> DataFrame:
-    """Save the file of every upload request to the folder `upload`, and list its name, type, size and path.
+    """Unpack the files that clients uploaded into the folder `upload`.
 
-    Of uploads in the same millisecond, which share a path, the folder holds the last one.
+    One row per upload request, with the file's name, type, size, digest and path, or the error 'malformed' or
+    'no_file'. Uploads in the same millisecond share a path, and the folder holds the last of them.
     """
     out_dir = output_folder(spark, out_dir)
     requests = read_table(spark, data_dir, "http_requests").where("http_method = 'POST' AND url = '/upload'")
@@ -53,7 +58,11 @@ def store_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def query_param_table(
     spark: SparkSession, data_dir: str, *, nested: str = "extra", between: str = "|", equals: str = "-"
 ) -> DataFrame:
-    """Turn query strings into decoded rows, unpack a nested parameter with its own separators, and encode again."""
+    """Break the requests' query strings into one row per parameter.
+
+    Names and values are decoded, and `encoded` spells them again in standard form. The parameter `nested` holds
+    further parameters with their own separators, which follow it by `sub_position`.
+    """
     url = F.col("url")
     requests = read_table(spark, data_dir, "http_requests").where(url.contains("?") & ~url.contains("??"))
     queries = requests.select("request_id", F.substr(url, F.instr(url, "?") + 1).alias("query")).distinct()
@@ -64,7 +73,11 @@ def query_param_table(
 def bundle_assets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, prefix: str = "/static/"
 ) -> DataFrame:
-    """Build each requested bundle of scripts or styles, once, by joining its files in the order asked."""
+    """Prebuild the script and style bundles that clients ask for as `base??a.js,b.js`.
+
+    One row per distinct URL, whose bytes are written with it. If any of its files is missing, the status is 404 and
+    there is no content.
+    """
     requests = read_table(spark, data_dir, "http_requests").where(F.col("url").startswith(prefix))
     requested = requests.groupBy("url").agg(F.count_distinct("request_id").alias("requests"))
     bundles = build_bundles(requested, read_table(spark, data_dir, "stored_files"))

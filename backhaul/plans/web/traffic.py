@@ -51,7 +51,10 @@ REQUEST_FILTERS = {
 def request_filter_counts(
     spark: SparkSession, data_dir: str, *, filters: Mapping[str, str] = REQUEST_FILTERS
 ) -> DataFrame:
-    """Count the requests that satisfy each of some named SQL conditions, all in one pass."""
+    """Count the requests that meet each of several named SQL conditions, in one pass.
+
+    One row per condition, also without matches. A condition that is unknown because of a null is not met.
+    """
     conditions = {name: F.expr(condition) for name, condition in filters.items()}
     return traffic.count_matches(read_table(spark, data_dir, "http_requests"), conditions)
 
@@ -60,7 +63,11 @@ def request_filter_counts(
 def attribute_routes(
     spark: SparkSession, data_dir: str, *, rules: Sequence[tuple[int, str, str]] = LOCATIONS
 ) -> DataFrame:
-    """Label every request with the proxy location rule that serves it."""
+    """Tell which location rule of the reverse proxy handled each request.
+
+    A rule is `(id, kind, text)` and is tested on the URL without its query; see `serving_rule` for which one wins.
+    `rule_id` is null if none matches.
+    """
     requests = read_table(spark, data_dir, "http_requests")
     distinct = requests.select("request_id", urls.url_path(F.col("url")).alias("url_path")).distinct()
     return distinct.withColumn("rule_id", serving_rule(F.col("url_path"), rules))
@@ -68,7 +75,11 @@ def attribute_routes(
 
 @job
 def url_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a table of the distinct referring URLs with their components and request counts."""
+    """Take apart the URLs that visitors came from.
+
+    One row per distinct referer, with its components, the URL rebuilt with scheme and host in lower case, and its
+    number of requests. Nothing is validated or decoded.
+    """
     requests = read_table(spark, data_dir, "http_requests").where("referer IS NOT NULL")
     referers = requests.groupBy("referer").agg(F.count_distinct("request_id").alias("requests"))
     pieces = urls.describe_url(F.col("parts"))
@@ -79,13 +90,19 @@ def url_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each day's distinct visitors, and those of the week that ends on it."""
+    """Estimate the daily and weekly number of visitors.
+
+    One row per day with requests; its week is that day and the six before. Sketches put the typical error below 1%.
+    """
     return traffic.active_visitors(read_table(spark, data_dir, "http_requests"))
 
 
 @job
 def approx_response_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tail of each day's response sizes."""
+    """Estimate how large a typical and a very large response is on each day.
+
+    Gives the exact number of responses with a known size, and sizes at about the 50th, 95th and 99th percentile.
+    """
     return traffic.response_sizes(read_table(spark, data_dir, "http_requests"))
 
 
@@ -99,7 +116,11 @@ def assign_cohorts(
     old: str = "v1",
     new: str = "v2",
 ) -> DataFrame:
-    """Split visitors between two versions at each percentage of a gradual rollout, keeping existing tags."""
+    """Decide which version each visitor gets at every stage of a gradual rollout.
+
+    One row per client and percentage. A client that already has a tag keeps it. The others are placed by a hash of
+    their id, so nobody is moved back as the percentage rises.
+    """
     assignments = traffic.assign_versions(read_table(spark, data_dir, "http_requests"), stages, old, new)
     return publish(assignments, f"{output_folder(spark, out_dir)}/assignments")
 
@@ -119,7 +140,11 @@ def _running_totals(requests: DataFrame, out_dir: str | None, key: Sequence[str]
 def hit_counter(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES
 ) -> DataFrame:
-    """Keep a running hit count for each path over the request stream."""
+    """Maintain each path's number of hits from the request stream.
+
+    A path is the URL without its query, as sent. After every batch the new totals of the paths that it touched are
+    published.
+    """
     requests = stream_table(spark, data_dir, "http_requests", max_files)
     hits = requests.select("request_id", urls.url_path(F.col("url")).alias("url_path"))
     return _running_totals(hits, out_dir, ["url_path"], F.count("*").alias("hits"))
@@ -129,7 +154,11 @@ def hit_counter(
 def rollout_health_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_files: int = MAX_FILES
 ) -> DataFrame:
-    """Track hourly traffic and server errors per rollout version. A late request corrects its own hour."""
+    """Maintain hourly request, error and byte counts per version, to spot a bad rollout.
+
+    A request without a tag counts under 'none', and a status of 500 or more is an error. A late request corrects
+    its own hour.
+    """
     requests = stream_table(spark, data_dir, "http_requests", max_files).select(
         "request_id", hour_start(F.col("ts")).alias("hour_start"), "version_tag", "status", "bytes_sent"
     )
@@ -155,9 +184,11 @@ def login_sessions(
     max_seconds: float = SESSION_SECONDS,
     max_files: int = MAX_FILES,
 ) -> DataFrame:
-    """Derive login sessions from the request stream: each ends at logout, at the next login or after an hour.
+    """Maintain a table of login sessions from the request stream.
 
-    An open session is stored as expiring, and corrected when more of its requests arrive.
+    One row per successful login, with the number of requests in it. It ends at the client's logout or next login,
+    or `max_seconds` after it began. An open session is stored as expiring, and corrected when more of its requests
+    arrive.
     """
     out_dir = output_folder(spark, out_dir)
     journal = Journal(spark, f"{out_dir}/requests", "request_id", "ts")

@@ -19,6 +19,7 @@ from backhaul.functions.codecs import in_bounded_batches
 from backhaul.operators.joins import union_all
 from backhaul.operators.ordered import number_rows
 from backhaul.scratch import checkpoint
+from backhaul.session import shuffle_partitions
 from backhaul.sources.folders import qualify
 from backhaul.sources.tables import read_table, spread
 
@@ -85,7 +86,7 @@ def list_folder(spark: SparkSession, root: str) -> DataFrame:
 
     directories, levels = spark.range(1).selectExpr("'' AS file_path"), []
     while not directories.isEmpty():
-        shared_out = directories.repartition(spark.sparkContext.defaultParallelism, "file_path")
+        shared_out = directories.repartition(shuffle_partitions(spark), "file_path")
         entries = checkpoint(shared_out.mapInArrow(list_directories, _ENTRIES))
         levels.append(entries.where("NOT is_directory").drop("is_directory"))
         directories = entries.where("is_directory").select("file_path")
@@ -111,16 +112,16 @@ def read_files(spark: SparkSession, data_dir: str, folder: bool = False, endings
     `size_bytes` is added; a job that needs only that reads no file of a folder. With `endings`, only the files
     whose name ends so, in any case, are returned, and deletions are left out.
     """
-    files = list_folder(spark, data_dir) if folder else read_table(spark, data_dir, "stored_files")
-    if folder:
-        files = number_rows(files, ["file_path"], "file_id").withColumn("charset", F.lit(None).cast("string"))
-    else:
-        files = files.withColumn("size_bytes", F.length("content").cast("long"))
+    wanted = F.lit(True)
     if endings:
-        files = files.where(F.col("size_bytes").isNotNull() & paths.has_ending(F.col("file_path"), *endings))
+        wanted = F.col("size_bytes").isNotNull() & paths.has_ending(F.col("file_path"), *endings)
     if folder:
-        return spread(files).withColumn("content", file_content(spark, data_dir, F.col("file_path")))
-    return spread(files) if endings else files
+        listed = number_rows(list_folder(spark, data_dir), ["file_path"], "file_id").where(wanted)
+        shared_out = listed.repartition(shuffle_partitions(spark), "file_id")
+        content = file_content(spark, data_dir, F.col("file_path"))
+        return shared_out.withColumns({"charset": F.lit(None).cast("string"), "content": content})
+    stored = read_table(spark, data_dir, "stored_files").withColumn("size_bytes", F.length("content").cast("long"))
+    return spread(stored.where(wanted)) if endings else stored
 
 
 def save_files(rows: DataFrame, root: str, path_column: str) -> DataFrame:

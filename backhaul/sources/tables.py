@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from backhaul.operators.migrations import widens
 
+_ROW_GROUP_BYTES = 128 * 2**20
+_TINY_TASK_BYTES = 2 * 2**20
+
 _HEADERS = "array<struct<name:string,value:string>>"
 
 SCHEMAS = {
@@ -74,22 +77,26 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files).parquet(pattern)
 
 
-def _from_few_files(rows: DataFrame) -> bool:
-    # `DataFrame.inputFiles` would copy every file's name to Python.
-    return len(rows._jdf.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
+def _is_small(rows: DataFrame, bytes_per_core: int) -> bool:
+    """Whether the rows come from fewer files than there are cores, and from less than so many bytes per core."""
+    cores, plan = rows.sparkSession.sparkContext.defaultParallelism, rows._jdf
+    if len(plan.inputFiles()) >= cores:
+        return False
+    return plan.queryExecution().optimizedPlan().stats().sizeInBytes() < cores * bytes_per_core
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a table that lies in few files, ahead of costly per-row work.
+    """Give every core a share of a small table, ahead of costly per-row work.
 
-    A table with at least as many files as there are cores is returned as it is, with no shuffle.
+    A larger table keeps all cores busy by itself and is returned as it is, with no shuffle.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if _from_few_files(rows) else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _is_small(rows, _ROW_GROUP_BYTES) else rows
 
 
 def gather(rows: DataFrame, column: str) -> DataFrame:
-    """Bring equal values together ahead of a partitioned write, so that a small table doesn't give many tiny files.
+    """Bring equal values together ahead of a partitioned write, so that a small batch doesn't give many tiny files.
 
-    As with `spread`, a large table is left alone: its tasks have enough rows for each partition.
+    As with `spread`, a larger table is left alone: its tasks have enough rows for each partition.
     """
-    return rows.hint("rebalance", column) if _from_few_files(rows) else rows
+    return rows.hint("rebalance", column) if _is_small(rows, _TINY_TASK_BYTES) else rows

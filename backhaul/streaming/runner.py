@@ -36,8 +36,19 @@ def consume(stream: DataFrame, out_dir: str, apply_batch: Callable[[DataFrame, i
     `KeyedTable` do. A stream that has never had a row gets one empty batch 0, which creates its tables.
     """
     spark, state = stream.sparkSession, f"{out_dir}/checkpoint"
+    _claim(spark, out_dir, state)
     writer = stream.writeStream.foreachBatch(lambda rows, batch_id: apply_batch(rows, batch_id + 1))
     with running_query(spark, writer, state) as query:
         query.awaitTermination()
     if not folders.list_names(spark, f"{state}/commits"):
         apply_batch(spark.createDataFrame([], stream.schema).limit(0), 0)
+
+
+def _claim(spark: SparkSession, out_dir: str, state: str) -> None:
+    """Refuse tables whose checkpoint is gone: batch numbers would start again and pass for written ones."""
+    marker = f"{out_dir}/_stream"
+    if not folders.exists(spark, marker):
+        folders.make_folder(spark, state)
+        folders.write_text(spark, marker, "The tables here are valid only together with the checkpoint beside them.\n")
+    elif not folders.exists(spark, state):
+        raise FileNotFoundError(f"{state} is missing; restore it or start again in a new output folder")

@@ -38,8 +38,11 @@ class Tables:
         number = next(self._files)
         file = self.folder / f"{name}.parquet" / f"part-{number:04d}.parquet"
         file.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(records, schema), file)
-        os.utime(file, (1_700_000_000 + number,) * 2)
+        # A running stream must not see the file before it is whole.
+        draft = file.with_name("_draft")
+        pq.write_table(pa.Table.from_pylist(records, schema), draft)
+        os.utime(draft, (1_700_000_000 + number,) * 2)
+        draft.rename(file)
 
 
 def stored_rows(data_dir: str, name: str) -> list[dict]:

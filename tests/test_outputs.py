@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from backhaul import cli, scratch
 from backhaul.plans import all_jobs
-from backhaul.sources import outputs
+from backhaul.sources import outputs, tables
 from tests.support import assert_rows, rows_of
 
 
@@ -45,6 +45,16 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(cluster)
 
 
+def test_only_small_tables_are_spread(spark, out_dir, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    one_file = outputs.publish(spark.range(cores, numPartitions=1), out_dir)
+    many_files = outputs.publish(spark.range(cores, numPartitions=cores), out_dir)
+    assert tables.spread(one_file).rdd.getNumPartitions() == cores
+    assert tables.spread(many_files) is many_files
+    monkeypatch.setattr(tables, "_ROW_GROUP_BYTES", 1)
+    assert tables.spread(one_file) is one_file
+
+
 @pytest.fixture
 def command_line(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)

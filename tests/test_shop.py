@@ -56,22 +56,24 @@ def test_top_buyers_count_an_order_once_per_line_and_break_ties_by_name(spark, s
 
 
 def test_bound_values_cannot_change_a_query(spark, shop):
-    attack = "%' OR '1' = '1"
+    attack, by_name = "%' OR '1' = '1", "SELECT id FROM {shop_customers} WHERE name LIKE ?"
     assert reports.order_details_by_name_prefix(spark, shop.path, pattern=attack).isEmpty()
-    assert lookups.run_statement(spark, shop.path, values=[attack]).isEmpty()
-    assert_rows(lookups.run_statement(spark, shop.path).select("id"), [(2,), (15,)])
+    assert lookups.run_statement(spark, shop.path, statement=by_name, values=[attack]).isEmpty()
+    assert_rows(lookups.run_statement(spark, shop.path, statement=by_name, values=["李%"]), [(2,), (15,)])
 
 
 def test_filters_and_column_lists_reach_the_scan(spark, shop):
-    assert "StringStartsWith(name" in physical_plan(lookups.run_statement(spark, shop.path))
+    by_name = {"statement": "SELECT id FROM {shop_customers} WHERE name LIKE ?", "values": ["李%"]}
+    assert "StringStartsWith(name" in physical_plan(lookups.run_statement(spark, shop.path, **by_name))
     assert "order_date" not in physical_plan(reports.revenue_share(spark, shop.path))
 
 
 def test_find_one_or_fail(spark, shop):
-    found = lookups.find_rows_by(spark, shop.path, where={"customer_id": 3}, limit=1, required=True)
+    one_order = {"table": "shop_orders", "sort": ("-total_amount", "id"), "limit": 1, "required": True}
+    found = lookups.find_rows_by(spark, shop.path, where={"customer_id": 3}, **one_order)
     assert_rows(found.select("id", "position", "total_count"), [(6, 1, 2)])
     with pytest.raises(LookupError):
-        lookups.find_rows_by(spark, shop.path, where={"customer_id": 13}, required=True)
+        lookups.find_rows_by(spark, shop.path, where={"customer_id": 13}, **one_order)
 
 
 def test_routines_are_callable_by_name(spark, shop):

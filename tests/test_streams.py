@@ -1,6 +1,7 @@
 """Streams survive a stop at any point, and late rows correct what was emitted."""
 
 import re
+import shutil
 import threading
 import time
 from pathlib import Path
@@ -65,6 +66,14 @@ def test_access_logs_resume_in_mid_rotation(spark, hostile_dir, out_dir, monkeyp
         write_access_logs(spark, hostile_dir, out_dir, stream=not stream)
 
 
+def test_tables_copied_without_their_checkpoint_are_refused(spark, tables, out_dir):
+    tables.add("registry_events", [(1, at(1), "put", "/config/a", "")])
+    watch_config(spark, tables.path, out_dir)
+    copy = shutil.copytree(out_dir, f"{out_dir}-copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(FileNotFoundError, match="checkpoint is missing"):
+        watch_config(spark, tables.path, copy)
+
+
 def test_a_backlog_in_one_file_is_drained_in_limited_batches(spark, tables, out_dir):
     tables.add("mq_messages", [(seq % 7, at(0), "", "mail", None, bytes([255, seq % 7])) for seq in range(9)])
     drain_queue(spark, tables.path, out_dir, batch_limit=4)
