@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +19,18 @@ _WIDENINGS = (
 )
 
 
-@dataclass(frozen=True)
-class DeclaredColumn:
+class DeclaredColumn(NamedTuple):
     """A column of the wanted schema. `default` fills it if the stored table has no such column."""
 
     name: str
-    data_type: DataType
+    sql_type: str
     renamed_from: str | None = None
     default: object = None
 
+    @property
+    def data_type(self) -> DataType:
+        return DataType.fromDDL(self.sql_type)
+
     def source(self, stored: StructType) -> str | None:
         return next((name for name in (self.renamed_from, self.name) if name in stored.names), None)
 

@@ -175,7 +175,7 @@ def running(
     `order` must have no ties within a group; `drop_copies` first removes rows that are equal throughout.
     Sampling reads `rows` again, so checkpoint them first if they cost more than a scan.
     """
-    place = F.struct(F.xxhash64(*by), *order)
+    place = F.struct(F.xxhash64(*by).alias("_group"), *order)
     slice_number = _slice_number(rows, place)
     if drop_copies:
         rows = rows.distinct()
@@ -226,11 +226,11 @@ def _slice_number(rows: DataFrame, place: Column) -> Column | None:
         .agg(F.sort_array(F.collect_list("place")).alias("sample"))
         .selectExpr(
             f"""slice(filter(sample, (cut, i) ->
-                    i % {SAMPLES_PER_SLICE} = 0 AND cut.col1 = get(sample, i - {SAMPLES_PER_SLICE}).col1
+                    i % {SAMPLES_PER_SLICE} = 0 AND cut._group = get(sample, i - {SAMPLES_PER_SLICE})._group
                 ), 1, {MAX_SLICES}) AS cuts"""
         )
     )
-    text, groups = found.selectExpr("to_json(cuts)", "cuts.col1").first()
+    text, groups = found.selectExpr("to_json(cuts)", "cuts._group").first()
     if not groups:
         return None
 
@@ -243,7 +243,7 @@ def _slice_number(rows: DataFrame, place: Column) -> Column | None:
             steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= own, at + step).otherwise(at)
         )
 
-    return F.when(place["col1"].isin(list(dict.fromkeys(groups))), let(place, cuts_passed)).otherwise(-1)
+    return F.when(place["_group"].isin(list(dict.fromkeys(groups))), let(place, cuts_passed)).otherwise(-1)
 
 
 def prunes_before_shuffle(spark: SparkSession, limit: int) -> bool:
@@ -261,7 +261,10 @@ def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
 
 
 def rank_rows(rows: DataFrame, by: Sequence[str], measure: str, ties: Sequence[str]) -> DataFrame:
-    """Rank each group by descending `measure`: adds `rank`, `dense_rank` and a `position` ordered by `ties`."""
+    """Rank each group by descending `measure`: adds `rank`, `dense_rank` and a `position` ordered by `ties`.
+
+    Ranks are worked out on one row per distinct measure and joined back, so `by` and `measure` must not be null.
+    """
     rows = checkpoint(rows)
     highest_first = -F.col(measure)
     levels = running(

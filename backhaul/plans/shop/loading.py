@@ -6,7 +6,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StringType, StructType, VarcharType
+from pyspark.sql.types import StructType
 
 from backhaul.functions.times import year_month
 from backhaul.operators.constraints import orphans, repeated, screen, violation_report
@@ -20,12 +20,12 @@ from backhaul.sources.jdbc import read_jdbc
 from backhaul.sources.tables import SCHEMAS, read_checked_table, read_table, require_columns, table_path
 
 TITLED_ITEMS = (
-    DeclaredColumn("id", LongType()),
-    DeclaredColumn("order_id", LongType()),
-    DeclaredColumn("title", VarcharType(64), renamed_from="product_name"),
-    DeclaredColumn("quantity", LongType()),
-    DeclaredColumn("price", DecimalType(5, 2)),
-    DeclaredColumn("currency", StringType(), default="CNY"),
+    DeclaredColumn("id", "bigint"),
+    DeclaredColumn("order_id", "bigint"),
+    DeclaredColumn("title", "varchar(64)", renamed_from="product_name"),
+    DeclaredColumn("quantity", "bigint"),
+    DeclaredColumn("price", "decimal(5,2)"),
+    DeclaredColumn("currency", "string", default="CNY"),
 )
 
 
@@ -162,20 +162,21 @@ def migrate_order_items(
     out_dir: str | None = None,
     *,
     name: str = "titles_and_currency",
-    declared: Sequence[DeclaredColumn] = TITLED_ITEMS,
+    declared: Sequence[Sequence[object]] = TITLED_ITEMS,
     allow_lossy: bool = True,
 ) -> DataFrame:
     """Rewrite the order lines to fit a new schema, once.
 
-    Changes that could lose data need `allow_lossy`, and `lossy` marks the rows that did. A migration whose `name`
-    is on record is skipped. The record is written last and names the current table, so a stop before it changes
-    nothing.
+    `declared` lists `DeclaredColumn`s or their fields. Changes that could lose data need `allow_lossy`, and `lossy`
+    marks the rows that did. A migration whose `name` is on record is skipped. The record is written last and names
+    the current table, so a stop before it changes nothing.
     """
     out_dir = output_folder(spark, out_dir)
     applied = _applied_migrations(spark, out_dir)
     items = _items_after(spark, data_dir, applied)
     if any(entry["name"] == name for entry in applied):
         return items
+    declared = [DeclaredColumn(*column) for column in declared]
     items, table = items.drop("lossy"), f"{out_dir}/shop_order_items"
     migrated = outputs.publish(migrate(items, declared, allow_lossy), table)
     entry = {

@@ -10,6 +10,7 @@ from backhaul.sources import folders
 from backhaul.streaming.runner import running_query
 
 SEGMENT_MESSAGES = 1_000_000
+MIN_SEGMENT_MESSAGES = 5_000
 
 
 @contextmanager
@@ -25,7 +26,9 @@ def rate_limited(messages: DataFrame, spool: str, batch_limit: int | None) -> It
     if batch_limit < 1:
         raise ValueError("batch_limit must be at least 1")
     spark, path = messages.sparkSession, f"{spool}/segments"
-    segments = math.ceil(batch_limit / SEGMENT_MESSAGES)
+    # A batch has one segment per core, unless that would make the segments too small or too large.
+    per_core = min(spark.sparkContext.defaultParallelism, batch_limit // MIN_SEGMENT_MESSAGES)
+    segments = max(per_core, math.ceil(batch_limit / SEGMENT_MESSAGES))
     folders.make_folder(spark, path)
     writer = messages.writeStream.format("parquet").options(path=path, maxRecordsPerFile=batch_limit // segments)
     with running_query(spark, writer, f"{spool}/checkpoint") as producer:

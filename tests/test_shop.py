@@ -6,11 +6,9 @@ from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql.types import LongType
 
 from backhaul.operators.changes import delete_with_children
 from backhaul.operators.constraints import screen
-from backhaul.operators.migrations import DeclaredColumn
 from backhaul.plans.shop import columns, loading, lookups, relations, reports, routines, writes
 from backhaul.plans.shop.model import CUSTOMERS, SHOP, read_shop
 from backhaul.sources.jdbc import read_jdbc
@@ -188,7 +186,7 @@ def test_migrations_are_refused_recorded_skipped_and_reverted(spark, shop, out_d
     assert [number for number, _ in newest_first(spark, f"{out_dir}/shop_order_items")] == [1]
 
     only_ids = loading.migrate_order_items(
-        spark, shop.path, out_dir, name="ids", declared=[DeclaredColumn("id", LongType())]
+        spark, shop.path, out_dir, name="ids", declared=[["id", "bigint"]]
     )
     assert_rows(only_ids, [(key, True) for key in range(1, 15)])
     assert_rows(loading.revert_order_items(spark, shop.path, out_dir), rows_of(titled))
