@@ -22,6 +22,8 @@ MIN_SLICE_ROWS = 2_000
 SAMPLES_PER_SLICE = 16
 TOP_K_ROWS = 10_000
 
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Sort `rows` by `order`, which must have no ties, and number them from 1 without gaps."""
@@ -230,7 +232,8 @@ def _slice_number(rows: DataFrame, place: Column) -> Column | None:
                 ), 1, {MAX_SLICES}) AS cuts"""
         )
     )
-    text, groups = found.selectExpr("to_json(cuts)", "cuts._group").first()
+    # JSON is the way to get an array of structs into a plan as one constant.
+    text, groups = found.select(F.to_json("cuts", _EXACT_TIMES), "cuts._group").first()
     if not groups:
         return None
 

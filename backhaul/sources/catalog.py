@@ -12,8 +12,8 @@ def _identifier(*parts: str) -> str:
 
 
 def _location(spark: SparkSession, folder: str) -> str:
-    folders.make_folder(spark, folder)
-    return "LOCATION '" + folders.qualify(spark, folder).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    uri = folders.real_location(spark, folder, create=True)
+    return "LOCATION '" + uri.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_database(spark: SparkSession, database: str, folder: str) -> None:

@@ -20,7 +20,7 @@ from backhaul.operators.joins import union_all
 from backhaul.operators.ordered import number_rows
 from backhaul.scratch import checkpoint
 from backhaul.session import shuffle_partitions
-from backhaul.sources.folders import qualify
+from backhaul.sources.folders import real_location
 from backhaul.sources.tables import read_table, spread
 
 _ENTRIES = "file_path string, is_directory boolean, size_bytes long, modified_at timestamp_ntz"
@@ -30,7 +30,7 @@ _ENTRIES_ARROW = pa.schema(
 
 
 class Folder:
-    """A task's handle on a folder, given its `qualify`-ed location. Paths in it start with '/'."""
+    """A task's handle on a folder, given its `real_location`. Paths in it start with '/'."""
 
     def __init__(self, location: str):
         if location.startswith("file:"):
@@ -76,7 +76,7 @@ class Folder:
 
 def list_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every file under `root`, with its size and modification time. Each level is listed in parallel."""
-    location = qualify(spark, root)
+    location = real_location(spark, root)
 
     def list_directories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(location)
@@ -95,7 +95,7 @@ def list_folder(spark: SparkSession, root: str) -> DataFrame:
 
 def file_content(spark: SparkSession, root: str, path: Column) -> Column:
     """The bytes of the file at `path` under `root`."""
-    location = qualify(spark, root)
+    location = real_location(spark, root)
 
     @F.arrow_udf("binary")
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -129,7 +129,7 @@ def save_files(rows: DataFrame, root: str, path_column: str) -> DataFrame:
 
     The files are written when the result, the rows without their content, is computed. Paths must not repeat.
     """
-    location, kept = qualify(rows.sparkSession, root), rows.drop("content").schema
+    location, kept = real_location(rows.sparkSession, root, create=True), rows.drop("content").schema
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(location)

@@ -10,10 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """`path` with its scheme, so that it means the same place on every executor."""
+def real_location(spark: SparkSession, path: str, create: bool = False) -> str:
+    """A folder's full URI with mounts resolved, which means the same place to every executor and library."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    if create:
+        system.mkdirs(location)
+    return system.resolvePath(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -22,7 +22,7 @@ from backhaul.functions.paths import file_name
 from backhaul.operators import ordered
 from backhaul.session import shuffle_partitions
 from backhaul.sources.files import Folder
-from backhaul.sources.folders import qualify
+from backhaul.sources.folders import real_location
 
 # Limits of the format: the rows of a sheet, and the first number with more digits than a cell keeps.
 SHEET_ROWS = 1_048_576
@@ -187,7 +187,7 @@ def write_workbooks(
 
     The files are written when the result, a manifest of `workbook`, `sheets` and `row_count`, is computed.
     """
-    location, opening = qualify(rows.sparkSession, root), _sheet_opening(columns)
+    location, opening = real_location(rows.sparkSession, root, create=True), _sheet_opening(columns)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder, runs = Folder(location), (run for batch in batches for run in batch.to_pylist())
@@ -233,7 +233,7 @@ def read_export(manifest: DataFrame, root: str, columns: Sequence[SheetColumn],
     `schema` gives the columns' types. Sheets are unpacked side by side, a block at a time.
     """
     spark = manifest.sparkSession
-    location = qualify(spark, root)
+    location = real_location(spark, root)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(location)

@@ -77,6 +77,12 @@ def test_saved_files_cannot_leave_their_folder(spark, out_dir):
     assert Path(out_dir, "a", "b").read_bytes() == b"\0\xff"
 
 
+def test_files_are_saved_through_a_hadoop_mount(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.saved.link./mount", tmp_path.as_uri())
+    save_files(spark.sql("SELECT 'a' AS path, X'01' AS content"), "viewfs://saved/mount/new", "path").collect()
+    assert (tmp_path / "new" / "a").read_bytes() == b"\1"
+
+
 def test_a_failed_write_leaves_the_old_file_and_nothing_else(tmp_path):
     (tmp_path / "a").write_bytes(b"old")
     with pytest.raises(OSError), Folder(f"file:{tmp_path}").create("/a") as file:

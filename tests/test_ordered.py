@@ -40,9 +40,10 @@ def test_running_values_equal_plain_windows(skewed):
     assert_rows(result, rows_of(skewed.withColumns({name: plain for name, (_, plain) in pairs.items()})))
 
 
-def test_a_hot_group_is_shared_among_tasks(spark, skewed):
+@pytest.mark.parametrize("order", ["id", "TIMESTAMP_NTZ '2022-01-01' + id DIV 3 * INTERVAL 1 MICROSECOND"])
+def test_a_hot_group_is_shared_among_tasks(spark, skewed, order):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = ordered.running(skewed, ["key"], ["id"], {"number": ordered.row_count()})
+        numbered = ordered.running(skewed, ["key"], [F.expr(order)], {"number": ordered.row_count()})
         placed = numbered.withColumn("task", F.spark_partition_id()).where("key = 'hot' AND number > 0")
         shares = [row["count"] for row in placed.groupBy("task").count().collect()]
     assert sum(shares) == 1000 and len(shares) >= 4 and max(shares) < 500
