@@ -31,6 +31,11 @@ def join(*parts: Column) -> Column:
     return normalize(F.concat_ws("/", *parts))
 
 
+def resolve(base: Column, path: Column) -> Column:
+    """The normalised path, taken from the directory `base` unless it is absolute."""
+    return join(F.when(~path.startswith("/"), base), path)
+
+
 def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 

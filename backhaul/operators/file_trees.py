@@ -29,14 +29,14 @@ def current_files(writes: DataFrame, *columns: str) -> DataFrame:
     return latest.where(F.col(columns[0]).isNotNull()).drop("file_id")
 
 
-def path_summary(writes: DataFrame) -> DataFrame:
+def path_summary(writes: DataFrame, base: str = "/") -> DataFrame:
     """Per normalised `clean_path`: its last write, and how often and in how many spellings it was written."""
     spellings = writes.groupBy("file_path").agg(
         F.max("file_id").alias("last_id"),
         F.max_by(F.col("content").isNull(), "file_id").alias("deleted"),
         F.count("*").alias("writes"),
     )
-    merged = spellings.groupBy(paths.normalize(F.col("file_path")).alias("clean_path")).agg(
+    merged = spellings.groupBy(paths.resolve(F.lit(base), F.col("file_path")).alias("clean_path")).agg(
         F.max("last_id").alias("file_id"),
         F.max_by("deleted", "last_id").alias("deleted"),
         F.sum("writes").alias("writes"),

@@ -54,14 +54,10 @@ def top_buyers(customers: DataFrame, orders: DataFrame, items: DataFrame, limit:
         .groupBy("customer_name", "product_name")
         .agg(F.sum("total_amount").alias("amount"), F.count("*").alias("lines"))
     )
-    ranking = [F.desc("total_amount"), F.asc("customer_name")]
-    winners = (
-        per_product.groupBy("customer_name")
-        .agg(F.sum("amount").cast("decimal(20,2)").alias("total_amount"), F.sum("lines").alias("total_quantity"))
-        .orderBy(*ranking)
-        .limit(limit)
-        .withColumn("position", F.row_number().over(Window.orderBy(*ranking)))
+    buyers = per_product.groupBy("customer_name").agg(
+        F.sum("amount").cast("decimal(20,2)").alias("total_amount"), F.sum("lines").alias("total_quantity")
     )
+    winners = ordered.page(buyers, [F.desc("total_amount"), "customer_name"], 0, limit)
     product_names = F.expr(
         "listagg(product_name || repeat('-' || product_name, int(lines - 1)), '-') WITHIN GROUP (ORDER BY product_name)"
     )
@@ -69,7 +65,7 @@ def top_buyers(customers: DataFrame, orders: DataFrame, items: DataFrame, limit:
         per_product.join(winners, "customer_name")
         .groupBy(*winners.columns)
         .agg(product_names.alias("product_names"))
-        .select("customer_name", "total_amount", "total_quantity", "product_names", "position")
+        .select("customer_name", "total_amount", "total_quantity", "product_names", F.col("position").cast("int"))
     )
 
 

@@ -38,13 +38,13 @@ def file_inventory(
 
 
 @job
-def dedupe_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_paths(spark: SparkSession, data_dir: str, *, base: str = "/") -> DataFrame:
     """Merge the writes that spelled the same path in different ways.
 
     One row per normalised path: its last write, whether that deleted the file, its numbers of writes and spellings,
-    and its extension.
+    and its extension. Relative paths start from the directory `base`.
     """
-    return file_trees.path_summary(read_table(spark, data_dir, "stored_files"))
+    return file_trees.path_summary(read_table(spark, data_dir, "stored_files"), base)
 
 
 @job

@@ -24,6 +24,8 @@ def test_hmac_gives_the_answer_of_rfc_4231(spark):
 def test_paths(spark):
     cleaned = (paths.normalize(F.lit(path)) for path in ("a//b/../c/", "../..", "/a/.b/..c", "/a/b"))
     assert values(spark, *cleaned) == ("/a/c", "/", "/a/.b/..c", "/a/b")
+    resolved = (paths.resolve(F.lit("/home/me"), F.lit(path)) for path in ("../you", "/etc"))
+    assert values(spark, *resolved) == ("/home/you", "/etc")
     endings = (paths.extension(F.lit(path)) for path in ("/a.tar.GZ", "/a.d/.profile", "/a.", "/..a"))
     assert values(spark, *endings) == (".GZ", "", ".", ".a")
 
