@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import Column
-
 from backhaul.plans import Job, all_jobs
 from backhaul.session import build_session
 from backhaul.sources.outputs import publish
@@ -24,12 +22,10 @@ _READERS = {
 }
 
 
-def _option(annotation: object) -> dict | None:
-    """How argparse reads a parameter of this type; None if only Python callers can give one."""
+def _option(annotation: object) -> dict:
+    """How argparse reads a parameter of this type."""
     if isinstance(annotation, types.UnionType):
         annotation = typing.get_args(annotation)[0]
-    if Column in (annotation, *typing.get_args(annotation)):
-        return None
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
     if typing.get_origin(annotation) is tuple:
@@ -45,7 +41,8 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--output", dest="out_dir", required=needs_output, help="the folder to write to")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
     for name, parameter in parameters.items():
-        if parameter.kind is parameter.KEYWORD_ONLY and (option := _option(parameter.annotation)):
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            option = _option(parameter.annotation)
             default = f"default: {parameter.default}".replace("%", "%%")
             parser.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, help=default, **option)
 

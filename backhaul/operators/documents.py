@@ -97,12 +97,13 @@ def load_typed(collection: DataFrame, schema: StructType) -> DataFrame:
     return parse(collection).withColumns(checks).select("doc_id", "doc", outcome.alias("outcome"), *values)
 
 
-def find(collection: DataFrame, filters: Mapping[str, Column], required: bool = False) -> DataFrame:
+def find(parsed: DataFrame, filters: Mapping[str, Column], required: bool = False) -> DataFrame:
     """One row per filter and matching document, with the filter's `match_count` and whether it `is_first`.
 
-    All filters share one pass over the collection. If `required`, a filter without a match is an error.
+    All filters share one pass over the rows from `parse`. If `required`, a filter without a match is an error.
     """
-    matches = checkpoint(documents(collection).select(F.explode(all_true(filters)).alias("filter_name"), "doc_id"))
+    matched = F.explode(all_true(filters)).alias("filter_name")
+    matches = checkpoint(parsed.where("parsed IS NOT NULL").select(matched, "doc_id"))
     totals = matches.groupBy("filter_name").agg(F.count("*").alias("match_count"), F.min("doc_id").alias("first_id"))
     if required and (unmatched := set(filters) - {row.filter_name for row in totals.collect()}):
         raise LookupError(f"No document matches {', '.join(sorted(unmatched))}")

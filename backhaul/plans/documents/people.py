@@ -31,6 +31,17 @@ def _collection(spark: SparkSession, data_dir: str, mentioning: str | None = Non
     return spread(rows if mentioning is None else rows.where(text.contains(mentioning) | text.contains("\\")))
 
 
+def _searchable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows with what filters can use: `parsed` for a `Field`, and the declared fields for SQL."""
+    return documents.parse(_collection(spark, data_dir)).select(
+        "*", *documents.typed_fields(StructType.fromDDL(PERSON))
+    )
+
+
+def _condition(given: str | Column) -> Column:
+    return F.expr(given) if isinstance(given, str) else given
+
+
 def standard_filters() -> dict[str, Column]:
     """One filter of each kind."""
     age, name = Field("age"), Field("name")
@@ -65,14 +76,16 @@ def load_person_documents(
 
 @job
 def find_documents(
-    spark: SparkSession, data_dir: str, *, filters: Mapping[str, Column] | None = None, required: bool = False
+    spark: SparkSession, data_dir: str, *, filters: Mapping[str, str | Column] | None = None, required: bool = False
 ) -> DataFrame:
     """Search the collection with several named filters at once.
 
-    One row per filter and matching document, with the filter's number of matches and a mark on its lowest id. Build
-    filters with `Field`. If `required`, a filter without a match is an error.
+    One row per filter and matching document, with the filter's number of matches and a mark on its lowest id. A
+    filter is built with `Field`, or is SQL over the declared fields, such as 'age > 20'. If `required`, a filter
+    without a match is an error.
     """
-    return documents.find(_collection(spark, data_dir), filters or standard_filters(), required)
+    conditions = {name: _condition(given) for name, given in (filters or standard_filters()).items()}
+    return documents.find(_searchable(spark, data_dir), conditions, required)
 
 
 @job
@@ -149,17 +162,16 @@ def replace_first_document(
 
 @job
 def delete_documents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, condition: Column | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, condition: str | Column = "age > 20"
 ) -> DataFrame:
     """Write the collection without the documents that match a filter.
 
-    The default filter is an age above 20. All other rows, corrupt ones too, stay exactly as they are and are
+    The filter is given as in `find_documents`. All other rows, corrupt ones too, stay exactly as they are and are
     returned.
     """
     out_dir = output_folder(spark, out_dir)
-    condition = Field("age").above(20) if condition is None else condition
-    kept = delete_where(documents.parse(_collection(spark, data_dir)), F.col("parsed").isNotNull() & condition)
-    stored = publish(kept.drop("parsed"), f"{out_dir}/person_docs")
+    kept = delete_where(_searchable(spark, data_dir), F.col("parsed").isNotNull() & _condition(condition))
+    stored = publish(kept.select("doc_id", "doc"), f"{out_dir}/person_docs")
     report(spark, out_dir, deleted=read_table(spark, data_dir, "person_docs").count() - stored.count())
     return stored
 

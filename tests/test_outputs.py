@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from backhaul import cli, scratch
 from backhaul.plans import all_jobs
 from backhaul.sources import outputs, tables
-from tests.support import assert_rows, rows_of
+from tests.support import Tables, assert_rows, rows_of
 
 
 def test_a_failed_write_leaves_the_old_table(spark, out_dir):
@@ -77,6 +77,16 @@ def test_options_reach_the_job(spark, command_line, sample_dir, out_dir):
     assert outputs.last_report(spark, out_dir)["expired"] > 0
 
 
+def test_document_filters_can_be_given_as_sql(spark, command_line, tmp_path, out_dir):
+    people = Tables(tmp_path / "people")
+    people.add("person_docs", [(1, '{"hobbies": ["go"]}'), (2, '{"name": "a"}'), (3, "[]")])
+    folders = ["--input", people.path, "--output", out_dir, "--show", "0"]
+    command_line("find_documents", *folders, "--filters", '{"busy": "size(hobbies) > 0"}')
+    assert_rows(outputs.read_published(spark, f"{out_dir}/find_documents"), [("busy", 1, 1, True)])
+    command_line("delete_documents", *folders, "--condition", "name IS NULL")
+    assert_rows(outputs.read_published(spark, f"{out_dir}/person_docs").select("doc_id"), [(2,), (3,)])
+
+
 def test_every_job_has_help_and_is_in_the_readme(capsys):
     parser, readme = cli.build_parser(), (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     for name in all_jobs(with_commands=True):
