@@ -11,8 +11,8 @@ from backhaul.operators import routing
 from backhaul.plans import job
 from backhaul.scratch import output_folder
 from backhaul.sources.tables import read_table, stream_table
-from backhaul.streaming.queues import SEGMENT_MESSAGES, rate_limited
-from backhaul.streaming.runner import MAX_FILES, consume
+from backhaul.streaming.queues import SEGMENT_MESSAGES, consume_limited
+from backhaul.streaming.runner import MAX_FILES, consume, trigger_interval
 from backhaul.streaming.tables import Journal
 
 
@@ -23,18 +23,19 @@ def drain_queue(
     """Work off the messages that were sent straight to a queue, a limited batch at a time.
 
     Each is stored once with its exact body; returns their sizes and digests. Without `batch_limit`, a batch takes
-    half of the backlog, but no more than one full segment per core.
+    at most one full segment per core, and in a run that ends with the backlog at most half of that backlog.
     """
     out_dir = output_folder(spark, out_dir)
     is_queued = F.col("exchange_name") == routing.DEFAULT_EXCHANGE
     if batch_limit is None:
-        backlog = read_table(spark, data_dir, "mq_messages").where(is_queued).count()
-        batch_limit = min(math.ceil(max(backlog, 1) / 2), SEGMENT_MESSAGES * spark.sparkContext.defaultParallelism)
+        batch_limit = SEGMENT_MESSAGES * spark.sparkContext.defaultParallelism
+        if not trigger_interval(spark):
+            backlog = read_table(spark, data_dir, "mq_messages").where(is_queued).count()
+            batch_limit = min(batch_limit, math.ceil(max(backlog, 1) / 2))
     messages = stream_table(spark, data_dir, "mq_messages", MAX_FILES).where(is_queued)
     queued = messages.selectExpr("seq", "routing_key AS queue_name", "ts", "body")
     stored = Journal(spark, f"{out_dir}/messages", "seq")
-    with rate_limited(queued, f"{out_dir}/spool", batch_limit) as limited:
-        consume(limited, out_dir, stored.append)
+    consume_limited(queued, out_dir, stored.append, batch_limit)
     return stored.read().selectExpr(
         "seq", "queue_name", "ts", "bigint(length(body)) AS body_bytes", "md5(body) AS body_md5"
     )

@@ -16,8 +16,8 @@ from backhaul.plans.shop.model import SHOP, name_fault, queued
 from backhaul.scratch import output_folder
 from backhaul.sources.outputs import accepted, publish, publish_all, publish_screened, report
 from backhaul.sources.tables import read_table, stream_table
-from backhaul.streaming.queues import rate_limited
-from backhaul.streaming.runner import MAX_FILES, consume
+from backhaul.streaming.queues import consume_limited
+from backhaul.streaming.runner import MAX_FILES
 from backhaul.streaming.tables import Journal, KeyedTable
 
 
@@ -190,6 +190,5 @@ def stream_customer_changes(
         quarantine.append(rows.where("reason IS NOT NULL"), batch)
         customers.keep_latest(rows.where("reason IS NULL").drop("reason"), "last_seq", batch)
 
-    with rate_limited(requests, f"{out_dir}/spool", batch_limit) as limited:
-        consume(limited, out_dir, merge)
+    consume_limited(requests, out_dir, merge, batch_limit)
     return customers.read().select("id", "name", "last_seq")

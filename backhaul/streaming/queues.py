@@ -1,36 +1,38 @@
-"""A queue as a folder of Parquet segments: producers append to it and a consumer takes limited batches."""
+"""Consume a stream at a limited rate, through a queue folder of Parquet segments."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from backhaul.sources import folders
-from backhaul.streaming.runner import running_query
+from backhaul.streaming.runner import consume, running_query
 
 SEGMENT_MESSAGES = 1_000_000
 MIN_SEGMENT_MESSAGES = 5_000
 
 
-@contextmanager
-def rate_limited(messages: DataFrame, spool: str, batch_limit: int | None) -> Iterator[DataFrame]:
-    """Yield the stream `messages` again, with at most `batch_limit` rows in a micro-batch; None sets no limit.
+def consume_limited(
+    messages: DataFrame, out_dir: str, apply_batch: Callable[[DataFrame, int], None], batch_limit: int | None
+) -> None:
+    """Like `consume`, with at most `batch_limit` rows in a batch; None sets no limit.
 
-    A file source cannot take less than a whole file, however large. So the backlog is first appended to the
-    folder `spool`, exactly once, in segments of a known size.
+    A file source cannot take less than a whole file, however large. So the messages are first appended to
+    `<out_dir>/spool`, exactly once, in segments of a known size.
     """
     if batch_limit is None:
-        yield messages
+        consume(messages, out_dir, apply_batch)
         return
     if batch_limit < 1:
         raise ValueError("batch_limit must be at least 1")
-    spark, path = messages.sparkSession, f"{spool}/segments"
+    spark, path = messages.sparkSession, f"{out_dir}/spool/segments"
     # A batch has one segment per core, unless that would make the segments too small or too large.
     per_core = min(spark.sparkContext.defaultParallelism, batch_limit // MIN_SEGMENT_MESSAGES)
     segments = max(per_core, math.ceil(batch_limit / SEGMENT_MESSAGES))
+
     folders.make_folder(spark, path)
     writer = messages.writeStream.format("parquet").options(path=path, maxRecordsPerFile=batch_limit // segments)
-    with running_query(spark, writer, f"{spool}/checkpoint") as producer:
+    with running_query(spark, writer, f"{out_dir}/spool/checkpoint") as producer:
         producer.processAllAvailable()
-        yield spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", segments).parquet(path)
+        limited = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", segments).parquet(path)
+        consume(limited, out_dir, apply_batch, fed_by=producer)

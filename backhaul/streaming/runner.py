@@ -12,6 +12,11 @@ MAX_FILES = 1_000
 TRIGGER_SETTING = "spark.backhaul.triggerInterval"
 
 
+def trigger_interval(spark: SparkSession) -> str | None:
+    """How often streams poll for new files; None if they end with the backlog."""
+    return spark.conf.get(TRIGGER_SETTING, None)
+
+
 @contextmanager
 def running_query(spark: SparkSession, writer: DataStreamWriter, state: str) -> Iterator[StreamingQuery]:
     """Start a query that resumes from the folder `state`, and stop it when the block is left.
@@ -19,7 +24,7 @@ def running_query(spark: SparkSession, writer: DataStreamWriter, state: str) ->
     The query ends by itself once the backlog is used up. If the session sets `spark.backhaul.triggerInterval`
     (such as '1 minute'), it keeps polling at that interval instead.
     """
-    interval = spark.conf.get(TRIGGER_SETTING, None)
+    interval = trigger_interval(spark)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", state).start()
     try:
@@ -28,18 +33,23 @@ def running_query(spark: SparkSession, writer: DataStreamWriter, state: str) ->
         query.stop()
 
 
-def consume(stream: DataFrame, out_dir: str, apply_batch: Callable[[DataFrame, int], None]) -> None:
+def consume(
+    stream: DataFrame, out_dir: str, apply_batch: Callable[[DataFrame, int], None], fed_by: StreamingQuery | None = None
+) -> None:
     """Call `apply_batch(rows, number)` for each micro-batch, resuming from `<out_dir>/checkpoint`.
 
     Batches are numbered from 1, and one is marked done only after the function returns. After a stop it comes
     again with the same rows and number, so the function must write by that number, as `Journal` and
     `KeyedTable` do. A stream that has never had a row gets one empty batch 0, which creates its tables.
+    If the query `fed_by` produces the stream, its failure ends this one too.
     """
     spark, state = stream.sparkSession, f"{out_dir}/checkpoint"
     _claim(spark, out_dir, state)
     writer = stream.writeStream.foreachBatch(lambda rows, batch_id: apply_batch(rows, batch_id + 1))
     with running_query(spark, writer, state) as query:
-        query.awaitTermination()
+        while not query.awaitTermination(1):
+            if fed_by and (failure := fed_by.exception()):
+                raise failure
     if not folders.list_names(spark, f"{state}/commits"):
         apply_batch(spark.createDataFrame([], stream.schema).limit(0), 0)
 

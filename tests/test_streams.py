@@ -2,8 +2,8 @@
 
 import re
 import shutil
-import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -66,6 +66,18 @@ def test_access_logs_resume_in_mid_rotation(spark, hostile_dir, out_dir, monkeyp
         write_access_logs(spark, hostile_dir, out_dir, stream=not stream)
 
 
+@pytest.mark.parametrize("name, table", [("expire_leases", "registry_events"), ("drain_queue", "mq_messages")])
+def test_a_stream_can_start_before_its_first_file(spark, tables, out_dir, name, table):
+    job = all_jobs()[name]
+    (tables.folder / f"{table}.parquet").mkdir(parents=True)
+    assert job(spark, tables.path, out_dir).isEmpty()
+    tables.add("registry_events", [(1, at(0), "put", INSTANCE)])
+    tables.add("mq_messages", [(1, at(0), "", "mail", None, b"")])
+    result = job(spark, tables.path, out_dir)
+    assert result.count() == 1
+    assert_matches_sql(job, result, tables.path)
+
+
 def test_tables_copied_without_their_checkpoint_are_refused(spark, tables, out_dir):
     tables.add("registry_events", [(1, at(1), "put", "/config/a", "")])
     watch_config(spark, tables.path, out_dir)
@@ -144,7 +156,7 @@ def test_alerts_wait_for_late_heartbeats_across_a_restart(spark, tables, out_dir
     assert_rows(lease_alerts(spark, tables.path, out_dir, lateness="1 minute"), [(INSTANCE, at(2010))])
 
 
-def test_with_a_trigger_interval_a_stream_keeps_polling(spark, tables, out_dir):
+def test_with_a_trigger_interval_a_stream_keeps_polling_until_its_source_fails(spark, tables, out_dir):
     stored = Journal(spark, f"{out_dir}/messages", "seq")
 
     def wait_for(count: int) -> None:
@@ -154,14 +166,15 @@ def test_with_a_trigger_interval_a_stream_keeps_polling(spark, tables, out_dir):
             time.sleep(0.2)
 
     tables.add("mq_messages", [(1, at(0), "", "mail", None, b"")])
-    with settings(spark, {TRIGGER_SETTING: "200 milliseconds"}):
-        consumer = threading.Thread(target=drain_queue, args=(spark, tables.path, out_dir))
-        consumer.start()
+    with settings(spark, {TRIGGER_SETTING: "200 milliseconds"}), ThreadPoolExecutor(1) as pool:
+        consumer = pool.submit(drain_queue, spark, tables.path, out_dir)
         try:
             wait_for(1)
             tables.add("mq_messages", [(2, at(0), "", "mail", None, b"")])
             wait_for(2)
+            (tables.folder / "mq_messages.parquet" / "broken.parquet").write_text("Deliberately not Parquet")
+            with pytest.raises(StreamingQueryException, match="broken.parquet"):
+                consumer.result(timeout=90)
         finally:
             for query in spark.streams.active:
                 query.stop()
-            consumer.join()
