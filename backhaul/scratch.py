@@ -35,3 +35,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write `rows` as Parquet into the shared folder and read them back.
+
+    Unlike a checkpoint, the result can be read column by column, and Spark knows its true size. A loop needs
+    that: a checkpoint keeps its plan's size estimate, which every further join multiplies.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
