@@ -1,0 +1,40 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from backhaul.operators.joins import lookup
+from backhaul.scratch import materialize
+
+
+def _descending(links: DataFrame) -> DataFrame:
+    one, other = links.columns
+    ordered = links.where(F.col(one) != F.col(other)).select(F.greatest(one, other), F.least(one, other))
+    return ordered.toDF("id", "lower")
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """Each `id` in the two columns of `links` with its `component`, the smallest id that it is connected with.
+
+    Ids that are the smallest of their component are left out. In each pass a node takes its smallest neighbour as
+    its parent, skips on to that parent's own, and hands its other links to its parent (Liu and Tarjan, 2019). Paths
+    halve, so passes grow with the logarithm of the diameter. No task ever holds all neighbours of a node.
+    """
+    edges = materialize(_descending(links))
+    while True:
+        parents = edges.groupBy("id").agg(F.min("lower").alias("parent"))
+        known = lookup(lookup(edges, parents, "id"), parents.toDF("lower", "above"), "lower", "left")
+        moved = known.selectExpr(
+            "if(lower = parent, id, parent) AS one",
+            "coalesce(above, lower) AS other",
+            "lower != parent OR above IS NOT NULL AS moved",
+        )
+        # A link that closed a cycle stays for one pass as a loop, so that its move is still seen.
+        step = materialize(
+            moved.groupBy(F.greatest("one", "other").alias("id"), F.least("one", "other").alias("lower")).agg(
+                F.max("moved").alias("moved")
+            )
+        )
+        edges = step.where("id != lower").drop("moved")
+        if step.where("moved").isEmpty():
+            return edges.toDF("id", "component")

@@ -1,0 +1,46 @@
+"""Keep wide rows out of a shuffle when a join could only concern a few of them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from backhaul.llm.batches import spare_name
+from backhaul.scratch import checkpoint
+
+# The bitmap is a table of at most this many 64-bit words, however many keys there are.
+BITMAP_WORDS = 2**20
+
+
+class Sieve:
+    """A Bloom filter with one hash, over the only column of `keys`, built and applied with SQL functions alone.
+
+    It passes every listed key, null included. It also passes a share of other keys, which rises with the number of
+    listed ones, so that a very long list costs a larger shuffle and never a larger broadcast.
+    """
+
+    def __init__(self, keys: DataFrame, words: int = BITMAP_WORDS):
+        (key,) = keys.columns
+        place = F.pmod(F.xxhash64(key), F.lit(64 * words))
+        self._word, self._bit = F.shiftright(place, 6), (place % 64).cast("int")
+        mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), self._bit))
+        self._bitmap = checkpoint(keys.groupBy(self._word).agg(mask))
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key may be listed."""
+        return self._sift(rows, "left_semi")
+
+    def stopped(self, rows: DataFrame) -> DataFrame:
+        """All other rows. Their keys are certainly not listed."""
+        return self._sift(rows, "left_anti")
+
+    def _sift(self, rows: DataFrame, how: str) -> DataFrame:
+        word, mask = spare_name(rows, "bitmap_word"), spare_name(rows, "bitmap_mask")
+        is_set: Column = (self._word == F.col(word)) & (F.bit_get(mask, self._bit) == 1)
+        return rows.join(F.broadcast(self._bitmap.toDF(word, mask)), is_set, how)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The anti-join of `rows` with the only column of `keys`. Only rows that may be listed are shuffled."""
+    (key,) = keys.columns
+    sieve, listed = Sieve(keys), spare_name(rows, "listed")
+    cleared = sieve.passed(rows).join(keys.toDF(listed), F.col(key) == F.col(listed), "left_anti")
+    return sieve.stopped(rows).union(cleared)
