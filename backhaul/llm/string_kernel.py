@@ -1,7 +1,7 @@
 """The gap-weighted subsequence kernel on short strings (Lodhi et al., 2002).
 
-Two strings are alike if they share three-character subsequences. An occurrence counts less for every character
-that it skips, so a string stays close to itself when characters are put into it or left out.
+Two strings are alike if they share subsequences. An occurrence counts less for every character that it skips, so a
+string stays close to itself when characters are put into it or left out.
 """
 
 from collections.abc import Iterator
@@ -10,99 +10,110 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from backhaul.llm import arrays
 
-# What an occurrence keeps of its weight for each skipped character.
+SUBSEQUENCE_LENGTH = 4
+# An occurrence may skip so many characters, and keeps this much of its weight for each.
+MAX_SKIPS = 2
 GAP_DECAY = 0.8
-# The normalised kernel is raised to this power, which keeps chance overlaps from adding up.
-DEGREE = 3
+# The kernel is raised to this power, which keeps chance overlaps from adding up.
+DEGREE = 2
+# Subsequences are hashed to this many bits.
+HASH_BITS = 22
 
-_CODE_BITS = 21
-_EDGE = ord(" ")
-_BLOCK_ENTRIES = 2**17
-_BLOCK_STRINGS = 2**11
+_BLOCK_STRINGS = 2**10
+_PATTERNS = [
+    (0, *later) for later in combinations(range(1, SUBSEQUENCE_LENGTH + MAX_SKIPS), SUBSEQUENCE_LENGTH - 1)
+]
+_SPANS = np.array([pattern[-1] for pattern in _PATTERNS])
+_DECAYS = GAP_DECAY ** (_SPANS + 1 - SUBSEQUENCE_LENGTH)
 
 
 @dataclass(frozen=True)
-class Features:
-    """Sparse unit vectors of some `strings`: string `strings[row]` has `weight` for `subsequence`."""
+class Occurrences:
+    """The subsequences of consecutive `strings`, as patterns of skips by starting places. 0 marks one that runs over.
 
-    strings: np.ndarray
-    row: np.ndarray
+    `string` says which of the strings each place is in, and `scale` gives every string a unit vector, unless it
+    repeats a subsequence.
+    """
+
+    strings: slice
     subsequence: np.ndarray
-    weight: np.ndarray
-
-
-def features(strings: pa.Array) -> Iterator[Features]:
-    """The feature vectors of all strings, in blocks of one length. A string's two ends count as characters."""
-    codes, bounds = arrays.code_points(strings)
-    lengths = np.diff(bounds)
-    for length in arrays.sorted_set(lengths[lengths > 0]):
-        first, second, third = np.array(list(combinations(range(length + 2), 3))).T
-        decay = GAP_DECAY ** (third - first - 2)
-        alike = np.flatnonzero(lengths == length)
-        step = min(_BLOCK_STRINGS, 1 + _BLOCK_ENTRIES // len(decay))
-        for block in np.split(alike, range(step, len(alike), step)):
-            framed = np.full((len(block), length + 2), _EDGE, np.int64)
-            framed[:, 1:-1] = codes[bounds[block, None] + np.arange(length)]
-            keys = framed[:, first] << 2 * _CODE_BITS | framed[:, second] << _CODE_BITS | framed[:, third]
-            order = np.argsort(keys, axis=1)
-            keys = np.take_along_axis(keys, order, axis=1).ravel()
-            opens = arrays.changes(keys)
-            opens[:: len(decay)] = True
-            starts = np.flatnonzero(opens)
-            row, weight = starts // len(decay), np.add.reduceat(decay[order].ravel(), starts)
-            yield Features(block, row, keys[starts], weight / np.sqrt(np.bincount(row, weight * weight))[row])
+    string: np.ndarray
+    scale: np.ndarray
+
+    def where(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The string, subsequence and weight of each occurrence for which `wanted` is true."""
+        found = np.flatnonzero(wanted)
+        pattern = found // len(self.string)
+        string = self.string[found - pattern * len(self.string)]
+        return string, self.subsequence.take(found), _DECAYS[pattern] * self.scale[string]
+
+
+def occurrences(strings: pa.Array) -> Iterator[Occurrences]:
+    """The subsequences of all strings, in blocks. A string's two ends count as characters."""
+    for start in range(0, len(strings), _BLOCK_STRINGS):
+        block = slice(start, start + _BLOCK_STRINGS)
+        codes, bounds = arrays.code_points(pc.binary_join_element_wise(" ", strings[block], " ", ""))
+        string = arrays.owners(bounds)
+        room = bounds[string + 1] - np.arange(len(codes))
+        by_role = [np.pad(codes, (0, _SPANS.max())).astype(np.uint64)]
+        for _ in range(SUBSEQUENCE_LENGTH):
+            by_role.append(arrays.mix(by_role[-1]))
+        by_role = [(hashes >> np.uint64(64 - HASH_BITS)).astype(np.int32) for hashes in by_role[1:]]
+
+        subsequence = np.zeros((len(_PATTERNS), len(codes)), np.int32)
+        for hashes, pattern in zip(subsequence, _PATTERNS):
+            for role, offset in zip(by_role, pattern):
+                hashes ^= role[offset : offset + len(codes)]
+            hashes *= room > pattern[-1]
+        squares = np.maximum(np.diff(bounds)[:, None] - _SPANS, 0) @ _DECAYS**2
+        yield Occurrences(block, subsequence, string, 1 / np.sqrt(np.maximum(squares, 1)))
 
 
 class Landmarks:
-    """Non-empty strings, indexed by subsequence so that another string is compared with all of them at once."""
+    """Some strings, indexed by subsequence so that another string is compared with all of them at once."""
 
     def __init__(self, strings: pa.Array):
         self.strings = strings
-        blocks = list(features(strings))
-        keys = np.concatenate([block.subsequence for block in blocks])
-        order = np.argsort(keys, kind="stable")
-        self._landmark = np.concatenate([block.strings[block.row] for block in blocks])[order]
-        self._weight = np.concatenate([block.weight for block in blocks])[order]
-        starts = np.flatnonzero(arrays.changes(keys[order]))
-        self._subsequences, self._bounds = keys[order][starts], np.append(starts, len(keys))
+        found = [(block.strings.start, *block.where(block.subsequence > 0)) for block in occurrences(strings)]
+        subsequence = np.concatenate([subsequence for _, _, subsequence, _ in found])
+        order = np.argsort(subsequence, kind="stable")
+        self._landmark = np.concatenate([start + string for start, string, _, _ in found])[order]
+        self._weight = np.concatenate([weight for _, _, _, weight in found])[order]
+        starts = np.flatnonzero(arrays.changes(subsequence[order]))
+        # List 0 is empty, and stands for every subsequence that no landmark has.
+        self._bounds = np.concatenate(([0], starts, [len(order)]))
+        self._list = np.zeros(2**HASH_BITS, np.min_scalar_type(len(starts) + 1))
+        self._list[subsequence[order][starts]] = np.arange(1, len(starts) + 1)
 
     def __len__(self) -> int:
         return len(self.strings)
 
-    def _kernel_blocks(self, strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for block in features(strings):
-            slot = np.minimum(np.searchsorted(self._subsequences, block.subsequence), len(self._subsequences) - 1)
-            shared = np.flatnonzero(self._subsequences[slot] == block.subsequence)
-            postings, bounds = arrays.gather(self._bounds, slot[shared])
-            entry = np.repeat(shared, np.diff(bounds))
-            cell = block.row[entry] * len(self) + self._landmark[postings]
-            cosines = np.bincount(cell, block.weight[entry] * self._weight[postings], len(block.strings) * len(self))
-            cosines = cosines.astype(np.float32).reshape(-1, len(self))
-            yield block.strings, np.prod([cosines] * DEGREE, axis=0)
+    def _kernel_blocks(self, strings: pa.Array) -> Iterator[np.ndarray]:
+        yield np.zeros((0, len(self)))
+        for block in occurrences(strings):
+            string, subsequence, weight = block.where(self._list.take(block.subsequence) > 0)
+            postings, bounds = arrays.gather(self._bounds, self._list[subsequence])
+            entry = arrays.owners(bounds)
+            cell = (string * len(self))[entry] + self._landmark[postings]
+            products = np.bincount(cell, weight[entry] * self._weight[postings], len(block.scale) * len(self))
+            products **= DEGREE
+            yield products.reshape(-1, len(self))
 
     def kernel(self, strings: pa.Array) -> np.ndarray:
         """The kernel matrix, as strings by landmarks."""
-        matrix = np.zeros((len(strings), len(self)), np.float32)
-        for rows, values in self._kernel_blocks(strings):
-            matrix[rows] = values
-        return matrix
+        return np.concatenate([values.astype(np.float32) for values in self._kernel_blocks(strings)])
 
     def weighted_sum(self, strings: pa.Array, weights: np.ndarray) -> np.ndarray:
         """The kernel matrix times one weight per landmark, without ever holding the matrix."""
-        sums = np.zeros(len(strings))
-        for rows, values in self._kernel_blocks(strings):
-            sums[rows] = np.einsum("sl,l->s", values, weights)
-        return sums
+        return np.concatenate([values @ weights for values in self._kernel_blocks(strings)])
 
     def nearest(self, strings: pa.Array) -> np.ndarray:
         """Each string's largest kernel value."""
-        largest = np.zeros(len(strings))
-        for rows, values in self._kernel_blocks(strings):
-            largest[rows] = values.max(axis=1)
-        return largest
+        return np.concatenate([values.max(axis=1) for values in self._kernel_blocks(strings)])
 
     def nystrom_map(self) -> np.ndarray:
         """The matrix that turns kernel rows into vectors whose inner products approximate the kernel."""

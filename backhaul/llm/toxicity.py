@@ -2,7 +2,8 @@
 
 The kernel of two sentences is the sum of the string kernel over all pairs of their terms. A few hundred landmark
 terms give its Nyström approximation, in which the machine is linear. A sentence's margin is then a sum over its
-terms, so a batch pays for the kernel once per distinct term. A text is as toxic as its worst sentence.
+terms, so a batch pays for the kernel once per distinct term. The labels also decide what number
+and share of toxic sentences make a whole text toxic.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from backhaul.llm import arrays, string_kernel
+from backhaul.llm import arrays
 from backhaul.llm.batches import add_columns, text_of
 from backhaul.llm.string_kernel import Landmarks
 from backhaul.llm.training import labelled_sample
@@ -22,8 +23,14 @@ TERM_LETTERS = 16
 SENTENCE_TERMS = 24
 
 _SPELLED_OUT_LETTERS = 4
-_RELABELLING_PASSES = 3
-_SENTENCES_PER_PASS = 2_000
+_STEM_LETTERS = 6
+# An insult is taken to turn up in clean texts this often, compared with any other term.
+_HARMLESS_USE = 0.25
+# The log of the odds against a term being an insult, which its counts have to outweigh.
+_CONVINCING_SUSPICION = 6.0
+_PASSES = 2
+_SENTENCES_PER_PASS = 3_000
+_CLEAN_MARGIN = -0.25
 _MARGIN_TO_LOG_ODDS = 3.0
 
 
@@ -41,15 +48,16 @@ def _spelled_out(letters: pa.Array, index: np.ndarray, opens_text: np.ndarray) -
 
 def _windows(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The terms of each word, and each word's bounds among them. Long words give windows that overlap by half."""
-    codes, bounds = arrays.code_points(words)
-    lengths, stride = np.diff(bounds), TERM_LETTERS // 2
-    term_bounds = arrays.bounds_of(np.where(lengths > 0, np.maximum(1, (lengths - 1) // stride), 0))
-    word = arrays.owners(term_bounds)
-    starts = bounds[word] + stride * (np.arange(len(word)) - term_bounds[word])
-    stops = np.minimum(starts + TERM_LETTERS, bounds[word + 1])
-    joined = codes.tobytes().decode("utf-32-le")
-    terms = [joined[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
-    return pa.array(terms, pa.string()), term_bounds
+    lengths, stride = pc.utf8_length(words).to_numpy(), TERM_LETTERS // 2
+    bounds = arrays.bounds_of(np.where(lengths > 0, np.maximum(1, (lengths - 1) // stride), 0))
+    word, is_long = arrays.owners(bounds), lengths > TERM_LETTERS
+    cut = [
+        letters[start : start + TERM_LETTERS]
+        for letters in words.filter(is_long).to_pylist()
+        for start in range(0, len(letters) - stride, stride)
+    ]
+    word[is_long[word]] = len(words) + np.arange(len(cut))
+    return pa.concat_arrays([words, pa.array(cut, words.type)]).take(word).cast(pa.string()), bounds
 
 
 @dataclass(frozen=True)
@@ -87,11 +95,6 @@ class Sentences:
         """One value per sentence, from one per term."""
         return operation.reduceat(by_term[self.index], self.bounds[:-1])
 
-    def worst_of_each_text(self, by_sentence: np.ndarray) -> np.ndarray:
-        """The sentence with the highest value in each text that has any; the first of those that tie."""
-        order = np.lexsort((-by_sentence, self.text))
-        return order[arrays.changes(self.text[order])]
-
     def kernel(self, chosen: np.ndarray, landmarks: Landmarks) -> np.ndarray:
         """The kernel matrix of the chosen sentences with the landmarks."""
         places, bounds = arrays.gather(self.bounds, chosen)
@@ -104,30 +107,43 @@ class Sentences:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """A sentence's margin is `bias` plus its kernel with the `landmarks` times `weights`."""
+class SentenceMachine:
+    """A sentence's margin is `bias` plus its kernel with the `landmarks` times `weights`. Toxic is positive."""
 
-    landmarks: Landmarks | None
+    landmarks: Landmarks
     weights: np.ndarray
     bias: float
 
     def margins(self, sentences: Sentences) -> np.ndarray:
-        if self.landmarks is None:
-            return np.full(len(sentences.text), self.bias)
         return self.bias + sentences.reduce(np.add, self.landmarks.weighted_sum(sentences.terms, self.weights))
 
+
+def _evidence(margins: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """The number and the share of each text's toxic sentences. One inside the machine's margin counts in part."""
+    toxic = np.bincount(text, np.interp(margins, (_CLEAN_MARGIN, 1), (0, 1)), texts)
+    return np.column_stack((np.log1p(toxic), np.sqrt(toxic / np.maximum(np.bincount(text, minlength=texts), 1))))
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The sentence classifier, and the linear rule that turns a text's evidence into its own margin."""
+
+    machine: SentenceMachine | None
+    slopes: np.ndarray
+    offset: float
+
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's score from 0 to 1, and how many of its sentences are on the toxic side."""
         sentences = Sentences.of(texts)
-        margins = self.margins(sentences)
-        scores = np.zeros(len(texts))
-        np.maximum.at(scores, sentences.text, arrays.sigmoid(_MARGIN_TO_LOG_ODDS * margins))
-        return scores, np.bincount(sentences.text[margins >= 0], minlength=len(texts))
+        margins = self.machine.margins(sentences) if self.machine else np.full(len(sentences.text), self.offset)
+        log_odds = _MARGIN_TO_LOG_ODDS * (_evidence(margins, sentences.text, len(texts)) @ self.slopes + self.offset)
+        has_sentences = np.bincount(sentences.text, minlength=len(texts)) > 0
+        return has_sentences * arrays.sigmoid(log_odds), np.bincount(sentences.text[margins >= 0], minlength=len(texts))
 
 
-def fit_linear_svm(points: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
+def fit_linear_svm(points: np.ndarray, is_positive: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise `|weights|² / 2 + cost * sum(hinge²)`, by Newton steps in the primal."""
-    signed = np.column_stack((points, np.ones(len(points)))) * signs[:, None]
+    signed = np.column_stack((points, np.ones(len(points)))) * np.where(is_positive, 1, -1)[:, None]
     penalty = np.append(np.ones(points.shape[1]), 1e-6) / (2 * cost)
 
     def objective(solution: np.ndarray) -> float:
@@ -145,40 +161,35 @@ def fit_linear_svm(points: np.ndarray, signs: np.ndarray, cost: float) -> tuple[
 
 
 def _text_counts(sentences: Sentences, counted: np.ndarray) -> np.ndarray:
-    """For each term, the number of `counted` texts that have it."""
-    text = np.repeat(sentences.text, np.diff(sentences.bounds))
-    wanted = counted[text]
-    pairs = arrays.sorted_set(text[wanted].astype(np.int64) << 32 | sentences.index[wanted])
+    """For each term, how many texts have it in a `counted` sentence. Copies of a sentence carry no weight."""
+    identity = sentences.reduce(np.add, arrays.mix(np.arange(len(sentences.terms), dtype=np.uint64)))
+    first = np.flatnonzero(counted)[np.unique(identity[counted], return_index=True)[1]]
+    places, bounds = arrays.gather(sentences.bounds, first)
+    text = np.repeat(sentences.text[first].astype(np.int64), np.diff(bounds))
+    pairs = arrays.sorted_set(text << 32 | sentences.index[places])
     return np.bincount(pairs.astype(np.int32), minlength=len(sentences.terms))
 
 
 def _suspicion(terms: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """How much likelier each term's subsequences are in toxic texts. Rare forms of one insult support each other."""
-    buckets = 2**20
-
-    def bucket_of(block: string_kernel.Features) -> np.ndarray:
-        return (arrays.mix(block.subsequence.view(np.uint64)) % np.uint64(buckets)).astype(np.intp)
+    """The log-likelihood ratio of each term being an insult against its being spread over the texts by chance.
 
-    toxic, clean = np.full((2, buckets), 0.05)
-    for block in string_kernel.features(terms):
-        bucket, term = bucket_of(block), block.strings[block.row]
-        np.add.at(toxic, bucket, in_toxic[term] * block.weight**2)
-        np.add.at(clean, bucket, in_clean[term] * block.weight**2)
-    evidence, suspicion = np.log(toxic / clean), np.zeros(len(terms))
-    for block in string_kernel.features(terms):
-        suspicion[block.strings] = np.bincount(block.row, evidence[bucket_of(block)] * block.weight**2)
-    return suspicion
+    Other terms with the same stem add to it, so that the rare forms of one insult support each other.
+    """
+    by_chance = in_toxic.sum() / (in_toxic.sum() + in_clean.sum())
+    as_insult = 1 - (1 - by_chance) * _HARMLESS_USE
+    own = in_toxic * np.log(as_insult / by_chance) + in_clean * np.log(_HARMLESS_USE)
+    stem = pc.utf8_slice_codeunits(terms, 0, _STEM_LETTERS).dictionary_encode().indices.to_numpy()
+    return own + np.clip(np.bincount(stem, own)[stem] - own, 0, _CONVINCING_SUSPICION - 1)
 
 
 def _highest(values: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
     return among[np.argsort(-values[among], kind="stable")[:count]]
 
 
-def _choose_landmarks(terms: pa.Array, suspicion: np.ndarray, in_clean: np.ndarray, count: int) -> Landmarks:
-    """The most suspect terms, and the harmless terms that are easiest to mistake for them."""
-    suspects = _highest(suspicion, np.flatnonzero(suspicion >= min(0, suspicion.max())), max(1, count // 2))
+def _choose_landmarks(terms: pa.Array, suspects: np.ndarray, harmless: np.ndarray, count: int) -> Landmarks:
+    """The suspect terms, and the harmless ones that are easiest to mistake for them."""
     likeness = Landmarks(terms.take(suspects)).nearest(terms)
-    decoys = _highest(likeness, np.setdiff1d(np.flatnonzero(in_clean), suspects), count - len(suspects))
+    decoys = _highest(likeness, np.setdiff1d(harmless, suspects), count - len(suspects))
     return Landmarks(terms.take(np.concatenate((suspects, decoys))))
 
 
@@ -193,34 +204,43 @@ def _disguised(sentences: Sentences, toxic: np.ndarray, suspicion: np.ndarray) -
     return pa.array(variants, pa.string())
 
 
-def fit_on_texts(texts: pa.Array, is_toxic: np.ndarray, landmarks: int = 384, cost: float = 1.0) -> ToxicityModel:
-    """Fit on labelled texts in memory. A text of one sentence is simply a labelled sentence.
+def _fit_machine(sentences: Sentences, from_toxic: np.ndarray, landmarks: int, cost: float) -> SentenceMachine:
+    """Label the sentences and fit the support vector machine on them.
 
-    Every sentence of a clean text is clean, but a toxic text only promises one toxic sentence. So each pass
-    labels its worst sentence under the model so far, adds the clean sentences that came closest to being called
-    toxic, and fits again. Disguised forms of the insults are toxic examples too.
+    Every sentence of a clean text is clean. A sentence of a toxic text is toxic if it is the text's only one or has
+    a suspect term, and is otherwise left out. Disguised forms of the suspect terms are toxic examples too. Clean
+    sentences are many, so each pass takes in those that came closest to being called toxic.
     """
+    in_clean = _text_counts(sentences, ~from_toxic)
+    suspicion = _suspicion(sentences.terms, _text_counts(sentences, from_toxic), in_clean)
+    bar = min(_CONVINCING_SUSPICION, suspicion.max() - abs(suspicion.max()) * 2 / 3)
+    suspects = _highest(suspicion, np.flatnonzero(suspicion >= bar), max(1, landmarks // 2))
+    basis = _choose_landmarks(sentences.terms, suspects, np.flatnonzero(in_clean), landmarks)
+    projection = basis.nystrom_map()
+
+    is_alone = (np.bincount(sentences.text) == 1)[sentences.text]
+    toxic = np.flatnonzero(from_toxic & (is_alone | (sentences.reduce(np.maximum, suspicion) >= bar)))
+    toxic = toxic[:: 1 + len(toxic) // _SENTENCES_PER_PASS]
+    positives = np.vstack((sentences.kernel(toxic, basis), basis.kernel(_disguised(sentences, toxic, suspicion))))
+
+    machine, clean = SentenceMachine(basis, 1.0 * (np.arange(len(basis)) < len(suspects)), 0.0), np.zeros(0, np.int64)
+    for _ in range(_PASSES):
+        clean = np.union1d(clean, _highest(machine.margins(sentences), np.flatnonzero(~from_toxic), _SENTENCES_PER_PASS))
+        points = np.vstack((positives, sentences.kernel(clean, basis))) @ projection
+        weights, bias = fit_linear_svm(points, np.arange(len(points)) < len(positives), cost)
+        machine = SentenceMachine(basis, projection @ weights, bias)
+    return machine
+
+
+def fit_on_texts(texts: pa.Array, is_toxic: np.ndarray, landmarks: int = 384, cost: float = 1.0) -> ToxicityModel:
+    """Fit on labelled sentences or longer texts in memory."""
     sentences = Sentences.of(texts)
     from_toxic = is_toxic[sentences.text]
     if from_toxic.all() or not from_toxic.any():
-        return ToxicityModel(None, np.zeros(0), 1.0 if from_toxic.any() else -1.0)
-
-    in_clean = _text_counts(sentences, ~is_toxic)
-    suspicion = _suspicion(sentences.terms, _text_counts(sentences, is_toxic), in_clean)
-    basis = _choose_landmarks(sentences.terms, suspicion, in_clean, landmarks)
-    projection = basis.nystrom_map()
-    ranking, clean = sentences.reduce(np.maximum, suspicion), np.zeros(0, np.int64)
-    for remaining in reversed(range(_RELABELLING_PASSES)):
-        worst = sentences.worst_of_each_text(ranking)
-        toxic = worst[from_toxic[worst]]
-        clean = np.union1d(clean, _highest(ranking, np.flatnonzero(~from_toxic), _SENTENCES_PER_PASS))
-        labelled = sentences.kernel(np.concatenate((clean, toxic)), basis)
-        rows = np.vstack((labelled, basis.kernel(_disguised(sentences, toxic, suspicion))))
-        weights, bias = fit_linear_svm(rows @ projection, np.where(np.arange(len(rows)) < len(clean), -1, 1), cost)
-        model = ToxicityModel(basis, projection @ weights, bias)
-        if remaining:
-            ranking = model.margins(sentences)
-    return model
+        return ToxicityModel(None, np.zeros(2), 1.0 if from_toxic.any() else -1.0)
+    machine = _fit_machine(sentences, from_toxic, landmarks, cost)
+    evidence = _evidence(machine.margins(sentences), sentences.text, len(texts))
+    return ToxicityModel(machine, *fit_linear_svm(evidence, is_toxic, cost))
 
 
 def fit_toxicity_model(
