@@ -14,3 +14,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but a later filter uses the value instead of computing it a second time."""
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that `rows` does not use."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
