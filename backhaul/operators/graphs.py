@@ -1,44 +1,68 @@
-"""Shortest paths in directed graphs, by breadth-first search."""
+"""Shortest paths and connected components of graphs that are too large for one machine."""
+
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.operators.joins import lookup, union_all
-from backhaul.scratch import checkpoint
-
-BROADCAST_BYTES = 32 * 2**20
-
-_ROW_OVERHEAD_BYTES = 48
-_LEVELS_KEPT_APART = 16
+from backhaul.operators.joins import lookup
+from backhaul.scratch import BucketedTable, materialize
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-    return rows.agg(F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+def newly_reached(edges: DataFrame, frontier: DataFrame, visited: DataFrame) -> DataFrame:
+    """The searches' distinct steps from the frontier to nodes that they have not visited."""
+    steps = frontier.join(edges, "node").drop("node").withColumnRenamed("target", "node")
+    return steps.select(*frontier.columns).distinct().join(visited, frontier.columns, "left_anti")
 
 
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Every `node` that can be reached from the distinct `starts`, with its least `depth`; 0 for the starts.
 
-    `edges` has the columns `node` and `target` and is read once per level, so it should be checkpointed. Other
-    columns of `starts` label separate searches, which all advance together. There is no limit on depth.
+    `edges` has the columns `node` and `target`. Other columns of `starts` label separate searches, which all advance
+    together, with no limit on depth. Edges and visited nodes are stored once, in buckets of their join keys, so
+    a level shuffles only its own frontier and candidates.
+    """
+    key = starts.columns
+    with (
+        BucketedTable(edges, ["node"]) as links,
+        BucketedTable(starts.withColumn("depth", F.lit(0)), key, partition_by=["depth"]) as visited,
+    ):
+        for depth in itertools.count():
+            known = visited.read()
+            frontier = known.where(F.col("depth") == depth).select(*key)
+            if frontier.isEmpty():
+                return visited.files()
+            visited.append(newly_reached(links.read(), frontier, known).withColumn("depth", F.lit(depth + 1)))
+
+
+def _descending(links: DataFrame) -> DataFrame:
+    one, other = links.columns
+    ordered = links.where(F.col(one) != F.col(other)).select(F.greatest(one, other), F.least(one, other))
+    return ordered.toDF("id", "lower")
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """Each `id` in the two columns of `links` with its `component`, the smallest id that it is connected with.
+
+    Ids that are the smallest of their component are left out. In each pass a node takes its smallest neighbour as
+    its parent, skips on to that parent's own, and hands its other links to its parent (Liu and Tarjan, 2019). Paths
+    halve, so passes grow with the logarithm of the diameter. No task ever holds all neighbours of a node.
     """
-    labels = [name for name in starts.columns if name != "node"]
-    frontier = checkpoint(starts.withColumn("depth", F.lit(0)))
-    levels = [frontier]
-    while size := _size_in_bytes(frontier):
-        known = union_all(levels)
-        if size <= BROADCAST_BYTES:
-            # A frontier that was just measured to be small spares the edges and finished searches a shuffle.
-            steps = edges.join(F.broadcast(frontier), "node")
-            known = known.join(F.broadcast(frontier.select(*labels)), labels, "left_semi") if labels else known
-        else:
-            steps = lookup(frontier, edges, "node")
-        reached = steps.selectExpr(*labels, "target AS node", "depth + 1 AS depth", "true AS is_new")
-        candidates = reached.unionByName(known.withColumn("is_new", F.lit(False))).groupBy(*labels, "node")
-        nearest = candidates.agg(F.min("depth").alias("depth"), F.every("is_new").alias("is_new"))
-        frontier = checkpoint(nearest.where("is_new").drop("is_new"))
-        levels.append(frontier)
-        if len(levels) > _LEVELS_KEPT_APART:
-            levels = [checkpoint(union_all(levels).hint("rebalance"))]
-    return union_all(levels)
+    edges = materialize(_descending(links))
+    while True:
+        parents = edges.groupBy("id").agg(F.min("lower").alias("parent"))
+        known = lookup(lookup(edges, parents, "id"), parents.toDF("lower", "above"), "lower", "left")
+        moved = known.selectExpr(
+            "if(lower = parent, id, parent) AS one",
+            "coalesce(above, lower) AS other",
+            "lower != parent OR above IS NOT NULL AS moved",
+        )
+        # A link that closed a cycle stays for one pass as a loop, so that its move is still seen.
+        step = materialize(
+            moved.groupBy(F.greatest("one", "other").alias("id"), F.least("one", "other").alias("lower")).agg(
+                F.max("moved").alias("moved")
+            )
+        )
+        edges = step.where("id != lower").drop("moved")
+        if step.where("moved").isEmpty():
+            return edges.toDF("id", "component")

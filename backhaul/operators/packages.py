@@ -60,6 +60,17 @@ def resolve_ranges(releases: DataFrame) -> DataFrame:
 def dependency_closure(manifests: DataFrame) -> DataFrame:
     """Every other package that each package needs, with the `depth` of the shortest chain to it."""
     needs = manifests.where("name IS NOT NULL").selectExpr("name AS node", "explode(map_keys(dependencies)) AS target")
-    edges = checkpoint(needs.distinct())
-    reached = shortest_paths(edges, edges.selectExpr("node AS package_name", "node").distinct())
-    return reached.where("depth > 0").selectExpr("package_name", "node AS dependency", "depth")
+    needs = checkpoint(needs.distinct())
+    names = needs.select(F.explode(F.array("node", "target")).alias("name")).distinct()
+    numbers = checkpoint(names.withColumn("number", F.monotonically_increasing_id()))
+
+    def translated(rows: DataFrame, columns: tuple[str, str], dictionary: DataFrame) -> DataFrame:
+        for column in columns:
+            joined = lookup(rows, dictionary.toDF(column, "other"), column)
+            rows = joined.drop(column).withColumnRenamed("other", column)
+        return rows
+
+    edges = checkpoint(translated(needs, ("node", "target"), numbers))
+    reached = shortest_paths(edges, edges.selectExpr("node AS package_name", "node").distinct()).where("depth > 0")
+    named = translated(reached, ("package_name", "node"), numbers.select("number", "name"))
+    return named.selectExpr("package_name", "node AS dependency", "depth")

@@ -9,6 +9,8 @@ from backhaul.scratch import checkpoint
 # The bitmap is a table of at most this many 64-bit words, however many keys there are.
 BITMAP_WORDS = 2**20
 
+_BITMAP_TASKS = 16
+
 
 class Sieve:
     """A Bloom filter with one hash, over the only column of `keys`, built and applied with SQL functions alone.
@@ -22,7 +24,7 @@ class Sieve:
         place = F.pmod(F.xxhash64(key), F.lit(64 * words))
         self._word, self._bit = F.shiftright(place, 6), (place % 64).cast("int")
         mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), self._bit))
-        self._bitmap = checkpoint(keys.groupBy(self._word).agg(mask))
+        self._bitmap = checkpoint(keys.groupBy(self._word).agg(mask).coalesce(_BITMAP_TASKS))
 
     def passed(self, rows: DataFrame) -> DataFrame:
         """The rows whose key may be listed."""

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from backhaul.session import shuffle_partitions
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -47,3 +50,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+class BucketedTable:
+    """Rows in the shared folder, hashed into buckets by `key`, so that no join on it has to shuffle them.
+
+    Only the catalog can tell Spark about buckets. The table is listed there for the length of a `with` block.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()):
+        self._spark, self._schema, self._key = rows.sparkSession, rows.schema, list(key)
+        self._buckets = min(shuffle_partitions(self._spark), 2 * self._spark.sparkContext.defaultParallelism)
+        self._name = f"backhaul_scratch_{uuid.uuid4().hex}"
+        self._folder = f"{shared_folder(self._spark)}/{self._name}"
+        writer = rows.repartition(self._buckets, *key).write.bucketBy(self._buckets, *key).sortBy(*key)
+        writer.saveAsTable(self._name, "parquet", partitionBy=list(partition_by) or None, path=self._folder)
+
+    def __enter__(self) -> "BucketedTable":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._spark.sql(f"DROP TABLE {self._name}")
+
+    def read(self) -> DataFrame:
+        return self._spark.table(self._name)
+
+    def append(self, rows: DataFrame) -> None:
+        rows.repartition(self._buckets, *self._key).write.insertInto(self._name)
+
+    def files(self) -> DataFrame:
+        """The rows as plain Parquet, which can still be read after the block."""
+        return self._spark.read.schema(self._schema).parquet(self._folder)

@@ -1,8 +1,12 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from backhaul.operators import graphs
 from backhaul.operators.joins import lookup, not_in, outer_join
+from backhaul.operators.sieve import Sieve, without_keys
+from backhaul.scratch import BucketedTable
 from tests.support import assert_rows, physical_plan, rows_of, settings
 
 TINY_SKEW_LIMITS = {
@@ -42,9 +46,36 @@ def test_null_aware_not_in_follows_sql(spark, listed, expected):
     assert_rows(not_in(rows, keys, "key", null_aware=True), [(key,) for key in expected])
 
 
-def test_searches_follow_long_cycles_with_and_without_broadcast(spark, monkeypatch):
-    # Two searches exceed this size and one doesn't, so the join changes when the short search ends.
-    monkeypatch.setattr(graphs, "BROADCAST_BYTES", 80)
+def test_a_crowded_sieve_passes_every_listed_key(spark):
+    rows, keys = spark.range(1_000), spark.range(0, 1_000, 10)
+    sieve = Sieve(keys, words=2)
+    passed, stopped = ({row.id for row in part.collect()} for part in (sieve.passed(rows), sieve.stopped(rows)))
+    assert passed > set(range(0, 1_000, 10)) and stopped == set(range(1_000)) - passed != set()
+    assert_rows(without_keys(rows, keys), [(key,) for key in range(1_000) if key % 10])
+
+
+def test_components_of_a_shuffled_path_a_star_and_a_cycle(spark):
+    path = random.Random(2).sample(range(40), 40)
+    links = [*zip(path, path[1:]), *((99, leaf) for leaf in range(50, 99)), (100, 101), (101, 102), (102, 100), (7, 7)]
+    expected = [*((key, 0) for key in range(1, 40)), *((key, 50) for key in range(51, 100)), (101, 100), (102, 100)]
+    assert_rows(graphs.smallest_reachable(spark.createDataFrame(links, "a long, b long")), expected)
+
+
+def test_a_level_of_a_search_shuffles_neither_edges_nor_visited_nodes(spark):
+    pairs, frontier = spark.range(100).selectExpr("id AS node", "id + 1 AS target"), spark.range(3).toDF("node")
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        BucketedTable(pairs, ["node"]) as edges,
+        BucketedTable(frontier, ["node"]) as visited,
+    ):
+        reached = graphs.newly_reached(edges.read(), frontier, visited.read())
+        plan = physical_plan(reached)
+        assert_rows(reached, [(3,)])
+    assert (plan.count("Bucketed: true"), plan.count("Exchange")) == (2, 2)
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("backhaul_scratch")]
+
+
+def test_searches_follow_long_cycles(spark):
     edges = spark.range(20).selectExpr("id AS node", "(id + 1) % 20 AS target").union(spark.sql("SELECT 50L, 51L"))
     starts = spark.sql("SELECT * FROM VALUES ('ring', 3L), ('pair', 50L) AS t(search, node)")
     expected = [("ring", (3 + depth) % 20, depth) for depth in range(20)] + [("pair", 50, 0), ("pair", 51, 1)]
