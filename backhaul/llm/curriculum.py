@@ -11,9 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backhaul.functions.reuse import let
-from backhaul.llm.batches import spare_name
-from backhaul.operators.joins import lookup
+from backhaul.functions.reuse import let, spare_name
 from backhaul.operators.ordered import number_rows
 from backhaul.scratch import checkpoint
 

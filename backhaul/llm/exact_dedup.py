@@ -10,8 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.llm.sieve import Sieve
 from backhaul.operators.joins import lookup
+from backhaul.operators.sieve import Sieve
 from backhaul.scratch import checkpoint
 
 SALTS = 64

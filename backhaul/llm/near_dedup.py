@@ -2,9 +2,10 @@
 
 1. Each text is sketched. Texts with the same shingle set are linked at once, and one stands for them all.
 2. Sketches that agree in a whole band of registers share a bucket.
-3. Each bucket's members are compared with its smallest member only, which settles most buckets in linear time.
-4. In buckets that still span several classes, members whose own shingles rule out any link are set aside. The
-   rest are compared across classes, a growing number at a time, until no bucket is left.
+3. Each bucket's members are compared with its most central member only, which settles most buckets in linear time.
+4. The members of buckets that still span several classes are bucketed anew by their rarest shingles. This prefix
+   filter loses no link, and it empties a bucket of texts that only share a long passage.
+5. There, a growing number of members meets all other classes in each pass, until no bucket is left.
 
 A comparison first estimates the similarity from the sketches, and only a pair that may reach the threshold has its
 sets fetched. Shingles are held as 64-bit hashes. No bucket is ever cut short, so the only links that can be missed
@@ -18,22 +19,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backhaul.functions.reuse import with_computed
 from backhaul.llm import arrays
 from backhaul.llm.batches import add_columns, text_of
-from backhaul.llm.components import smallest_reachable
 from backhaul.llm.hyperminhash import Sketcher
-from backhaul.llm.sieve import Sieve, without_keys
+from backhaul.operators.graphs import smallest_reachable
 from backhaul.operators.joins import lookup
+from backhaul.operators.sieve import Sieve, without_keys
 from backhaul.scratch import materialize
 
 # A pair is dropped unverified only if its estimate is this many standard errors below the threshold.
 _ESTIMATE_MARGIN = 5.5
-_FIRST_PROBES = 16
-_PROBE_GROWTH = 16
+_FIRST_ANCHORS = 128
+_ANCHOR_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ class Similarity:
         return np.concatenate(sets), arrays.bounds_of([len(shingles) for shingles in sets])
 
     def sketch(self, texts: pa.Array) -> tuple:
-        """What finding candidates needs of each text: its set's size, a 128-bit digest of the set, and its band keys."""
+        """What finding candidates needs of each text: its set's size and 128-bit digest, and its band keys."""
         shingles, bounds = self.shingle_sets(texts)
         digests = [xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in zip(bounds, bounds[1:])]
         keys = self.sketcher.band_keys(self.sketcher.registers(shingles, bounds))
@@ -103,28 +104,39 @@ def _with_components(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return found.withColumn("component", F.coalesce("component", "id"))
 
 
-def _both_sides(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add the `facts` of each pair's `id`, and those of its `other_id` with the same prefix."""
-    others = facts.toDF(*(f"other_{name}" for name in facts.columns))
-    return lookup(lookup(pairs, facts, "id"), others, "other_id")
+def _confirm(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those pairs of ids that are linked. Only the profiles that a pair needs are shuffled."""
+    pairs = materialize(pairs.toDF("id", "other_id").distinct())
+    if pairs.isEmpty():
+        return pairs
+    own = Sieve(pairs.select("id")).passed(profiles)
+    others = Sieve(pairs.selectExpr("other_id AS id")).passed(profiles)
 
+    def with_both(rows: DataFrame, fact: str) -> DataFrame:
+        renamed = others.select("id", "size", fact).toDF("other_id", "other_size", f"other_{fact}")
+        return lookup(lookup(rows, renamed, "other_id"), own.select("id", "size", fact), "id")
 
-def _confirm(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those pairs of ids that are linked."""
-    distinct = pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns)).toDF("id", "other_id").distinct()
     may_link = F.arrow_udf(lambda *columns: similarity.may_link(*columns), "boolean")
-    sketched = _both_sides(distinct, profiles.select("id", "size", "registers"))
-    likely = sketched.where(may_link("registers", "other_registers", "size", "other_size")).select("id", "other_id")
-    full = _both_sides(likely, profiles.select("id", "size", "shingles"))
+    likely = with_both(pairs, "registers").where(may_link("registers", "other_registers", "size", "other_size"))
+    full = with_both(likely.select("id", "other_id"), "shingles")
     counted = with_computed(full, "shared", F.size(F.array_intersect("shingles", "other_shingles")))
-    return counted.where(similarity.is_reached(*map(F.col, ("shared", "size", "other_size")))).select("id", "other_id")
+    is_link = similarity.is_reached(*map(F.col, ("shared", "size", "other_size")))
+    return materialize(counted.where(is_link).select("id", "other_id"))
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The `bucket`, `id` and `size` of every sketch in a bucket that holds more than one."""
+    """The `bucket`, `id` and `size` of every sketch in a bucket that holds more than one, and the bucket's `count`."""
     entries = sketches.select(F.explode("bands").alias("bucket"), "id", "size")
-    shared = materialize(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return materialize(lookup(Sieve(shared).passed(entries), shared, "bucket", "left_semi"))
+    shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
+    return materialize(lookup(Sieve(shared.select("bucket")).passed(entries), shared, "bucket"))
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """Each member's `id` with the `leader` of its bucket: the member whose buckets are fullest, so the most central."""
+    centrality = members.groupBy("id").agg(F.sum("count").alias("centrality"))
+    leader = F.max(F.struct("centrality", "id"))["id"].alias("leader")
+    leaders = lookup(members, centrality, "id").groupBy("bucket").agg(leader)
+    return materialize(lookup(members, leaders, "bucket").where("id != leader"))
 
 
 def _profiles(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -134,34 +146,61 @@ def _profiles(texts: DataFrame, members: DataFrame, similarity: Similarity) -> D
     return materialize(add_columns(wanted, text_of("text"), schema, similarity.profile).drop("text"))
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components.
+def _spans_components() -> Column:
+    return F.min("component") < F.max("component")
 
-    Adds each bucket's `main` component, its number of `outsiders` to that one, and its `smallest` set size.
-    """
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("rows"), F.min("size").alias("size"))
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("rows", "component"))["component"].alias("main"),
-        (F.sum("rows") - F.max("rows")).alias("outsiders"),
-        F.min("size").alias("smallest"),
-    )
-    return materialize(lookup(members.drop("main", "outsiders", "smallest"), buckets.where("outsiders > 0"), "bucket"))
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of the buckets that span several components, each with its bucket's `count`."""
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("count"), _spans_components().alias("mixed"))
+    return materialize(lookup(members.drop("count"), buckets.where("mixed").drop("mixed"), "bucket"))
 
-def _with_sharable(members: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add `sharable`, a bound on the shingles that each member has in common with members of other components.
 
-    This is what empties a bucket of texts that only share a long passage.
+def _prefix_buckets(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Buckets in which every two linked members of different components meet (Xiao, Wang, Lin and Yu, 2008).
+
+    Shingles that the same texts hold form one bucket, and buckets are ordered from rare to common. Two texts that
+    first meet in a bucket share at most the shingles that are `remaining` from there on.
     """
-    sets = lookup(profiles, members.select("id", "component").distinct(), "id")
-    holders = sets.select("id", "component", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    private = holders.agg(F.min("component"), F.max("component"), F.min("id"), F.max("id"))
-    private = private.toDF("shingle", "low", "high", "first", "last").where("low = high")
-    # Counting a private shingle for two of its holders at most needs no join, and can only loosen the bound.
-    by_holders = private.groupBy("first", "last").count()
-    own = by_holders.selectExpr("explode(array_distinct(array(first, last))) AS id", "-count AS size")
-    sharable = own.union(profiles.select("id", "size")).groupBy("id").agg(F.sum("size").alias("sharable"))
-    return lookup(members, sharable, "id")
+    ids = members.select("id", "component").distinct()
+    sets = lookup(Sieve(ids.select("id")).passed(profiles), ids, "id")
+    entries = sets.select("id", "size", "component", F.explode("shingles").alias("shingle"))
+    shingles = entries.groupBy("shingle").agg(F.count("*"), F.bit_xor(F.xxhash64("id")), _spans_components())
+    contested = shingles.toDF("shingle", "holders", "bucket", "mixed").where("mixed")
+    parts = lookup(entries, contested, "shingle").groupBy("id", "size", "component", "holders", "bucket").count()
+    remaining = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("holders"), "bucket"))
+    placed = parts.select("bucket", "id", "size", "component", remaining.alias("remaining"))
+    prefixes = materialize(placed.where(similarity.is_reached(*map(F.col, ("remaining", "size", "remaining")))))
+    sized = lookup(prefixes, prefixes.groupBy("bucket").agg(F.min("size").alias("smallest")), "bucket")
+    return sized.where(similarity.is_reached(*map(F.col, ("remaining", "size", "smallest")))).drop("smallest")
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes after further links. Only the graph between whole classes has to be searched."""
+    one_end = _with_components(links, classes).selectExpr("other_id AS id", "component AS other")
+    merges = smallest_reachable(_with_components(one_end, classes).select("component", "other"))
+    moved = lookup(classes, merges.toDF("component", "merged"), "component", "left")
+    return materialize(moved.selectExpr("id", "coalesce(merged, component) AS component").union(merges))
+
+
+def _settle(members: DataFrame, classes: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Extend `classes` by every link between members of an unsettled bucket."""
+    members, anchors = _prefix_buckets(members, profiles, similarity), _FIRST_ANCHORS
+    while not (members := _unsettled(members)).isEmpty():
+        # About so many members of each bucket meet all its other components, and then leave it.
+        is_anchor = F.pmod(F.xxhash64("id", F.lit(anchors)), F.lit(2**40)) / 2**40 * F.col("count") < anchors
+        chosen = members.where(is_anchor).select("bucket", F.struct("*").alias("anchor"))
+        pairs = lookup(members, chosen, "bucket").where(
+            (F.col("component") != F.col("anchor.component"))
+            & (~is_anchor | (F.col("id") < F.col("anchor.id")))
+            & similarity.is_reached(F.least("remaining", "anchor.remaining"), F.col("size"), F.col("anchor.size"))
+        )
+        links = _confirm(pairs.select("id", "anchor.id"), profiles, similarity)
+        members, anchors = members.where(~is_anchor), anchors * _ANCHOR_GROWTH
+        if not links.isEmpty():
+            classes = _merged(classes, links)
+            members = _with_components(members, classes)
+    return classes
 
 
 def _classes(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -176,32 +215,12 @@ def _classes(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> D
     )
     profiles = _profiles(texts, members, similarity)
 
-    leaders = members.groupBy("bucket").agg(F.min(F.struct("size", "id"))["id"].alias("leader"))
-    stars = lookup(members, leaders, "bucket").where("id != leader").select("id", "leader")
-    classes = smallest_reachable(_confirm(stars, profiles, similarity).union(copies.select("id", "first")))
-    members = _unsettled(_with_components(members, classes))
-    if members.isEmpty():
-        return classes
-
-    members, probes = materialize(_with_sharable(members, profiles)), _FIRST_PROBES
-    while True:
-        best_partner = F.greatest("sharable", "smallest")
-        members = _unsettled(members.where(similarity.is_reached(F.col("sharable"), F.col("size"), best_partner)))
-        if members.isEmpty():
-            return classes
-        # About `probes` outsiders of each bucket meet all its other components, and then leave it.
-        draw = F.pmod(F.xxhash64("id", F.lit(probes)), F.lit(2**40)) / 2**40
-        is_probe = (F.col("component") != F.col("main")) & (draw * F.col("outsiders") < probes)
-        probing = members.where(is_probe).select("bucket", F.struct("id", "component", "size", "sharable").alias("probe"))
-        pairs = lookup(members, probing, "bucket").where(
-            (F.col("component") != F.col("probe.component"))
-            & similarity.is_reached(F.least("sharable", "probe.sharable"), F.col("size"), F.col("probe.size"))
-        )
-        links = materialize(_confirm(pairs.selectExpr("id", "probe.id AS other_id"), profiles, similarity))
-        members, probes = members.where(~is_probe), probes * _PROBE_GROWTH
-        if not links.isEmpty():
-            classes = smallest_reachable(classes.union(links))
-            members = _with_components(members, classes)
+    # A leader has met its whole bucket, so only the others stay in it.
+    led = _stars(members)
+    links = _confirm(led.select("id", "leader"), profiles, similarity)
+    classes = smallest_reachable(links.union(copies.select("id", "first")))
+    members = _unsettled(_with_components(led.drop("leader"), classes))
+    return classes if members.isEmpty() else _settle(members, classes, profiles, similarity)
 
 
 def _sketch_and_classify(docs: DataFrame, id_col: str, text_col: str, similarity: Similarity) -> tuple[DataFrame, ...]:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backhaul.llm.batches import spare_name
+from backhaul.functions.reuse import spare_name
 from backhaul.operators.joins import lookup
 from backhaul.scratch import checkpoint, materialize
 
@@ -106,7 +106,8 @@ def _merge_similar(branches: DataFrame, settings: TreeSettings) -> DataFrame:
         branches.withColumn("opens", F.when(is_similar, 0).otherwise(1))
         .withColumn("cluster", F.sum("opens").over(line))
         .withColumn("names", names)
-        .selectExpr("host", "template", "branch", "if(size(names) > 1, '{' || array_join(names, '|') || '}', branch) AS name")
+        .withColumn("name", F.expr("if(size(names) > 1, '{' || array_join(names, '|') || '}', branch)"))
+        .select("host", "template", "branch", "name")
     )
 
 
