@@ -32,6 +32,13 @@ def changes(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def recurs(keys: np.ndarray) -> np.ndarray:
+    """Whether each key has occurred before."""
+    # Dictionary codes are handed out in order of first appearance.
+    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
+    return ~changes(np.maximum.accumulate(codes))
+
+
 def run_starts(opens: np.ndarray) -> np.ndarray:
     """For each position, the nearest one at or before it where `opens` is true."""
     return np.maximum.accumulate(np.where(opens, np.arange(len(opens)), 0))

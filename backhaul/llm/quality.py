@@ -37,20 +37,13 @@ def _categories(distinct: pa.Array, hashes: np.ndarray) -> list[tuple[np.ndarray
     ]
 
 
-def _recurs(keys: np.ndarray) -> np.ndarray:
-    """Whether each key has occurred before."""
-    # Dictionary codes are handed out in order of first appearance.
-    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-    return ~arrays.changes(np.maximum.accumulate(codes))
-
-
 def _repetitions(hashes: np.ndarray, text: np.ndarray, passage: np.ndarray) -> list[np.ndarray]:
     """Whether each word repeats the one before it, one of its passage, or three words in a row of its text."""
     in_text = arrays.mix(hashes + text.astype(np.uint64))
     phrase = np.arange(len(hashes), dtype=np.uint64)
     triple = arrays.mix(arrays.mix(in_text[:-2] + hashes[1:-1]) + hashes[2:])
     phrase[2:] = np.where(text[2:] == text[:-2], triple, phrase[2:])
-    return [~arrays.changes(in_text), _recurs(hashes + passage.astype(np.uint64)), _recurs(phrase)]
+    return [~arrays.changes(in_text), arrays.recurs(hashes + passage.astype(np.uint64)), arrays.recurs(phrase)]
 
 
 def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

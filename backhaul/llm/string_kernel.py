@@ -1,7 +1,8 @@
 """The gap-weighted subsequence kernel on short strings (Lodhi et al., 2002).
 
 Two strings are alike if they share subsequences. An occurrence counts less for every character that it skips, so a
-string stays close to itself when characters are put into it or left out.
+string stays close to itself when characters are put into it or left out. Only the tightest occurrence of a
+subsequence counts, so repeating one adds nothing.
 """
 
 from collections.abc import Iterator
@@ -24,9 +25,8 @@ DEGREE = 2
 HASH_BITS = 22
 
 _BLOCK_STRINGS = 2**10
-_PATTERNS = [
-    (0, *later) for later in combinations(range(1, SUBSEQUENCE_LENGTH + MAX_SKIPS), SUBSEQUENCE_LENGTH - 1)
-]
+_LATER_PLACES = combinations(range(1, SUBSEQUENCE_LENGTH + MAX_SKIPS), SUBSEQUENCE_LENGTH - 1)
+_PATTERNS = sorted(((0, *later) for later in _LATER_PLACES), key=max)
 _SPANS = np.array([pattern[-1] for pattern in _PATTERNS])
 _DECAYS = GAP_DECAY ** (_SPANS + 1 - SUBSEQUENCE_LENGTH)
 
@@ -35,8 +35,8 @@ _DECAYS = GAP_DECAY ** (_SPANS + 1 - SUBSEQUENCE_LENGTH)
 class Occurrences:
     """The subsequences of consecutive `strings`, as patterns of skips by starting places. 0 marks one that runs over.
 
-    `string` says which of the strings each place is in, and `scale` gives every string a unit vector, unless it
-    repeats a subsequence.
+    `string` says which of the strings each place is in, and `scale` gives every string a unit vector, or a shorter
+    one if it repeats a subsequence.
     """
 
     strings: slice
@@ -45,11 +45,12 @@ class Occurrences:
     scale: np.ndarray
 
     def where(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The string, subsequence and weight of each occurrence for which `wanted` is true."""
+        """The string, subsequence and weight of the tightest occurrences for which `wanted` is true."""
         found = np.flatnonzero(wanted)
-        pattern = found // len(self.string)
+        pattern, subsequence = found // len(self.string), self.subsequence.take(found)
         string = self.string[found - pattern * len(self.string)]
-        return string, self.subsequence.take(found), _DECAYS[pattern] * self.scale[string]
+        first = np.flatnonzero(~arrays.recurs(string << HASH_BITS | subsequence))
+        return string[first], subsequence[first], _DECAYS[pattern[first]] * self.scale[string[first]]
 
 
 def occurrences(strings: pa.Array) -> Iterator[Occurrences]:

@@ -225,7 +225,8 @@ def _fit_machine(sentences: Sentences, from_toxic: np.ndarray, landmarks: int, c
 
     machine, clean = SentenceMachine(basis, 1.0 * (np.arange(len(basis)) < len(suspects)), 0.0), np.zeros(0, np.int64)
     for _ in range(_PASSES):
-        clean = np.union1d(clean, _highest(machine.margins(sentences), np.flatnonzero(~from_toxic), _SENTENCES_PER_PASS))
+        hardest = _highest(machine.margins(sentences), np.flatnonzero(~from_toxic), _SENTENCES_PER_PASS)
+        clean = np.union1d(clean, hardest)
         points = np.vstack((positives, sentences.kernel(clean, basis))) @ projection
         weights, bias = fit_linear_svm(points, np.arange(len(points)) < len(positives), cost)
         machine = SentenceMachine(basis, projection @ weights, bias)
