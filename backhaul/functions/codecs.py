@@ -1,40 +1,28 @@
-"""Compression and character sets. Damaged input gives null and never an error.
+"""Compression and character sets. In a column, damaged input gives null and never an error.
 
 Spark has no expression for gzip or for strict GBK, so those run in Python over Arrow batches. Pass null for the
 rows that don't need one, and their bytes stay in the JVM.
 """
 
-import gzip
+import hashlib
 import io
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from backhaul.functions.pieces import BLOCK_BYTES, in_bounded_batches
 from backhaul.functions.text import ascii_lower
 
 # A Spark value cannot hold 2 GiB, and its row needs room as well.
 MAX_VALUE_BYTES = 2**30
-BATCH_BYTES = 64 * 2**20
 
 _WINDOW_BITS = {"gzip": zlib.MAX_WBITS | 16, "deflate": zlib.MAX_WBITS}
 
 
-def in_bounded_batches(values: Iterable[bytes | None]) -> Iterator[pa.Array]:
-    """Return values to Spark about `BATCH_BYTES` at a time, for results that are far larger than their input."""
-    batch, size = [], 0
-    for value in values:
-        batch.append(value)
-        size += len(value or b"")
-        if size >= BATCH_BYTES:
-            yield pa.array(batch, pa.binary())
-            batch, size = [], 0
-    if batch:
-        yield pa.array(batch, pa.binary())
-
-
 def _convert_bytes(content: Column, convert: Callable[[bytes], bytes]) -> Column:
     def attempt(value: bytes | None) -> bytes | None:
         try:
@@ -49,42 +37,64 @@ def _convert_bytes(content: Column, convert: Callable[[bytes], bytes]) -> Column
     return converted(content)
 
 
-def gzip_bytes(content: Column) -> Column:
-    """A gzip archive without a timestamp, so equal content gives equal bytes."""
-    return _convert_bytes(content, lambda data: gzip.compress(data, compresslevel=6, mtime=0))
+def gzip_blocks(source: BinaryIO) -> Iterator[bytes]:
+    """A gzip archive of a file, a block at a time. It has no timestamp, so equal content gives equal bytes."""
+    stream = zlib.compressobj(6, wbits=_WINDOW_BITS["gzip"])
+    while block := source.read(BLOCK_BYTES):
+        yield stream.compress(block)
+    yield stream.flush()
 
 
-def _unpack(data: bytes | None, encoding: str | None) -> bytes | None:
-    if data is None:
-        return None
-    source, stream, content = io.BytesIO(data), zlib.decompressobj(_WINDOW_BITS[encoding]), bytearray()
-    while block := stream.unused_data or source.read(2**16):
-        if len(content) > MAX_VALUE_BYTES or (stream.eof and encoding != "gzip"):
-            return None
+def unpacked_blocks(source: BinaryIO, encoding: str = "gzip") -> Iterator[bytes]:
+    """The content of a compressed file of any size, at most `BLOCK_BYTES` at a time.
+
+    Raises `zlib.error` unless the file is one or more complete 'gzip' members, or one 'deflate' stream, and no more.
+    """
+    stream, packed = zlib.decompressobj(_WINDOW_BITS[encoding]), b""
+    while packed := packed or source.read(2**16):
+        if stream.eof and encoding != "gzip":
+            raise zlib.error("Other bytes follow the compressed data")
         if stream.eof:
             stream = zlib.decompressobj(_WINDOW_BITS[encoding])
-        try:
-            content += stream.decompress(block)
-        except zlib.error:
-            return None
-    return bytes(content) if stream.eof else None
+        yield stream.decompress(packed, BLOCK_BYTES)
+        packed = stream.unused_data if stream.eof else stream.unconsumed_tail
+    if not stream.eof:
+        raise zlib.error("The compressed data is cut short")
+
+
+def size_and_md5(blocks: Iterable[bytes]) -> tuple[int, str]:
+    size, digest = 0, hashlib.md5(usedforsecurity=False)
+    for block in blocks:
+        size += len(block)
+        digest.update(block)
+    return size, digest.hexdigest()
+
+
+def _unpack(data: bytes | None, encoding: str | None) -> tuple[bytes | None, bool]:
+    content = bytearray()
+    try:
+        for block in () if data is None else unpacked_blocks(io.BytesIO(data), encoding):
+            if len(content) <= MAX_VALUE_BYTES:
+                content += block
+    except zlib.error:
+        return None, False
+    too_large = len(content) > MAX_VALUE_BYTES
+    return None if data is None or too_large else bytes(content), too_large
 
 
 def decompress(packed: Column, encoding: Column) -> Column:
-    """The content of one or more complete 'gzip' members, or of one 'deflate' stream, that nothing else follows."""
+    """A struct of the `content` of `unpacked_blocks`, and whether that is null only since it is `too_large` a value."""
+    result = pa.struct({"content": pa.binary(), "too_large": pa.bool_()})
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("content binary, too_large boolean")
     def unpacked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for values, encodings in batches:
-            yield from in_bounded_batches(map(_unpack, values.to_pylist(), encodings.to_pylist()))
+            for rows in in_bounded_batches(map(_unpack, values.to_pylist(), encodings.to_pylist())):
+                yield pa.array(rows, result)
 
     return unpacked(F.when(encoding.isin(*_WINDOW_BITS), packed), encoding)
 
 
-def gunzip_bytes(archive: Column) -> Column:
-    return decompress(archive, F.lit("gzip"))
-
-
 def known_charset(declared: Column) -> Column:
     """'utf-8' or 'gbk' for a declared name in any case, with UTF-8 as the default; null for other charsets."""
     name = ascii_lower(F.coalesce(declared, F.lit("utf-8")))

@@ -3,11 +3,15 @@
 Spark's own getters convert freely, so that the text "20" would pass for a number. These give null instead.
 """
 
+import json
+import sys
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -17,9 +21,15 @@ from pyspark.sql.types import (
     LongType,
     StringType,
     StructType,
+    VariantType,
 )
+from pyspark.sql.variant_utils import VariantBuilder
 
-from backhaul.functions.reuse import let
+from backhaul.functions import json_text
+from backhaul.functions.reuse import let, with_computed
+
+# No schema reaches this deep, as Spark cannot nest expressions so far. What lies below is checked, but not typed.
+_TYPED_DEPTH = 200
 
 # The variant types that may stand for each scalar column type.
 _VARIANT_TYPES = {
@@ -31,13 +41,8 @@ _VARIANT_TYPES = {
 }
 
 
-def allow_repeated_fields(spark: SparkSession) -> None:
-    """Make the session's JSON parser keep a repeated field's last value instead of rejecting the text."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def parse_json(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value, else null. See `allow_repeated_fields`.
+def _parse_in_jvm(text: Column) -> Column:
+    """The variant of a text that is exactly one JSON value within the built-in parser's limits, else null.
 
     The built-in ignores whatever follows a complete value. So the text is parsed as the first element of an
     array, and it is valid only if the second element is the checksum that was put there.
@@ -52,6 +57,43 @@ def parse_json(text: Column) -> Column:
     )
 
 
+class _WideBuilder(VariantBuilder):
+    """Uses the format's four-byte offsets throughout, where PySpark's builder stops at three, or 16 MiB."""
+
+    def _get_integer_size(self, value: int) -> int:
+        return 4
+
+
+def _parse_in_python(text: bytes | None) -> dict | None:
+    if text is None:
+        return None
+    try:
+        shallow = json_text.upper_levels(text.decode(errors="replace"), _TYPED_DEPTH)
+    except ValueError:
+        return None
+    try:
+        value, metadata = _WideBuilder(sys.maxsize).build(shallow)
+    except UnicodeError:
+        # As in the JVM, an escape for half a surrogate pair is read as '?'.
+        return _parse_in_python(json.dumps(json.loads(shallow), ensure_ascii=False).encode(errors="replace"))
+    return {"value": value, "metadata": metadata}
+
+
+def with_parsed(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the column `name`: the variant of a text that is exactly one JSON value, else null.
+
+    The JVM parses nearly every text, but it also rejects valid ones that are very deep, hold a very long string or
+    number, or repeat a field. So only the texts that it rejects go to Python, where a field's last value counts.
+    """
+
+    @F.arrow_udf(VariantType())
+    def second_opinion(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_parse_in_python, texts.to_numpy(zero_copy_only=False)), to_arrow_type(VariantType()))
+
+    rejected = F.when(F.col(name).isNull(), text.cast("binary"))
+    return with_computed(rows, name, _parse_in_jvm(text)).withColumn(name, F.coalesce(name, second_opinion(rejected)))
+
+
 def is_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "struct<>").isNotNull()
 

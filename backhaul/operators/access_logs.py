@@ -1,12 +1,16 @@
 """Write and read access log lines in the combined format."""
 
+import zlib
+from collections.abc import Iterable, Iterator
 from string import Formatter
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.functions.codecs import decode_utf8, gunzip_bytes
+from backhaul.functions.codecs import unpacked_blocks
 from backhaul.functions.labels import first_true
+from backhaul.functions.pieces import BLOCK_BYTES, all_or_nothing
 from backhaul.functions.reuse import with_computed
 from backhaul.functions.times import time_of_day
 
@@ -15,6 +19,8 @@ COMBINED_FORMAT = (
     '{status} {bytes_sent} "{referer}" "{user_agent}"'
 )
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+LOG_ENDINGS = (".log", ".log.gz")
+LOG_BLOCKS = "first_line int, text string"
 
 _WORD = "([^ ]++)"
 _QUOTED = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
@@ -50,22 +56,41 @@ def log_lines(requests: DataFrame) -> DataFrame:
     return requests.select(F.replace(day.cast("string"), F.lit("-")).alias("log_day"), line.alias("line"))
 
 
-def _file_lines(files: DataFrame) -> DataFrame:
-    """The numbered, non-empty lines of plain and compressed logs. An undecodable file gives one null line."""
-    path, content = F.col("file_path"), F.col("content")
-    compressed = path.endswith(".log.gz")
-    logs = files.where(compressed | path.endswith(".log"))
-    text = decode_utf8(F.when(compressed, gunzip_bytes(F.when(compressed, content))).otherwise(content))
-    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
-    numbered = logs.select("file_id", F.posexplode_outer(lines).alias("index", "line"))
-    return numbered.where("line IS DISTINCT FROM ''").selectExpr("file_id", "index + 1 AS line_no", "line")
+def _line_blocks(file: BinaryIO, compressed: bool) -> Iterator[tuple[int, str]]:
+    file.seek(0)
+    first_line, pending = 1, bytearray()
+    for block in unpacked_blocks(file) if compressed else iter(lambda: file.read(BLOCK_BYTES), b""):
+        whole, line_end, rest = block.rpartition(b"\n")
+        if line_end:
+            yield first_line, (pending + whole + line_end).decode()
+            first_line += block.count(line_end)
+            pending.clear()
+        pending += rest
+    yield first_line, pending.decode()
 
 
-def parse_log_files(files: DataFrame) -> DataFrame:
-    """One typed request per line of files with content. Where that fails, `reason` says why and `line` is kept."""
+def log_blocks(file_id: int, path: str, file: BinaryIO) -> Iterable[tuple]:
+    """A plain or compressed log of any size as `LOG_BLOCKS` of whole lines. An undecodable one gives just nulls."""
+    if not path.endswith(LOG_ENDINGS):
+        return []
+    try:
+        return all_or_nothing(lambda: _line_blocks(file, path.endswith(".gz")), held=16)
+    except (zlib.error, UnicodeError):
+        return [(None, None)]
+
+
+def _lines(blocks: DataFrame) -> DataFrame:
+    """The numbered, non-empty lines. An undecodable file gives one null line."""
+    lines = F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n")
+    numbered = blocks.select("file_id", "first_line", F.posexplode_outer(lines).alias("index", "line"))
+    return numbered.where("line IS DISTINCT FROM ''").selectExpr("file_id", "first_line + index AS line_no", "line")
+
+
+def parse_log_blocks(blocks: DataFrame) -> DataFrame:
+    """One typed request per line of `log_blocks`. Where that fails, `reason` says why and `line` is kept."""
     # One match per line: its groups are joined with line feeds, which no line holds, and split again.
     joined = F.regexp_replace("line", _LINE, "\n".join(f"${number}" for number in range(1, len(_GROUPS) + 1)))
-    rows = with_computed(_file_lines(files), "groups", F.split(joined, "\n"))
+    rows = with_computed(_lines(blocks), "groups", F.split(joined, "\n"))
     group = {name: F.get("groups", index) for index, name in enumerate(_GROUPS)}
 
     year, day, hour, minute, second, zone = (

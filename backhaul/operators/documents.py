@@ -14,20 +14,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, StringType, StructField, StructType
 
-from backhaul.functions import json_values
-from backhaul.functions.labels import all_true
-from backhaul.functions.reuse import let, with_computed
+from backhaul.functions import json_text, json_values
+from backhaul.functions.labels import all_true, first_true
+from backhaul.functions.reuse import with_computed
+from backhaul.operators.changes import generate_ids
+from backhaul.operators.joins import union_all
 from backhaul.scratch import checkpoint
 
 _VALUE_TYPES = {bool: BooleanType(), int: DoubleType(), float: DoubleType(), str: StringType()}
 _JSON_TYPES = {bool: "boolean", float: "number", str: "string", type(None): "null", list: "array", dict: "object"}
+_TYPES_BY_OPENING = {"t": "boolean", "f": "boolean", '"': "string", "n": "null", "[": "array", "{": "object"}
 
 
 def parse(collection: DataFrame, text: str = "doc") -> DataFrame:
     """Add `parsed`: the row's document as a variant, or null if its text is no JSON object."""
-    json_values.allow_repeated_fields(collection.sparkSession)
-    parsed = let(json_values.parse_json(F.col(text)), lambda value: F.when(json_values.is_object(value), value))
-    return with_computed(collection, "parsed", parsed)
+    rows, value = json_values.with_parsed(collection, "parsed", F.col(text)), F.col("parsed")
+    return with_computed(rows, "parsed", F.when(json_values.is_object(value), value))
 
 
 def documents(collection: DataFrame) -> DataFrame:
@@ -112,15 +114,41 @@ def find(parsed: DataFrame, filters: Mapping[str, Column], required: bool = Fals
     return joined.selectExpr("filter_name", "doc_id", "match_count", "doc_id = first_id AS is_first")
 
 
-def first_match(collection: DataFrame, condition: Column) -> int | None:
-    """The lowest `doc_id` among the documents that match."""
-    return documents(collection).where(condition).agg(F.min("doc_id")).first()[0]
+def first_match(collection: DataFrame, condition: Column) -> tuple[int | None, str | None]:
+    """The id and text of the document with the lowest `doc_id` among those that match."""
+    return tuple(documents(collection).where(condition).agg(F.min("doc_id"), F.min_by("doc", "doc_id")).first())
 
 
-def with_fields_set(text: Column, values: Mapping[str, object]) -> Column:
-    """A document's text with the given top-level fields set or added. Other fields keep their values."""
-    kept = F.map_filter(json_values.fields(json_values.parse_json(text)), lambda name, _: ~name.isin(*values))
-    return F.to_json(F.map_concat(kept, json_values.fields(F.parse_json(F.lit(json.dumps(dict(values)))))))
+def insert(
+    collection: DataFrame, batch: DataFrame, defaults: Mapping[str, object], required: Sequence[str] = ()
+) -> DataFrame:
+    """The collection followed by the batch, whose documents get the next ids in the order of their `source_id`.
+
+    Absent top-level fields of `defaults` are spliced into a document's text, which otherwise stays as it is, and
+    are named in `defaulted`. A row that is no document, or still lacks a `required` field, has a `reason` and no id.
+    """
+    absent = {name: Field(name).value.isNull() for name in sorted({*defaults, *required})}
+    faults = {"not_a_json_object": F.col("parsed").isNull()}
+    faults |= {f"missing_{name}": absent[name] for name in required if name not in defaults}
+    members = (
+        F.when(absent[name], json.dumps({name: value}, ensure_ascii=False, allow_nan=False)[1:-1])
+        for name, value in defaults.items()
+    )
+    names = (F.when(is_absent, name) for name, is_absent in absent.items() if name in defaults)
+    screened = checkpoint(
+        parse(batch).select(
+            F.col("doc_id").alias("source_id"),
+            F.concat_ws(",", *names).alias("defaulted"),
+            F.concat_ws(",", *members).alias("members"),
+            "doc",
+            first_true(faults).alias("reason"),
+        )
+    )
+    rest = F.substr("doc", F.instr("doc", "{") + 1)
+    comma = F.when((F.col("members") == "") | rest.rlike(r"\A\s*+\}"), "").otherwise(",")
+    completed = screened.where("reason IS NULL").withColumn("doc", F.concat(F.lit("{"), "members", comma, rest))
+    rejected = screened.where("reason IS NOT NULL").drop("defaulted")
+    return union_all([collection, generate_ids(completed, "doc_id", "source_id", collection), rejected]).drop("members")
 
 
 def narrow_schema(schema: StructType, paths: Sequence[str]) -> StructType:
@@ -146,11 +174,25 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def _deep_paths_and_types(text: str) -> list[tuple[str, str]]:
+    """Like `_paths_and_types`, by a slower parser that does not recurse."""
+    try:
+        *found, (_, outermost) = (
+            ("".join("[]" if name is None else f".{name}" for name in path)[1:], text[start])
+            for path, start, _ in json_text.walk(text)
+        )
+    except ValueError:
+        return []
+    return [(path, _TYPES_BY_OPENING.get(opening, "number")) for path, opening in found if outermost == "{"]
+
+
 def _paths_and_types(text: str) -> list[tuple[str, str]]:
     """The path and JSON type of every value in a document, at any depth."""
     try:
         document = json.loads(text, parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+    except RecursionError:
+        return _deep_paths_and_types(text)
+    except ValueError:
         return []
     pending, found = list(document.items()) if isinstance(document, dict) else [], []
     while pending:

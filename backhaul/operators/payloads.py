@@ -18,21 +18,23 @@ MULTIPART = "multipart/form-data"
 def decode_bodies(requests: DataFrame, field: str) -> DataFrame:
     """Add `media_type`, `body_text` and the body's value of `field`, or the first stage that fails as `error`.
 
-    The stages are 'encoding', 'charset', 'type' and 'syntax'. For plain text, the value is the whole text.
+    The stages are 'encoding', 'charset', 'type' and 'syntax'. For plain text, the value is the whole text. An intact
+    body that unpacks to more than a Spark value can hold has the error 'too_large'.
     """
-    json_values.allow_repeated_fields(requests.sparkSession)
     body, text, media_type = F.col("body"), F.col("_text"), F.col("media_type")
     encoding = ascii_lower(F.coalesce("content_encoding", F.lit("identity")))
-    plain = F.when(encoding == "identity", body).otherwise(codecs.decompress(body, encoding))
+    plain = F.when(encoding == "identity", body).otherwise(F.col("_unpacked.content"))
     charset = codecs.known_charset(mime.parameter(F.col("content_type"), "charset"))
     decoded = (
         with_computed(requests, "_charset", charset)
+        .withColumn("_unpacked", codecs.decompress(body, encoding))
         .withColumns({"media_type": mime.media_type(F.col("content_type")), "_plain": plain})
         .withColumn("_text", codecs.decode(F.col("_plain"), F.col("_charset")))
-        .withColumn("_json", F.when(media_type == JSON, json_values.parse_json(text)))
     )
+    decoded = json_values.with_parsed(decoded, "_json", F.when(media_type == JSON, text))
     error = first_true(
         {
+            "too_large": F.col("_unpacked.too_large"),
             "encoding": F.col("_plain").isNull(),
             "charset": text.isNull(),
             "type": ~media_type.isin(TEXT, JSON, FORM).eqNullSafe(True),

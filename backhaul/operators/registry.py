@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from backhaul.functions import json_values
-from backhaul.functions.reuse import let
 from backhaul.functions.times import duration, time_cell
 from backhaul.operators import ordered
 from backhaul.operators.joins import lookup, union_all
@@ -79,10 +78,12 @@ def live_instances(
 
 def answer_lookups(events: DataFrame, lease_seconds: float = LEASE_SECONDS) -> DataFrame:
     """Each lookup's live instances, with the host and port of their last put."""
-    json_values.allow_repeated_fields(events.sparkSession)
-    address = let(json_values.parse_json(F.col("entry_value")), lambda value: json_values.conform(value, _ADDRESS))
-    registered = F.when(F.col("op") == "put", F.struct(address.alias("address")))
-    live = live_instances(instance_events(events), service_lookups(events), lease_seconds, registered)
+    own = instance_events(events)
+    puts = json_values.with_parsed(own.where("op = 'put'"), "parsed", F.col("entry_value"))
+    registered = F.struct(json_values.conform(F.col("parsed"), _ADDRESS).alias("address"))
+    puts = checkpoint(puts.withColumn("registered", registered).drop("parsed", "entry_value"))
+    described = union_all([puts, own.where("op != 'put'")])
+    live = live_instances(described, service_lookups(events), lease_seconds, F.col("registered"))
     return live.selectExpr("seq AS lookup_seq", "instance", "service", "details.address.host", "details.address.port")
 
 

@@ -1,25 +1,26 @@
 """Load, search, change and reshape the collection of people."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backhaul.functions import json_values
+from backhaul.functions import json_text, json_values
 from backhaul.operators import documents
 from backhaul.operators.changes import delete_where, update_where
 from backhaul.operators.documents import Field
 from backhaul.operators.finders import find_by
 from backhaul.plans import job
 from backhaul.scratch import checkpoint, output_folder
-from backhaul.sources.outputs import publish, publish_screened, report
-from backhaul.sources.tables import read_table, spread
+from backhaul.sources.outputs import accepted, publish, publish_screened, report
+from backhaul.sources.tables import SCHEMAS, read_table, spread, table_path
 from backhaul.sources.text import read_json_lines
 
 PERSON = "name string, age double, phone string, hobbies array<string>"
+PERSON_DEFAULTS = {"name": "bbb", "hobbies": []}
 TEACHER = """
     id string, name string, age int, subject array<string>,
     students array<struct<id:string, name:string, sex:boolean, age:int>>"""
@@ -74,6 +75,34 @@ def load_person_documents(
     return publish_screened(typed, f"{output_folder(spark, out_dir)}/people", "reason").drop("doc", "reason", "verdict")
 
 
+@job
+def insert_documents(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    collection: str = "person_docs",
+    batch: str = "person_docs",
+    defaults: Mapping[str, object] = PERSON_DEFAULTS,
+    required: tuple[str, ...] = (),
+) -> DataFrame:
+    """Append the documents of the table `batch` to the table `collection`, with generated ids and defaults.
+
+    They get the next ids in the order of their own, which stay as `source_id`. `defaulted` names the absent fields
+    that were filled in; all other text is kept. A row that is no JSON object, or lacks a `required` field, is set
+    aside and uses no id. The whole collection is written anew and returned, so a rerun inserts nothing twice.
+    """
+    out_dir = output_folder(spark, out_dir)
+    reader = spark.read.schema(SCHEMAS["person_docs"])
+    old, new = (reader.parquet(table_path(data_dir, name)) for name in (collection, batch))
+    screened = documents.insert(old, spread(new), defaults, required)
+    stored = accepted(publish_screened(screened, f"{out_dir}/{collection}", "reason"))
+    inserted, last_id = stored.where("source_id IS NOT NULL").selectExpr("count(*)", "max(doc_id)").first()
+    report(spark, out_dir, inserted=inserted, last_insert_id=last_id)
+    name = json_values.string_field(F.col("parsed"), "name").alias("name")
+    return documents.parse(spread(stored)).select("doc_id", "source_id", "defaulted", "doc", name)
+
+
 @job
 def find_documents(
     spark: SparkSession, data_dir: str, *, filters: Mapping[str, str | Column] | None = None, required: bool = False
@@ -102,14 +131,16 @@ def page_documents(
     return found.select("doc_id", "position", "name", "age", "total_count")
 
 
-def _rewrite_first(spark: SparkSession, data_dir: str, out_dir: str | None, name: str, new_text: Column) -> DataFrame:
+def _rewrite_first(
+    spark: SparkSession, data_dir: str, out_dir: str | None, name: str, rewrite: Callable[[str], str]
+) -> DataFrame:
     """Publish the collection with the first document of that name rewritten, and describe it as read back.
 
     The choice is made on the unchanged input, so a rerun picks the same document and never a second one.
     """
     out_dir = output_folder(spark, out_dir)
-    chosen = documents.first_match(_collection(spark, data_dir, mentioning=name), Field("name").equals(name))
-    is_chosen = F.col("doc_id").eqNullSafe(chosen)
+    chosen, text = documents.first_match(_collection(spark, data_dir, mentioning=name), Field("name").equals(name))
+    is_chosen, new_text = F.col("doc_id").eqNullSafe(chosen), F.lit(text and rewrite(text))
     stored = publish(
         update_where(read_table(spark, data_dir, "person_docs"), is_chosen, {"doc": new_text}), f"{out_dir}/person_docs"
     )
@@ -139,7 +170,7 @@ def patch_first_document(
     document's name, age and field names as written.
     """
     stamped = {**({"age": 30} if values is None else values), "updated_at": datetime.now(UTC).isoformat()}
-    return _rewrite_first(spark, data_dir, out_dir, name, documents.with_fields_set(F.col("doc"), stamped))
+    return _rewrite_first(spark, data_dir, out_dir, name, lambda text: json_text.with_fields_set(text, stamped))
 
 
 @job
@@ -157,7 +188,7 @@ def replace_first_document(
     document's name, age and field names as written.
     """
     text = json.dumps({"age": 30} if document is None else dict(document), ensure_ascii=False)
-    return _rewrite_first(spark, data_dir, out_dir, name, F.lit(text))
+    return _rewrite_first(spark, data_dir, out_dir, name, lambda _: text)
 
 
 @job

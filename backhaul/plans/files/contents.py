@@ -4,16 +4,19 @@ With `folder`, a job reads the real files under `data_dir` instead of the table
 are never changed.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.functions import codecs, paths, text
+from backhaul.functions import codecs, text
 from backhaul.functions.labels import first_true
-from backhaul.operators.file_trees import content_summary
 from backhaul.plans import job
 from backhaul.scratch import output_folder
-from backhaul.sources.files import file_content, read_files, save_files
-from backhaul.sources.outputs import publish, publish_screened
+from backhaul.sources import archives
+from backhaul.sources.files import read_files, scan_files
+from backhaul.sources.folders import real_location
+from backhaul.sources.outputs import publish, publish_screened, report, superseded
 from backhaul.sources.tables import read_table
 from backhaul.sources.text import append_lines, overwrite_lines, read_lines
 
@@ -27,12 +30,14 @@ def append_text_dataset(
     """Collect the lines of documents and conversations in one text dataset.
 
     The documents replace what the dataset held and the conversations are appended. Returns each distinct line with
-    how often it reads back; empty lines are dropped.
+    how often it reads back; empty lines are dropped. The report lists the `superseded` folders of earlier content.
     """
-    dataset = f"{output_folder(spark, out_dir)}/lines"
+    out_dir = output_folder(spark, out_dir)
+    dataset = f"{out_dir}/lines"
     for write, table in ((overwrite_lines, "documents"), (append_lines, "conversations")):
         lines = read_table(spark, data_dir, table).select(F.explode(text.lines(F.col("text"))).alias("line"))
         write(lines, dataset, compression)
+    report(spark, out_dir, superseded=superseded(spark, dataset))
     return read_lines(spark, dataset).groupBy("line").agg(F.count("*").alias("copies"))
 
 
@@ -52,23 +57,9 @@ def gzip_files(
     each to its path.
     """
     out_dir = output_folder(spark, out_dir)
-    gz_path = F.concat("file_path", F.lit(".gz"))
-    name = paths.safe_name(paths.file_name(gz_path))
-    archives = read_files(spark, data_dir, folder, endings).select(
-        "file_id",
-        gz_path.alias("gz_path"),
-        F.format_string("%03x/%d-%s", F.hash("file_id").bitwiseAND(0xFFF), "file_id", name).alias("archive"),
-        codecs.gzip_bytes(F.col("content")).alias("content"),
-    )
-    manifest = publish(save_files(archives, f"{out_dir}/archives", "archive"), f"{out_dir}/manifest")
-    written = manifest.withColumn("written", file_content(spark, f"{out_dir}/archives", F.col("archive")))
-    return written.withColumn("restored", codecs.gunzip_bytes(F.col("written"))).selectExpr(
-        "file_id",
-        "gz_path",
-        "bigint(length(restored)) AS restored_bytes",
-        "md5(restored) AS restored_md5",
-        "bigint(length(written)) AS compressed_bytes",
-    )
+    pack = partial(archives.pack, real_location(spark, f"{out_dir}/archives", create=True))
+    written = scan_files(spark, data_dir, folder, endings, pack, archives.PACKED)
+    return publish(written, f"{out_dir}/manifest").drop("archive")
 
 
 @job
@@ -76,20 +67,11 @@ def gunzip_files(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Unpack the gzip files into a table of paths and bytes.
 
     One row per archive. One that is empty, cut, corrupt or followed by other bytes is not `intact` and is set aside
-    with no partial output.
+    with no partial output. The table holds each file as parts of 1 MiB, numbered from 1, so no size is too large.
     """
-    unpacked = read_files(spark, data_dir, folder, endings=[".gz"]).select(
-        "file_id",
-        F.expr("left(file_path, length(file_path) - 3) AS plain_path"),
-        codecs.gunzip_bytes(F.col("content")).alias("content"),
-        F.col("content").alias("archive"),
-    )
-    damaged = F.col("content").isNull()
-    screened = unpacked.withColumns(
-        {"reason": F.when(damaged, "damaged"), "archive": F.when(damaged, F.col("archive"))}
-    )
-    stored = publish_screened(screened, f"{output_folder(spark, out_dir)}/files", "reason")
-    return stored.select("file_id", "plain_path", F.col("reason").isNull().alias("intact"), *content_summary())
+    parts = scan_files(spark, data_dir, folder, [".gz"], archives.unpack, archives.UNPACKED)
+    stored = publish_screened(parts, f"{output_folder(spark, out_dir)}/files", "reason").where("part_no = 1")
+    return stored.selectExpr("file_id", "plain_path", "reason IS NULL AS intact", "size_bytes", "content_md5")
 
 
 @job

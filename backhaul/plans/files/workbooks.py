@@ -1,16 +1,19 @@
 """Import and export XLSX workbooks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.operators.sales import named_orders
+from backhaul.operators.sheet_records import SheetField, sheet_layouts, typed_records
 from backhaul.plans import job
 from backhaul.scratch import checkpoint, output_folder
-from backhaul.sources import workbook_writer
-from backhaul.sources.files import read_files
-from backhaul.sources.outputs import accepted, publish, publish_screened
+from backhaul.sources import workbook_reader, workbook_writer
+from backhaul.sources.files import scan_files
+from backhaul.sources.outputs import accepted, new_version, publish, publish_all, publish_screened, report, superseded
 from backhaul.sources.tables import read_table
-from backhaul.sources.workbook_reader import rows_of_files, typed_cell
+from backhaul.sources.workbook_reader import typed_cell
 from backhaul.sources.workbook_writer import SHEET_ROWS, SheetColumn
 
 ORDER_SHEET = (
@@ -19,6 +22,16 @@ ORDER_SHEET = (
     SheetColumn("日期", "order_date", 30),
     SheetColumn("金额", "total_amount", 50),
 )
+PERSON_FIELDS = (
+    SheetField("ID", "person_id", "bigint"),
+    SheetField("姓名", "name", "string"),
+    SheetField("出生日期", "birthday", "date"),
+    SheetField("手机号", "phone", "string"),
+)
+
+
+def _sheet_rows(spark: SparkSession, data_dir: str, folder: bool) -> DataFrame:
+    return scan_files(spark, data_dir, folder, [".xlsx"], workbook_reader.sheet_rows, workbook_reader.ROWS)
 
 
 @job
@@ -30,7 +43,7 @@ def read_workbooks(
     One row per cell with a value, placed by sheet, row and column. Its type is 'text', 'number', 'boolean' or
     'date'; a formula counts as its stored result. An unreadable workbook gives no cells and is set aside.
     """
-    rows = rows_of_files(read_files(spark, data_dir, folder, endings=[".xlsx"]))
+    rows = _sheet_rows(spark, data_dir, folder)
     values = typed_cell(F.col("cell"), F.col("from_1904"))
     cells = (
         rows.withColumn("cell", F.explode_outer("cells"))
@@ -41,6 +54,30 @@ def read_workbooks(
     return accepted(publish_screened(cells, f"{output_folder(spark, out_dir)}/cells", "reason")).drop("reason")
 
 
+@job
+def import_workbook_records(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    fields: Sequence[Sequence[str]] = PERSON_FIELDS,
+    folder: bool = False,
+) -> DataFrame:
+    """Import the rows of many workbooks as typed records, finding each field by its header.
+
+    `fields` lists each header with its field's name and type. A value of another type is null, and `outcome` says
+    whether a record is 'ok', 'incomplete' or 'mistyped'. Unreadable workbooks, and sheets whose first row lacks a
+    header, give no records and are listed in `skipped`.
+    """
+    fields = [SheetField(*field) for field in fields]
+    rows = checkpoint(_sheet_rows(spark, data_dir, folder))
+    layouts = sheet_layouts(rows, fields)
+    headless = layouts.where("size(missing_headers) > 0").drop("columns").withColumn("reason", F.lit("missing_headers"))
+    unreadable = rows.where("sheet_no IS NULL").selectExpr("file_id", "'unreadable' AS reason")
+    tables = {"records": typed_records(rows, layouts, fields), "skipped": headless.unionByName(unreadable, True)}
+    return publish_all(tables, output_folder(spark, out_dir))["records"]
+
+
 @job
 def write_workbooks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sheet_rows: int = SHEET_ROWS
@@ -48,15 +85,17 @@ def write_workbooks(
     """Export each day's orders as an XLSX workbook, and list the files in a manifest.
 
     Orders are sorted by id and continue on further sheets after `sheet_rows` rows. Returns them as read back from
-    the files.
+    the files. Each run's workbooks have a folder of their own, which the report names, along with the `superseded`
+    folders of earlier runs.
     """
     out_dir = output_folder(spark, out_dir)
     customers = read_table(spark, data_dir, "shop_customers")
     orders = checkpoint(named_orders(customers, read_table(spark, data_dir, "shop_orders"), "left"))
     name = F.concat(F.lit("orders-"), F.date_format("order_date", "yyyyMMdd"), F.lit(".xlsx"))
-    root = f"{out_dir}/workbooks"
-    written = workbook_writer.write_workbooks(orders, root, name, "order_id", "orders", ORDER_SHEET, sheet_rows)
-    manifest = publish(written, f"{out_dir}/manifest")
+    with new_version(spark, f"{out_dir}/workbooks", orders.schema) as root:
+        written = workbook_writer.write_workbooks(orders, root, name, "order_id", "orders", ORDER_SHEET, sheet_rows)
+        manifest = publish(written.withColumn("folder", F.lit(root)), f"{out_dir}/manifest")
+    report(spark, out_dir, folder=root, superseded=superseded(spark, f"{out_dir}/workbooks"))
     position = f"(sheet_no - 1) * {sheet_rows - 1} + row_no - 1 AS position"
     rows = workbook_writer.read_export(manifest, root, ORDER_SHEET, orders.schema)
     return rows.selectExpr("order_id", "workbook", position, "customer_name", "order_date", "total_amount")

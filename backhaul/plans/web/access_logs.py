@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.operators.access_logs import parse_log_files
+from backhaul.operators.access_logs import LOG_BLOCKS, LOG_ENDINGS, log_blocks, parse_log_blocks
 from backhaul.plans import job
 from backhaul.scratch import output_folder
-from backhaul.sources.files import read_files
+from backhaul.sources.files import scan_files
 from backhaul.sources.outputs import accepted, publish, publish_screened
 from backhaul.sources.tables import gather, read_table, stream_table
 from backhaul.streaming import rotation
@@ -20,7 +20,8 @@ def write_access_logs(
     """Render the requests, read as a table or as a `stream`, into daily access logs.
 
     Each request becomes one combined-format line in `logs/access-YYYYMMDD.log`, and is not logged again by a later
-    run. Returns all lines as read back.
+    run. A day's log is a folder of parts, which Spark's text reader and `load_access_logs` take as it is. Returns all
+    lines as read back.
     """
     out_dir = output_folder(spark, out_dir)
     if stream:
@@ -41,8 +42,8 @@ def load_access_logs(
     rerun replaces both tables, so no file counts twice.
     """
     out_dir = output_folder(spark, out_dir)
-    files = read_files(spark, data_dir, folder, endings=(".log", ".log.gz"))
-    parsed = parse_log_files(files).withColumn("day", F.col("ts").cast("date"))
+    blocks = scan_files(spark, data_dir, folder, LOG_ENDINGS, log_blocks, LOG_BLOCKS)
+    parsed = parse_log_blocks(blocks).withColumn("day", F.col("ts").cast("date"))
     lines = publish_screened(gather(parsed, "day"), f"{out_dir}/requests", "reason", ["day"])
     total_bytes = F.coalesce(F.sum(F.col("bytes_sent").cast("decimal(28,0)")), F.lit(0))
     daily = accepted(lines).groupBy("day").agg(F.count("*").alias("requests"), total_bytes.alias("bytes_sent"))

@@ -4,18 +4,22 @@ Spark's `binaryFile` source leaves out empty files and names that start with '.'
 choose a file's name. So tasks use Arrow's file systems (local or mounted, HDFS, S3, GCS) directly.
 """
 
+import io
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import BinaryIO
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from backhaul.functions import paths
-from backhaul.functions.codecs import in_bounded_batches
+from backhaul.functions.pieces import in_bounded_batches
 from backhaul.operators.joins import union_all
 from backhaul.operators.ordered import number_rows
 from backhaul.scratch import checkpoint
@@ -101,7 +105,8 @@ def file_content(spark: SparkSession, root: str, path: Column) -> Column:
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         folder = Folder(location)
         for batch in batches:
-            yield from in_bounded_batches(map(folder.read, batch.to_pylist()))
+            for contents in in_bounded_batches((folder.read(path),) for path in batch.to_pylist()):
+                yield pa.array([content for (content,) in contents], pa.binary())
 
     return read(paths.normalize(path))
 
@@ -124,6 +129,36 @@ def read_files(spark: SparkSession, data_dir: str, folder: bool = False, endings
     return spread(stored.where(wanted)) if endings else stored
 
 
+def scan_files(
+    spark: SparkSession,
+    data_dir: str,
+    folder: bool,
+    endings: Sequence[str],
+    scan: Callable[[int, str, BinaryIO], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """The rows that `scan(file_id, file_path, file)` gives for each of `read_files`, each after its `file_id`.
+
+    A folder's file is opened where it lies, so it may be of any size.
+    """
+    location = real_location(spark, data_dir) if folder else None
+    columns = StructType.fromDDL(f"file_id long, {schema}")
+    arrow_schema = to_arrow_schema(columns)
+
+    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        source = location and Folder(location)
+        for index, (file_id, path) in enumerate(zip(batch["file_id"].to_pylist(), batch["file_path"].to_pylist())):
+            with source.open(path) if source else io.BytesIO(batch["content"][index].as_py()) as file:
+                yield from ((file_id, *row) for row in scan(file_id, path, file))
+
+    def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_bounded_batches(row for batch in batches for row in rows_of(batch)):
+            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+
+    files = read_files(spark, data_dir, folder, endings)
+    return files.select("file_id", "file_path", *([] if folder else ["content"])).mapInArrow(scan_batches, columns)
+
+
 def save_files(rows: DataFrame, root: str, path_column: str) -> DataFrame:
     """Write each row's `content` to its path under `root`, which no path can climb out of.
 

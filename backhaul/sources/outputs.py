@@ -39,12 +39,6 @@ def is_published(spark: SparkSession, table: str) -> bool:
     return any(newest_first(spark, table))
 
 
-def find_version(spark: SparkSession, table: str, number: int) -> str | None:
-    """The folder of a version, if it was finished."""
-    found, folder = next(newest_first(spark, table, before=number + 1), (None, None))
-    return folder if found == number else None
-
-
 def current_version(spark: SparkSession, table: str) -> str:
     """The folder that holds a table's present content."""
     for _, folder in newest_first(spark, table):
@@ -52,14 +46,31 @@ def current_version(spark: SparkSession, table: str) -> str:
     raise FileNotFoundError(f"Nothing has been published at {table}")
 
 
+def superseded(spark: SparkSession, table: str) -> list[str]:
+    """The folders of a table's earlier and unfinished versions, which no reader sees and its owner may remove."""
+    attempts = (f"{table}/{name}" for name in folders.list_names(spark, table) if _VERSION_NAME.fullmatch(name))
+    return sorted(set(attempts) - {current_version(spark, table)})
+
+
+def version_name(number: int) -> str:
+    """A folder name for one attempt at a version."""
+    return f"v{number:06d}-{uuid.uuid4().hex[:12]}"
+
+
+def finish_version(spark: SparkSession, folder: str, schema: StructType) -> None:
+    """Show a version's folder to readers, if they don't see it yet."""
+    if not folders.exists(spark, f"{folder}/{_SCHEMA_FILE}"):
+        folders.write_text(spark, f"{folder}/{_SCHEMA_FILE}", schema.json())
+
+
 @contextmanager
 def new_version(spark: SparkSession, table: str, schema: StructType, number: int | None = None) -> Iterator[str]:
     """Yield a folder to write to. It becomes version `number` (default: the next) if nothing fails."""
     if number is None:
         number = next(newest_first(spark, table), [0])[0] + 1
-    folder = f"{table}/v{number:06d}-{uuid.uuid4().hex[:12]}"
+    folder = f"{table}/{version_name(number)}"
     yield folder
-    folders.write_text(spark, f"{folder}/{_SCHEMA_FILE}", schema.json())
+    finish_version(spark, folder, schema)
 
 
 def stored_schema(spark: SparkSession, folder: str) -> StructType:

@@ -1,26 +1,25 @@
 """Read XLSX workbooks. Python only streams the stored cells out of the archives; Spark types them."""
 
-import io
-import itertools
 import posixpath
 import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 from xml.etree import ElementTree
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from backhaul.functions.labels import first_true
+from backhaul.functions.pieces import all_or_nothing
 
-_ROWS = """
+ROWS = """
     sheet_no int, sheet_name string, from_1904 boolean, row_no int,
     cells array<struct<col_no:int, kind:string, stored:string, date_format:boolean>>"""
-_ROWS_PER_BATCH = 10_000
+
+_ROWS_HELD = 10_000
+_LAST_POSITION = 2**31 - 1
 
 # The ids of the built-in number formats that show a day (ECMA-376, with the East Asian ones).
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 55), 57, 58}
@@ -28,7 +27,7 @@ _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].|AM/PM', re.IGNORECA
 _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _LAST_DATE_SERIAL = 2_958_465
 
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, pa.ArrowException)
+_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError)
 _DAMAGE += (EOFError, LookupError, OSError, OverflowError, RuntimeError, ValueError)
 
 
@@ -48,6 +47,12 @@ def _column_number(address: str) -> int:
     return number
 
 
+def _position(number: int) -> int:
+    if abs(number) > _LAST_POSITION:
+        raise ValueError(f"No sheet has a row or column {number}")
+    return number
+
+
 class _Workbook:
     def __init__(self, file):
         self.archive = zipfile.ZipFile(file)
@@ -88,7 +93,7 @@ class _Workbook:
     def _cells(self, row: ElementTree.Element) -> Iterator[tuple]:
         col_no = 0
         for cell in row.iter(f"{self.namespace}c"):
-            col_no = _column_number(cell.get("r", "")) or col_no + 1
+            col_no = _position(_column_number(cell.get("r", "")) or col_no + 1)
             kind, stored = cell.get("t", "n"), cell.findtext(f"{self.namespace}v")
             if kind == "inlineStr":
                 stored = next(map(self._text, cell.iter(f"{self.namespace}is")), None)
@@ -102,37 +107,24 @@ class _Workbook:
                 yield col_no, kind, stored, cell.get("s", "0") in self.date_styles
 
     def rows(self) -> Iterator[tuple]:
-        """The sheets' rows in the shape of `_ROWS`, parsed as a stream."""
+        """The sheets' rows in the shape of `ROWS`, parsed as a stream. Every sheet starts with an empty row 0."""
         for sheet_no, sheet in enumerate(self.sheets, 1):
             link = next(value for name, value in sheet.items() if name.endswith("}id"))
             row_no, row_tag = 0, f"{self.namespace}row"
+            yield sheet_no, sheet.get("name"), self.from_1904, row_no, []
             for _, node in ElementTree.iterparse(self.archive.open(self.parts[link])):
                 if node.tag == row_tag:
-                    row_no = int(node.get("r", row_no + 1))
+                    row_no = _position(int(node.get("r", row_no + 1)))
                     yield sheet_no, sheet.get("name"), self.from_1904, row_no, list(self._cells(node))
                     node.clear()
 
 
-def _as_batches(file_id: int, rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for chunk in itertools.batched(rows, _ROWS_PER_BATCH):
-        yield pa.record_batch([[file_id] * len(chunk), *zip(*chunk)], schema=schema)
-
-
-def rows_of_files(files: DataFrame) -> DataFrame:
-    """The sheet rows of each `file_id`'s `content`. An unreadable workbook gives one row with a null `sheet_no`."""
-    schema = StructType.fromDDL(f"file_id long, {_ROWS}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                try:
-                    whole = list(_as_batches(file_id, _Workbook(io.BytesIO(content.as_py())).rows(), arrow_schema))
-                except _DAMAGE:
-                    whole = [pa.RecordBatch.from_pylist([{"file_id": file_id}], arrow_schema)]
-                yield from whole
-
-    return files.select("file_id", "content").mapInArrow(read, schema)
+def sheet_rows(file_id: int, path: str, file: BinaryIO) -> Iterable[tuple]:
+    """A workbook's `ROWS`, as a scan for `files.scan_files`. An unreadable one gives a single row of nulls."""
+    try:
+        return all_or_nothing(_Workbook(file).rows, _ROWS_HELD)
+    except _DAMAGE:
+        return [(None,) * 5]
 
 
 def typed_cell(cell: Column, from_1904: Column) -> dict[str, Column]:

@@ -1,13 +1,10 @@
 """Export tables as XLSX workbooks, and read such an export back.
 
-Spark numbers the rows and renders their XML, and tasks all over the cluster compress runs of them. Compressed
-runs can simply be laid end to end, so that is all that is left for the one task that writes a file.
+Spark numbers the rows, renders their XML and sorts it. The task that writes a file only streams those rows into it.
 """
 
 import itertools
-import struct
 import zipfile
-import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
@@ -40,8 +37,6 @@ _STYLES = f"""<styleSheet xmlns="{_MAIN}">
 <borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>
 <cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>"""
 
-_RUNS = "workbook string, sheet_no long, first_row long, row_count long, size long, checksum long, packed binary"
-
 
 @dataclass(frozen=True)
 class SheetColumn:
@@ -122,56 +117,28 @@ def _package_parts(sheet_name: str, sheets: int) -> dict[str, str]:
     }
 
 
-def _deflate(xml: bytes, ending: int = zlib.Z_SYNC_FLUSH) -> dict:
-    """A piece of a zip member that depends on no other. Only the last piece may end with `Z_FINISH`.
-
-    CRC-32 is linear: a piece's `checksum` is what it adds to the CRC of as many zero bytes, wherever it stands.
-    """
-    stream = zlib.compressobj(1, wbits=-zlib.MAX_WBITS)
-    checksum = zlib.crc32(xml) ^ zlib.crc32(bytes(len(xml)))
-    return {"size": len(xml), "checksum": checksum, "packed": stream.compress(xml) + stream.flush(ending)}
-
-
-def _compress_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress each run of consecutive rows of a sheet."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, list[bytes]]]:
+    """The workbook, sheet and rows of each run of one sheet's rows in a batch."""
     for batch in batches:
-        names, sheet_nos, row_nos, xml = (column.to_pylist() for column in batch.columns)
-        keys = zip(names, sheet_nos, (row_no - index for index, row_no in enumerate(row_nos)))
-        runs, start = [], 0
-        for (name, sheet_no, _), members in itertools.groupby(keys):
-            count = len(list(members))
-            place = {"workbook": name, "sheet_no": sheet_no, "first_row": row_nos[start], "row_count": count}
-            runs.append(place | _deflate("".join(xml[start : start + count]).encode()))
-            start += count
-        yield pa.RecordBatch.from_pylist(runs)
-
-
-def _write_member(file, name: str, pieces: Iterable[dict]) -> tuple[zipfile.ZipInfo, int]:
-    """Write compressed pieces as one zip member, whose sizes follow its data; returns it and its row count."""
-    member, row_count = zipfile.ZipInfo(name), 0
-    member.compress_type, member.flag_bits, member.header_offset, member.CRC = zipfile.ZIP_DEFLATED, 8, file.tell(), 0
-    file.write(member.FileHeader())
-    for piece in pieces:
-        member.compress_size += file.write(piece["packed"])
-        member.file_size += piece["size"]
-        member.CRC = zlib.crc32(bytes(piece["size"]), member.CRC) ^ piece["checksum"]
-        row_count += piece.get("row_count", 0)
-    file.write(struct.pack("<4s3L", b"PK\x07\x08", member.CRC, member.compress_size, member.file_size))
-    return member, row_count
-
-
-def _write_archive(file, runs: Iterable[dict], opening: str, sheet_name: str) -> dict:
-    """Lay a workbook's sorted runs into its file; returns how many sheets and rows it has."""
-    head, tail = _deflate(opening.encode()), _deflate(b"</sheetData></worksheet>", zlib.Z_FINISH)
-    sheets = [
-        _write_member(file, f"xl/worksheets/sheet{sheet_no}.xml", itertools.chain([head], body, [tail]))
-        for sheet_no, body in itertools.groupby(runs, itemgetter("sheet_no"))
-    ]
-    with zipfile.ZipFile(file, "w") as archive:
-        archive.filelist += [member for member, _ in sheets]
-        for name, xml in _package_parts(sheet_name, len(sheets)).items():
+        rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+        for (name, sheet_no), run in itertools.groupby(rows, itemgetter(0, 1)):
+            yield name, sheet_no, [xml for _, _, xml in run]
+
+
+def _write_archive(file, runs: Iterable[tuple], opening: str, sheet_name: str) -> dict:
+    """Stream a workbook's sorted `_runs` into its file; returns how many sheets and rows it has."""
+    sheets = row_count = 0
+    with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        for sheets, own_runs in itertools.groupby(runs, itemgetter(1)):
+            with archive.open(f"xl/worksheets/sheet{sheets}.xml", "w", force_zip64=True) as sheet:
+                sheet.write(opening.encode())
+                for _, _, rows in own_runs:
+                    sheet.write(b"".join(rows))
+                    row_count += len(rows)
+                sheet.write(b"</sheetData></worksheet>")
+        for name, xml in _package_parts(sheet_name, sheets).items():
             archive.writestr(zipfile.ZipInfo(name), xml, zipfile.ZIP_DEFLATED)
-    return {"sheets": len(sheets), "row_count": sum(row_count for _, row_count in sheets)}
+    return {"sheets": sheets, "row_count": row_count}
 
 
 def write_workbooks(
@@ -190,8 +157,8 @@ def write_workbooks(
     location, opening = real_location(rows.sparkSession, root, create=True), _sheet_opening(columns)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder, runs = Folder(location), (run for batch in batches for run in batch.to_pylist())
-        for name, own_runs in itertools.groupby(runs, itemgetter("workbook")):
+        folder = Folder(location)
+        for name, own_runs in itertools.groupby(_runs(batches), itemgetter(0)):
             with folder.create(f"/{name}") as file:
                 counts = _write_archive(file, own_runs, opening, sheet_name)
             yield pa.RecordBatch.from_pylist([{"workbook": name, **counts}])
@@ -203,9 +170,9 @@ def write_workbooks(
     sources = [column.source for column in columns]
     cells = (_cell_xml(index, F.col(source), rows.schema[source].dataType) for index, source in enumerate(sources))
     xml = F.concat_ws("", F.lit('<row r="'), "row_no", F.lit('">'), *cells, F.lit("</row>"))
-    runs = numbered.select("workbook", "sheet_no", "row_no", xml.alias("xml")).mapInArrow(_compress_runs, _RUNS)
-    by_file = runs.repartition(shuffle_partitions(rows.sparkSession), "workbook")
-    in_order = by_file.sortWithinPartitions("workbook", "sheet_no", "first_row")
+    rendered = numbered.select("workbook", "sheet_no", "row_no", xml.cast("binary").alias("xml"))
+    by_file = rendered.repartition(shuffle_partitions(rows.sparkSession), "workbook")
+    in_order = by_file.sortWithinPartitions("workbook", "sheet_no", "row_no").drop("row_no")
     return in_order.mapInArrow(assemble, "workbook string, sheets long, row_count long")
 
 

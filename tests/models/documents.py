@@ -155,7 +155,22 @@ def export_order_json(data_dir):
         yield key, text({"order_id": key, **order, "customer": customer, "order_lines": lines.get(key, [])})
 
 
+def insert_documents(data_dir):
+    rows, documents = in_order(data_dir, "person_docs"), _documents(data_dir)
+    for row in rows:
+        yield row["doc_id"], None, None, row["doc"], typed(documents.get(row["doc_id"], {}).get("name"), str)
+    for number, row in enumerate((row for row in rows if row["doc_id"] in documents), 1):
+        doc = documents[row["doc_id"]]
+        added = {name: value for name, value in {"name": "bbb", "hobbies": []}.items() if name not in doc}
+        members = ",".join(f'"{name}": {json.dumps(value)}' for name, value in added.items())
+        text = "{" + members + "," * bool(added and doc) + row["doc"].partition("{")[2]
+        assert json.loads(text) == added | doc
+        name = typed((added | doc)["name"], str)
+        yield rows[-1]["doc_id"] + number, row["doc_id"], ",".join(sorted(added)), text, name
+
+
 MODELS = (
+    insert_documents,
     export_order_json,
     load_person_documents,
     find_documents,

@@ -191,6 +191,23 @@ def read_workbooks(data_dir):
             yield from ((row["file_id"], *cell) for cell in _cells(row["content"]))
 
 
+def import_workbook_records(data_dir):
+    sheets = defaultdict(lambda: defaultdict(dict))
+    for file_id, sheet_no, row_no, col_no, _, kind, *values in read_workbooks(data_dir):
+        sheets[file_id, sheet_no][row_no][col_no] = kind, next(value for value in values if value is not None)
+    wanted = {"ID": "number", "姓名": "text", "出生日期": "date", "手机号": "text"}
+    for sheet, rows in sheets.items():
+        columns = {value: col_no for col_no, (_, value) in sorted(rows.pop(1, {}).items(), reverse=True)}
+        for row_no, row in rows.items() if wanted.keys() <= columns.keys() else ():
+            cells = [row.get(columns[header]) for header in wanted]
+            pairs = zip(cells, wanted.values())
+            number, *others = (cell[1] if cell and cell[0] == kind else None for cell, kind in pairs)
+            values = [int(number) if number is not None and number.is_integer() else None, *others]
+            outcome = "mistyped" if values.count(None) > cells.count(None) else "incomplete" if None in cells else "ok"
+            if any(cells):
+                yield *sheet, row_no, *values, outcome
+
+
 def write_workbooks(data_dir):
     names, written = {row["id"]: row["name"] for row in in_order(data_dir, "shop_customers")}, Counter()
     for order in in_order(data_dir, "shop_orders"):
@@ -269,6 +286,7 @@ MODELS = (
     normalize_encoding,
     load_access_logs,
     read_workbooks,
+    import_workbook_records,
     write_workbooks,
     resolve_dependency_versions,
     transitive_dependencies,

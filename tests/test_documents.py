@@ -1,8 +1,11 @@
 import gzip
 import json
+import random
 
 import pytest
 
+from backhaul.functions import json_text
+from backhaul.operators import documents
 from backhaul.operators.documents import Field
 from backhaul.plans.documents import people
 from backhaul.sources.outputs import last_report, quarantined, read_published
@@ -48,6 +51,56 @@ def test_a_patch_keeps_undeclared_fields(spark, collection, out_dir):
     assert last_report(spark, out_dir) == {"matched": 1, "changed": 1, "doc_id": 1}
 
 
+def test_a_patch_keeps_numbers_that_no_double_can_hold(spark, tables, out_dir):
+    exact = f'"long":{"1234567" * 6},"huge":1e400,"list":[ 0.10 ]'
+    tables.add("person_docs", [(1, f'{{"name":"lan",{exact}}}')])
+    people.patch_first_document(spark, tables.path, out_dir, name="lan")
+    assert exact in read_published(spark, f"{out_dir}/person_docs").first().doc
+
+
+def test_depth_and_length_make_no_document_corrupt(spark, tables):
+    extras = ["[" * 1_100 + "]" * 1_100, '{"a":' * 1_100 + "1" + "}" * 1_100, f'"{"x" * 21_000_000}"', "9" * 5_000]
+    texts = [f'{{"name":"n","extra":{extra},"age":25}}' for extra in extras]
+    # The last document is deliberately broken deep inside, for the test.
+    tables.add("person_docs", list(enumerate([*texts, texts[0].replace("[]", "[,]")])))
+    loaded = people.load_person_documents(spark, tables.path).select("outcome", "name", "age")
+    assert_rows(loaded, [("ok", "n", 25.0)] * 4 + [("corrupt", None, None)])
+    assert_rows(people.delete_documents(spark, tables.path).select("doc_id"), [(4,)])
+    profile = people.document_field_profile(spark, tables.path)
+    assert_rows(profile.where("field_path = 'age'"), [("age", "number", 4, 4)])
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_the_parser_without_limits_agrees_with_the_standard_one():
+    draw, valid = random.Random(0), 0
+    pieces = [*'{}[],: ', '{"a":', '"b":', '"\\u00e9"', '"\\x"']
+    pieces += ["1", "-0.5e3", "01", "true", "null", "[]", "{}", "}", "]"]
+    for _ in range(60_000):
+        text = draw.choice(["%s", '{"k":[%s]}']) % "".join(draw.choices(pieces, k=draw.randint(0, 6)))
+        if model.parse_json(text) is model.INVALID:
+            with pytest.raises(ValueError):
+                json_text.upper_levels(text, 9)
+        else:
+            valid += json_text.upper_levels(text, 9) == text
+            assert sorted(documents._deep_paths_and_types(text)) == sorted(documents._paths_and_types(text))
+    assert valid > 5_000
+
+
+def test_inserts_get_ids_and_defaults_once_and_rejects_keep_their_text(spark, collection, out_dir):
+    batch = [(7, '{"age": 1e400, "name": null}'), (8, " { } "), (9, "[1]"), (5, '{"age":3,"hobbies":1}')]
+    spark.createDataFrame(batch, "doc_id long, doc string").write.parquet(f"{collection}/arrivals.parquet")
+    for _ in range(2):
+        result = people.insert_documents(spark, collection, out_dir, batch="arrivals", required=("age", "name"))
+    expected = [
+        (4, 5, "name", '{"name": "bbb","age":3,"hobbies":1}', "bbb"),
+        (5, 7, "hobbies", '{"hobbies": [],"age": 1e400, "name": null}', None),
+    ]
+    assert_rows(result.where("doc_id > 3"), expected)
+    assert last_report(spark, out_dir) == {"inserted": 2, "last_insert_id": 5}
+    rejected = quarantined(read_published(spark, f"{out_dir}/person_docs")).select("doc", "reason")
+    assert_rows(rejected, [(" { } ", "missing_age"), ("[1]", "not_a_json_object")])
+
+
 def test_a_rerun_replaces_no_second_document(spark, collection, out_dir):
     for _ in range(2):
         people.replace_first_document(spark, collection, out_dir, name="lan")

@@ -1,24 +1,25 @@
 """Real folders, archives, text datasets and workbooks. The damaged files are made up for the tests."""
 
 import gzip
+import hashlib
 import io
 import os
+import tracemalloc
 import zipfile
 from datetime import date, datetime
 from pathlib import Path
 from xml.dom import minidom
 
 import pytest
-from pyspark.sql import functions as F
 
-from backhaul.functions.codecs import BATCH_BYTES, gunzip_bytes
+from backhaul.functions.codecs import unpacked_blocks
+from backhaul.operators.access_logs import log_blocks
 from backhaul.plans.files import contents, packages, trees, workbooks
 from backhaul.sources.files import Folder, save_files
-from backhaul.sources.outputs import quarantined, read_published
-from backhaul.sources.tables import read_table
+from backhaul.sources.outputs import accepted, last_report, quarantined, read_published
 from backhaul.sources.text import append_lines, overwrite_lines, read_lines
 from tests.models import files as model
-from tests.support import assert_rows, at, rows_of
+from tests.support import Tables, assert_rows, at, rows_of
 
 FILES = {"/a.txt": "汉字 foo".encode(), "/.hidden.txt": b"", "/_build/说 明/b.md": "😀".encode()}
 
@@ -45,6 +46,9 @@ def test_a_folder_is_walked_with_its_hidden_and_empty_files(spark, folder):
 def test_edits_and_deletions_in_a_folder_show_on_the_next_run(spark, folder, out_dir):
     assert trees.file_tree_diff(spark, str(folder), out_dir, folder=True).isEmpty()
     (folder / "a.txt").write_text("edited")
+    # A file whose size and time stay the same is not read again, so this edit goes unnoticed.
+    (folder / "_build/说 明/b.md").write_text("same")
+    os.utime(folder / "_build/说 明/b.md", (86_400, 86_400))
     (folder / ".hidden.txt").rename(folder / "shown.txt")
     expected = [("/a.txt", "changed"), ("/.hidden.txt", "deleted"), ("/shown.txt", "created")]
     assert_rows(trees.file_tree_diff(spark, str(folder), out_dir, folder=True), expected)
@@ -57,12 +61,28 @@ def test_archives_are_standard_gzip_and_the_originals_stay(spark, folder, out_di
     assert restored == {"/a.txt.gz": (folder / "a.txt").read_bytes(), "/.hidden.txt.gz": b""}
 
 
-def test_archives_that_unpack_to_more_than_a_batch_stay_with_their_rows(spark, tables):
-    sizes = [BATCH_BYTES // 2, 0, BATCH_BYTES // 2 + 1, 5]
-    archives = [gzip.compress(bytes(size), 1) + gzip.compress(b"end") for size in sizes]
-    tables.add("stored_files", [(key, at(0), "/a.gz", None, archive) for key, archive in enumerate(archives)])
-    unpacked = read_table(spark, tables.path, "stored_files").withColumn("plain", gunzip_bytes(F.col("content")))
-    assert_rows(unpacked.select("file_id", F.length("plain") - 3), enumerate(sizes))
+def test_an_archive_that_unpacks_past_a_gibibyte_is_intact(spark, tables, out_dir):
+    block, digest = b"x" * (2**22 - 1) + b"\n", hashlib.md5()
+    archive = gzip.compress(block) * 257 + gzip.compress(b"end")
+    for piece in [block] * 257 + [b"end"]:
+        digest.update(piece)
+    tables.add("stored_files", [(1, at(0), "/a.gz", None, archive), (2, at(0), "/cut.gz", None, archive[:9_000])])
+    expected = [(1, "/a", True, 257 * 2**22 + 3, digest.hexdigest()), (2, "/cut", False, None, None)]
+    assert_rows(contents.gunzip_files(spark, tables.path, out_dir), expected)
+    parts = read_published(spark, f"{out_dir}/files")
+    assert accepted(parts).count() == 257 * 4 + 1
+    assert_rows(quarantined(parts).select("content"), [(archive[:9_000],)])
+
+    tracemalloc.start()
+    last_lines = [(first_line, text[-3:]) for first_line, text in log_blocks(1, "a.log.gz", io.BytesIO(archive))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert last_lines == [*((line, "xx\n") for line in range(1, 258)), (258, "end")] and peak < 2**27
+
+
+@pytest.mark.parametrize("size", [2**20 - 1, 2**20, 2**20 + 1, 3 * 2**20])
+def test_members_that_end_at_a_block_boundary_are_whole(size):
+    assert b"".join(unpacked_blocks(io.BytesIO(gzip.compress(bytes(size)) * 2))) == bytes(2 * size)
 
 
 def test_text_is_converted_to_gbk_where_possible(spark, folder, out_dir):
@@ -112,7 +132,8 @@ def test_exports_continue_on_further_sheets_and_are_valid_workbooks(spark, hosti
     assert_rows(workbooks.write_workbooks(spark, hostile_dir, out_dir, sheet_rows=40), expected)
     assert sum(row.row_count for row in read_published(spark, f"{out_dir}/manifest").collect()) == len(expected)
 
-    archive = zipfile.ZipFile(f"{out_dir}/workbooks/orders-20220103.xlsx")
+    root = last_report(spark, out_dir)["folder"]
+    archive = zipfile.ZipFile(f"{root}/orders-20220103.xlsx")
     # Streaming zip readers cannot find the end of an uncompressed member whose size comes after it.
     assert {member.compress_type for member in archive.infolist()} == {zipfile.ZIP_DEFLATED}
     parts = {name: minidom.parseString(archive.read(name)) for name in archive.namelist()}
@@ -120,7 +141,7 @@ def test_exports_continue_on_further_sheets_and_are_valid_workbooks(spark, hosti
     widths = [column.getAttribute("width") for column in parts["xl/worksheets/sheet2.xml"].getElementsByTagName("col")]
     assert tabs[:2] == ["orders", "orders (2)"] and widths == ["20", "30", "30", "50"]
 
-    cells = workbooks.read_workbooks(spark, f"{out_dir}/workbooks", folder=True)
+    cells = workbooks.read_workbooks(spark, root, folder=True)
     headers = cells.where("row_no = 1").select("col_no", "text_value").distinct()
     assert_rows(headers, enumerate(["ID", "姓名", "日期", "金额"], 1))
     assert_rows(
@@ -130,6 +151,17 @@ def test_exports_continue_on_further_sheets_and_are_valid_workbooks(spark, hosti
     assert_rows(cells.where("cell_type = 'date'").select("date_value"), [row[4:5] for row in expected])
 
 
+def test_no_workbook_of_an_earlier_run_lies_among_the_current_ones(spark, tmp_path, out_dir):
+    for day in (1, 2):
+        shop = Tables(tmp_path / f"day{day}")
+        shop.add("shop_customers", [])
+        shop.add("shop_orders", [(1, 1, date(2022, 1, day), 5)])
+        workbooks.write_workbooks(spark, shop.path, out_dir)
+    report = last_report(spark, out_dir)
+    names = [[file.name for file in Path(root).glob("*.xlsx")] for root in (report["folder"], *report["superseded"])]
+    assert names == [["orders-20220102.xlsx"], ["orders-20220101.xlsx"]]
+
+
 def workbook(cells: str, properties: str = "") -> bytes:
     """A workbook of one row, with namespace prefixes and unusual part names."""
     main = 'xmlns:x="urn:main" xmlns:r="urn:links"'
@@ -180,3 +212,26 @@ def test_every_kind_of_cell_is_typed_and_unreadable_workbooks_give_none(spark, t
     expected.append((1, 1, 1, 28, "S", "date", None, None, date(1904, 1, 1)))
     assert_rows(workbooks.read_workbooks(spark, tables.path, out_dir), expected)
     assert_rows(quarantined(read_published(spark, f"{out_dir}/cells")).select("file_id"), [(2,), (3,), (4,)])
+
+
+def test_records_are_found_by_their_headers_and_nothing_is_converted(spark, tables, out_dir):
+    def texts(*values: str) -> str:
+        return "".join(f'<c t="str"><v>{value}</v></c>' for value in values)
+
+    rows = {
+        texts("138", "x", " 岚 ") + f'<c><v>{2**63 - 1}</v></c><c s="1"><v>44562</v></c>': (
+            2**63 - 1, " 岚 ", date(2022, 1, 1), "138", "ok"
+        ),
+        "<c><v>138</v></c><c/><c/><c><v>1E3</v></c>": (1000, None, None, None, "mistyped"),
+        '<c r="D4"><v>1.5</v></c>': (None, None, None, None, "mistyped"),
+        f'<c r="D5"><v>{2**63}</v></c>': (None, None, None, None, "mistyped"),
+        '<c r="D6" s="1"><v>7</v></c>': (None, None, None, None, "mistyped"),
+        '<c r="C7" t="e"><v>#N/A</v></c>': (None, "#N/A", None, None, "incomplete"),
+    }
+    header, unlisted = texts("手机号", "other", "姓名", "ID", "出生日期", "ID"), '<c r="F8"><v>9</v></c>'
+    books = [workbook("</row><row>".join([header, *rows, unlisted])), workbook(texts("ID", "姓名")), b"no workbook"]
+    tables.add("stored_files", [(key, at(0), "/a.xlsx", None, content) for key, content in enumerate(books)])
+    expected = [(0, 1, row_no, *record) for row_no, record in enumerate(rows.values(), 2)]
+    assert_rows(workbooks.import_workbook_records(spark, tables.path, out_dir), expected)
+    skipped = [(1, 1, ("出生日期", "手机号"), "missing_headers"), (2, None, None, "unreadable")]
+    assert_rows(read_published(spark, f"{out_dir}/skipped"), skipped)
