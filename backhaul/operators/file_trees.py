@@ -76,12 +76,15 @@ def digested(writes: DataFrame) -> DataFrame:
 
 
 def change_events(writes: DataFrame) -> DataFrame:
-    """What each `digested` write did: 'created', 'changed', 'touched', 'deleted', or null if it deleted nothing."""
+    """What each `digested` write did: 'created', 'changed', 'touched', 'deleted', or null if it deleted nothing.
+
+    `before` is the digest of what the write found at its path.
+    """
     compared = ordered.running(writes, ["file_path"], ["file_id"], {"before": ordered.previous(F.col("digest"))})
-    return compared.selectExpr("file_id", "file_path", f"{_EVENT} AS event", "modified_at")
+    return compared.selectExpr("file_id", "file_path", f"{_EVENT} AS event", "modified_at", "before")
 
 
 def compare_trees(old: DataFrame, new: DataFrame) -> DataFrame:
     """The files that were 'created', 'changed' or 'deleted' between two states with a `digest` per path."""
-    both = old.withColumnRenamed("digest", "before").join(new, "file_path", "full")
+    both = old.selectExpr("file_path", "digest AS before").join(new, "file_path", "full")
     return both.where("before IS DISTINCT FROM digest").selectExpr("file_path", f"{_EVENT} AS event")

@@ -1,80 +1,75 @@
 """Route messages to queues by their exchange's bindings.
 
-Where a message goes depends only on its envelope: exchange, routing key and headers. So bindings are matched
-against each distinct envelope once, and messages then look up their envelope's queues.
+Direct bindings are found by an equi-join on exchange and key. The bindings of the other types come as one list per
+exchange, which is filtered in the message's own row. Bindings are few, so Spark broadcasts them, and routing then
+shuffles no message.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.functions.patterns import topic_regex, topic_subject
-from backhaul.operators.joins import lookup
+from backhaul.functions.reuse import with_computed
 
 EXCHANGE_TYPES = ("direct", "fanout", "topic", "headers")
 
 # The nameless exchange delivers a message to the one queue that its routing key names.
 DEFAULT_EXCHANGE = ""
 
-# Looking for a pattern's first plain word is far cheaper than compiling the pattern, and rules out most keys.
-_MATCHES = """
-    CASE exchange_type
+# Looking for a pattern's plain words is far cheaper than compiling the pattern, and rules out most keys.
+_MATCHING_QUEUES = """
+    filter(rules, rule -> CASE rule.exchange_type
         WHEN 'fanout' THEN true
-        WHEN 'direct' THEN binding_key = envelope.routing_key
-        WHEN 'topic' THEN contains(subject, plain_word) AND regexp_like(subject, topic_regex)
-        WHEN 'headers' THEN forall(coalesce(headers, array()), bound ->
-            exists(envelope.headers, sent -> sent.name = bound.name AND sent.value = bound.value))
-    END
+        WHEN 'topic' THEN forall(rule.plain_words, word -> contains(subject, word))
+            AND regexp_like(subject, rule.topic_regex)
+        WHEN 'headers' THEN forall(coalesce(rule.headers, array()), bound ->
+            exists(headers, sent -> sent.name = bound.name AND sent.value = bound.value))
+    END).queue_name
 """
 
 
-def _envelope(exchange_types: Sequence[str]) -> Column:
-    """The parts of a message that the given exchange types look at; the others are blanked."""
+def _with_queues(messages: DataFrame, bindings: DataFrame, exchange_types: Sequence[str]) -> DataFrame:
+    """Add the distinct `queues` that each message reaches. The list is no longer than the bindings."""
     if unknown := set(exchange_types) - set(EXCHANGE_TYPES):
         raise ValueError(f"Unknown exchange types: {sorted(unknown)}")
-    by_key, by_headers = bool({"direct", "topic"} & set(exchange_types)), "headers" in exchange_types
-    return F.struct(
-        "exchange_name",
-        F.when(F.lit(by_key), F.col("routing_key")).alias("routing_key"),
-        F.when(F.lit(by_headers), F.col("headers")).alias("headers"),
-    )
-
-
-def _queues_by_envelope(envelopes: DataFrame, bindings: DataFrame) -> DataFrame:
-    """The sorted `queues` of each distinct envelope that reaches any. The list is no longer than the bindings."""
-    plain_word = F.expr(r"coalesce(get(array_except(split(binding_key, '\\.'), array('*', '#')), 0), '')")
-    rules = bindings.withColumns({"topic_regex": topic_regex(F.col("binding_key")), "plain_word": plain_word})
-    subjects = envelopes.select("envelope").distinct()
-    subjects = subjects.select(
-        "*", "envelope.exchange_name", topic_subject(F.col("envelope.routing_key")).alias("subject")
-    )
-    matches = subjects.join(rules, "exchange_name").where(_MATCHES)
-    return matches.groupBy("envelope").agg(F.sort_array(F.collect_set("queue_name")).alias("queues"))
+    rows, reached = messages, []
+    if "direct" in exchange_types:
+        direct = bindings.where("exchange_type = 'direct'").withColumnRenamed("binding_key", "routing_key")
+        by_key = direct.groupBy("exchange_name", "routing_key").agg(F.collect_set("queue_name").alias("by_key"))
+        rows = rows.join(by_key, ["exchange_name", "routing_key"], "left")
+        reached.append(F.col("by_key"))
+    if other_types := set(exchange_types) - {"direct"}:
+        plain_words = F.expr(r"array_except(split(binding_key, '\\.'), array('*', '#')) AS plain_words")
+        pattern = topic_regex(F.col("binding_key")).alias("topic_regex")
+        rules = F.collect_list(F.struct("exchange_type", "queue_name", "headers", plain_words, pattern)).alias("rules")
+        by_exchange = bindings.where(F.col("exchange_type").isin(other_types)).groupBy("exchange_name").agg(rules)
+        rows = rows.join(by_exchange, "exchange_name", "left")
+        rows = rows.withColumn("subject", topic_subject(F.col("routing_key")))
+        reached.append(F.expr(_MATCHING_QUEUES))
+    queues = F.array_distinct(F.flatten(F.array_compact(F.array(*reached).cast("array<array<string>>"))))
+    return with_computed(rows, "queues", F.sort_array(queues)).select(*messages.columns, "queues")
 
 
 def route(messages: DataFrame, bindings: DataFrame, exchange_types: Sequence[str] = EXCHANGE_TYPES) -> DataFrame:
     """The messages that reach a queue through bindings of the given types, each with its distinct `queues`."""
-    bindings = bindings.where(F.col("exchange_type").isin(*exchange_types))
-    enveloped = messages.withColumn("envelope", _envelope(exchange_types))
-    bound = enveloped.join(bindings.select("exchange_name"), "exchange_name", "left_semi")
-    return lookup(bound, _queues_by_envelope(bound, bindings), "envelope").select(*messages.columns, "queues")
+    return _with_queues(messages, bindings, exchange_types).where("size(queues) > 0")
 
 
 def delivery_report(messages: DataFrame, bindings: DataFrame) -> DataFrame:
     """Messages, deliveries and unroutable messages per exchange and day. A repeated `seq` counts once."""
+    envelope = ["exchange_name", "routing_key", "headers"]
     sent = (
-        messages.select("seq", F.col("ts").cast("date").alias("day"), _envelope(EXCHANGE_TYPES).alias("envelope"))
+        messages.select("seq", F.col("ts").cast("date").alias("day"), *envelope)
         .distinct()
-        .groupBy("day", "envelope")
+        .groupBy("day", *envelope)
         .agg(F.count("*").alias("sent"))
     )
-    queues = _queues_by_envelope(messages.select(_envelope(EXCHANGE_TYPES).alias("envelope")), bindings)
-    exchange = F.col("envelope.exchange_name")
-    reached = F.when(exchange == DEFAULT_EXCHANGE, 1).otherwise(F.coalesce(F.array_size("queues"), F.lit(0)))
+    reached = F.when(F.col("exchange_name") == DEFAULT_EXCHANGE, 1).otherwise(F.size("queues"))
     return (
-        lookup(sent, queues, "envelope", "left")
-        .groupBy(exchange.alias("exchange_name"), "day")
+        _with_queues(sent, bindings, EXCHANGE_TYPES)
+        .groupBy("exchange_name", "day")
         .agg(
             F.sum("sent").alias("messages"),
             F.sum(F.col("sent") * reached).alias("deliveries"),

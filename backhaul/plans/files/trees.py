@@ -15,7 +15,8 @@ from backhaul.operators import file_trees
 from backhaul.operators.joins import lookup
 from backhaul.plans import job
 from backhaul.scratch import checkpoint, output_folder
-from backhaul.sources.files import read_files
+from backhaul.session import shuffle_partitions
+from backhaul.sources.files import file_content, list_folder, read_files
 from backhaul.sources.outputs import is_published, publish, read_published
 from backhaul.sources.tables import read_table, stream_table
 from backhaul.streaming.corrections import update_file_events
@@ -57,12 +58,21 @@ def watch_files(
     file that isn't there gives no event.
     """
     out_dir = output_folder(spark, out_dir)
-    journal, events = Journal(spark, f"{out_dir}/writes", "file_id"), KeyedTable(
-        spark, f"{out_dir}/events", ["file_id"]
-    )
+    journal = Journal(spark, f"{out_dir}/writes", "file_id")
+    states = KeyedTable(spark, f"{out_dir}/states", ["file_path"])
+    events = KeyedTable(spark, f"{out_dir}/events", ["file_id"])
     writes = file_trees.digested(stream_table(spark, data_dir, "stored_files", max_files))
-    consume(writes, out_dir, lambda rows, batch: update_file_events(rows, batch, journal, events))
-    return events.read()
+    consume(writes, out_dir, lambda rows, batch: update_file_events(rows, batch, journal, states, events))
+    return events.read().drop("before")
+
+
+def _folder_tree(spark: SparkSession, root: str, old: DataFrame | None) -> DataFrame:
+    """A folder's files with their digests. One that has the same size and time as in `old` is not read again."""
+    stamp, files = ["file_path", "size_bytes", "modified_at"], list_folder(spark, root)
+    known = files.withColumn("digest", F.lit(None)) if old is None else checkpoint(files.join(old, stamp, "left"))
+    unread = known.where("digest IS NULL").repartition(shuffle_partitions(spark), "file_path")
+    digest = F.unhex(F.sha2(file_content(spark, root, F.col("file_path")), 256))
+    return unread.withColumn("digest", digest).unionByName(known.where("digest IS NOT NULL"))
 
 
 @job
@@ -77,16 +87,20 @@ def file_tree_diff(
     """List the files created, changed or deleted since the previous run, or at first since a moment.
 
     A stream sees only files that arrive, so this is the way to watch a real folder for edits and deletions.
+    After the first run, only files whose size or modification time has changed are read.
     """
     out_dir = output_folder(spark, out_dir)
-    writes, tree = file_trees.digested(read_files(spark, data_dir, folder)), f"{out_dir}/tree"
-    if is_published(spark, tree):
-        old = read_published(spark, tree)
+    tree, is_early = f"{out_dir}/tree", F.col("modified_at") < moment(since)
+    old = read_published(spark, tree) if is_published(spark, tree) else None
+    if folder:
+        new = checkpoint(_folder_tree(spark, data_dir, old))
+        at_first = new.where(is_early)
     else:
-        old = file_trees.current_files(writes.where(F.col("modified_at") < moment(since)), "digest")
-    new = checkpoint(file_trees.current_files(writes, "digest"))
+        writes = file_trees.digested(read_files(spark, data_dir))
+        new = checkpoint(file_trees.current_files(writes, "digest"))
+        at_first = file_trees.current_files(writes.where(is_early), "digest")
     # The changes are stored before the state moves on, so a stop between the two loses none.
-    changes = publish(file_trees.compare_trees(old, new), f"{out_dir}/changes")
+    changes = publish(file_trees.compare_trees(at_first if old is None else old, new), f"{out_dir}/changes")
     publish(new, tree)
     return changes
 

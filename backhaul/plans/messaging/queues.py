@@ -1,6 +1,5 @@
 """Store and route published messages. A message that the log holds twice is handled once."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,30 +10,25 @@ from backhaul.operators import routing
 from backhaul.plans import job
 from backhaul.scratch import output_folder
 from backhaul.sources.tables import read_table, stream_table
-from backhaul.streaming.queues import SEGMENT_MESSAGES, consume_limited
-from backhaul.streaming.runner import MAX_FILES, consume, trigger_interval
+from backhaul.streaming.queues import BATCH_LIMIT, consume_limited
+from backhaul.streaming.runner import MAX_FILES, consume
 from backhaul.streaming.tables import Journal
 
 
 @job
 def drain_queue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_limit: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_limit: int = BATCH_LIMIT
 ) -> DataFrame:
     """Work off the messages that were sent straight to a queue, a limited batch at a time.
 
-    Each is stored once with its exact body; returns their sizes and digests. Without `batch_limit`, a batch takes
-    at most one full segment per core, and in a run that ends with the backlog at most half of that backlog.
+    Each is stored once with its exact body; returns their sizes and digests. A batch takes at most `batch_limit`
+    messages, whatever the backlog.
     """
     out_dir = output_folder(spark, out_dir)
     is_queued = F.col("exchange_name") == routing.DEFAULT_EXCHANGE
-    if batch_limit is None:
-        batch_limit = SEGMENT_MESSAGES * spark.sparkContext.defaultParallelism
-        if not trigger_interval(spark):
-            backlog = read_table(spark, data_dir, "mq_messages").where(is_queued).count()
-            batch_limit = min(batch_limit, math.ceil(max(backlog, 1) / 2))
     messages = stream_table(spark, data_dir, "mq_messages", MAX_FILES).where(is_queued)
     queued = messages.selectExpr("seq", "routing_key AS queue_name", "ts", "body")
-    stored = Journal(spark, f"{out_dir}/messages", "seq")
+    stored = Journal(spark, f"{out_dir}/messages", "seq", ids_only=True)
     consume_limited(queued, out_dir, stored.append, batch_limit)
     return stored.read().selectExpr(
         "seq", "queue_name", "ts", "bigint(length(body)) AS body_bytes", "md5(body) AS body_md5"
@@ -46,7 +40,7 @@ def _deliver(
 ) -> DataFrame:
     """Route the message stream and store each delivery with its body, in a folder per queue."""
     out_dir = output_folder(spark, out_dir)
-    deliveries = Journal(spark, f"{out_dir}/deliveries", "seq")
+    deliveries = Journal(spark, f"{out_dir}/deliveries", "seq", ids_only=True)
 
     def deliver(messages: DataFrame, batch: int) -> None:
         bindings = read_table(messages.sparkSession, data_dir, "mq_bindings")

@@ -6,8 +6,9 @@ from backhaul.operators import registry
 from backhaul.operators.registry import LEASE_SECONDS
 from backhaul.plans import job
 from backhaul.scratch import output_folder
+from backhaul.sources.outputs import report
 from backhaul.sources.tables import read_table, stream_table
-from backhaul.streaming.alerts import lapses
+from backhaul.streaming.alerts import lapses, watch_lateness
 from backhaul.streaming.corrections import update_leases, update_nearby
 from backhaul.streaming.runner import MAX_FILES, consume, running_query
 from backhaul.streaming.tables import Journal, KeyedTable
@@ -98,7 +99,7 @@ def expire_leases(
     """
     out_dir = output_folder(spark, out_dir)
     journal = Journal(spark, f"{out_dir}/events", "seq", "ts")
-    leases = KeyedTable(spark, f"{out_dir}/leases", ["entry_key", "first_seq"])
+    leases = KeyedTable(spark, f"{out_dir}/leases", ["entry_key", "first_seq"], found_by=["entry_key"])
     events = registry.instance_events(stream_table(spark, data_dir, "registry_events", max_files))
     consume(
         events.select("seq", "ts", "op", "entry_key"),
@@ -120,13 +121,15 @@ def lease_alerts(
 ) -> DataFrame:
     """Raise a final alert for each lost lease, once no heartbeat within `lateness` can still undo it.
 
-    Unlike `expire_leases`, this keeps no history and never corrects its output, so alerts can be acted on.
+    Unlike `expire_leases`, this keeps no history and never corrects its output, so alerts can be acted on. The run's
+    report gives the `watermark` reached, after which alerts are still held back, and the `dropped_rows` that came
+    too late to count.
     """
     out_dir = output_folder(spark, out_dir)
     events = registry.instance_events(stream_table(spark, data_dir, "registry_events", max_files))
     alerts, path = lapses(events, lease_seconds, lateness), f"{out_dir}/alerts"
-    with running_query(
-        spark, alerts.writeStream.format("parquet").option("path", path), f"{out_dir}/checkpoint"
-    ) as query:
-        query.awaitTermination()
+    writer = alerts.writeStream.format("parquet").option("path", path)
+    with running_query(spark, writer, f"{out_dir}/checkpoint") as query:
+        for figures in watch_lateness(query):
+            report(spark, out_dir, **figures)
     return spark.read.schema(alerts.schema).parquet(path)

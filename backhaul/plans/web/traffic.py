@@ -129,7 +129,8 @@ def _running_totals(requests: DataFrame, out_dir: str | None, key: Sequence[str]
     """Add each batch's new requests to stored totals per key, and return the totals at the end of the backlog."""
     spark = requests.sparkSession
     out_dir = output_folder(spark, out_dir)
-    counted, totals = Journal(spark, f"{out_dir}/requests", "request_id"), KeyedTable(spark, f"{out_dir}/totals", key)
+    counted = Journal(spark, f"{out_dir}/requests", "request_id", ids_only=True)
+    totals = KeyedTable(spark, f"{out_dir}/totals", key)
     consume(
         requests, out_dir, lambda rows, batch: totals.add(counted.append(rows, batch).groupBy(*key).agg(*sums), batch)
     )

@@ -1,7 +1,10 @@
 """Alerts on lapsed leases that are never taken back, from bounded state."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from backhaul.functions.times import duration, epoch_micros, time_cell
 
@@ -26,3 +29,17 @@ def lapses(events: DataFrame, lease_seconds: float, lateness: str) -> DataFrame:
         .where((last["op"] != "delete") & (time_cell(last["ts"], width) == F.col("cell")))
         .select("entry_key", (last["ts"] + lease).alias("lost_at"))
     )
+
+
+def watch_lateness(query: StreamingQuery) -> Iterator[dict]:
+    """Wait for a query, and yield its `dropped_rows` so far and its `watermark`: after each loss, and at the end."""
+    figures, last_batch, has_ended = {"dropped_rows": 0, "watermark": None}, -1, False
+    while not has_ended:
+        has_ended, dropped = query.awaitTermination(1), 0
+        for step in query.recentProgress:
+            if step["batchId"] > last_batch and "addBatch" in step["durationMs"]:
+                last_batch, figures["watermark"] = step["batchId"], step["eventTime"].get("watermark")
+                dropped += sum(operator["numRowsDroppedByWatermark"] for operator in step["stateOperators"])
+        figures["dropped_rows"] += dropped
+        if dropped or has_ended:
+            yield dict(figures)

@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.functions.times import duration, epoch_micros, time_cell
+from backhaul.functions.times import epoch_micros, time_cell
 from backhaul.operators.file_trees import change_events
-from backhaul.operators.joins import latest_per_key, lookup
+from backhaul.operators.joins import lookup, union_all
 from backhaul.operators.registry import leases
 from backhaul.scratch import checkpoint
 from backhaul.streaming.tables import Journal, KeyedTable, lowest
@@ -42,7 +42,7 @@ def update_nearby(
         placed = table.withColumn("_cell", time_cell(F.col(time), width))
         return lookup(placed, cells, [group, "_cell"], "left_semi").select(*table.columns)
 
-    recent = journal.from_time(lowest(fresh, epoch_micros(F.col("ts") - duration(2 * width))), batch)
+    recent = journal.around(fresh, 2 * width, batch)
     recomputed = compute(checkpoint(near(recent, "ts", (-1, 0, 1)).unionByName(fresh)))
     results.write(near(recomputed, result_time, (-1, 0) if reach_seconds > 0 else (0, 1)), batch)
 
@@ -69,16 +69,20 @@ def update_leases(events: DataFrame, batch: int, journal: Journal, stored: Keyed
     stored.replace(affected, checkpoint(leases(checkpoint(replay.union(fresh)), lease_seconds)), batch)
 
 
-def update_file_events(writes: DataFrame, batch: int, journal: Journal, events: KeyedTable) -> None:
+def update_file_events(writes: DataFrame, batch: int, journal: Journal, states: KeyedTable, events: KeyedTable) -> None:
     """Update the table of file events. A late write also changes the meaning of the next write to its path.
 
-    The write before a new one may be of any age, so the journal's paths and digests are scanned for it.
+    Writes are replayed from the batch's lowest id on. What a path held before that is its latest stored state, or,
+    if it has been written since, what the first of those writes found there.
     """
     history = fresh = journal.append(writes, batch)
-    is_affected = F.lit(True)
     if not journal.starts_with(batch):
-        is_affected = F.col("file_id") >= lowest(fresh, F.col("file_id"))
-        related = checkpoint(lookup(journal.read(), fresh.select("file_path").distinct(), "file_path", "left_semi"))
-        states = latest_per_key(related.where(~is_affected), ["file_path"], "file_id")
-        history = checkpoint(related.where(is_affected).unionByName(states))
-    events.write(change_events(history).where(is_affected).withColumn("deleted", F.col("event").isNull()), batch)
+        start, paths = lowest(fresh, F.col("file_id")), fresh.select("file_path").distinct()
+        recent = checkpoint(lookup(journal.from_id(start, batch), paths, "file_path", "left_semi"))
+        firsts = recent.groupBy("file_path").agg(F.min("file_id").alias("file_id")).select("file_id")
+        overtaken = events.read(batch, among=firsts).selectExpr("file_path", "before AS digest")
+        settled = states.read(batch, among=paths).where(F.col("file_id") < start).select("file_path", "digest")
+        history = checkpoint(union_all([fresh, recent, overtaken, settled]))
+    changes = change_events(history).where("file_id IS NOT NULL")
+    events.write(changes.withColumn("deleted", F.col("event").isNull()), batch)
+    states.keep_latest(fresh.select("file_path", "file_id", "digest"), "file_id", batch)

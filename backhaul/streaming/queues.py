@@ -8,21 +8,19 @@ from pyspark.sql import DataFrame
 from backhaul.sources import folders
 from backhaul.streaming.runner import consume, running_query
 
+BATCH_LIMIT = 1_000_000
 SEGMENT_MESSAGES = 1_000_000
 MIN_SEGMENT_MESSAGES = 5_000
 
 
 def consume_limited(
-    messages: DataFrame, out_dir: str, apply_batch: Callable[[DataFrame, int], None], batch_limit: int | None
+    messages: DataFrame, out_dir: str, apply_batch: Callable[[DataFrame, int], None], batch_limit: int
 ) -> None:
-    """Like `consume`, with at most `batch_limit` rows in a batch; None sets no limit.
+    """Like `consume`, with at most `batch_limit` rows in a batch.
 
     A file source cannot take less than a whole file, however large. So the messages are first appended to
     `<out_dir>/spool`, exactly once, in segments of a known size.
     """
-    if batch_limit is None:
-        consume(messages, out_dir, apply_batch)
-        return
     if batch_limit < 1:
         raise ValueError("batch_limit must be at least 1")
     spark, path = messages.sparkSession, f"{out_dir}/spool/segments"

@@ -1,14 +1,14 @@
 """An access log that is rotated by day and holds every request once.
 
-A day's log is the folder `logs/access-YYYYMMDD.log`, whose parts are written side by side. A batch's text is
-staged beside its request ids, so that both are finished together, and only then moved into the daily logs.
+A day's log is the folder `logs/access-YYYYMMDD.log`, whose `.log` parts are written side by side. A batch's text
+is staged beside its request ids, so that both are finished together, and only then moved into the daily logs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.operators.access_logs import log_lines
-from backhaul.sources import folders, outputs
+from backhaul.sources import folders
 from backhaul.sources.tables import gather
 from backhaul.streaming.runner import consume
 from backhaul.streaming.tables import Journal
@@ -21,41 +21,42 @@ LOGGED_COLUMNS = """
 def append_requests(requests: DataFrame, out_dir: str) -> None:
     """Log the requests that are not logged yet. A log takes either tables or one stream, not both."""
     spark, requests = requests.sparkSession, requests.select(*LOGGED_COLUMNS)
-    last_batch, last_folder = next(outputs.newest_first(spark, f"{out_dir}/request_ids"), (0, None))
-    if last_folder and folders.exists(spark, f"{out_dir}/checkpoint") != requests.isStreaming:
+    logged = Journal(spark, f"{out_dir}/request_ids", "request_id")
+    stored = logged.batches()
+    if stored and folders.exists(spark, f"{out_dir}/checkpoint") != requests.isStreaming:
         raise ValueError(f"The log at {out_dir} was started from the other kind of source")
     folders.make_folder(spark, f"{out_dir}/logs")
-    if last_folder:
-        _rotate(spark, last_batch, last_folder, out_dir)
+    if stored:
+        _rotate(logged, stored[-1], out_dir)
     if requests.isStreaming:
-        consume(requests, out_dir, lambda rows, batch: _append_batch(rows, batch, out_dir))
+        consume(requests, out_dir, lambda rows, batch: _append_batch(rows, logged, batch, out_dir))
     else:
-        _append_batch(requests, last_batch + 1, out_dir)
+        _append_batch(requests, logged, max(stored, default=0) + 1, out_dir)
 
 
-def _append_batch(requests: DataFrame, batch: int, out_dir: str) -> None:
-    spark, ids = requests.sparkSession, requests.select("request_id")
-    logged = Journal(spark, f"{out_dir}/request_ids", "request_id")
-    if outputs.find_version(spark, logged.path, batch):
-        return
-    lines = gather(log_lines(logged.unseen(requests, batch)), "log_day")
-    with outputs.new_version(spark, logged.path, ids.schema, batch) as folder:
-        logged.fill(folder, ids, batch)
+def _append_batch(requests: DataFrame, logged: Journal, batch: int, out_dir: str) -> None:
+    def stage(folder: str) -> None:
+        lines = gather(log_lines(logged.unseen(requests, batch)), "log_day")
         lines.write.partitionBy("log_day").text(f"{folder}/_staged")
-    _rotate(spark, batch, folder, out_dir)
+
+    logged.write(requests.select("request_id"), batch, beside=stage)
+    _rotate(logged, batch, out_dir)
 
 
-def _rotate(spark: SparkSession, batch: int, folder: str, out_dir: str) -> None:
-    """Move what is still staged in a finished batch's folder into the daily logs: one rename per day."""
-    for name in folders.list_names(spark, f"{folder}/_staged"):
-        if name.startswith("log_day="):
-            daily_log = f"{out_dir}/logs/access-{name.removeprefix('log_day=')}.log"
-            folders.make_folder(spark, daily_log)
-            folders.move(spark, f"{folder}/_staged/{name}", f"{daily_log}/batch-{batch:06d}")
+def _rotate(logged: Journal, batch: int, out_dir: str) -> None:
+    """Move the parts that are still staged in a stored batch's folder into the daily logs."""
+    spark, staged = logged.spark, f"{logged.folder_of(batch)}/_staged"
+    for day in (name for name in folders.list_names(spark, staged) if name.startswith("log_day=")):
+        daily_log = f"{out_dir}/logs/access-{day.removeprefix('log_day=')}.log"
+        folders.make_folder(spark, daily_log)
+        for part in folders.list_names(spark, f"{staged}/{day}"):
+            if part.endswith(".txt"):
+                name = f"batch-{batch:06d}-{part.removesuffix('.txt')}.log"
+                folders.move(spark, f"{staged}/{day}/{part}", f"{daily_log}/{name}")
 
 
 def read_log(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every `line` of the daily logs, with the `log_day` of its log's name."""
-    log_day = F.regexp_extract("_metadata.file_path", r"/access-([^/]+)\.log/[^/]+/[^/]+\z", 1)
+    log_day = F.regexp_extract("_metadata.file_path", r"/access-([^/]+)\.log/[^/]+\z", 1)
     lines = spark.read.text(f"{out_dir}/logs", recursiveFileLookup=True)
     return lines.select(log_day.alias("log_day"), F.col("value").alias("line"))

@@ -3,8 +3,9 @@
 import itertools
 import math
 import os
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -103,6 +104,25 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark) -> Iterator[list[str]]:
+    """Gather the plan of every query that this thread runs in a block, writes and checkpoints included."""
+    context, label, plans = spark.sparkContext, uuid.uuid4().hex, []
+    store = spark._jsparkSession.sharedState().statusStore()
+    known = store.executionsList()
+    first = 0 if known.isEmpty() else known.last().executionId() + 1
+    context.setJobDescription(label)
+    try:
+        yield plans
+    finally:
+        context.setJobDescription(None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    executions = store.executionsList().reverseIterator()
+    while executions.hasNext() and (execution := executions.next()).executionId() >= first:
+        if execution.description() == label:
+            plans.append(execution.physicalPlanDescription())
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for a block."""

@@ -8,18 +8,23 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
+from backhaul.operators import routing
 from backhaul.plans import all_jobs
 from backhaul.plans.messaging.queues import drain_queue, route_topic
 from backhaul.plans.registry.services import expire_leases, lease_alerts, watch_config
 from backhaul.plans.shop.writes import stream_customer_changes
-from backhaul.plans.web.access_logs import write_access_logs
+from backhaul.plans.web.access_logs import load_access_logs, write_access_logs
 from backhaul.sources import folders
-from backhaul.sources.outputs import newest_first
+from backhaul.sources.outputs import last_report, newest_first
+from backhaul.sources.tables import read_table
 from backhaul.streaming import tables as stream_tables
+from backhaul.streaming.corrections import update_file_events
 from backhaul.streaming.runner import TRIGGER_SETTING
 from backhaul.streaming.tables import Journal, KeyedTable
-from tests.support import assert_matches_sql, assert_rows, at, settings
+from tests.models import MODELS
+from tests.support import assert_matches_sql, assert_rows, at, physical_plan, settings
 
 INSTANCE = "/services/api/one"
 
@@ -40,18 +45,71 @@ def stop_once(monkeypatch, action: str, when_path_has: str) -> None:
     "name, unfinished",
     [
         ("hit_counter", "totals/changes/v000002"),
-        ("zset_live_scores", "scores/snapshots/v000002"),
-        ("stream_customer_changes", "shop_customers/changes/v000003"),
+        ("rollout_health_stream", "totals/changes/_manifests/0000000002"),
+        ("zset_live_scores", "scores/changes/_manifests/0000000002"),
+        ("stream_customer_changes", "shop_customers/changes/_manifests/0000000002"),
         ("route_fanout", "deliveries/v000002"),
+        ("login_sessions", "sessions/changes/_manifests/0000000003"),
+        ("watch_service_members", "events/_manifests/0000000002"),
+        ("expire_leases", "leases/changes/v000002"),
+        ("watch_files", "states/changes/_manifests/0000000002"),
     ],
 )
 def test_a_stream_resumes_after_a_stop_in_mid_batch(spark, hostile_dir, out_dir, monkeypatch, name, unfinished):
     job = all_jobs()[name]
-    monkeypatch.setattr(stream_tables, "SNAPSHOT_EVERY", 2)
+    options = {"batch_limit": 40} if name == "stream_customer_changes" else {"max_files": 1}
+    monkeypatch.setattr(stream_tables, "MERGE_EVERY", 2)
+    monkeypatch.setattr(stream_tables, "BUCKET_BYTES", 4_000)
     stop_once(monkeypatch, "write_text", unfinished)
     with pytest.raises(StreamingQueryException, match="Simulated stop"):
-        job(spark, hostile_dir, out_dir, max_files=1)
-    assert_matches_sql(job, job(spark, hostile_dir, out_dir, max_files=1), hostile_dir)
+        job(spark, hostile_dir, out_dir, **options)
+    result = job(spark, hostile_dir, out_dir, **options)
+    if name in MODELS:
+        assert_rows(result, MODELS[name](hostile_dir))
+    else:
+        assert_matches_sql(job, result, hostile_dir)
+
+
+def test_an_old_stream_reads_no_more_for_a_batch_than_a_young_one(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(stream_tables, "MERGE_EVERY", 2)
+    reads = []
+    for owner, action in ((folders, "read_text"), (folders, "list_names"), (DataFrameReader, "parquet")):
+
+        def counted(subject, *paths, original=getattr(owner, action), **options):
+            reads[-1].extend(paths)
+            return original(subject, *paths, **options)
+
+        monkeypatch.setattr(owner, action, counted)
+
+    states, events = KeyedTable(spark, f"{out_dir}/s", ["file_path"]), KeyedTable(spark, f"{out_dir}/e", ["file_id"])
+    for batch in range(1, 10):
+        reads.append([])
+        write = f"SELECT {batch}L AS file_id, '/{batch % 2}' AS file_path, 0 AS modified_at, X'00' AS digest"
+        update_file_events(spark.sql(write), batch, Journal(spark, f"{out_dir}/w", "file_id"), states, events)
+    assert len(reads[2]) == len(reads[4]) == len(reads[8])
+    assert_rows(events.read().groupBy("event").count(), [("created", 2), ("touched", 7)])
+
+
+def test_lookups_read_only_the_buckets_that_they_touch(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(stream_tables, "MERGE_EVERY", 2)
+    monkeypatch.setattr(stream_tables, "BUCKET_BYTES", 1_000)
+    table, journal = KeyedTable(spark, f"{out_dir}/table", ["id"]), Journal(spark, f"{out_dir}/journal", "id", "ts")
+    hourly = "TIMESTAMP_NTZ '2022-01-01 00:05:00' + id * INTERVAL 1 HOUR AS ts"
+    rows = spark.range(400, numPartitions=1).selectExpr("id", hourly)
+    for batch in (1, 2):
+        table.write(journal.append(rows.where(f"id % 2 = {batch % 2}"), batch), batch)
+    late = rows.where("id = 7")
+    found, nearby = table.read(3, among=late.select("id")), journal.around(late, 60, 3)
+    assert len(found.inputFiles()) == len(nearby.inputFiles()) == 1 < len(table.read().inputFiles()) / 4
+    assert found.count() == nearby.where("id = 7").count() == 1 and journal.unseen(late, 3).isEmpty()
+
+
+def test_routing_joins_direct_bindings_on_their_key_and_shuffles_no_message(spark, hostile_dir):
+    messages, bindings = (read_table(spark, hostile_dir, name) for name in ("mq_messages", "mq_bindings"))
+    plan = physical_plan(routing.route(messages, bindings))
+    assert re.search(r"BroadcastHashJoin \[exchange_name#\d+, routing_key#\d+\]", plan)
+    assert plan.count("FileScan parquet [seq") == 1
+    assert "Exchange" not in plan[: plan.index("FileScan parquet [seq")]
 
 
 @pytest.mark.parametrize("stream", [False, True])
@@ -62,6 +120,9 @@ def test_access_logs_resume_in_mid_rotation(spark, hostile_dir, out_dir, monkeyp
     result = write_access_logs(spark, hostile_dir, out_dir, stream=stream, max_files=1)
     assert_matches_sql(write_access_logs, result, hostile_dir)
     assert folders.list_names(spark, f"{out_dir}/logs") == ["access-20220313.log", "access-20220314.log"]
+    first_day = result.where("log_day = '20220313'").select("line").collect()
+    assert_rows(spark.read.text(f"{out_dir}/logs/access-20220313.log"), first_day)
+    assert load_access_logs(spark, f"{out_dir}/logs", folder=True).count() == result.count() > len(first_day) > 0
     with pytest.raises(ValueError, match="other kind of source"):
         write_access_logs(spark, hostile_dir, out_dir, stream=not stream)
 
@@ -154,6 +215,10 @@ def test_alerts_wait_for_late_heartbeats_across_a_restart(spark, tables, out_dir
     assert lease_alerts(spark, tables.path, out_dir, lateness="1 minute").isEmpty()
     tables.add("registry_events", [beats[-2], (3000, at(3000), "put", INSTANCE)])
     assert_rows(lease_alerts(spark, tables.path, out_dir, lateness="1 minute"), [(INSTANCE, at(2010))])
+    assert last_report(spark, out_dir) == {"dropped_rows": 0, "watermark": f"{at(2940).isoformat()}.000Z"}
+    tables.add("registry_events", [(505, at(505), "keepalive", INSTANCE)])
+    lease_alerts(spark, tables.path, out_dir, lateness="1 minute")
+    assert last_report(spark, out_dir)["dropped_rows"] == 1
 
 
 def test_with_a_trigger_interval_a_stream_keeps_polling_until_its_source_fails(spark, tables, out_dir):
