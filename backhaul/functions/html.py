@@ -1,15 +1,15 @@
 """Pick records out of HTML pages.
 
 Spark's XPath functions need well-formed XML, so tasks scan each page once in Python and hand only the wanted
-values back. Elements nest by the browser rules that untidy pages rely on: void elements, implied end tags and
-stray end tags. Browsers also reopen unclosed formatting elements in later blocks; that is not imitated.
+values back.
 """
 
 import re
-from collections.abc import Container, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from html import unescape
 from html.entities import html5
+from itertools import islice
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -17,44 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-# Element categories of the HTML standard.
-_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-_RAW_TEXT = "script|style|title|textarea|iframe|noembed|noframes|xmp|template"
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_BLOCKS = _HEADINGS | set(
-    """address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form
-    header hr li main menu nav ol p pre section summary table ul""".split()
-)
-_SCOPES = {"button", "caption", "object", "table", "td", "th"}
-_TABLE_PARTS = {"table", "tbody", "td", "tfoot", "th", "thead", "tr"}
-_STRUCTURE = _BLOCKS | _SCOPES | _TABLE_PARTS
-_MAX_DEPTH = 512
-
-# What a start tag, or an end tag, ends: the nearest open element of the first set, unless one of the second
-# set lies between.
-_ENDED_BY_START = {
-    **{tag: ({tag}, _STRUCTURE) for tag in ("a", "option")},
-    **{tag: (tags, _STRUCTURE - {"address", "div", "p"}) for tags in ({"li"}, {"dd", "dt"}) for tag in tags},
-    **{tag: (tags, {"table"}) for tags in ({"tr"}, {"td", "th"}) for tag in tags},
-}
-_ENDED_BY_END = {
-    **{tag: ({tag}, {"table"} if tag in _TABLE_PARTS else _SCOPES) for tag in _STRUCTURE},
-    **{tag: (_HEADINGS, _SCOPES) for tag in _HEADINGS},
-    **{tag: ((), ()) for tag in ("body", "html")},
-    "li": ({"li"}, _SCOPES | {"ol", "ul"}),
-}
-
-_INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
-_TOKEN = re.compile(
-    rf"""(?P<text>(?:[^<]++|<(?![a-z!?/]))*+)
-    (?: <(?P<closing>/?)(?P<tag>(?P<raw_tag>(?<=<)(?:{_RAW_TEXT})(?=[\s/>]))|[a-z][^\s/>]*+)
-        (?P<attributes>{_INSIDE_TAG})>
-        (?(raw_tag)(?P<raw_text>.*?)(?=</(?P=raw_tag)[\s/>]|\Z))
-      | <!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?/][^>]*+> | .* )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_UNTERMINATED_ENTITY = re.compile(r"&([A-Za-z0-9]++)(?!;)(=?)")
+from backhaul.functions.html_tree import parse_page
+
+_CLASS_NAME = re.compile(r"[^ \t\n\f\r]+")
 
 
 @dataclass(frozen=True)
@@ -85,105 +50,37 @@ class Records:
     values: Mapping[str, Value]
 
 
-@dataclass(slots=True, eq=False)
-class _Element:
-    """An element's descendants are `elements[start:end]` of its page, and its text `texts[text_start:text_end]`."""
-
-    tag: str
-    attributes: str
-    parent: "_Element | None"
-    place: int
-    start: int
-    text_start: int
-    end: int | None = None
-    text_end: int | None = None
-    children: int = 0
-
-    def attribute(self, wanted: str) -> str | None:
-        for name, *spellings in _ATTRIBUTE.findall(self.attributes):
-            if name.lower() == wanted:
-                # In an attribute, the "&reg" of "?a=1&region=2" is no entity.
-                return unescape(_UNTERMINATED_ENTITY.sub(_escape_ampersand, "".join(spellings)))
-        return None
-
-
-def _escape_ampersand(entity: re.Match) -> str:
-    return entity[0] if entity[1] in html5 and not entity[2] else f"&amp;{entity[0][1:]}"
-
-
-class _Page:
-    def __init__(self, html: str):
-        self.root = _Element("", "", None, 0, 0, 0)
-        self.elements, self.texts, self.open = [], [], [self.root]
-        for text, closing, tag, _, attributes, raw_text in _TOKEN.findall(
-            html.replace("\r\n", "\n").replace("\r", "\n")
-        ):
-            if text:
-                self.texts.append(unescape(text))
-            tag = tag.lower()
-            if closing:
-                self._end_nearest(*_ENDED_BY_END.get(tag, ((tag,), _STRUCTURE)))
-            elif tag:
-                self._start(tag, attributes)
-                self.texts.append(raw_text)
-
-    def _start(self, tag: str, attributes: str) -> None:
-        if tag in _ENDED_BY_START:
-            self._end_nearest(*_ENDED_BY_START[tag])
-        if tag in _BLOCKS:
-            self._end_nearest(("p",), _SCOPES)
-        parent = self.open[-1]
-        element = _Element(tag, attributes, parent, parent.children, len(self.elements) + 1, len(self.texts))
-        parent.children += 1
-        self.elements.append(element)
-        self.open.append(element)
-        if tag in _VOID or len(self.open) > _MAX_DEPTH:
-            self._end_nearest((tag,), ())
-
-    def _end_nearest(self, tags: Container[str], barriers: Container[str]) -> None:
-        for nearest in reversed(self.open):
-            if nearest.tag in tags:
-                while nearest.end is None:
-                    ended = self.open.pop()
-                    ended.end, ended.text_end = len(self.elements), len(self.texts)
-                return
-            if nearest.tag in barriers:
-                return
-
-    def select(self, selector: Selector, within: _Element) -> list[_Element]:
-        outer = self.select(selector.inside, within) if selector.inside else [within]
-        found = list(dict.fromkeys(inner for element in outer for inner in self.elements[element.start : element.end]))
-        if name := selector.css_class or selector.element_id:
-            found = [element for element in found if name in element.attributes or "&" in element.attributes]
-        if selector.tag:
-            found = [element for element in found if element.tag == selector.tag]
-        if selector.element_id:
-            found = [element for element in found if element.attribute("id") == selector.element_id]
-        if selector.css_class:
-            found = [element for element in found if selector.css_class in (element.attribute("class") or "").split()]
-        if selector.from_end:
-            found = [element for element in found if element.parent.children - element.place == selector.from_end]
-        return found[:1] if selector.first else found
-
-    def read(self, element: _Element | None, value: Value) -> str | None:
-        if value.of and not (element := next(iter(self.select(value.of, element)), None)):
-            return None
-        if value.attribute:
-            return element.attribute(value.attribute)
-        return "".join(self.texts[element.text_start : element.text_end])
-
-    def records(self, wanted: Records) -> list[tuple]:
-        found = self.select(wanted.each, self.root)
-        return [tuple(self.read(element, value) for value in wanted.values.values()) for element in found]
+def _select(selector: Selector, within: Element) -> list[Element]:
+    """The matching descendants of an element, in document order."""
+    scopes, descendants = _select(selector.inside, within) if selector.inside else [within], {}
+    for scope in (scope for scope in scopes if scope not in descendants):
+        descendants |= dict.fromkeys(islice(scope.iter(), 1, None))
+    found = list(descendants)
+    if selector.tag:
+        found = [element for element in found if element.tag == selector.tag]
+    if selector.element_id:
+        found = [element for element in found if element.get("id") == selector.element_id]
+    if name := selector.css_class:
+        found = [element for element in found if name in element.get("class", "")]
+        found = [element for element in found if name in _CLASS_NAME.findall(element.get("class"))]
+    if nth := selector.from_end:
+        placed = {parent[-nth] for parent in (*scopes, *descendants) if len(parent) >= nth}
+        found = [element for element in found if element in placed]
+    return found[:1] if selector.first else found
+
+
+def _read(element: Element, value: Value) -> str | None:
+    for found in _select(value.of, element) if value.of else [element]:
+        return found.get(value.attribute) if value.attribute else "".join(found.itertext())
+    return None
 
 
 def _records_of(html: str | None, wanted: Sequence[Records]) -> tuple:
-    try:
-        page = _Page(html or "")
-        return tuple(map(page.records, wanted))
-    except ValueError:
-        # Python refuses to convert a numeric entity with thousands of digits.
-        return tuple([] for _ in wanted)
+    page = parse_page(html or "")
+    return tuple(
+        [tuple(_read(element, value) for value in kind.values.values()) for element in _select(kind.each, page)]
+        for kind in wanted
+    )
 
 
 def may_mention(html: Column, names: Sequence[str]) -> Column:

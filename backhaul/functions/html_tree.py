@@ -1,0 +1,207 @@
+"""Parse an untidy HTML page into an element tree.
+
+`html.parser` finds the tags but does not nest them. This layer adds the browser rules that untidy pages rely on:
+void elements, implied and stray end tags, and formatting elements that run across blocks.
+"""
+
+import re
+from collections import defaultdict
+from html import unescape
+from html.entities import html5
+from html.parser import HTMLParser
+from xml.etree.ElementTree import Element, SubElement
+
+
+def _tags(names: str) -> frozenset[str]:
+    return frozenset(names.split())
+
+
+# Element categories of the HTML standard.
+_VOID = _tags("area base br col embed hr img input link meta param source track wbr")
+_ESCAPABLE_TEXT = _tags("textarea title")
+_RAW_TEXT = _tags("iframe noembed noframes script style xmp")
+_FORMATTING = _tags("a b big code em font i nobr s small strike strong tt u")
+_FOREIGN = _tags("math svg")
+_HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
+_BLOCKS = _HEADINGS | _tags(
+    """address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form
+    header hr li main menu nav ol p pre section summary table ul"""
+)
+_SCOPES = _tags("button caption object table td template th")
+_TABLE_PARTS = _tags("table tbody td tfoot th thead tr")
+_STRUCTURE = _BLOCKS | _SCOPES | _TABLE_PARTS
+_TABLE_SCOPES = _tags("table template")
+_LIST_SCOPES = _SCOPES | _tags("ol ul")
+_ITEM_SCOPES = _STRUCTURE - _tags("address div p")
+_BARRIERS = (_SCOPES, _STRUCTURE, _TABLE_SCOPES, _LIST_SCOPES, _ITEM_SCOPES, _FOREIGN)
+
+# What a start tag, or an end tag, ends: the nearest open element of the first set, unless one of the second
+# set lies between.
+_ENDED_BY_START = {
+    "option": ({"option"}, _STRUCTURE),
+    **{tag: (tags, _ITEM_SCOPES) for tags in ({"li"}, {"dd", "dt"}) for tag in tags},
+    **{tag: (tags, _TABLE_SCOPES) for tags in ({"tr"}, {"td", "th"}) for tag in tags},
+}
+_ENDED_BY_END = {
+    **{tag: ({tag}, _TABLE_SCOPES if tag in _TABLE_PARTS else _SCOPES) for tag in _STRUCTURE},
+    **{tag: (_HEADINGS, _SCOPES) for tag in _HEADINGS},
+    **{tag: ((), None) for tag in ("body", "html")},
+    "li": ({"li"}, _LIST_SCOPES),
+    "template": ({"template"}, None),
+}
+_GROUPS_OF = {tag: (tag, *(tags for tags in _BARRIERS if tag in tags)) for tag in _STRUCTURE | _FOREIGN}
+
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
+_UNTERMINATED_ENTITY = re.compile(r"&([A-Za-z0-9]++)(?!;)(=?)")
+_LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+
+def _decoded(text: str) -> str:
+    # Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+    return unescape(_LONG_ENTITY.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _attribute_value(text: str | None) -> str:
+    def guard(entity: re.Match) -> str:
+        # In an attribute, the "&reg" of "?a=1&region=2" is no entity.
+        return entity[0] if entity[1] in html5 and not entity[2] else f"&amp;{entity[0][1:]}"
+
+    return _decoded(_UNTERMINATED_ENTITY.sub(guard, text)) if text and "&" in text else text or ""
+
+
+class _Nester(HTMLParser):
+    """Builds the tree. It is fed every `&` as `&amp;`, so that entities reach it undecoded."""
+
+    CDATA_CONTENT_ELEMENTS = RCDATA_CONTENT_ELEMENTS = ()
+
+    def __init__(self):
+        super().__init__()
+        self.root = Element("")
+        self._open, self._interrupted, self._text = [self.root], [], []
+        # The depths of the open elements of each tag and each barrier set, so that no lookup walks the stack.
+        self._depths = defaultdict(lambda: [0])
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return _COMMENT.match(self.rawdata, i).end()
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        return self.parse_bogus_comment(i)
+
+    def handle_data(self, data: str) -> None:
+        if not self.cdata_elem:
+            self._resume_formatting()
+        raw = data.replace("&amp;", "&") if self.cdata_elem else data
+        self._text.append(raw if self.cdata_elem in _RAW_TEXT else _decoded(raw))
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "a":
+            self._end_formatting(tag)
+        if tag in _ENDED_BY_START:
+            self._end_nearest(*_ENDED_BY_START[tag])
+        if tag in _BLOCKS:
+            self._end_nearest(("p",), _SCOPES)
+        if tag in _HEADINGS and self._open[-1].tag in _HEADINGS:
+            self._pop()
+        holds_text = (tag in _RAW_TEXT or tag in _ESCAPABLE_TEXT) and not self._is_foreign()
+        if tag not in _STRUCTURE and not holds_text:
+            self._resume_formatting()
+        self._start(tag, {name: _attribute_value(value) for name, value in reversed(attrs)})
+        if tag in _VOID:
+            self._pop()
+        elif holds_text:
+            self.set_cdata_mode(tag)
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in _VOID and self._is_foreign():
+            self._pop()
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag in _FORMATTING:
+            self._end_formatting(tag)
+        else:
+            self._end_nearest(*_ENDED_BY_END.get(tag, ((tag,), _STRUCTURE)))
+
+    def close(self) -> None:
+        """End the page. An unfinished tag is dropped, while unfinished text is kept."""
+        if self.cdata_elem or self.rawdata in ("<", "</"):
+            self.handle_data(self.rawdata)
+        while self._open:
+            self._pop()
+
+    def _is_foreign(self) -> bool:
+        return self._depths[_FOREIGN][-1] > self._depths[_STRUCTURE][-1]
+
+    def _flush(self) -> None:
+        if self._text:
+            text, current, self._text = "".join(self._text), self._open[-1], []
+            if len(current):
+                current[-1].tail = (current[-1].tail or "") + text
+            else:
+                current.text = (current.text or "") + text
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> Element:
+        self._flush()
+        element = SubElement(self._open[-1], tag, attributes)
+        for group in _GROUPS_OF.get(tag, (tag,)):
+            self._depths[group].append(len(self._open))
+        # A template's content is not part of the page.
+        self._open.append(Element(tag) if tag == "template" else element)
+        return element
+
+    def _pop(self) -> Element:
+        self._flush()
+        element = self._open.pop()
+        for group in _GROUPS_OF.get(element.tag, (element.tag,)):
+            self._depths[group].pop()
+        return element
+
+    def _pop_through(self, depth: int) -> list[Element]:
+        return [self._pop() for _ in range(depth, len(self._open))][::-1]
+
+    def _end_nearest(self, tags, barrier: frozenset[str] | None) -> None:
+        depth = max((self._depths[tag][-1] for tag in tags), default=0)
+        if depth and depth >= self._depths[barrier][-1]:
+            ended, *inner = self._pop_through(depth)
+            if ended.tag in _SCOPES or ended.tag in _TABLE_PARTS:
+                self._interrupted = []
+            elif inner:
+                # Of equal formatting elements, one is enough to go on with.
+                cut = (each for each in (*inner, *self._interrupted) if each.tag in _FORMATTING)
+                self._interrupted = list({(each.tag, *each.items()): each for each in cut}.values())
+
+    def _resume_formatting(self) -> None:
+        """Open copies of the formatting elements that another element's end has cut short."""
+        for element in self._interrupted:
+            self._start(element.tag, element.attrib)
+        self._interrupted.clear()
+
+    def _end_formatting(self, tag: str) -> None:
+        """End a formatting element. Each block that is open inside it moves out, and keeps a copy of it inside."""
+        if waiting := [element for element in self._interrupted if element.tag == tag]:
+            self._interrupted.remove(waiting[-1])
+            return
+        depth = self._depths[tag][-1]
+        if self._depths[_STRUCTURE][-1] > depth > self._depths[_SCOPES][-1]:
+            chain = self._pop_through(depth)
+            last_block = next(element for element in reversed(chain) if element.tag in _STRUCTURE)
+            for parent, element in zip(chain, chain[1:]):
+                if element.tag in _STRUCTURE:
+                    del parent[-1]
+            for element in chain[1 : chain.index(last_block) + 1]:
+                if element.tag in _FORMATTING:
+                    self._start(element.tag, element.attrib)
+                elif element.tag in _STRUCTURE:
+                    copy = SubElement(self._start(element.tag, element.attrib), tag, chain[0].attrib)
+                    copy.text, copy[:] = element.text, element[:]
+            self._interrupted[:0] = [each for each in chain[chain.index(last_block) :] if each.tag in _FORMATTING]
+        else:
+            self._end_nearest((tag,), _SCOPES)
+
+
+def parse_page(html: str) -> Element:
+    """A nameless element that holds the whole page, at any depth."""
+    nester = _Nester()
+    nester.feed(html.replace("\r\n", "\n").replace("\r", "\n").replace("&", "&amp;"))
+    nester.close()
+    return nester.root

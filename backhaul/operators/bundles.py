@@ -1,11 +1,12 @@
 """Build the bundles that URLs of the form `base??a.js,b.js` ask for."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backhaul.functions import paths
 from backhaul.operators.file_trees import current_files, with_clean_paths
 from backhaul.operators.joins import lookup
+from backhaul.operators.sieve import Sieve
 from backhaul.scratch import checkpoint
 
 BUNDLE_TYPES = {ending: paths.MEDIA_TYPES[ending] for ending in (".css", ".js")}
@@ -22,17 +23,17 @@ def build_bundles(requested: DataFrame, writes: DataFrame) -> DataFrame:
     base = F.when(is_list, F.split_part(url, F.lit("??"), F.lit(1))).otherwise("/")
     names = F.when(is_list, F.split_part(url, F.lit("??"), F.lit(2))).otherwise(url)
     wanted = requested.select("*", F.posexplode(F.split(names, ",")).alias("index", "name"))
-    wanted = checkpoint(wanted.withColumn("file_path", paths.join(base, F.col("name"))))
+    wanted = wanted.withColumn("file_path", paths.join(base, F.col("name")))
 
-    # Files outside the stretch of wanted paths are dropped at the scan, so their contents are never shuffled.
-    first, last = wanted.agg(F.min("file_path"), F.max("file_path")).first()
-    files = current_files(with_clean_paths(writes).where(F.col("file_path").between(first, last)), "content")
-    found = lookup(wanted, files, "file_path", "left")
+    # Paths are settled on ids alone, so that only the contents of complete bundles are ever shuffled.
+    ids = with_clean_paths(writes).withColumn("written_by", F.when(F.col("content").isNotNull(), F.col("file_id")))
+    found = lookup(wanted, current_files(ids, "written_by"), "file_path", "left")
+    is_whole = F.every(F.col("written_by").isNotNull()).over(Window.partitionBy("url"))
+    found = checkpoint(found.withColumn("whole", is_whole).withColumn("file_id", F.expr("if(whole, written_by, NULL)")))
+    contents = Sieve(found.select("file_id")).passed(writes.select("file_id", "content"))
 
-    pieces = F.sort_array(F.collect_list(F.struct("index", "file_path", "content")))
-    bundles = found.groupBy(*requested.columns).agg(
-        pieces.alias("pieces"), F.every(F.col("content").isNotNull()).alias("whole")
-    )
+    pieces = F.sort_array(F.collect_list(F.struct("index", "file_path", "content"))).alias("pieces")
+    bundles = lookup(found, contents, "file_id", "left").groupBy(*requested.columns, "whole").agg(pieces)
     whole, first_path = F.col("whole"), F.col("pieces")[0]["file_path"]
     # Casting between binary and string keeps the bytes as they are, valid text or not.
     content = F.array_join(F.col("pieces.content").cast("array<string>"), "").cast("binary")

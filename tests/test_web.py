@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date, timedelta
@@ -9,11 +10,14 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from backhaul.functions import codecs
 from backhaul.functions.html import Records, Selector, Value, extract
 from backhaul.functions.urls import resolve
+from backhaul.operators.bundles import build_bundles
 from backhaul.plans.web import access_logs, crawls, payloads, traffic
 from backhaul.sources.outputs import quarantined, read_published
-from tests.support import assert_rows, at, in_order, rows_of
+from backhaul.sources.tables import read_table
+from tests.support import assert_rows, at, executed_plans, in_order, physical_plan, rows_of
 
 # Examples of RFC 3986, section 5.4, against the base http://a/b/c/d;p?q, and then a few of our own.
 RESOLVED = {
@@ -52,7 +56,15 @@ BROWSER_READINGS = {
     "<textarea><i class=x></textarea><!--><b class=x>a<!-- <i class=x> --></b><!-- <i class=x>": [("a", None)],
     "<div class=x><SCRIPT>'</div>&amp;'</Script >a</body></html>b": [("'</div>&amp;'ab", None)],
     '<![if x]><?php ?><b class=x>a<i class="x': [("a", None)],
-    "<div>" * 5000 + "<b class=X>a": [],
+    "<div>" * 5000 + "<font>" * 600 + "<b class=x>a<i class=X>b": [("ab", None)],
+    f"<b class=x>&#{'9' * 5000};&#{'0' * 5000}65;": [("\ufffdA", None)],
+    "<svg><title/></svg><a class=x href=h>a</a>": [("a", "h")],
+    "<h1 class=x>A<h2>B</h2><p>rest": [("A", None)],
+    "<b class=x>A<p>B</b>C</p><div>footer</div>": [("A", None), ("B", None)],
+    "<p><b class=x>A<p>B</b>C<table><tr><td><i class=x>D<td>E</table>": [("A", None), ("B", None), ("D", None)],
+    "<div class=x>a<template><template></template><b class=x>x</b></template>b</div>": [("ab", None)],
+    "<div class=x><textarea>a &amp; <b></textarea></div>": [("a & <b>", None)],
+    "<b class='y\u00a0x'>a</b><b class='y\fx'>b": [("b", None)],
     "": [],
 }
 
@@ -80,6 +92,24 @@ def test_pages_that_were_not_crawled_are_listed(spark, tables, out_dir):
     assert_rows(read_published(spark, f"{out_dir}/topics/missing_pages"), [("https://a.example/gone",)])
 
 
+def test_an_intact_body_that_no_value_can_hold_has_its_own_error(spark, tables, monkeypatch):
+    monkeypatch.setattr(codecs, "MAX_VALUE_BYTES", 100)
+    bodies = [gzip.compress(b"a" * 100), gzip.compress(b"a" * 101), gzip.compress(b"a" * 101)[:-1]]
+    sent = {"content_type": "text/plain", "content_encoding": "gzip"}
+    tables.add("http_requests", [{"request_id": key, "body": body, **sent} for key, body in enumerate(bodies)])
+    errors = payloads.decode_request_bodies(spark, tables.path).select("request_id", "error")
+    assert_rows(errors, enumerate([None, "too_large", "encoding"]))
+
+
+def test_bundles_sift_the_contents_before_any_shuffle(spark, hostile_dir):
+    writes = read_table(spark, hostile_dir, "stored_files")
+    with executed_plans(spark) as plans:
+        bundles = build_bundles(spark.sql("SELECT '/a/??../b.js' AS url"), writes)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    assert shuffled and not any("content" in columns for columns in shuffled)
+    assert re.search(r"LeftSemi.*bitmap_mask(?s:(?!Exchange).)*FileScan .*content", physical_plan(bundles))
+
+
 def test_loading_logs_totals_each_day_and_sets_the_rest_aside(spark, tables, out_dir):
     line = b'::1 - - [01/Jan/2022:07:59:59 +0800] "GET / HTTP/2.0" 200 5 "-" "-"\n'
     logs = {"/a.log": line + b"junk", "/b.log.gz": gzip.compress(line), "/c.log.gz": line}
