@@ -9,7 +9,9 @@ in one place would not scale, and grouping connected keys fails when one hot key
    stretch may be unknown; it is then passed on as "whatever that earlier move left".
 3. A join replaces these placeholders with what the other stretches found, and the unsettled moves go through
    step 2 again. Placeholders reach twice as far with every pass, so plain chains settle in a logarithmic
-   number of passes. The earliest stretch always settles, so the loop ends on any log.
+   number of passes, and no more are made.
+4. What is left hinges move by move on earlier outcomes. It is split into independent groups, which are replayed
+   side by side, a stretch of each per wave. Each stretch is replayed once and hands its results to later waves.
 """
 
 import math
@@ -21,9 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.operators import ordered
+from backhaul.operators.graphs import smallest_reachable
 from backhaul.operators.joins import lookup, union_all
 from backhaul.operators.keyspace import KEY, with_move_targets
-from backhaul.scratch import checkpoint
+from backhaul.scratch import checkpoint, materialize, output_folder
+from backhaul.sources import folders
 
 MOVES_PER_TASK = 50_000
 
@@ -71,20 +75,36 @@ def _tuples(structs: pa.StructArray) -> Iterator[tuple]:
     return zip(*(field.to_pylist() for field in structs.flatten()))
 
 
+def _resolved(holding: _Holding, left: dict) -> _Holding:
+    """A placeholder replaced with what its move `left`, if that is known."""
+    found = left.get((holding.as_seq, holding.as_end))
+    if found is None:
+        return holding
+    present = holding.present if found.present is None else found.present
+    return found._replace(moves=found.moves + holding.moves, present=present)
+
+
 def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fill in what each move of one sorted stretch leaves behind."""
-    left = {}
+    """Fill in what each move finds and leaves behind. Moves are sorted, and each `group` is one stretch."""
+    left, current = {}, None
     for batch in batches:
-        starts = (zip(_tuples(batch[f"{end}_link"]), _tuples(batch[f"{end}_before"])) for end in _ENDS)
-        seqs = batch["seq"].to_pylist()
-        for seq, overwrites, *ends in zip(seqs, batch["overwrites"].to_pylist(), *starts):
-            before = (left.get(link) or _Holding(*known) for link, known in ends)
-            left[seq, "source"], left[seq, "target"] = _move(seq, overwrites, *before)
+        rows, starts = [], (_tuples(batch[f"{end}_before"]) for end in _ENDS)
+        scalars = (batch[name].to_pylist() for name in ("group", "seq", "overwrites"))
+        for group, seq, overwrites, *ends in zip(*scalars, *starts):
+            if group != current:
+                left, current = {}, group
+            before = [_resolved(_Holding(*known), left) for known in ends]
+            after = left[seq, "source"], left[seq, "target"] = _move(seq, overwrites, *before)
+            rows.append((*before, *after))
         columns = dict(zip(batch.schema.names, batch.columns))
-        columns |= {f"{end}_after": [left[seq, end] for seq in seqs] for end in _ENDS}
+        columns |= dict(zip((f"{end}_{when}" for when in ("before", "after") for end in _ENDS), zip(*rows)))
         yield pa.RecordBatch.from_pydict(columns, batch.schema)
 
 
+def _replayed(stretches: DataFrame) -> DataFrame:
+    return stretches.sortWithinPartitions("group", "seq").mapInArrow(_replay, stretches.schema.toNullable())
+
+
 def _linked_events(commands: DataFrame) -> DataFrame:
     """Every end of a move and every key's last event, each with the `prior` event on its key."""
     is_write = "command IN ('SET', 'DEL')"
@@ -107,12 +127,11 @@ def _linked_events(commands: DataFrame) -> DataFrame:
 
 
 def _moves(events: DataFrame) -> DataFrame:
-    """One row per move, with each end's link and what is known to be there before it."""
+    """One row per move, with what is known to be at each end before it."""
     ends = [F.expr(f"any_value(prior) FILTER (WHERE end = '{end}') AS {end}") for end in _ENDS]
     moves = events.where("end IS NOT NULL").groupBy("seq", "command").agg(*ends)
-    columns = ["seq", "command = 'RENAME' AS overwrites"]
+    columns = ["seq", "0L AS group", "command = 'RENAME' AS overwrites"]
     for end in _ENDS:
-        columns += [f"struct({end}.seq, {end}.end) AS {end}_link"]
         columns += [f"{_holding(end)} AS {end}_{when}" for when in ("before", "after")]
     return moves.selectExpr(*columns)
 
@@ -134,25 +153,58 @@ def _substitute(moves: DataFrame, known: DataFrame) -> DataFrame:
     return moves
 
 
-def _settle(moves: DataFrame, count: int, moves_per_task: int) -> DataFrame:
-    """What each of the `count` moves left at each end, without placeholders."""
+def _settle_in_waves(moves: DataFrame, moves_per_task: int) -> DataFrame:
+    """Settle moves whose placeholders refer only to one another."""
+    spark, folder = moves.sparkSession, output_folder(moves.sparkSession, None)
+    needs = moves.selectExpr("seq", "explode(array(source_before.as_seq, target_before.as_seq)) AS needed").dropna()
+    groups = smallest_reachable(needs).toDF("seq", "first")
+    grouped = checkpoint(moves.join(groups, "seq", "left").withColumn("group", F.coalesce("first", "seq")))
+    placed = ordered.running(grouped, ["group"], ["seq"], {"nth": ordered.row_count()})
+    placed = checkpoint(placed.selectExpr(*moves.columns, f"(nth - 1) DIV {moves_per_task} AS wave"))
+    readers = needs.join(placed.select("seq", "wave"), "seq").groupBy("needed").agg(F.collect_set("wave"))
+    planned = placed.join(readers.toDF("seq", "readers"), "seq", "left")
+    planned.hint("rebalance", "wave").write.parquet(f"{folder}/planned", partitionBy="wave")
+
+    def stored(path: str) -> DataFrame:
+        return spark.read.schema(planned.drop("wave").schema).parquet(f"{folder}/{path}")
+
+    # A settled move is filed under wave -1, and under each later wave that needs it.
+    for wave in range(placed.agg(F.max("wave")).first()[0] + 1):
+        due = stored(f"planned/wave={wave}")
+        if folders.exists(spark, f"{folder}/settled/wave={wave}"):
+            due = _substitute(due, _left_behind(stored(f"settled/wave={wave}")))
+        filed = f"explode(array_prepend(filter(nvl(readers, array()), reader -> reader > {wave}), -1L)) AS wave"
+        done = _replayed(due.repartition("group")).selectExpr("*", filed)
+        done.write.parquet(f"{folder}/settled", mode="append", partitionBy="wave")
+    return stored("settled/wave=-1").select(*moves.columns)
+
+
+def _settle(events: DataFrame, moves_per_task: int) -> DataFrame:
+    """Every move with what it found and left at each end, without placeholders."""
     is_settled = F.expr("source_after.as_seq IS NULL AND target_after.as_seq IS NULL")
-    settled = []
-    while True:
-        stretches = moves.repartitionByRange(max(1, math.ceil(count / moves_per_task)), "seq")
-        replayed = checkpoint(stretches.sortWithinPartitions("seq").mapInArrow(_replay, moves.schema.toNullable()))
-        settled.append(_left_behind(replayed.where(is_settled)))
+    moves, count, settled = _moves(events), events.where("end = 'source'").count(), []
+    for _ in range(1 + math.ceil(count / moves_per_task).bit_length()):
+        replayed = materialize(_replayed(moves.repartitionByRange(max(1, math.ceil(count / moves_per_task)), "seq")))
+        settled.append(replayed.where(is_settled))
         unsettled = replayed.where(~is_settled)
         count = unsettled.count()
         if count == 0:
             return union_all(settled)
-        moves = _substitute(unsettled, union_all([*settled, _left_behind(unsettled)]))
+        moves = _substitute(unsettled, _left_behind(union_all([*settled, unsettled])))
+    rest = materialize(_substitute(unsettled, _left_behind(union_all(settled))))
+    return union_all([*settled, _settle_in_waves(rest, moves_per_task)])
+
+
+def successful_moves(commands: DataFrame, moves_per_task: int = MOVES_PER_TASK) -> DataFrame:
+    """The `seq` of each rename or move that carried a value."""
+    moves = _settle(checkpoint(_linked_events(commands)), moves_per_task)
+    return moves.where("source_before.present AND NOT source_after.present").select("seq")
 
 
 def trace_values(commands: DataFrame, moves_per_task: int = MOVES_PER_TASK) -> DataFrame:
     """The string keys at the end of the log, each with the SET that wrote its value and how often that moved."""
     events = checkpoint(_linked_events(commands))
-    outcomes = _settle(_moves(events), events.where("end = 'source'").count(), moves_per_task)
+    outcomes = _left_behind(_settle(events, moves_per_task))
     last = events.where("next_seq IS NULL")
     written = last.where("command = 'SET'").selectExpr(*KEY, "seq AS origin_seq", "0 AS moves")
     moved = last.selectExpr(*KEY, "seq AS as_seq", "end AS as_end").join(outcomes, ["as_seq", "as_end"])

@@ -6,8 +6,7 @@ import pytest
 from backhaul.operators import renames, sorted_sets
 from backhaul.operators.keyspace import live_strings, sample_keys, scan_keys
 from backhaul.plans.keyspace import leaderboards, strings
-from backhaul.scratch import checkpoint
-from backhaul.sources.outputs import read_published
+from backhaul.sources.outputs import quarantined, read_published
 from backhaul.sources.tables import read_table
 from tests.models import keyspace as model
 from tests.support import Tables, assert_rows, at, rows_of
@@ -22,13 +21,19 @@ def add_commands(tables, *commands: tuple) -> None:
     tables.add("kv_commands", rows)
 
 
-def test_a_long_chain_of_renames_settles_in_few_passes(spark, tables, monkeypatch):
+@pytest.fixture
+def replays(monkeypatch) -> list:
+    """The moves that each pass or wave of `kv_trace_renames` replays."""
+    replayed, steps = renames._replayed, []
+    monkeypatch.setattr(renames, "_replayed", lambda moves: steps.append(moves) or replayed(moves))
+    return steps
+
+
+def test_a_long_chain_of_renames_settles_in_few_passes(spark, tables, replays):
     chain = [(("RENAME", "RENAMENX")[step % 2], f"k{step}", {"new_key": f"k{step + 1}"}) for step in range(1600)]
     add_commands(tables, ("SET", "k0", {"text_value": "v"}), *chain)
-    saved = []
-    monkeypatch.setattr(renames, "checkpoint", lambda rows: saved.append(rows) or checkpoint(rows))
     assert_rows(strings.kv_trace_renames(spark, tables.path, moves_per_task=100), [(0, "k1600", "v", 0, 1600)])
-    assert len(saved) <= 7
+    assert len(replays) <= 6
 
 
 @pytest.mark.parametrize("keys", [4, 30])
@@ -42,6 +47,41 @@ def test_tangled_moves_across_stretches_equal_a_sequential_replay(spark, tables,
     assert_rows(strings.kv_trace_renames(spark, tables.path, moves_per_task=40), model.kv_trace_renames(tables.path))
 
 
+def test_a_log_that_hinges_on_every_move_is_replayed_a_bounded_number_of_times(spark, tables, replays):
+    draw = random.Random(0)
+    pairs = (draw.sample("abcdefghij", 2) for _ in range(800))
+    moves = [("RENAMENX", source, {"new_key": target}) for source, target in pairs]
+    add_commands(tables, *(("SET", key, {"text_value": key}) for key in "abcde"), *moves)
+    assert_rows(strings.kv_trace_renames(spark, tables.path, moves_per_task=20), model.kv_trace_renames(tables.path))
+    # Seven passes over all of the 40 stretches, and then each remaining stretch once.
+    assert len(replays) <= 41 and replays[7].count() == replays[-2].count() == 20
+
+
+def test_refused_renames_are_set_aside_with_their_reason(spark, tables, out_dir):
+    requests = [("RENAME", "a", "x"), ("RENAMENX", "b", "c"), ("RENAME", "d", "y"), ("RENAME", "e", "y")]
+    moves = [(command, source, {"new_key": target}) for command, source, target in requests]
+    add_commands(tables, *(("SET", key, {}) for key in "abcde"), *moves)
+    assert_rows(strings.kv_rekey(spark, tables.path, out_dir).select("key_name"), zip("xbcde"))
+    refused = dict(rows_of(quarantined(read_published(spark, f"{out_dir}/requests")).select("key_name", "reason")))
+    assert refused.keys() == set("bde") and refused["d"] == refused["e"] != refused["b"]
+
+
+def test_scores_are_added_in_command_order_whatever_the_layout(spark, tables, monkeypatch):
+    draw, totals = random.Random(0), {}
+    steps = [(f"m{draw.randrange(5)}", draw.choice([0.1, 0.2, 0.7, 1e9 / 3])) for _ in range(400)]
+    add_commands(tables, *(("ZINCRBY", "board", {"member_name": name, "score": score}) for name, score in steps))
+    for name, score in steps:
+        totals[name] = totals.get(name, 0.0) + score
+
+    def scores(partitions: int) -> dict:
+        commands = read_table(spark, tables.path, "kv_commands").repartition(partitions)
+        return dict(rows_of(sorted_sets.build_sets(commands).select("member_name", "score")))
+
+    assert scores(7) == totals
+    monkeypatch.setattr(sorted_sets, "COMMANDS_PER_SUM", 10)
+    assert scores(3) == scores(7) == pytest.approx(totals)
+
+
 def test_times_to_live_amid_the_log_equal_a_sequential_replay(spark, hostile_dir):
     assert_rows(strings.kv_ttl(spark, hostile_dir, as_of=at(450)), model.kv_ttl(hostile_dir, at(450)))
 
