@@ -7,7 +7,7 @@ import logging
 import sys
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -47,11 +47,12 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
             parser.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, help=default, **option)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of the job's keyword parameters."""
-    parser = argparse.ArgumentParser(prog="backhaul", description=f"Run a job; by default {DEFAULT_JOB}.")
+    purpose = "Run a job." if jobs else f"Run a job; by default {DEFAULT_JOB}."
+    parser = argparse.ArgumentParser(prog="backhaul", description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs(with_commands=True).items()):
+    for name, job in sorted((jobs or all_jobs(with_commands=True)).items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -60,12 +61,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run a job. One that writes nothing by itself has its result published as `<output>/<job>`."""
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of `jobs`, or of all. One that writes nothing by itself has its result published as `<output>/<job>`."""
     argv = list(sys.argv[1:] if argv is None else argv)
-    if argv and argv[0].startswith("-") and argv[0] not in ("-h", "--help"):
+    if not jobs and argv and argv[0].startswith("-") and argv[0] not in ("-h", "--help"):
         argv.insert(0, DEFAULT_JOB)
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, shown = arguments.pop("job"), arguments.pop("show")
     out_dir = None if "out_dir" in inspect.signature(job).parameters else arguments.pop("out_dir")
 

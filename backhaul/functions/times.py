@@ -9,6 +9,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MOMENT_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?\z"
+
 
 def moment(value: datetime) -> Column:
     """A timestamp constant. A value without a zone is taken to be UTC."""
@@ -16,6 +18,11 @@ def moment(value: datetime) -> Column:
     return F.lit(in_utc.isoformat(" ")).cast("timestamp_ntz")
 
 
+def parse_moment(text: Column) -> Column:
+    """The moment of a real 'yyyy-MM-dd', optionally with a space or 'T' and 'HH:mm:ss[.ffffff]'; else null."""
+    return F.when(text.rlike(_MOMENT_TEXT), text.try_cast("timestamp_ntz"))
+
+
 def whole_units(duration: Column, unit: str) -> Column:
     """How many of `unit` (such as '1 HOUR') fit in a day-time interval, cut towards zero."""
     return F.call_function("div", duration, F.expr(f"INTERVAL {unit}"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from backhaul.functions.labels import first_true
 from backhaul.functions.times import year_month
-from backhaul.operators import ordered
 from backhaul.operators.joins import lookup, union_all
 from backhaul.operators.sales import named_orders
 
@@ -19,13 +18,14 @@ LINE_CONTENT = ["order_id", "product_name", "quantity", "price"]
 def detail_layer(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every line with its order date, customer and `amount`. `reason` says why it is dropped, or is null."""
     lines = items.withColumn("product_name", F.trim("product_name"))
-    marked = ordered.running(lines, LINE_CONTENT, ["id"], {"copy_no": ordered.row_count()})
+    firsts = lines.groupBy(*LINE_CONTENT).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    marked = lookup(lines, firsts.where("copies > 1"), LINE_CONTENT, "left")
     reason = first_true(
         {
             "missing_order": F.col("order_date").isNull(),
             "missing_customer": F.col("customer_name").isNull(),
             "zero_quantity": F.col("quantity") == 0,
-            "duplicate": F.col("copy_no") > 1,
+            "duplicate": F.col("id") > F.col("first_id"),
         }
     )
     return lookup(marked, named_orders(customers, orders, "left"), "order_id", "left").select(

@@ -24,7 +24,7 @@ def job(function: Job) -> Job:
 
 
 def command(function: Job) -> Job:
-    """Offer a follow-up to a job on the command line. Unlike a job it needs that job's earlier output."""
+    """Offer a tool on the command line. Unlike a job, it needs a job's earlier output or a table of the caller's."""
     _COMMANDS[function.__name__] = function
     return function
 

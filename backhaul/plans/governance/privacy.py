@@ -14,7 +14,7 @@ from backhaul.functions.labels import first_true
 from backhaul.functions.masks import treatments
 from backhaul.plans import command, job
 from backhaul.scratch import output_folder
-from backhaul.sources.outputs import publish, read_published, report
+from backhaul.sources.outputs import publish, read_published, report, superseded
 from backhaul.sources.tables import read_table
 
 TEST_KEY = "secret"
@@ -108,7 +108,8 @@ def apply_retention(
     """File the requests in storage tiers by age, leaving out those past the last tier.
 
     `tiers` gives each tier the age in days of its oldest requests. All tiers are replaced in one step, so a rerun
-    on a later day leaves no request in two of them.
+    on a later day leaves no request in two of them. Earlier runs' folders still hold their requests; the report lists
+    them as `superseded`, and expiry is complete once their owner has removed them.
     """
     out_dir = output_folder(spark, out_dir)
     age = F.datediff(F.lit(today), F.col("ts").cast("date"))
@@ -116,5 +117,6 @@ def apply_retention(
     requests = read_table(spark, data_dir, "http_requests")
     kept = requests.where(tier.isNotNull()).distinct().withColumns({"age_days": age, "tier": tier})
     stored = publish(kept, f"{out_dir}/requests", ["tier"])
-    report(spark, out_dir, expired=requests.where(tier.isNull()).select("request_id").distinct().count())
+    expired = requests.where(tier.isNull()).select("request_id").distinct().count()
+    report(spark, out_dir, expired=expired, superseded=superseded(spark, f"{out_dir}/requests"))
     return stored.select("request_id", "ts", "age_days", "tier")

@@ -4,12 +4,14 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from backhaul.operators import warehouse
+from backhaul.operators.histories import value_history
 from backhaul.operators.segments import learn_segments, purchase_profiles
 from backhaul.operators.warehouse import QualityRule
 from backhaul.plans import job
-from backhaul.plans.shop.model import SHOP, read_shop
+from backhaul.plans.shop.model import SHOP, name_fault, read_shop
 from backhaul.scratch import output_folder
 from backhaul.sources.outputs import accepted, publish, publish_screened, report
 from backhaul.sources.tables import read_table, table_path
@@ -42,6 +44,27 @@ def quality_report(
     return publish(warehouse.measure_quality(subjects, rules), f"{output_folder(spark, out_dir)}/quality")
 
 
+@job
+def build_customer_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the customers' history, so that a fact can be matched to the name a customer had at the time.
+
+    One row per unbroken stretch in which a customer existed under one name, from the stored customers and the queued
+    saves and deletes. The stored version has no `valid_from`, and a current one no `valid_to` and `ended_by`. The
+    whole history is replaced in one step, so a rerun corrects it for late requests.
+    """
+    stored = read_table(spark, data_dir, "shop_customers").withColumnRenamed("id", "customer_id")
+    is_save = (F.col("op") == "save_customer") & name_fault(F.col("name")).isNull()
+    requests = (
+        read_table(spark, data_dir, "shop_changes")
+        .where(F.col("customer_id").isNotNull() & (is_save | (F.col("op") == "delete_customer")))
+        .select("customer_id", "seq", "ts", F.when(is_save, F.col("name")).alias("name"))
+    )
+    history = value_history(requests.unionByName(stored, allowMissingColumns=True), "customer_id", "name")
+    ended_by = F.expr("CASE WHEN next_value IS NOT NULL THEN 'rename' WHEN valid_to IS NOT NULL THEN 'delete' END")
+    dimension = history.withColumn("ended_by", ended_by).drop("next_value")
+    return publish(dimension, f"{output_folder(spark, out_dir)}/customer_dimension")
+
+
 @job
 def build_sales_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refine the raw shop tables into detail, summary and report layers.
@@ -51,7 +74,7 @@ def build_sales_layers(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns the monthly report.
     """
     out_dir = output_folder(spark, out_dir)
-    lines = warehouse.detail_layer(*read_shop(spark, data_dir))
+    lines = warehouse.detail_layer(*read_shop(spark, data_dir)).hint("rebalance", "order_month")
     detail = accepted(publish_screened(lines, f"{out_dir}/detail", "reason", ["order_month"]))
     summary = publish(warehouse.summary_layer(detail), f"{out_dir}/summary")
     monthly = publish(warehouse.monthly_report(detail, summary), f"{out_dir}/monthly_report")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.functions import numbers, text, times
-from backhaul.plans import job
+from backhaul.plans import command, job
 from backhaul.plans.shop.model import queued
 from backhaul.scratch import output_folder
 from backhaul.sources.outputs import publish
-from backhaul.sources.tables import read_table
+from backhaul.sources.tables import read_table, table_path
 
 
 @job
@@ -160,3 +160,23 @@ def audit_stamp_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
     }
     stamped = read_table(spark, data_dir, "shop_orders").withColumns(stamps)
     return publish(stamped, f"{output_folder(spark, out_dir)}/shop_orders").select("id", "total_amount", *stamps)
+
+
+def with_parsed_moment(rows: DataFrame, column: str) -> DataFrame:
+    """Add `parsed_at`, `parsed_date` and `parsed_time` of a text column; all null if it names no real moment."""
+    parsed = F.col("parsed_at")
+    return rows.withColumn("parsed_at", times.parse_moment(F.col(column))).withColumns(
+        {"parsed_date": parsed.cast("date"), "parsed_time": times.time_of_day(parsed)}
+    )
+
+
+@command
+def parse_date_column(
+    spark: SparkSession, data_dir: str, *, table: str = "kv_commands", column: str = "text_value"
+) -> DataFrame:
+    """Read the dates and times in a text column of any table.
+
+    Valid text is a real date as 'yyyy-MM-dd', optionally followed by a space or 'T' and a time with up to six
+    decimals. Other text gives nulls: nothing rolls over, and nothing fails the job.
+    """
+    return with_parsed_moment(spark.read.parquet(table_path(data_dir, table)), column)

@@ -15,9 +15,9 @@ from backhaul.operators.migrations import DeclaredColumn, migrate, schema_change
 from backhaul.plans import command, job
 from backhaul.plans.shop.model import NAME_LENGTH, SHOP, queued, read_shop
 from backhaul.scratch import checkpoint, output_folder
-from backhaul.sources import catalog, folders, outputs
-from backhaul.sources.jdbc import read_jdbc
-from backhaul.sources.tables import SCHEMAS, read_checked_table, read_table, require_columns, table_path
+from backhaul.sources import catalog, outputs
+from backhaul.sources.databases import live_folder, mark_dropped
+from backhaul.sources.tables import SCHEMAS, read_checked_table, read_table, table_path
 
 TITLED_ITEMS = (
     DeclaredColumn("id", "bigint"),
@@ -34,15 +34,20 @@ def _database_name(out_dir: str, database: str | None) -> str:
     return database or f"shop_{hashlib.sha256(out_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
-def _create_shop(spark: SparkSession, out_dir: str, database: str) -> dict[str, str]:
-    """Create the database and its tables where absent; returns each table's name in the catalog."""
+def _register_shop(spark: SparkSession, out_dir: str, database: str, create: bool) -> dict[str, str]:
+    """Make the session's catalog list exactly the tables under `out_dir`; returns each one's name in the catalog.
+
+    With `create`, tables that are absent or were dropped start anew, empty.
+    """
     catalog.create_database(spark, database, f"{out_dir}/database")
-    return {
-        spec.name: catalog.create_table(
-            spark, database, spec, StructType.fromDDL(SCHEMAS[spec.name]), f"{out_dir}/tables/{spec.name}"
-        )
-        for spec in SHOP
-    }
+    names = {}
+    for spec in SHOP:
+        path = f"{out_dir}/tables/{spec.name}"
+        catalog.forget_table(spark, database, spec.name, path)
+        if folder := live_folder(spark, path, create):
+            schema = StructType.fromDDL(SCHEMAS[spec.name])
+            names[spec.name] = catalog.create_table(spark, database, spec, schema, folder)
+    return names
 
 
 @job
@@ -57,7 +62,7 @@ def shop_database_load(
     """
     out_dir = output_folder(spark, out_dir)
     inputs = {spec.name: read_checked_table(spark, data_dir, spec.name) for spec in SHOP}
-    names = _create_shop(spark, out_dir, _database_name(out_dir, database))
+    names = _register_shop(spark, out_dir, _database_name(out_dir, database), create=True)
     loaded, refused = {}, {}
     for spec in SHOP:
         screened = checkpoint(screen(inputs[spec.name], spec, loaded))
@@ -75,27 +80,20 @@ def shop_database_load(
     )
 
 
-def _loaded_database(spark: SparkSession, out_dir: str, database: str | None) -> str:
-    """The name of an earlier load's database. Without a metastore, a new session has to register it again."""
-    name = _database_name(out_dir, database)
-    if not spark.catalog.databaseExists(name) and folders.exists(spark, f"{out_dir}/tables"):
-        _create_shop(spark, out_dir, name)
-    return name
-
-
 @command
 def list_shop_tables(spark: SparkSession, out_dir: str, *, database: str | None = None) -> DataFrame:
-    """List the tables that `shop_database_load` put in the catalog."""
-    return catalog.list_tables(spark, _loaded_database(spark, out_dir, database))
+    """List the tables that `shop_database_load` made and that have not been dropped, also in a new session."""
+    database = _database_name(out_dir, database)
+    _register_shop(spark, out_dir, database, create=False)
+    return catalog.list_tables(spark, database)
 
 
 @command
 def drop_shop_tables(spark: SparkSession, out_dir: str, *, database: str | None = None) -> DataFrame:
-    """Drop the shop's tables from the catalog, children first, and list what is left. Their files stay."""
-    database = _loaded_database(spark, out_dir, database)
+    """Drop the shop's tables for good, children first, and list what is left. Their files are never read again."""
     for spec in reversed(SHOP):
-        catalog.drop_table(spark, database, spec.name)
-    return catalog.list_tables(spark, database)
+        mark_dropped(spark, f"{out_dir}/tables/{spec.name}")
+    return list_shop_tables(spark, out_dir, database=database)
 
 
 @job
@@ -126,22 +124,23 @@ def export_table_snapshot(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    jdbc_table: str = "shop_orders",
+    table: str = "shop_orders",
+    schema: str | None = None,
+    date_column: str = "order_date",
+    month_column: str = "order_month",
     connections: int = 10,
     jdbc_properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Copy the live orders into a table split by month, for analysis.
+    """Copy a live table, by default the orders, into one that is split by month, for analysis.
 
-    `data_dir` is a folder of tables or a `jdbc:` URL. The job fails if the source lacks a declared column, and a
-    rerun replaces the snapshot.
+    `data_dir` is a folder of tables or a `jdbc:` URL, and `schema` declares the columns of a table that is not a
+    known one. The job fails if the source lacks a declared column. An empty `date_column` leaves the snapshot
+    unsplit. A rerun replaces it.
     """
-    if data_dir.startswith("jdbc:"):
-        source = read_jdbc(spark, data_dir, jdbc_table, "id", connections, jdbc_properties)
-        orders = require_columns(source.toDF(*(name.lower() for name in source.columns)), "shop_orders")
-    else:
-        orders = read_checked_table(spark, data_dir, "shop_orders")
-    monthly = orders.withColumn("order_month", year_month(F.col("order_date")))
-    return outputs.publish(monthly, f"{output_folder(spark, out_dir)}/shop_orders", ["order_month"])
+    rows = read_checked_table(spark, data_dir, table, schema, connections, jdbc_properties)
+    if date_column:
+        rows = rows.withColumn(month_column, year_month(F.col(date_column))).hint("rebalance", month_column)
+    return outputs.publish(rows, f"{output_folder(spark, out_dir)}/{table}", [month_column] if date_column else [])
 
 
 def _applied_migrations(spark: SparkSession, out_dir: str) -> list[dict]:
@@ -163,14 +162,16 @@ def migrate_order_items(
     *,
     name: str = "titles_and_currency",
     declared: Sequence[Sequence[object]] = TITLED_ITEMS,
-    allow_lossy: bool = True,
+    allow_lossy: bool | None = None,
 ) -> DataFrame:
     """Rewrite the order lines to fit a new schema, once.
 
-    `declared` lists `DeclaredColumn`s or their fields. Changes that could lose data need `allow_lossy`, and `lossy`
-    marks the rows that did. A migration whose `name` is on record is skipped. The record is written last and names
-    the current table, so a stop before it changes nothing.
+    `declared` lists `DeclaredColumn`s or their fields. Changes that could lose data need `allow_lossy`, which only
+    the built-in migration has by default, and `lossy` marks the rows that did. A migration whose `name` is on record
+    is skipped. The record is written last and names the current table, so a stop before it changes nothing.
     """
+    if allow_lossy is None:
+        allow_lossy = declared is TITLED_ITEMS
     out_dir = output_folder(spark, out_dir)
     applied = _applied_migrations(spark, out_dir)
     items = _items_after(spark, data_dir, applied)

@@ -4,19 +4,22 @@ The input tables are never changed. A job publishes the changed tables under `ou
 a stop leaves the old table or the new one and a rerun applies no request twice.
 """
 
+import uuid
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.operators import changes
+from backhaul.operators import changes, shop_replay
 from backhaul.operators.joins import flag_matches, union_all
 from backhaul.plans import job
 from backhaul.plans.shop.model import SHOP, name_fault, queued
 from backhaul.scratch import output_folder
+from backhaul.sources.jdbc import write_jdbc
 from backhaul.sources.outputs import accepted, publish, publish_all, publish_screened, report
-from backhaul.sources.tables import read_table, stream_table
-from backhaul.streaming.queues import consume_limited
+from backhaul.sources.tables import read_checked_table, read_table, stream_table
+from backhaul.streaming.queues import BATCH_LIMIT, consume_limited
 from backhaul.streaming.runner import MAX_FILES
 from backhaul.streaming.tables import Journal, KeyedTable
 
@@ -160,6 +163,46 @@ def cascade_renumber(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+@job
+def replay_shop_writes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    jdbc_target: str | None = None,
+    connections: int = 10,
+    jdbc_properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Apply the whole queue of writes in order, with keys checked and cascaded at each one, as a database would.
+
+    A saved order needs a customer that exists at that moment. Deleting a customer takes its orders of that moment
+    and their lines, and renumbering one takes its orders along. Saves without an id get ids above all that the input
+    mentions. Refused requests are set aside with their reason. Returns all rows of the three resulting tables.
+
+    `data_dir` is a folder of tables or a `jdbc:` URL. With the URL `jdbc_target`, each run also writes the results
+    there as three new tables, which the report names once they are whole.
+    """
+    out_dir, names = output_folder(spark, out_dir), [spec.name for spec in SHOP]
+    inputs = [
+        read_checked_table(spark, data_dir, name, connections=connections, jdbc_properties=jdbc_properties)
+        for name in (*names, "shop_changes")
+    ]
+    *tables, requests = shop_replay.replay(*inputs, name_fault(F.col("name")))
+    stored, run = publish_all(dict(zip(names, tables)), out_dir), uuid.uuid4().hex[:8]
+    copies = {f"{name}_{run}": rows for name, rows in stored.items() if jdbc_target}
+    for name, rows in copies.items():
+        write_jdbc(rows, jdbc_target, name, connections, jdbc_properties)
+
+    kind = F.when(F.col("reason").eqNullSafe("unknown_op"), "other").otherwise(F.col("op"))
+    screened = publish_screened(requests, f"{out_dir}/requests", "reason")
+    counts = screened.groupBy(kind).agg(F.count_if(F.col("reason").isNull()), F.count("reason")).collect()
+    by_op = {op: {"applied": applied, "refused": refused} for op, applied, refused in sorted(counts)}
+    report(spark, out_dir, requests=by_op, database_tables=list(copies))
+    every = union_all([rows.withColumn("table_name", F.lit(name)) for name, rows in stored.items()])
+    parent_id = F.coalesce("customer_id", "order_id").alias("parent_id")
+    return every.select("table_name", "id", parent_id, "name", "order_date", "total_amount")
+
+
 @job
 def stream_customer_changes(
     spark: SparkSession,
@@ -167,17 +210,17 @@ def stream_customer_changes(
     out_dir: str | None = None,
     *,
     max_files: int = MAX_FILES,
-    batch_limit: int | None = None,
+    batch_limit: int = BATCH_LIMIT,
 ) -> DataFrame:
     """Maintain the customers table from the stream of queued saves and deletes.
 
     Per customer the highest `seq` decides, and saves with an invalid name are set aside. A delete is remembered, so
-    a late older save revives nobody. A batch takes at most `max_files` files and, if given, at most `batch_limit`
-    requests.
+    a late older save revives nobody. Requests are read `max_files` files at a time, and a batch merges at most
+    `batch_limit` of them.
     """
     out_dir = output_folder(spark, out_dir)
     customers = KeyedTable(spark, f"{out_dir}/shop_customers", ["id"])
-    quarantine = Journal(spark, f"{out_dir}/quarantine", "last_seq")
+    quarantine = Journal(spark, f"{out_dir}/quarantine", "last_seq", ids_only=True)
     customers.seed(read_table(spark, data_dir, "shop_customers").withColumn("last_seq", F.lit(None).cast("long")))
     requests = (
         stream_table(spark, data_dir, "shop_changes", max_files)

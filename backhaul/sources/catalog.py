@@ -1,5 +1,7 @@
 """Databases and typed tables in the session's catalog."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -36,6 +38,10 @@ def list_tables(spark: SparkSession, database: str) -> DataFrame:
     return tables.where("NOT isTemporary").selectExpr("tableName AS table_name")
 
 
-def drop_table(spark: SparkSession, database: str, name: str) -> None:
-    """Take a table out of the catalog. It is external, so its files stay."""
-    spark.sql(f"DROP TABLE IF EXISTS {_identifier(database, name)}")
+def forget_table(spark: SparkSession, database: str, name: str, under: str) -> None:
+    """Take a table out of the catalog if `create_table` put it there for a folder `under` a path. Its files stay."""
+    table = _identifier(database, name)
+    if spark.catalog.tableExists(table) and folders.exists(spark, under):
+        details = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+        if details["type"] == "EXTERNAL" and details["location"].startswith(f"{folders.real_location(spark, under)}/"):
+            spark.sql(f"DROP TABLE {table}")

@@ -1,4 +1,4 @@
-"""Parallel reads of a relational database's tables."""
+"""Parallel reads and writes of a relational database's tables."""
 
 from collections.abc import Mapping
 
@@ -23,3 +23,11 @@ def read_jdbc(
     return spark.read.jdbc(
         url, table, column=key, lowerBound=lowest, upperBound=highest, numPartitions=connections, properties=settings
     )
+
+
+def write_jdbc(
+    rows: DataFrame, url: str, table: str, connections: int, properties: Mapping[str, str] | None = None
+) -> None:
+    """Write `rows` as a new table, over at most `connections` at once. A table that exists is an error and stays."""
+    settings = {"batchsize": str(BATCH_ROWS), "numPartitions": str(connections), **(properties or {})}
+    rows.write.jdbc(url, table, mode="errorifexists", properties=settings)

@@ -1,9 +1,12 @@
 """The input tables: their declared schemas, and batch and streaming readers."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from backhaul.operators.migrations import widens
+from backhaul.sources.jdbc import read_jdbc
 
 _ROW_GROUP_BYTES = 128 * 2**20
 _TINY_TASK_BYTES = 2 * 2**20
@@ -56,14 +59,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table under its stored schema, and fail unless that has the declared columns."""
-    return require_columns(spark.read.parquet(table_path(data_dir, name)), name)
-
+def read_checked_table(
+    spark: SparkSession,
+    source: str,
+    name: str,
+    schema: str | None = None,
+    connections: int = 10,
+    jdbc_properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read the declared columns of a table; fail if one is missing or doesn't fit its declared type.
 
-def require_columns(rows: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of table `name`; fail if one is missing or doesn't fit its declared type."""
-    declared, found = StructType.fromDDL(SCHEMAS[name]), {field.name: field.dataType for field in rows.schema}
+    `source` is a folder of tables or a `jdbc:` URL, whose read is divided by the first column. `schema` declares a
+    table other than the known ones.
+    """
+    declared = StructType.fromDDL(schema or SCHEMAS[name])
+    if source.startswith("jdbc:"):
+        rows = read_jdbc(spark, source, name, declared.names[0], connections, jdbc_properties)
+        rows = rows.toDF(*(column.lower() for column in rows.columns))
+    else:
+        rows = spark.read.parquet(table_path(source, name))
+    found = {field.name: field.dataType for field in rows.schema}
     lacking = [field for field in declared if field.name not in found or not widens(found[field.name], field.dataType)]
     if lacking:
         raise ValueError(f"{name} lacks the declared columns {', '.join(field.simpleString() for field in lacking)}")

@@ -1,5 +1,7 @@
 """Plain, sequential Python versions of jobs. Each takes the input folder and gives the expected rows."""
 
-from tests.models import documents, files, keyspace, pages, requests
+from tests.models import documents, files, keyspace, pages, requests, shop
 
-MODELS = {model.__name__: model for module in (documents, files, keyspace, pages, requests) for model in module.MODELS}
+_MODULES = (documents, files, keyspace, pages, requests, shop)
+
+MODELS = {model.__name__: model for module in _MODULES for model in module.MODELS}

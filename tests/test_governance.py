@@ -4,6 +4,7 @@ import hashlib
 import hmac
 import re
 from datetime import date
+from pathlib import Path
 from decimal import Decimal
 
 import numpy as np
@@ -11,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from backhaul.functions.digests import hmac_sha256
-from backhaul.plans.governance import privacy, warehouse
-from backhaul.sources.outputs import accepted, last_report, quarantined, read_published
+from backhaul.plans.governance import dictionary, privacy, warehouse
+from backhaul.sources.outputs import accepted, current_version, last_report, quarantined, read_published
 from tests.support import assert_rows, in_order, physical_plan, rows_of, settings
 
 
@@ -56,6 +57,17 @@ def test_after_a_later_run_each_request_is_in_one_tier_or_expired(spark, sample_
     stored = read_published(spark, f"{out_dir}/requests")
     assert stored.count() + last_report(spark, out_dir)["expired"] == len(in_order(sample_dir, "http_requests"))
     assert "body" in stored.columns
+    holders = {str(tier.parent) for tier in Path(out_dir).rglob("tier=*")}
+    assert holders - set(last_report(spark, out_dir)["superseded"]) == {current_version(spark, f"{out_dir}/requests")}
+
+
+def test_a_dropped_database_stays_dropped_and_is_empty_if_created_again(spark, hostile_dir, out_dir):
+    dictionary.catalog_databases(spark, hostile_dir, out_dir, layout={"a": ["nation", "part"], "b": ["nation"]})
+    assert_rows(dictionary.drop_databases(spark, out_dir, names=("a", "unknown")), [("b", "nation")])
+    again = dictionary.catalog_databases(spark.newSession(), hostile_dir, out_dir, layout={"a": ["supplier"]})
+    assert_rows(again.select("database_name", "table_name").distinct(), [("a", "supplier"), ("b", "nation")])
+    with pytest.raises(ValueError, match="name"):
+        dictionary.drop_databases(spark, out_dir, names=("../b",))
 
 
 def test_layers_agree_on_revenue_and_account_for_every_line(spark, hostile_dir, out_dir):

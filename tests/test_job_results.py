@@ -4,6 +4,7 @@ The hostile logs come in several files with late and repeated rows, and streams
 """
 
 import inspect
+import os
 import re
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,7 +12,7 @@ import pytest
 
 from backhaul.plans import all_jobs, expected_sql
 from tests.models import MODELS
-from tests.support import assert_matches_sql, assert_rows, physical_plan
+from tests.support import assert_matches_sql, assert_rows, executed_plans, physical_plan
 
 JOBS = all_jobs()
 
@@ -30,8 +31,9 @@ OPEN_RESULTS = {
 def check_job(spark, name: str, data_dir: str) -> None:
     job = JOBS[name]
     options = {"max_files": 1} if "max_files" in inspect.signature(job).parameters else {}
-    result = job(spark.newSession(), data_dir, **options)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    with executed_plans(spark) as plans:
+        result = job(spark.newSession(), data_dir, **options)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join([*plans, physical_plan(result)]))
     if expected_sql(job):
         assert_matches_sql(job, result, data_dir)
     if name in MODELS:
@@ -50,13 +52,15 @@ def checks(request, spark):
             check_job, spark, case["name"], request.getfixturevalue(case["folder"])
         )
         for case in cases
+        if case["folder"] != "sample_dir" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "hostile_dir", "empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_result(checks, name, folder):
+def test_result(request, checks, name, folder):
+    request.getfixturevalue(folder)
     checks[name, folder].result()
 
 

@@ -1,5 +1,6 @@
 """The shop jobs on a seed small enough to work the answers out by hand."""
 
+import random
 import re
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -11,8 +12,10 @@ from backhaul.operators.changes import delete_with_children
 from backhaul.operators.constraints import screen
 from backhaul.plans.shop import columns, loading, lookups, relations, reports, routines, writes
 from backhaul.plans.shop.model import CUSTOMERS, SHOP, read_shop
+from backhaul.sources import tables as sources
 from backhaul.sources.jdbc import read_jdbc
 from backhaul.sources.outputs import last_report, newest_first, quarantined, read_published
+from tests.models import shop as model
 from tests.support import assert_rows, at, physical_plan, records, rows_of
 
 # Order, product, quantity and price.
@@ -140,13 +143,58 @@ def test_renumbering_explains_each_refusal(spark, shop, out_dir):
     assert_rows(quarantined(read_published(spark, f"{out_dir}/requests")).select("old_key", "reason"), reasons)
 
 
-def test_loading_again_adds_only_new_rows_and_tables_can_be_dropped(spark, shop, out_dir):
+def test_loading_again_adds_only_new_rows_and_tables_can_be_dropped(spark, shop, out_dir, empty_dir):
     loading.shop_database_load(spark, shop.path, out_dir)
     shop.add("shop_customers", [(21, "late")])
     outcomes = loading.shop_database_load(spark, shop.path, out_dir)
     assert_rows(outcomes.groupBy("outcome").count(), [("loaded", 21 + 10 + 14)])
     assert_rows(loading.list_shop_tables(spark, out_dir), [(spec.name,) for spec in SHOP])
+    # Under another name, the catalog knows as little of the tables as that of a new session does.
+    assert loading.list_shop_tables(spark, out_dir, database="before_drop").count() == 3
     assert loading.drop_shop_tables(spark, out_dir).isEmpty()
+    assert loading.list_shop_tables(spark, out_dir, database="after_drop").isEmpty()
+    assert loading.shop_database_load(spark, empty_dir, out_dir).isEmpty()
+
+
+def test_a_dense_queue_of_writes_equals_a_sequential_replay(spark, shop, out_dir):
+    draw = random.Random(0)
+    ops = {"save_order": 12, "save_customer": 5, "renumber_customer": 4, "delete_customer": 1, "delete_order": 1}
+    shop.add("shop_orders", [(key, key, date(2022, 1, 1), Decimal(1)) for key in range(21, 30)])
+    shop.add("shop_order_items", [(100 + key, key, "orphan", 1, Decimal(1)) for key in range(11, 90)])
+
+    def sometimes(value):
+        return value if draw.random() < 0.8 else None
+
+    ids = [(draw.randint(1, 35), draw.randint(1, 80), draw.randint(1, 40)) for _ in range(600)]
+    requests = [(*row, f"name {seq}", at(86_400 * seq).date(), Decimal(seq)) for seq, row in enumerate(ids)]
+    chosen = ["unheard_of", *draw.choices(list(ops), ops.values(), k=len(requests))]
+    shop.add("shop_changes", [(seq - 9, at(0), chosen[seq], *map(sometimes, row)) for seq, row in enumerate(requests)])
+    assert_rows(writes.replay_shop_writes(spark, shop.path, out_dir), model.replay_shop_writes(shop.path))
+    applied = model.Shop(shop.path).applied
+    assert_rows(read_published(spark, f"{out_dir}/requests").selectExpr("seq", "reason IS NULL"), applied.items())
+    by_op = last_report(spark, out_dir)["requests"]
+    assert sum(counts["applied"] for counts in by_op.values()) == sum(applied.values())
+
+
+def test_only_real_dates_and_times_are_parsed(spark, tables):
+    parsed = {
+        "2022-03-13T02:30:00.999999": (datetime(2022, 3, 13, 2, 30, 0, 999_999), date(2022, 3, 13), "02:30:00"),
+        "2020-02-29": (datetime(2020, 2, 29), date(2020, 2, 29), "00:00:00"),
+    }
+    invalid = ["2022-02-29", "2022-13-01", "2022-01-01 24:00:00", "2022-01-01 10:00:60", "2022-1-1", "2022-01-01\n"]
+    parsed |= dict.fromkeys([*invalid, None], (None, None, None))
+    spark.createDataFrame(list(zip(parsed)), "day string").write.parquet(f"{tables.path}/notes.parquet")
+    found = columns.parse_date_column(spark, tables.path, table="notes", column="day")
+    assert_rows(found, [(text, *values) for text, values in parsed.items()])
+
+
+def test_any_table_of_a_database_can_be_snapshot(spark, monkeypatch):
+    asked, table = [], spark.sql("SELECT 1 AS SKU, 'a' AS NAME")
+    monkeypatch.setattr(sources, "read_jdbc", lambda *read: asked.append(read[1:4]) or table)
+    declared = {"table": "parts", "schema": "sku long, name string", "date_column": ""}
+    parts = loading.export_table_snapshot(spark, "jdbc:stub", **declared)
+    assert_rows(parts, [(1, "a")])
+    assert asked == [("jdbc:stub", "parts", "sku")]
 
 
 def test_screening_finds_repeated_keys_and_missing_values(spark):
@@ -185,9 +233,10 @@ def test_migrations_are_refused_recorded_skipped_and_reverted(spark, shop, out_d
         titled = loading.migrate_order_items(spark, shop.path, out_dir)
     assert [number for number, _ in newest_first(spark, f"{out_dir}/shop_order_items")] == [1]
 
-    only_ids = loading.migrate_order_items(
-        spark, shop.path, out_dir, name="ids", declared=[["id", "bigint"]]
-    )
+    own = {"name": "ids", "declared": [["id", "bigint"]]}
+    with pytest.raises(ValueError, match="drop"):
+        loading.migrate_order_items(spark, shop.path, out_dir, **own)
+    only_ids = loading.migrate_order_items(spark, shop.path, out_dir, allow_lossy=True, **own)
     assert_rows(only_ids, [(key, True) for key in range(1, 15)])
     assert_rows(loading.revert_order_items(spark, shop.path, out_dir), rows_of(titled))
     assert_rows(loading.revert_order_items(spark, shop.path, out_dir), rows_of(read_shop(spark, shop.path)[2]))
