@@ -140,10 +140,10 @@ def _stars(members: DataFrame) -> DataFrame:
 
 
 def _profiles(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `size`, `registers` and `shingles` of the texts in shared buckets. No text is shuffled to find them."""
+    """The `size`, `registers` and `shingles` of the distinct rows in shared buckets, found without shuffling texts."""
     wanted = Sieve(members.select("id")).passed(texts)
     schema = "size long, registers binary, shingles array<long>"
-    return materialize(add_columns(wanted, text_of("text"), schema, similarity.profile).drop("text"))
+    return materialize(add_columns(wanted, text_of("text"), schema, similarity.profile).drop("text").distinct())
 
 
 def _spans_components() -> Column:

@@ -69,9 +69,9 @@ def test_a_link_is_found_even_if_neither_end_ever_leads_a_bucket(spark, monkeypa
 
 def test_repeated_rows_and_null_ids(spark):
     text = run_of("w", 0, 30)
-    rows = [(1, text), (1, text), (2, text + " more"), (None, text), (3, None), (2, "other"), (5, "other")]
+    rows = [(1, text), (2, text + " more")] * 500 + [(None, text), (3, None), (2, "other"), (5, "other")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    expected = [(1, 1), (1, 1), (2, 1), (None, None), (3, 3), (2, 1), (5, 1)]
+    expected = [(1, 1), (2, 1)] * 500 + [(None, None), (3, 3), (2, 1), (5, 1)]
     assert_rows(near_dedup.find_near_copies(docs).select("doc_id", "component_id"), expected)
 
 
