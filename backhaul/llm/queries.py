@@ -6,7 +6,18 @@ Where SQL can state a result, `sql/<query>.sql` does so in DuckDB's dialect, and
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.llm import bpe, curriculum, exact_dedup, language, near_dedup, neighbours, quality, secrets, toxicity, urls
+from backhaul.llm import (
+    bpe,
+    curriculum,
+    exact_dedup,
+    language,
+    near_dedup,
+    neighbours,
+    quality,
+    secrets,
+    toxicity,
+    urls,
+)
 from backhaul.llm.corpus import in_fold, ramped_schedules, read_corpus_table
 from backhaul.scratch import checkpoint
 

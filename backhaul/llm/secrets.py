@@ -38,8 +38,10 @@ class CharacterClass:
     min_bits: float
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+
 PATTERNS = (
-    SecretPattern("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    SecretPattern("assign", _ASSIGNMENT, group=2, min_length=12),
     SecretPattern("access", "AKIA[A-Z0-9]{14,}"),
     SecretPattern("hex", "[0-9a-f]{16,}"),
 )
@@ -66,12 +68,12 @@ _SPANS = "array<struct<start:int,end:int>>"
 
 def _running_sums(values: Column) -> Column:
     """The prefix sums of an array, by doubling the distance that each element has summed over."""
+
+    def extend(sums: Column, distance: Column) -> Column:
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - distance), F.lit(0)))
+
     distances = F.filter(F.lit([2**power for power in range(31)]), lambda distance: distance < F.size(values))
-    return F.aggregate(
-        distances,
-        values,
-        lambda sums, distance: F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - distance), F.lit(0))),
-    )
+    return F.aggregate(distances, values, extend)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -115,7 +117,7 @@ def _random_stretches(run: Column, offset: Column, characters: CharacterClass) -
         return F.when(symbol.isNull(), tally).otherwise(F.struct(counts.alias("counts"), total.alias("total")))
 
     def closed(state: Column) -> Column:
-        return F.when(state["open"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(state["open"])))
+        return F.concat(state["spans"], F.array_compact(F.array(state["open"])))
 
     def slide(state: Column, step: Column) -> Column:
         def cover(tally: Column) -> Column:
@@ -156,9 +158,9 @@ def _entropy_spans(candidates: Column, characters: CharacterClass) -> Column:
         runs = _matches(candidate["value"], _run_pattern(characters.alphabet, characters.window))
         # Generated keys mix letters with digits; long words and long numbers do not.
         mixed = F.filter(runs, lambda run: run["value"].rlike("[0-9]") & run["value"].rlike("[A-Za-z]"))
-        return F.flatten(
-            F.transform(mixed, lambda run: _random_stretches(run["value"], candidate["start"] + run["start"], characters))
-        )
+        offset = candidate["start"]
+        stretches = F.transform(mixed, lambda run: _random_stretches(run["value"], offset + run["start"], characters))
+        return F.flatten(stretches)
 
     return F.flatten(F.transform(candidates, in_candidate))
 
