@@ -38,6 +38,5 @@ def all_jobs(with_commands: bool = False) -> dict[str, Job]:
 
 def expected_sql(function: Job) -> str | None:
     """The SQL statement of a job's result, if it has one."""
-    package = function.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{function.__name__}.sql"
+    statement = resources.files(function.__module__) / "sql" / f"{function.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
