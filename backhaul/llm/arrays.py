@@ -110,7 +110,7 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         """Split non-null texts at ASCII white space. `index` lists each text's words as places in `distinct`."""
-        pieces = pc.ascii_split_whitespace(texts)
+        pieces = pc.ascii_split_whitespace(texts.cast(pa.string()))
         encoded = pieces.flatten().dictionary_encode()
         index = encoded.indices.to_numpy()
         is_word = (pc.binary_length(encoded.dictionary).to_numpy() > 0)[index]

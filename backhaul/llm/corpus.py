@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.operators.ordered import number_rows
-from backhaul.sources.tables import table_path
+from backhaul.sources.tables import spread, table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,6 +12,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, shared among all cores even if they come in one small file."""
+    return spread(read_corpus_table(spark, data_dir, "documents"))
+
+
 def in_fold(remainder: int, folds: int) -> Column:
     """Whether the CRC-32 of `doc_id`, written as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)

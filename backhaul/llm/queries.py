@@ -18,7 +18,7 @@ from backhaul.llm import (
     toxicity,
     urls,
 )
-from backhaul.llm.corpus import in_fold, ramped_schedules, read_corpus_table
+from backhaul.llm.corpus import in_fold, ramped_schedules, read_corpus_table, read_documents
 from backhaul.scratch import checkpoint
 
 URL_RULES = (
@@ -39,14 +39,14 @@ def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, learning from the three quarters that are not held out."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 4)
     found = language.identify_languages(docs, language.fit_language_model(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def token_digests(spark: SparkSession, data_dir: str, *, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode each document; return its token count and the SHA-256 of its ids and of the decoded text."""
-    coded = bpe.pack_and_decode(read_corpus_table(spark, data_dir, "documents"), bpe.Vocabulary.load(vocabulary))
+    coded = bpe.pack_and_decode(read_documents(spark, data_dir), bpe.Vocabulary.load(vocabulary))
     return coded.select("doc_id", *digest_columns())
 
 
@@ -61,7 +61,7 @@ def digest_columns() -> list[Column]:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity, learning from the labels of the four fifths that are not held out."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(0, 5)
+    docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
     model = toxicity.fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     return _verdicts(toxicity.score_toxicity(docs, model), held_out)
 
@@ -74,7 +74,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for quality, learning from the labels of the two thirds that are not held out."""
-    scored = quality.score_quality(read_corpus_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    scored = quality.score_quality(read_documents(spark, data_dir), quality_model(spark, data_dir))
     return _verdicts(scored, in_fold(1, 3))
 
 
@@ -101,7 +101,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for white space, and whether it is the one that stays."""
-    found = exact_dedup.find_exact_copies(read_corpus_table(spark, data_dir, "documents"))
+    found = exact_dedup.find_exact_copies(read_documents(spark, data_dir))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
@@ -115,7 +115,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     kinds = [pattern.kind for pattern in secrets.PATTERNS]
-    return secrets.find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    return secrets.find_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
@@ -125,7 +125,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes, and the step at which it first comes."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     sized = checkpoint(docs.select("doc_id", "source", curriculum.word_count("text").alias("size")))
     planned = checkpoint(curriculum.plan_mix(sized, ramped_schedules(sized)).withColumn("copies", F.size("positions")))
     first_copies = curriculum.training_order(planned, step_col="first_step").where("epoch = 0")
@@ -135,4 +135,4 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of texts linked by a Jaccard similarity of 0.75 over five-word shingles."""
-    return near_dedup.find_near_copies(read_corpus_table(spark, data_dir, "documents"))
+    return near_dedup.find_near_copies(read_documents(spark, data_dir))

@@ -2,8 +2,8 @@
 
 The kernel of two sentences is the sum of the string kernel over all pairs of their terms. A few hundred landmark
 terms give its Nyström approximation, in which the machine is linear. A sentence's margin is then a sum over its
-terms, so a batch pays for the kernel once per distinct term. The labels also decide what number
-and share of toxic sentences make a whole text toxic.
+terms, so a batch pays for the kernel once per distinct term. The labels also decide what number and share of toxic
+sentences make a whole text toxic.
 """
 
 from dataclasses import dataclass

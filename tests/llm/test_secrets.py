@@ -8,6 +8,7 @@ import string
 from collections import Counter
 
 from backhaul.llm import queries, secrets
+from backhaul.llm.corpus import read_corpus_table
 from tests.llm.support import by_id, frame, stored, write_corpus
 from tests.support import physical_plan
 
@@ -73,7 +74,8 @@ def test_spans_equal_a_plain_scan(spark, sample_dir, tmp_path):
     ]
     found = queries.secret_spans(spark, write_corpus(tmp_path, documents=list(enumerate(texts))))
     assert by_id(found, "n_assign", "n_access", "n_hex", "base_sha256", "spans") == list(map(expected_row, texts))
-    assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(found))
+    assert not re.search("Python|Arrow|Pandas", physical_plan(found))
+    assert "Exchange" not in physical_plan(secrets.find_secrets(read_corpus_table(spark, sample_dir, "documents")))
 
 
 def test_the_allow_list_suppresses_only_entropy_spans(spark):
