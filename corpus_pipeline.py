@@ -2,6 +2,9 @@
 
 Every stage is a function of `(spark, docs, sf_dir)`. `docs` is what the stage before it kept, and `sf_dir` is the
 folder of the corpus tables. All stages but the last return the columns of `docs`.
+
+Any column may hold nulls, and extra columns pass through unchanged whatever their names. Texts are read whole. A
+repeated row is a document of its own until exact deduplication leaves one. No rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
