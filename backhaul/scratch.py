@@ -60,6 +60,7 @@ class BucketedTable:
 
     def __init__(self, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()):
         self._spark, self._schema, self._key = rows.sparkSession, rows.schema, list(key)
+        # Every append makes a file per bucket, so there are no more buckets than keep the cores busy.
         self._buckets = min(shuffle_partitions(self._spark), 2 * self._spark.sparkContext.defaultParallelism)
         self._name = f"backhaul_scratch_{uuid.uuid4().hex}"
         self._folder = f"{shared_folder(self._spark)}/{self._name}"

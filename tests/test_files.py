@@ -117,6 +117,16 @@ def test_overwriting_text_drops_the_old_lines_and_appending_keeps_them(spark, ou
     assert_rows(read_lines(spark, out_dir), [("new",), ("more",)])
 
 
+def test_a_rerun_names_the_folder_of_the_text_that_it_replaced(spark, tmp_path, out_dir):
+    for text in ("old", "new"):
+        corpus = Tables(tmp_path / text)
+        corpus.add("documents", [(1, text)])
+        corpus.add("conversations", [])
+        contents.append_text_dataset(spark, corpus.path, out_dir)
+    holders = {file.read_text(): str(file.parent) for file in Path(out_dir).rglob("*.txt")}
+    assert last_report(spark, out_dir)["superseded"] == [holders["old\n"]] != [holders["new\n"]]
+
+
 def test_broken_manifests_are_set_aside(spark, tables, out_dir):
     manifests = [
         b'{"name":"a","version":"1.0.0"}', b'{"name":"a","version":"v1"}', b'{"name":"\xff","version":"1.0.0"}'
