@@ -6,6 +6,7 @@ neighbours by binary search over the sorted pair keys, and merges the lowest-ran
 
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -36,15 +37,15 @@ def _byte_alphabet() -> list[str]:
     return [chr(byte) if chr(byte).isprintable() and byte != 0x20 else next(stand_ins) for byte in range(256)]
 
 
-def _word_pattern(text: str) -> regex.Pattern:
-    """`WORD_PATTERN`, for which those characters of `text` that are newer than Arrow's Unicode are mere symbols.
+def _word_finder(text: str) -> Callable[[str], list[str]]:
+    """Applies `WORD_PATTERN`, for which the characters of `text` that are newer than Arrow's Unicode are symbols.
 
     The `regex` package takes up new letters and digits sooner than Arrow and the `tokenizers` library do.
     """
     characters = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(sorted(set(text)))), pa.string())
     newer = "".join(characters.filter(pc.invert(pc.utf8_is_printable(characters))).to_pylist())
     pattern = regex.sub(r"\\p\{.\}", rf"[\g<0>--[{newer}]]", WORD_PATTERN) if newer else WORD_PATTERN
-    return regex.compile(pattern, regex.VERSION1)
+    return regex.compile(pattern, regex.VERSION1).findall
 
 
 def _require_plain_byte_level(spec: dict) -> None:
@@ -196,7 +197,7 @@ class Vocabulary:
     def _words(self, phrases: list[str]) -> list[list[str]]:
         """Each phrase's words. An added token is a word of its own."""
         joined = "".join(phrases)
-        find_words = _word_pattern(joined).findall
+        find_words = _word_finder(joined)
         present = sorted((token for token in self.added if token in joined), key=len, reverse=True)
         if not present:
             return list(map(find_words, phrases))
