@@ -23,11 +23,12 @@ TERM_LETTERS = 16
 SENTENCE_TERMS = 24
 
 _SPELLED_OUT_LETTERS = 4
-_STEM_LETTERS = 6
+_STEM_LETTERS = (4, 6)
+_MOST_PER_VOTE = 3.0
 # An insult is taken to turn up in clean texts this often, compared with any other term.
 _HARMLESS_USE = 0.25
 # The log of the odds against a term being an insult, which its counts have to outweigh.
-_CONVINCING_SUSPICION = 6.0
+_CONVINCING_SUSPICION = 9.0
 _PASSES = 2
 _SENTENCES_PER_PASS = 3_000
 _CLEAN_MARGIN = -0.25
@@ -161,8 +162,14 @@ def fit_linear_svm(points: np.ndarray, is_positive: np.ndarray, cost: float) ->
 
 
 def _text_counts(sentences: Sentences, counted: np.ndarray) -> np.ndarray:
-    """For each term, how many texts have it in a `counted` sentence. Copies of a sentence carry no weight."""
+    """For each term, how many texts have it in a `counted` sentence.
+
+    Copies of a sentence carry no weight. Nor do near copies of a text, which tend to share their lowest sentence hash.
+    """
     identity = sentences.reduce(np.add, arrays.mix(np.arange(len(sentences.terms), dtype=np.uint64)))
+    texts = np.flatnonzero(arrays.changes(sentences.text[counted]))
+    originals = texts[~arrays.recurs(np.minimum.reduceat(identity[counted], texts))]
+    counted = np.isin(sentences.text, sentences.text[counted][originals])
     first = np.flatnonzero(counted)[np.unique(identity[counted], return_index=True)[1]]
     places, bounds = arrays.gather(sentences.bounds, first)
     text = np.repeat(sentences.text[first].astype(np.int64), np.diff(bounds))
@@ -173,13 +180,16 @@ def _text_counts(sentences: Sentences, counted: np.ndarray) -> np.ndarray:
 def _suspicion(terms: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
     """The log-likelihood ratio of each term being an insult against its being spread over the texts by chance.
 
-    Other terms with the same stem add to it, so that the rare forms of one insult support each other.
+    Other terms with the same stem add to it, each a little, so that the rare forms of one insult support each other.
     """
     by_chance = in_toxic.sum() / (in_toxic.sum() + in_clean.sum())
     as_insult = 1 - (1 - by_chance) * _HARMLESS_USE
     own = in_toxic * np.log(as_insult / by_chance) + in_clean * np.log(_HARMLESS_USE)
-    stem = pc.utf8_slice_codeunits(terms, 0, _STEM_LETTERS).dictionary_encode().indices.to_numpy()
-    return own + np.clip(np.bincount(stem, own)[stem] - own, 0, _CONVINCING_SUSPICION - 1)
+    vote, support = np.minimum(own, _MOST_PER_VOTE), np.zeros(len(terms))
+    for letters in _STEM_LETTERS:
+        stem = pc.utf8_slice_codeunits(terms, 0, letters).dictionary_encode().indices.to_numpy()
+        support = np.maximum(support, np.bincount(stem, vote)[stem] - vote - _MOST_PER_VOTE)
+    return own + np.minimum(support, _CONVINCING_SUSPICION - 1)
 
 
 def _highest(values: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
@@ -222,12 +232,14 @@ def _fit_machine(sentences: Sentences, from_toxic: np.ndarray, landmarks: int, c
     toxic = np.flatnonzero(from_toxic & (is_alone | (sentences.reduce(np.maximum, suspicion) >= bar)))
     toxic = toxic[:: 1 + len(toxic) // _SENTENCES_PER_PASS]
     positives = np.vstack((sentences.kernel(toxic, basis), basis.kernel(_disguised(sentences, toxic, suspicion))))
+    # A sentence that resembles no landmark, as in another language, is clean.
+    unfamiliar = np.zeros((len(toxic), len(basis)), np.float32)
 
     machine, clean = SentenceMachine(basis, 1.0 * (np.arange(len(basis)) < len(suspects)), 0.0), np.zeros(0, np.int64)
     for _ in range(_PASSES):
         hardest = _highest(machine.margins(sentences), np.flatnonzero(~from_toxic), _SENTENCES_PER_PASS)
         clean = np.union1d(clean, hardest)
-        points = np.vstack((positives, sentences.kernel(clean, basis))) @ projection
+        points = np.vstack((positives, sentences.kernel(clean, basis), unfamiliar)) @ projection
         weights, bias = fit_linear_svm(points, np.arange(len(points)) < len(positives), cost)
         machine = SentenceMachine(basis, projection @ weights, bias)
     return machine
