@@ -52,6 +52,9 @@ _ENDED_BY_END = {
 _GROUPS_OF = {tag: (tag, *(tags for tags in _BARRIERS if tag in tags)) for tag in _STRUCTURE | _FOREIGN}
 
 _COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
+_END_TAG = re.compile(r"""</([A-Za-z][^\s/>]*+)(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+>?""", re.ASCII)
+# What `html.parser` would misread: entities, and white space beyond ASCII, which in HTML separates nothing.
+_SHIELDED = re.compile(r"&|[^\S\x00-\x9f]")
 _UNTERMINATED_ENTITY = re.compile(r"&([A-Za-z0-9]++)(?!;)(=?)")
 _LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -70,7 +73,7 @@ def _attribute_value(text: str | None) -> str:
 
 
 class _Nester(HTMLParser):
-    """Builds the tree. It is fed every `&` as `&amp;`, so that entities reach it undecoded."""
+    """Builds the tree. It is fed `_SHIELDED` characters as entities, so that they reach it as they were."""
 
     CDATA_CONTENT_ELEMENTS = RCDATA_CONTENT_ELEMENTS = ()
 
@@ -87,10 +90,21 @@ class _Nester(HTMLParser):
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         return self.parse_bogus_comment(i)
 
+    def set_cdata_mode(self, elem: str, **options: bool) -> None:
+        super().set_cdata_mode(elem, **options)
+        self.interesting = re.compile(rf"</{elem}[\s/>]", re.ASCII | re.IGNORECASE)
+
+    def parse_endtag(self, i: int) -> int:
+        if not (tag := _END_TAG.match(self.rawdata, i)):
+            return self.parse_bogus_comment(i)
+        self.handle_endtag(tag[1].lower())
+        self.clear_cdata_mode()
+        return tag.end()
+
     def handle_data(self, data: str) -> None:
         if not self.cdata_elem:
             self._resume_formatting()
-        raw = data.replace("&amp;", "&") if self.cdata_elem else data
+        raw = unescape(data) if self.cdata_elem else data
         self._text.append(raw if self.cdata_elem in _RAW_TEXT else _decoded(raw))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -202,6 +216,6 @@ class _Nester(HTMLParser):
 def parse_page(html: str) -> Element:
     """A nameless element that holds the whole page, at any depth."""
     nester = _Nester()
-    nester.feed(html.replace("\r\n", "\n").replace("\r", "\n").replace("&", "&amp;"))
+    nester.feed(_SHIELDED.sub(lambda found: f"&#{ord(found[0])};", html.replace("\r\n", "\n").replace("\r", "\n")))
     nester.close()
     return nester.root

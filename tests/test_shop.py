@@ -7,6 +7,7 @@ from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from backhaul.operators.changes import delete_with_children
 from backhaul.operators.constraints import screen
@@ -156,8 +157,9 @@ def test_loading_again_adds_only_new_rows_and_tables_can_be_dropped(spark, shop,
     assert loading.shop_database_load(spark, empty_dir, out_dir).isEmpty()
 
 
-def test_a_dense_queue_of_writes_equals_a_sequential_replay(spark, shop, out_dir):
-    draw = random.Random(0)
+def test_a_dense_queue_of_writes_equals_a_sequential_replay(spark, shop, out_dir, monkeypatch):
+    draw, copied = random.Random(0), []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, url, table, **options: copied.append(table))
     ops = {"save_order": 12, "save_customer": 5, "renumber_customer": 4, "delete_customer": 1, "delete_order": 1}
     shop.add("shop_orders", [(key, key, date(2022, 1, 1), Decimal(1)) for key in range(21, 30)])
     shop.add("shop_order_items", [(100 + key, key, "orphan", 1, Decimal(1)) for key in range(11, 90)])
@@ -169,9 +171,11 @@ def test_a_dense_queue_of_writes_equals_a_sequential_replay(spark, shop, out_dir
     requests = [(*row, f"name {seq}", at(86_400 * seq).date(), Decimal(seq)) for seq, row in enumerate(ids)]
     chosen = ["unheard_of", *draw.choices(list(ops), ops.values(), k=len(requests))]
     shop.add("shop_changes", [(seq - 9, at(0), chosen[seq], *map(sometimes, row)) for seq, row in enumerate(requests)])
-    assert_rows(writes.replay_shop_writes(spark, shop.path, out_dir), model.replay_shop_writes(shop.path))
+    result = writes.replay_shop_writes(spark, shop.path, out_dir, jdbc_target="jdbc:stub")
+    assert_rows(result, model.replay_shop_writes(shop.path))
     applied = model.Shop(shop.path).applied
     assert_rows(read_published(spark, f"{out_dir}/requests").selectExpr("seq", "reason IS NULL"), applied.items())
+    assert last_report(spark, out_dir)["database_tables"] == copied and len(copied) == len(SHOP)
     by_op = last_report(spark, out_dir)["requests"]
     assert sum(counts["applied"] for counts in by_op.values()) == sum(applied.values())
 

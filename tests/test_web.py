@@ -65,6 +65,7 @@ BROWSER_READINGS = {
     "<div class=x>a<template><template></template><b class=x>x</b></template>b</div>": [("ab", None)],
     "<div class=x><textarea>a &amp; <b></textarea></div>": [("a & <b>", None)],
     "<b class='y\u00a0x'>a</b><b class='y\fx'>b": [("b", None)],
+    "<p class=x href=a\u00a0b></ p><script></ script></script x>c</p x='>'>d": [("</ script>c", "a\u00a0b")],
     "": [],
 }
 
