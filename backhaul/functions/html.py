@@ -8,7 +8,6 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from html.entities import html5
-from itertools import islice
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
@@ -50,12 +49,20 @@ class Records:
     values: Mapping[str, Value]
 
 
+def _descendants(scopes: list[Element]) -> list[Element]:
+    """What lies inside any of `scopes`, which are in document order and may lie inside one another."""
+    if len(scopes) == 1:
+        return list(scopes[0].iter())[1:]
+    found = {}
+    for scope in (scope for scope in scopes if scope not in found):
+        found |= dict.fromkeys(_descendants([scope]))
+    return list(found)
+
+
 def _select(selector: Selector, within: Element) -> list[Element]:
     """The matching descendants of an element, in document order."""
-    scopes, descendants = _select(selector.inside, within) if selector.inside else [within], {}
-    for scope in (scope for scope in scopes if scope not in descendants):
-        descendants |= dict.fromkeys(islice(scope.iter(), 1, None))
-    found = list(descendants)
+    scopes = _select(selector.inside, within) if selector.inside else [within]
+    found = descendants = _descendants(scopes)
     if selector.tag:
         found = [element for element in found if element.tag == selector.tag]
     if selector.element_id:

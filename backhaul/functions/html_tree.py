@@ -22,6 +22,7 @@ _ESCAPABLE_TEXT = _tags("textarea title")
 _RAW_TEXT = _tags("iframe noembed noframes script style xmp")
 _FORMATTING = _tags("a b big code em font i nobr s small strike strong tt u")
 _FOREIGN = _tags("math svg")
+_NEVER_ENDED = _tags("body html")
 _HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
 _BLOCKS = _HEADINGS | _tags(
     """address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form
@@ -45,7 +46,6 @@ _ENDED_BY_START = {
 _ENDED_BY_END = {
     **{tag: ({tag}, _TABLE_SCOPES if tag in _TABLE_PARTS else _SCOPES) for tag in _STRUCTURE},
     **{tag: (_HEADINGS, _SCOPES) for tag in _HEADINGS},
-    **{tag: ((), None) for tag in ("body", "html")},
     "li": ({"li"}, _LIST_SCOPES),
     "template": ({"template"}, None),
 }
@@ -54,7 +54,7 @@ _GROUPS_OF = {tag: (tag, *(tags for tags in _BARRIERS if tag in tags)) for tag i
 _COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
 _END_TAG = re.compile(r"""</([A-Za-z][^\s/>]*+)(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+>?""", re.ASCII)
 # What `html.parser` would misread: entities, and white space beyond ASCII, which in HTML separates nothing.
-_SHIELDED = re.compile(r"&|[^\S\x00-\x9f]")
+_SHIELDED = re.compile(r"[&\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _UNTERMINATED_ENTITY = re.compile(r"&([A-Za-z0-9]++)(?!;)(=?)")
 _LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -84,6 +84,10 @@ class _Nester(HTMLParser):
         # The depths of the open elements of each tag and each barrier set, so that no lookup walks the stack.
         self._depths = defaultdict(lambda: [0])
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Nothing here asks for line numbers, so none are counted."""
+        return j
+
     def parse_comment(self, i: int, report: bool = True) -> int:
         return _COMMENT.match(self.rawdata, i).end()
 
@@ -112,7 +116,7 @@ class _Nester(HTMLParser):
             self._end_formatting(tag)
         if tag in _ENDED_BY_START:
             self._end_nearest(*_ENDED_BY_START[tag])
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and self._depths["p"][-1]:
             self._end_nearest(("p",), _SCOPES)
         if tag in _HEADINGS and self._open[-1].tag in _HEADINGS:
             self._pop()
@@ -131,9 +135,11 @@ class _Nester(HTMLParser):
             self._pop()
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _FORMATTING:
+        if tag == self._open[-1].tag and tag not in _NEVER_ENDED and not self._interrupted:
+            self._pop()
+        elif tag in _FORMATTING:
             self._end_formatting(tag)
-        else:
+        elif tag not in _NEVER_ENDED:
             self._end_nearest(*_ENDED_BY_END.get(tag, ((tag,), _STRUCTURE)))
 
     def close(self) -> None:
@@ -174,7 +180,7 @@ class _Nester(HTMLParser):
         return [self._pop() for _ in range(depth, len(self._open))][::-1]
 
     def _end_nearest(self, tags, barrier: frozenset[str] | None) -> None:
-        depth = max((self._depths[tag][-1] for tag in tags), default=0)
+        depth = max(self._depths[tag][-1] for tag in tags)
         if depth and depth >= self._depths[barrier][-1]:
             ended, *inner = self._pop_through(depth)
             if ended.tag in _SCOPES or ended.tag in _TABLE_PARTS:
@@ -209,7 +215,7 @@ class _Nester(HTMLParser):
                     copy = SubElement(self._start(element.tag, element.attrib), tag, chain[0].attrib)
                     copy.text, copy[:] = element.text, element[:]
             self._interrupted[:0] = [each for each in chain[chain.index(last_block) :] if each.tag in _FORMATTING]
-        else:
+        elif depth:
             self._end_nearest((tag,), _SCOPES)
 
 
