@@ -15,7 +15,7 @@ from backhaul.functions.reuse import spare_name
 from backhaul.llm.arrays import bounds_of, changes
 
 # Working arrays take some dozens of times the bytes of the texts that they describe.
-CHUNK_BYTES = 3 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
 _ROW_BYTES = 256
 
@@ -52,6 +52,8 @@ def add_columns(rows: DataFrame, source: Column, schema: str, compute: Callable[
             for chunk in chunks(batch):
                 columns = [pa.array(values).cast(field.type) for values, field in zip(function(chunk), fields)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+            # Arrow would otherwise keep what this batch needed, beside what numpy needs for the next.
+            pa.default_memory_pool().release_unused()
 
     result = spare_name(rows, "computed")
     computed = rows.withColumn(result, in_chunks(source))
