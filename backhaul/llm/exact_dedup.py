@@ -3,6 +3,7 @@
 Digests only say which rows are worth comparing. Those rows then pass three aggregations, each of which groups on
 the full normalised text: one inside each task, one per digest and salt, and one over the winners of the salts.
 A group of any size reaches its last task as one row per salt, and texts whose digests collide stay apart.
+Copies that meet in a task are never shuffled.
 """
 
 from collections.abc import Callable
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from backhaul.operators.joins import lookup
 from backhaul.operators.sieve import Sieve
-from backhaul.scratch import checkpoint
+from backhaul.scratch import checkpoint, materialize
 
 SALTS = 64
 
@@ -29,18 +30,32 @@ def sha256(content: Column) -> Column:
     return F.unhex(F.sha2(content, 256))
 
 
-def _suspects(digests: DataFrame, id_col: str) -> Sieve:
+def _repeated(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("digest").count().where("count > 1").select("digest")
+
+
+def _suspects(digests: DataFrame) -> Sieve:
     """Passes the ids of all rows whose digest occurs more than once."""
-    repeated = digests.groupBy("digest").count().where("count > 1").select("digest")
-    return Sieve(lookup(digests, repeated, "digest", "left_semi").select(F.col("id").alias(id_col)))
+    return Sieve(lookup(digests, _repeated(digests), "digest", "left_semi").select("id"))
+
+
+def _contents(texts: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+    """The rows with their normalised `content` and its `digest` in place of `text`."""
+    return texts.withColumn("content", normalized("text")).withColumn("digest", digest(F.col("content"))).drop("text")
 
 
-def _combine(contents: DataFrame, salts: int) -> DataFrame:
-    """One row per distinct `content`, with the smallest id and the number of its rows."""
+def _combine(contents: DataFrame, salts: int, *merges: Column) -> DataFrame:
+    """One row per distinct `content`. `merges` are aggregates that can be applied again to their own results."""
     # A task has a single salt, so Spark's partial aggregation leaves one row per content and task.
     salted = contents.withColumn("salt", F.spark_partition_id() % salts)
-    winners = salted.groupBy("digest", "salt", "content").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
-    return winners.groupBy("digest", "content").agg(F.min("id").alias("keep_id"), F.sum("rows").alias("group_size"))
+    winners = salted.groupBy("digest", "salt", "content").agg(*merges)
+    return winners.groupBy("digest", "content").agg(*merges)
+
+
+def _groups(contents: DataFrame, salts: int) -> DataFrame:
+    """Each distinct `content` with the smallest id and the number of its rows."""
+    singles = contents.selectExpr("digest", "content", "id AS keep_id", "1L AS group_size")
+    return _combine(singles, salts, F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
 
 
 def find_exact_copies(
@@ -57,14 +72,21 @@ def find_exact_copies(
     is kept, a null id only if there is no other. A repeated row counts each time, and its repeats share its result.
     Other columns are ignored, and no rows give no rows.
     """
-    content = F.col("content")
-    contents = docs.select(F.col(id_col).alias("id"), normalized(text_col).alias("content"))
-    digests = checkpoint(contents.select("id", digest(content).alias("digest")))
-    sieve = _suspects(digests, "id")
-
-    texts = sieve.passed(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    compared = checkpoint(texts.select("id", normalized("text").alias("content")).withColumn("digest", digest(content)))
-    grouped = lookup(compared, _combine(compared, salts), ["digest", "content"]).drop("content")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    digests = checkpoint(_contents(texts, digest).drop("content"))
+    sieve = _suspects(digests)
+    compared = _contents(sieve.passed(texts), digest)
+    groups = materialize(_groups(compared, salts).drop("content"))
+
+    # Where the comparison found one content under a digest, rows find their group by the digest alone.
+    grouped = lookup(sieve.passed(digests), groups, "digest")
+    collisions = materialize(_repeated(groups))
+    if not collisions.isEmpty():
+        clear = lookup(groups, collisions, "digest", "left_anti")
+        contested = lookup(compared, collisions, "digest", "left_semi")
+        by_content = lookup(contested, _groups(contested, salts), ["digest", "content"]).drop("content")
+        grouped = lookup(sieve.passed(digests), clear, "digest").unionByName(by_content)
+
     alone = sieve.stopped(digests).selectExpr("*", "id AS keep_id", "1L AS group_size")
     kept = F.col("id").eqNullSafe(F.col("keep_id")).alias("kept")
     return grouped.unionByName(alone).select(F.col("id").alias(id_col), "keep_id", "group_size", kept, "digest")
@@ -74,9 +96,9 @@ def drop_exact_copies(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", salts: int = SALTS
 ) -> DataFrame:
     """One unchanged row for each group that `find_exact_copies` finds: the kept one, once even if it is repeated."""
-    sieve = _suspects(checkpoint(docs.select(id_col, sha256(normalized(text_col))).toDF("id", "digest")), id_col)
-    boxed = sieve.passed(docs).select(F.struct("*"), id_col, normalized(text_col)).toDF("row", "id", "content")
-    compared = checkpoint(boxed.withColumn("digest", sha256(F.col("content"))))
-    grouped = lookup(compared, _combine(compared, salts), ["digest", "content"])
+    boxed = docs.select(F.struct("*"), id_col, text_col).toDF("row", "id", "text")
+    sieve = _suspects(checkpoint(_contents(boxed, sha256).select("id", "digest")))
+    compared = checkpoint(_contents(sieve.passed(boxed), sha256))
+    grouped = lookup(compared, _groups(compared, salts), ["digest", "content"])
     winners = grouped.where("id <=> keep_id").dropDuplicates(["digest", "content"])
-    return sieve.stopped(docs).union(winners.select("row.*"))
+    return sieve.stopped(boxed).select("row.*").union(winners.select("row.*"))

@@ -3,9 +3,8 @@ import re
 from pyspark.sql import functions as F
 
 from backhaul.llm import exact_dedup, queries
-from backhaul.scratch import checkpoint
 from tests.llm.support import by_id, frame
-from tests.support import assert_matches_sql, assert_rows, physical_plan
+from tests.support import assert_matches_sql, assert_rows, executed_plans, physical_plan
 
 LONG = "word " * 400_000
 TEXTS = ["a b", "a \t\r\n\x0b\x0cb", " a b", "A b", "a\u00a0b", None, "", "\n", " "]
@@ -20,11 +19,16 @@ def test_whole_texts_are_compared_even_if_all_digests_collide(spark):
         assert by_id(found, "keep_id", "group_size", "kept") == expected
 
 
-def test_a_hot_group_is_combined_without_python(spark, monkeypatch):
-    plans = []
-    monkeypatch.setattr(exact_dedup, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or checkpoint(rows))
+def test_colliding_and_sound_digests_side_by_side(spark):
+    found = exact_dedup.find_exact_copies(frame(spark, ["a", "b", "a", "cc", "cc", "ddd"]), digest=F.length)
+    assert by_id(found, "keep_id", "group_size") == [(0, 2), (1, 1), (0, 2), (3, 2), (3, 2), (5, 1)]
+
+
+def test_a_hot_group_is_combined_without_python(spark):
     docs = spark.range(30_000, numPartitions=12).selectExpr("id AS doc_id", "if(id % 3 = 1, 'hot', string(id)) AS text")
-    found = exact_dedup.find_exact_copies(docs, salts=4)
+    with executed_plans(spark) as plans:
+        found = exact_dedup.find_exact_copies(docs, salts=4)
+    assert any("salt" in plan for plan in plans) and "content" not in physical_plan(found)
     assert not re.search("Python|Arrow|Pandas|Window|collect_", " ".join([*plans, physical_plan(found)]))
     sizes = found.groupBy("group_size", "kept").agg(F.count("*"), F.min("keep_id"))
     assert_rows(sizes, [(1, True, 20_000, 0), (10_000, True, 1, 1), (10_000, False, 9_999, 1)])
