@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from backhaul.functions.reuse import let, spare_name
 from backhaul.operators.ordered import number_rows
 from backhaul.scratch import checkpoint
+from backhaul.session import shuffle_partitions
 
-# A source's shuffled order is cut into this many stretches, and no task sorts more than a stretch.
-STRETCHES = 1024
+# A source's shuffled order is cut into at least this many stretches per task, so that all tasks share a hot source.
+_STRETCHES_PER_TASK = 8
 
 
 def word_count(text_col: str) -> Column:
@@ -93,9 +94,11 @@ def plan_mix(
     """
     size = F.greatest(F.col(size_col).cast("long"), F.lit(0))
     draw = F.xxhash64(F.lit(seed), id_col, size)
+    # A stretch is a range of draws, so the number of stretches has no bearing on the order.
+    stretch = F.shiftright(draw, 64 - (_STRETCHES_PER_TASK * shuffle_partitions(docs.sparkSession) - 1).bit_length())
     # The struct makes the null source a key that joins like any other.
     source = F.struct(F.col(source_col).cast("string").alias("name"))
-    rows = docs.select(F.struct("*"), source, F.pmod(draw, F.lit(STRETCHES)), draw, id_col, size)
+    rows = docs.select(F.struct("*"), source, stretch, draw, id_col, size)
     rows = rows.toDF("row", "source", "stretch", "draw", "id", "size")
 
     stretches = checkpoint(rows.groupBy("source", "stretch").agg(F.sum("size").alias("size")))

@@ -4,9 +4,11 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from backhaul.llm import curriculum, queries
 from tests.llm.support import stored, words_of, write_corpus
+from tests.support import settings
 
 DOCS, SCHEDULES = "doc_id long, source string, size long", "source string, weights array<double>"
 
@@ -70,3 +72,17 @@ def test_the_training_order_follows_each_schedule_and_ignores_the_layout(spark):
 
     again = curriculum.training_order(curriculum.plan_mix(docs.repartition(3), schedules, budget_share=1.6)).collect()
     assert [row.doc_id for row in again] == [row.doc_id for row in ordered]
+
+
+def test_all_tasks_share_a_hot_source_and_their_number_changes_no_position(spark):
+    docs = spark.range(6_000, numPartitions=2).selectExpr("id AS doc_id", "'hot' AS source", "id % 7 AS size")
+    schedules = spark.sql("SELECT 'hot' AS source, array(1D, 3D) AS weights")
+    positions = []
+    for tasks in (2, 32):
+        layout = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with settings(spark, layout):
+            rows = curriculum.plan_mix(docs, schedules).withColumn("task", F.spark_partition_id()).collect()
+        shares = Counter(row.task for row in rows)
+        assert len(shares) == tasks and max(shares.values()) < 3 * len(rows) / tasks
+        positions.append({row.doc_id: row.positions for row in rows})
+    assert positions[0] == positions[1]
