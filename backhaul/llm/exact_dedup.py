@@ -95,10 +95,13 @@ def find_exact_copies(
 def drop_exact_copies(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", salts: int = SALTS
 ) -> DataFrame:
-    """One unchanged row for each group that `find_exact_copies` finds: the kept one, once even if it is repeated."""
+    """One unchanged row for each group that `find_exact_copies` finds: the kept one, once even if it is repeated.
+
+    Of different rows that share the kept id, a hash of the whole row picks one, so that reruns agree.
+    """
     boxed = docs.select(F.struct("*"), id_col, text_col).toDF("row", "id", "text")
     sieve = _suspects(checkpoint(_contents(boxed, sha256).select("id", "digest")))
-    compared = checkpoint(_contents(sieve.passed(boxed), sha256))
-    grouped = lookup(compared, _groups(compared, salts), ["digest", "content"])
-    winners = grouped.where("id <=> keep_id").dropDuplicates(["digest", "content"])
+    rank = F.struct(F.isnull("id"), "id", F.xxhash64(F.col("row").cast("string")))
+    ranked = _contents(sieve.passed(boxed), sha256).withColumn("rank", rank)
+    winners = _combine(ranked, salts, F.min_by("row", "rank").alias("row"), F.min("rank").alias("rank"))
     return sieve.stopped(boxed).select("row.*").union(winners.select("row.*"))

@@ -43,5 +43,12 @@ def test_one_unchanged_row_stays_of_repeats_and_null_ids(spark):
     assert_rows(found, [*copies, (None, None, 1, True), (4, 4, 1, True)])
 
 
+def test_of_rows_that_tie_the_same_one_stays_in_any_order(spark):
+    rows = [(1, "a" + " " * spaces + "b", {"spaces": spaces}) for spaces in range(1, 7)]
+    schema = "doc_id long, text string, rank map<string,int>"
+    kept = [exact_dedup.drop_exact_copies(spark.createDataFrame(each, schema)).collect() for each in (rows, rows[::-1])]
+    assert kept[0] == kept[1] and len(kept[0]) == 1 and tuple(kept[0][0]) in rows
+
+
 def test_the_query_equals_its_sql(spark, sample_dir):
     assert_matches_sql(queries.exact_duplicates, queries.exact_duplicates(spark, sample_dir), sample_dir)
