@@ -2,7 +2,8 @@
 
 The tree grows one path level at a time, for all hosts at once, over counts rather than pages. At each node, rare
 segments among many become a wildcard, and branches whose labelled URLs are bad about equally often are merged, so
-that they pool their evidence. A template is rejected if its smoothed share of bad URLs is high.
+that they pool their evidence. A node grows for as long as the URLs below it differ in their labels, however deep
+that is. A template is rejected if its smoothed share of bad URLs is high.
 """
 
 import string
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backhaul.functions.reuse import spare_name
-from backhaul.operators.joins import lookup
+from backhaul.operators.joins import lookup, union_all
 from backhaul.scratch import checkpoint, materialize
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -38,7 +39,8 @@ class Rule:
 class TreeSettings:
     """How templates are formed and judged.
 
-    depth: path levels that are told apart; all below them is one tail, `**`.
+    depth: path levels that are always spelled out. Below them, a node whose URLs are all bad, all clean or all
+        unlabelled has nothing left to tell apart and ends in one tail, `**`; any other node keeps growing.
     fan_out: a node with more children keeps only those that have at least 1 / `fan_out` of its URLs.
     max_gap, max_z: branches merge if their bad rates differ by at most this much, and this many standard errors.
     smoothing: how many made-up labels, half of them bad, are added to each template's own.
@@ -77,10 +79,9 @@ def _matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name:string,verdict:string>"))
 
 
-def _shape(path: Column, depth: int) -> Column:
-    """The path with identifiers as `{id}`, numbers as `{n}`, and levels below `depth` as `**`."""
-    plain = F.regexp_replace(F.regexp_replace(path, _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
-    return F.regexp_replace(plain, f"(?s)^((?:/[^/]*){{{depth}}})/.*", "$1/**")
+def _shape(path: Column) -> Column:
+    """The path with identifiers as `{id}` and numbers as `{n}`."""
+    return F.regexp_replace(F.regexp_replace(path, _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
 
 
 def _sum_counts(rows: DataFrame, *keys: str) -> DataFrame:
@@ -111,10 +112,16 @@ def _merge_similar(branches: DataFrame, settings: TreeSettings) -> DataFrame:
     )
 
 
-def _grow(leaves: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend each leaf's `template` by the branch that its segment at `level` falls in."""
+def _advance(leaves: DataFrame, names: Column, segments: Column) -> DataFrame:
+    """Add `names` to each leaf's `template`, in place of so many `segments` from the `rest` of its path."""
+    template, rest = F.concat_ws("/", "template", names), F.slice("rest", segments + 1, F.size("rest"))
+    return leaves.select("host", "shape", template.alias("template"), rest.alias("rest"), *_COUNTS)
+
+
+def _grow(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend each leaf's `template` by the branch that its next segment falls in."""
     node = ["host", "template"]
-    leaves = leaves.withColumn("segment", F.get(F.split("shape", "/"), level))
+    leaves = leaves.withColumn("segment", F.get("rest", 0))
     children = _sum_counts(leaves.where("segment IS NOT NULL"), *node, "segment")
     parents = children.groupBy(*node).agg(F.count("*").alias("siblings"), F.sum("urls").alias("node_urls"))
     is_variable = (F.col("siblings") > settings.fan_out) & (F.col("urls") * settings.fan_out < F.col("node_urls"))
@@ -123,20 +130,45 @@ def _grow(leaves: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
 
     merged = _merge_similar(_sum_counts(children, *node, "branch"), settings)
     names = lookup(children, merged, [*node, "branch"]).select(*node, "segment", "name")
-    named = lookup(leaves, names, [*node, "segment"], "left")
-    return named.select("host", "shape", F.concat_ws("/", "template", "name").alias("template"), *_COUNTS)
+    return _advance(lookup(leaves, names, [*node, "segment"], "left"), F.col("name"), F.lit(1))
+
+
+def _skip_to_fork(leaves: DataFrame) -> DataFrame:
+    """End the nodes whose labels all agree, and take the others past the segments that all their leaves share.
+
+    Passes are thus spent on forks alone, however long the paths between them.
+    """
+    node = ["host", "template"]
+    is_mixed = F.expr("sum(labelled) NOT IN (0, sum(urls)) OR sum(bad) NOT IN (0, sum(urls))")
+    # The segments that the first and the last path in order start with are shared by all paths between them.
+    agrees = F.zip_with(F.min("rest"), F.max("rest"), lambda first, last: first.eqNullSafe(last))
+    shared = F.array_position(F.array_append(agrees, False), False).cast("int") - 1
+    nodes = leaves.groupBy(*node).agg(F.when(is_mixed, shared).alias("shared"))
+    names = F.expr("if(shared IS NULL, array('**'), slice(rest, 1, shared))")
+    return _advance(lookup(leaves, nodes, node), names, F.coalesce("shared", F.size("rest")))
+
+
+def _grow_while_mixed(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Take every leaf to the end of its path. Each pass reads only those that are not there yet."""
+    has_ended, ended = F.get("rest", 0).isNull(), []
+    while not leaves.where(~has_ended).isEmpty():
+        forks = materialize(_skip_to_fork(leaves.where(~has_ended)))
+        ended += [leaves.where(has_ended), forks.where(has_ended)]
+        leaves = materialize(_grow(forks.where(~has_ended), settings))
+    return union_all([*ended, leaves])
 
 
 def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """The `template` and its `purity` for each `host` and path `shape`, from rows of `host`, `path` and `is_bad`."""
     leaves = checkpoint(
-        urls.groupBy("host", _shape(F.col("path"), settings.depth).alias("shape"))
+        urls.groupBy("host", _shape(F.col("path")).alias("shape"))
         .agg(F.count("*").alias("urls"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad"))
-        .withColumn("template", F.lit(""))
+        .withColumns({"template": F.lit(""), "rest": F.regexp_extract_all("shape", F.lit("/([^/]*)"))})
     )
-    levels = leaves.agg(F.max(F.regexp_count("shape", F.lit("/")))).first()[0] or 0
-    for level in range(1, levels + 1):
-        leaves = materialize(_grow(leaves, level, settings))
+    levels = leaves.agg(F.max(F.size("rest"))).first()[0] or 0
+    for _ in range(min(levels, settings.depth)):
+        leaves = materialize(_grow(leaves, settings))
+    leaves = _grow_while_mixed(leaves, settings)
     purity = (F.col("bad") + settings.smoothing / 2) / (F.col("labelled") + settings.smoothing)
     templates = _sum_counts(leaves, "host", "template").select("host", "template", purity.alias("purity"))
     return lookup(leaves, templates, ["host", "template"]).select("host", "shape", "template", "purity")
@@ -172,5 +204,5 @@ def judge_urls(
         "purity": F.col(learned)["purity"],
         "verdict": F.coalesce(rule["verdict"], by_template),
     }
-    joined = pages.join(known, F.concat(host, _shape(path, settings.depth)) == F.col(leaf), "left")
+    joined = pages.join(known, F.concat(host, _shape(path)) == F.col(leaf), "left")
     return joined.withColumns(judged).drop(leaf, learned)

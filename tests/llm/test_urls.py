@@ -57,3 +57,38 @@ def test_templates_generalise_from_labelled_urls_to_others(spark):
 def test_a_rule_needs_a_known_verdict():
     with pytest.raises(ValueError, match="deny"):
         urls.Rule("deny", "a.test")
+
+
+def test_branches_are_told_apart_at_any_depth(spark, tmp_path):
+    expected = {}
+    for depth in (3, 4, 6, 300):
+        for spam, clean in ((10, 90), (90, 10)):
+            host, stem = f"http://d{depth}s{spam}.test", "/shop" * (depth - 1)
+            for branch, count, verdict in (("casino", spam, "block"), ("books", clean, "allow")):
+                path = f"{stem}/{branch}"
+                expected |= {f"{host}{path}/{number}": (f"{path}/**", verdict) for number in range(count)}
+    found = queries.url_verdicts(spark, write_corpus(tmp_path, pages=list(enumerate(expected))))
+    assert by_id(found, "template", "verdict", key="page_id") == list(expected.values())
+
+
+def test_deep_levels_get_wildcards_and_merges_like_shallow_ones(spark):
+    names = [first + second for first in "klmnopqr" for second in "stuvwxyz"]
+    long = "/z" * 20_000
+    labelled = [
+        *((f"/user/{name}/{page}", page != "posts") for name in names for page in ("ads", "promo", "posts")),
+        *((f"/only/ads/{number}", True) for number in range(9)),
+        *((f"{long}/{page}", page == "ads") for page in ("ads", "posts") * 4),
+    ]
+    unlabelled = {
+        "": ("", "allow"),
+        "/user": ("/user", "allow"),
+        "/user/newcomer/ads": ("/user/*/{ads|promo}", "block"),
+        "/user/newcomer/posts": ("/user/*/posts", "allow"),
+        "/only/unseen/1": ("/only/unseen/**", "allow"),
+        f"{long}/ads": (f"{long}/ads", "block"),
+    }
+    rows = [(f"http://a.test/a/b/c{tail}", tail, bad) for tail, bad in (*labelled, *dict.fromkeys(unlabelled).items())]
+    judged = urls.judge_urls(spark.createDataFrame(rows, "url string, tail string, bad boolean"), is_bad=F.col("bad"))
+    assert judged.count() == len(rows)
+    found = judged.where("bad IS NULL").collect()
+    assert {row.tail: (row.template.removeprefix("/a/b/c"), row.verdict) for row in found} == unlabelled
