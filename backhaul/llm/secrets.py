@@ -9,7 +9,7 @@ import math
 import re
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +30,21 @@ class SecretPattern:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet in which `window` characters in a row look random if they have at least `min_bits` of entropy."""
+    """An alphabet in which `window` characters in a row look random if they have at least `min_bits` of entropy.
+
+    `mixed_case` is the window and the bits for a run in which each case has at least a quarter of the letters.
+    Words and names seldom look like that, so such a run needs less entropy and no digit.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    mixed_case: tuple[int, float] | None = None
+
+    @property
+    def shortest_run(self) -> int:
+        return min(self.window, self.mixed_case[0]) if self.mixed_case else self.window
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -46,11 +55,12 @@ PATTERNS = (
     SecretPattern("hex", "[0-9a-f]{16,}"),
 )
 
-# Each threshold lies between one and two standard deviations below the entropy of a random window.
+# Each threshold lies between one and two standard deviations below the entropy of a random window. The one for mixed
+# case is lower, and passes every part of a longer window that the class's own threshold passes.
 CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0),
     CharacterClass("entropy_base32", string.ascii_uppercase + string.digits, 20, 3.6),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.05),
+    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.05, mixed_case=(20, 3.6)),
 )
 
 # Candidates that look random but are public: UUIDs, integrity hashes, placeholders and spelled-out alphabets.
@@ -153,21 +163,33 @@ def _run_pattern(alphabet: str, length: int) -> str:
     return f"[{re.escape(alphabet)}]{{{length},}}"
 
 
+def _mixes_cases(run: Column) -> Column:
+    upper, lower = (F.regexp_count(run, F.lit(letters)) for letters in ("[A-Z]", "[a-z]"))
+    return 4 * F.least(upper, lower) >= F.greatest(upper + lower, F.lit(1))
+
+
+def _run_spans(run: Column, offset: Column, characters: CharacterClass) -> Column:
+    # Generated keys mix letters with digits, or the two cases; long words and long numbers do not.
+    spans = F.when(run.rlike("[0-9]") & run.rlike("[A-Za-z]"), _random_stretches(run, offset, characters))
+    if characters.mixed_case:
+        window, min_bits = characters.mixed_case
+        stretches = _random_stretches(run, offset, replace(characters, window=window, min_bits=min_bits))
+        spans = F.when(_mixes_cases(run), stretches).otherwise(spans)
+    return F.coalesce(spans, F.array().cast(_SPANS))
+
+
 def _entropy_spans(candidates: Column, characters: CharacterClass) -> Column:
     def in_candidate(candidate: Column) -> Column:
-        runs = _matches(candidate["value"], _run_pattern(characters.alphabet, characters.window))
-        # Generated keys mix letters with digits; long words and long numbers do not.
-        mixed = F.filter(runs, lambda run: run["value"].rlike("[0-9]") & run["value"].rlike("[A-Za-z]"))
+        runs = _matches(candidate["value"], _run_pattern(characters.alphabet, characters.shortest_run))
         offset = candidate["start"]
-        stretches = F.transform(mixed, lambda run: _random_stretches(run["value"], offset + run["start"], characters))
-        return F.flatten(stretches)
+        return F.flatten(F.transform(runs, lambda run: _run_spans(run["value"], offset + run["start"], characters)))
 
     return F.flatten(F.transform(candidates, in_candidate))
 
 
 def _candidates(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:
     alphabet = "".join(sorted({character for characters in classes for character in characters.alphabet}))
-    found = _matches(text, _run_pattern(alphabet, min(characters.window for characters in classes)))
+    found = _matches(text, _run_pattern(alphabet, min(characters.shortest_run for characters in classes)))
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
     return F.filter(found, lambda match: ~match["value"].rlike(allowed)) if allow_list else found
 

@@ -34,12 +34,16 @@ def entropy_spans(text: str) -> list[tuple]:
     spans = []
     for candidate in re.finditer("[A-Za-z0-9+/_-]{20,}", text):
         for characters in [] if re.search("(?i)example", candidate[0]) else secrets.CLASSES:
-            size, covered = characters.window, [" "] * len(candidate[0])
+            covered = [" "] * len(candidate[0])
             for run in re.finditer(f"[{re.escape(characters.alphabet)}]+", candidate[0]):
                 is_mixed = re.search("[0-9]", run[0]) and re.search("[A-Za-z]", run[0])
+                size, min_bits = characters.window, characters.min_bits
+                capitals = [letter.isupper() for letter in run[0] if letter.isalpha()]
+                if characters.mixed_case and capitals and 0.25 <= sum(capitals) / len(capitals) <= 0.75:
+                    is_mixed, (size, min_bits) = True, characters.mixed_case
                 for start in range(run.start(), run.end() - size + 1) if is_mixed else ():
                     shares = [count / size for count in Counter(candidate[0][start : start + size]).values()]
-                    if -sum(share * math.log2(share) for share in shares) >= characters.min_bits:
+                    if -sum(share * math.log2(share) for share in shares) >= min_bits:
                         covered[start : start + size] = "x" * size
             stretches = re.finditer("x+", "".join(covered))
             spans += [(characters.kind, *(candidate.start() + end for end in found.span())) for found in stretches]
@@ -78,6 +82,15 @@ def test_spans_equal_a_plain_scan(spark, sample_dir, tmp_path):
     assert "Exchange" not in physical_plan(secrets.find_secrets(read_corpus_table(spark, sample_dir, "documents")))
 
 
+def test_short_keys_and_keys_without_digits_are_found(spark):
+    # These keys are made up for the test.
+    keys = [*("q7Zk2Lw9Xb4Rt1Vy8Nc3Hs6"[:length] for length in range(20, 24)), "qZkLwXbRtVyNcHsJdPmGfUaE"]
+    harmless = ["q7Zk2Lw9Xb4Rt1Vy8Nc", "getElementsByTagName", "Unternehmensbewertung", "docs/getting-started/index"]
+    found = by_id(secrets.find_secrets(frame(spark, [f"use {text} here" for text in keys + harmless])), "secrets")
+    spans = [[{"kind": "entropy_base64", "start": 4, "end": 4 + len(text)}] for text in keys]
+    assert found == spans + [[]] * len(harmless)
+
+
 def test_the_allow_list_suppresses_only_entropy_spans(spark):
     texts = [
         "q7Zk2Lw9Xb4Rt1Vy8Nc3Hs6Jd5",
