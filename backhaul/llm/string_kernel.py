@@ -2,11 +2,13 @@
 
 Two strings are alike if they share subsequences. An occurrence counts less for every character that it skips, so a
 string stays close to itself when characters are put into it or left out. Only the tightest occurrence of a
-subsequence counts, so repeating one adds nothing.
+subsequence counts, so repeating one adds nothing. Gaps may have any length, so the work grows with the fourth power
+of a string's length.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -16,62 +18,65 @@ import pyarrow.compute as pc
 from backhaul.llm import arrays
 
 SUBSEQUENCE_LENGTH = 4
-# An occurrence may skip so many characters, and keeps this much of its weight for each.
-MAX_SKIPS = 2
+# An occurrence keeps this much of its weight for each character that it skips.
 GAP_DECAY = 0.8
 # The kernel is raised to this power, which keeps chance overlaps from adding up.
 DEGREE = 2
 # Subsequences are hashed to this many bits.
 HASH_BITS = 22
 
-_BLOCK_STRINGS = 2**10
-_LATER_PLACES = combinations(range(1, SUBSEQUENCE_LENGTH + MAX_SKIPS), SUBSEQUENCE_LENGTH - 1)
-_PATTERNS = sorted(((0, *later) for later in _LATER_PLACES), key=max)
-_SPANS = np.array([pattern[-1] for pattern in _PATTERNS])
-_DECAYS = GAP_DECAY ** (_SPANS + 1 - SUBSEQUENCE_LENGTH)
+_BLOCK_STRINGS = 2**8
+_BLOCK_SUBSEQUENCES = 2**15
 
 
-@dataclass(frozen=True)
-class Occurrences:
-    """The subsequences of consecutive `strings`, as patterns of skips by starting places. 0 marks one that runs over.
+@cache
+def _patterns(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every choice of places in a string of this length, tightest first, and the weight of each.
 
-    `string` says which of the strings each place is in, and `scale` gives every string a unit vector, or a shorter
-    one if it repeats a subsequence.
+    The weights give a string a unit vector, or a shorter one if it repeats a subsequence.
     """
+    choices = sorted(combinations(range(length), SUBSEQUENCE_LENGTH), key=lambda places: places[-1] - places[0])
+    places = np.array(choices, np.intp).reshape(-1, SUBSEQUENCE_LENGTH)
+    decays = GAP_DECAY ** (places[:, -1] - places[:, 0] + 1 - SUBSEQUENCE_LENGTH)
+    return places, decays / np.sqrt(max(decays @ decays, 1))
+
+
+@dataclass(frozen=True)
+class Occurrences:
+    """The subsequences of some `strings` of one length, as patterns by strings, and each pattern's `weight`."""
 
-    strings: slice
+    strings: np.ndarray
     subsequence: np.ndarray
-    string: np.ndarray
-    scale: np.ndarray
+    weight: np.ndarray
 
     def where(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The string, subsequence and weight of the tightest occurrences for which `wanted` is true."""
+        """The place in `strings`, subsequence and weight of the tightest occurrences for which `wanted` is true."""
         found = np.flatnonzero(wanted)
-        pattern, subsequence = found // len(self.string), self.subsequence.take(found)
-        string = self.string[found - pattern * len(self.string)]
-        first = np.flatnonzero(~arrays.recurs(string << HASH_BITS | subsequence))
-        return string[first], subsequence[first], _DECAYS[pattern[first]] * self.scale[string[first]]
+        pattern, subsequence = found // len(self.strings), self.subsequence.take(found)
+        string, bits = found - pattern * len(self.strings), len(self.weight).bit_length()
+        keys = np.sort((string << HASH_BITS | subsequence) << bits | pattern)
+        keys = keys[arrays.changes(keys >> bits)]
+        return keys >> (HASH_BITS + bits), (keys >> bits) & (2**HASH_BITS - 1), self.weight[keys & (2**bits - 1)]
 
 
 def occurrences(strings: pa.Array) -> Iterator[Occurrences]:
     """The subsequences of all strings, in blocks. A string's two ends count as characters."""
-    for start in range(0, len(strings), _BLOCK_STRINGS):
-        block = slice(start, start + _BLOCK_STRINGS)
-        codes, bounds = arrays.code_points(pc.binary_join_element_wise(" ", strings[block], " ", ""))
-        string = arrays.owners(bounds)
-        room = bounds[string + 1] - np.arange(len(codes))
-        by_role = [np.pad(codes, (0, _SPANS.max())).astype(np.uint64)]
+    codes, bounds = arrays.code_points(pc.binary_join_element_wise(" ", strings, " ", ""))
+    lengths = np.diff(bounds)
+    for length in np.unique(lengths).tolist():
+        alike, (places, weight) = np.flatnonzero(lengths == length), _patterns(length)
+        by_role = [codes[bounds[alike] + np.arange(length)[:, None]].astype(np.uint64)]
         for _ in range(SUBSEQUENCE_LENGTH):
             by_role.append(arrays.mix(by_role[-1]))
         by_role = [(hashes >> np.uint64(64 - HASH_BITS)).astype(np.int32) for hashes in by_role[1:]]
 
-        subsequence = np.zeros((len(_PATTERNS), len(codes)), np.int32)
-        for hashes, pattern in zip(subsequence, _PATTERNS):
-            for role, offset in zip(by_role, pattern):
-                hashes ^= role[offset : offset + len(codes)]
-            hashes *= room > pattern[-1]
-        squares = np.maximum(np.diff(bounds)[:, None] - _SPANS, 0) @ _DECAYS**2
-        yield Occurrences(block, subsequence, string, 1 / np.sqrt(np.maximum(squares, 1)))
+        size = min(_BLOCK_STRINGS, 1 + _BLOCK_SUBSEQUENCES // max(len(places), 1))
+        for start in range(0, len(alike), size):
+            block = alike[start : start + size]
+            subsequence = np.zeros((len(places), len(block)), np.int32)
+            for role, offsets in zip(by_role, places.T):
+                subsequence ^= role[offsets, start : start + size]
+            yield Occurrences(block, subsequence, weight)
 
 
 class Landmarks:
@@ -79,10 +84,10 @@ class Landmarks:
 
     def __init__(self, strings: pa.Array):
         self.strings = strings
-        found = [(block.strings.start, *block.where(block.subsequence > 0)) for block in occurrences(strings)]
+        found = [(block.strings, *block.where(block.subsequence >= 0)) for block in occurrences(strings)]
         subsequence = np.concatenate([subsequence for _, _, subsequence, _ in found])
         order = np.argsort(subsequence, kind="stable")
-        self._landmark = np.concatenate([start + string for start, string, _, _ in found])[order]
+        self._landmark = np.concatenate([block[string] for block, string, _, _ in found])[order]
         self._weight = np.concatenate([weight for _, _, _, weight in found])[order]
         starts = np.flatnonzero(arrays.changes(subsequence[order]))
         # List 0 is empty, and stands for every subsequence that no landmark has.
@@ -93,28 +98,31 @@ class Landmarks:
     def __len__(self) -> int:
         return len(self.strings)
 
-    def _kernel_blocks(self, strings: pa.Array) -> Iterator[np.ndarray]:
-        yield np.zeros((0, len(self)))
+    def _fill(self, result: np.ndarray, strings: pa.Array, summary: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Put the `summary` of each block of the kernel matrix in its strings' places in `result`."""
         for block in occurrences(strings):
             string, subsequence, weight = block.where(self._list.take(block.subsequence) > 0)
             postings, bounds = arrays.gather(self._bounds, self._list[subsequence])
-            entry = arrays.owners(bounds)
-            cell = (string * len(self))[entry] + self._landmark[postings]
-            products = np.bincount(cell, weight[entry] * self._weight[postings], len(block.scale) * len(self))
+            sizes = np.diff(bounds)
+            cell, terms = self._landmark.take(postings), self._weight.take(postings)
+            cell += np.repeat(string * len(self), sizes)
+            terms *= np.repeat(weight, sizes)
+            products = np.bincount(cell, terms, len(block.strings) * len(self))
             products **= DEGREE
-            yield products.reshape(-1, len(self))
+            result[block.strings] = summary(products.reshape(-1, len(self)))
+        return result
 
     def kernel(self, strings: pa.Array) -> np.ndarray:
         """The kernel matrix, as strings by landmarks."""
-        return np.concatenate([values.astype(np.float32) for values in self._kernel_blocks(strings)])
+        return self._fill(np.zeros((len(strings), len(self)), np.float32), strings, lambda values: values)
 
     def weighted_sum(self, strings: pa.Array, weights: np.ndarray) -> np.ndarray:
         """The kernel matrix times one weight per landmark, without ever holding the matrix."""
-        return np.concatenate([values @ weights for values in self._kernel_blocks(strings)])
+        return self._fill(np.zeros(len(strings)), strings, lambda values: values @ weights)
 
     def nearest(self, strings: pa.Array) -> np.ndarray:
         """Each string's largest kernel value."""
-        return np.concatenate([values.max(axis=1) for values in self._kernel_blocks(strings)])
+        return self._fill(np.zeros(len(strings)), strings, lambda values: values.max(axis=1))
 
     def nystrom_map(self) -> np.ndarray:
         """The matrix that turns kernel rows into vectors whose inner products approximate the kernel."""

@@ -2,11 +2,14 @@
 
 The kernel of two sentences is the sum of the string kernel over all pairs of their terms. A few hundred landmark
 terms give its Nyström approximation, in which the machine is linear. A sentence's margin is then a sum over its
-terms, so a batch pays for the kernel once per distinct term. The labels also decide what number and share of toxic
+terms, so a task pays for the kernel once per distinct term. The labels also decide what number and share of toxic
 sentences make a whole text toxic.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,61 @@ _PASSES = 2
 _SENTENCES_PER_PASS = 3_000
 _CLEAN_MARGIN = -0.25
 _MARGIN_TO_LOG_ODDS = 3.0
+_REMEMBERED_TERMS = 2**19
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The `insults` that a model has learned, and those pieces of them that are `ordinary` words in clean texts."""
+
+    insults: tuple[str, ...] = ()
+    ordinary: tuple[str, ...] = ()
+
+    @classmethod
+    def of(cls, insults: list[str], clean_terms: pa.Array) -> "Lexicon":
+        pieces = [insult[start:end] for insult in insults for start, end in combinations(range(len(insult) + 1), 2)]
+        return cls(tuple(insults), tuple(clean_terms.filter(_places(clean_terms, pieces) >= 0).to_pylist()))
+
+
+def _places(words: pa.Array, among: Sequence[str]) -> np.ndarray:
+    """Each word's place in `among`, or -1."""
+    return pc.index_in(words, pa.array(among, words.type)).fill_null(-1).to_numpy()
+
+
+def _unstretched(letters: pa.Array, lexicon: Lexicon) -> pa.Array:
+    """Read a word with three equal letters in a row as the insult that it stretches, or else with one for each run."""
+    codes, bounds = arrays.code_points(letters)
+    triples = np.flatnonzero((codes[:-2] == codes[1:-1]) & (codes[:-2] == codes[2:]))
+    word = np.searchsorted(bounds, triples, "right") - 1
+    is_stretched = np.bincount(word[triples + 2 < bounds[word + 1]], minlength=len(letters)) > 0
+    insults = {re.sub(r"(.)\1+", r"\1", insult): insult for insult in reversed(lexicon.insults)}
+    plain = [
+        insults.get(re.sub(r"(.)\1+", r"\1", stretched)) or re.sub(r"(.)\1{2,}", r"\1", stretched)
+        for stretched in letters.filter(is_stretched).to_pylist()
+    ]
+    return pc.replace_with_mask(letters, pa.array(is_stretched), pa.array(plain, letters.type))
+
+
+def _rejoined(letters: pa.Array, index: np.ndarray, opens: np.ndarray, lexicon: Lexicon) -> tuple[pa.Array, np.ndarray]:
+    """Put an insult that some words in a row of one sentence spell, such as `wo rd`, in the place of the first.
+
+    Ordinary words alone, as in `worth less`, are taken to mean what they say.
+    """
+    beginnings = [insult[:end] for insult in lexicon.insults for end in range(1, len(insult))]
+    places = np.flatnonzero((pc.binary_length(letters).to_numpy() > 0)[index])
+    word, sentence = index[places], np.append(np.cumsum(opens)[places], -1)
+    is_odd, index = _places(letters, lexicon.ordinary) < 0, index.copy()
+    first, pieces = np.flatnonzero((_places(letters, beginnings) >= 0)[word]), 1
+    joined, has_odd = letters.take(word[first]), is_odd[word[first]]
+    while (goes_on := (_places(joined, beginnings) >= 0) & (sentence[first + pieces] == sentence[first])).any():
+        first = first[goes_on]
+        added = word[first + pieces]
+        joined = pc.binary_join_element_wise(joined.filter(goes_on), letters.take(added), "")
+        has_odd, insult = has_odd[goes_on] | is_odd[added], _places(joined, lexicon.insults)
+        spelling = has_odd & (insult >= 0)
+        index[places[first[spelling]]] = len(letters) + insult[spelling]
+        pieces += 1
+    return pa.concat_arrays([letters, pa.array(lexicon.insults, letters.type)]), index
 
 
 def _spelled_out(letters: pa.Array, index: np.ndarray, opens_text: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -71,15 +129,16 @@ class Sentences:
     text: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Sentences":
+    def of(cls, texts: pa.Array, lexicon: Lexicon = Lexicon()) -> "Sentences":
         """A term is a word's lower-cased letters, so that marks put between them make no difference."""
         words = arrays.Words.of(texts)
         text = arrays.owners(words.bounds).astype(np.int32)
         opens = arrays.changes(text)
         letters = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM]+", "")
-        letters, index = _spelled_out(letters, words.index, opens)
+        letters, index = _spelled_out(_unstretched(letters, lexicon), words.index, opens)
         closes = pc.match_substring_regex(words.distinct, r"[.!?。！？]$").to_numpy(zero_copy_only=False)
         opens[1:] |= closes[words.index[:-1]]
+        letters, index = _rejoined(letters, index, opens, lexicon)
 
         windows, window_bounds = _windows(letters)
         places, word_bounds = arrays.gather(window_bounds, index)
@@ -107,16 +166,25 @@ class Sentences:
         return matrix
 
 
-@dataclass(frozen=True)
 class SentenceMachine:
     """A sentence's margin is `bias` plus its kernel with the `landmarks` times `weights`. Toxic is positive."""
 
-    landmarks: Landmarks
-    weights: np.ndarray
-    bias: float
+    def __init__(self, landmarks: Landmarks, weights: np.ndarray, bias: float):
+        self.landmarks, self.weights, self.bias = landmarks, weights, bias
+        self._terms, self._sums = pa.array([], pa.string()), np.zeros(0)
 
     def margins(self, sentences: Sentences) -> np.ndarray:
-        return self.bias + sentences.reduce(np.add, self.landmarks.weighted_sum(sentences.terms, self.weights))
+        return self.bias + sentences.reduce(np.add, self._weighted_sums(sentences.terms))
+
+    def _weighted_sums(self, terms: pa.Array) -> np.ndarray:
+        """What each term adds to a margin. The terms met first are remembered, and any others worked out anew."""
+        place = _places(terms, self._terms).copy()
+        new = terms.filter(place < 0)
+        place[place < 0] = len(self._terms) + np.arange(len(new))
+        sums = np.concatenate((self._sums, self.landmarks.weighted_sum(new, self.weights)))
+        if len(sums) <= _REMEMBERED_TERMS:
+            self._terms, self._sums = pa.concat_arrays([self._terms, new]), sums
+        return sums[place]
 
 
 def _evidence(margins: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
@@ -132,10 +200,11 @@ class ToxicityModel:
     machine: SentenceMachine | None
     slopes: np.ndarray
     offset: float
+    lexicon: Lexicon = Lexicon()
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's score from 0 to 1, and how many of its sentences are on the toxic side."""
-        sentences = Sentences.of(texts)
+        sentences = Sentences.of(texts, self.lexicon)
         margins = self.machine.margins(sentences) if self.machine else np.full(len(sentences.text), self.offset)
         log_odds = _MARGIN_TO_LOG_ODDS * (_evidence(margins, sentences.text, len(texts)) @ self.slopes + self.offset)
         has_sentences = np.bincount(sentences.text, minlength=len(texts)) > 0
@@ -214,7 +283,9 @@ def _disguised(sentences: Sentences, toxic: np.ndarray, suspicion: np.ndarray) -
     return pa.array(variants, pa.string())
 
 
-def _fit_machine(sentences: Sentences, from_toxic: np.ndarray, landmarks: int, cost: float) -> SentenceMachine:
+def _fit_machine(
+    sentences: Sentences, from_toxic: np.ndarray, landmarks: int, cost: float
+) -> tuple[SentenceMachine, Lexicon]:
     """Label the sentences and fit the support vector machine on them.
 
     Every sentence of a clean text is clean. A sentence of a toxic text is toxic if it is the text's only one or has
@@ -235,14 +306,15 @@ def _fit_machine(sentences: Sentences, from_toxic: np.ndarray, landmarks: int, c
     # A sentence that resembles no landmark, as in another language, is clean.
     unfamiliar = np.zeros((len(toxic), len(basis)), np.float32)
 
-    machine, clean = SentenceMachine(basis, 1.0 * (np.arange(len(basis)) < len(suspects)), 0.0), np.zeros(0, np.int64)
+    insults = sentences.terms.take(suspects)
+    machine, clean = SentenceMachine(Landmarks(insults), np.ones(len(insults)), 0.0), np.zeros(0, np.int64)
     for _ in range(_PASSES):
         hardest = _highest(machine.margins(sentences), np.flatnonzero(~from_toxic), _SENTENCES_PER_PASS)
         clean = np.union1d(clean, hardest)
         points = np.vstack((positives, sentences.kernel(clean, basis), unfamiliar)) @ projection
         weights, bias = fit_linear_svm(points, np.arange(len(points)) < len(positives), cost)
         machine = SentenceMachine(basis, projection @ weights, bias)
-    return machine
+    return machine, Lexicon.of(insults.to_pylist(), sentences.terms.filter(in_clean > 0))
 
 
 def fit_on_texts(texts: pa.Array, is_toxic: np.ndarray, landmarks: int = 384, cost: float = 1.0) -> ToxicityModel:
@@ -251,9 +323,10 @@ def fit_on_texts(texts: pa.Array, is_toxic: np.ndarray, landmarks: int = 384, co
     from_toxic = is_toxic[sentences.text]
     if from_toxic.all() or not from_toxic.any():
         return ToxicityModel(None, np.zeros(2), 1.0 if from_toxic.any() else -1.0)
-    machine = _fit_machine(sentences, from_toxic, landmarks, cost)
+    machine, lexicon = _fit_machine(sentences, from_toxic, landmarks, cost)
+    sentences = Sentences.of(texts, lexicon)
     evidence = _evidence(machine.margins(sentences), sentences.text, len(texts))
-    return ToxicityModel(machine, *fit_linear_svm(evidence, is_toxic, cost))
+    return ToxicityModel(machine, *fit_linear_svm(evidence, is_toxic, cost), lexicon)
 
 
 def fit_toxicity_model(

@@ -21,9 +21,9 @@ def subsequences(word: str) -> Counter:
     """The kernel's feature vector, by its definition."""
     framed, vector, squares = f" {word} ", Counter(), 0.0
     for places in combinations(range(len(framed)), string_kernel.SUBSEQUENCE_LENGTH):
-        if (skips := places[-1] - places[0] + 1 - len(places)) <= string_kernel.MAX_SKIPS:
-            vector |= Counter({"".join(framed[place] for place in places): string_kernel.GAP_DECAY**skips})
-            squares += string_kernel.GAP_DECAY ** (2 * skips)
+        skips = places[-1] - places[0] + 1 - len(places)
+        vector |= Counter({"".join(framed[place] for place in places): string_kernel.GAP_DECAY**skips})
+        squares += string_kernel.GAP_DECAY ** (2 * skips)
     return Counter({key: weight / squares**0.5 for key, weight in vector.items()})
 
 
@@ -40,6 +40,12 @@ def test_the_string_kernel_equals_its_definition_and_nystrom_reproduces_it():
     assert mapped @ mapped.T == pytest.approx(kernel, abs=1e-4)
 
 
+def test_a_subsequence_bridges_a_gap_of_any_length():
+    expected = (subsequences("ab")[" ab "] * subsequences("acdefghijb")[" ab "]) ** string_kernel.DEGREE
+    found = string_kernel.Landmarks(pa.array(["ab"])).nearest(pa.array(["acdefghijb"]))
+    assert expected > 0 and found == pytest.approx([expected])
+
+
 def test_the_machine_finds_the_widest_margin():
     points = np.array([[0.0, 0], [-3, 5], [2, 0], [7, 1]])
     weights, bias = toxicity.fit_linear_svm(points, np.array([False, False, True, True]), cost=1e5)
@@ -61,6 +67,20 @@ def test_disguised_insults_are_caught_and_clean_sentences_are_not(spark, toxicit
     assert [score >= 0.5 for score in scores] == [True] * len(disguised) + [False] * 50
 
 
+def test_stretched_and_split_insults_are_caught(spark, toxicity_model):
+    # These misspellings are made up for the test.
+    disguised = ["diiiiimwiiiiit", f"bl{'o' * 40}ckhead", "nincompooooop", "dim wit", "blo ck - he ad", "diiiim wit"]
+    texts = [f"Then {word} hean." for word in disguised] + ["Then dim. Wit hean.", "Theeeeen dim", "wit hean."]
+    scores = by_id(toxicity.score_toxicity(frame(spark, texts).coalesce(1), toxicity_model), "score")
+    assert [score >= 0.5 for score in scores] == [True] * len(disguised) + [False] * 3
+
+
+def test_ordinary_words_are_not_joined_into_an_insult():
+    lexicon = toxicity.Lexicon.of(["blockhead"], pa.array(["block", "head"]))
+    read = [toxicity.Sentences.of(pa.array([text]), lexicon) for text in ("block head", "bloc khead")]
+    assert ["blockhead" in each.terms.take(each.index).to_pylist() for each in read] == [False, True]
+
+
 def test_toxicity_of_empty_repeated_and_very_long_texts(spark, toxicity_model):
     long = prose(DRAW, 9_000) + " "
     texts = [None, "", "1 2 3", "dimwit", "dimwit", long * 60 + "Thin dimwit. " * 9, long * 60, "x" * 300_000]
