@@ -14,6 +14,9 @@ QUERIES = (
     queries.secret_spans,
     queries.source_mix,
     queries.near_duplicates,
+    queries.benchmark_overlap,
+    queries.document_manifest,
+    queries.shared_openings,
 )
 
 if __name__ == "__main__":

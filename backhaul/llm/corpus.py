@@ -8,7 +8,7 @@ from backhaul.sources.tables import spread, table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `documents`, `labels`, `embeddings` or `pages` with all the columns that it has."""
+    """Read a corpus table, such as `documents` or `benchmark`, with all the columns that it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

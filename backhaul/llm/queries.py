@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 from backhaul.llm import (
     bpe,
     curriculum,
+    decontamination,
     exact_dedup,
     language,
+    merkle,
     near_dedup,
     neighbours,
+    prefix_trie,
     quality,
     secrets,
     toxicity,
     urls,
 )
 from backhaul.llm.corpus import in_fold, ramped_schedules, read_corpus_table, read_documents
-from backhaul.scratch import checkpoint
+from backhaul.scratch import checkpoint, output_folder
+
+DOCUMENT_CONTENT = ("doc_id", "source", "lang", "n_chars", "text")
 
 URL_RULES = (
     urls.Rule("block", "net", "/"),
@@ -136,3 +141,29 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of texts linked by a Jaccard similarity of 0.75 over five-word shingles."""
     return near_dedup.find_near_copies(read_documents(spark, data_dir))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat ten in a row of a benchmark item, from which items, and where."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(read_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.array_join(F.transform("passages", lambda span: F.concat_ws(":", span.start, span.end)), ",").alias("spans"),
+    )
+
+
+def document_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the Merkle manifest of the documents, with a tree per source, and give each document's proof."""
+    folder = f"{output_folder(spark, out_dir)}/manifest"
+    merkle.build_manifest(read_documents(spark, data_dir), DOCUMENT_CONTENT).save(folder)
+    return merkle.prove(merkle.Manifest.load(spark, folder))
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, how many share it, and the words that caching it would save."""
+    return prefix_trie.build_trie(read_corpus_table(spark, data_dir, "conversations")).nodes

@@ -13,6 +13,8 @@ SCHEMAS = {
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string()}),
+    "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
+    "conversations": pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}),
 }
 
 # Names that the operators use for their results and for their working columns.
@@ -51,7 +53,7 @@ def by_id(result, *columns: str, key: str = "doc_id") -> list:
 
 
 def write_corpus(folder, extra_columns=(), **tables: list[tuple]) -> str:
-    """Write the four corpus tables. Columns that a row leaves out are null, and tables left out are empty."""
+    """Write the corpus tables. Columns that a row leaves out are null, and tables left out are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in tables.get(name, [])], schema)

@@ -26,6 +26,8 @@ TABLES = {
     "labels": [*((key, int(key < 60), int(key >= 60)) for key in range(90)), (0, 1, 0), (None, 1, 1), (91, None, None)],
     "embeddings": [(0, [1.0, 0.5]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [0.5, 0.5]), (None, [1.0]), (20, None)],
     "pages": [(0, "http://a.net/x"), (0, "http://a.net/x"), (None, None)],
+    "benchmark": [(0, GOOD[0][1]), (0, GOOD[0][1]), (None, "buy"), (1, None)],
+    "conversations": [(0, 0, "user", "Hi"), (0, 0, "user", "Hi"), (1, None, None, None), (None, 0, "user", "Hi")],
 }
 ROW_COUNTS = {
     queries.document_languages: len(DOCUMENTS),
@@ -38,6 +40,9 @@ ROW_COUNTS = {
     queries.secret_spans: len(DOCUMENTS),
     queries.source_mix: len(DOCUMENTS),
     queries.near_duplicates: len(DOCUMENTS),
+    queries.benchmark_overlap: len(DOCUMENTS),
+    queries.document_manifest: len(DOCUMENTS),
+    queries.shared_openings: 4,
 }
 
 
