@@ -42,8 +42,8 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
-            option = _option(parameter.annotation)
-            default = f"default: {parameter.default}".replace("%", "%%")
+            option = _option(parameter.annotation) | {"required": parameter.default is parameter.empty}
+            default = None if option["required"] else f"default: {parameter.default}".replace("%", "%%")
             parser.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, help=default, **option)
 
 

@@ -94,6 +94,15 @@ def with_parsed(rows: DataFrame, name: str, text: Column) -> DataFrame:
     return with_computed(rows, name, _parse_in_jvm(text)).withColumn(name, F.coalesce(name, second_opinion(rejected)))
 
 
+def may_not_round_trip(text: Column, value: Column) -> Column:
+    """True at least where `to_json` of a text's variant from `with_parsed` would not give the text's values back.
+
+    The variant may lack the deepest levels, and a number beyond the range of doubles comes back as a string.
+    """
+    is_deep = (F.regexp_count(text, F.lit(r"[\[{]")) > _TYPED_DEPTH) & _parse_in_jvm(text).isNull()
+    return is_deep | (text.rlike(r"\d(?:[eE]\+?\d{3}|\d{200})") & F.to_json(value).contains('Infinity"'))
+
+
 def is_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "struct<>").isNotNull()
 

@@ -4,6 +4,11 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
 BLOCK_BYTES = 2**20
 BATCH_BYTES = 32 * 2**20
 BATCH_ROWS = 10_000
@@ -22,6 +27,18 @@ def in_bounded_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
         yield batch
 
 
+def flat_map(rows: DataFrame, expand: Callable[[pa.RecordBatch], Iterable[tuple]], schema: str) -> DataFrame:
+    """The tuples, in the columns of `schema`, that `expand` gives for each Arrow batch of `rows`."""
+    columns = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(columns)
+
+    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in in_bounded_batches(row for batch in batches for row in expand(batch)):
+            yield pa.record_batch(list(zip(*found)), schema=arrow_schema)
+
+    return rows.mapInArrow(expand_batches, columns)
+
+
 def all_or_nothing[Piece](read: Callable[[], Iterator[Piece]], held: int) -> Iterable[Piece]:
     """The pieces of `read()`, or its error before any piece. More than `held` pieces are read twice, not held."""
     pieces = read()

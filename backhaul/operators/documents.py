@@ -12,7 +12,16 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from backhaul.functions import json_text, json_values
 from backhaul.functions.labels import all_true, first_true
@@ -152,13 +161,18 @@ def insert(
 
 
 def narrow_schema(schema: StructType, paths: Sequence[str]) -> StructType:
-    """The part of `schema` that the dotted `paths` ask for, in the same shape. Arrays are looked through."""
+    """The part of `schema` that the dotted `paths` ask for, in the same shape.
+
+    Arrays are looked through. A variant has no declared parts, so a path into one asks for all of it.
+    """
     return _narrowed(schema, [path.split(".") for path in paths], 0)
 
 
 def _narrowed(declared: DataType, paths: list[list[str]], depth: int) -> DataType:
     if isinstance(declared, ArrayType):
         return ArrayType(_narrowed(declared.elementType, paths, depth))
+    if isinstance(declared, VariantType):
+        return declared
     below: dict[str, list] = {}
     for path in (path for path in paths if len(path) > depth):
         if not isinstance(declared, StructType) or path[depth] not in declared.names:

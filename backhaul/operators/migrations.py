@@ -1,12 +1,16 @@
-"""Compare a stored table with a newly declared schema, and rewrite its rows to fit."""
+"""Compare a stored table with a newly declared schema, and rewrite its rows to fit.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+Fields are matched by name at every depth, through structs, arrays and the values of maps. A plain cast would match
+a struct's fields by position. A field is named by its dotted path in the declared schema, such as `students.age`.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StringType, StructType, VarcharType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, MapType, StringType, StructType, VarcharType
 
 from backhaul.operators.constraints import any_of
 
@@ -17,6 +21,7 @@ _WIDENINGS = (
     ("float", "double"),
     ("date", "timestamp_ntz"),
 )
+_CONTAINERS = (StructType, ArrayType, MapType)
 
 
 class DeclaredColumn(NamedTuple):
@@ -27,17 +32,10 @@ class DeclaredColumn(NamedTuple):
     renamed_from: str | None = None
     default: object = None
 
-    @property
-    def data_type(self) -> DataType:
-        return DataType.fromDDL(self.sql_type)
-
-    def source(self, stored: StructType) -> str | None:
-        return next((name for name in (self.renamed_from, self.name) if name in stored.names), None)
-
 
 @dataclass(frozen=True)
 class Change:
-    """One difference between the schemas: 'add', 'drop', 'rename', 'widen' or 'narrow'."""
+    """One difference between the schemas: 'add', 'drop', 'rename', 'reorder', 'widen' or 'narrow'."""
 
     kind: str
     column: str
@@ -56,21 +54,115 @@ def widens(old: DataType, new: DataType) -> bool:
     return before == after or any(before in line and after in line[line.index(before) :] for line in _WIDENINGS)
 
 
-def schema_changes(stored: StructType, declared: Sequence[DeclaredColumn]) -> list[Change]:
-    """What has to change to get from the stored schema to the declared one."""
-    changes = []
-    for column in declared:
-        source, wanted = column.source(stored), column.data_type
-        if source is None:
-            changes.append(Change("add", column.name, wanted.simpleString()))
-            continue
-        if source != column.name:
-            changes.append(Change("rename", column.name, f"from {source}"))
-        if (present := stored[source].dataType) != wanted:
-            kind = "widen" if widens(present, wanted) or wanted == StringType() else "narrow"
-            changes.append(Change(kind, column.name, f"{present.simpleString()} to {wanted.simpleString()}"))
-    used = {column.source(stored) for column in declared}
-    return changes + [Change("drop", name) for name in stored.names if name not in used]
+class _Rewrite(NamedTuple):
+    """The `changes` at and below a field, how to `convert` a stored value, and whether that `loses` any of it."""
+
+    changes: list[Change]
+    convert: Callable[[Column], Column] = lambda value: value
+    loses: Callable[[Column], Column] = lambda value: F.lit(False)
+
+
+@dataclass(frozen=True)
+class Migration:
+    """A declared `schema`. By path, `renames` gives the stored names of fields, and `defaults` fills the new ones."""
+
+    schema: StructType
+    renames: Mapping[str, str] = field(default_factory=dict)
+    defaults: Mapping[str, object] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := {*self.renames, *self.defaults} - set(_paths(self.schema)):
+            raise ValueError(f"The declared schema has no field {', '.join(sorted(unknown))}")
+
+    @classmethod
+    def of_columns(cls, columns: Sequence[DeclaredColumn]) -> "Migration":
+        return cls(
+            StructType.fromDDL(", ".join(f"`{column.name}` {column.sql_type}" for column in columns)),
+            {column.name: column.renamed_from for column in columns if column.renamed_from},
+            {column.name: column.default for column in columns},
+        )
+
+    def changes(self, stored: StructType) -> list[Change]:
+        """What has to change to get from the stored schema to the declared one."""
+        return self._rewrite(stored, self.schema, "").changes
+
+    def apply(self, rows: DataFrame, allow_lossy: bool = False) -> DataFrame:
+        """Rewrite `rows` to the declared schema in one projection, adding `lossy`: whether the row lost anything.
+
+        Text that is too long is cut, and other values that don't fit become null. Null structs stay null, and arrays
+        keep their length and order. Changes that could lose data are refused unless allowed.
+        """
+        rewrite = self._rewrite(rows.schema, self.schema, "")
+        if (risky := [change for change in rewrite.changes if change.lossy]) and not allow_lossy:
+            raise ValueError("Lossy changes are not allowed: " + ", ".join(f"{c.kind} {c.column}" for c in risky))
+        row = F.col("row")
+        lossy = rewrite.loses(row).eqNullSafe(True).alias("lossy")
+        migrated = rows.select(F.struct("*").alias("row")).select(rewrite.convert(row).alias("migrated"), lossy)
+        return migrated.select("migrated.*", "lossy")
+
+    def _rewrite(self, stored: DataType, wanted: DataType, path: str) -> _Rewrite:
+        match stored, wanted:
+            case StructType(), StructType():
+                rewrite = self._rewrite_fields(stored, wanted, path)
+            case ArrayType(), ArrayType():
+                changes, convert, loses = self._rewrite(stored.elementType, wanted.elementType, path)
+                rewrite = _Rewrite(changes, lambda value: F.transform(value, convert), lambda value: F.exists(value, loses))
+            case MapType(), MapType() if widens(stored.keyType, wanted.keyType):
+                rewrite = self._rewrite_entries(stored, wanted, path)
+            case _:
+                rewrite = _rewrite_whole(stored, wanted, path)
+        return rewrite if rewrite.changes else _Rewrite([])
+
+    def _rewrite_entries(self, stored: MapType, wanted: MapType, path: str) -> _Rewrite:
+        keys = _rewrite_whole(stored.keyType, wanted.keyType, path)
+        values = self._rewrite(stored.valueType, wanted.valueType, path)
+
+        def convert(entries: Column) -> Column:
+            converted = F.transform_values(entries, lambda _, value: values.convert(value))
+            return F.transform_keys(converted, lambda key, _: keys.convert(key))
+
+        return _Rewrite(keys.changes + values.changes, convert, lambda value: F.exists(F.map_values(value), values.loses))
+
+    def _rewrite_fields(self, stored: StructType, wanted: StructType, path: str) -> _Rewrite:
+        prefix = f"{path}." if path else ""
+        renamed = {name: old for name in wanted.names if (old := self.renames.get(prefix + name)) in stored.names}
+        sources = {name: name for name in stored.names if name not in renamed.values()} | renamed
+        changes, kept = [], {}
+        for member in wanted:
+            source, member_path = sources.get(member.name), prefix + member.name
+            if source is None:
+                changes.append(Change("add", member_path, member.dataType.simpleString()))
+                continue
+            if source != member.name:
+                changes.append(Change("rename", member_path, f"from {source}"))
+            kept[member.name] = self._rewrite(stored[source].dataType, member.dataType, member_path)
+            changes += kept[member.name].changes
+        used = [sources[name] for name in kept]
+        if used != sorted(used, key=stored.names.index):
+            changes.append(Change("reorder", path, ", ".join(wanted.names)))
+        dropped = [name for name in stored.names if name not in used]
+
+        def convert(value: Column) -> Column:
+            members = {name: rewrite.convert(value[sources[name]]) for name, rewrite in kept.items()}
+            for added in (member for member in wanted if member.name not in kept):
+                members[added.name] = _converted(F.lit(self.defaults.get(prefix + added.name)), added.dataType)
+            return F.when(value.isNotNull(), F.struct(*(members[name].alias(name) for name in wanted.names)))
+
+        def loses(value: Column) -> Column:
+            within = [rewrite.loses(value[sources[name]]) for name, rewrite in kept.items()]
+            return any_of([*within, *(value[name].isNotNull() for name in dropped)])
+
+        return _Rewrite(changes + [Change("drop", prefix + name) for name in dropped], convert, loses)
+
+
+def _paths(declared: DataType, prefix: str = "") -> Iterator[str]:
+    match declared:
+        case ArrayType(elementType=inner) | MapType(valueType=inner):
+            yield from _paths(inner, prefix)
+        case StructType():
+            for member in declared:
+                yield prefix + member.name
+                yield from _paths(member.dataType, f"{prefix}{member.name}.")
 
 
 def _converted(value: Column, wanted: DataType) -> Column:
@@ -79,22 +171,18 @@ def _converted(value: Column, wanted: DataType) -> Column:
     return value.try_cast(wanted)
 
 
-def migrate(rows: DataFrame, declared: Sequence[DeclaredColumn], allow_lossy: bool = False) -> DataFrame:
-    """Rewrite `rows` to the declared schema, adding `lossy`: whether the row lost anything.
-
-    Text that is too long is cut and other values that don't fit become null. Changes that could lose data are
-    refused unless allowed.
-    """
-    stored = rows.schema
-    risky = {change.column: change for change in schema_changes(stored, declared) if change.lossy}
-    if risky and not allow_lossy:
-        raise ValueError("Lossy changes are not allowed: " + ", ".join(f"{c.kind} {c.column}" for c in risky.values()))
-
-    values, losses = [], [F.col(name).isNotNull() for name, change in risky.items() if change.kind == "drop"]
-    for column in declared:
-        source = column.source(stored)
-        value = _converted(F.col(source) if source else F.lit(column.default), column.data_type)
-        values.append(value.alias(column.name))
-        if source and column.name in risky:
-            losses.append(~value.try_cast(stored[source].dataType).eqNullSafe(F.col(source)))
-    return rows.select(*values, any_of(losses).alias("lossy"))
+def _rewrite_whole(stored: DataType, wanted: DataType, path: str) -> _Rewrite:
+    """A change of a scalar's type, or of a value's shape. A container fits a string as JSON, and nothing else."""
+    if stored == wanted:
+        return _Rewrite([])
+    is_safe = widens(stored, wanted) or wanted == StringType()
+    changes = [Change("widen" if is_safe else "narrow", path, f"{stored.simpleString()} to {wanted.simpleString()}")]
+    if is_safe:
+        return _Rewrite(changes, lambda value: F.to_json(value) if isinstance(stored, _CONTAINERS) else value.cast(wanted))
+    if isinstance(stored, _CONTAINERS) or isinstance(wanted, _CONTAINERS):
+        return _Rewrite(changes, lambda value: _converted(F.lit(None), wanted), lambda value: value.isNotNull())
+    return _Rewrite(
+        changes,
+        lambda value: _converted(value, wanted),
+        lambda value: ~_converted(value, wanted).try_cast(stored).eqNullSafe(value),
+    )

@@ -2,7 +2,6 @@
 
 import hashlib
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +10,13 @@ from pyspark.sql.types import StructType
 from backhaul.functions.times import year_month
 from backhaul.operators.constraints import orphans, repeated, screen, violation_report
 from backhaul.operators.joins import union_all
-from backhaul.operators.migrations import DeclaredColumn, migrate, schema_changes
+from backhaul.operators.migrations import DeclaredColumn, Migration
 from backhaul.plans import command, job
 from backhaul.plans.shop.model import NAME_LENGTH, SHOP, queued, read_shop
 from backhaul.scratch import checkpoint, output_folder
 from backhaul.sources import catalog, outputs
 from backhaul.sources.databases import live_folder, mark_dropped
+from backhaul.sources.stored import MigratedTable
 from backhaul.sources.tables import SCHEMAS, read_checked_table, read_table, table_path
 
 TITLED_ITEMS = (
@@ -143,15 +143,8 @@ def export_table_snapshot(
     return outputs.publish(rows, f"{output_folder(spark, out_dir)}/{table}", [month_column] if date_column else [])
 
 
-def _applied_migrations(spark: SparkSession, out_dir: str) -> list[dict]:
-    """The migration record: oldest first, each entry with its name, changes and the table it produced."""
-    return outputs.last_report(spark, out_dir).get("migrations", [])
-
-
-def _items_after(spark: SparkSession, data_dir: str, applied: Sequence[dict]) -> DataFrame:
-    if applied:
-        return outputs.read_version(spark, applied[-1]["table"])
-    return spark.read.parquet(table_path(data_dir, "shop_order_items"))
+def _order_items(spark: SparkSession, data_dir: str, out_dir: str) -> MigratedTable:
+    return MigratedTable(spark, table_path(data_dir, "shop_order_items"), out_dir, "shop_order_items")
 
 
 @job
@@ -172,28 +165,11 @@ def migrate_order_items(
     """
     if allow_lossy is None:
         allow_lossy = declared is TITLED_ITEMS
-    out_dir = output_folder(spark, out_dir)
-    applied = _applied_migrations(spark, out_dir)
-    items = _items_after(spark, data_dir, applied)
-    if any(entry["name"] == name for entry in applied):
-        return items
-    declared = [DeclaredColumn(*column) for column in declared]
-    items, table = items.drop("lossy"), f"{out_dir}/shop_order_items"
-    migrated = outputs.publish(migrate(items, declared, allow_lossy), table)
-    entry = {
-        "name": name,
-        "changes": [asdict(change) for change in schema_changes(items.schema, declared)],
-        "table": outputs.current_version(spark, table),
-    }
-    outputs.report(spark, out_dir, migrations=[*applied, entry])
-    return migrated
+    migration = Migration.of_columns([DeclaredColumn(*column) for column in declared])
+    return _order_items(spark, data_dir, output_folder(spark, out_dir)).migrate(name, migration, allow_lossy)
 
 
 @command
 def revert_order_items(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Take the latest migration off the record, which makes the table before it current again."""
-    applied = _applied_migrations(spark, out_dir)
-    if not applied:
-        raise ValueError(f"No migration is on record at {out_dir}")
-    outputs.report(spark, out_dir, migrations=applied[:-1])
-    return _items_after(spark, data_dir, applied[:-1])
+    return _order_items(spark, data_dir, out_dir).revert()

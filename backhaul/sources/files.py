@@ -15,11 +15,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from backhaul.functions import paths
-from backhaul.functions.pieces import in_bounded_batches
+from backhaul.functions.pieces import flat_map, in_bounded_batches
 from backhaul.operators.joins import union_all
 from backhaul.operators.ordered import number_rows
 from backhaul.scratch import checkpoint
@@ -142,8 +140,6 @@ def scan_files(
     A folder's file is opened where it lies, so it may be of any size.
     """
     location = real_location(spark, data_dir) if folder else None
-    columns = StructType.fromDDL(f"file_id long, {schema}")
-    arrow_schema = to_arrow_schema(columns)
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         source = location and Folder(location)
@@ -151,12 +147,8 @@ def scan_files(
             with source.open(path) if source else io.BytesIO(batch["content"][index].as_py()) as file:
                 yield from ((file_id, *row) for row in scan(file_id, path, file))
 
-    def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_bounded_batches(row for batch in batches for row in rows_of(batch)):
-            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
-
-    files = read_files(spark, data_dir, folder, endings)
-    return files.select("file_id", "file_path", *([] if folder else ["content"])).mapInArrow(scan_batches, columns)
+    files = read_files(spark, data_dir, folder, endings).select("file_id", "file_path", *([] if folder else ["content"]))
+    return flat_map(files, rows_of, f"file_id long, {schema}")
 
 
 def save_files(rows: DataFrame, root: str, path_column: str) -> DataFrame:

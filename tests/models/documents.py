@@ -169,7 +169,30 @@ def insert_documents(data_dir):
         yield rows[-1]["doc_id"] + number, row["doc_id"], ",".join(sorted(added)), text, name
 
 
+def _values(value, pointer="", field=()):
+    yield pointer, field, value
+    for key, member in value.items() if isinstance(value, dict) else enumerate(typed(value, list) or ()):
+        step = str(key).replace("~", "~0").replace("/", "~1")
+        yield from _values(member, f"{pointer}/{step}", (*field, typed(key, str)))
+
+
+def load_inferred_documents(data_dir):
+    names = {dict: "struct", list: "array", str: "string", bool: "boolean", int: "bigint", float: "double"}
+    values = [(doc_id, *found) for doc_id, doc in _documents(data_dir).items() for found in _values(doc)]
+    types = {}
+    for _, _, field, value in (found for found in values if found[3] is not None):
+        name = "double" if typed(value, int) and not -(2**63) <= value < 2**63 else names[type(value)]
+        both = {name, types.get(field, name)}
+        types[field] = name if len(both) == 1 else "double" if both == {"bigint", "double"} else "mixed"
+    for doc_id, pointer, field, value in values:
+        if typed(value, str, bool, int, float) is not None:
+            lineage = [types[field[:depth]] for depth in range(len(field) + 1)]
+            field_type = "mixed" if "mixed" in lineage else lineage[-1]
+            yield doc_id, pointer, field_type, typed(value, str), _number(value), typed(value, bool)
+
+
 MODELS = (
+    load_inferred_documents,
     insert_documents,
     export_order_json,
     load_person_documents,
