@@ -87,10 +87,15 @@ def _lines(blocks: DataFrame) -> DataFrame:
 
 
 def parse_log_blocks(blocks: DataFrame) -> DataFrame:
-    """One typed request per line of `log_blocks`. Where that fails, `reason` says why and `line` is kept."""
+    """The `parse_lines` of all lines of `log_blocks`."""
+    return parse_lines(_lines(blocks), "undecodable_file")
+
+
+def parse_lines(lines: DataFrame, null_reason: str) -> DataFrame:
+    """Turn each `line` into a typed request. Where that fails, `reason` says why and `line` is kept."""
     # One match per line: its groups are joined with line feeds, which no line holds, and split again.
     joined = F.regexp_replace("line", _LINE, "\n".join(f"${number}" for number in range(1, len(_GROUPS) + 1)))
-    rows = with_computed(_lines(blocks), "groups", F.split(joined, "\n"))
+    rows = with_computed(lines, "groups", F.split(joined, "\n"))
     group = {name: F.get("groups", index) for index, name in enumerate(_GROUPS)}
 
     year, day, hour, minute, second, zone = (
@@ -105,14 +110,13 @@ def parse_log_blocks(blocks: DataFrame) -> DataFrame:
         return F.when(valid & (group[name] != "-"), group[name])
 
     return rows.select(
-        "file_id",
-        "line_no",
+        *lines.drop("line").columns,
         valid.alias("valid"),
         "ts",
         *(given(name).alias(name) for name in ("remote_addr", "remote_user", "http_method", "url")),
         given("status").cast("int").alias("status"),
         given("bytes_sent").cast("long").alias("bytes_sent"),
         *(F.regexp_replace(given(name), r"(?s)\\(.)", "$1").alias(name) for name in ("referer", "user_agent")),
-        first_true({"undecodable_file": F.col("line").isNull(), "invalid_line": ~valid}).alias("reason"),
+        first_true({null_reason: F.col("line").isNull(), "invalid_line": ~valid}).alias("reason"),
         F.when(~valid, F.col("line")).alias("line"),
     )

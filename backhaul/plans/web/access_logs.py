@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.operators.access_logs import LOG_BLOCKS, LOG_ENDINGS, log_blocks, parse_log_blocks
-from backhaul.plans import job
+from backhaul.operators.access_logs import LOG_BLOCKS, LOG_ENDINGS, log_blocks, parse_lines, parse_log_blocks
+from backhaul.plans import command, job
 from backhaul.scratch import output_folder
 from backhaul.sources.files import scan_files
+from backhaul.sources.lines import RANGE_BYTES, read_numbered_lines
 from backhaul.sources.outputs import accepted, publish, publish_screened
 from backhaul.sources.tables import gather, read_table, stream_table
 from backhaul.streaming import rotation
@@ -44,8 +45,39 @@ def load_access_logs(
     out_dir = output_folder(spark, out_dir)
     blocks = scan_files(spark, data_dir, folder, LOG_ENDINGS, log_blocks, LOG_BLOCKS)
     parsed = parse_log_blocks(blocks).withColumn("day", F.col("ts").cast("date"))
-    lines = publish_screened(gather(parsed, "day"), f"{out_dir}/requests", "reason", ["day"])
+    lines = _publish_requests(gather(parsed, "day"), out_dir)
+    return lines.where("line_no IS NOT NULL").drop("reason", "line", "day", "verdict")
+
+
+def _publish_requests(parsed: DataFrame, out_dir: str) -> DataFrame:
+    lines = publish_screened(parsed, f"{out_dir}/requests", "reason", ["day"])
     total_bytes = F.coalesce(F.sum(F.col("bytes_sent").cast("decimal(28,0)")), F.lit(0))
     daily = accepted(lines).groupBy("day").agg(F.count("*").alias("requests"), total_bytes.alias("bytes_sent"))
     publish(daily, f"{out_dir}/daily_traffic")
-    return lines.where("line_no IS NOT NULL").drop("reason", "line", "day", "verdict")
+    return lines
+
+
+@command
+def load_plain_logs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """Parse one plain access log of any size, or all `.log` files under a folder, with many tasks to a file.
+
+    Writes the requests, each with its log's name, line number and byte position, and daily totals. Other lines are
+    set aside with their position and bytes, so one bad byte costs one line. A rerun replaces both tables. Returns every
+    non-empty line with its position; its text is null unless it is valid UTF-8.
+    """
+    lines = read_numbered_lines(spark, data_dir, ".log", range_bytes).where("length(content) > 0")
+    lines = lines.selectExpr(
+        "substring(file_path, 2) AS log_name",
+        "line_no",
+        "byte_offset",
+        "bigint(length(content)) AS line_bytes",
+        "try_validate_utf8(string(content)) AS line",
+        "content",
+    )
+    parsed = parse_lines(lines, "undecodable_line").withColumns(
+        {"content": F.when(~F.col("valid"), F.col("content")), "day": F.col("ts").cast("date")}
+    )
+    _publish_requests(parsed, output_folder(spark, out_dir))
+    return lines.drop("content")

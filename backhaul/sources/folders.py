@@ -23,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files under a folder."""
     system, location = _locate(spark, path)

@@ -275,6 +275,12 @@ def transitive_dependencies(data_dir):
     return [(name, other, depth) for name in needs for other, depth in distances(needs, {name}).items() if depth]
 
 
+def numbered_lines(content: bytes):
+    """Each line's number, byte offset, and bytes without its ending."""
+    for line_no, line in enumerate(re.finditer(rb"([^\n]*?)\r?\n|([^\n]+)\Z", content), 1):
+        yield line_no, line.start(), line[1] or line[2] or b""
+
+
 MODELS = (
     file_inventory,
     dedupe_paths,
