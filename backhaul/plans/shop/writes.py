@@ -10,15 +10,19 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from backhaul.functions.labels import first_true
 from backhaul.operators import changes, shop_replay
 from backhaul.operators.joins import flag_matches, union_all
-from backhaul.plans import job
+from backhaul.plans import command, job
 from backhaul.plans.shop.model import SHOP, name_fault, queued
-from backhaul.scratch import output_folder
+from backhaul.scratch import materialize, output_folder
+from backhaul.sources.appends import AppendOnlyTable
 from backhaul.sources.jdbc import write_jdbc
-from backhaul.sources.outputs import accepted, publish, publish_all, publish_screened, report
-from backhaul.sources.tables import read_checked_table, read_table, stream_table
+from backhaul.sources.outputs import accepted, last_report, publish, publish_all, publish_screened, report
+from backhaul.sources.stored import read_stored
+from backhaul.sources.tables import SCHEMAS, read_checked_table, read_table, stream_table
 from backhaul.streaming.queues import BATCH_LIMIT, consume_limited
 from backhaul.streaming.runner import MAX_FILES
 from backhaul.streaming.tables import Journal, KeyedTable
@@ -48,6 +52,40 @@ def insert_customers(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return table.select("id", "name", "source_seq")
 
 
+@command
+def append_orders(
+    spark: SparkSession, data_dir: str, out_dir: str, *, batch: str | DataFrame, batch_no: int | None = None
+) -> DataFrame:
+    """Insert one batch of new orders into the table `<out_dir>/shop_orders`, without rewriting a stored row.
+
+    `batch` is a table, or the location of one, of queued writes, whose order saves without an id count. The table
+    starts as a copy of the shop's orders. Requests that are in it already are skipped, so batches may overlap and a
+    stopped run may be repeated. The others get the next ids in request order, unless they lack a field or a known
+    customer; those go to `<out_dir>/quarantine`. By default `batch_no` follows that of the last finished run. Returns
+    the whole table, with each new row's `batch_no` and `source_seq`.
+    """
+    batch = read_stored(spark, batch) if isinstance(batch, str) else batch
+    batch_no = last_report(spark, out_dir).get("batch_no", 0) + 1 if batch_no is None else batch_no
+    schema = StructType.fromDDL(f"{SCHEMAS['shop_orders']}, batch_no int, source_seq bigint")
+    orders = AppendOnlyTable(spark, f"{out_dir}/shop_orders", schema, "source_seq")
+    if not orders.exists():
+        orders.append(read_table(spark, data_dir, "shop_orders"))
+
+    fields = ("customer_id", "order_date", "total_amount")
+    requests = batch.where("op = 'save_order' AND order_id IS NULL").selectExpr("seq AS source_seq", *fields)
+    customers = read_table(spark, data_dir, "shop_customers").selectExpr("id AS customer_id")
+    faults = {f"missing_{name}": F.col(name).isNull() for name in fields} | {"unknown_customer": ~F.col("known")}
+    screened = flag_matches(orders.unseen(requests), customers, "known")
+    screened = materialize(screened.withColumns({"batch_no": F.lit(batch_no), "reason": first_true(faults)}).drop("known"))
+
+    quarantine = AppendOnlyTable(spark, f"{out_dir}/quarantine", screened.schema, "source_seq")
+    quarantine.append(quarantine.unseen(screened.where("reason IS NOT NULL")))
+    orders.insert(screened.where("reason IS NULL"), "id")
+    inserted, last_id = orders.read().where(F.col("batch_no") == batch_no).selectExpr("count(*)", "max(id)").first()
+    report(spark, out_dir, batch_no=batch_no, inserted=inserted, last_insert_id=last_id)
+    return orders.read()
+
+
 @job
 def upsert_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the queued order saves, updating known ids and inserting the rest.
