@@ -104,6 +104,16 @@ def row_count() -> Running:
     return total(F.lit(1))
 
 
+def group_size() -> Running:
+    """The number of rows in the whole group."""
+    return Running(
+        within=lambda window: F.count("*").over(_whole(window)),
+        summary=lambda place: F.count("*"),
+        across=lambda summary, slices: F.sum(summary).over(_whole(slices)),
+        merge=lambda own, carried: F.coalesce(carried, own),
+    )
+
+
 def smallest(value: Column) -> Running:
     """The minimum from the group's first row through this one."""
     return _cumulative(value, F.min, F.least)

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backhaul.functions.shares import weighted_choice
 from backhaul.operators.joins import latest_per_key
 
 # A sketch of 2**14 registers has a standard error below 1%.
@@ -53,6 +54,14 @@ def response_sizes(requests: DataFrame) -> DataFrame:
     return days.selectExpr("day", "responses", "sizes[0] AS p50", "sizes[1] AS p95", "sizes[2] AS p99")
 
 
+def _tagged_clients(requests: DataFrame) -> DataFrame:
+    """Each `client_id` with its latest `version_tag`, if it ever had one."""
+    seen = requests.where("client_id IS NOT NULL").selectExpr(
+        "client_id", "version_tag", "IF(version_tag IS NULL, NULL, request_id) AS tagged_at"
+    )
+    return latest_per_key(seen, ["client_id"], "tagged_at")
+
+
 def assign_versions(requests: DataFrame, stages: Sequence[int], old: str, new: str) -> DataFrame:
     """Each client's version at each stage, given as the percentage of untagged clients that get the new one.
 
@@ -61,12 +70,7 @@ def assign_versions(requests: DataFrame, stages: Sequence[int], old: str, new: s
     """
     if not all(0 <= percent <= 100 for percent in stages):
         raise ValueError("Stages are percentages from 0 to 100")
-    seen = requests.where("client_id IS NOT NULL").selectExpr(
-        "client_id", "version_tag", "IF(version_tag IS NULL, NULL, request_id) AS tagged_at"
-    )
-    staged = latest_per_key(seen, ["client_id"], "tagged_at").withColumn(
-        "stage_percent", F.explode(F.lit(list(stages)))
-    )
+    staged = _tagged_clients(requests).withColumn("stage_percent", F.explode(F.lit(list(stages))))
     by_hash = F.when(F.pmod(F.xxhash64("client_id"), F.lit(100)) < F.col("stage_percent"), new).otherwise(old)
     return staged.select(
         "client_id",
@@ -74,3 +78,18 @@ def assign_versions(requests: DataFrame, stages: Sequence[int], old: str, new: s
         F.col("version_tag").alias("existing_tag"),
         F.coalesce("version_tag", by_hash).alias("assigned_version"),
     )
+
+
+def split_by_weight(requests: DataFrame, stages: Sequence[Mapping[str, float]]) -> DataFrame:
+    """Each client's version at each `stage`, counted from 1 and given as the weights of any number of versions.
+
+    A client is `pinned` to its latest tag while that version has weight. The others go by `weighted_choice`.
+    """
+    if not stages:
+        raise ValueError("At least one stage is needed")
+    tag, assignments = F.col("version_tag"), []
+    for stage, weights in enumerate(stages, 1):
+        pinned = tag.isin([version for version, weight in weights.items() if weight > 0]).eqNullSafe(True)
+        version = F.when(pinned, tag).otherwise(weighted_choice(F.col("client_id"), weights))
+        assignments.append(F.struct(F.lit(stage).alias("stage"), pinned.alias("pinned"), version.alias("assigned_version")))
+    return _tagged_clients(requests).select("client_id", F.inline(F.array(*assignments)))

@@ -9,7 +9,7 @@ from backhaul.functions import urls
 from backhaul.functions.locations import LocationRule, serving_rule
 from backhaul.functions.reuse import with_computed
 from backhaul.functions.times import hour_start
-from backhaul.operators import traffic
+from backhaul.operators import moving, traffic
 from backhaul.operators.sessions import SESSION_SECONDS, build_sessions, client_actions
 from backhaul.plans import job
 from backhaul.scratch import output_folder
@@ -31,6 +31,14 @@ LOCATIONS = (
     LocationRule(9, "prefix", "/static/"),
 )
 
+# A version is raised, a new one is added, and the old one is retired.
+ROLLOUT_STAGES = (
+    {"v1": 90, "v2": 5, "v3": 5},
+    {"v1": 90, "v2": 50, "v3": 5},
+    {"v1": 90, "v2": 50, "v3": 5, "v4": 10},
+    {"v2": 50, "v3": 5, "v4": 10},
+)
+
 REQUEST_FILTERS = {
     "equal": "http_method = 'POST' AND status = 200",
     "range": "status >= 400 AND status < 500",
@@ -106,6 +114,33 @@ def approx_response_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.response_sizes(read_table(spark, data_dir, "http_requests"))
 
 
+@job
+def moving_response_sizes(
+    spark: SparkSession, data_dir: str, *, offset: int = 25, default: int = -1, before: int = 200, after: int = 20
+) -> DataFrame:
+    """Show each response's size against those of the requests around it on the same path, in order of time.
+
+    Gives the sizes `offset` places earlier and later, or `default` where there is no such request. It also describes
+    the frame from `before` places before the request through `after` places after it: its first and last size, and the
+    count, total, extremes and average of its known sizes.
+    """
+    requests = read_table(spark, data_dir, "http_requests")
+    requests = requests.select("request_id", urls.url_path(F.col("url")).alias("url_path"), "bytes_sent", "ts")
+    size = F.col("bytes_sent")
+    values = {
+        "earlier_bytes": moving.offset(size, -offset, default),
+        "later_bytes": moving.offset(size, offset, default),
+        "first_bytes": moving.frame_first(size),
+        "last_bytes": moving.frame_last(size),
+        "moving_count": moving.frame_count(size),
+        "moving_total": moving.frame_total(size.cast("decimal(28,0)")),
+        "moving_min": moving.frame_min(size),
+        "moving_max": moving.frame_max(size),
+    }
+    framed = moving.moving(requests, ["url_path"], ["ts", "request_id"], values, (-before, after), drop_copies=True)
+    return framed.withColumn("moving_avg", F.expr("try_divide(double(moving_total), moving_count)")).drop("ts")
+
+
 @job
 def assign_cohorts(
     spark: SparkSession,
@@ -125,6 +160,24 @@ def assign_cohorts(
     return publish(assignments, f"{output_folder(spark, out_dir)}/assignments")
 
 
+@job
+def split_traffic_by_weight(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    stages: Sequence[Mapping[str, float]] = ROLLOUT_STAGES,
+) -> DataFrame:
+    """Share the visitors among any number of versions by weight, at every stage of a rollout.
+
+    One row per client and stage. A client keeps its tag while that version has weight. Another one's version depends
+    only on its id and the weights: raising a weight moves clients only to that version, and lowering one moves only
+    that version's clients.
+    """
+    assignments = traffic.split_by_weight(read_table(spark, data_dir, "http_requests"), stages)
+    return publish(assignments, f"{output_folder(spark, out_dir)}/assignments")
+
+
 def _running_totals(requests: DataFrame, out_dir: str | None, key: Sequence[str], *sums: Column) -> DataFrame:
     """Add each batch's new requests to stored totals per key, and return the totals at the end of the backlog."""
     spark = requests.sparkSession

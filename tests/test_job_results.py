@@ -25,6 +25,7 @@ OPEN_RESULTS = {
     "customer_segments",
     "keyed_fingerprints",
     "kv_random_keys",
+    "split_traffic_by_weight",
 }
 
 
