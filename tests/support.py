@@ -92,10 +92,14 @@ def assert_rows(result: DataFrame, expected: Iterable) -> None:
 
 def assert_matches_sql(job, result: DataFrame, data_dir: str) -> None:
     """The result has the columns and rows of the job's SQL statement over the same tables."""
+    assert_matches_statement(expected_sql(job), result, data_dir)
+
+
+def assert_matches_statement(statement: str, result: DataFrame, data_dir: str) -> None:
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
-        expected = connection.execute(expected_sql(job))
+        expected = connection.execute(statement)
         assert result.columns == [column[0] for column in expected.description]
         assert_rows(result, expected.fetchall())
 
