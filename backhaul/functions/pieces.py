@@ -2,7 +2,7 @@
 
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,29 +14,36 @@ BATCH_BYTES = 32 * 2**20
 BATCH_ROWS = 10_000
 
 
-def in_bounded_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
-    """Group rows so that Spark is handed about `BATCH_BYTES` at a time, even if they far exceed their input."""
+def in_bounded_batches(rows: Iterable[tuple], batch_bytes: int | None = None) -> Iterator[list[tuple]]:
+    """Group rows so that Spark is handed about so many bytes at a time, even if they far exceed their input."""
     batch, size = [], 0
     for row in rows:
         batch.append(row)
         size += sum(len(value) for value in row if isinstance(value, (bytes, str)))
-        if size >= BATCH_BYTES or len(batch) == BATCH_ROWS:
+        if size >= (batch_bytes or BATCH_BYTES) or len(batch) == BATCH_ROWS:
             yield batch
             batch, size = [], 0
     if batch:
         yield batch
 
 
-def flat_map(rows: DataFrame, expand: Callable[[pa.RecordBatch], Iterable[tuple]], schema: str) -> DataFrame:
-    """The tuples, in the columns of `schema`, that `expand` gives for each Arrow batch of `rows`."""
-    columns = StructType.fromDDL(schema)
+def map_partitions(
+    rows: DataFrame, scan: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: StructType | str
+) -> DataFrame:
+    """The tuples, in the columns of `schema`, that `scan` gives for the Arrow batches of each partition."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(columns)
 
-    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in in_bounded_batches(row for batch in batches for row in expand(batch)):
+    def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in in_bounded_batches(scan(batches)):
             yield pa.record_batch(list(zip(*found)), schema=arrow_schema)
 
-    return rows.mapInArrow(expand_batches, columns)
+    return rows.mapInArrow(scan_batches, columns)
+
+
+def flat_map(rows: DataFrame, expand: Callable[[pa.RecordBatch], Iterable[tuple]], schema: str) -> DataFrame:
+    """Like `map_partitions`, for a function of one batch at a time."""
+    return map_partitions(rows, lambda batches: chain.from_iterable(map(expand, batches)), schema)
 
 
 def all_or_nothing[Piece](read: Callable[[], Iterator[Piece]], held: int) -> Iterable[Piece]:

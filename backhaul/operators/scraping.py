@@ -6,13 +6,13 @@ Each page is parsed once, into the few values that are needed. Following a link
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.functions.html import Records, Selector, Value, extract
 from backhaul.functions.reuse import with_computed
 from backhaul.functions.text import trim_white_space
 from backhaul.functions.urls import resolve, without_fragment
 from backhaul.operators import ordered
 from backhaul.operators.graphs import shortest_paths
 from backhaul.operators.joins import latest_per_key, lookup
+from backhaul.operators.page_records import Records, Selector, Value, extract
 from backhaul.scratch import checkpoint
 
 # Where the forum and job sites keep each value.
@@ -54,20 +54,20 @@ def _numbered(pages: DataFrame, records: Column, *kept: Column | str) -> DataFra
 
 def topic_links(pages: DataFrame) -> DataFrame:
     """The links of every forum listing, each with its absolute `topic_url`."""
-    links = _numbered(pages, extract(F.col("html"), links=TOPIC_LINKS)["links"], F.col("url").alias("page_url"))
+    links = _numbered(extract(pages, ["url"], links=TOPIC_LINKS), F.col("links"), F.col("url").alias("page_url"))
     topic_url = resolve(F.col("page_url"), F.col("record.href"))
     return links.select("page_url", "position", "record.title", "record.href", topic_url.alias("topic_url"))
 
 
 def topic_details(pages: DataFrame) -> DataFrame:
     """The links of every forum listing with their target's title and first comment, null if it has no page."""
-    found = extract(F.col("html"), links=TOPIC_LINKS, titles=TOPIC_TITLES, comments=FIRST_COMMENT)
+    found = extract(pages, ["url"], links=TOPIC_LINKS, titles=TOPIC_TITLES, comments=FIRST_COMMENT)
     parsed = checkpoint(
-        pages.select("url", found.alias("found")).select(
+        found.select(
             "url",
-            F.array_compact("found.links.href").alias("hrefs"),
-            trim_white_space(F.array_join("found.titles.text", "")).alias("title"),
-            trim_white_space(F.array_join("found.comments.text", "")).alias("comment1"),
+            F.array_compact("links.href").alias("hrefs"),
+            trim_white_space(F.array_join("titles.text", "")).alias("title"),
+            trim_white_space(F.array_join("comments.text", "")).alias("comment1"),
         )
     )
     links = _numbered(parsed, F.col("hrefs"), F.col("url").alias("page_url"))
@@ -78,12 +78,10 @@ def topic_details(pages: DataFrame) -> DataFrame:
 
 def job_listings(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nested job records of every search's result pages, and the runs of result pages that are missing."""
-    found = extract(F.col("html"), last_page=LAST_PAGE_NUMBER, cards=JOB_CARDS)
-    pager_text = trim_white_space(F.get("found.last_page.text", 0))
+    found = extract(pages, ["url"], last_page=LAST_PAGE_NUMBER, cards=JOB_CARDS)
+    pager_text = trim_white_space(F.get("last_page.text", 0))
     total_pages = F.regexp_extract(pager_text, r"\A[+-]?[0-9]+", 0).try_cast("int")
-    parsed = checkpoint(
-        pages.select("url", found.alias("found")).select("url", total_pages.alias("total_pages"), "found.cards")
-    )
+    parsed = checkpoint(found.select("url", total_pages.alias("total_pages"), "cards"))
 
     url = F.col("url")
     searches = parsed.where(~url.contains(PAGE_PARAMETER) & (F.col("total_pages") > 0))
@@ -118,8 +116,8 @@ def _gaps(present: DataFrame) -> DataFrame:
 
 def click_depths(pages: DataFrame) -> DataFrame:
     """Each page with its least number of clicks from a home page, and how many other pages link to it."""
-    hrefs = extract(F.col("html"), anchors=ANCHORS)["anchors"]["href"]
-    parsed = checkpoint(pages.select(F.col("fetch_id").alias("node"), "url", F.array_distinct(hrefs).alias("hrefs")))
+    found = extract(pages, ["url", "fetch_id"], anchors=ANCHORS)
+    parsed = checkpoint(found.selectExpr("fetch_id AS node", "url", "array_distinct(anchors.href) AS hrefs"))
     links = parsed.select("node", F.col("url").alias("base"), F.explode("hrefs").alias("href"))
     links = with_computed(links, "url", without_fragment(resolve(F.col("base"), F.col("href"))))
     edges = lookup(links, parsed.selectExpr("url", "node AS target"), "url").where("node != target")

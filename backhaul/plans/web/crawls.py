@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.functions.html import may_mention
 from backhaul.functions.urls import without_fragment
 from backhaul.operators import scraping
+from backhaul.operators.page_records import may_mention
 from backhaul.plans import job
 from backhaul.scratch import output_folder
 from backhaul.sources.outputs import publish, publish_all
@@ -19,7 +19,7 @@ def _pages(spark: SparkSession, data_dir: str, *mentioning: str) -> DataFrame:
         fetches = fetches.where(html.isNotNull()).withColumn(
             "html", F.when(may_mention(html, mentioning), html).otherwise("")
         )
-    return spread(scraping.current_pages(fetches))
+    return scraping.current_pages(spread(fetches, "url"))
 
 
 @job

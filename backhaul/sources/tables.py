@@ -100,13 +100,13 @@ def _is_small(rows: DataFrame, bytes_per_core: int) -> bool:
     return plan.queryExecution().optimizedPlan().stats().sizeInBytes() < cores * bytes_per_core
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small table, ahead of costly per-row work.
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Give every core a share of a small table, ahead of costly per-row work; optionally `by` some columns.
 
     A larger table keeps all cores busy by itself and is returned as it is, with no shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _is_small(rows, _ROW_GROUP_BYTES) else rows
+    return rows.repartition(cores, *by) if _is_small(rows, _ROW_GROUP_BYTES) else rows
 
 
 def gather(rows: DataFrame, column: str) -> DataFrame:

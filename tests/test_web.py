@@ -11,9 +11,11 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from backhaul.functions import codecs
-from backhaul.functions.html import Records, Selector, Value, extract
+from backhaul.functions.html_elements import elements
 from backhaul.functions.urls import resolve
+from backhaul.operators import scraping
 from backhaul.operators.bundles import build_bundles
+from backhaul.operators.page_records import Records, Selector, Value, extract
 from backhaul.plans.web import access_logs, crawls, payloads, traffic
 from backhaul.sources.outputs import quarantined, read_published
 from backhaul.sources.tables import read_table
@@ -66,6 +68,12 @@ BROWSER_READINGS = {
     "<div class=x><textarea>a &amp; <b></textarea></div>": [("a & <b>", None)],
     "<b class='y\u00a0x'>a</b><b class='y\fx'>b": [("b", None)],
     "<p class=x href=a\u00a0b></ p><script></ script></script x>c</p x='>'>d": [("</ script>c", "a\u00a0b")],
+    "<div class=x><button>a</div>b": [("a", None)],
+    "<div class=x><td>a</div>b<tr class=x>": [("a", None)],
+    "<table><caption class=x>A<tr><td>B": [("A", None)],
+    "<table><thead class=x><tr><th>A<tbody><tr><td>B": [("A", None)],
+    "<div class=x><a class=x href=h>A<p><i>B</a>C</p>D</div>": [("ABCD", None), ("A", "h"), ("B", "h")],
+    "<b class=x><<!-- -->i>&am<![x]>p;</": [("<i>&amp;</", None)],
     "": [],
 }
 
@@ -78,7 +86,30 @@ def test_links_resolve_by_the_standard(spark):
 def test_untidy_pages_are_read_as_a_browser_would(spark):
     pages = spark.createDataFrame([(page,) for page in BROWSER_READINGS], "html string")
     wanted = Records(Selector(css_class="x"), {"text": Value(), "href": Value(attribute="href")})
-    assert_rows(pages.withColumn("found", extract(F.col("html"), found=wanted)["found"]), BROWSER_READINGS.items())
+    assert_rows(extract(pages, ["html"], found=wanted), BROWSER_READINGS.items())
+
+
+def test_selectors_look_inside_among_siblings_and_no_further_than_their_record(spark):
+    page = "<ul id=a><li><b>1</b><b>2</b><li>none<li><ul><li><b>3</ul></ul><ul id=a><li><b>4</b></ul><li><b>5"
+    items = Records(Selector("li", inside=Selector(element_id="a", first=True)), {"bold": Value(Selector("b"))})
+    second_last = Records(Selector(inside=Selector("li"), from_end=2), {"text": Value()})
+    pages = spark.createDataFrame([(1, page), (2, None)], "id int, html string")
+    found = extract(pages, ["id"], items=items, second_last=second_last)
+    assert_rows(found, [(1, [("1",), (None,), ("3",), ("3",)], [("1",)]), (2, [], [])])
+
+
+def test_elements_grow_linearly_with_a_page_of_unclosed_formatting(spark):
+    pages = ["".join(f"<p><font id={key}>x" for key in range(2_000)), f"<p><a href={'h' * 20_000}>" + "<p>x" * 5_000]
+    listed = spark.createDataFrame(list(zip(pages)), "html string").select("html", elements(F.col("html")).alias("all"))
+    sizes = listed.select(F.length("html"), F.size("all"), F.length(F.to_json("all.attributes")))
+    for length, count, size in rows_of(sizes):
+        assert count < length and size < 10 * length
+
+
+def test_pages_are_parsed_once_and_their_elements_filtered_before_a_shuffle(spark, hostile_dir):
+    pages = scraping.current_pages(read_table(spark, hostile_dir, "crawled_pages"))
+    above_parser, _ = physical_plan(extract(pages, ["url"], pager=scraping.LAST_PAGE_NUMBER)).split("ArrowEvalPython")
+    assert "Filter" in above_parser.split("Exchange")[1] and above_parser.count("Exchange") == 1
 
 
 def test_pages_that_were_not_crawled_are_listed(spark, tables, out_dir):
