@@ -21,7 +21,7 @@ from backhaul.sources.outputs import is_published, publish, read_published
 from backhaul.sources.tables import read_table, stream_table
 from backhaul.streaming.corrections import update_file_events
 from backhaul.streaming.runner import MAX_FILES, consume
-from backhaul.streaming.tables import Journal, KeyedTable
+from backhaul.streaming.tables import Journal, KeyedTable, key_bucket
 
 
 @job
@@ -58,9 +58,9 @@ def watch_files(
     file that isn't there gives no event.
     """
     out_dir = output_folder(spark, out_dir)
-    journal = Journal(spark, f"{out_dir}/writes", "file_id")
-    states = KeyedTable(spark, f"{out_dir}/states", ["file_path"])
-    events = KeyedTable(spark, f"{out_dir}/events", ["file_id"])
+    journal = Journal(spark, f"{out_dir}/writes", "file_id", key_bucket("file_path"))
+    states = KeyedTable(spark, f"{out_dir}/states", ["file_path"], found_by=["file_path"])
+    events = KeyedTable(spark, f"{out_dir}/events", ["file_id"], found_by=["file_id"])
     writes = file_trees.digested(stream_table(spark, data_dir, "stored_files", max_files))
     consume(writes, out_dir, lambda rows, batch: update_file_events(rows, batch, journal, states, events))
     return events.read().drop("before")

@@ -10,9 +10,8 @@ from backhaul.operators import routing
 from backhaul.plans import job
 from backhaul.scratch import output_folder
 from backhaul.sources.tables import read_table, stream_table
-from backhaul.streaming.queues import BATCH_LIMIT, consume_limited
-from backhaul.streaming.runner import MAX_FILES, consume
-from backhaul.streaming.tables import Journal
+from backhaul.streaming.queues import BATCH_LIMIT, limited
+from backhaul.streaming.runner import MAX_FILES, append_to_table
 
 
 @job
@@ -27,29 +26,22 @@ def drain_queue(
     out_dir = output_folder(spark, out_dir)
     is_queued = F.col("exchange_name") == routing.DEFAULT_EXCHANGE
     messages = stream_table(spark, data_dir, "mq_messages", MAX_FILES).where(is_queued)
-    queued = messages.selectExpr("seq", "routing_key AS queue_name", "ts", "body")
-    stored = Journal(spark, f"{out_dir}/messages", "seq", ids_only=True)
-    consume_limited(queued, out_dir, stored.append, batch_limit)
-    return stored.read().selectExpr(
-        "seq", "queue_name", "ts", "bigint(length(body)) AS body_bytes", "md5(body) AS body_md5"
-    )
+    queued = messages.selectExpr("seq", "routing_key AS queue_name", "ts", "body").dropDuplicates(["seq"])
+    with limited(queued, out_dir, batch_limit) as (batches, producer):
+        stored = append_to_table(batches, out_dir, "messages", fed_by=producer)
+    return stored.selectExpr("seq", "queue_name", "ts", "bigint(length(body)) AS body_bytes", "md5(body) AS body_md5")
 
 
 def _deliver(
     spark: SparkSession, data_dir: str, out_dir: str | None, max_files: int, exchange_types: Sequence[str]
 ) -> DataFrame:
     """Route the message stream and store each delivery with its body, in a folder per queue."""
-    out_dir = output_folder(spark, out_dir)
-    deliveries = Journal(spark, f"{out_dir}/deliveries", "seq", ids_only=True)
-
-    def deliver(messages: DataFrame, batch: int) -> None:
-        bindings = read_table(messages.sparkSession, data_dir, "mq_bindings")
-        routed = deliveries.unseen(routing.route(messages, bindings, exchange_types), batch)
-        copies = routed.select(*messages.columns, F.explode("queues").alias("queue_name"))
-        deliveries.write(copies.withColumn("queue", safe_name(F.col("queue_name"))), batch, folder_by="queue")
-
-    consume(stream_table(spark, data_dir, "mq_messages", max_files), out_dir, deliver)
-    return deliveries.read().select("seq", "queue_name", "exchange_name", "routing_key")
+    messages = stream_table(spark, data_dir, "mq_messages", max_files)
+    routed = routing.route(messages, read_table(spark, data_dir, "mq_bindings"), exchange_types).dropDuplicates(["seq"])
+    copies = routed.select(*messages.columns, F.explode("queues").alias("queue_name"))
+    filed = copies.withColumn("queue", safe_name(F.col("queue_name")))
+    deliveries = append_to_table(filed, output_folder(spark, out_dir), "deliveries", ["queue"])
+    return deliveries.select("seq", "queue_name", "exchange_name", "routing_key")
 
 
 @job

@@ -10,8 +10,9 @@ from backhaul.sources.outputs import report
 from backhaul.sources.tables import read_table, stream_table
 from backhaul.streaming.alerts import lapses, watch_lateness
 from backhaul.streaming.corrections import update_leases, update_nearby
+from backhaul.streaming.latest import latest_changes
 from backhaul.streaming.runner import MAX_FILES, consume, running_query
-from backhaul.streaming.tables import Journal, KeyedTable
+from backhaul.streaming.tables import Journal, KeyedTable, day_of
 
 
 @job
@@ -34,7 +35,7 @@ def watch_config(
     changes = events.where(events.entry_key.startswith(prefix)).selectExpr(
         "entry_key", "entry_value", "seq", "op = 'delete' AS deleted"
     )
-    consume(changes, out_dir, lambda rows, batch: settings.keep_latest(rows, "seq", batch))
+    consume(latest_changes(changes, settings.key, "seq"), out_dir, settings.write)
     return settings.read()
 
 
@@ -63,7 +64,7 @@ def watch_service_members(
     it. A late event corrects the notices that it affects.
     """
     out_dir = output_folder(spark, out_dir)
-    journal = Journal(spark, f"{out_dir}/events", "seq", "ts")
+    journal = Journal(spark, f"{out_dir}/events", "seq", day_of("ts"))
     notices = KeyedTable(spark, f"{out_dir}/notices", ["seq"])
     events = registry.instance_events(stream_table(spark, data_dir, "registry_events", max_files))
 
@@ -98,7 +99,7 @@ def expire_leases(
     the deadline is in time. A running lease counts as lost at its deadline until a later event says otherwise.
     """
     out_dir = output_folder(spark, out_dir)
-    journal = Journal(spark, f"{out_dir}/events", "seq", "ts")
+    journal = Journal(spark, f"{out_dir}/events", "seq", day_of("ts"))
     leases = KeyedTable(spark, f"{out_dir}/leases", ["entry_key", "first_seq"], found_by=["entry_key"])
     events = registry.instance_events(stream_table(spark, data_dir, "registry_events", max_files))
     consume(

@@ -17,15 +17,16 @@ from backhaul.operators import changes, shop_replay
 from backhaul.operators.joins import flag_matches, union_all
 from backhaul.plans import command, job
 from backhaul.plans.shop.model import SHOP, name_fault, queued
-from backhaul.scratch import materialize, output_folder
+from backhaul.scratch import checkpoint, materialize, output_folder
 from backhaul.sources.appends import AppendOnlyTable
 from backhaul.sources.jdbc import write_jdbc
 from backhaul.sources.outputs import accepted, last_report, publish, publish_all, publish_screened, report
 from backhaul.sources.stored import read_stored
 from backhaul.sources.tables import SCHEMAS, read_checked_table, read_table, stream_table
-from backhaul.streaming.queues import BATCH_LIMIT, consume_limited
-from backhaul.streaming.runner import MAX_FILES
-from backhaul.streaming.tables import Journal, KeyedTable
+from backhaul.streaming.latest import latest_changes
+from backhaul.streaming.queues import BATCH_LIMIT, limited
+from backhaul.streaming.runner import MAX_FILES, consume
+from backhaul.streaming.tables import KeyedTable
 
 
 @job
@@ -76,7 +77,8 @@ def append_orders(
     customers = read_table(spark, data_dir, "shop_customers").selectExpr("id AS customer_id")
     faults = {f"missing_{name}": F.col(name).isNull() for name in fields} | {"unknown_customer": ~F.col("known")}
     screened = flag_matches(orders.unseen(requests), customers, "known")
-    screened = materialize(screened.withColumns({"batch_no": F.lit(batch_no), "reason": first_true(faults)}).drop("known"))
+    screened = screened.withColumns({"batch_no": F.lit(batch_no), "reason": first_true(faults)})
+    screened = materialize(screened.drop("known"))
 
     quarantine = AppendOnlyTable(spark, f"{out_dir}/quarantine", screened.schema, "source_seq")
     quarantine.append(quarantine.unseen(screened.where("reason IS NOT NULL")))
@@ -258,7 +260,7 @@ def stream_customer_changes(
     """
     out_dir = output_folder(spark, out_dir)
     customers = KeyedTable(spark, f"{out_dir}/shop_customers", ["id"])
-    quarantine = Journal(spark, f"{out_dir}/quarantine", "last_seq", ids_only=True)
+    quarantine = KeyedTable(spark, f"{out_dir}/quarantine", ["last_seq"])
     customers.seed(read_table(spark, data_dir, "shop_customers").withColumn("last_seq", F.lit(None).cast("long")))
     requests = (
         stream_table(spark, data_dir, "shop_changes", max_files)
@@ -266,10 +268,14 @@ def stream_customer_changes(
         .selectExpr("customer_id AS id", "name", "seq AS last_seq", "op = 'delete_customer' AS deleted")
         .withColumn("reason", F.when(~F.col("deleted"), name_fault(F.col("name"))))
     )
+    # A refused request is a key of its own, so that it is passed on once and displaces no other.
+    keyed = requests.withColumn("refused_seq", F.when(F.col("reason").isNotNull(), F.col("last_seq")))
 
     def merge(rows: DataFrame, batch: int) -> None:
-        quarantine.append(rows.where("reason IS NOT NULL"), batch)
-        customers.keep_latest(rows.where("reason IS NULL").drop("reason"), "last_seq", batch)
+        rows = checkpoint(rows.drop("refused_seq"))
+        quarantine.write(rows.where("reason IS NOT NULL"), batch)
+        customers.write(rows.where("reason IS NULL").drop("reason"), batch)
 
-    consume_limited(requests, out_dir, merge, batch_limit)
+    with limited(keyed, out_dir, batch_limit) as (batches, producer):
+        consume(latest_changes(batches, ["id", "refused_seq"], "last_seq"), out_dir, merge, fed_by=producer)
     return customers.read().select("id", "name", "last_seq")

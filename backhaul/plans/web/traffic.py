@@ -17,7 +17,7 @@ from backhaul.sources.outputs import publish
 from backhaul.sources.tables import read_table, stream_table
 from backhaul.streaming.corrections import update_nearby
 from backhaul.streaming.runner import MAX_FILES, consume
-from backhaul.streaming.tables import Journal, KeyedTable
+from backhaul.streaming.tables import Journal, KeyedTable, day_of
 
 LOCATIONS = (
     LocationRule(1, "exact", "/health"),
@@ -179,14 +179,10 @@ def split_traffic_by_weight(
 
 
 def _running_totals(requests: DataFrame, out_dir: str | None, key: Sequence[str], *sums: Column) -> DataFrame:
-    """Add each batch's new requests to stored totals per key, and return the totals at the end of the backlog."""
-    spark = requests.sparkSession
-    out_dir = output_folder(spark, out_dir)
-    counted = Journal(spark, f"{out_dir}/requests", "request_id", ids_only=True)
-    totals = KeyedTable(spark, f"{out_dir}/totals", key)
-    consume(
-        requests, out_dir, lambda rows, batch: totals.add(counted.append(rows, batch).groupBy(*key).agg(*sums), batch)
-    )
+    """Keep totals of distinct requests per key in Spark's state store, and write those that each batch changes."""
+    out_dir = output_folder(requests.sparkSession, out_dir)
+    totals = KeyedTable(requests.sparkSession, f"{out_dir}/totals", key)
+    consume(requests.dropDuplicates(["request_id"]).groupBy(*key).agg(*sums), out_dir, totals.write)
     return totals.read()
 
 
@@ -245,7 +241,7 @@ def login_sessions(
     arrive.
     """
     out_dir = output_folder(spark, out_dir)
-    journal = Journal(spark, f"{out_dir}/requests", "request_id", "ts")
+    journal = Journal(spark, f"{out_dir}/requests", "request_id", day_of("ts"))
     sessions = KeyedTable(spark, f"{out_dir}/sessions", ["login_request_id"])
 
     def update(actions: DataFrame, batch: int) -> None:

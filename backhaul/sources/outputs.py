@@ -30,11 +30,15 @@ def newest_first(spark: SparkSession, table: str, before: int | None = None) ->
     """The number and folder of each finished version of a table, or of those with a number below `before`."""
     attempts = filter(None, map(_VERSION_NAME.fullmatch, folders.list_names(spark, table)))
     for number, name in sorted(((int(attempt[1]), attempt[0]) for attempt in attempts), reverse=True):
-        if (before is None or number < before) and folders.exists(spark, f"{table}/{name}/{_SCHEMA_FILE}"):
+        if (before is None or number < before) and is_finished(spark, f"{table}/{name}"):
             before = number
             yield number, f"{table}/{name}"
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    return folders.exists(spark, f"{folder}/{_SCHEMA_FILE}")
+
+
 def is_published(spark: SparkSession, table: str) -> bool:
     return any(newest_first(spark, table))
 
@@ -59,7 +63,7 @@ def version_name(number: int) -> str:
 
 def finish_version(spark: SparkSession, folder: str, schema: StructType) -> None:
     """Show a version's folder to readers, if they don't see it yet."""
-    if not folders.exists(spark, f"{folder}/{_SCHEMA_FILE}"):
+    if not is_finished(spark, folder):
         folders.write_text(spark, f"{folder}/{_SCHEMA_FILE}", schema.json())
 
 

@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.functions.times import epoch_micros, time_cell
+from backhaul.functions.times import time_cell
 from backhaul.operators.file_trees import change_events
-from backhaul.operators.joins import lookup, union_all
+from backhaul.operators.joins import latest_per_key, lookup, union_all
 from backhaul.operators.registry import leases
 from backhaul.scratch import checkpoint
 from backhaul.streaming.tables import Journal, KeyedTable, lowest
@@ -30,7 +30,7 @@ def update_nearby(
     recomputed from the three cells around it.
     """
     fresh = journal.append(rows, batch)
-    if journal.starts_with(batch):
+    if batch <= 1:
         results.write(compute(fresh), batch)
         return
 
@@ -42,7 +42,7 @@ def update_nearby(
         placed = table.withColumn("_cell", time_cell(F.col(time), width))
         return lookup(placed, cells, [group, "_cell"], "left_semi").select(*table.columns)
 
-    recent = journal.around(fresh, 2 * width, batch)
+    recent = journal.around(fresh, "ts", 2 * width, batch)
     recomputed = compute(checkpoint(near(recent, "ts", (-1, 0, 1)).unionByName(fresh)))
     results.write(near(recomputed, result_time, (-1, 0) if reach_seconds > 0 else (0, 1)), batch)
 
@@ -54,7 +54,7 @@ def update_leases(events: DataFrame, batch: int, journal: Journal, stored: Keyed
     event. The events of leases that had ended by then are not replayed.
     """
     fresh = journal.append(events, batch)
-    if journal.starts_with(batch):
+    if batch <= 1:
         stored.write(leases(fresh, lease_seconds), batch)
         return
 
@@ -64,7 +64,7 @@ def update_leases(events: DataFrame, batch: int, journal: Journal, stored: Keyed
     starts = affected.selectExpr("entry_key", "struct(leased_at AS ts, first_seq AS seq) AS since")
     restarts = checkpoint(news.union(starts).groupBy("entry_key").agg(F.min("since").alias("since")))
 
-    recent = journal.from_time(lowest(restarts, epoch_micros(F.col("since.ts"))), batch)
+    recent = journal.where(F.col("ts") >= lowest(restarts, F.col("since.ts")), batch)
     replay = lookup(recent, restarts, "entry_key").where("struct(ts, seq) >= since").select(*fresh.columns)
     stored.replace(affected, checkpoint(leases(checkpoint(replay.union(fresh)), lease_seconds)), batch)
 
@@ -75,14 +75,15 @@ def update_file_events(writes: DataFrame, batch: int, journal: Journal, states:
     Writes are replayed from the batch's lowest id on. What a path held before that is its latest stored state, or,
     if it has been written since, what the first of those writes found there.
     """
-    history = fresh = journal.append(writes, batch)
-    if not journal.starts_with(batch):
+    history = newest = fresh = journal.append(writes, batch)
+    if batch > 1:
         start, paths = lowest(fresh, F.col("file_id")), fresh.select("file_path").distinct()
-        recent = checkpoint(lookup(journal.from_id(start, batch), paths, "file_path", "left_semi"))
+        since_start = journal.where(F.col("file_id") >= start, batch, beside=paths)
+        recent = checkpoint(lookup(since_start, paths, "file_path", "left_semi"))
         firsts = recent.groupBy("file_path").agg(F.min("file_id").alias("file_id")).select("file_id")
         overtaken = events.read(batch, among=firsts).selectExpr("file_path", "before AS digest")
         settled = states.read(batch, among=paths).where(F.col("file_id") < start).select("file_path", "digest")
-        history = checkpoint(union_all([fresh, recent, overtaken, settled]))
+        history, newest = checkpoint(union_all([fresh, recent, overtaken, settled])), fresh.unionByName(recent)
     changes = change_events(history).where("file_id IS NOT NULL")
     events.write(changes.withColumn("deleted", F.col("event").isNull()), batch)
-    states.keep_latest(fresh.select("file_path", "file_id", "digest"), "file_id", batch)
+    states.write(latest_per_key(newest.select("file_path", "file_id", "digest"), states.key, "file_id"), batch)

@@ -1,22 +1,23 @@
 """Consume a stream at a limited rate, through a queue folder of Parquet segments."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from backhaul.sources import folders
-from backhaul.streaming.runner import consume, running_query
+from backhaul.streaming.runner import running_query
 
 BATCH_LIMIT = 1_000_000
 SEGMENT_MESSAGES = 1_000_000
 MIN_SEGMENT_MESSAGES = 5_000
 
 
-def consume_limited(
-    messages: DataFrame, out_dir: str, apply_batch: Callable[[DataFrame, int], None], batch_limit: int
-) -> None:
-    """Like `consume`, with at most `batch_limit` rows in a batch.
+@contextmanager
+def limited(messages: DataFrame, out_dir: str, batch_limit: int) -> Iterator[tuple[DataFrame, StreamingQuery]]:
+    """Yield the same stream with at most `batch_limit` rows in a batch, and the query that it is fed by.
 
     A file source cannot take less than a whole file, however large. So the messages are first appended to
     `<out_dir>/spool`, exactly once, in segments of a known size.
@@ -32,5 +33,4 @@ def consume_limited(
     writer = messages.writeStream.format("parquet").options(path=path, maxRecordsPerFile=batch_limit // segments)
     with running_query(spark, writer, f"{out_dir}/spool/checkpoint") as producer:
         producer.processAllAvailable()
-        limited = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", segments).parquet(path)
-        consume(limited, out_dir, apply_batch, fed_by=producer)
+        yield spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", segments).parquet(path), producer

@@ -1,17 +1,15 @@
 """An access log that is rotated by day and holds every request once.
 
 A day's log is the folder `logs/access-YYYYMMDD.log`, whose `.log` parts are written side by side. A batch's text
-is staged beside its request ids, so that both are finished together, and only then moved into the daily logs.
+is staged in full, and only then moved into the daily logs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.operators.access_logs import log_lines
-from backhaul.sources import folders
-from backhaul.sources.tables import gather
+from backhaul.sources import folders, outputs
 from backhaul.streaming.runner import consume
-from backhaul.streaming.tables import Journal
 
 LOGGED_COLUMNS = """
     request_id ts remote_addr remote_user http_method url http_version status bytes_sent referer user_agent
@@ -20,32 +18,32 @@ LOGGED_COLUMNS = """
 
 def append_requests(requests: DataFrame, out_dir: str) -> None:
     """Log the requests that are not logged yet. A log takes either tables or one stream, not both."""
-    spark, requests = requests.sparkSession, requests.select(*LOGGED_COLUMNS)
-    logged = Journal(spark, f"{out_dir}/request_ids", "request_id")
-    stored = logged.batches()
-    if stored and folders.exists(spark, f"{out_dir}/checkpoint") != requests.isStreaming:
+    spark, requests, inbox = requests.sparkSession, requests.select(*LOGGED_COLUMNS), f"{out_dir}/inbox"
+    if folders.exists(spark, f"{out_dir}/checkpoint") and folders.exists(spark, inbox) == requests.isStreaming:
         raise ValueError(f"The log at {out_dir} was started from the other kind of source")
+    if not requests.isStreaming:
+        # Tables pass through one stream, whose state knows the requests of all earlier runs.
+        requests.write.parquet(inbox, mode="append")
+        requests = spark.readStream.schema(requests.schema).parquet(inbox)
     folders.make_folder(spark, f"{out_dir}/logs")
-    if stored:
-        _rotate(logged, stored[-1], out_dir)
-    if requests.isStreaming:
-        consume(requests, out_dir, lambda rows, batch: _append_batch(rows, logged, batch, out_dir))
-    else:
-        _append_batch(requests, logged, max(stored, default=0) + 1, out_dir)
-
+    lines = log_lines(requests.dropDuplicates(["request_id"]))
+    consume(lines, out_dir, lambda rows, batch: _rotate(spark, _staged(rows, batch, out_dir), batch, out_dir))
 
-def _append_batch(requests: DataFrame, logged: Journal, batch: int, out_dir: str) -> None:
-    def stage(folder: str) -> None:
-        lines = gather(log_lines(logged.unseen(requests, batch)), "log_day")
-        lines.write.partitionBy("log_day").text(f"{folder}/_staged")
 
-    logged.write(requests.select("request_id"), batch, beside=stage)
-    _rotate(logged, batch, out_dir)
+def _staged(lines: DataFrame, batch: int, out_dir: str) -> str:
+    """The folder of a batch's text. After a stop the first whole one stays, as some of its parts may have moved."""
+    spark, attempts = lines.sparkSession, f"{out_dir}/staged/{batch}"
+    if outputs.is_published(spark, attempts):
+        # The stream's state advances only when its rows are read.
+        lines.write.save(format="noop", mode="append")
+    else:
+        with outputs.new_version(spark, attempts, lines.schema) as folder:
+            lines.hint("rebalance", "log_day").write.partitionBy("log_day").text(folder)
+    return outputs.current_version(spark, attempts)
 
 
-def _rotate(logged: Journal, batch: int, out_dir: str) -> None:
-    """Move the parts that are still staged in a stored batch's folder into the daily logs."""
-    spark, staged = logged.spark, f"{logged.folder_of(batch)}/_staged"
+def _rotate(spark: SparkSession, staged: str, batch: int, out_dir: str) -> None:
+    """Move the parts that are still staged into the daily logs."""
     for day in (name for name in folders.list_names(spark, staged) if name.startswith("log_day=")):
         daily_log = f"{out_dir}/logs/access-{day.removeprefix('log_day=')}.log"
         folders.make_folder(spark, daily_log)

@@ -1,6 +1,6 @@
-"""Run a stream through a function, micro-batch by micro-batch."""
+"""Run a stream into a Parquet table, or through a function, micro-batch by micro-batch."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,25 +33,38 @@ def running_query(spark: SparkSession, writer: DataStreamWriter, state: str) ->
         query.stop()
 
 
+def append_to_table(
+    stream: DataFrame, out_dir: str, name: str, partition_by: Sequence[str] = (), fed_by: StreamingQuery | None = None
+) -> DataFrame:
+    """Write a stream to `<out_dir>/<name>` through Spark's file sink, exactly once, and return the table."""
+    spark, table = stream.sparkSession, f"{out_dir}/{name}"
+    _run(spark, stream.writeStream.format("parquet").option("path", table).partitionBy(*partition_by), out_dir, fed_by)
+    return spark.read.schema(stream.schema).parquet(table)
+
+
 def consume(
     stream: DataFrame, out_dir: str, apply_batch: Callable[[DataFrame, int], None], fed_by: StreamingQuery | None = None
 ) -> None:
-    """Call `apply_batch(rows, number)` for each micro-batch, resuming from `<out_dir>/checkpoint`.
+    """Call `apply_batch(rows, number)` with each micro-batch's new rows, or the updated rows of an aggregation.
 
-    Batches are numbered from 1, and one is marked done only after the function returns. After a stop it comes
-    again with the same rows and number, so the function must write by that number, as `Journal` and
-    `KeyedTable` do. A stream that has never had a row gets one empty batch 0, which creates its tables.
-    If the query `fed_by` produces the stream, its failure ends this one too.
+    Batches are numbered from 1, and one is marked done only after the function returns. After a stop it comes again
+    with the same rows and number. A stream that has never had a row gets one empty batch 0, which creates its tables.
     """
-    spark, state = stream.sparkSession, f"{out_dir}/checkpoint"
+    spark = stream.sparkSession
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, index: apply_batch(rows, index + 1))
+    _run(spark, writer, out_dir, fed_by)
+    if not folders.list_names(spark, f"{out_dir}/checkpoint/commits"):
+        apply_batch(spark.createDataFrame([], stream.schema).limit(0), 0)
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, out_dir: str, fed_by: StreamingQuery | None) -> None:
+    """Resume from `<out_dir>/checkpoint`. If the query `fed_by` produces the stream, its failure ends this one too."""
+    state = f"{out_dir}/checkpoint"
     _claim(spark, out_dir, state)
-    writer = stream.writeStream.foreachBatch(lambda rows, batch_id: apply_batch(rows, batch_id + 1))
     with running_query(spark, writer, state) as query:
         while not query.awaitTermination(1):
             if fed_by and (failure := fed_by.exception()):
                 raise failure
-    if not folders.list_names(spark, f"{state}/commits"):
-        apply_batch(spark.createDataFrame([], stream.schema).limit(0), 0)
 
 
 def _claim(spark: SparkSession, out_dir: str, state: str) -> None:

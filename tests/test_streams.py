@@ -1,5 +1,7 @@
 """Streams survive a stop at any point, and late rows correct what was emitted."""
 
+import itertools
+import json
 import re
 import shutil
 import time
@@ -8,7 +10,8 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 
 from backhaul.operators import routing
 from backhaul.plans import all_jobs
@@ -17,12 +20,10 @@ from backhaul.plans.registry.services import expire_leases, lease_alerts, watch_
 from backhaul.plans.shop.writes import stream_customer_changes
 from backhaul.plans.web.access_logs import load_access_logs, write_access_logs
 from backhaul.sources import folders
-from backhaul.sources.outputs import last_report, newest_first
+from backhaul.sources.outputs import last_report
 from backhaul.sources.tables import read_table
-from backhaul.streaming import tables as stream_tables
-from backhaul.streaming.corrections import update_file_events
 from backhaul.streaming.runner import TRIGGER_SETTING
-from backhaul.streaming.tables import Journal, KeyedTable
+from backhaul.streaming.tables import Journal, KeyedTable, day_of, key_bucket
 from tests.models import MODELS
 from tests.support import assert_matches_sql, assert_rows, at, physical_plan, settings
 
@@ -41,67 +42,84 @@ def stop_once(monkeypatch, action: str, when_path_has: str) -> None:
     monkeypatch.setattr(folders, action, interrupted)
 
 
+def assert_job_result(name: str, result, data_dir: str) -> None:
+    if name in MODELS:
+        assert_rows(result, MODELS[name](data_dir))
+    else:
+        assert_matches_sql(all_jobs()[name], result, data_dir)
+
+
 @pytest.mark.parametrize(
-    "name, unfinished",
+    "name, table, writes",
     [
-        ("hit_counter", "totals/changes/v000002"),
-        ("rollout_health_stream", "totals/changes/_manifests/0000000002"),
-        ("zset_live_scores", "scores/changes/_manifests/0000000002"),
-        ("stream_customer_changes", "shop_customers/changes/_manifests/0000000002"),
-        ("route_fanout", "deliveries/v000002"),
-        ("login_sessions", "sessions/changes/_manifests/0000000003"),
-        ("watch_service_members", "events/_manifests/0000000002"),
-        ("expire_leases", "leases/changes/v000002"),
-        ("watch_files", "states/changes/_manifests/0000000002"),
+        ("hit_counter", "totals/changes", 2),
+        ("rollout_health_stream", "totals/changes", 3),
+        ("zset_live_scores", "scores/changes", 2),
+        ("stream_customer_changes", "shop_customers/changes", 3),
+        ("watch_config", "settings/changes", 2),
+        ("login_sessions", "sessions/changes", 1),
+        ("watch_service_members", "events", 2),
+        ("expire_leases", "leases/changes", 2),
+        ("watch_files", "events/changes", 2),
     ],
 )
-def test_a_stream_resumes_after_a_stop_in_mid_batch(spark, hostile_dir, out_dir, monkeypatch, name, unfinished):
-    job = all_jobs()[name]
+def test_a_stream_resumes_after_a_stop_in_mid_batch(spark, hostile_dir, out_dir, monkeypatch, name, table, writes):
+    job, write, written = all_jobs()[name], DataFrameWriter.parquet, itertools.count(1)
     options = {"batch_limit": 40} if name == "stream_customer_changes" else {"max_files": 1}
-    monkeypatch.setattr(stream_tables, "MERGE_EVERY", 2)
-    monkeypatch.setattr(stream_tables, "BUCKET_BYTES", 4_000)
-    stop_once(monkeypatch, "write_text", unfinished)
-    with pytest.raises(StreamingQueryException, match="Simulated stop"):
-        job(spark, hostile_dir, out_dir, **options)
-    result = job(spark, hostile_dir, out_dir, **options)
-    if name in MODELS:
-        assert_rows(result, MODELS[name](hostile_dir))
-    else:
-        assert_matches_sql(job, result, hostile_dir)
 
+    def write_and_stop(writer, path, **how):
+        write(writer, path, **how)
+        if path == f"{out_dir}/{table}" and next(written) == writes:
+            raise OSError("Simulated stop")
 
-def test_an_old_stream_reads_no_more_for_a_batch_than_a_young_one(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(stream_tables, "MERGE_EVERY", 2)
-    reads = []
-    for owner, action in ((folders, "read_text"), (folders, "list_names"), (DataFrameReader, "parquet")):
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_stop)
+    with pytest.raises(StreamingQueryException, match="Simulated stop"):
+        job(spark, hostile_dir, out_dir, **options)
+    assert_job_result(name, job(spark, hostile_dir, out_dir, **options), hostile_dir)
 
-        def counted(subject, *paths, original=getattr(owner, action), **options):
-            reads[-1].extend(paths)
-            return original(subject, *paths, **options)
 
-        monkeypatch.setattr(owner, action, counted)
+@pytest.mark.parametrize("name, options", [("route_fanout", {"max_files": 1}), ("drain_queue", {"batch_limit": 20})])
+def test_a_batch_that_was_stored_but_not_marked_done_is_not_stored_again(spark, hostile_dir, out_dir, name, options):
+    job = all_jobs()[name]
+    job(spark, hostile_dir, out_dir, **options)
+    last = max(Path(out_dir).glob("checkpoint/commits/[0-9]*"), key=lambda file: int(file.name))
+    for mark in (last, last.with_name(f".{last.name}.crc")):
+        mark.unlink(missing_ok=True)
+    assert_job_result(name, job(spark, hostile_dir, out_dir, **options), hostile_dir)
+    assert last.exists()
+
+
+@pytest.mark.parametrize("name", ["hit_counter", "rollout_health_stream", "watch_config", "route_topic"])
+def test_streams_on_the_state_store_never_read_their_history(spark, hostile_dir, out_dir, monkeypatch, name):
+    paths, read = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, path: paths.append(path) or read(reader, path))
+    all_jobs()[name](spark, hostile_dir, out_dir, max_files=1)
+    # The one read is that of the result.
+    assert sum(path.startswith(out_dir) for path in paths) == 1
+
+
+def test_lookups_read_only_the_partitions_that_they_touch(spark, out_dir):
+    table = KeyedTable(spark, f"{out_dir}/table", ["id"], found_by=["id"])
+    journal = Journal(spark, f"{out_dir}/journal", "id", day_of("ts"))
+    rows = spark.range(400).selectExpr("id", "TIMESTAMP_NTZ '2022-01-01 00:05:00' + id * INTERVAL 1 HOUR AS ts")
+    for batch in (1, 2):
+        table.write(journal.append(rows.where(f"id % 2 = {batch % 2}"), batch), batch)
+    late = rows.where("id = 79")
+    touched = {f"part={part}" for part in late.select(key_bucket("id"), day_of("ts")).first()}
+    for file in Path(out_dir).rglob("*.parquet"):
+        if file.parent.name not in touched:
+            file.write_text("Deliberately not Parquet")
+    found, nearby = table.read(3, among=late.select("id")), journal.around(late, "ts", 60, 3)
+    assert found.count() == nearby.where("id <= 79").count() == 1 and journal.append(late, 3).isEmpty()
 
-    states, events = KeyedTable(spark, f"{out_dir}/s", ["file_path"]), KeyedTable(spark, f"{out_dir}/e", ["file_id"])
-    for batch in range(1, 10):
-        reads.append([])
-        write = f"SELECT {batch}L AS file_id, '/{batch % 2}' AS file_path, 0 AS modified_at, X'00' AS digest"
-        update_file_events(spark.sql(write), batch, Journal(spark, f"{out_dir}/w", "file_id"), states, events)
-    assert len(reads[2]) == len(reads[4]) == len(reads[8])
-    assert_rows(events.read().groupBy("event").count(), [("created", 2), ("touched", 7)])
 
+def test_a_late_increment_is_added_in_its_place(spark, tables):
+    def increments(*scores):
+        return [(seq, at(0), 0, "ZINCRBY", "board", "ann", None, score) for seq, score in scores]
 
-def test_lookups_read_only_the_buckets_that_they_touch(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(stream_tables, "MERGE_EVERY", 2)
-    monkeypatch.setattr(stream_tables, "BUCKET_BYTES", 1_000)
-    table, journal = KeyedTable(spark, f"{out_dir}/table", ["id"]), Journal(spark, f"{out_dir}/journal", "id", "ts")
-    hourly = "TIMESTAMP_NTZ '2022-01-01 00:05:00' + id * INTERVAL 1 HOUR AS ts"
-    rows = spark.range(400, numPartitions=1).selectExpr("id", hourly)
-    for batch in (1, 2):
-        table.write(journal.append(rows.where(f"id % 2 = {batch % 2}"), batch), batch)
-    late = rows.where("id = 7")
-    found, nearby = table.read(3, among=late.select("id")), journal.around(late, 60, 3)
-    assert len(found.inputFiles()) == len(nearby.inputFiles()) == 1 < len(table.read().inputFiles()) / 4
-    assert found.count() == nearby.where("id = 7").count() == 1 and journal.unseen(late, 3).isEmpty()
+    for arrival in ([(1, 1e16), (3, -1e16)], [(2, 1.0)], [(4, 0.5)]):
+        tables.add("kv_commands", increments(*arrival))
+    assert_rows(all_jobs()["zset_live_scores"](spark, tables.path, max_files=1), [(0, "board", "ann", 0.5)])
 
 
 def test_routing_joins_direct_bindings_on_their_key_and_shuffles_no_message(spark, hostile_dir):
@@ -150,7 +168,10 @@ def test_tables_copied_without_their_checkpoint_are_refused(spark, tables, out_d
 def test_a_backlog_in_one_file_is_drained_in_limited_batches(spark, tables, out_dir):
     tables.add("mq_messages", [(seq % 7, at(0), "", "mail", None, bytes([255, seq % 7])) for seq in range(9)])
     drain_queue(spark, tables.path, out_dir, batch_limit=4)
-    assert [spark.read.parquet(batch).count() for _, batch in newest_first(spark, f"{out_dir}/messages")] == [0, 3, 4]
+    logs = sorted(Path(out_dir).glob("messages/_spark_metadata/[0-9]*"))
+    batches = [[json.loads(line)["path"] for line in log.read_text().splitlines()[1:]] for log in logs]
+    sizes = [spark.read.parquet(*files).count() for files in batches]
+    assert max(sizes) <= 4 and sum(sizes) == 7
     tables.add("mq_messages", [(0, at(0), "", "mail", None, b"\xff\0"), (7, at(0), "", "", None, b"")])
     assert_matches_sql(drain_queue, drain_queue(spark, tables.path, out_dir, batch_limit=4), tables.path)
 
@@ -160,18 +181,19 @@ def test_customer_writes_are_merged_at_a_limited_rate_and_bad_names_set_aside(sp
     requests = [(3, "delete_customer", 2, None), (1, "save_customer", 1, None), (2, "save_customer", 2, "late")]
     tables.add("shop_changes", [(seq, at(0), op, key, None, None, name) for seq, op, key, name in requests])
     assert_rows(stream_customer_changes(spark, tables.path, out_dir, batch_limit=2), [(1, "kept", None)])
-    assert [batch for batch, _ in newest_first(spark, f"{out_dir}/quarantine")] == [2, 1]
-    refused = Journal(spark, f"{out_dir}/quarantine", "last_seq").read()
+    assert folders.list_names(spark, f"{out_dir}/checkpoint/commits") == ["0", "1"]
+    refused = KeyedTable(spark, f"{out_dir}/quarantine", ["last_seq"]).read()
     assert_rows(refused.select("id", "reason"), [(1, "missing_name")])
 
 
 def test_a_journal_looks_back_only_as_far_as_it_must(spark, out_dir):
-    journal = Journal(spark, out_dir, "id")
+    journal = Journal(spark, out_dir, "id", key_bucket("id"))
     for batch, (start, stop) in enumerate([(0, 10), (10, 20), (0, 0), (3, 4), (20, 30)], 1):
         journal.append(spark.range(start, stop), batch)
-    tail = journal.from_id(18, before=6)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        tail = journal.where(F.col("id") >= 18, before=6)
+        assert re.search(r"PushedFilters: [^]]*GreaterThanOrEqual\(id,18\)", physical_plan(tail))
     assert_rows(tail, zip(range(18, 30)))
-    assert not any("v000001" in file for file in tail.inputFiles())
     assert_rows(journal.append(spark.range(-1, 31), 6), [(-1,), (30,)])
 
 
@@ -184,7 +206,7 @@ def test_deliveries_keep_their_bodies_in_a_folder_per_queue(spark, tables, out_d
     route_topic(spark, tables.path, out_dir)
     bodies = {
         re.sub("[0-9a-f]{32}", "", folder.name): sorted(row.body for row in spark.read.parquet(str(folder)).collect())
-        for folder in Path(out_dir).glob("deliveries/*/queue=*")
+        for folder in Path(out_dir).glob("deliveries/queue=*")
     }
     assert bodies == {"queue=first": [b"aaa.1", b"aaa.2"], "queue=~ab": [b"1", b"aaa.1"]}
 
@@ -222,11 +244,11 @@ def test_alerts_wait_for_late_heartbeats_across_a_restart(spark, tables, out_dir
 
 
 def test_with_a_trigger_interval_a_stream_keeps_polling_until_its_source_fails(spark, tables, out_dir):
-    stored = Journal(spark, f"{out_dir}/messages", "seq")
+    stored = f"{out_dir}/messages"
 
     def wait_for(count: int) -> None:
         deadline = time.monotonic() + 90
-        while (rows := stored.read()) is None or rows.count() < count:
+        while not Path(stored).exists() or spark.read.schema("seq long").parquet(stored).count() < count:
             assert time.monotonic() < deadline
             time.sleep(0.2)
 
