@@ -1,110 +1,54 @@
 """Follow values through chains of renames and moves of any length.
 
-Whether a move succeeds depends on what its two keys hold, which may depend on earlier moves. Replaying the log
-in one place would not scale, and grouping connected keys fails when one hot key connects them all. Instead:
-
-1. Each end of each move is linked to the event before it on the same key. After a SET or DEL, what the key
-   holds is known at once.
-2. The moves are cut into stretches of bounded size that are replayed side by side. What a key held before the
-   stretch may be unknown; it is then passed on as "whatever that earlier move left".
-3. A join replaces these placeholders with what the other stretches found, and the unsettled moves go through
-   step 2 again. Placeholders reach twice as far with every pass, so plain chains settle in a logarithmic
-   number of passes, and no more are made.
-4. What is left hinges move by move on earlier outcomes. It is split into independent groups, which are replayed
-   side by side, a stretch of each per wave. Each stretch is replayed once and hands its results to later waves.
+Each end of each move is linked to the event before it on the same key. After a SET or DEL, what the key holds is
+known at once. After another move it is a pointer: "whatever that move left there". In every pass a projection works
+out what each move leaves, as far as that is decided, and a join replaces the pointers with what they point to. So
+pointers reach twice as far each time, and chains and trees of renames settle in a logarithmic number of passes
+(Miller and Reif, 1985).
+
+A move that never overwrites also depends on its target being free. Such moves can hinge on one another in a way that
+no pointer skips: they form a network of comparators, for which no parallel evaluation is known. Only what is still
+open after the passes is gone through in order, each independent tangle in a task of its own.
 """
 
-import math
+import itertools
 from collections.abc import Iterator
-from typing import NamedTuple
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backhaul.functions.pieces import map_partitions
 from backhaul.operators import ordered
 from backhaul.operators.graphs import smallest_reachable
-from backhaul.operators.joins import lookup, union_all
+from backhaul.operators.joins import lookup
 from backhaul.operators.keyspace import KEY, with_move_targets
 from backhaul.scratch import checkpoint, materialize, output_folder
-from backhaul.sources import folders
-
-MOVES_PER_TASK = 50_000
 
 _ENDS = ("source", "target")
+_IS_SETTLED = "source_after.pointer IS NULL AND target_after.pointer IS NULL"
 
 
-class _Holding(NamedTuple):
-    """What a key holds: the value of the SET `origin_seq` after so many `moves`, or nothing.
+def _holding(pointer: str = "NULL", value: str = "NULL") -> str:
+    """SQL for what a key holds: what the move `pointer.seq` left at its `end`, or if that is nothing, `value`.
 
-    With `as_seq` it is a placeholder for whatever that move left at its `as_end`, carried `moves` more times.
-    `present` may then be unknown.
+    Each part may be null, and counts the `moves` that carried it here. So a key with a `value` surely holds something.
     """
-
-    as_seq: int | None = None
-    as_end: str | None = None
-    origin_seq: int | None = None
-    moves: int = 0
-    present: bool | None = False
-
-
-_NOTHING = _Holding()
-
-
-def _holding(event: str) -> str:
-    """SQL for the `_Holding` of a key after the given event, which may be null."""
     return f"""named_struct(
-        'as_seq', IF({event}.end IS NULL, NULL, {event}.seq), 'as_end', {event}.end,
-        'origin_seq', IF({event}.command = 'SET', {event}.seq, NULL), 'moves', 0,
-        'present', IF({event}.end IS NULL, {event}.command <=> 'SET', NULL))"""
+        'pointer', CAST({pointer} AS struct<seq:long, end:string, moves:int>),
+        'value', CAST({value} AS struct<origin_seq:long, moves:int>))"""
 
 
-def _move(seq: int, overwrites: bool, source: _Holding, target: _Holding) -> tuple[_Holding, _Holding]:
-    """What a move leaves at its source and target, as far as their holdings decide it."""
-    if source.present is False or (target.present and not overwrites):
-        return source, target
-    if target.present is False or (source.present and overwrites):
-        return _NOTHING, source._replace(moves=source.moves + 1)
+def _carried(holding: str, times: str) -> tuple[str, str]:
+    """SQL for a holding's pointer and value after so many more moves."""
+    pointer, value = f"{holding}.pointer", f"{holding}.value"
     return (
-        _NOTHING if overwrites else _Holding(seq, "source", present=None),
-        _Holding(seq, "target", present=source.present or target.present),
+        f"IF({pointer} IS NULL, NULL, struct({pointer}.seq, {pointer}.end, {pointer}.moves + {times} AS moves))",
+        f"IF({value} IS NULL, NULL, struct({value}.origin_seq, {value}.moves + {times} AS moves))",
     )
 
 
-def _tuples(structs: pa.StructArray) -> Iterator[tuple]:
-    return zip(*(field.to_pylist() for field in structs.flatten()))
-
-
-def _resolved(holding: _Holding, left: dict) -> _Holding:
-    """A placeholder replaced with what its move `left`, if that is known."""
-    found = left.get((holding.as_seq, holding.as_end))
-    if found is None:
-        return holding
-    present = holding.present if found.present is None else found.present
-    return found._replace(moves=found.moves + holding.moves, present=present)
-
-
-def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fill in what each move finds and leaves behind. Moves are sorted, and each `group` is one stretch."""
-    left, current = {}, None
-    for batch in batches:
-        rows, starts = [], (_tuples(batch[f"{end}_before"]) for end in _ENDS)
-        scalars = (batch[name].to_pylist() for name in ("group", "seq", "overwrites"))
-        for group, seq, overwrites, *ends in zip(*scalars, *starts):
-            if group != current:
-                left, current = {}, group
-            before = [_resolved(_Holding(*known), left) for known in ends]
-            after = left[seq, "source"], left[seq, "target"] = _move(seq, overwrites, *before)
-            rows.append((*before, *after))
-        columns = dict(zip(batch.schema.names, batch.columns))
-        columns |= dict(zip((f"{end}_{when}" for when in ("before", "after") for end in _ENDS), zip(*rows)))
-        yield pa.RecordBatch.from_pydict(columns, batch.schema)
-
-
-def _replayed(stretches: DataFrame) -> DataFrame:
-    return stretches.sortWithinPartitions("group", "seq").mapInArrow(_replay, stretches.schema.toNullable())
-
-
 def _linked_events(commands: DataFrame) -> DataFrame:
     """Every end of a move and every key's last event, each with the `prior` event on its key."""
     is_write = "command IN ('SET', 'DEL')"
@@ -127,87 +71,105 @@ def _linked_events(commands: DataFrame) -> DataFrame:
 
 
 def _moves(events: DataFrame) -> DataFrame:
-    """One row per move, with what is known to be at each end before it."""
-    ends = [F.expr(f"any_value(prior) FILTER (WHERE end = '{end}') AS {end}") for end in _ENDS]
-    moves = events.where("end IS NOT NULL").groupBy("seq", "command").agg(*ends)
-    columns = ["seq", "0L AS group", "command = 'RENAME' AS overwrites"]
-    for end in _ENDS:
-        columns += [f"{_holding(end)} AS {end}_{when}" for when in ("before", "after")]
-    return moves.selectExpr(*columns)
+    """One row per move, with what its `source` and `target` hold before it."""
+    # A RENAME always leaves its source empty.
+    pointer = "IF(prior.end = 'target' OR prior.command IN ('RENAMENX', 'MOVE'), struct(prior.seq, prior.end, 0), NULL)"
+    before = _holding(pointer, "IF(prior.command = 'SET', struct(prior.seq, 0), NULL)")
+    ends = (F.expr(f"any_value({before}) FILTER (WHERE end = '{end}') AS {end}") for end in _ENDS)
+    moves = events.where("end IS NOT NULL").groupBy("seq", F.expr("command = 'RENAME' AS overwrites")).agg(*ends)
+    return moves.withColumn("target_taken", F.lit(None).cast("boolean"))
+
+
+def _with_outcomes(moves: DataFrame) -> DataFrame:
+    """Add what each move leaves at its ends. Where that is undecided, it points to the move itself."""
+    arriving = _holding(*_carried("source", "1"))
+    nothing, either = _holding(), "IF(loser.pointer IS NULL, winner.pointer, struct(seq, 'target' AS end, 0 AS moves))"
+    contested = moves.selectExpr(
+        "*", f"IF(overwrites, {arriving}, target) AS winner", f"IF(overwrites, target, {arriving}) AS loser"
+    )
+    return contested.selectExpr(
+        *moves.columns,
+        f"""CASE WHEN overwrites OR source <=> {nothing} OR target <=> {nothing} OR NOT target_taken THEN {nothing}
+                 WHEN target.value IS NOT NULL OR target_taken THEN source
+                 ELSE {_holding("struct(seq, 'source', 0)")} END AS source_after""",
+        f"""CASE WHEN NOT target_taken THEN IF(overwrites, winner, loser)
+                 WHEN winner.value IS NOT NULL OR target_taken AND NOT overwrites THEN winner
+                 WHEN winner.pointer IS NULL THEN loser
+                 ELSE {_holding(either, "loser.value")} END AS target_after""",
+    )
 
 
 def _left_behind(moves: DataFrame) -> DataFrame:
-    return moves.selectExpr(
-        "seq AS as_seq", "stack(2, 'source', source_after, 'target', target_after) AS (as_end, found)"
-    )
+    ends = "stack(2, 'source', source_after, 'target', target_after) AS (at_end, found)"
+    return moves.selectExpr("seq AS at_seq", ends)
 
 
-def _substitute(moves: DataFrame, known: DataFrame) -> DataFrame:
-    """Replace the placeholders that moves start from with what is now known about them."""
+def _follow_pointers(moves: DataFrame, known: DataFrame) -> DataFrame:
+    """The moves without their outcomes, and with each pointer to one of `known` replaced by what that leaves."""
+    moves, left = moves.drop("source_after", "target_after"), _left_behind(known)
     for end in _ENDS:
-        old = f"{end}_before"
-        new = F.col("found").withField("moves", F.expr(f"found.moves + {old}.moves"))
-        new = new.withField("present", F.coalesce("found.present", f"{old}.present"))
-        joined = lookup(moves.select("*", f"{old}.as_seq", f"{old}.as_end"), known, ["as_seq", "as_end"], "left")
-        moves = joined.withColumn(old, F.coalesce(new, old)).select(*moves.columns)
+        asking = moves.selectExpr("*", f"{end}.pointer.seq AS at_seq", f"{end}.pointer.end AS at_end")
+        pointer, value = _carried("found", f"{end}.pointer.moves")
+        followed = F.expr(f"IF(found IS NULL, {end}, {_holding(pointer, f'coalesce({value}, {end}.value)')})")
+        moves = lookup(asking, left, ["at_seq", "at_end"], "left").withColumn(end, followed).select(*moves.columns)
     return moves
 
 
-def _settle_in_waves(moves: DataFrame, moves_per_task: int) -> DataFrame:
-    """Settle moves whose placeholders refer only to one another."""
-    spark, folder = moves.sparkSession, output_folder(moves.sparkSession, None)
-    needs = moves.selectExpr("seq", "explode(array(source_before.as_seq, target_before.as_seq)) AS needed").dropna()
-    groups = smallest_reachable(needs).toDF("seq", "first")
-    grouped = checkpoint(moves.join(groups, "seq", "left").withColumn("group", F.coalesce("first", "seq")))
-    placed = ordered.running(grouped, ["group"], ["seq"], {"nth": ordered.row_count()})
-    placed = checkpoint(placed.selectExpr(*moves.columns, f"(nth - 1) DIV {moves_per_task} AS wave"))
-    readers = needs.join(placed.select("seq", "wave"), "seq").groupBy("needed").agg(F.collect_set("wave"))
-    planned = placed.join(readers.toDF("seq", "readers"), "seq", "left")
-    planned.hint("rebalance", "wave").write.parquet(f"{folder}/planned", partitionBy="wave")
-
-    def stored(path: str) -> DataFrame:
-        return spark.read.schema(planned.drop("wave").schema).parquet(f"{folder}/{path}")
-
-    # A settled move is filed under wave -1, and under each later wave that needs it.
-    for wave in range(placed.agg(F.max("wave")).first()[0] + 1):
-        due = stored(f"planned/wave={wave}")
-        if folders.exists(spark, f"{folder}/settled/wave={wave}"):
-            due = _substitute(due, _left_behind(stored(f"settled/wave={wave}")))
-        filed = f"explode(array_prepend(filter(nvl(readers, array()), reader -> reader > {wave}), -1L)) AS wave"
-        done = _replayed(due.repartition("group")).selectExpr("*", filed)
-        done.write.parquet(f"{folder}/settled", mode="append", partitionBy="wave")
-    return stored("settled/wave=-1").select(*moves.columns)
-
-
-def _settle(events: DataFrame, moves_per_task: int) -> DataFrame:
-    """Every move with what it found and left at each end, without placeholders."""
-    is_settled = F.expr("source_after.as_seq IS NULL AND target_after.as_seq IS NULL")
-    moves, count, settled = _moves(events), events.where("end = 'source'").count(), []
-    for _ in range(1 + math.ceil(count / moves_per_task).bit_length()):
-        replayed = materialize(_replayed(moves.repartitionByRange(max(1, math.ceil(count / moves_per_task)), "seq")))
-        settled.append(replayed.where(is_settled))
-        unsettled = replayed.where(~is_settled)
-        count = unsettled.count()
+def _decide_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Whether each move of each sorted `tangle` finds its target taken. Only which ends are occupied is tracked."""
+    moves = (move for batch in batches for move in batch.to_pylist())
+    for _, tangle in itertools.groupby(moves, itemgetter("tangle")):
+        occupied = set()
+        for move in tangle:
+            places = [move[end]["pointer"] and itemgetter("seq", "end")(move[end]["pointer"]) for end in _ENDS]
+            source, target = (place in occupied or bool(move[end]["value"]) for place, end in zip(places, _ENDS))
+            occupied.difference_update(places)
+            after = source and target and not move["overwrites"], source or target
+            occupied.update((move["seq"], end) for end in itertools.compress(_ENDS, after))
+            yield move["seq"], target
+
+
+def _untangle(moves: DataFrame) -> DataFrame:
+    """The `seq` and `target_taken` of moves that point only to one another, and to no end twice."""
+    needs = moves.selectExpr("seq", "explode(array(source.pointer.seq, target.pointer.seq))").dropna()
+    tangles = smallest_reachable(needs).toDF("seq", "first")
+    placed = moves.join(tangles, "seq", "left").withColumn("tangle", F.coalesce("first", "seq"))
+    in_order = placed.repartition("tangle").sortWithinPartitions("tangle", "seq")
+    return map_partitions(in_order, _decide_in_order, "seq long, target_taken boolean")
+
+
+def _settle(events: DataFrame) -> DataFrame:
+    """Every move with what it found and left at each end, without pointers in what it left."""
+    spark, moves, is_settled = events.sparkSession, _moves(events), F.expr(_IS_SETTLED)
+    folder = output_folder(spark, None)
+    for number in itertools.count():
+        worked = _with_outcomes(moves)
+        worked.write.parquet(f"{folder}/pass={number}")
+        passes = spark.read.schema(worked.withColumn("pass", F.lit(0)).schema).parquet(folder)
+        first, latest = (passes.where(F.col("pass") == each).drop("pass") for each in (0, number))
+        settled, unsettled = passes.where(is_settled).drop("pass"), latest.where(~is_settled)
+        count, undecided = unsettled.selectExpr("count(*)", "count_if(source_after.pointer.seq = seq)").first()
         if count == 0:
-            return union_all(settled)
-        moves = _substitute(unsettled, _left_behind(union_all([*settled, unsettled])))
-    rest = materialize(_substitute(unsettled, _left_behind(union_all(settled))))
-    return union_all([*settled, _settle_in_waves(rest, moves_per_task)])
+            return settled
+        moves = _follow_pointers(unsettled, passes.where(is_settled | (F.col("pass") == number)))
+        if undecided and number > count.bit_length() + 1:
+            tangled = _follow_pointers(first.join(unsettled, "seq", "left_semi"), settled)
+            moves = moves.drop("target_taken").join(_untangle(materialize(tangled)), "seq")
 
 
-def successful_moves(commands: DataFrame, moves_per_task: int = MOVES_PER_TASK) -> DataFrame:
+def successful_moves(commands: DataFrame) -> DataFrame:
     """The `seq` of each rename or move that carried a value."""
-    moves = _settle(checkpoint(_linked_events(commands)), moves_per_task)
-    return moves.where("source_before.present AND NOT source_after.present").select("seq")
+    moves = _settle(checkpoint(_linked_events(commands)))
+    return moves.where("source.value IS NOT NULL AND source_after.value IS NULL").select("seq")
 
 
-def trace_values(commands: DataFrame, moves_per_task: int = MOVES_PER_TASK) -> DataFrame:
+def trace_values(commands: DataFrame) -> DataFrame:
     """The string keys at the end of the log, each with the SET that wrote its value and how often that moved."""
     events = checkpoint(_linked_events(commands))
-    outcomes = _left_behind(_settle(events, moves_per_task))
     last = events.where("next_seq IS NULL")
     written = last.where("command = 'SET'").selectExpr(*KEY, "seq AS origin_seq", "0 AS moves")
-    moved = last.selectExpr(*KEY, "seq AS as_seq", "end AS as_end").join(outcomes, ["as_seq", "as_end"])
-    holders = written.union(moved.where("found.present").select(*KEY, "found.origin_seq", "found.moves"))
+    outcomes = _left_behind(_settle(events))
+    moved = last.selectExpr(*KEY, "seq AS at_seq", "end AS at_end").join(outcomes, ["at_seq", "at_end"])
+    holders = written.union(moved.where("found.value IS NOT NULL").select(*KEY, "found.value.*"))
     values = commands.where("command = 'SET'").selectExpr("seq AS origin_seq", "text_value").distinct()
     return holders.join(values, "origin_seq").select(*KEY, "text_value", "origin_seq", "moves")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backhaul.functions.times import moment
 from backhaul.operators import keyspace
-from backhaul.operators.renames import MOVES_PER_TASK, trace_values
+from backhaul.operators.renames import trace_values
 from backhaul.plans import job
 from backhaul.scratch import checkpoint, output_folder
 from backhaul.sources.outputs import accepted, publish, publish_screened
@@ -102,10 +102,10 @@ def kv_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 @job
-def kv_trace_renames(spark: SparkSession, data_dir: str, *, moves_per_task: int = MOVES_PER_TASK) -> DataFrame:
+def kv_trace_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay renames and moves in order to see where every value ends up.
 
     One row per string key at the end of the log, with the SET that wrote its value (`origin_seq`) and how often the
     value was carried.
     """
-    return trace_values(read_table(spark, data_dir, "kv_commands"), moves_per_task)
+    return trace_values(read_table(spark, data_dir, "kv_commands"))

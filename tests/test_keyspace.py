@@ -1,15 +1,16 @@
+import itertools
 import random
 from datetime import timedelta
 
 import pytest
 
-from backhaul.operators import renames, sorted_sets
+from backhaul.operators import sorted_sets
 from backhaul.operators.keyspace import live_strings, sample_keys, scan_keys
 from backhaul.plans.keyspace import leaderboards, strings
 from backhaul.sources.outputs import quarantined, read_published
 from backhaul.sources.tables import read_table
 from tests.models import keyspace as model
-from tests.support import Tables, assert_rows, at, rows_of
+from tests.support import Tables, assert_rows, at, executed_plans, rows_of
 
 
 def add_commands(tables, *commands: tuple) -> None:
@@ -21,40 +22,46 @@ def add_commands(tables, *commands: tuple) -> None:
     tables.add("kv_commands", rows)
 
 
-@pytest.fixture
-def replays(monkeypatch) -> list:
-    """The moves that each pass or wave of `kv_trace_renames` replays."""
-    replayed, steps = renames._replayed, []
-    monkeypatch.setattr(renames, "_replayed", lambda moves: steps.append(moves) or replayed(moves))
-    return steps
+def traced(spark, tables) -> tuple[int, int]:
+    """Hold `kv_trace_renames` to a sequential replay. Returns its number of passes, and of stages in Python."""
+    with executed_plans(spark) as plans:
+        found = strings.kv_trace_renames(spark, tables.path)
+    assert_rows(found, model.kv_trace_renames(tables.path))
+    return sum("AS target_after" in plan for plan in plans), sum("MapInArrow" in plan for plan in plans)
 
 
-def test_a_long_chain_of_renames_settles_in_few_passes(spark, tables, replays):
+def test_a_long_chain_of_renames_settles_in_few_passes(spark, tables):
     chain = [(("RENAME", "RENAMENX")[step % 2], f"k{step}", {"new_key": f"k{step + 1}"}) for step in range(1600)]
     add_commands(tables, ("SET", "k0", {"text_value": "v"}), *chain)
-    assert_rows(strings.kv_trace_renames(spark, tables.path, moves_per_task=100), [(0, "k1600", "v", 0, 1600)])
-    assert len(replays) <= 6
+    assert traced(spark, tables) == (12, 0)
+
+
+def test_overwriting_renames_around_hot_keys_need_no_python(spark, tables):
+    draw = random.Random(3)
+    names = draw.choices(["RENAME", "SET", "DEL"], [60, 2, 1], k=2_000)
+    add_commands(tables, *((name, f"k{draw.randrange(4)}", {"new_key": f"k{draw.randrange(4)}"}) for name in names))
+    passes, python_stages = traced(spark, tables)
+    assert 1 < passes <= 12 and python_stages == 0
 
 
 @pytest.mark.parametrize("keys", [4, 30])
-def test_tangled_moves_across_stretches_equal_a_sequential_replay(spark, tables, keys):
+def test_tangled_moves_equal_a_sequential_replay(spark, tables, keys):
     draw = random.Random(keys)
     names = draw.choices(["RENAMENX", "RENAME", "MOVE", "SET", "DEL"], [8, 2, 1, 2, 1], k=240)
     add_commands(
         tables,
         *((name, f"k{draw.randrange(keys)}", {"new_key": f"k{draw.randrange(keys)}", "amount": 1}) for name in names),
     )
-    assert_rows(strings.kv_trace_renames(spark, tables.path, moves_per_task=40), model.kv_trace_renames(tables.path))
+    traced(spark, tables)
 
 
-def test_a_log_that_hinges_on_every_move_is_replayed_a_bounded_number_of_times(spark, tables, replays):
+def test_a_log_that_hinges_on_every_move_is_replayed_a_bounded_number_of_times(spark, tables):
     draw = random.Random(0)
     pairs = (draw.sample("abcdefghij", 2) for _ in range(800))
     moves = [("RENAMENX", source, {"new_key": target}) for source, target in pairs]
     add_commands(tables, *(("SET", key, {"text_value": key}) for key in "abcde"), *moves)
-    assert_rows(strings.kv_trace_renames(spark, tables.path, moves_per_task=20), model.kv_trace_renames(tables.path))
-    # Seven passes over all of the 40 stretches, and then each remaining stretch once.
-    assert len(replays) <= 41 and replays[7].count() == replays[-2].count() == 20
+    passes, python_stages = traced(spark, tables)
+    assert passes <= 25 and python_stages == 1
 
 
 def test_refused_renames_are_set_aside_with_their_reason(spark, tables, out_dir):
@@ -79,7 +86,15 @@ def test_scores_are_added_in_command_order_whatever_the_layout(spark, tables, mo
 
     assert scores(7) == totals
     monkeypatch.setattr(sorted_sets, "COMMANDS_PER_SUM", 10)
-    assert scores(3) == scores(7) == pytest.approx(totals)
+    assert scores(3) == scores(7) == totals
+
+
+def test_a_member_with_very_many_increments_has_the_sequential_score(spark):
+    commands = spark.range(200_000).selectExpr(
+        "3 * id - 70000 AS seq", "'ZINCRBY' command", "0 db", "'k' key_name", "'m' member_name", "0.1D score"
+    )
+    *_, total = itertools.accumulate([0.1] * 200_000)
+    assert rows_of(sorted_sets.build_sets(commands.union(commands))) == [(0, "k", "m", total)]
 
 
 def test_times_to_live_amid_the_log_equal_a_sequential_replay(spark, hostile_dir):
