@@ -1,13 +1,13 @@
 """Shortest paths and connected components of graphs that are too large for one machine."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.operators.joins import lookup
+from backhaul.operators.joins import lookup, union_all
 from backhaul.scratch import BucketedTable, materialize
 
+SHALLOW_LEVELS = 24
+
 
 def newly_reached(edges: DataFrame, frontier: DataFrame, visited: DataFrame) -> DataFrame:
     """The searches' distinct steps from the frontier to nodes that they have not visited."""
@@ -20,19 +20,56 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     `edges` has the columns `node` and `target`. Other columns of `starts` label separate searches, which all advance
     together, with no limit on depth. Edges and visited nodes are stored once, in buckets of their join keys, so
-    a level shuffles only its own frontier and candidates.
+    a level shuffles only its own frontier and candidates. What lies below `SHALLOW_LEVELS` is found by doubling.
     """
     key = starts.columns
     with (
         BucketedTable(edges, ["node"]) as links,
         BucketedTable(starts.withColumn("depth", F.lit(0)), key, partition_by=["depth"]) as visited,
     ):
-        for depth in itertools.count():
+        for depth in range(SHALLOW_LEVELS):
             known = visited.read()
             frontier = known.where(F.col("depth") == depth).select(*key)
             if frontier.isEmpty():
                 return visited.files()
             visited.append(newly_reached(links.read(), frontier, known).withColumn("depth", F.lit(depth + 1)))
+        return _finish_by_doubling(links.read(), visited.files(), key)
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Jumps of twice the length. Two are kept into each node, as a chain can be walked in two directions."""
+    walks = lookup(jumps.selectExpr("node AS middle", "target"), jumps.selectExpr("node", "target AS middle"), "middle")
+    return _thinned(walks.where("node != target"))
+
+
+def _thinned(jumps: DataFrame) -> DataFrame:
+    ends = F.array_distinct(F.array(F.min("node"), F.max("node"))).alias("ends")
+    return materialize(jumps.groupBy("target").agg(ends).select(F.explode("ends").alias("node"), "target"))
+
+
+def _finish_by_doubling(edges: DataFrame, visited: DataFrame, key: list[str]) -> DataFrame:
+    """Go on from the deepest level of `visited`, in passes that each double how far a chain of links is followed.
+
+    A jump stands for a real walk, so it may offer a depth that is too great but never one that is too small. The plain
+    edges correct such depths, and the search ends when they have nothing left to correct.
+    """
+
+    def offers(nodes: DataFrame, steps: DataFrame, length: int) -> DataFrame:
+        moved = {"node": F.col("target"), "depth": F.col("depth") + length}
+        return nodes.join(steps, "node").withColumns(moved).select(*key, "depth")
+
+    is_frontier, single_steps = F.col("depth") == SHALLOW_LEVELS, _thinned(edges)
+    reached = improved = visited.where(is_frontier)
+    visited, jumps, length = visited.where(~is_frontier), single_steps, 1
+    while True:
+        offered = offers(improved, edges, 1).union(offers(reached, jumps, length)).join(visited, key, "left_anti")
+        both = union_all([offered, reached.withColumn("known", F.col("depth"))])
+        merged = materialize(both.groupBy(*key).agg(F.min("depth").alias("depth"), F.min("known").alias("known")))
+        reached, improved = merged.drop("known"), merged.where("depth IS DISTINCT FROM known")
+        if improved.isEmpty():
+            return visited.unionByName(reached)
+        # Jumps that are longer than all that has been reached skip nothing more, so they start again.
+        jumps, length = (_doubled(jumps), 2 * length) if length < reached.count() else (single_steps, 1)
 
 
 def _descending(links: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from backhaul.operators import graphs
 from backhaul.operators.joins import lookup, not_in, outer_join
 from backhaul.operators.sieve import Sieve, without_keys
 from backhaul.scratch import BucketedTable
-from tests.support import assert_rows, physical_plan, rows_of, settings
+from tests.support import assert_rows, executed_plans, physical_plan, rows_of, settings
 
 TINY_SKEW_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -80,3 +80,26 @@ def test_searches_follow_long_cycles(spark):
     starts = spark.sql("SELECT * FROM VALUES ('ring', 3L), ('pair', 50L) AS t(search, node)")
     expected = [("ring", (3 + depth) % 20, depth) for depth in range(20)] + [("pair", 50, 0), ("pair", 51, 1)]
     assert_rows(graphs.shortest_paths(edges, starts), expected)
+
+
+def test_thousands_of_next_page_links_take_dozens_of_passes(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "SHALLOW_LEVELS", 2)
+    pages = random.Random(0).sample(range(1, 10**6), 5_000)
+    links = [(0, pages[0]), (pages[100], pages[150]), *zip(pages, pages[1:]), *zip(pages[1:], pages)]
+    links += [link for page in pages for link in ((page, 0), (page, -page))]
+    edges, starts = spark.createDataFrame(links, "node long, target long"), spark.range(1).toDF("node")
+    with executed_plans(spark) as plans:
+        found = graphs.shortest_paths(edges, starts)
+    depths = {page: min(place + 1, 102 + abs(place - 150)) for place, page in enumerate(pages)}
+    assert_rows(found, [(0, 0), *depths.items(), *((-page, depth + 1) for page, depth in depths.items())])
+    assert sum("InsertInto" in plan for plan in plans) < 60
+
+
+def test_doubling_gives_separate_searches_the_same_depths(spark, monkeypatch):
+    draw = random.Random(1)
+    links = [(node, node + draw.randint(-3, 5)) for node in range(40) for _ in range(3)]
+    edges = spark.createDataFrame(links, "node long, target long")
+    starts = spark.range(0, 40, 13).selectExpr("id", "id AS node")
+    by_levels = graphs.shortest_paths(edges, starts).collect()
+    monkeypatch.setattr(graphs, "SHALLOW_LEVELS", 1)
+    assert_rows(graphs.shortest_paths(edges, starts), by_levels)
