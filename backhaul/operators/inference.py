@@ -135,10 +135,12 @@ class Layout:
     @property
     def storage(self) -> str:
         """'typed' for a scalar column, or why the field is a variant: it is 'mixed' or 'folded'."""
-        return "mixed" if self.field_type == "mixed" else "folded" if self.field_type in ("struct", "array") else "typed"
+        return {"mixed": "mixed", "struct": "folded", "array": "folded"}.get(self.field_type, "typed")
 
     def uses(self, storage: str) -> bool:
-        return any(member.uses(storage) for member in self.members.values()) if self.members else self.storage == storage
+        if not self.members:
+            return self.storage == storage
+        return any(member.uses(storage) for member in self.members.values())
 
     def column_names(self) -> dict[str, str]:
         """A struct's field names as plain identifiers that differ in more than case, as Parquet tables need them."""
@@ -221,8 +223,8 @@ def _entries(value: Column, layout: Layout, pointer: Column, storage: str, descr
 
 
 def _as_leaf(value: Column, layout: Layout) -> list[Column]:
-    own_type = layout.field_type.replace("bigint", "double")
-    values = ((value if kind == own_type else F.lit(None)).cast(kind).alias(name) for kind, name in _VALUE_COLUMNS.items())
+    given = {layout.field_type.replace("bigint", "double"): value}
+    values = (F.lit(given.get(kind)).cast(kind).alias(name) for kind, name in _VALUE_COLUMNS.items())
     return [F.lit(layout.field_type).alias("field_type"), *values]
 
 
@@ -231,7 +233,7 @@ def _as_json(value: Column, layout: Layout) -> list[Column]:
 
 
 def _unfold(texts: DataFrame, with_lineage: bool) -> DataFrame:
-    """The leaves inside each `json`, optionally with the `lineage` of field ids from its `field_id` down to their own."""
+    """The leaves inside each `json`, optionally with the `lineage` of ids from its `field_id` down to their own."""
 
     def leaves(batch: pa.RecordBatch) -> Iterator[tuple]:
         starts = zip(*(batch[name].to_pylist() for name in ("doc_id", "pointer", "field_id")), _decoded(batch["json"]))

@@ -105,14 +105,17 @@ class Migration:
             case StructType(), StructType():
                 rewrite = self._rewrite_fields(stored, wanted, path)
             case ArrayType(), ArrayType():
-                changes, convert, loses = self._rewrite(stored.elementType, wanted.elementType, path)
-                rewrite = _Rewrite(changes, lambda value: F.transform(value, convert), lambda value: F.exists(value, loses))
+                rewrite = self._rewrite_elements(stored, wanted, path)
             case MapType(), MapType() if widens(stored.keyType, wanted.keyType):
                 rewrite = self._rewrite_entries(stored, wanted, path)
             case _:
                 rewrite = _rewrite_whole(stored, wanted, path)
         return rewrite if rewrite.changes else _Rewrite([])
 
+    def _rewrite_elements(self, stored: ArrayType, wanted: ArrayType, path: str) -> _Rewrite:
+        changes, convert, loses = self._rewrite(stored.elementType, wanted.elementType, path)
+        return _Rewrite(changes, lambda values: F.transform(values, convert), lambda values: F.exists(values, loses))
+
     def _rewrite_entries(self, stored: MapType, wanted: MapType, path: str) -> _Rewrite:
         keys = _rewrite_whole(stored.keyType, wanted.keyType, path)
         values = self._rewrite(stored.valueType, wanted.valueType, path)
@@ -121,7 +124,8 @@ class Migration:
             converted = F.transform_values(entries, lambda _, value: values.convert(value))
             return F.transform_keys(converted, lambda key, _: keys.convert(key))
 
-        return _Rewrite(keys.changes + values.changes, convert, lambda value: F.exists(F.map_values(value), values.loses))
+        changes = keys.changes + values.changes
+        return _Rewrite(changes, convert, lambda entries: F.exists(F.map_values(entries), values.loses))
 
     def _rewrite_fields(self, stored: StructType, wanted: StructType, path: str) -> _Rewrite:
         prefix = f"{path}." if path else ""
@@ -178,7 +182,8 @@ def _rewrite_whole(stored: DataType, wanted: DataType, path: str) -> _Rewrite:
     is_safe = widens(stored, wanted) or wanted == StringType()
     changes = [Change("widen" if is_safe else "narrow", path, f"{stored.simpleString()} to {wanted.simpleString()}")]
     if is_safe:
-        return _Rewrite(changes, lambda value: F.to_json(value) if isinstance(stored, _CONTAINERS) else value.cast(wanted))
+        is_nested = isinstance(stored, _CONTAINERS)
+        return _Rewrite(changes, lambda value: F.to_json(value) if is_nested else value.cast(wanted))
     if isinstance(stored, _CONTAINERS) or isinstance(wanted, _CONTAINERS):
         return _Rewrite(changes, lambda value: _converted(F.lit(None), wanted), lambda value: value.isNotNull())
     return _Rewrite(

@@ -91,5 +91,6 @@ def split_by_weight(requests: DataFrame, stages: Sequence[Mapping[str, float]])
     for stage, weights in enumerate(stages, 1):
         pinned = tag.isin([version for version, weight in weights.items() if weight > 0]).eqNullSafe(True)
         version = F.when(pinned, tag).otherwise(weighted_choice(F.col("client_id"), weights))
-        assignments.append(F.struct(F.lit(stage).alias("stage"), pinned.alias("pinned"), version.alias("assigned_version")))
+        columns = F.lit(stage).alias("stage"), pinned.alias("pinned"), version.alias("assigned_version")
+        assignments.append(F.struct(*columns))
     return _tagged_clients(requests).select("client_id", F.inline(F.array(*assignments)))

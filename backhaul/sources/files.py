@@ -147,7 +147,8 @@ def scan_files(
             with source.open(path) if source else io.BytesIO(batch["content"][index].as_py()) as file:
                 yield from ((file_id, *row) for row in scan(file_id, path, file))
 
-    files = read_files(spark, data_dir, folder, endings).select("file_id", "file_path", *([] if folder else ["content"]))
+    files = read_files(spark, data_dir, folder, endings)
+    files = files.select("file_id", "file_path", *([] if folder else ["content"]))
     return flat_map(files, rows_of, f"file_id long, {schema}")
 
 

@@ -73,7 +73,8 @@ def read_numbered_lines(spark: SparkSession, path: str, ending: str = "", range_
     location, tasks = folders.real_location(spark, path), shuffle_partitions(spark)
     if folders.is_file(spark, path):
         location, _, name = location.rpartition("/")
-        described = {"file_path": F.lit(f"/{name}"), "size_bytes": F.lit(folders.size_in_bytes(spark, path)).cast("long")}
+        size = F.lit(folders.size_in_bytes(spark, path)).cast("long")
+        described = {"file_path": F.lit(f"/{name}"), "size_bytes": size}
         files = spark.range(1).withColumns(described)
     else:
         files = list_folder(spark, path).where(F.col("file_path").endswith(ending))
@@ -82,8 +83,9 @@ def read_numbered_lines(spark: SparkSession, path: str, ending: str = "", range_
         .selectExpr("file_path", "size_bytes", f"explode(sequence(0L, size_bytes - 1, {range_bytes}L)) AS start")
         .withColumn("stop", F.least(F.col("start") + range_bytes, "size_bytes"))
     )
-    counted = materialize(flat_map(ranges.repartition(tasks), partial(_count_lines, location), f"{_RANGES}, lines long"))
-    summed = ordered.running(counted, ["file_path"], ["start"], {"through": ordered.total(F.col("lines"))})
+    counted = flat_map(ranges.repartition(tasks), partial(_count_lines, location), f"{_RANGES}, lines long")
+    through = {"through": ordered.total(F.col("lines"))}
+    summed = ordered.running(materialize(counted), ["file_path"], ["start"], through)
     numbered = summed.where("lines > 0").selectExpr(*ranges.columns, "through - lines + 1 AS first_line")
     schema = ", ".join(map(" ".join, _LINES.items()))
     lines = numbered.repartition(tasks).mapInArrow(partial(_read_lines, location), schema)

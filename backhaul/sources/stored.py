@@ -39,7 +39,9 @@ class MigratedTable:
 
     def read(self) -> DataFrame:
         applied = self.applied()
-        return outputs.read_version(self.spark, applied[-1]["table"]) if applied else read_stored(self.spark, self.source)
+        if not applied:
+            return read_stored(self.spark, self.source)
+        return outputs.read_version(self.spark, applied[-1]["table"])
 
     def migrate(self, name: str, migration: Migration, allow_lossy: bool = False) -> DataFrame:
         """Rewrite the table, unless a migration of this `name` is on record, and return it as read back."""

@@ -31,7 +31,8 @@ def batch_of(folder: Path, *requests: int | dict) -> str:
 
 
 def data_files(out_dir: str) -> dict:
-    return {file: (file.stat().st_mtime_ns, file.read_bytes()) for file in Path(out_dir).glob("shop_orders/*/*.parquet")}
+    files = Path(out_dir).glob("shop_orders/*/*.parquet")
+    return {file: (file.stat().st_mtime_ns, file.read_bytes()) for file in files}
 
 
 def test_overlapping_batches_get_continuing_ids_and_leave_old_files_alone(spark, shop, tmp_path, out_dir):

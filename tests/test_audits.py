@@ -32,7 +32,8 @@ def test_a_hundred_thousand_rules_give_the_right_winners_without_a_nested_loop(s
         return "".join(draw.choices("/ab字.%", k=draw.randint(longest - 5, longest)))
 
     rules = {(kind, path(12)) for kind in ("exact", "priority", "prefix") for _ in range(35_000)}
-    rules |= {("prefix", path(8)) for _ in range(500)} | {("pattern", f"^{text}$") for text in (r".*\.A", "ab.*", "a.b.*")}
+    rules |= {("prefix", path(8)) for _ in range(500)}
+    rules |= {("pattern", f"^{text}$") for text in (r".*\.A", "ab.*", "a.b.*")}
     texts = {kind: {text for of_kind, text in rules if of_kind == kind} for kind in route_rules.KINDS}
     urls = [*(path(12) for _ in range(2_000)), *sorted(texts["exact"])[::500], "", "x.a\n"]
 
@@ -68,7 +69,8 @@ def test_patterns_go_by_their_order_and_may_heed_case(spark, tables, tmp_path):
 
 def test_a_silent_day_and_a_burst_of_nulls_are_written_as_alerts(spark, tables, out_dir):
     days = [0, 0, 1, 1, 3, 3]
-    rows = [{"request_id": key, "ts": at(DAY * day), "referer": "" if key < 5 else None} for key, day in enumerate(days)]
+    rows = [{"request_id": key, "ts": at(DAY * day), "referer": ""} for key, day in enumerate(days)]
+    rows[-1]["referer"] = None
     tables.add("http_requests", rows)
     audits.monitor_request_quality(spark, tables.path, out_dir, watched=("referer",), baseline_days=3, limit=0.9)
     alerts = read_published(spark, f"{out_dir}/alerts")
@@ -78,10 +80,12 @@ def test_a_silent_day_and_a_burst_of_nulls_are_written_as_alerts(spark, tables,
 
 def test_versions_get_their_shares_and_nobody_moves_needlessly(spark, tables):
     clients = [{"request_id": key, "client_id": f"c{key}"} for key in range(20_000)]
-    tags = [{"request_id": -key, "client_id": "tagged", "version_tag": tag} for key, tag in enumerate([None, "v1", "v2"], 1)]
+    newest_first = enumerate([None, "v1", "v2"], 1)
+    tags = [{"request_id": -key, "client_id": "tagged", "version_tag": tag} for key, tag in newest_first]
     tables.add("http_requests", [*clients, *tags, {"request_id": -9}])
     rows = records(traffic.split_traffic_by_weight(spark, tables.path))
-    assert {(row["stage"], row["assigned_version"]) for row in rows if row["pinned"]} == {(1, "v1"), (2, "v1"), (3, "v1")}
+    pinned = {(row["stage"], row["assigned_version"]) for row in rows if row["pinned"]}
+    assert pinned == {(1, "v1"), (2, "v1"), (3, "v1")}
     stages = [
         (weights, {row["client_id"]: row["assigned_version"] for row in rows if row["stage"] == stage})
         for stage, weights in enumerate(traffic.ROLLOUT_STAGES, 1)

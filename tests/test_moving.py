@@ -66,7 +66,8 @@ def test_no_frame_is_added_up_anew_for_every_row(spark):
 def test_response_sizes_take_their_parameters_and_never_overflow(spark, tables):
     largest = 2**63 - 1
     sizes = enumerate([largest, largest, None])
-    tables.add("http_requests", [{"request_id": key, "ts": at(0), "url": f"/a?{key}", "bytes_sent": n} for key, n in sizes])
+    requests = [{"request_id": key, "ts": at(0), "url": f"/a?{key}", "bytes_sent": size} for key, size in sizes]
+    tables.add("http_requests", requests)
     found = moving_response_sizes(spark, tables.path, offset=2, default=0, before=1, after=0)
     expected = [(0, None, largest), (0, 0, 2 * largest), (largest, 0, largest)]
     assert_rows(found.select("earlier_bytes", "later_bytes", "moving_total"), expected)

@@ -25,7 +25,8 @@ AWKWARD = [
     "[1]",
     None,
 ]
-TREES = "id long, home struct<city:string, floor:long>, pupils array<struct<name:string, age:long, marks:map<string,long>>>"
+TREES = """id long, home struct<city:string, floor:long>,
+    pupils array<struct<name:string, age:long, marks:map<string,long>>>"""
 TREE_ROWS = [
     (1, ("Ulm", None), [("Al", 7, {"art": 1}), None, ("Al", 7, None)]),
     (2, None, None),
@@ -66,7 +67,8 @@ def test_a_document_of_any_depth_keeps_its_values(spark, tables):
 
 def test_json_lines_get_a_schema_from_every_row_and_are_read_by_field(spark, tmp_path, out_dir):
     lines = [json.dumps({"id": key, "pets": [{"name": "Rex", "age": 3}]}) for key in range(5_000)]
-    (tmp_path / "pets.json").write_text("\n".join([*lines, "{oops", '{"id": "x", "pets": [{"age": 0.5}], "last": true}']))
+    lines += ["{oops", '{"id": "x", "pets": [{"age": 0.5}], "last": true}']
+    (tmp_path / "pets.json").write_text("\n".join(lines))
     typed_tables.load_inferred_documents(spark, str(tmp_path / "pets.json"), out_dir, json_lines=True)
     schema = "struct<id:variant,pets:array<struct<age:double,name:string>>,last:boolean>"
     assert last_report(spark, out_dir) == {"schema": schema, "documents": 5_001}
@@ -81,14 +83,15 @@ def test_only_the_wanted_leaves_are_read_and_rows_keep_their_shape(spark, trees)
         narrow = typed_tables.read_nested_fields(spark, trees, fields=("pupils.age", "home.floor"))
         read = re.findall(r"ReadSchema: (\S+)", physical_plan(narrow))
     assert read == ["struct<pupils:array<struct<age:bigint>>,home:struct<floor:bigint>>"]
-    shapes = [(pupils and [pupil and pupil[1:2] for pupil in pupils], home and home[1:]) for _, home, pupils in TREE_ROWS]
+    shapes = [(pupils and [each and each[1:2] for each in pupils], home and home[1:]) for _, home, pupils in TREE_ROWS]
     assert_rows(narrow, shapes)
     with pytest.raises(ValueError, match="pupils.height"):
         typed_tables.read_nested_fields(spark, trees, fields=("pupils.height",))
 
 
 def test_a_nested_migration_is_refused_applied_skipped_and_reverted(spark, trees, out_dir):
-    with pytest.raises(ValueError, match="drop home.floor, narrow pupils.age, narrow pupils.called, narrow pupils.marks"):
+    refusal = "drop home.floor, narrow pupils.age, narrow pupils.called, narrow pupils.marks"
+    with pytest.raises(ValueError, match=refusal):
         typed_tables.migrate_table(spark, trees, out_dir, **NEW_TREES)
     for _ in range(2):
         migrated = typed_tables.migrate_table(spark, trees, out_dir, allow_lossy=True, **NEW_TREES)
