@@ -24,6 +24,7 @@ from backhaul.llm.training import labelled_sample
 # A longer word is read as overlapping terms, and a longer sentence as several sentences.
 TERM_LETTERS = 16
 SENTENCE_TERMS = 24
+MAX_SENTENCES = 3_000
 
 _SPELLED_OUT_LETTERS = 4
 _STEM_LETTERS = (4, 6)
@@ -33,7 +34,6 @@ _HARMLESS_USE = 0.25
 # The log of the odds against a term being an insult, which its counts have to outweigh.
 _CONVINCING_SUSPICION = 9.0
 _PASSES = 2
-_SENTENCES_PER_PASS = 3_000
 _CLEAN_MARGIN = -0.25
 _MARGIN_TO_LOG_ODDS = 3.0
 _REMEMBERED_TERMS = 2**19
@@ -284,7 +284,7 @@ def _disguised(sentences: Sentences, toxic: np.ndarray, suspicion: np.ndarray) -
 
 
 def _fit_machine(
-    sentences: Sentences, from_toxic: np.ndarray, landmarks: int, cost: float
+    sentences: Sentences, from_toxic: np.ndarray, landmarks: int, cost: float, max_sentences: int
 ) -> tuple[SentenceMachine, Lexicon]:
     """Label the sentences and fit the support vector machine on them.
 
@@ -301,7 +301,7 @@ def _fit_machine(
 
     is_alone = (np.bincount(sentences.text) == 1)[sentences.text]
     toxic = np.flatnonzero(from_toxic & (is_alone | (sentences.reduce(np.maximum, suspicion) >= bar)))
-    toxic = toxic[:: 1 + len(toxic) // _SENTENCES_PER_PASS]
+    toxic = toxic[:: 1 + len(toxic) // max_sentences]
     positives = np.vstack((sentences.kernel(toxic, basis), basis.kernel(_disguised(sentences, toxic, suspicion))))
     # A sentence that resembles no landmark, as in another language, is clean.
     unfamiliar = np.zeros((len(toxic), len(basis)), np.float32)
@@ -309,7 +309,7 @@ def _fit_machine(
     insults = sentences.terms.take(suspects)
     machine, clean = SentenceMachine(Landmarks(insults), np.ones(len(insults)), 0.0), np.zeros(0, np.int64)
     for _ in range(_PASSES):
-        hardest = _highest(machine.margins(sentences), np.flatnonzero(~from_toxic), _SENTENCES_PER_PASS)
+        hardest = _highest(machine.margins(sentences), np.flatnonzero(~from_toxic), max_sentences)
         clean = np.union1d(clean, hardest)
         points = np.vstack((positives, sentences.kernel(clean, basis), unfamiliar)) @ projection
         weights, bias = fit_linear_svm(points, np.arange(len(points)) < len(positives), cost)
@@ -317,13 +317,15 @@ def _fit_machine(
     return machine, Lexicon.of(insults.to_pylist(), sentences.terms.filter(in_clean > 0))
 
 
-def fit_on_texts(texts: pa.Array, is_toxic: np.ndarray, landmarks: int = 384, cost: float = 1.0) -> ToxicityModel:
+def fit_on_texts(
+    texts: pa.Array, is_toxic: np.ndarray, landmarks: int = 384, cost: float = 1.0, max_sentences: int = MAX_SENTENCES
+) -> ToxicityModel:
     """Fit on labelled sentences or longer texts in memory."""
     sentences = Sentences.of(texts)
     from_toxic = is_toxic[sentences.text]
     if from_toxic.all() or not from_toxic.any():
         return ToxicityModel(None, np.zeros(2), 1.0 if from_toxic.any() else -1.0)
-    machine, lexicon = _fit_machine(sentences, from_toxic, landmarks, cost)
+    machine, lexicon = _fit_machine(sentences, from_toxic, landmarks, cost, max_sentences)
     sentences = Sentences.of(texts, lexicon)
     evidence = _evidence(machine.margins(sentences), sentences.text, len(texts))
     return ToxicityModel(machine, *fit_linear_svm(evidence, is_toxic, cost), lexicon)
@@ -338,14 +340,19 @@ def fit_toxicity_model(
     text_col: str = "text",
     max_documents: int = 3_000,
     max_bytes: int = 6 * 2**20,
+    max_sentences: int = MAX_SENTENCES,
     landmarks: int = 384,
 ) -> ToxicityModel:
     """Fit on a sample of the labelled sentences or documents, bounded by `max_documents` and `max_bytes`.
 
+    Of that sample, the machine sees at most `max_sentences` toxic sentences, evenly spaced, and in each of its two
+    passes as many more clean ones. Half of the `landmarks` go to the most suspect terms, which bounds the number of
+    insults that are learned. Nothing else is bounded, and scoring reads every sentence of every text.
+
     With examples of only one label the model gives every text that label, and with none it calls all texts clean.
     """
     sample = labelled_sample(docs, labels, label_col, max_documents, max_bytes, id_col, text_col)
-    return fit_on_texts(*sample, landmarks)
+    return fit_on_texts(*sample, landmarks, max_sentences=max_sentences)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
