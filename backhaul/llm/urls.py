@@ -1,16 +1,17 @@
 """URL filtering by explicit rules, and by a tree of path templates per host for the URLs that no rule covers.
 
-The tree grows one path level at a time, for all hosts at once, over counts rather than pages. At each node, rare
-segments among many become a wildcard, and branches whose labelled URLs are bad about equally often are merged, so
-that they pool their evidence. A node grows for as long as the URLs below it differ in their labels, however deep
-that is. A template is rejected if its smoothed share of bad URLs is high.
+The tree grows one path level at a time, for all hosts at once, over counts rather than pages. At each node, numbers,
+identifiers and rare segments among many become wildcards, unless a segment's own labels set it apart. Branches whose
+labelled URLs are bad about equally often are merged, so that they pool their evidence. A node grows for as long as the
+URLs below it differ in their labels, however deep that is. A template is rejected if its smoothed share of bad URLs
+is high.
 """
 
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.functions.reuse import spare_name
@@ -41,8 +42,10 @@ class TreeSettings:
 
     depth: path levels that are always spelled out. Below them, a node whose URLs are all bad, all clean or all
         unlabelled has nothing left to tell apart and ends in one tail, `**`; any other node keeps growing.
-    fan_out: a node with more children keeps only those that have at least 1 / `fan_out` of its URLs.
-    max_gap, max_z: branches merge if their bad rates differ by at most this much, and this many standard errors.
+    fan_out: in a node with more children, those with under 1 / `fan_out` of its URLs become the wildcard `*`.
+    max_gap, max_z: branches merge if their bad rates differ by at most this much, and this many standard errors. A
+        segment that differs from a wildcard's pool by more than both stays out of it. Rare ones then share a wildcard
+        with others of their own rate, such as `*~90%`.
     smoothing: how many made-up labels, half of them bad, are added to each template's own.
     min_purity: the smoothed share of bad labels from which a template is rejected.
     """
@@ -79,55 +82,85 @@ def _matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name:string,verdict:string>"))
 
 
-def _shape(path: Column) -> Column:
-    """The path with identifiers as `{id}` and numbers as `{n}`."""
-    return F.regexp_replace(F.regexp_replace(path, _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
+def _shape(segment: Column) -> Column:
+    """The segment with identifiers as `{id}` and numbers as `{n}`."""
+    return F.regexp_replace(F.regexp_replace(segment, _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
 
 
 def _sum_counts(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
+def _stands_out(settings: TreeSettings) -> Column:
+    """Whether a row's labels set it apart from the `pool` of counts that it is part of.
+
+    This is a likelihood-ratio test, which also holds for few labels. Its bar rises with the number of rows that could
+    pass it by chance.
+    """
+    rate, pooled = F.expr("try_divide(bad, labelled)"), F.expr("try_divide(pool.bad, pool.labelled)")
+    shares = (rate, pooled), (1 - rate, 1 - pooled)
+    terms = (F.coalesce(own * F.ln(F.try_divide(own, expected)), F.lit(0)) for own, expected in shares)
+    is_sure = 2 * F.col("labelled") * sum(terms) > settings.max_z**2 + 2 * F.ln("pool.rows")
+    return ((F.abs(rate - pooled) > settings.max_gap) & is_sure).eqNullSafe(True)
+
+
+def _with_pool(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add the `pool` of each row: the number of `rows` that share its keys, and their counts."""
+    pool = F.struct(F.count("*").alias("rows"), *(F.sum(name).alias(name) for name in _COUNTS))
+    rows = materialize(rows.drop("pool"))
+    return lookup(rows, rows.groupBy(*keys).agg(pool.alias("pool")), keys)
+
+
+def _generalise(children: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Add the `branch` of each `segment`: a wildcard that it is in, or else itself."""
+    node, segment = ["host", "template"], F.col("segment")
+    shaped = _with_pool(children.withColumn("form", _shape(segment)), *node, "form")
+    shaped = materialize(shaped.withColumn("form", F.when(_stands_out(settings), segment).otherwise(F.col("form"))))
+    forms = _with_pool(_sum_counts(shaped, *node, "form"), *node)
+    is_rare = (F.col("pool.rows") > settings.fan_out) & (F.col("urls") * settings.fan_out < F.col("pool.urls"))
+    forms = _with_pool(forms.withColumn("is_rare", is_rare), *node, "is_rare")
+    wildcard = F.when(_stands_out(settings), F.expr("'*~' || 10 * (10 * bad div labelled) || '%'")).otherwise("*")
+    branch = F.when(F.col("is_rare"), wildcard).otherwise(F.col("form")).alias("branch")
+    return materialize(lookup(shaped, forms.select(*node, "form", branch), [*node, "form"]))
+
+
 def _merge_similar(branches: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Add each branch's `name` after merging, such as `{de|en}`. A node has at most `fan_out + 1` branches.
+    """Add each branch's `name` after merging, such as `{de|en}`. A node has at most `fan_out + 12` branches.
 
-    Siblings are lined up by bad rate, and each joins the one before it unless a two-proportion test or the size of
-    the gap sets them apart. A branch without labels shows no likeness to any other and stays alone.
+    Siblings are lined up by bad rate, and each joins the cluster before it unless a two-proportion test or the size of
+    the gap sets it apart from that whole cluster. A branch without labels shows no likeness to any and stays alone.
     """
-    bad, labelled = F.col("bad"), F.col("labelled")
-    rate = F.try_divide(bad, labelled)
-    line = Window.partitionBy("host", "template").orderBy(rate, "branch")
-    other_bad, other_labelled = F.lag(bad).over(line), F.lag(labelled).over(line)
-    gap, pooled = rate - F.lag(rate).over(line), F.try_divide(bad + other_bad, labelled + other_labelled)
-    variance = pooled * (1 - pooled) * (F.try_divide(F.lit(1), labelled) + F.try_divide(F.lit(1), other_labelled))
-    is_similar = (gap <= settings.max_gap) & (gap * gap <= settings.max_z**2 * variance)
-
-    names = F.sort_array(F.collect_list("branch").over(Window.partitionBy("host", "template", "cluster")))
-    return (
-        branches.withColumn("opens", F.when(is_similar, 0).otherwise(1))
-        .withColumn("cluster", F.sum("opens").over(line))
-        .withColumn("names", names)
-        .withColumn("name", F.expr("if(size(names) > 1, '{' || array_join(names, '|') || '}', branch)"))
-        .select("host", "template", "branch", "name")
-    )
+
+    def take(clusters: Column, branch: Column) -> Column:
+        last = F.try_element_at(clusters, F.lit(-1))
+        bad, labelled = last.bad + branch.bad, last.labelled + branch.labelled
+        gap = F.try_divide(branch.bad, branch.labelled) - F.try_divide(last.bad, last.labelled)
+        pooled = F.try_divide(bad, labelled)
+        variance = pooled * (1 - pooled) * F.try_divide(labelled, last.labelled.cast("double") * branch.labelled)
+        is_similar = (gap <= settings.max_gap) & (gap * gap <= settings.max_z**2 * variance)
+        names = F.concat(last.names, branch.names)
+        joined = F.struct(names.alias("names"), bad.alias("bad"), labelled.alias("labelled"))
+        others = F.slice(clusters, 1, F.greatest(F.size(clusters) - 1, F.lit(0)))
+        return F.when(is_similar, F.array_append(others, joined)).otherwise(F.array_append(clusters, branch))
+
+    own = "struct(try_divide(bad, labelled), struct(array(branch) AS names, bad, labelled) AS cluster)"
+    lines = branches.groupBy("host", "template").agg(F.sort_array(F.collect_list(F.expr(own))).cluster.alias("line"))
+    clusters = lines.select("host", "template", F.explode(F.aggregate("line", F.slice("line", 1, 0), take).names))
+    name = "if(size(col) > 1, '{' || array_join(sort_array(col), '|') || '}', col[0]) AS name"
+    return clusters.selectExpr("host", "template", "explode(col) AS branch", name)
 
 
 def _advance(leaves: DataFrame, names: Column, segments: Column) -> DataFrame:
     """Add `names` to each leaf's `template`, in place of so many `segments` from the `rest` of its path."""
     template, rest = F.concat_ws("/", "template", names), F.slice("rest", segments + 1, F.size("rest"))
-    return leaves.select("host", "shape", template.alias("template"), rest.alias("rest"), *_COUNTS)
+    return leaves.select("host", "path", template.alias("template"), rest.alias("rest"), *_COUNTS)
 
 
 def _grow(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
     """Extend each leaf's `template` by the branch that its next segment falls in."""
     node = ["host", "template"]
     leaves = leaves.withColumn("segment", F.get("rest", 0))
-    children = _sum_counts(leaves.where("segment IS NOT NULL"), *node, "segment")
-    parents = children.groupBy(*node).agg(F.count("*").alias("siblings"), F.sum("urls").alias("node_urls"))
-    is_variable = (F.col("siblings") > settings.fan_out) & (F.col("urls") * settings.fan_out < F.col("node_urls"))
-    branch = F.when(is_variable, "*").otherwise(F.col("segment"))
-    children = checkpoint(lookup(children, parents, node).withColumn("branch", branch))
-
+    children = _generalise(_sum_counts(leaves.where("segment IS NOT NULL"), *node, "segment"), settings)
     merged = _merge_similar(_sum_counts(children, *node, "branch"), settings)
     names = lookup(children, merged, [*node, "branch"]).select(*node, "segment", "name")
     return _advance(lookup(leaves, names, [*node, "segment"], "left"), F.col("name"), F.lit(1))
@@ -144,7 +177,7 @@ def _skip_to_fork(leaves: DataFrame) -> DataFrame:
     agrees = F.zip_with(F.min("rest"), F.max("rest"), lambda first, last: first.eqNullSafe(last))
     shared = F.array_position(F.array_append(agrees, False), False).cast("int") - 1
     nodes = leaves.groupBy(*node).agg(F.when(is_mixed, shared).alias("shared"))
-    names = F.expr("if(shared IS NULL, array('**'), slice(rest, 1, shared))")
+    names = F.transform(F.expr("if(shared IS NULL, array('**'), slice(rest, 1, shared))"), _shape)
     return _advance(lookup(leaves, nodes, node), names, F.coalesce("shared", F.size("rest")))
 
 
@@ -159,11 +192,11 @@ def _grow_while_mixed(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
-    """The `template` and its `purity` for each `host` and path `shape`, from rows of `host`, `path` and `is_bad`."""
+    """The `template` and its `purity` for each distinct `host` and `path`, from rows of `host`, `path` and `is_bad`."""
     leaves = checkpoint(
-        urls.groupBy("host", _shape(F.col("path")).alias("shape"))
+        urls.groupBy("host", "path")
         .agg(F.count("*").alias("urls"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad"))
-        .withColumns({"template": F.lit(""), "rest": F.regexp_extract_all("shape", F.lit("/([^/]*)"))})
+        .withColumns({"template": F.lit(""), "rest": F.regexp_extract_all("path", F.lit("/([^/]*)"))})
     )
     levels = leaves.agg(F.max(F.size("rest"))).first()[0] or 0
     for _ in range(min(levels, settings.depth)):
@@ -171,7 +204,7 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
     leaves = _grow_while_mixed(leaves, settings)
     purity = (F.col("bad") + settings.smoothing / 2) / (F.col("labelled") + settings.smoothing)
     templates = _sum_counts(leaves, "host", "template").select("host", "template", purity.alias("purity"))
-    return lookup(leaves, templates, ["host", "template"]).select("host", "shape", "template", "purity")
+    return lookup(leaves, templates, ["host", "template"]).select("host", "path", "template", "purity")
 
 
 def judge_urls(
@@ -194,7 +227,7 @@ def judge_urls(
     templates = learn_templates(pages.select(host, path, label).toDF("host", "path", "is_bad"), settings)
 
     leaf, learned = spare_name(pages, "leaf"), spare_name(pages, "learned")
-    known = templates.select(F.concat("host", "shape").alias(leaf), F.struct("template", "purity").alias(learned))
+    known = templates.select(F.concat("host", "path").alias(leaf), F.struct("template", "purity").alias(learned))
     by_template = F.when(F.col(learned)["purity"] >= settings.min_purity, "block").otherwise("allow")
     judged = {
         "host": host,
@@ -204,5 +237,5 @@ def judge_urls(
         "purity": F.col(learned)["purity"],
         "verdict": F.coalesce(rule["verdict"], by_template),
     }
-    joined = pages.join(known, F.concat(host, _shape(path)) == F.col(leaf), "left")
+    joined = pages.join(known, F.concat(host, path) == F.col(leaf), "left")
     return joined.withColumns(judged).drop(leaf, learned)

@@ -1,10 +1,13 @@
 """URL rules and path templates. The sites are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from backhaul.llm import queries, urls
 from tests.llm.support import by_id, write_corpus
+from tests.support import rows_of
 
 RULED = {
     "https://WWW.Example.NET/en/1?x=/y": ("www.example.net", "/en/1", "example.net/en/", "allow"),
@@ -92,3 +95,36 @@ def test_deep_levels_get_wildcards_and_merges_like_shallow_ones(spark):
     assert judged.count() == len(rows)
     found = judged.where("bad IS NULL").collect()
     assert {row.tail: (row.template.removeprefix("/a/b/c"), row.verdict) for row in found} == unlabelled
+
+
+def verdicts_of(spark, labelled: list[tuple]) -> dict[str, str]:
+    pages = spark.createDataFrame(labelled, "url string, bad boolean")
+    return dict(rows_of(urls.judge_urls(pages, is_bad=F.col("bad")).select("url", "verdict")))
+
+
+def name_of(number: int) -> str:
+    return str(number).translate(str.maketrans("0123456789", "klmnopqrst"))
+
+
+def test_no_wildcard_or_merge_swallows_a_branch_whose_labels_differ(spark):
+    labelled = [(f"http://n.test/f/{1 + key % 2}/{name_of(key)}", key % 2 == 0) for key in range(400)]
+    for sections in (31, 32, 1_000):
+        labelled += [(f"http://s{sections}.test/casino/{key}", True) for key in range(100)]
+        labelled += [(f"http://s{sections}.test/{name_of(key % sections)}/{key}", False) for key in range(4_000)]
+    graded = [(f"http://g.test/{name_of(tenths)}/{key}", key < tenths) for tenths in range(11) for key in range(10)]
+    verdicts = verdicts_of(spark, labelled + graded)
+    assert [url for url, bad in labelled + graded[:10] + graded[-10:] if (verdicts[url] == "block") != bad] == []
+
+
+def test_urls_whose_labels_are_withheld_are_judged_rightly(spark):
+    draw, truth = random.Random(0), {}
+    for key in range(6_000):
+        host, shop, section = draw.randrange(3), draw.randrange(4), draw.randrange(40)
+        is_bad = section % 9 == host or (shop == 3 and section < 3)
+        truth[f"http://h{host}.test/{name_of(section)}/{shop}/{name_of(key)}"] = is_bad
+    # One label in thirty is wrong, and every fourth is withheld.
+    labels = [(url, None if key % 4 == 0 else bad != (key % 30 == 1)) for key, (url, bad) in enumerate(truth.items())]
+    verdicts = verdicts_of(spark, labels)
+    for is_bad, least in ((True, 0.85), (False, 0.99)):
+        held_out = [verdicts[url] == "block" for url, label in labels if label is None and truth[url] == is_bad]
+        assert held_out.count(is_bad) >= least * len(held_out)
