@@ -134,7 +134,8 @@ def _peel_pass(strands: DataFrame, block_turns: int) -> tuple[DataFrame, bool]:
         for block in _blocks((_Strand(**row) for row in _records(batches)), block_turns):
             for kind, rows in _peel(block, is_whole).items():
                 if rows:
-                    yield pa.record_batch([rows if name == kind else [None] * len(rows) for name in schema.names], schema)
+                    columns = [rows if name == kind else [None] * len(rows) for name in schema.names]
+                    yield pa.record_batch(columns, schema)
 
     tasks = min(shuffle_partitions(strands.sparkSession), -(-turns // block_turns), count // _MIN_BLOCK_STRANDS)
     shared_out = strands.repartition(1) if is_whole else strands.repartitionByRange(tasks, "turns", "conv_id")
@@ -199,7 +200,8 @@ def build_trie(
 
     nodes = _of_kind(union_all(passes), "node")
     if passes[1:]:
-        parents = _of_kind(union_all(passes[1:]), "node").selectExpr("node_id AS parent_id", "conv_id AS parent_conv_id")
+        finished_later = _of_kind(union_all(passes[1:]), "node")
+        parents = finished_later.selectExpr("node_id AS parent_id", "conv_id AS parent_conv_id")
         had_open_parent = F.expr("parent_conv_id IS NULL AND depth > 0")
         adopted = lookup(nodes.where(had_open_parent).drop("parent_conv_id"), parents, "parent_id")
         nodes = nodes.where(~had_open_parent).unionByName(adopted)

@@ -52,7 +52,7 @@ def sources_of(*sizes: int) -> list[tuple]:
 
 
 ODD = [
-    *((key, source, None, None, None) for key, source in enumerate([None, "", "Z", "a", "é", "￿", "😀", None])),
+    *((key, source, None, None, None) for key, source in enumerate([None, "", "Z", "a", "é", "\uffff", "😀", None])),
     (None, "a", "", 0, ""),
     (3, "a", "en", -1, "字\n" * 500_000),
     *[(9, "a", "en", 1, "-")] * 40,
@@ -95,4 +95,5 @@ def test_no_rows_have_no_root(spark):
 
 def test_the_query_on_the_sample_corpus(spark, sample_dir):
     rows = [tuple(row[name] for name in CONTENT) for row in stored(sample_dir, "documents")]
-    assert_rows(queries.document_manifest(spark, sample_dir), [(row[0], *rest) for row, *rest in proved_in_memory(rows)])
+    expected = [(row[0], *rest) for row, *rest in proved_in_memory(rows)]
+    assert_rows(queries.document_manifest(spark, sample_dir), expected)
