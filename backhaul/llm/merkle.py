@@ -8,6 +8,7 @@ interval on either side. No tree is ever walked or held in one place, and only d
 A digest is a SHA-256 in lower-case hex. A node's is that of its children's digests, concatenated as text.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from backhaul.operators.joins import lookup, union_all
 from backhaul.operators.ordered import number_rows
-from backhaul.scratch import materialize
+from backhaul.scratch import materialize, output_folder
 from backhaul.sources.outputs import current_version, new_version
 
 FAN_OUT = 3
@@ -102,22 +103,23 @@ def _bucket(level: Column) -> Column:
 
 def _grow(leaves: DataFrame, largest: int) -> tuple[DataFrame, DataFrame]:
     """The inner nodes of trees with at most `largest` leaves, and each `tree` with the `digest` at its top."""
-    is_top = F.col("hi") - F.col("lo") == F.col("size")
-    levels = [leaves.selectExpr("tree", "size", "lo", "lo + 1 AS hi", "leaf AS digest")]
-    while len(levels) == 1 or _WIDTHS[len(levels) - 1] < largest:
-        level = F.lit(len(levels)).alias("level")
-        runs = levels[-1].where(~is_top).groupBy("tree", "size", _bucket(level))
+    spark, is_top = leaves.sparkSession, F.col("hi") - F.col("lo") == F.col("size")
+    folder = output_folder(spark, None)
+    below = leaves = leaves.selectExpr("tree", "size", "lo", "lo + 1 AS hi", "leaf AS digest")
+    for level in range(1, max(1, bisect_left(_WIDTHS, largest)) + 1):
+        runs = below.where(~is_top).groupBy("tree", "size", _bucket(F.lit(level)))
         parents = runs.agg(F.sort_array(F.collect_list(F.struct("lo", "hi", "digest"))).alias("children")).select(
             "tree",
             "size",
-            level,
             F.array_min("children.lo").alias("lo"),
             F.array_max("children.hi").alias("hi"),
             F.sha2(F.array_join("children.digest", ""), 256).alias("digest"),
             "children",
         )
-        levels.append(materialize(parents))
-    return union_all(levels[1:]).drop("size"), materialize(union_all(levels).where(is_top).select("tree", "digest"))
+        parents.write.parquet(f"{folder}/level={level}")
+        below = spark.read.schema(parents.schema).parquet(f"{folder}/level={level}")
+    nodes = spark.read.schema(below.withColumn("level", F.lit(0)).schema).parquet(folder)
+    return nodes.drop("size"), materialize(union_all([leaves, nodes]).where(is_top).select("tree", "digest"))
 
 
 def _with_step(probes: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -138,8 +140,8 @@ def _with_step(probes: DataFrame, nodes: DataFrame) -> DataFrame:
 def _paths(starts: DataFrame, nodes: DataFrame, above: int) -> DataFrame:
     """For each `tree` and rank `lo` of `starts`, the `path` of all steps above a level, if there are any."""
     nodes = nodes.where(F.col("level") > above)
-    levels = F.sequence(F.lit(above + 1), nodes.agg(F.max("level")).scalar())
-    probes = starts.withColumn("levels", levels).select("tree", "lo", F.explode("levels").alias("level"))
+    levels = F.sequence(F.lit(above + 1), F.lit(nodes.agg(F.max("level")).first()[0] or above + 1))
+    probes = starts.select("tree", "lo", F.explode(levels).alias("level"))
     steps = _with_step(probes, nodes).where("step IS NOT NULL").groupBy("tree", "lo")
     return steps.agg(F.sort_array(F.collect_list(F.struct("level", "step"))).step.alias("path"))
 
