@@ -19,12 +19,18 @@ from backhaul.llm import arrays
 from backhaul.llm.batches import add_columns
 from backhaul.operators.ordered import first_rows
 from backhaul.scratch import checkpoint
+from backhaul.session import shuffle_partitions
 
 # Distances are rounded; this much slack keeps every row that ties with a k-th neighbour.
 _SLACK = 1e-6
 _ROWS_PER_PIVOT = 128
 _SAMPLE_PER_PIVOT = 16
 _TILE_SCORES = 2**21
+# A cell's summary counts its rows in so many rings per unit of distance.
+_RINGS = 256
+_BLOCK_BYTES = 32 * 2**20
+_MIN_BLOCK_ROWS = 1_024
+_HIGHEST = 2**63 - 1
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -67,10 +73,10 @@ class _Space:
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame, int, int, float]:
-    """One `vector` per `id`; and the number of them, their greatest size and their greatest length."""
+    """Each `id` and `vector` with a `row` number; and how many there are, their greatest size and greatest length."""
     named = rows.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<bigint>").alias("vector"))
     whole = named.where("id IS NOT NULL AND forall(vector, component -> component IS NOT NULL)")
-    vectors = checkpoint(whole.groupBy("id").agg(F.min("vector").alias("vector")))
+    vectors = checkpoint(whole.withColumn("row", F.monotonically_increasing_id()))
     length = F.expr("sqrt(aggregate(vector, 0D, (total, component) -> total + pow(component, 2)))")
     return vectors, *vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
 
@@ -97,12 +103,21 @@ def _summary(placed: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _least_distances(data: DataFrame, between: np.ndarray, query_radii: np.ndarray, k: int) -> np.ndarray:
     """Query cells by data cells: how far from its own pivot a row must lie for any of the queries to need it."""
-    # One more than k, since a query's own row may be among them.
-    central = first_rows(data.select("cell", "distance"), ["cell"], ["distance"], k + 1, "place").toArrow()
-    if len(central) <= k:
+    # A query's own id may be among the nearest, so each id counts once, and one more than k are needed.
+    spot = F.ceil(F.col("distance") * _RINGS) * len(between) + F.col("cell")
+    spots = data.groupBy("id").agg(F.min(spot).alias("spot"))
+    summary = spots.groupBy("spot").count().toArrow()
+    (ring, cell), ids = np.divmod(summary["spot"].to_numpy(), len(between)), summary["count"].to_numpy()
+    if ids.sum() <= k:
         return np.full(between.shape, -np.inf)
-    cell, distance = central["cell"].to_numpy(), central["distance"].to_numpy()
-    reach = query_radii + np.array([np.partition(to_pivots[cell] + distance, k)[k] for to_pivots in between])
+
+    def kth_bound(to_pivots: np.ndarray) -> float:
+        bounds = to_pivots[cell] + ring / _RINGS
+        nearest = np.argpartition(bounds, min(k, len(bounds) - 1))[: k + 1]
+        nearest = nearest[np.argsort(bounds[nearest])]
+        return bounds[nearest[np.searchsorted(np.cumsum(ids[nearest]), k + 1)]]
+
+    reach = query_radii + np.array([kth_bound(to_pivots) for to_pivots in between])
     return between - (query_radii + reach + _SLACK)[:, None]
 
 
@@ -125,21 +140,33 @@ def _best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(above | (tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= room)))
 
 
-def _solve(queries: pa.Table, data: pa.Table, space: _Space, least: np.ndarray, k: int, number: type) -> pa.Table:
-    """Each query's best k + 1 rows of a block, among those that its own cell can need."""
+def _scores(queries: np.ndarray, candidates: np.ndarray, limit: float) -> np.ndarray:
+    """The exact inner products, none of which exceeds `limit`. One that needs over 64 bits is given as ±`_HIGHEST`."""
+    rounded = queries.astype(np.float64) @ candidates.astype(np.float64, copy=False)
+    if limit < 2.0**52:
+        return rounded.astype(np.int64)
+    wrapped = queries @ candidates
+    return np.where(np.abs(rounded - wrapped) < 2.0**63, wrapped, np.sign(rounded).astype(np.int64) * _HIGHEST)
+
+
+def _solve(queries: pa.Table, data: pa.Table, space: _Space, least: np.ndarray, k: int, limit: float) -> pa.Table:
+    """Each query's best k rows of a block, among those that its own cell can need. Its own id comes last."""
     data = data.sort_by("id")
-    asked, offered = (space.matrix(side["vector"].combine_chunks()).astype(number) for side in (queries, data))
+    asked, offered = (space.matrix(side["vector"].combine_chunks()) for side in (queries, data))
+    offered = offered.astype(np.float64) if limit < 2.0**52 else offered
     query_cell, data_cell, distance = queries["cell"].to_numpy(), data["cell"].to_numpy(), data["distance"].to_numpy()
-    found = [np.zeros((3, 0), np.int64)]
+    query_id, data_id, found = queries["id"].to_numpy(), data["id"].to_numpy(), [np.zeros((3, 0), np.int64)]
     for cell in np.unique(query_cell):
         members, needed = np.flatnonzero(query_cell == cell), np.flatnonzero(distance >= least[cell, data_cell])
         candidates = offered[needed].T
         for tile in np.array_split(members, 1 + len(members) * len(needed) // _TILE_SCORES) if len(needed) else ():
-            scores = asked[tile] @ candidates
-            row, column = _best(scores, k + 1)
-            found.append(np.stack((tile[row], needed[column], scores[row, column].astype(np.int64))))
+            scores = _scores(asked[tile], candidates, limit)
+            scores[query_id[tile, None] == data_id[needed]] = -_HIGHEST - 1
+            row, column = _best(scores, k)
+            found.append(np.stack((tile[row], needed[column], scores[row, column])))
     query, match, score = np.hstack(found)
-    return pa.table({"query_id": queries["id"].take(query), "match_id": data["id"].take(match), "score": score})
+    pairs = queries.select(["row", "id"]).take(query).rename_columns(["row", "query_id"])
+    return pairs.append_column("match_id", data["id"].take(match)).append_column("score", pa.array(score))
 
 
 def top_k_join(
@@ -150,16 +177,18 @@ def top_k_join(
     id_col: str = "vec_id",
     vector_col: str = "vector",
     max_pivots: int = 1024,
-    query_block: int = 8192,
-    data_block: int = 16384,
+    query_block: int | None = None,
+    data_block: int | None = None,
 ) -> DataFrame:
     """Each query's `k` rows of `data` with the highest inner product: `query_id`, `rank`, `match_id` and `score`.
 
     Vectors hold integers, so scores are exact. Ties go to the smaller id, and a query never matches its own id.
-    Rows whose id, vector or any component is null take no part. A shorter vector is padded with zeros. An id counts
-    once however often it is repeated, with its smallest vector. Other columns are ignored, and if either side is
-    empty so is the result. The pivots come from a sample of at most 16 rows per pivot. Vectors so long that a score
-    could exceed 64 bits are refused.
+    Rows whose id, vector or any component is null take no part. A shorter vector is padded with zeros. Every row is
+    a query or candidate of its own, also if its id is repeated. Other columns are ignored, and if either side is empty
+    so is the result. The search fails only if a score that it has to return needs more than 64 bits.
+
+    The pivots come from a sample of at most 16 rows per pivot. A block has `query_block` by `data_block` rows; by
+    default 32 MiB of each, and fewer of the data if that keeps all cores busy. Neither changes the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -169,8 +198,6 @@ def top_k_join(
     query_type, match_type = (side.schema["id"].dataType.simpleString() for side in (queries, data))
     if not query_rows or not data_rows:
         return spark.createDataFrame([], f"query_id {query_type}, rank int, match_id {match_type}, score long")
-    if query_length * data_length >= 2.0**63:
-        raise ValueError("The vectors are so long that a score may not fit in 64 bits")
 
     space = _Space(max(query_width, data_width), max(data_length, 1.0))
     pivots = _choose_pivots(data, space, min(max_pivots, 1 + data_rows // _ROWS_PER_PIVOT))
@@ -183,6 +210,9 @@ def top_k_join(
     least = _least_distances(data, between, query_radii, k)
 
     # A group with too many queries or rows for one task is a grid of blocks, which a hash of the id chooses among.
+    block_rows, cores = max(1, _BLOCK_BYTES // (8 * (space.width + k))), spark.sparkContext.defaultParallelism
+    query_block = query_block or block_rows
+    data_block = data_block or min(block_rows, max(_MIN_BLOCK_ROWS, data_rows // (2 * cores)))
     homes, needs = [], []
     for group, cells in enumerate(_groups(between, query_counts, query_block)):
         nearest = least[cells].min(axis=0)
@@ -194,14 +224,15 @@ def top_k_join(
     offered = _replicate(data, pa.concat_tables(needs), own="data", every="query")
 
     shared = spark.sparkContext.broadcast(least)
-    number = np.float64 if query_length * data_length < 2.0**52 else np.int64
-    block = ("group", "query_block", "data_block")
-    found = asking.groupBy(*block).cogroup(offered.groupBy(*block)).applyInArrow(
-        lambda left, right: _solve(left, right, space, shared.value, k, number),
-        f"query_id {query_type}, match_id {match_type}, score long",
+    block, tasks = ("group", "query_block", "data_block"), max(shuffle_partitions(spark), 4 * cores)
+    asking, offered = (side.repartition(tasks, *block).groupBy(*block) for side in (asking, offered))
+    found = asking.cogroup(offered).applyInArrow(
+        lambda left, right: _solve(left, right, space, shared.value, k, query_length * data_length),
+        f"row long, query_id {query_type}, match_id {match_type}, score long",
     )
-    ranked = first_rows(found.where("query_id != match_id"), ["query_id"], [-F.col("score"), "match_id"], k, "rank")
-    return ranked.select("query_id", F.col("rank").cast("int"), "match_id", "score")
+    ranked = first_rows(found.where("query_id != match_id"), ["row"], [-F.col("score"), "match_id"], k, "rank")
+    score = F.when(F.abs("score") < _HIGHEST, F.col("score")).otherwise(F.raise_error("A score exceeds 64 bits"))
+    return ranked.select("query_id", F.col("rank").cast("int"), "match_id", score.alias("score"))
 
 
 def _routes(cells: np.ndarray, least: np.ndarray, grid: tuple[int, int, int]) -> pa.Table:

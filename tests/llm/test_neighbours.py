@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from backhaul.llm import neighbours, queries
 from tests.llm.support import write_corpus
@@ -44,10 +45,21 @@ def test_clustered_rows_are_sent_only_to_the_groups_that_need_them(spark, monkey
 
 def test_odd_rows_and_scores_beyond_double_precision(spark):
     usable = [(1, [2**30 + 1, 1]), (2, [2**30 + 1]), (3, []), (4, [2**30 + 1, 1, 5])]
-    rows = [*usable, usable[0], (2, [2**30 + 2]), (None, [1]), (5, None), (6, [1, None])]
+    usable += [usable[0], (2, [2**30 + 2])]
+    rows = [*usable, (None, [1]), (5, None), (6, [1, None])]
     assert_rows(search(spark, rows, rows, 20), brute_force(usable, usable, 20))
-    with pytest.raises(ValueError, match="64 bits"):
-        search(spark, [(1, [2**40])], [(2, [2**40])], 1)
+    with pytest.raises(PySparkException, match="64 bits"):
+        search(spark, [(1, [2**40])], [(2, [2**40])], 1).collect()
+
+
+def test_many_rows_under_the_own_id_hide_no_candidate(spark):
+    rows = [*[(0, [90, 1])] * 300, *((key, [key % 50 - 40, key % 7]) for key in range(1, 400)), (1, [57, 0])]
+    assert_rows(search(spark, rows[298:302], rows, 3), brute_force(rows[298:302], rows, 3))
+
+
+def test_one_huge_vector_fails_nothing_while_the_returned_scores_fit(spark):
+    rows = [(0, [64 * 10**8, 1]), (1, [-64 * 10**8, 0]), *((key, [key, 3]) for key in range(2, 9))]
+    assert_rows(search(spark, rows, rows, 2), brute_force(rows, rows, 2))
 
 
 def test_the_query_equals_its_sql(spark, sample_dir, tmp_path):
