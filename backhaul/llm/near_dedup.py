@@ -5,11 +5,12 @@
 3. Each bucket's members are compared with its most central member only, which settles most buckets in linear time.
 4. The members of buckets that still span several classes are bucketed anew by their rarest shingles. This prefix
    filter loses no link, and it empties a bucket of texts that only share a long passage.
-5. There, a growing number of members meets all other classes in each pass, until no bucket is left.
+5. Buckets that largely overlap, as those of one template do, are united and cut into blocks. In each pass a growing
+   number of blocks meets all others, until no bucket is left. Sets move by the block, and only links come back.
 
-A comparison first estimates the similarity from the sketches, and only a pair that may reach the threshold has its
-sets fetched. Shingles are held as 64-bit hashes. No bucket is ever cut short, so the only links that can be missed
-are those that share no band.
+Step 3 first estimates the similarity from the sketches, and only a pair that may reach the threshold has its sets
+fetched. Shingles are held as 64-bit hashes. No bucket is ever cut short, so the only links that can be missed are
+those that share no band.
 """
 
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backhaul.functions.reuse import with_computed
-from backhaul.llm import arrays
+from backhaul.llm import arrays, overlaps
 from backhaul.llm.batches import add_columns, text_of
 from backhaul.llm.hyperminhash import Sketcher
 from backhaul.operators.graphs import smallest_reachable
@@ -33,8 +34,11 @@ from backhaul.scratch import materialize
 
 # A pair is dropped unverified only if its estimate is this many standard errors below the threshold.
 _ESTIMATE_MARGIN = 5.5
-_FIRST_ANCHORS = 128
+_BLOCK_SETS = 2_048
+_BLOCK_PARTS = 2**18
 _ANCHOR_GROWTH = 32
+# So many pairs in a block cost about as much as one more block does.
+_FREE_PAIRS = 2**16
 
 
 @dataclass(frozen=True)
@@ -93,10 +97,10 @@ class Similarity:
         error = np.sqrt(self.threshold * (1 - self.threshold) / buckets) + 1 / buckets
         return pa.array(estimate >= self.threshold - _ESTIMATE_MARGIN * error)
 
-    def is_reached(self, shared: Column, size: Column, other_size: Column) -> Column:
+    def is_reached[Longs: (Column, np.ndarray)](self, shared: Longs, size: Longs, other_size: Longs) -> Longs:
         """Whether sets of these sizes that have `shared` shingles in common are linked, in integer arithmetic."""
         ratio = Fraction(self.threshold).limit_denominator(10**6)
-        return shared.cast("long") * ratio.denominator >= (size + other_size - shared).cast("long") * ratio.numerator
+        return shared * ratio.denominator >= (size + other_size - shared) * ratio.numerator
 
 
 def _with_components(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -119,7 +123,7 @@ def _confirm(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> D
     may_link = F.arrow_udf(lambda *columns: similarity.may_link(*columns), "boolean")
     likely = with_both(pairs, "registers").where(may_link("registers", "other_registers", "size", "other_size"))
     full = with_both(likely.select("id", "other_id"), "shingles")
-    counted = with_computed(full, "shared", F.size(F.array_intersect("shingles", "other_shingles")))
+    counted = with_computed(full, "shared", F.size(F.array_intersect("shingles", "other_shingles")).cast("long"))
     is_link = similarity.is_reached(*map(F.col, ("shared", "size", "other_size")))
     return materialize(counted.where(is_link).select("id", "other_id"))
 
@@ -151,28 +155,82 @@ def _spans_components() -> Column:
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components, each with its bucket's `count`."""
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("count"), _spans_components().alias("mixed"))
-    return materialize(lookup(members.drop("count"), buckets.where("mixed").drop("mixed"), "bucket"))
+    """The members of the buckets that span several components."""
+    buckets = members.groupBy("bucket").agg(_spans_components().alias("mixed"))
+    return materialize(lookup(members, buckets.where("mixed").drop("mixed"), "bucket"))
 
 
-def _prefix_buckets(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Buckets in which every two linked members of different components meet (Xiao, Wang, Lin and Yu, 2008).
+def _contested_sets(members: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each member's `set`, without the shingles that no other component has, and so with all that a new link needs.
 
-    Shingles that the same texts hold form one bucket, and buckets are ordered from rare to common. Two texts that
-    first meet in a bucket share at most the shingles that are `remaining` from there on.
+    Shingles that the same sets hold are one of its `parts`, with their number as its `weight`. Parts are ordered from
+    rare to common, and `remaining` counts the shingles from each on.
     """
     ids = members.select("id", "component").distinct()
-    sets = lookup(Sieve(ids.select("id")).passed(profiles), ids, "id")
-    entries = sets.select("id", "size", "component", F.explode("shingles").alias("shingle"))
-    shingles = entries.groupBy("shingle").agg(F.count("*"), F.bit_xor(F.xxhash64("id")), _spans_components())
+    sets = lookup(Sieve(ids.select("id")).passed(profiles), ids, "id").withColumn("set", F.xxhash64("id", "shingles"))
+    owner = ["set", "id", "size", "component"]
+    entries = sets.select(*owner, F.explode("shingles").alias("shingle"))
+    shingles = entries.groupBy("shingle").agg(F.count("*"), F.bit_xor("set"), _spans_components())
     contested = shingles.toDF("shingle", "holders", "bucket", "mixed").where("mixed")
-    parts = lookup(entries, contested, "shingle").groupBy("id", "size", "component", "holders", "bucket").count()
-    remaining = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("holders"), "bucket"))
-    placed = parts.select("bucket", "id", "size", "component", remaining.alias("remaining"))
-    prefixes = materialize(placed.where(similarity.is_reached(*map(F.col, ("remaining", "size", "remaining")))))
+    parts = lookup(entries, contested, "shingle").groupBy(*owner, "holders", "bucket").agg(F.count("*").alias("weight"))
+    remaining = F.sum("weight").over(Window.partitionBy("set").orderBy(F.desc("holders"), "bucket"))
+    listed = F.collect_list(F.struct("bucket", "weight", "remaining")).alias("parts")
+    return materialize(parts.withColumn("remaining", remaining).groupBy(*owner).agg(listed))
+
+
+def _prefix_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Buckets in which every two linked sets of different components meet (Xiao, Wang, Lin and Yu, 2008).
+
+    Each part is a bucket. Two sets that first meet in one share at most the shingles that are `remaining` from there.
+    A member's `load` is the share of a block that it takes.
+    """
+    load = F.least(F.greatest(F.size("parts") / _BLOCK_PARTS, F.lit(1 / _BLOCK_SETS)), F.lit(1)).alias("load")
+    placed = sets.withColumn("load", load).select("set", "id", "size", "component", "load", F.inline("parts"))
+    prefixes = placed.where(similarity.is_reached(*map(F.col, ("remaining", "size", "remaining"))))
     sized = lookup(prefixes, prefixes.groupBy("bucket").agg(F.min("size").alias("smallest")), "bucket")
-    return sized.where(similarity.is_reached(*map(F.col, ("remaining", "size", "smallest")))).drop("smallest")
+    possible = sized.where(similarity.is_reached(*map(F.col, ("remaining", "size", "smallest"))))
+    return possible.select("bucket", "set", "id", "component", "load")
+
+
+def _united(members: DataFrame) -> DataFrame:
+    """Make one bucket of those that members connect, unless that would have more pairs than they have together."""
+    buckets = members.groupBy("bucket").agg(F.min("set").alias("first"), F.count("*").alias("count"))
+    counted = materialize(lookup(members, buckets, "bucket"))
+    regions = smallest_reachable(counted.select("set", "first").distinct()).toDF("set", "region")
+    placed = lookup(counted, regions, "set", "left").withColumn("region", F.coalesce("region", "set"))
+    is_dense = (F.count_distinct("set") ** 2 <= F.sum("count") + _FREE_PAIRS).alias("is_dense")
+    judged = lookup(placed, placed.groupBy("region").agg(is_dense), "region")
+    moved = judged.withColumn("bucket", F.expr("if(is_dense, region, bucket)"))
+    return materialize(moved.select(*members.columns).distinct())
+
+
+def _link_blocks(similarity: Similarity, cell: pa.Table) -> pa.Table:
+    """Enough links to connect what is linked between a cell's two blocks, or within its only one."""
+    left, right = (cell.filter(pc.equal(cell["block"], cell[side])) for side in ("low", "high"))
+    sizes, other_sizes = left["size"].to_numpy()[:, None], right["size"].to_numpy()
+    is_linked = similarity.is_reached(overlaps.shared_weights(left, right), sizes, other_sizes)
+    is_linked &= left["component"].to_numpy()[:, None] != right["component"].to_numpy()
+    rows, columns = np.array(list(overlaps.spanning_links(is_linked)), np.int64).reshape(-1, 2).T
+    return pa.table({"id": left["id"].take(rows), "other_id": right["id"].take(columns)})
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Deal each bucket's members into as many `blocks` as their load needs."""
+    sized = lookup(members, members.groupBy("bucket").agg(F.ceil(F.sum("load")).alias("blocks")), "bucket")
+    return materialize(sized.withColumn("block", F.pmod(F.xxhash64("set", "blocks"), "blocks")))
+
+
+def _meet(members: DataFrame, sets: DataFrame, anchors: int, similarity: Similarity) -> DataFrame:
+    """The links that the first so many blocks of each bucket have, among themselves and with the other blocks."""
+    partner = F.explode(F.expr(f"sequence(0L, if(block < {anchors}, blocks, {anchors}) - 1)"))
+    full = lookup(members, sets.selectExpr("set", "size", "parts.bucket AS parts", "parts.weight AS weights"), "set")
+    cells = full.withColumn("partner", partner).withColumns(
+        {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    )
+    links = cells.groupBy("bucket", "low", "high").applyInArrow(
+        lambda cell: _link_blocks(similarity, cell), members.selectExpr("id", "id AS other_id").schema
+    )
+    return materialize(links)
 
 
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -185,21 +243,16 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _settle(members: DataFrame, classes: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Extend `classes` by every link between members of an unsettled bucket."""
-    members, anchors = _prefix_buckets(members, profiles, similarity), _FIRST_ANCHORS
-    while not (members := _unsettled(members)).isEmpty():
-        # About so many members of each bucket meet all its other components, and then leave it.
-        is_anchor = F.pmod(F.xxhash64("id", F.lit(anchors)), F.lit(2**40)) / 2**40 * F.col("count") < anchors
-        chosen = members.where(is_anchor).select("bucket", F.struct("*").alias("anchor"))
-        pairs = lookup(members, chosen, "bucket").where(
-            (F.col("component") != F.col("anchor.component"))
-            & (~is_anchor | (F.col("id") < F.col("anchor.id")))
-            & similarity.is_reached(F.least("remaining", "anchor.remaining"), F.col("size"), F.col("anchor.size"))
-        )
-        links = _confirm(pairs.select("id", "anchor.id"), profiles, similarity)
-        members, anchors = members.where(~is_anchor), anchors * _ANCHOR_GROWTH
-        if not links.isEmpty():
+    sets, anchors = _contested_sets(members, profiles), 1
+    members = _united(_unsettled(_prefix_buckets(sets, similarity)))
+    while not members.isEmpty():
+        dealt = _in_blocks(members)
+        if not (links := _meet(dealt, sets, anchors, similarity)).isEmpty():
             classes = _merged(classes, links)
-            members = _with_components(members, classes)
+        # The anchors have met their whole bucket, and leave it.
+        members = dealt.where(F.col("block") >= anchors).select(*members.columns)
+        if not members.isEmpty():
+            members, anchors = _unsettled(_with_components(members, classes)), anchors * _ANCHOR_GROWTH
     return classes
 
 

@@ -4,9 +4,10 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from backhaul.llm import arrays, near_dedup, queries
+from backhaul.llm import arrays, near_dedup, overlaps, queries
 from backhaul.llm.hyperminhash import Sketcher
 from tests.llm.support import by_id, frame, stored, words_of
 from tests.support import assert_rows
@@ -58,9 +59,40 @@ def test_hot_groups_are_settled_without_comparing_all_pairs(spark, monkeypatch):
     assert sum(compared) < 10 * len(texts)
 
 
+def templated(count: int) -> list[str]:
+    """Pages of one 600-word template with 40 slots of four values. Any two are about 0.6 alike."""
+    draw = random.Random(count)
+    return [" ".join(f"w{at}_{draw.randrange(4) * (at % 15 == 7)}" for at in range(600)) for _ in range(count)]
+
+
+@pytest.mark.parametrize("block_sets", [2_048, 300])
+def test_pages_of_one_template_meet_once_and_never_as_rows_of_pairs(spark, monkeypatch, block_sets):
+    texts, meet, met = templated(2_000), near_dedup._meet, []
+    slots = np.array([text.split()[7::15] for text in texts])
+    differing = 5 * sum(slot[:, None] != slot for slot in slots.T)
+    is_linked, component = 100 * (596 - differing) >= 75 * (596 + differing), np.arange(len(texts))
+    while (component != (lowest := np.where(is_linked, component, len(texts)).min(axis=1))).any():
+        component = lowest
+    monkeypatch.setattr(near_dedup, "_BLOCK_SETS", block_sets)
+    monkeypatch.setattr(near_dedup, "_meet", lambda members, *rest: met.append(members.count()) or meet(members, *rest))
+    assert by_id(near_dedup.find_near_copies(frame(spark, texts)), "component_id") == component.tolist()
+    assert len(set(component)) < met[0] <= len(texts) and len(met) <= 2
+
+
+def test_block_comparison_equals_set_arithmetic():
+    draw = random.Random(2)
+    sets = [{int(draw.paretovariate(0.2)) for _ in range(draw.randint(0, 900))} for _ in range(120)]
+    table = pa.table({"parts": [[part % 2**62 for part in each] for each in sets]})
+    table = table.append_column("weights", pa.array([[part % 3 + 1 for part in each] for each in sets]))
+    expected = [[sum(part % 3 + 1 for part in one & other) for other in sets[20:]] for one in sets[:40]]
+    assert overlaps.shared_weights(table[:40], table[20:]).tolist() == expected
+    is_linked = np.array([[1, 1, 0, 0], [0, 0, 1, 0], [0, 0, 0, 0], [1, 1, 1, 0]], bool)
+    assert list(overlaps.spanning_links(is_linked)) == [(0, 0), (0, 1), (1, 2), (3, 0), (3, 2)]
+
+
 def test_a_link_is_found_even_if_neither_end_ever_leads_a_bucket(spark, monkeypatch):
     texts = [*(run_of(f"pair{key // 2}", 0, 30 + key % 2) for key in range(40)), "leader"]
-    monkeypatch.setattr(near_dedup, "_FIRST_ANCHORS", 1)
+    monkeypatch.setattr(near_dedup, "_BLOCK_SETS", 1)
     monkeypatch.setattr(
         near_dedup, "_shared_buckets", lambda sketches: sketches.selectExpr("0L AS bucket", "id", "size", "41 AS count")
     )
