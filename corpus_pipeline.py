@@ -7,6 +7,7 @@ Any column may hold nulls, and extra columns pass through unchanged whatever the
 repeated row is a document of its own until exact deduplication leaves one. No rows give no rows.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,10 @@ from backhaul.llm import bpe, curriculum, exact_dedup, near_dedup, quality, quer
 from backhaul.llm.corpus import ramped_schedules, read_corpus_table
 from backhaul.scratch import materialize
 
+# How Spark names a written file by its task, and by its number among that task's files.
+_PART_FILE = r"^part-(\d+)-.*[-.]c(\d+)\."
+_FILES_PER_TASK = 10**6
+
 
 def _boxed(docs: DataFrame, *columns: str) -> DataFrame:
     """The named columns beside the whole `row`, so that no column an operator adds can replace one of the row's."""
@@ -42,9 +47,28 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return curriculum.training_order(curriculum.plan_mix(sized, ramped_schedules(docs))).select("row.*")
 
 
+def _with_stored_order(docs: DataFrame) -> DataFrame:
+    """Each row's id and text, with a `shard` and `shard_row` that sort the rows as they were written.
+
+    Spark numbers the files of a sorted table in order, but does not read them back so.
+    """
+    try:
+        stored = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        shard, row = F.spark_partition_id().cast("long"), F.monotonically_increasing_id()
+    else:
+        task, file = (F.regexp_extract(stored.file_name, _PART_FILE, group).try_cast("long") for group in (1, 2))
+        shard, row = F.coalesce(task * _FILES_PER_TASK + file, F.lit(0)), stored.row_index
+    return docs.select("doc_id", "text", shard.alias("shard"), row.alias("shard_row"))
+
+
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `packed_ids`, their number, and digests of them and of the text they decode to. Null is empty."""
-    return bpe.pack_and_decode(docs, bpe.Vocabulary.load()).select("doc_id", *queries.digest_columns(), "packed_ids")
+    """Each row's `packed_ids`, their number, and digests of them and of the text they decode to. Null is empty.
+
+    Sorting by `shard` and `shard_row` gives the training order.
+    """
+    coded = bpe.pack_and_decode(_with_stored_order(docs), bpe.Vocabulary.load())
+    return coded.select("doc_id", *queries.digest_columns(), "packed_ids", "shard", "shard_row")
 
 
 STAGES = [

@@ -11,7 +11,7 @@ from backhaul.llm import queries
 from backhaul.llm.corpus import read_corpus_table
 from backhaul.scratch import materialize
 from tests.llm.support import CLASHING_NAMES, prose, write_corpus
-from tests.support import records, rows_of
+from tests.support import records, rows_of, settings
 
 DRAW = random.Random(0)
 GOOD = [(key, prose(DRAW, 150), "en", ["a", "b", None][key % 3], 1) for key in range(60)]
@@ -34,7 +34,7 @@ ROW_COUNTS = {
     queries.token_digests: len(DOCUMENTS),
     queries.toxicity_scores: len(DOCUMENTS),
     queries.quality_scores: len(DOCUMENTS),
-    queries.nearest_embeddings: 2,
+    queries.nearest_embeddings: 3,
     queries.url_verdicts: 3,
     queries.exact_duplicates: len(DOCUMENTS),
     queries.secret_spans: len(DOCUMENTS),
@@ -88,3 +88,14 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpora):
 
 def test_an_empty_corpus_gives_no_rows(spark, corpora):
     assert corpus_pipeline.run(spark, corpora["empty"]).isEmpty()
+
+
+def test_the_encoded_rows_tell_the_order_of_the_mix(spark, corpora):
+    docs = read_corpus_table(spark, corpora["plain"], "documents")
+    many_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "9"}
+    with settings(spark, many_files):
+        mixed = corpus_pipeline.mix_sources(spark, docs, corpora["plain"])
+        written = materialize(mixed)
+    encoded = materialize(corpus_pipeline.encode_tokens(spark, written, corpora["plain"]))
+    assert len({file.split("part-")[1][:5] for file in written.inputFiles()}) == 8
+    assert rows_of(encoded.orderBy("shard", "shard_row").select("doc_id")) == rows_of(mixed.select("doc_id"))
