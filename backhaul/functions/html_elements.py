@@ -130,11 +130,11 @@ class _Lister(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _TABLE_PARTS and not self._depths[_TABLES][-1]:
             return
-        if tag == "a":
+        if tag == "a" and (self._depths[tag][-1] or self._interrupted):
             self.handle_endtag(tag)
         while tag in _ENDED_BY_START and self._end_nearest(*_ENDED_BY_START[tag]):
             pass
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and self._depths["p"][-1]:
             self._end_nearest(*_PARAGRAPH)
         if tag in _HEADINGS and self._open[-1]["tag"] in _HEADINGS:
             self._end_from(len(self._open) - 1)
@@ -150,11 +150,15 @@ class _Lister(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if waiting := [element for element in self._interrupted if element["tag"] == tag]:
+        if tag in ("body", "html"):
+            return
+        if tag == self._open[-1]["tag"] and not self._interrupted:
+            self._end_from(len(self._open) - 1)
+        elif waiting := [element for element in self._interrupted if element["tag"] == tag]:
             self._interrupted.remove(waiting[-1])
         elif tag in _FORMATTING and self._depths[_STRUCTURE][-1] > self._depths[tag][-1] > self._depths[_SCOPES][-1]:
             self._split_at_block(self._depths[tag].pop())
-        elif tag not in ("body", "html"):
+        else:
             self._end_nearest(*_ENDED_BY_END.get(tag, ((tag,), _STRUCTURE)))
 
     def _list(self, element: dict) -> None:

@@ -43,9 +43,9 @@ class _Surroundings:
 
     def at(self, value: Column, places: int) -> Column:
         """The value so many places away, or at the group's nearer end if it has no such row."""
-        reach = self.window.rangeBetween(Window.unboundedPreceding, places)
+        reached = F.last(value).over(self.window.rangeBetween(Window.unboundedPreceding, places))
         opening = F.first(value).over(self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return F.when(F.col("_place") + places < 0, opening).otherwise(F.last(value).over(reach))
+        return F.when(F.col("_place") < -places, opening).otherwise(reached) if places < 0 else reached
 
     def in_frame(self, value: Column) -> Column:
         return F.when(self.first_place <= self.last_place, value)
@@ -86,9 +86,10 @@ def _whole_times(number: Column, size: int) -> Column:
 def _aggregate(scan: ordered.Running, empty: object = None) -> Moving:
     def compute(around: _Surroundings, from_block_start: Column, to_block_end: Column) -> Column:
         head, tail = around.at(to_block_end, around.start), around.at(from_block_start, around.end)
-        first, last, width = around.first_place, around.last_place, around.width
-        both = F.when(_whole_times(first, width) < _whole_times(last, width), scan.merge(tail, head))
-        return around.in_frame(both.when(first % width == 0, tail).otherwise(head)).otherwise(empty)
+        last_block_start = around.last_place - around.last_place % around.width
+        found = F.when(around.first_place < last_block_start, scan.merge(tail, head))
+        found = found.when(around.first_place == last_block_start, tail).otherwise(head)
+        return around.in_frame(found).otherwise(empty)
 
     return Moving(compute, scan=scan)
 

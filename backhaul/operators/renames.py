@@ -117,16 +117,15 @@ def _follow_pointers(moves: DataFrame, known: DataFrame) -> DataFrame:
 
 def _decide_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Whether each move of each sorted `tangle` finds its target taken. Only which ends are occupied is tracked."""
-    moves = (move for batch in batches for move in batch.to_pylist())
-    for _, tangle in itertools.groupby(moves, itemgetter("tangle")):
+    columns = ((column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns) for batch in batches)
+    for _, tangle in itertools.groupby((move for batch in columns for move in zip(*batch)), itemgetter(0)):
         occupied = set()
-        for move in tangle:
-            places = [move[end]["pointer"] and itemgetter("seq", "end")(move[end]["pointer"]) for end in _ENDS]
-            source, target = (place in occupied or bool(move[end]["value"]) for place, end in zip(places, _ENDS))
-            occupied.difference_update(places)
-            after = source and target and not move["overwrites"], source or target
-            occupied.update((move["seq"], end) for end in itertools.compress(_ENDS, after))
-            yield move["seq"], target
+        for _, seq, overwrites, source_filled, source_end, target_filled, target_end in tangle:
+            source, target = source_filled or source_end in occupied, target_filled or target_end in occupied
+            occupied.difference_update((source_end, target_end))
+            after = source and target and not overwrites, source or target
+            occupied.update(f"{seq} {end}" for end in itertools.compress(_ENDS, after))
+            yield seq, target
 
 
 def _untangle(moves: DataFrame) -> DataFrame:
@@ -134,7 +133,11 @@ def _untangle(moves: DataFrame) -> DataFrame:
     needs = moves.selectExpr("seq", "explode(array(source.pointer.seq, target.pointer.seq))").dropna()
     tangles = smallest_reachable(needs).toDF("seq", "first")
     placed = moves.join(tangles, "seq", "left").withColumn("tangle", F.coalesce("first", "seq"))
-    in_order = placed.repartition("tangle").sortWithinPartitions("tangle", "seq")
+    columns = ["tangle", "seq", "overwrites"]
+    for end in _ENDS:
+        pointer = f"concat_ws(' ', {end}.pointer.seq, {end}.pointer.end)"
+        columns += [f"{end}.value IS NOT NULL AS {end}_filled", f"{pointer} AS {end}_end"]
+    in_order = placed.selectExpr(*columns).repartition("tangle").sortWithinPartitions("tangle", "seq")
     return map_partitions(in_order, _decide_in_order, "seq long, target_taken boolean")
 
 
