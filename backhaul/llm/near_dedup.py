@@ -31,11 +31,13 @@ from backhaul.operators.graphs import smallest_reachable
 from backhaul.operators.joins import lookup
 from backhaul.operators.sieve import Sieve, without_keys
 from backhaul.scratch import materialize
+from backhaul.session import shuffle_partitions
 
 # A pair is dropped unverified only if its estimate is this many standard errors below the threshold.
 _ESTIMATE_MARGIN = 5.5
 _BLOCK_SETS = 2_048
 _BLOCK_PARTS = 2**18
+_FINEST_SPLIT = 16
 _ANCHOR_GROWTH = 32
 # So many pairs in a block cost about as much as one more block does.
 _FREE_PAIRS = 2**16
@@ -215,8 +217,11 @@ def _link_blocks(similarity: Similarity, cell: pa.Table) -> pa.Table:
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
-    """Deal each bucket's members into as many `blocks` as their load needs."""
-    sized = lookup(members, members.groupBy("bucket").agg(F.ceil(F.sum("load")).alias("blocks")), "bucket")
+    """Deal each bucket's members into as many `blocks` as their load needs, or more if tasks would else stay idle."""
+    idle = shuffle_partitions(members.sparkSession) / members.agg(F.sum("load")).first()[0]
+    # A bucket of n blocks makes about n² / 2 tasks.
+    blocks = F.ceil(F.sum("load") * min(max(int(idle**0.5), 1), _FINEST_SPLIT)).alias("blocks")
+    sized = lookup(members, members.groupBy("bucket").agg(blocks), "bucket")
     return materialize(sized.withColumn("block", F.pmod(F.xxhash64("set", "blocks"), "blocks")))
 
 
