@@ -5,7 +5,7 @@
 `leaf_values` takes such a table apart again. What gets no column of its own is kept as a variant, so no value is lost.
 
 Spark's own inference does not fit: its JSON reader turns conflicting values into strings, and `schema_of_variant_agg`
-merges names that differ only in case and gathers all fields in one value.
+gathers all fields in one value, however many there are.
 """
 
 import hashlib
