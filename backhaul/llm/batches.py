@@ -36,18 +36,23 @@ def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Arra
         yield values[start:stop]
 
 
-def add_columns(rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Sequence]) -> DataFrame:
+def add_columns(
+    rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Sequence], stays_loaded: bool = False
+) -> DataFrame:
     """Add the columns of `schema`, which `compute` returns as one array each for a chunk of `source` values.
 
-    `compute` is broadcast, together with any model that it is bound to. Only `source` travels to Python.
+    `compute` is broadcast, together with any model that it is bound to. Only `source` travels to Python. If it
+    `stays_loaded`, a worker's tasks share one copy of it, and so whatever that has cached.
     """
     outputs = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(outputs))
-    shared = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(compute))
+    shared = rows.sparkSession.sparkContext.broadcast({"pickled": cloudpickle.dumps(compute)})
 
     @F.arrow_udf(outputs)
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = cloudpickle.loads(shared.value)
+        function = shared.value.get("loaded") or cloudpickle.loads(shared.value["pickled"])
+        if stays_loaded:
+            shared.value["loaded"] = function
         for batch in batches:
             for chunk in chunks(batch):
                 columns = [pa.array(values).cast(field.type) for values, field in zip(function(chunk), fields)]

@@ -361,4 +361,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     Every sentence is read, however long the text. A text that is null or has no letter scores 0. Repeated rows get
     equal results, no rows give no rows, and nothing is shuffled.
     """
-    return add_columns(docs, text_of(text_col), "score double, toxic_sentences long", model.score)
+    return add_columns(docs, text_of(text_col), "score double, toxic_sentences long", model.score, stays_loaded=True)
