@@ -79,18 +79,13 @@ def log_blocks(file_id: int, path: str, file: BinaryIO) -> Iterable[tuple]:
         return [(None, None)]
 
 
-def _lines(blocks: DataFrame) -> DataFrame:
-    """The numbered, non-empty lines. An undecodable file gives one null line."""
+def lines_of_blocks(blocks: DataFrame) -> DataFrame:
+    """The numbered, non-empty lines of `log_blocks`. An undecodable file gives one null line."""
     lines = F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n")
     numbered = blocks.select("file_id", "first_line", F.posexplode_outer(lines).alias("index", "line"))
     return numbered.where("line IS DISTINCT FROM ''").selectExpr("file_id", "first_line + index AS line_no", "line")
 
 
-def parse_log_blocks(blocks: DataFrame) -> DataFrame:
-    """The `parse_lines` of all lines of `log_blocks`."""
-    return parse_lines(_lines(blocks), "undecodable_file")
-
-
 def parse_lines(lines: DataFrame, null_reason: str) -> DataFrame:
     """Turn each `line` into a typed request. Where that fails, `reason` says why and `line` is kept."""
     # One match per line: its groups are joined with line feeds, which no line holds, and split again.

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backhaul.operators.access_logs import LOG_BLOCKS, LOG_ENDINGS, log_blocks, parse_lines, parse_log_blocks
+from backhaul.operators.access_logs import LOG_BLOCKS, LOG_ENDINGS, lines_of_blocks, log_blocks, parse_lines
 from backhaul.plans import command, job
-from backhaul.scratch import output_folder
-from backhaul.sources.files import scan_files
-from backhaul.sources.lines import RANGE_BYTES, read_numbered_lines
+from backhaul.scratch import materialize, output_folder
+from backhaul.sources.files import read_files, scan_files, scan_listed
+from backhaul.sources.folders import real_location
+from backhaul.sources.lines import RANGE_BYTES, line_ranges, read_numbered_lines, read_ranges
 from backhaul.sources.outputs import accepted, publish, publish_screened
 from backhaul.sources.tables import gather, read_table, stream_table
 from backhaul.streaming import rotation
@@ -35,20 +36,48 @@ def write_access_logs(
 
 @job
 def load_access_logs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    folder: bool = False,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Parse other servers' access logs, plain or gzipped, into a request table and daily totals.
 
     Returns one row per non-empty line, with its time in UTC. Invalid lines and undecodable files are set aside. A
-    rerun replaces both tables, so no file counts twice.
+    rerun replaces both tables, so no file counts twice. In a `folder`, a plain log of more than `range_bytes` is shared
+    among tasks, with the same result. Gzip cannot be read from the middle, so one task streams each compressed log.
     """
     out_dir = output_folder(spark, out_dir)
-    blocks = scan_files(spark, data_dir, folder, LOG_ENDINGS, log_blocks, LOG_BLOCKS)
-    parsed = parse_log_blocks(blocks).withColumn("day", F.col("ts").cast("date"))
+    if folder:
+        numbered = _folder_lines(spark, data_dir, range_bytes)
+    else:
+        numbered = lines_of_blocks(scan_files(spark, data_dir, False, LOG_ENDINGS, log_blocks, LOG_BLOCKS))
+    parsed = parse_lines(numbered, "undecodable_file").withColumn("day", F.col("ts").cast("date"))
     lines = _publish_requests(gather(parsed, "day"), out_dir)
     return lines.where("line_no IS NOT NULL").drop("reason", "line", "day", "verdict")
 
 
+def _folder_lines(spark: SparkSession, root: str, range_bytes: int) -> DataFrame:
+    """The numbered, non-empty lines of the logs under `root`. An undecodable file gives one null line."""
+    location, logs = real_location(spark, root), read_files(spark, root, True, LOG_ENDINGS).drop("content")
+    is_divided = F.col("file_path").endswith(".log") & (F.col("size_bytes") > range_bytes)
+    whole = lines_of_blocks(scan_listed(logs.where(~is_divided), location, log_blocks, LOG_BLOCKS))
+    if logs.where(is_divided).isEmpty():
+        return whole
+
+    def decoded(ranges: DataFrame) -> DataFrame:
+        lines = read_ranges(ranges, location).where("length(content) > 0")
+        return lines.selectExpr("file_id", "int(line_no) AS line_no", "try_validate_utf8(string(content)) AS line")
+
+    # One bad byte rules out its whole file. Dropping that file's ranges spares a join on every line.
+    ranges = line_ranges(logs.where(is_divided), location, range_bytes)
+    undecodable = materialize(decoded(ranges).where("line IS NULL").select("file_id").distinct())
+    divided = decoded(ranges.join(undecodable, "file_id", "left_anti"))
+    return whole.unionByName(divided).unionByName(undecodable, allowMissingColumns=True)
+
+
 def _publish_requests(parsed: DataFrame, out_dir: str) -> DataFrame:
     lines = publish_screened(parsed, f"{out_dir}/requests", "reason", ["day"])
     total_bytes = F.coalesce(F.sum(F.col("bytes_sent").cast("decimal(28,0)")), F.lit(0))

@@ -140,6 +140,13 @@ def scan_files(
     A folder's file is opened where it lies, so it may be of any size.
     """
     location = real_location(spark, data_dir) if folder else None
+    return scan_listed(read_files(spark, data_dir, folder, endings), location, scan, schema)
+
+
+def scan_listed(
+    files: DataFrame, location: str | None, scan: Callable[[int, str, BinaryIO], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """`scan_files` for some of `read_files`, which lie under `location` or, without one, hold their content."""
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         source = location and Folder(location)
@@ -147,8 +154,7 @@ def scan_files(
             with source.open(path) if source else io.BytesIO(batch["content"][index].as_py()) as file:
                 yield from ((file_id, *row) for row in scan(file_id, path, file))
 
-    files = read_files(spark, data_dir, folder, endings)
-    files = files.select("file_id", "file_path", *([] if folder else ["content"]))
+    files = files.select("file_id", "file_path", *([] if location else ["content"]))
     return flat_map(files, rows_of, f"file_id long, {schema}")
 
 

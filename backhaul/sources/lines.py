@@ -23,8 +23,8 @@ from backhaul.sources.files import Folder, list_folder
 RANGE_BYTES = 16 * 2**20
 
 _READ_ON_BYTES = 2**16
-_RANGES = "file_path string, size_bytes long, start long, stop long"
-_LINES = {"file_path": "string", "line_no": "long", "byte_offset": "long", "content": "binary"}
+_RANGES = "file_id long, file_path string, size_bytes long, start long, stop long"
+_LINES = {"file_id": "long", "file_path": "string", "line_no": "long", "byte_offset": "long", "content": "binary"}
 
 
 def _bytes_before(file: pa.NativeFile, start: int, stop: int) -> bytes:
@@ -41,14 +41,14 @@ def _rest_of_line(file: pa.NativeFile, at: int, size: int) -> Iterator[bytes]:
 
 def _count_lines(location: str, ranges: pa.RecordBatch) -> Iterator[tuple]:
     folder = Folder(location)
-    for path, size, start, stop in zip(*ranges.to_pydict().values()):
+    for file_id, path, size, start, stop in zip(*ranges.to_pydict().values()):
         with folder.open(path) as file:
-            yield path, size, start, stop, _bytes_before(file, start, stop).count(b"\n")
+            yield file_id, path, size, start, stop, _bytes_before(file, start, stop).count(b"\n")
 
 
 def _read_lines(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = Folder(location)
-    for path, size, start, stop, first_line in (row for batch in batches for row in zip(*batch.to_pydict().values())):
+    folder, ranges = Folder(location), (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for file_id, path, size, start, stop, first_line in ranges:
         with folder.open(path) as file:
             before = _bytes_before(file, start, stop)
             data = b"".join([before, *_rest_of_line(file, stop - 1, size)])
@@ -57,8 +57,32 @@ def _read_lines(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         for skipped in range(0, len(lines), BATCH_ROWS):
             places = np.arange(skipped, min(skipped + BATCH_ROWS, len(lines)))
             content = lines.slice(skipped, BATCH_ROWS).cast(pa.binary())
-            columns = [pa.repeat(path, len(places)), first_line + places, start - 1 + bounds[places], content]
-            yield pa.record_batch(columns, list(_LINES))
+            origin = (pa.repeat(value, len(places)) for value in (file_id, path))
+            yield pa.record_batch([*origin, first_line + places, start - 1 + bounds[places], content], list(_LINES))
+
+
+def line_ranges(files: DataFrame, location: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Cut the listed `files` under `location` into ranges of bytes, each with the number of its `first_line`."""
+    if range_bytes < 1:
+        raise ValueError("range_bytes must be at least 1")
+    starts = f"explode(sequence(0L, size_bytes - 1, {range_bytes}L)) AS start"
+    ranges = (
+        files.where("size_bytes > 0")
+        .selectExpr("file_id", "file_path", "size_bytes", starts)
+        .withColumn("stop", F.least(F.col("start") + range_bytes, "size_bytes"))
+        .repartition(shuffle_partitions(files.sparkSession))
+    )
+    counted = materialize(flat_map(ranges, partial(_count_lines, location), f"{_RANGES}, lines long"))
+    summed = ordered.running(counted, ["file_path"], ["start"], {"through": ordered.total(F.col("lines"))})
+    return summed.where("lines > 0").selectExpr(*ranges.columns, "through - lines + 1 AS first_line")
+
+
+def read_ranges(ranges: DataFrame, location: str) -> DataFrame:
+    """The lines that start in any of the `line_ranges`, as for `read_numbered_lines`, each with its `file_id`."""
+    shared_out = ranges.repartition(shuffle_partitions(ranges.sparkSession))
+    lines = shared_out.mapInArrow(partial(_read_lines, location), ", ".join(map(" ".join, _LINES.items())))
+    line_end = "CASE WHEN endswith(content, X'0D0A') THEN 2 WHEN endswith(content, X'0A') THEN 1 ELSE 0 END"
+    return lines.withColumn("content", F.expr(f"substring(content, 1, length(content) - {line_end})"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str, ending: str = "", range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -68,9 +92,7 @@ def read_numbered_lines(spark: SparkSession, path: str, ending: str = "", range_
     `content`. Lines end at LF or CRLF, which is left out; nothing else is. Empty lines count and are returned. Bytes
     that are appended to a file after it was listed are not read.
     """
-    if range_bytes < 1:
-        raise ValueError("range_bytes must be at least 1")
-    location, tasks = folders.real_location(spark, path), shuffle_partitions(spark)
+    location = folders.real_location(spark, path)
     if folders.is_file(spark, path):
         location, _, name = location.rpartition("/")
         size = F.lit(folders.size_in_bytes(spark, path)).cast("long")
@@ -78,16 +100,5 @@ def read_numbered_lines(spark: SparkSession, path: str, ending: str = "", range_
         files = spark.range(1).withColumns(described)
     else:
         files = list_folder(spark, path).where(F.col("file_path").endswith(ending))
-    ranges = (
-        files.where("size_bytes > 0")
-        .selectExpr("file_path", "size_bytes", f"explode(sequence(0L, size_bytes - 1, {range_bytes}L)) AS start")
-        .withColumn("stop", F.least(F.col("start") + range_bytes, "size_bytes"))
-    )
-    counted = flat_map(ranges.repartition(tasks), partial(_count_lines, location), f"{_RANGES}, lines long")
-    through = {"through": ordered.total(F.col("lines"))}
-    summed = ordered.running(materialize(counted), ["file_path"], ["start"], through)
-    numbered = summed.where("lines > 0").selectExpr(*ranges.columns, "through - lines + 1 AS first_line")
-    schema = ", ".join(map(" ".join, _LINES.items()))
-    lines = numbered.repartition(tasks).mapInArrow(partial(_read_lines, location), schema)
-    line_end = "CASE WHEN endswith(content, X'0D0A') THEN 2 WHEN endswith(content, X'0A') THEN 1 ELSE 0 END"
-    return lines.withColumn("content", F.expr(f"substring(content, 1, length(content) - {line_end})"))
+    ranges = line_ranges(files.withColumn("file_id", F.xxhash64("file_path")), location, range_bytes)
+    return read_ranges(ranges, location).drop("file_id")

@@ -1,5 +1,6 @@
 """Plain logs read in ranges of bytes. The log lines, damaged ones too, are made up for the tests."""
 
+import gzip
 import random
 
 import pytest
@@ -52,3 +53,23 @@ def test_requests_equal_those_of_the_whole_file_reader_and_load_once(spark, tmp_
             ("access.log", 203, len(content), b"\xff", "undecodable_line"),
         ],
     )
+
+
+def test_dividing_the_large_logs_of_a_folder_changes_neither_requests_nor_quarantine(spark, tmp_path):
+    day = ("\r\n".join(REQUEST % key for key in range(300)) + "\n\nnonsense\r\r\n\r").encode()
+    logs = {"a.log": day, "b.log.gz": gzip.compress(day), "c.log": day + b"\xff\n" + day, "d.log": b"x", "e.LOG": day}
+    (tmp_path / "logs").mkdir()
+    for name, content in logs.items():
+        (tmp_path / "logs" / name).write_bytes(content)
+
+    def loaded(range_bytes: int):
+        output = str(tmp_path / f"ranges-of-{range_bytes}")
+        lines = load_access_logs(spark, str(tmp_path / "logs"), output, folder=True, range_bytes=range_bytes)
+        return lines, *(read_published(spark, f"{output}/{table}") for table in ("requests", "daily_traffic"))
+
+    divided, whole = loaded(97), loaded(10**6)
+    for found, expected in zip(divided, whole):
+        assert found.dtypes == expected.dtypes
+        assert_rows(found, rows_of(expected))
+    assert divided[0].where("valid").count() == 600
+    assert_rows(quarantined(divided[1]).where("line_no IS NULL").select("file_id", "reason"), [(3, "undecodable_file")])
