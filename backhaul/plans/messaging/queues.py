@@ -16,18 +16,24 @@ from backhaul.streaming.runner import MAX_FILES, append_to_table
 
 @job
 def drain_queue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_limit: int = BATCH_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batch_limit: int = BATCH_LIMIT,
+    min_batches: int = 4,
 ) -> DataFrame:
     """Work off the messages that were sent straight to a queue, a limited batch at a time.
 
     Each is stored once with its exact body; returns their sizes and digests. A batch takes at most `batch_limit`
-    messages, whatever the backlog.
+    messages, whatever the backlog. A first backlog below that limit is still taken in `min_batches` steps or more, as
+    far as its segments allow, and each step is marked done on its own.
     """
     out_dir = output_folder(spark, out_dir)
     is_queued = F.col("exchange_name") == routing.DEFAULT_EXCHANGE
     messages = stream_table(spark, data_dir, "mq_messages", MAX_FILES).where(is_queued)
     queued = messages.selectExpr("seq", "routing_key AS queue_name", "ts", "body").dropDuplicates(["seq"])
-    with limited(queued, out_dir, batch_limit) as (batches, producer):
+    with limited(queued, out_dir, batch_limit, min_batches) as (batches, producer):
         stored = append_to_table(batches, out_dir, "messages", fed_by=producer)
     return stored.selectExpr("seq", "queue_name", "ts", "bigint(length(body)) AS body_bytes", "md5(body) AS body_md5")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from backhaul.sources import folders
-from backhaul.streaming.runner import running_query
+from backhaul.streaming.runner import running_query, trigger_interval
 
 BATCH_LIMIT = 1_000_000
 SEGMENT_MESSAGES = 1_000_000
@@ -16,14 +16,17 @@ MIN_SEGMENT_MESSAGES = 5_000
 
 
 @contextmanager
-def limited(messages: DataFrame, out_dir: str, batch_limit: int) -> Iterator[tuple[DataFrame, StreamingQuery]]:
+def limited(
+    messages: DataFrame, out_dir: str, batch_limit: int, min_batches: int = 1
+) -> Iterator[tuple[DataFrame, StreamingQuery]]:
     """Yield the same stream with at most `batch_limit` rows in a batch, and the query that it is fed by.
 
     A file source cannot take less than a whole file, however large. So the messages are first appended to
-    `<out_dir>/spool`, exactly once, in segments of a known size.
+    `<out_dir>/spool`, exactly once, in segments of a known size. A run that ends with its backlog also takes no more
+    than one in `min_batches` of the spool's segments at a time, so that a stop does not cost all of a small backlog.
     """
-    if batch_limit < 1:
-        raise ValueError("batch_limit must be at least 1")
+    if min(batch_limit, min_batches) < 1:
+        raise ValueError("batch_limit and min_batches must be at least 1")
     spark, path = messages.sparkSession, f"{out_dir}/spool/segments"
     # A batch has one segment per core, unless that would make the segments too small or too large.
     per_core = min(spark.sparkContext.defaultParallelism, batch_limit // MIN_SEGMENT_MESSAGES)
@@ -33,4 +36,7 @@ def limited(messages: DataFrame, out_dir: str, batch_limit: int) -> Iterator[tup
     writer = messages.writeStream.format("parquet").options(path=path, maxRecordsPerFile=batch_limit // segments)
     with running_query(spark, writer, f"{out_dir}/spool/checkpoint") as producer:
         producer.processAllAvailable()
+        if min_batches > 1 and not trigger_interval(spark):
+            spooled = sum(name.endswith(".parquet") for name in folders.list_names(spark, path))
+            segments = max(1, min(segments, spooled // min_batches))
         yield spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", segments).parquet(path), producer

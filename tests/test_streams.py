@@ -176,6 +176,12 @@ def test_a_backlog_in_one_file_is_drained_in_limited_batches(spark, tables, out_
     assert_matches_sql(drain_queue, drain_queue(spark, tables.path, out_dir, batch_limit=4), tables.path)
 
 
+def test_a_backlog_below_the_limit_is_still_drained_in_several_batches(spark, tables, out_dir):
+    tables.add("mq_messages", [(seq, at(0), "", "mail", None, b"body") for seq in range(100)])
+    assert_matches_sql(drain_queue, drain_queue(spark, tables.path, out_dir), tables.path)
+    assert len(folders.list_names(spark, f"{out_dir}/checkpoint/commits")) >= 4
+
+
 def test_customer_writes_are_merged_at_a_limited_rate_and_bad_names_set_aside(spark, tables, out_dir):
     tables.add("shop_customers", [(1, "kept"), (2, "deleted")])
     requests = [(3, "delete_customer", 2, None), (1, "save_customer", 1, None), (2, "save_customer", 2, "late")]
