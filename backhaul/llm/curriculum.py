@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from backhaul.functions.reuse import let, spare_name
 from backhaul.operators.ordered import number_rows
-from backhaul.scratch import checkpoint
+from backhaul.scratch import checkpoint, materialize
 from backhaul.session import shuffle_partitions
 
 # A source's shuffled order is cut into at least this many stretches per task, so that all tasks share a hot source.
@@ -73,6 +73,21 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> D
         is_full, full_before = share > limit, full
 
 
+def _source_key(source_col: str) -> Column:
+    """The source inside a struct, which makes the null source a key that joins like any other."""
+    return F.struct(F.col(source_col).cast("string").alias("name"))
+
+
+def _drawn(docs: DataFrame, id_col: str, source_col: str, size: Column, seed: int) -> DataFrame:
+    """Each whole `row` with its `source`, `id` and `size`, and the `draw` and `stretch` that place it in its source."""
+    size = F.greatest(size.cast("long"), F.lit(0))
+    draw = F.xxhash64(F.lit(seed), id_col, size)
+    # A stretch is a range of draws, so the number of stretches has no bearing on the order.
+    stretch = F.shiftright(draw, 64 - (_STRETCHES_PER_TASK * shuffle_partitions(docs.sparkSession) - 1).bit_length())
+    rows = docs.select(F.struct("*"), _source_key(source_col), stretch, draw, id_col, size)
+    return rows.toDF("row", "source", "stretch", "draw", "id", "size")
+
+
 def plan_mix(
     docs: DataFrame,
     schedules: DataFrame,
@@ -92,18 +107,10 @@ def plan_mix(
     is null or not positive is never taken. Repeated rows are separate documents. The order depends only on ids,
     sizes and `seed`, so reruns agree. No rows give no rows.
     """
-    size = F.greatest(F.col(size_col).cast("long"), F.lit(0))
-    draw = F.xxhash64(F.lit(seed), id_col, size)
-    # A stretch is a range of draws, so the number of stretches has no bearing on the order.
-    stretch = F.shiftright(draw, 64 - (_STRETCHES_PER_TASK * shuffle_partitions(docs.sparkSession) - 1).bit_length())
-    # The struct makes the null source a key that joins like any other.
-    source = F.struct(F.col(source_col).cast("string").alias("name"))
-    rows = docs.select(F.struct("*"), source, stretch, draw, id_col, size)
-    rows = rows.toDF("row", "source", "stretch", "draw", "id", "size")
-
+    rows = _drawn(docs, id_col, source_col, F.col(size_col), seed)
     stretches = checkpoint(rows.groupBy("source", "stretch").agg(F.sum("size").alias("size")))
     sizes = stretches.groupBy("source").agg(F.sum("size").alias("source_size"))
-    listed = schedules.groupBy(source.alias("source")).agg(F.max("weights").alias("weights"))
+    listed = schedules.groupBy(_source_key(source_col).alias("source")).agg(F.max("weights").alias("weights"))
     sources = (
         sizes.join(listed, "source", "left")
         .withColumn("knots", _knots(F.col("weights")))
@@ -136,3 +143,47 @@ def training_order(planned: DataFrame, *, id_col: str = "doc_id", step_col: str
     copies = planned.drop("epoch", "position").select("*", F.posexplode("positions").alias("epoch", "position"))
     copies, order = copies.drop("positions"), ["position", id_col]
     return number_rows(copies, order, step_col) if step_col else copies.orderBy(*order)
+
+
+def mix_documents(
+    docs: DataFrame,
+    schedules: DataFrame,
+    size: Column,
+    *,
+    id_col: str = "doc_id",
+    source_col: str = "source",
+    budget_share: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows of `docs` in training order, each as often as `plan_mix` takes it and by the same rules.
+
+    Copies are planned and range-sorted without their texts. A range of that sort takes a run of consecutive draws from
+    a stretch, so a table of runs tells each whole row where it is needed, and one shuffle takes it there. That table
+    grows with sources times tasks. Spark broadcasts it while it is small enough, and otherwise joins by stretch.
+
+    `docs` is read twice and must give the same rows. Its columns pass through unchanged, whatever their names. Copies
+    with equal positions go by id, and then by a hash of the row.
+    """
+    rows = _drawn(docs, id_col, source_col, size, seed).withColumn("content", F.xxhash64(F.to_json("row")))
+    listed = schedules.select(F.col(source_col).alias("name"), "weights")
+    sized = materialize(rows.drop("row").withColumn("name", F.col("source.name")))
+    planned = plan_mix(
+        sized, listed, id_col="id", source_col="name", budget_share=budget_share, max_epochs=max_epochs, seed=seed
+    )
+    ranges, order = shuffle_partitions(docs.sparkSession), ["position", "id", "content"]
+    copies = training_order(planned, id_col="id").select("source", "stretch", "draw", "epoch", *order)
+    # Writing the copies fixes the sampled ranges, so a retried task cannot send a row elsewhere.
+    copies = materialize(copies.repartitionByRange(ranges, *order).withColumn("range", F.spark_partition_id()))
+
+    runs = copies.groupBy("source", "stretch", "epoch", "range")
+    runs = materialize(runs.agg(F.min("draw").alias("first_draw"), F.max("draw").alias("last_draw")))
+    routed = rows.join(runs, ["source", "stretch"]).where("draw BETWEEN first_draw AND last_draw")
+    identity = ["range", "draw", "content"]
+    together = routed.select(*identity, "row").unionByName(
+        copies.select(*identity, "position", "id"), allowMissingColumns=True
+    )
+    # A whole row has no position, so it sorts just ahead of its copies.
+    same_row = Window.partitionBy(*identity).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    filled = together.repartitionById(ranges, "range").withColumn("row", F.first("row").over(same_row))
+    return filled.where("position IS NOT NULL").sortWithinPartitions(*order).select("row.*")
