@@ -3,7 +3,7 @@
 Two strings are alike if they share subsequences. An occurrence counts less for every character that it skips, so a
 string stays close to itself when characters are put into it or left out. Only the tightest occurrence of a
 subsequence counts, so repeating one adds nothing. Gaps may have any length, so the work grows with the fourth power
-of a string's length.
+of a string's length. None is spent on a string that shares too few characters with the landmarks to match any.
 """
 
 from collections.abc import Callable, Iterator
@@ -94,13 +94,20 @@ class Landmarks:
         self._bounds = np.concatenate(([0], starts, [len(order)]))
         self._list = np.zeros(2**HASH_BITS, np.min_scalar_type(len(starts) + 1))
         self._list[subsequence[order][starts]] = np.arange(1, len(starts) + 1)
+        self._alphabet = np.union1d(arrays.code_points(strings)[0], [ord(" ")])
 
     def __len__(self) -> int:
         return len(self.strings)
 
+    def _may_match(self, strings: pa.Array) -> np.ndarray:
+        """Whether each string's two ends and its characters that some landmark has are enough for one subsequence."""
+        codes, bounds = arrays.code_points(strings)
+        return np.diff(arrays.bounds_of(np.isin(codes, self._alphabet))[bounds]) + 2 >= SUBSEQUENCE_LENGTH
+
     def _fill(self, result: np.ndarray, strings: pa.Array, summary: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """Put the `summary` of each block of the kernel matrix in its strings' places in `result`."""
-        for block in occurrences(strings):
+        """Put the `summary` of each block of the kernel matrix in its strings' places in the zeros of `result`."""
+        places = np.flatnonzero(self._may_match(strings))
+        for block in occurrences(strings.take(places)):
             string, subsequence, weight = block.where(self._list.take(block.subsequence) > 0)
             postings, bounds = arrays.gather(self._bounds, self._list[subsequence])
             sizes = np.diff(bounds)
@@ -109,7 +116,7 @@ class Landmarks:
             terms *= np.repeat(weight, sizes)
             products = np.bincount(cell, terms, len(block.strings) * len(self))
             products **= DEGREE
-            result[block.strings] = summary(products.reshape(-1, len(self)))
+            result[places[block.strings]] = summary(products.reshape(-1, len(self)))
         return result
 
     def kernel(self, strings: pa.Array) -> np.ndarray:

@@ -178,7 +178,9 @@ class SentenceMachine:
 
     def _weighted_sums(self, terms: pa.Array) -> np.ndarray:
         """What each term adds to a margin. The terms met first are remembered, and any others worked out anew."""
-        place = _places(terms, self._terms).copy()
+        # The chunk's distinct terms are far fewer than the remembered ones, so the hash table is built on them.
+        wanted, place = _places(self._terms, terms), np.full(len(terms), -1)
+        place[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = terms.filter(place < 0)
         place[place < 0] = len(self._terms) + np.arange(len(new))
         sums = np.concatenate((self._sums, self.landmarks.weighted_sum(new, self.weights)))

@@ -46,6 +46,13 @@ def test_a_subsequence_bridges_a_gap_of_any_length():
     assert expected > 0 and found == pytest.approx([expected])
 
 
+def test_strings_in_a_script_that_no_landmark_has_are_exactly_unlike_them():
+    draw, landmarks = random.Random(0), string_kernel.Landmarks(pa.array(["ab", *INSULTS]))
+    foreign = ["".join(chr(0x4E00 + draw.randrange(9_000)) for _ in range(16)) for _ in range(500)]
+    found = landmarks.nearest(pa.array([*foreign, "", "字a字b字"]))
+    assert not found[:-1].any() and found[-1] > 0
+
+
 def test_the_machine_finds_the_widest_margin():
     points = np.array([[0.0, 0], [-3, 5], [2, 0], [7, 1]])
     weights, bias = toxicity.fit_linear_svm(points, np.array([False, False, True, True]), cost=1e5)
