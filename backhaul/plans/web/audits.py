@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.functions import urls
-from backhaul.operators import monitoring, route_rules
+from backhaul.functions.times import epoch_micros
+from backhaul.operators import monitoring, route_rules, sliding
 from backhaul.plans import command, job
-from backhaul.scratch import output_folder
+from backhaul.scratch import materialize, output_folder
 from backhaul.sources.outputs import publish, report
 from backhaul.sources.stored import read_stored
 from backhaul.sources.tables import read_table
@@ -35,6 +36,27 @@ def monitor_request_quality(
     return history
 
 
+@job
+def request_bursts(spark: SparkSession, data_dir: str, *, seconds: float = 60, limit: int = 10) -> DataFrame:
+    """Show how hard each address was pressing the server at each of its requests, to try out a rate limit.
+
+    A request's frame holds those of its address from `seconds` before it through its own moment. Gives their number,
+    how many failed with a status of 400 or more, their total and largest response, and the first of them. A request is
+    `over_limit` if they are more than `limit`. Requests without an address count as those of one sender.
+    """
+    requests = read_table(spark, data_dir, "http_requests")
+    requests = materialize(requests.select("request_id", "remote_addr", "ts", "status", "bytes_sent").distinct())
+    values = {
+        "recent_requests": sliding.count_if(F.lit(True)),
+        "recent_failures": sliding.count_if(F.col("status") >= 400),
+        "recent_bytes": sliding.total(F.col("bytes_sent").cast("decimal(28,0)")),
+        "largest_bytes": sliding.largest(F.col("bytes_sent")),
+        "first_request_id": sliding.first(F.col("request_id"), ["request_id"]),
+    }
+    framed = sliding.sliding(requests, ["remote_addr"], epoch_micros(F.col("ts")), values, (-round(seconds * 10**6), 0))
+    return framed.drop("status", "bytes_sent").withColumn("over_limit", F.col("recent_requests") > limit)
+
+
 @command
 def audit_rule_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: str | DataFrame
