@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from backhaul.operators.access_logs import LOG_BLOCKS, LOG_ENDINGS, lines_of_blocks, log_blocks, parse_lines
 from backhaul.plans import command, job
 from backhaul.scratch import materialize, output_folder
+from backhaul.sources.appends import Appends
 from backhaul.sources.files import read_files, scan_files, scan_listed
 from backhaul.sources.folders import real_location
+from backhaul.sources.growing_files import POSITIONS, read_new_lines
 from backhaul.sources.lines import RANGE_BYTES, line_ranges, read_numbered_lines, read_ranges
-from backhaul.sources.outputs import accepted, publish, publish_screened
+from backhaul.sources.outputs import accepted, publish, publish_screened, report
 from backhaul.sources.tables import gather, read_table, stream_table
 from backhaul.streaming import rotation
 from backhaul.streaming.runner import MAX_FILES
@@ -96,17 +98,48 @@ def load_plain_logs(
     set aside with their position and bytes, so one bad byte costs one line. A rerun replaces both tables. Returns every
     non-empty line with its position; its text is null unless it is valid UTF-8.
     """
-    lines = read_numbered_lines(spark, data_dir, ".log", range_bytes).where("length(content) > 0")
-    lines = lines.selectExpr(
+    lines = _with_text(read_numbered_lines(spark, data_dir, ".log", range_bytes))
+    _publish_requests(_parse_each(lines), output_folder(spark, out_dir))
+    return lines.drop("content")
+
+
+@command
+def follow_plain_logs(spark: SparkSession, data_dir: str, out_dir: str, *, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Parse only what the `.log` files under a folder have gained since the last run, while servers keep writing.
+
+    Each run adds a load under `<out_dir>/loads`, whose `lines` and `positions` appear together, so a stop neither loses
+    nor repeats a line. An unfinished last line waits for the next run. A log that was emptied or replaced starts again
+    at line 1 of its next `generation`; one that was renamed to another `.log` name counts as new. Returns the non-empty
+    lines of all loads, as typed requests or else with their `reason` and bytes.
+    """
+    loads = Appends(spark, f"{out_dir}/loads")
+    load_no, known = len(loads) + 1, loads.read(POSITIONS, "positions", only_last=True)
+    lines, positions = read_new_lines(data_dir, known, ".log", range_bytes)
+    parsed = _parse_each(_with_text(lines, "generation")).withColumn("load_no", F.lit(load_no))
+    with loads.new() as folder:
+        parsed.write.parquet(f"{folder}/lines")
+        positions.write.parquet(f"{folder}/positions")
+    loaded = loads.read(parsed.schema, "lines", only_last=True)
+    requests, set_aside = loaded.selectExpr("count_if(valid)", "count_if(NOT valid)").first()
+    report(spark, out_dir, load_no=load_no, requests=requests, set_aside=set_aside)
+    return loads.read(parsed.schema, "lines")
+
+
+def _with_text(lines: DataFrame, *kept: str) -> DataFrame:
+    """The non-empty lines with their position and their text, which is null unless it is valid UTF-8."""
+    return lines.where("length(content) > 0").selectExpr(
         "substring(file_path, 2) AS log_name",
+        *kept,
         "line_no",
         "byte_offset",
         "bigint(length(content)) AS line_bytes",
         "try_validate_utf8(string(content)) AS line",
         "content",
     )
-    parsed = parse_lines(lines, "undecodable_line").withColumns(
+
+
+def _parse_each(lines: DataFrame) -> DataFrame:
+    """Each line as a request of its `day`. Only a line that is none keeps its bytes."""
+    return parse_lines(lines, "undecodable_line").withColumns(
         {"content": F.when(~F.col("valid"), F.col("content")), "day": F.col("ts").cast("date")}
     )
-    _publish_requests(parsed, output_folder(spark, out_dir))
-    return lines.drop("content")

@@ -6,6 +6,8 @@ that was stopped at any point can simply be repeated, in any session.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,32 @@ from backhaul.sources import folders
 _PARTITION = "append_no"
 
 
+class Appends:
+    """The appends under `path` as they stood when this was made, plus its own."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._names = [name for name in folders.list_names(spark, path) if name.startswith(f"{_PARTITION}=")]
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+    @contextmanager
+    def new(self) -> Iterator[str]:
+        """Yield a folder to write to. It becomes the next append if nothing fails and no other writer came first."""
+        staged, name = f"{self.path}/_staged-{uuid.uuid4().hex}", f"{_PARTITION}={len(self):010d}"
+        yield staged
+        folders.move(self.spark, staged, f"{self.path}/{name}")
+        self._names.append(name)
+
+    def read(self, schema: StructType | str, subfolder: str = "", only_last: bool = False) -> DataFrame:
+        """The rows of all appends or of the last, or those in a subfolder of each."""
+        names = self._names[-1:] if only_last else self._names
+        if not names:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}/{subfolder}" for name in names))
+
+
 class AppendOnlyTable:
     """The table at `path` as it stood when this was made, plus its own appends. `request_column` is an integer id.
 
@@ -24,14 +52,13 @@ class AppendOnlyTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, request_column: str):
-        self.spark, self.path, self.schema, self.request_column = spark, path, schema.toNullable(), request_column
-        self._appends = [name for name in folders.list_names(spark, path) if name.startswith(f"{_PARTITION}=")]
+        self.schema, self.request_column, self._appends = schema.toNullable(), request_column, Appends(spark, path)
 
     def exists(self) -> bool:
         return bool(self._appends)
 
     def read(self) -> DataFrame:
-        return self._read(self._appends)
+        return self._appends.read(self.schema)
 
     def unseen(self, requests: DataFrame) -> DataFrame:
         """The distinct requests that are not in the table. Parquet's statistics skip the rows outside their range."""
@@ -42,18 +69,12 @@ class AppendOnlyTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows as they are. Columns that they lack are null."""
-        staged, name = f"{self.path}/_staged-{uuid.uuid4().hex}", f"{_PARTITION}={len(self._appends):010d}"
-        rows.to(self.schema).write.parquet(staged)
-        folders.move(self.spark, staged, f"{self.path}/{name}")
-        self._appends.append(name)
+        with self._appends.new() as folder:
+            rows.to(self.schema).write.parquet(folder)
 
     def insert(self, requests: DataFrame, key: str) -> None:
         """Append `unseen` requests in their order, under consecutive values of `key` from one above the highest."""
         if not requests.isEmpty():
             # Ids only rise, so the highest is in the last append.
-            self.append(generate_ids(requests, key, self.request_column, self._read(self._appends[-1:])))
-
-    def _read(self, names: list[str]) -> DataFrame:
-        if not names:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in names))
+            latest = self._appends.read(self.schema, only_last=True)
+            self.append(generate_ids(requests, key, self.request_column, latest))

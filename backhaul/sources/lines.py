@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.functions.pieces import BATCH_ROWS, flat_map
@@ -61,24 +61,28 @@ def _read_lines(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             yield pa.record_batch([*origin, first_line + places, start - 1 + bounds[places], content], list(_LINES))
 
 
-def line_ranges(files: DataFrame, location: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Cut the listed `files` under `location` into ranges of bytes, each with the number of its `first_line`."""
+def line_ranges(files: DataFrame, location: str, range_bytes: int = RANGE_BYTES, start: Column | int = 0) -> DataFrame:
+    """Cut the listed `files` under `location` into ranges of bytes, each with its `lines` from its `first_line` on.
+
+    Ranges and line numbers begin at the byte `start`.
+    """
     if range_bytes < 1:
         raise ValueError("range_bytes must be at least 1")
-    starts = f"explode(sequence(0L, size_bytes - 1, {range_bytes}L)) AS start"
+    starts = F.explode(F.sequence(F.lit(start), F.col("size_bytes") - 1, F.lit(range_bytes))).alias("start")
     ranges = (
-        files.where("size_bytes > 0")
-        .selectExpr("file_id", "file_path", "size_bytes", starts)
+        files.where(F.col("size_bytes") > start)
+        .select("file_id", "file_path", "size_bytes", starts)
         .withColumn("stop", F.least(F.col("start") + range_bytes, "size_bytes"))
         .repartition(shuffle_partitions(files.sparkSession))
     )
     counted = materialize(flat_map(ranges, partial(_count_lines, location), f"{_RANGES}, lines long"))
     summed = ordered.running(counted, ["file_path"], ["start"], {"through": ordered.total(F.col("lines"))})
-    return summed.where("lines > 0").selectExpr(*ranges.columns, "through - lines + 1 AS first_line")
+    return summed.where("lines > 0").selectExpr(*ranges.columns, "lines", "through - lines + 1 AS first_line")
 
 
 def read_ranges(ranges: DataFrame, location: str) -> DataFrame:
     """The lines that start in any of the `line_ranges`, as for `read_numbered_lines`, each with its `file_id`."""
+    ranges = ranges.select("file_id", "file_path", "size_bytes", "start", "stop", "first_line")
     shared_out = ranges.repartition(shuffle_partitions(ranges.sparkSession))
     lines = shared_out.mapInArrow(partial(_read_lines, location), ", ".join(map(" ".join, _LINES.items())))
     line_end = "CASE WHEN endswith(content, X'0D0A') THEN 2 WHEN endswith(content, X'0A') THEN 1 ELSE 0 END"
