@@ -3,6 +3,7 @@
 `field_types` merges the JSON types of all values into a table with a row per field, however many there are.
 `choose_layout` picks a bounded number of those fields as columns, `load` casts every document to them, and
 `leaf_values` takes such a table apart again. What gets no column of its own is kept as a variant, so no value is lost.
+`type_history` tells which document gave each field its type.
 
 Spark's own inference does not fit: its JSON reader turns conflicting values into strings, and `schema_of_variant_agg`
 gathers all fields in one value, however many there are.
@@ -16,7 +17,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -38,6 +39,7 @@ from backhaul.operators.joins import lookup, union_all
 
 MAX_COLUMNS = 1_000
 MAX_DEPTH = 16
+SHOWN_PATH_LENGTH = 1_000
 
 ROOT = ""
 
@@ -120,8 +122,57 @@ def field_types(collection: DataFrame) -> DataFrame:
     merged = seen.groupBy("field_id", "parent_id", "name", "depth").agg(
         F.bit_or("kinds").alias("kinds"), F.sum("occurrences").alias("occurrences")
     )
+    return _with_field_type(merged)
+
+
+def _with_field_type(fields: DataFrame) -> DataFrame:
     fitting = first_true({name: F.col("kinds").bitwiseOR(kinds) == kinds for name, kinds in _ADMITTED.items()})
-    return merged.withColumn("field_type", F.coalesce(fitting, F.lit("mixed"))).drop("kinds")
+    return fields.withColumn("field_type", F.coalesce(fitting, F.lit("mixed"))).drop("kinds")
+
+
+def _member_path(path: str, name: str | None) -> str:
+    if name is None:
+        path += "[*]"
+    else:
+        path += f".{name}" if re.fullmatch(r"\w+", name) else f"[{json.dumps(_sound(name), ensure_ascii=False)}]"
+    return path if len(path) <= SHOWN_PATH_LENGTH else f"…{path[-SHOWN_PATH_LENGTH:]}"
+
+
+def _kinds_of_batch(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """For each field and JSON type in a batch, the first document that has such a value, and the number of them."""
+    decoded = zip(batch["doc_id"].to_pylist(), _decoded(batch["doc"]))
+    pending = [(ROOT, "$", [(doc_id, value) for doc_id, value in decoded if type(value) is dict])]
+    while pending:
+        field_id, path, values = pending.pop()
+        holders, members = defaultdict(list), defaultdict(list)
+        for doc_id, value in values:
+            holders[_KINDS[type(value)]].append(doc_id)
+            if type(value) is list:
+                members[None] += [(doc_id, element) for element in value]
+            elif type(value) is dict:
+                for key, member in value.items():
+                    members[key].append((doc_id, member))
+        yield from ((field_id, path, kind, min(ids), len(ids)) for kind, ids in holders.items() if field_id != ROOT)
+        pending += [(_member_id(field_id, key), _member_path(path, key), found) for key, found in members.items()]
+
+
+def type_history(collection: DataFrame) -> DataFrame:
+    """Every change that `field_types` would show if the documents were added one by one in order of `doc_id`.
+
+    A row has the field's JSONPath as `field_path`, shortened in front if it is very long, the `doc_id` that brought the
+    change, and the `previous_type` and new `field_type`. `occurrences` counts the field's values, in all documents, of
+    the JSON types that this document was the first to have there. It tells a stray value from a new habit.
+    """
+    schema = "field_id string, field_path string, kinds int, doc_id long, occurrences long"
+    seen = flat_map(collection.select("doc_id", "doc").dropna(), _kinds_of_batch, schema)
+    field, occurrences = ["field_id", "field_path"], F.sum("occurrences").alias("occurrences")
+    firsts = seen.groupBy(*field, "kinds").agg(F.min("doc_id").alias("doc_id"), occurrences)
+    # From here on a field has at most one row per JSON type.
+    steps = firsts.repartition("field_id").groupBy(*field, "doc_id").agg(F.bit_or("kinds").alias("kinds"), occurrences)
+    in_order = Window.partitionBy("field_id").orderBy("doc_id")
+    typed = _with_field_type(steps.withColumn("kinds", F.bit_or("kinds").over(in_order)))
+    typed = typed.withColumn("previous_type", F.lag("field_type").over(in_order))
+    return typed.where("field_type IS DISTINCT FROM previous_type")
 
 
 @dataclass(frozen=True)

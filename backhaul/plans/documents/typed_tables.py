@@ -3,8 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from backhaul.functions.labels import first_true
 from backhaul.operators import inference
 from backhaul.operators.migrations import Migration
 from backhaul.plans import command, job
@@ -12,7 +14,19 @@ from backhaul.scratch import output_folder
 from backhaul.sources.outputs import accepted, publish, publish_screened, report
 from backhaul.sources.stored import MigratedTable, read_stored
 from backhaul.sources.tables import SCHEMAS, spread, table_path
-from backhaul.sources.text import read_json_lines
+from backhaul.sources.text import read_json_lines, read_json_lines_in_order
+
+# A change of a field's type has the first of these names whose condition it meets.
+TYPE_CHANGES = {
+    "added": "previous_type IS NULL",
+    "conflict": "field_type = 'mixed'",
+    "typed": "previous_type = 'null'",
+    "widened": "true",
+}
+
+
+def _collection(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spread(spark.read.schema(SCHEMAS["person_docs"]).parquet(table_path(data_dir, name)))
 
 
 @job
@@ -34,10 +48,7 @@ def load_inferred_documents(
     pointer; the two limits don't change that result. With `json_lines`, `data_dir` is a file or folder of JSON lines.
     """
     out_dir = output_folder(spark, out_dir)
-    if json_lines:
-        rows = read_json_lines(spark, data_dir)
-    else:
-        rows = spread(spark.read.schema(SCHEMAS["person_docs"]).parquet(table_path(data_dir, collection)))
+    rows = read_json_lines(spark, data_dir) if json_lines else _collection(spark, data_dir, collection)
     fields = publish(inference.field_types(rows), f"{out_dir}/fields")
     layout = inference.choose_layout(fields, max_columns, max_depth)
     table = accepted(publish_screened(inference.load(rows, layout), f"{out_dir}/documents", "reason"))
@@ -45,6 +56,34 @@ def load_inferred_documents(
     return inference.leaf_values(table, layout, fields)
 
 
+@job
+def document_schema_history(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    collection: str = "person_docs",
+    json_lines: bool = False,
+    after: int | None = None,
+) -> DataFrame:
+    """Trace how a collection's inferred schema came about, and name the document behind each change.
+
+    Taken in order of their ids, documents have `added` a field, `typed` one that had only been null, `widened` one from
+    integers to all numbers, or brought a `conflict` that turns its column into a variant. With `after`, only what
+    documents with a higher id changed is given: the drift since an earlier load. With `json_lines`, `data_dir` is a
+    file or folder of JSON lines, whose ids count the non-empty lines. Writes `schema_history` and reports the counts.
+    """
+    out_dir = output_folder(spark, out_dir)
+    rows = read_json_lines_in_order(spark, data_dir) if json_lines else _collection(spark, data_dir, collection)
+    change = first_true({name: F.expr(condition) for name, condition in TYPE_CHANGES.items()}).alias("change")
+    history = inference.type_history(rows).where(F.lit(True) if after is None else F.col("doc_id") > after)
+    history = history.select("field_path", "doc_id", change, "previous_type", "field_type", "occurrences")
+    history = publish(history, f"{out_dir}/schema_history")
+    counts = history.agg(*(F.count_if(F.col("change") == name).alias(name) for name in TYPE_CHANGES))
+    report(spark, out_dir, **counts.first().asDict())
+    return history
+
+
 @command
 def read_nested_fields(spark: SparkSession, data_dir: str, *, fields: tuple[str, ...] = ()) -> DataFrame:
     """Read only some fields of the stored table at `data_dir`, such as `document.students.age`, in their shape.

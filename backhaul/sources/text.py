@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from backhaul.operators import ordered
+from backhaul.operators.joins import lookup
+from backhaul.scratch import materialize
 from backhaul.sources import outputs
 
 _LINES = StructType([StructField("line", StringType())])
@@ -38,3 +41,17 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Plain or compressed JSON lines files as a collection. Ids are unique but don't follow the files' order."""
     lines = spark.read.text(path, recursiveFileLookup=True).where("trim(value) != ''")
     return lines.select(F.monotonically_increasing_id().alias("doc_id"), F.make_valid_utf8("value").alias("doc"))
+
+
+def read_json_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """As `read_json_lines`, but numbered from 1 by file path and line, at the price of storing the lines once.
+
+    Within each piece of a file that a task reads, the ids are already consecutive. So only the pieces are sorted.
+    """
+    piece = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    lines = materialize(read_json_lines(spark, path).withColumn("piece", piece))
+    pieces = lines.groupBy("piece").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("lines"))
+    pieces = materialize(pieces.withColumn("dataset", F.lit(0)))
+    summed = ordered.running(pieces, ["dataset"], ["piece"], {"through": ordered.total(F.col("lines"))})
+    shifts = summed.selectExpr("piece", "through - lines + 1 - first_id AS shift")
+    return lookup(lines, shifts, "piece").selectExpr("doc_id + shift AS doc_id", "doc")

@@ -191,7 +191,40 @@ def load_inferred_documents(data_dir):
             yield doc_id, pointer, field_type, typed(value, str), _number(value), typed(value, bool)
 
 
+def _json_path(field: tuple) -> str:
+    def step(name: str) -> str:
+        name = name.encode(errors="replace").decode()
+        return f".{name}" if re.fullmatch(r"\w+", name) else json.dumps([name], ensure_ascii=False)
+
+    return "$" + "".join("[*]" if name is None else step(name) for name in field)
+
+
+def document_schema_history(data_dir):
+    names = {dict: "struct", list: "array", str: "string", bool: "boolean", int: "bigint", float: "double"}
+
+    def kind(value) -> str:
+        return "double" if typed(value, int) and not -(2**63) <= value < 2**63 else names.get(type(value), "null")
+
+    def merged(kinds: set[str]) -> str | None:
+        known = kinds - {"null"} or kinds
+        return "double" if known == {"bigint", "double"} else "mixed" if len(known) > 1 else min(known, default=None)
+
+    found = {
+        doc_id: [(_json_path(field), kind(value)) for _, field, value in _values(doc) if field]
+        for doc_id, doc in _documents(data_dir).items()
+    }
+    totals, seen = Counter(pair for pairs in found.values() for pair in pairs), {}
+    for doc_id, pairs in found.items():
+        for path in {path for path, _ in pairs}:
+            before = seen.get(path, set())
+            after = seen[path] = before | {name for other, name in pairs if other == path}
+            if (old := merged(before)) != (new := merged(after)):
+                change = "conflict" if old and new == "mixed" else {None: "added", "null": "typed"}.get(old, "widened")
+                yield path, doc_id, change, old, new, sum(totals[path, name] for name in after - before)
+
+
 MODELS = (
+    document_schema_history,
     load_inferred_documents,
     insert_documents,
     export_order_json,
