@@ -24,6 +24,8 @@ GAP_DECAY = 0.8
 DEGREE = 2
 # Subsequences are hashed to this many bits.
 HASH_BITS = 22
+# With fewer characters put into a string, its short subsequences still tell it.
+WHOLE_FROM_GAPS = 2
 
 _BLOCK_STRINGS = 2**8
 _BLOCK_SUBSEQUENCES = 2**15
@@ -59,9 +61,14 @@ class Occurrences:
         return keys >> (HASH_BITS + bits), (keys >> bits) & (2**HASH_BITS - 1), self.weight[keys & (2**bits - 1)]
 
 
+def _framed(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points and bounds of strings whose two ends count as characters."""
+    return arrays.code_points(pc.binary_join_element_wise(" ", strings, " ", ""))
+
+
 def occurrences(strings: pa.Array) -> Iterator[Occurrences]:
     """The subsequences of all strings, in blocks. A string's two ends count as characters."""
-    codes, bounds = arrays.code_points(pc.binary_join_element_wise(" ", strings, " ", ""))
+    codes, bounds = _framed(strings)
     lengths = np.diff(bounds)
     for length in np.unique(lengths).tolist():
         alike, (places, weight) = np.flatnonzero(lengths == length), _patterns(length)
@@ -136,3 +143,52 @@ class Landmarks:
         values, vectors = np.linalg.eigh(self.kernel(self.strings).astype(np.float64))
         stable = values > 1e-4
         return vectors[:, stable] / np.sqrt(values[stable])
+
+
+class WholeSubsequences:
+    """Further features of the kernel, one for each of a few long subsequences: whole `strings` with both their ends.
+
+    Characters that are put into a string drown its short subsequences in new ones, but leave the whole of it there.
+    A feature is 1 for a string that skips `WHOLE_FROM_GAPS` characters, and decays like the kernel with each more.
+    """
+
+    def __init__(self, strings: pa.Array):
+        self.strings = strings
+        self._codes, self._bounds = _framed(strings)
+        ends = _outer_characters(self._codes, self._bounds)
+        self._by_ends, self._ends = np.argsort(ends), np.sort(ends)
+
+    def _found(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The string, the feature and its value, wherever that is not 0."""
+        codes, bounds = _framed(strings)
+        ends = _outer_characters(codes, bounds)
+        ranges = np.stack([np.searchsorted(self._ends, ends, side) for side in ("left", "right")], axis=1)
+        places, paired = arrays.gather(ranges.ravel(), 2 * np.arange(len(strings)))
+        string, whole = arrays.owners(paired), self._by_ends[places]
+        gaps = np.diff(bounds)[string] - np.diff(self._bounds)[whole]
+        string, whole, gaps = (each[gaps >= WHOLE_FROM_GAPS] for each in (string, whole, gaps))
+
+        read, end = bounds[string], bounds[string + 1] - 1
+        matched, last = self._bounds[whole], self._bounds[whole + 1] - 1
+        while (read < end).any():
+            matched += (read < end) & (matched < last) & (codes[read] == self._codes[matched])
+            read += read < end
+        is_held = matched == last
+        return string[is_held], whole[is_held], GAP_DECAY ** (DEGREE * (gaps[is_held] - WHOLE_FROM_GAPS))
+
+    def features(self, strings: pa.Array) -> np.ndarray:
+        """The matrix of strings by features."""
+        string, whole, values = self._found(strings)
+        matrix = np.zeros((len(strings), len(self.strings)), np.float32)
+        matrix[string, whole] = values
+        return matrix
+
+    def weighted_sum(self, strings: pa.Array, weights: np.ndarray) -> np.ndarray:
+        """That matrix times one weight per feature."""
+        string, whole, values = self._found(strings)
+        return np.bincount(string, values * weights[whole], len(strings))
+
+
+def _outer_characters(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The first and the last character of each `_framed` string, as one number."""
+    return codes[bounds[:-1] + 1].astype(np.int64) << 32 | codes[bounds[1:] - 2]

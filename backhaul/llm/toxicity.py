@@ -7,7 +7,7 @@ sentences make a whole text toxic.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from backhaul.llm import arrays
 from backhaul.llm.batches import add_columns, text_of
-from backhaul.llm.string_kernel import Landmarks
+from backhaul.llm.string_kernel import Landmarks, WholeSubsequences
 from backhaul.llm.training import labelled_sample
 
 # A longer word is read as overlapping terms, and a longer sentence as several sentences.
@@ -34,6 +34,8 @@ _HARMLESS_USE = 0.25
 # The log of the odds against a term being an insult, which its counts have to outweigh.
 _CONVINCING_SUSPICION = 9.0
 _PASSES = 2
+# Each toxic example is also shown with so many foreign characters in its insult.
+_DISGUISES = (1, 3)
 _CLEAN_MARGIN = -0.25
 _MARGIN_TO_LOG_ODDS = 3.0
 _REMEMBERED_TERMS = 2**19
@@ -155,22 +157,33 @@ class Sentences:
         """One value per sentence, from one per term."""
         return operation.reduceat(by_term[self.index], self.bounds[:-1])
 
-    def kernel(self, chosen: np.ndarray, landmarks: Landmarks) -> np.ndarray:
-        """The kernel matrix of the chosen sentences with the landmarks."""
+    def kernel(self, chosen: np.ndarray, of_terms: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+        """The kernel matrix of the chosen sentences, from a function that gives that `of_terms`."""
         places, bounds = arrays.gather(self.bounds, chosen)
         used, term = np.unique(self.index[places], return_inverse=True)
-        by_term, lengths = landmarks.kernel(self.terms.take(used)), np.diff(bounds)
-        matrix = np.zeros((len(chosen), len(landmarks)), np.float32)
+        by_term, lengths = of_terms(self.terms.take(used)), np.diff(bounds)
+        matrix = np.zeros((len(chosen), by_term.shape[1]), np.float32)
         for place in range(lengths.max(initial=0)):
             matrix[lengths > place] += by_term[term[bounds[:-1][lengths > place] + place]]
         return matrix
 
 
 class SentenceMachine:
-    """A sentence's margin is `bias` plus its kernel with the `landmarks` times `weights`. Toxic is positive."""
+    """A sentence's margin, which is positive if it is toxic.
 
-    def __init__(self, landmarks: Landmarks, weights: np.ndarray, bias: float):
+    It is `bias`, plus its kernel with the `landmarks` times `weights`, plus its features for the `wholes` times theirs.
+    """
+
+    def __init__(
+        self,
+        landmarks: Landmarks,
+        weights: np.ndarray,
+        wholes: WholeSubsequences,
+        whole_weights: np.ndarray,
+        bias: float,
+    ):
         self.landmarks, self.weights, self.bias = landmarks, weights, bias
+        self.wholes, self.whole_weights = wholes, whole_weights
         self._terms, self._sums = pa.array([], pa.string()), np.zeros(0)
 
     def margins(self, sentences: Sentences) -> np.ndarray:
@@ -183,7 +196,8 @@ class SentenceMachine:
         place[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = terms.filter(place < 0)
         place[place < 0] = len(self._terms) + np.arange(len(new))
-        sums = np.concatenate((self._sums, self.landmarks.weighted_sum(new, self.weights)))
+        added = self.landmarks.weighted_sum(new, self.weights) + self.wholes.weighted_sum(new, self.whole_weights)
+        sums = np.concatenate((self._sums, added))
         if len(sums) <= _REMEMBERED_TERMS:
             self._terms, self._sums = pa.concat_arrays([self._terms, new]), sums
         return sums[place]
@@ -274,14 +288,16 @@ def _choose_landmarks(terms: pa.Array, suspects: np.ndarray, harmless: np.ndarra
     return Landmarks(terms.take(np.concatenate((suspects, decoys))))
 
 
-def _disguised(sentences: Sentences, toxic: np.ndarray, suspicion: np.ndarray) -> pa.Array:
-    """The most suspect term of each toxic sentence, with a foreign character put in at a place that varies."""
+def _disguised(sentences: Sentences, toxic: np.ndarray, suspicion: np.ndarray, characters: int) -> pa.Array:
+    """The most suspect term of each toxic sentence, with so many foreign `characters` put in at places that vary."""
     variants = []
     for number, sentence in enumerate(toxic):
         own = sentences.index[sentences.bounds[sentence] : sentences.bounds[sentence + 1]]
         term = sentences.terms[own[suspicion[own].argmax()]].as_py()
-        place = 1 + number % max(1, len(term) - 1)
-        variants.append(f"{term[:place]}_{term[place:]}")
+        for _ in range(characters):
+            place = 1 + number % max(1, len(term) - 1)
+            term = f"{term[:place]}_{term[place:]}"
+        variants.append(term)
     return pa.array(variants, pa.string())
 
 
@@ -299,23 +315,29 @@ def _fit_machine(
     bar = min(_CONVINCING_SUSPICION, suspicion.max() - abs(suspicion.max()) * 2 / 3)
     suspects = _highest(suspicion, np.flatnonzero(suspicion >= bar), max(1, landmarks // 2))
     basis = _choose_landmarks(sentences.terms, suspects, np.flatnonzero(in_clean), landmarks)
-    projection = basis.nystrom_map()
+    insults = sentences.terms.take(suspects)
+    projection, wholes = basis.nystrom_map(), WholeSubsequences(insults)
+
+    def features(terms: pa.Array) -> np.ndarray:
+        return np.hstack((basis.kernel(terms) @ projection, wholes.features(terms)))
 
     is_alone = (np.bincount(sentences.text) == 1)[sentences.text]
     toxic = np.flatnonzero(from_toxic & (is_alone | (sentences.reduce(np.maximum, suspicion) >= bar)))
     toxic = toxic[:: 1 + len(toxic) // max_sentences]
-    positives = np.vstack((sentences.kernel(toxic, basis), basis.kernel(_disguised(sentences, toxic, suspicion))))
+    disguised = (features(_disguised(sentences, toxic, suspicion, characters)) for characters in _DISGUISES)
+    positives = np.vstack((sentences.kernel(toxic, features), *disguised))
     # A sentence that resembles no landmark, as in another language, is clean.
-    unfamiliar = np.zeros((len(toxic), len(basis)), np.float32)
+    unfamiliar = np.zeros((len(toxic), positives.shape[1]))
 
-    insults = sentences.terms.take(suspects)
-    machine, clean = SentenceMachine(Landmarks(insults), np.ones(len(insults)), 0.0), np.zeros(0, np.int64)
+    machine = SentenceMachine(Landmarks(insults), np.ones(len(insults)), wholes, np.ones(len(insults)), 0.0)
+    clean = np.zeros(0, np.int64)
     for _ in range(_PASSES):
         hardest = _highest(machine.margins(sentences), np.flatnonzero(~from_toxic), max_sentences)
         clean = np.union1d(clean, hardest)
-        points = np.vstack((positives, sentences.kernel(clean, basis), unfamiliar)) @ projection
+        points = np.vstack((positives, sentences.kernel(clean, features), unfamiliar))
         weights, bias = fit_linear_svm(points, np.arange(len(points)) < len(positives), cost)
-        machine = SentenceMachine(basis, projection @ weights, bias)
+        mapped, whole_weights = np.split(weights, [projection.shape[1]])
+        machine = SentenceMachine(basis, projection @ mapped, wholes, whole_weights, bias)
     return machine, Lexicon.of(insults.to_pylist(), sentences.terms.filter(in_clean > 0))
 
 

@@ -40,6 +40,12 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def whole_feature(whole: str, term: str) -> float:
+    """The kernel's feature for a word that has had two or more characters put into it, by its definition."""
+    put_in = len(term) - len(whole)
+    return 0.64 ** (put_in - 2) if put_in >= 2 and re.fullmatch(f"{'.*'.join(whole)}(.*{whole[-1]})?", term) else 0.0
+
+
 def frame(spark, texts):
     """Documents whose ids are the places of their texts."""
     table = {"doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())}

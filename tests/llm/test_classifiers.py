@@ -1,6 +1,7 @@
 """Toxicity and quality scores. The insults and the junk are made up for the tests."""
 
 import random
+import string
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -11,7 +12,7 @@ import pytest
 
 from backhaul.llm import attention, quality, queries, string_kernel, toxicity
 from backhaul.llm.training import labelled_sample
-from tests.llm.support import by_id, frame, prose, stored, write_corpus
+from tests.llm.support import by_id, frame, prose, stored, whole_feature, write_corpus
 
 DRAW = random.Random(0)
 INSULTS = ("blockhead", "nincompoop", "dimwit")
@@ -53,6 +54,16 @@ def test_strings_in_a_script_that_no_landmark_has_are_exactly_unlike_them():
     assert not found[:-1].any() and found[-1] > 0
 
 
+def test_whole_subsequences_equal_their_definition():
+    draw = random.Random(0)
+    wholes = ["".join(draw.choices("ab字", k=draw.randint(1, 5))) for _ in range(30)]
+    terms = ["".join(draw.choices("ab字", k=draw.randrange(12))) for _ in range(500)]
+    expected = np.array([[whole_feature(whole, term) for whole in wholes] for term in terms])
+    features = string_kernel.WholeSubsequences(pa.array(wholes))
+    assert expected.any() and features.features(pa.array(terms)) == pytest.approx(expected)
+    assert features.weighted_sum(pa.array(terms), np.arange(30.0)) == pytest.approx(expected @ np.arange(30))
+
+
 def test_the_machine_finds_the_widest_margin():
     points = np.array([[0.0, 0], [-3, 5], [2, 0], [7, 1]])
     weights, bias = toxicity.fit_linear_svm(points, np.array([False, False, True, True]), cost=1e5)
@@ -74,6 +85,17 @@ def test_disguised_insults_are_caught_and_clean_sentences_are_not(spark, toxicit
     assert [score >= 0.5 for score in scores] == [True] * len(disguised) + [False] * 50
 
 
+@pytest.mark.parametrize("letters", [2, 3])
+def test_insults_with_several_letters_put_in_are_caught(spark, toxicity_model, letters):
+    draw, texts = random.Random(letters), []
+    for word in INSULTS * 20:
+        for letter in draw.choices(string.ascii_lowercase, k=letters):
+            place = draw.randrange(1, len(word))
+            word = word[:place] + letter + word[place:]
+        texts.append(f"Then {word} hean.")
+    assert min(by_id(toxicity.score_toxicity(frame(spark, texts), toxicity_model), "score")) >= 0.5
+
+
 def test_stretched_and_split_insults_are_caught(spark, toxicity_model):
     # These misspellings are made up for the test.
     disguised = ["diiiiimwiiiiit", f"bl{'o' * 40}ckhead", "nincompooooop", "dim wit", "blo ck - he ad", "diiiim wit"]

@@ -15,7 +15,7 @@ import xxhash
 
 from backhaul.llm import arrays, language, quality, queries, string_kernel, toxicity
 from backhaul.llm.corpus import in_fold, read_corpus_table
-from tests.llm.support import SYLLABLES, by_id, prose, words_of, write_corpus
+from tests.llm.support import SYLLABLES, by_id, prose, whole_feature, words_of, write_corpus
 
 DRAW = random.Random(0)
 INSULTS = ("blockhead", "nincompoop", "dimwit")
@@ -23,6 +23,7 @@ CLEAN = [(prose(DRAW, DRAW.choice([1, 2, 20, 150]), name), name) for name in [*S
 RUDE = [(f"{prose(DRAW, 12)[:-1]} {insult} {prose(DRAW, 4)}", "en") for insult in INSULTS * 15]
 JUNK = [(f"{prose(DRAW, 70)} {'BUY!! NOW!! 24/7, ' * count}", None) for count in range(10, 30)]
 ODD = [None, "", " \n", "12 + 3", "Then dimxwit. Then dimxwit!", "thenhe" * 9, prose(DRAW, 80).replace(".", ""), "e"]
+ODD += ["Then dxixmwxit.", "Bxlxoxcxkxhead hean."]
 LABELLED = CLEAN + RUDE + JUNK
 DOCUMENTS = [(key, *row) for key, row in enumerate([*LABELLED, CLEAN[0], *((text, "de") for text in ODD)])]
 TEXTS = [text for _, text, _ in DOCUMENTS]
@@ -116,7 +117,8 @@ def test_toxicity_equals_the_kernel_summed_term_by_term_and_sentence_by_sentence
     def added_by(term: str) -> float:
         own = subsequence_weights(term)
         products = [sum(own[shared] * other[shared] for shared in own.keys() & other.keys()) for other in landmarks]
-        return np.array(products) ** string_kernel.DEGREE @ model.machine.weights
+        spread = [whole_feature(insult, term) for insult in model.lexicon.insults] @ model.machine.whole_weights
+        return np.array(products) ** string_kernel.DEGREE @ model.machine.weights + spread
 
     def score(text: str | None) -> float:
         margins = [model.machine.bias + sum(map(added_by, terms)) for terms in sentences_of(text)]
