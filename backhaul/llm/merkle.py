@@ -184,3 +184,25 @@ def verify(proved: DataFrame, leaf_col: str = "leaf", root: str | None = None) -
     folded = F.aggregate("proof", leaf_col, lambda digest, step: F.sha2(F.concat(step.left, digest, step.right), 256))
     verified = (F.col("folded_root") == (F.col("root") if root is None else root)).eqNullSafe(True)
     return proved.withColumn("folded_root", folded).withColumn("verified", verified)
+
+
+def changed_rows(old: Manifest, new: Manifest) -> DataFrame:
+    """Each `group` and `key` whose rows differ between two manifests of the same columns, without reading the data.
+
+    Its `change` is 'added' if the new manifest only has further rows there, 'removed' if it only lacks some, and else
+    'changed'. Repeated rows count one by one, and a null group or key is like any other. Groups whose subroots agree
+    are settled by that alone, so none of their leaves is compared.
+    """
+
+    def tops(manifest: Manifest) -> DataFrame:
+        return manifest.groups.select("tree", F.struct("group", "subroot").alias("top"))
+
+    def in_doubt(own: Manifest, other: Manifest, surplus: int) -> DataFrame:
+        key = F.col("row")[own.leaves.schema["row"].dataType.names[0]]
+        leaves = lookup(own.leaves, tops(own).join(tops(other), "top", "left_anti"), "tree")
+        return leaves.select("top.group", key.alias("key"), "leaf", F.lit(surplus).alias("surplus"))
+
+    leaves = in_doubt(old, new, -1).union(in_doubt(new, old, 1)).groupBy("group", "key", "leaf")
+    unmatched = leaves.agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+    change = F.when(F.min("surplus") > 0, "added").when(F.max("surplus") < 0, "removed").otherwise("changed")
+    return unmatched.groupBy("group", "key").agg(change.alias("change"))

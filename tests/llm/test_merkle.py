@@ -79,6 +79,20 @@ def test_a_saved_manifest_shows_which_rows_have_changed(spark, out_dir):
     assert merkle.verify(proved, root=sha256("another dataset")).where("verified").isEmpty()
 
 
+def test_two_manifests_tell_which_keys_differ(spark):
+    same = [*sources_of(5, 2), (None, None, None, None, None)]
+    before = [*same, (1, "s0", "en", 1, "a"), (2, "gone", "en", 1, "b"), (3, "s0", "en", 1, None)]
+    after = [*same, same[-1], (1, "s0", "en", 1, "A"), (2, "new", "en", 1, "b")]
+    old, new, empty = (
+        merkle.build_manifest(spark.createDataFrame(rows, SCHEMA), CONTENT) for rows in (before, after, [])
+    )
+    moved = [("gone", 2, "removed"), ("new", 2, "added")]
+    expected = [("s0", 1, "changed"), ("s0", 3, "removed"), (None, None, "added"), *moved]
+    assert_rows(merkle.changed_rows(old, new), expected)
+    assert_rows(merkle.changed_rows(old, old), [])
+    assert_rows(merkle.changed_rows(empty, old), [(source, key, "added") for key, source, *_ in before])
+
+
 def test_extra_columns_change_nothing_and_can_be_kept(spark):
     names = ["row", "group", "tree", "lo", "size", "position", "level", "bucket", "step", "path", "leaf"]
     docs = spark.createDataFrame(sources_of(2, 1), SCHEMA).withColumns(dict.fromkeys(names, F.lit("extra")))
