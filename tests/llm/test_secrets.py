@@ -82,6 +82,13 @@ def test_spans_equal_a_plain_scan(spark, sample_dir, tmp_path):
     assert "Exchange" not in physical_plan(secrets.find_secrets(read_corpus_table(spark, sample_dir, "documents")))
 
 
+def test_a_very_long_unbroken_run_is_scanned_to_its_end(spark):
+    draw, alphabet = random.Random(1), string.ascii_letters + string.digits + "+/"
+    run = ("aA" * 50).join("".join(draw.choices(alphabet, k=length)) for length in (60_000, 40))
+    found = secrets.find_secrets(frame(spark, [run])).selectExpr("inline(secrets)").collect()
+    assert listed(found) == expected_row(run)[-1] and max(span.end for span in found) == len(run)
+
+
 def test_short_keys_and_keys_without_digits_are_found(spark):
     # These keys are made up for the test.
     keys = [*("q7Zk2Lw9Xb4Rt1Vy8Nc3Hs6"[:length] for length in range(20, 24)), "qZkLwXbRtVyNcHsJdPmGfUaE"]
