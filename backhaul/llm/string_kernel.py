@@ -29,6 +29,9 @@ WHOLE_FROM_GAPS = 2
 
 _BLOCK_STRINGS = 2**8
 _BLOCK_SUBSEQUENCES = 2**15
+_CEILING_GROUPS = 8
+# Keeps a ceiling above the exact sum despite rounding in single precision.
+_CEILING_SLACK = 1.001
 
 
 @cache
@@ -134,6 +137,26 @@ class Landmarks:
         """The kernel matrix times one weight per landmark, without ever holding the matrix."""
         return self._fill(np.zeros(len(strings)), strings, lambda values: values @ weights)
 
+    def ceiling(self, strings: pa.Array, weights: np.ndarray) -> np.ndarray:
+        """An upper bound on `weighted_sum` that takes one lookup per subsequence, however many landmarks have it.
+
+        Over the positive weights that sum is a power of a norm, and the norm of a sum is at most the sum of the norms.
+        This is tight for landmarks that are alike, so they are bounded in a few alphabetical groups of equal weight.
+        """
+        weights, order = np.maximum(weights, 0), pc.sort_indices(self.strings).to_numpy()
+        shares = np.cumsum(weights[order]) / (weights.sum() or 1)
+        group = np.minimum(shares * _CEILING_GROUPS, _CEILING_GROUPS - 1).astype(np.intp)[np.argsort(order)]
+        powers = np.zeros((len(self._bounds) - 1, _CEILING_GROUPS))
+        cells = arrays.owners(self._bounds), group[self._landmark]
+        np.add.at(powers, cells, weights[self._landmark] * self._weight**DEGREE)
+        norms = (_CEILING_SLACK * powers ** (1 / DEGREE)).astype(np.float32)
+
+        sums, places = np.zeros((len(strings), _CEILING_GROUPS)), np.flatnonzero(self._may_match(strings))
+        for block in occurrences(strings.take(places)):
+            found = norms.take(self._list.take(block.subsequence), axis=0)
+            sums[places[block.strings]] = np.tensordot(block.weight.astype(np.float32), found, 1)
+        return np.sum(sums**DEGREE, axis=1)
+
     def nearest(self, strings: pa.Array) -> np.ndarray:
         """Each string's largest kernel value."""
         return self._fill(np.zeros(len(strings)), strings, lambda values: values.max(axis=1))

@@ -2,8 +2,8 @@
 
 The kernel of two sentences is the sum of the string kernel over all pairs of their terms. A few hundred landmark
 terms give its Nyström approximation, in which the machine is linear. A sentence's margin is then a sum over its
-terms, so a task pays for the kernel once per distinct term. The labels also decide what number and share of toxic
-sentences make a whole text toxic.
+terms, so a task pays for the kernel at most once per distinct term, and not at all where an upper bound shows a
+sentence to be clean. The labels also decide what number and share of toxic sentences make a whole text toxic.
 """
 
 import re
@@ -184,23 +184,38 @@ class SentenceMachine:
     ):
         self.landmarks, self.weights, self.bias = landmarks, weights, bias
         self.wholes, self.whole_weights = wholes, whole_weights
-        self._terms, self._sums = pa.array([], pa.string()), np.zeros(0)
+        self._terms, self._sums, self._is_exact = pa.array([], pa.string()), np.zeros(0), np.zeros(0, bool)
 
     def margins(self, sentences: Sentences) -> np.ndarray:
-        return self.bias + sentences.reduce(np.add, self._weighted_sums(sentences.terms))
+        return self.bias + sentences.reduce(np.add, self._added_by(sentences.terms, self.landmarks.weighted_sum))
 
-    def _weighted_sums(self, terms: pa.Array) -> np.ndarray:
-        """What each term adds to a margin. The terms met first are remembered, and any others worked out anew."""
+    def _added_by(self, terms: pa.Array, with_landmarks: Callable[[pa.Array, np.ndarray], np.ndarray]) -> np.ndarray:
+        return with_landmarks(terms, self.weights) + self.wholes.weighted_sum(terms, self.whole_weights)
+
+    def margins_from(self, floor: float, sentences: Sentences) -> np.ndarray:
+        """The margins, with `floor` in place of any lower one.
+
+        A new term gets only an upper bound on what it adds. Its kernel is worked out once it is in a sentence that
+        the bounds cannot hold below the floor. Either value is remembered for the terms that are met first.
+        """
         # The chunk's distinct terms are far fewer than the remembered ones, so the hash table is built on them.
-        wanted, place = _places(self._terms, terms), np.full(len(terms), -1)
+        wanted, place = _places(self._terms, sentences.terms), np.full(len(sentences.terms), -1)
         place[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = terms.filter(place < 0)
+        new = sentences.terms.filter(place < 0)
         place[place < 0] = len(self._terms) + np.arange(len(new))
-        added = self.landmarks.weighted_sum(new, self.weights) + self.wholes.weighted_sum(new, self.whole_weights)
-        sums = np.concatenate((self._sums, added))
+        sums = np.concatenate((self._sums, self._added_by(new, self.landmarks.ceiling)))
+        is_exact = np.pad(self._is_exact, (0, len(new)))
+
+        in_doubt = np.flatnonzero(self.bias + sentences.reduce(np.add, sums[place]) > floor)
+        needed = arrays.sorted_set(sentences.index[arrays.gather(sentences.bounds, in_doubt)[0]])
+        needed = needed[~is_exact[place[needed]]]
+        sums[place[needed]] = self._added_by(sentences.terms.take(needed), self.landmarks.weighted_sum)
+        is_exact[place[needed]] = True
+
         if len(sums) <= _REMEMBERED_TERMS:
-            self._terms, self._sums = pa.concat_arrays([self._terms, new]), sums
-        return sums[place]
+            self._terms = pa.concat_arrays([self._terms, new])
+        self._sums, self._is_exact = sums[: len(self._terms)], is_exact[: len(self._terms)]
+        return np.maximum(floor, self.bias + sentences.reduce(np.add, sums[place]))
 
 
 def _evidence(margins: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
@@ -221,7 +236,10 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's score from 0 to 1, and how many of its sentences are on the toxic side."""
         sentences = Sentences.of(texts, self.lexicon)
-        margins = self.machine.margins(sentences) if self.machine else np.full(len(sentences.text), self.offset)
+        if self.machine:
+            margins = self.machine.margins_from(_CLEAN_MARGIN, sentences)
+        else:
+            margins = np.full(len(sentences.text), self.offset)
         log_odds = _MARGIN_TO_LOG_ODDS * (_evidence(margins, sentences.text, len(texts)) @ self.slopes + self.offset)
         has_sentences = np.bincount(sentences.text, minlength=len(texts)) > 0
         return has_sentences * arrays.sigmoid(log_odds), np.bincount(sentences.text[margins >= 0], minlength=len(texts))
@@ -351,7 +369,7 @@ def fit_on_texts(
         return ToxicityModel(None, np.zeros(2), 1.0 if from_toxic.any() else -1.0)
     machine, lexicon = _fit_machine(sentences, from_toxic, landmarks, cost, max_sentences)
     sentences = Sentences.of(texts, lexicon)
-    evidence = _evidence(machine.margins(sentences), sentences.text, len(texts))
+    evidence = _evidence(machine.margins_from(_CLEAN_MARGIN, sentences), sentences.text, len(texts))
     return ToxicityModel(machine, *fit_linear_svm(evidence, is_toxic, cost), lexicon)
 
 
