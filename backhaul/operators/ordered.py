build_sales_layers: find duplicates and orders in one shuffle of the lines

Symptom: Building the layers shuffled 169 MB for 11 MB of shop tables.
Evidence: The 800,000 lines were shuffled three times before the write: to group equal lines (21 MB), to join those groups back (28 MB) and to meet their orders (31 MB).
Fix: Equal lines are in the same order, so the lines are shuffled once by order, a window marks the duplicates and the join reuses that layout. If a sample shows a hot order, a sliced window and the join that Spark can split are used instead.
Effect: at 1 GB of input CPU 404 -> 347 s, shuffle 1.56 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.23 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 369 MB; at 6 GB of input CPU 1097 -> 963 s, shuffle 9.50 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.30 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 406 -> 442 s, shuffle 1.39 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.35 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -221,6 +221,11 @@ def running(
     return result.select(*rows.columns, *merged)
 
 
+def has_hot_group(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Whether a sample shows a group of `by` so large that `running` would cut it into slices."""
+    return _slice_number(rows, F.struct(F.xxhash64(*by).alias("_group"))) is not None
+
+
 def _slice_number(rows: DataFrame, place: Column) -> Column | None:
     """A number that rises along each hot group and is -1 in other groups; None if no group is hot.
 

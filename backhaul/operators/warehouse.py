@@ -4,31 +4,46 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backhaul.functions.labels import first_true
 from backhaul.functions.times import year_month
+from backhaul.operators import ordered
+from backhaul.operators.constraints import any_of
 from backhaul.operators.joins import lookup, union_all
 from backhaul.operators.sales import named_orders
 
 LINE_CONTENT = ["order_id", "product_name", "quantity", "price"]
 
 
+def _with_duplicates_and_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add each line's order, if any, and `is_duplicate`: whether an equal line without nulls has a lower id."""
+    has_null = any_of([F.col(name).isNull() for name in LINE_CONTENT])
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("is_duplicate", ~has_null & (F.col("id") > F.col("first_id"))).drop("first_id")
+
+    if ordered.has_hot_group(lines, ["order_id"]):
+        sliced = ordered.running(lines, LINE_CONTENT, ["id"], {"first_id": ordered.smallest(F.col("id"))})
+        return lookup(flagged(sliced), orders, "order_id", "left")
+    # Equal lines are in the same order, so one shuffle and one sort serve both the window and the join.
+    first_id = F.min("id").over(Window.partitionBy(*LINE_CONTENT))
+    return flagged(lines.repartition("order_id").withColumn("first_id", first_id)).join(orders, "order_id", "left")
+
+
 def detail_layer(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every line with its order date, customer and `amount`. `reason` says why it is dropped, or is null."""
     lines = items.withColumn("product_name", F.trim("product_name"))
-    firsts = lines.groupBy(*LINE_CONTENT).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    marked = lookup(lines, firsts.where("copies > 1"), LINE_CONTENT, "left")
     reason = first_true(
         {
             "missing_order": F.col("order_date").isNull(),
             "missing_customer": F.col("customer_name").isNull(),
             "zero_quantity": F.col("quantity") == 0,
-            "duplicate": F.col("id") > F.col("first_id"),
+            "duplicate": F.col("is_duplicate"),
         }
     )
-    return lookup(marked, named_orders(customers, orders, "left"), "order_id", "left").select(
+    return _with_duplicates_and_orders(lines, named_orders(customers, orders, "left")).select(
         *items.columns,
         "order_date",
         "customer_id",

@@ -3,6 +3,7 @@
 import hashlib
 import hmac
 import re
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from decimal import Decimal
@@ -12,7 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from backhaul.functions.digests import hmac_sha256
+from backhaul.operators.warehouse import detail_layer
 from backhaul.plans.governance import dictionary, privacy, warehouse
+from backhaul.plans.shop.model import read_shop
 from backhaul.sources.outputs import accepted, current_version, last_report, quarantined, read_published
 from tests.support import assert_rows, in_order, physical_plan, rows_of, settings
 
@@ -80,6 +83,36 @@ def test_layers_agree_on_revenue_and_account_for_every_line(spark, hostile_dir,
     assert_rows(quarantined(lines).select("reason").distinct(), zip(reasons))
 
 
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_lines_are_shuffled_once_unless_an_order_is_hot_and_odd_lines_keep_their_reasons(spark, tables, is_hot):
+    one = Decimal(1)
+    reasons = [
+        *[((1, 1, "hat", 1, one), None)] * 2,
+        *[((2, 1, " hat ", 1, one), "duplicate")] * 2,
+        ((None, 1, "hat", 1, one), None),
+        ((3, 1, "hat", 2, one), None),
+        *[((key, 2, None, 1, one), None) for key in (4, 5)],
+        *[((key, 2, "hat", None, one), None) for key in (6, 7)],
+        *[((key, 2, "hat", 1, None), None) for key in (8, 9)],
+        *[((key, 3, "hat", 0, one), "zero_quantity") for key in (10, 11)],
+        *[((key, 4, "hat", 1, one), "missing_customer") for key in (12, 13)],
+        *[((key, None, "hat", 1, one), "missing_order") for key in (14, 15)],
+        *[((key, key, "cap", 1, one), None) for key in range(100, 1_000)],
+        *[((key, 100, "cap", 1, one), "duplicate") for key in range(1_000, 1_300) if is_hot],
+    ]
+    tables.add("shop_customers", [(1, "Customer 1")])
+    tables.add("shop_orders", [(key, None if key == 4 else 1, date(2022, 1, 1), one) for key in range(1_000)])
+    tables.add("shop_order_items", [line for line, _ in reasons])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines = detail_layer(*read_shop(spark, tables.path))
+        keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", physical_plan(lines)))
+        assert_rows(lines.select("id", "reason"), [(line[0], reason) for line, reason in reasons])
+    # The join shuffles the orders too. Only with a hot order does it take the shape that Spark can split.
+    sliced = ["_key_hash, order_id", "_key_hash, order_id", "order_id, product_name, quantity, price, _slice"]
+    assert Counter(sliced if is_hot else ["order_id"] * 2) <= Counter(keys)
+    assert is_hot or sum("order_id" in key for key in keys) == 2
+
+
 def test_own_quality_rules(spark, hostile_dir):
     rules = [("named", "customers", "count(*)", "count(name)"), ("none", "lines", "count_if(false)", "count_if(false)")]
     assert_rows(
