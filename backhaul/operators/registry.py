@@ -60,11 +60,12 @@ def live_instances(
         .selectExpr("service", "instance", *_ORDER, "true AS is_probe")
     )
     details = F.lit(None).cast("boolean") if details is None else details
+    # Copies of an event may stay: whichever of them comes last, it tells a probe the same.
     history = events.select(
         "service", "instance", *_ORDER, F.lit(False).alias("is_probe"), "op", details.alias("given")
     )
     timeline = ordered.running(
-        checkpoint(union_all([history.distinct(), pairs])),
+        checkpoint(union_all([history, pairs])),
         ["service", "instance"],
         [*_ORDER, "is_probe"],
         {

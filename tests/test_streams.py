@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
-from backhaul.operators import routing
+from backhaul.operators import registry, routing
 from backhaul.plans import all_jobs
 from backhaul.plans.messaging.queues import drain_queue, route_topic
 from backhaul.plans.registry.services import expire_leases, lease_alerts, watch_config
@@ -25,7 +25,7 @@ from backhaul.sources.tables import read_table
 from backhaul.streaming.runner import TRIGGER_SETTING
 from backhaul.streaming.tables import Journal, KeyedTable, day_of, key_bucket
 from tests.models import MODELS
-from tests.support import assert_matches_sql, assert_rows, at, physical_plan, settings
+from tests.support import assert_matches_sql, assert_rows, at, executed_plans, physical_plan, settings
 
 INSTANCE = "/services/api/one"
 
@@ -203,6 +203,27 @@ def test_a_journal_looks_back_only_as_far_as_it_must(spark, out_dir):
     assert_rows(journal.append(spark.range(-1, 31), 6), [(-1,), (30,)])
 
 
+def test_a_journal_returns_a_batch_with_each_days_rows_together(spark, out_dir):
+    rows = spark.createDataFrame([(key, at(86_400 * (key % 3))) for key in range(90)], "id long, ts timestamp_ntz")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        fresh = Journal(spark, out_dir, "id", day_of("ts")).append(rows.union(rows), 1)
+    assert_rows(fresh, rows.collect())
+    assert fresh.select(day_of("ts"), F.spark_partition_id()).distinct().count() == 3
+
+
+def test_members_are_found_without_a_shuffle_to_drop_copies(spark):
+    beats = [(1, at(0), "put", "api", "one"), (2, at(5), "keepalive", "api", "one"), (3, at(6), "put", "api", "two")]
+    odd = [(4, at(7), "delete", "api", "two"), (5, None, "put", "api", "three"), (6, at(8), "put", None, "four")]
+    schema = "seq long, ts timestamp_ntz, op string, service string, instance string"
+    events = spark.createDataFrame((beats + odd) * 2, schema)
+    probes = [(7, at(6), "api"), (8, at(14), "api"), (9, at(15), "api"), (10, None, "api"), (11, at(9), None)]
+    with executed_plans(spark) as plans:
+        live = registry.live_instances(events, spark.createDataFrame(probes, events["seq", "ts", "service"].schema), 10)
+        assert_rows(live.select("seq", "instance"), [(7, "one"), (7, "two"), (8, "one")])
+    keys = re.findall(r"hashpartitioning\(.*", "\n".join(plans))
+    assert keys and not any("op#" in key for key in keys)
+
+
 def test_deliveries_keep_their_bodies_in_a_folder_per_queue(spark, tables, out_dir):
     tables.add("mq_bindings", [(1, "x", "topic", "first", "aaa.*"), (2, "x", "topic", "a/b" + "长" * 300, "#.1")])
     tables.add(
