@@ -21,6 +21,7 @@ from backhaul.scratch import checkpoint, materialize
 CUSTOMER_OPS = ("save_customer", "delete_customer", "renumber_customer")
 ORDER_OPS = ("save_order", "delete_order")
 
+_ORDER_FIELDS = ("final_id", "order_date", "total_amount")
 _IS_COMPLETE = "customer_id IS NOT NULL AND order_date IS NOT NULL AND total_amount IS NOT NULL"
 
 
@@ -90,22 +91,42 @@ def _with_fates(timeline: DataFrame) -> DataFrame:
     return checkpoint(found.withColumn("final_id", F.expr("if(deleted_at IS NULL, nvl(final_id, customer_id), NULL)")))
 
 
-def _order_timeline(events: DataFrame) -> DataFrame:
+def _linked_order_events(events: DataFrame) -> DataFrame:
+    """Each event of an order with the step that it `ends` the order at, the `end_before` it and the `next_step`.
+
+    A complete stored order that no other event names is `untouched`.
+    """
+    step = F.col("step")
+    facts = events.selectExpr(
+        "order_id",
+        "step",
+        *_ORDER_FIELDS,
+        f"op != 'delete_order' AND {_IS_COMPLETE} AS is_complete",
+        # The array tells an event that sets no end from one that leaves the end as it was.
+        "if(op = 'delete_order', array(step), if(customer_id IS NULL, NULL, array(deleted_at))) AS ends",
+    )
+    neighbours = {
+        "end_before": ordered.last_before(F.col("ends")),
+        "prior_step": ordered.previous(step),
+        "next_step": ordered.following(step),
+    }
+    linked = ordered.running(checkpoint(facts), ["order_id"], ["step"], neighbours)
+    untouched = F.expr("step = 0 AND is_complete AND prior_step IS NULL AND next_step IS NULL")
+    return checkpoint(linked.withColumn("untouched", untouched).drop("prior_step"))
+
+
+def _order_timeline(linked: DataFrame) -> DataFrame:
     """Add whether each event of an order was `applied`, and whether the order `survives` until the next or the end.
 
     A complete save always leaves an order in being. It then stays so until a deletion, or until the customer that it
     was last given to is deleted; all partial saves and deletions after that are refused.
     """
-    step, is_complete = F.col("step"), F.expr(f"op != 'delete_order' AND {_IS_COMPLETE}")
-    # The array tells an event that sets no end from one that leaves the end as it was.
-    end = F.expr("if(op = 'delete_order', array(step), if(customer_id IS NULL, NULL, array(deleted_at)))")
-    neighbours = {"end_before": ordered.last_before(end), "next_step": ordered.following(step)}
-    linked = checkpoint(ordered.running(checkpoint(events), ["order_id"], ["step"], neighbours))
+    step = F.col("step")
     marks = {
-        "created": ordered.largest(F.when(is_complete, step)),
+        "created": ordered.largest(F.when(F.col("is_complete"), step)),
         "found_gone": ordered.largest(F.when(F.col("end_before")[0] < step, step)),
     }
-    ends_at = F.coalesce(end, "end_before")[0]
+    ends_at = F.coalesce("ends", "end_before")[0]
     timeline = ordered.running(linked, ["order_id"], ["step"], marks).withColumns(
         {
             "applied": F.expr("(created >= nvl(found_gone, 0)) <=> true"),
@@ -147,16 +168,23 @@ def replay(customers: DataFrame, orders: DataFrame, items: DataFrame, queue: Dat
 
     owners = timeline.where("op = 'save_order'").select("step", "existed", "final_id", "deleted_at")
     sent = sound.where(op.isin(*ORDER_OPS)).join(owners, "step", "left").where("existed IS NOT false")
-    first_stays = timeline.where("departures = 0").select("customer_id", "final_id", "deleted_at").distinct()
+    displaced = timeline.where("departures = 0 AND NOT final_id <=> customer_id")
+    first_stays = displaced.select("customer_id", "final_id", "deleted_at").distinct()
     stored = lookup(orders, first_stays, "customer_id", "left").withColumnRenamed("id", "order_id").withColumns(
         {"step": F.lit(0), "op": F.lit("stored"), "final_id": F.coalesce("final_id", "customer_id")}
     )
-    history = _order_timeline(union_all([stored, sent.where("order_id IS NOT NULL")]))
-    outcomes = history.where("applied").groupBy("order_id").agg(
-        *map(_last_sent, ("final_id", "order_date", "total_amount")),
+    linked = _linked_order_events(union_all([stored, sent.where("order_id IS NOT NULL")]))
+    history = _order_timeline(linked.where("NOT untouched"))
+    replayed = history.where("applied").groupBy("order_id").agg(
+        *map(_last_sent, _ORDER_FIELDS),
         F.expr("any(survives AND next_step IS NULL) AS remains"),
         F.expr("any(NOT survives) AS was_removed"),
     )
+    # An untouched order has no history to replay: it stays unless its customer is deleted.
+    untouched = linked.where("untouched").selectExpr(
+        "order_id", *_ORDER_FIELDS, "ends[0] IS NULL AS remains", "ends[0] IS NOT NULL AS was_removed"
+    )
+    outcomes = union_all([replayed, untouched])
     taken = _ids((orders, "id"), (items, "order_id"), (queue, "order_id"))
     new_orders = generate_ids(sent.where("order_id IS NULL"), "id", "step", taken).where("deleted_at IS NULL")
     kept_orders = outcomes.where("remains").withColumnRenamed("order_id", "id")

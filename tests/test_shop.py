@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from backhaul.operators import shop_replay
 from backhaul.operators.changes import delete_with_children
 from backhaul.operators.constraints import screen
 from backhaul.plans.shop import columns, loading, lookups, relations, reports, routines, writes
@@ -180,6 +181,31 @@ def test_a_dense_queue_of_writes_equals_a_sequential_replay(spark, shop, out_dir
     assert sum(counts["applied"] for counts in by_op.values()) == sum(applied.values())
 
 
+def test_orders_that_no_request_names_are_not_replayed_and_odd_ones_keep_their_fate(spark, tables, monkeypatch):
+    day, one, replayed, timeline = date(2022, 1, 1), Decimal(1), [], shop_replay._order_timeline
+    monkeypatch.setattr(shop_replay, "_order_timeline", lambda events: replayed.append(events) or timeline(events))
+    tables.add("shop_customers", [(1, "stays"), (2, "is deleted"), (3, "is renumbered")])
+    # Order 4 is an orphan, 5 is named by a request, 6 is stored twice, and 7 and 8 are incomplete.
+    owners = [(1, 1), (2, 2), (3, 3), (4, 40), (5, 1), (6, 1), (6, 1), (7, None), (None, 1)]
+    tables.add("shop_orders", [*((key, owner, day, one) for key, owner in owners), (8, 2, None, one)])
+    lines = [(1, 1), (1, 1), (2, 2), (3, None), (7, 7), (8, 8)]
+    tables.add("shop_order_items", [(*line, "hat", 1, one) for line in lines])
+    requests = [
+        {"op": "delete_customer", "customer_id": 2},
+        {"op": "renumber_customer", "customer_id": 3, "new_customer_id": 30},
+        {"op": "save_order", "order_id": 5, "customer_id": 30},
+    ]
+    tables.add("shop_changes", [{"seq": seq, "ts": at(seq), **request} for seq, request in enumerate(requests)])
+    result = writes.replay_shop_writes(spark, tables.path).select("table_name", "id", "parent_id")
+    kept = {
+        "shop_customers": [(1, None), (30, None)],
+        "shop_orders": [(1, 1), (3, 30), (4, 40), (5, 30), (6, 1), (None, 1)],
+        "shop_order_items": [line for line in lines if line != (2, 2)],
+    }
+    assert_rows(result, [(name, *row) for name, rows in kept.items() for row in rows])
+    assert_rows(replayed[0].select("order_id").distinct(), zip([5, 6, 7, 8]))
+
+
 def test_only_real_dates_and_times_are_parsed(spark, tables):
     parsed = {
         "2022-03-13T02:30:00.999999": (datetime(2022, 3, 13, 2, 30, 0, 999_999), date(2022, 3, 13), "02:30:00"),
